@@ -49,11 +49,16 @@ class Design:
         shifts, scales = tuple(s.mean or 0.0 for s in stats), tuple(s.scale for s in stats)
         return cls(fit.rows, features, shifts, scales, fit.learner.fills_in(data))
 
-    def take(self, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
-        """The terms, one per line, and the row weights, which are 0 for incomplete rows."""
+    def terms(self, batch: Batch) -> np.ndarray:
+        """One line per term."""
         terms = np.ones((len(self.features) + 1, batch.size))
         shifts, scales = np.reshape(self.shifts, (-1, 1)), np.reshape(self.scales, (-1, 1))
         terms[1:] = (batch.matrix(self.features, self.fills) - shifts) / scales
+        return terms
+
+    def take(self, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+        """The terms without gaps, and the row weights, which are 0 for incomplete rows."""
+        terms = self.terms(batch)
         gaps = np.isnan(terms)
         terms[gaps] = 0
         return terms, batch.weight * ~gaps.any(axis=0)

@@ -11,9 +11,10 @@ from typing import ClassVar
 import numpy as np
 
 from foldwise.learners.trees.forests import misclassified, prune_pessimistically
-from foldwise.learners.trees.growth import Growth, Sapling, grow_one_level, rows_seed
+from foldwise.learners.trees.growth import Drawn, Growth, Sapling, grow_one_level, rows_seed
 from foldwise.learners.trees.model import Tree, TreeEnsemble
 from foldwise.learners.trees.rules import GainRatioRule, SplitRule, VarianceRule
+from foldwise.learners.trees.sampling import subsample_counts
 from foldwise.learning.base import Fit, Learner, Model, grouped, spaced
 from foldwise.learning.bins import Bins
 from foldwise.learning.data import Source, TrainingData, block_generator
@@ -40,7 +41,10 @@ class Booster(Learner):
 
     @abstractmethod
     def figures(self, label: np.ndarray, margin: np.ndarray) -> list[np.ndarray | float]:
-        """What one row adds to a node's weight, its total and perhaps its extra sum."""
+        """What one row adds to a node's weight, its total and perhaps its extra sum.
+
+        If only the weight is given, the total is the weight of class 1.
+        """
 
     @abstractmethod
     def finish(self, tree: Tree) -> Tree:
@@ -91,16 +95,19 @@ class _MarginSample:
     recent: tuple[Tree, ...] = ()
     weight_scale: float = 1.0
 
+    trees: ClassVar[int] = 1
+
     def margin(self, block: Block, codes: np.ndarray) -> np.ndarray:
         margin = block.get(("margin", self.run_no), np.zeros(codes.shape[1]))
-        return sum((tree.values.take(tree.route(codes, self.width)) for tree in self.recent), margin)
+        return sum((tree.predict(codes, self.width) for tree in self.recent), margin)
 
-    def draw(self, block: Block, batch: Batch, codes: np.ndarray) -> tuple[np.ndarray, Sequence[np.ndarray]]:
+    def draw(self, block: Block, batch: Batch, codes: np.ndarray) -> Drawn:
         count = batch.count
         if self.learner.subsample < 1:
-            count = block_generator(block, *self.seed).binomial(count, self.learner.subsample)
+            count = subsample_counts(block_generator(block, *self.seed), count, self.learner.subsample)
         weight = count * batch.weight * self.weight_scale
-        return codes, [weight * figure for figure in self.learner.figures(batch.label, self.margin(block, codes))]
+        figures = [weight * figure for figure in self.learner.figures(batch.label, self.margin(block, codes))]
+        return Drawn(codes, figures, classes=batch.label == 1 if len(figures) == 1 else None)
 
 
 @dataclass
@@ -234,8 +241,7 @@ class AdaBoost(_SteppedBooster):
     """Trees that vote, each fitted with more weight on the rows that the earlier ones got wrong."""
 
     def figures(self, label: np.ndarray, margin: np.ndarray) -> list[np.ndarray | float]:
-        weight = np.exp((0.5 - label) * margin)
-        return [weight, weight * label]
+        return [np.exp((0.5 - label) * margin)]
 
     def finish(self, tree: Tree) -> Tree:
         error = misclassified(tree)[tree.leaves].sum() / max(tree.nodes["weight"][0], 1e-12)

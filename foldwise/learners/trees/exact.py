@@ -1,57 +1,23 @@
-"""Small, readable trees whose cuts are searched among all observed values, not among bins.
-
-One query per level sums each node's rows by feature and value, runs totals along the values and
-keeps the best cut of every feature. A feature with many values is cut into slices beforehand, so no
-task sorts a whole feature.
-"""
+"""Small, readable trees and stumps whose cuts are searched among all observed values, not among bins."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import DataFrame
 
 from foldwise.functions.distributions import chi_square_upper_tail
-from foldwise.functions.sql_text import borders_below, double, quoted
-from foldwise.operators.ordering import SLICE, running_totals_of_slices, so_far
-from foldwise.runtime import spread
+from foldwise.functions.sql_text import double, quoted
+from foldwise.learners.trees.exact_splits import Split, SplitFinder, split_finder
 
-SLICE_VALUES = 1_000_000
 MAX_DEPTH = 16
 
-_SUMS = ["n", "weight", "target"]
 # Figures that agree to this share count as tied, so that the order of a sum cannot pick a feature.
 _TIE = 1e-12
 
 
-@dataclass(frozen=True)
-class Sums:
-    n: int
-    weight: float
-    target: float
-
-
-@dataclass(frozen=True)
-class Split:
-    """A feature's best cut in a node; ``cut`` is None if none leaves enough rows on both sides."""
-
-    feature: str
-    cut: float | None
-    gain: float
-    whole: Sums
-    left: Sums | None
-    squared_correlation: float
-    loss: float
-
-    @property
-    def right(self) -> Sums:
-        whole, left = self.whole, self.left
-        return Sums(whole.n - left.n, whole.weight - left.weight, whole.target - left.target)
-
-
 @dataclass(frozen=True)
 class Node:
     """Node i has the children 2i and 2i + 1; values up to ``cut`` go to the first."""
@@ -77,86 +43,60 @@ class Stump:
     loss: float | None = None
 
     def sql(self) -> str:
-        return f"if({quoted(self.feature)} <= {double(self.cut)}, {double(self.left_value)}, {double(self.right_value)})"
-
-
-class _SplitFinder:
-    """The complete rows of a table, cached for repeated split searches."""
-
-    def __init__(self, frame: DataFrame, label: str, features: Sequence[str], min_leaf: int):
-        self.features, self.min_leaf = list(features), min_leaf
-        columns = (f"double({quoted(feature)}) AS {quoted(feature)}" for feature in features)
-        complete = frame.dropna(subset=[label, *features]).selectExpr(f"double({quoted(label)} = 1) AS _y", *columns)
-        self.rows = spread(complete).persist()
-        figures = (f"(approx_count_distinct({quoted(f)}, 0.2), ifnull(avg({quoted(f)}), 0))" for f in features)
-        distinct, self.centres = zip(*self.rows.selectExpr(*figures).first())
-        self.borders = [self._borders(f, math.ceil(count / SLICE_VALUES)) for f, count in zip(features, distinct)]
-
-    def __enter__(self) -> _SplitFinder:
-        return self
-
-    def __exit__(self, *error) -> None:
-        self.rows.unpersist()
-
-    def _borders(self, feature: str, slices: int) -> list[str]:
-        if slices < 2:
-            return []
-        shares = [part / slices for part in range(1, slices)]
-        return list(map(double, self.rows.select(feature).distinct().approxQuantile(feature, shares, 0.1 / slices)))
-
-    def search(self, node: str, weight: str, target: str, loss: str = "0D", margin: str = "0D") -> dict[int, list[Split]]:
-        """Every feature's best split in every node. The arguments are SQL; rows of a null node are skipped."""
-        cells = ", ".join(
-            f"({no} AS feature, {quoted(f)} AS value, {borders_below(quoted(f), borders)} AS {SLICE})"
-            for no, (f, borders) in enumerate(zip(self.features, self.borders))
-        )
-        by_value = (
-            self.rows.selectExpr("*", f"{node} AS _node", f"{margin} AS _margin")
-            .dropna(subset=["_node"])
-            .selectExpr("*", f"{weight} AS _weight", f"{target} AS _target", f"{loss} AS _loss")
-            .selectExpr("_node", "_weight", "_target", "_loss", f"inline(array({cells}))")
-            .groupBy("_node", "feature", SLICE, "value")
-            .agg(F.count("*").alias("n"), *(F.expr(f"sum(_{name}) AS {name}") for name in ("weight", "target", "loss")))
-        )
-        # This form of the gain is exact for counts, so that equally good cuts really tie.
-        gain = (
-            "try_divide(pow(running_target * total_weight - total_target * running_weight, 2), "
-            "running_weight * (total_weight - running_weight))"
-        )
-        allowed = f"running_n >= {self.min_leaf} AND total_n - running_n >= {self.min_leaf}"
-        x = f"(value - array({', '.join(map(double, self.centres))})[feature])"
-        best = (
-            self._running(by_value)
-            .groupBy("_node", "feature")
-            .agg(
-                F.expr(f"max(({gain}, -value, running_n, running_weight, running_target)) FILTER (WHERE {allowed})"),
-                F.expr("(max(total_n), max(total_weight), max(total_target))"),
-                F.expr(f"if(count(*) > 1, (sum(n * {x}), sum(n * {x} * {x}), sum(target * {x})), NULL)"),
-                F.sum("loss"),
-            )
+        left, right = double(self.left_value), double(self.right_value)
+        return f"if({quoted(self.feature)} <= {double(self.cut)}, {left}, {right})"
+
+
+def tree_sql(tree: Mapping[int, Node], leaf_sql: Callable[[int], str] = str, node_no: int = 1) -> str:
+    """A SQL expression that leads a row to its leaf and gives ``leaf_sql`` of the leaf's number."""
+    node = tree.get(node_no)
+    if node is None or node.feature is None:
+        return leaf_sql(node_no)
+    left, right = (tree_sql(tree, leaf_sql, child) for child in (2 * node_no, 2 * node_no + 1))
+    return f"if({quoted(node.feature)} <= {double(node.cut)}, {left}, {right})"
+
+
+@dataclass(frozen=True)
+class _OpenLeaves:
+    """Asks how to split some leaves of a tree by class."""
+
+    tree: dict[int, Node]
+    nodes: Sequence[int]
+
+    def with_figures(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{tree_sql(self.tree)} AS _node", "1D AS _weight", "_y AS _target", "0D AS _loss")
+
+    def figures(self, columns: dict[str, np.ndarray], label: np.ndarray) -> Sequence[np.ndarray]:
+        reached = np.ones(len(label), np.int64)
+        for node_no, node in sorted(self.tree.items()):
+            if node.feature is not None:
+                here = np.flatnonzero(reached == node_no)
+                reached[here] = 2 * node_no + (columns[node.feature].take(here) > node.cut)
+        return reached, np.ones(len(label)), label, np.zeros(len(label))
+
+
+@dataclass(frozen=True)
+class _NextStump:
+    """Asks for the split with the best Newton step after some stumps."""
+
+    stumps: Sequence[Stump]
+    nodes: Sequence[int] = (1,)
+
+    def with_figures(self, rows: DataFrame) -> DataFrame:
+        margin, chance = " + ".join(["0D", *(stump.sql() for stump in self.stumps)]), "(1 / (1 + exp(-_margin)))"
+        return rows.selectExpr("*", f"{margin} AS _margin").selectExpr(
+            "*",
+            "1 AS _node",
+            f"{chance} * (1 - {chance}) AS _weight",
+            f"_y - {chance} AS _target",
+            "greatest(_margin, 0) + log1p(exp(-abs(_margin))) - _y * _margin AS _loss",
         )
-        splits: dict[int, list[Split]] = {}
-        for node_no, feature, top, whole, products, loss_sum in sorted(best.collect(), key=lambda row: row[:2]):
-            whole = Sums(*whole)
-            cut, gain_of_cut, left = (0.0 - top[1], top[0] or 0.0, Sums(*top[2:])) if top else (None, 0.0, None)
-            correlation = _squared_correlation(whole, *products) if products else 0.0
-            split = Split(self.features[feature], cut, gain_of_cut, whole, left, correlation, loss_sum / whole.n)
-            splits.setdefault(node_no, []).append(split)
-        return splits
-
-    def _running(self, by_value: DataFrame) -> DataFrame:
-        if any(self.borders):
-            return running_totals_of_slices(by_value, ["_node", "feature"], ["value"], _SUMS)
-        rising = so_far(["_node", "feature"], ["value"])
-        whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        frames = {"running": rising, "total": whole}
-        return by_value.withColumns({f"{kind}_{s}": F.sum(s).over(f) for kind, f in frames.items() for s in _SUMS})
-
-
-def _squared_correlation(whole: Sums, sum_x: float, sum_xx: float, sum_xy: float) -> float:
-    """Of a feature with a 0/1 target."""
-    spread = (sum_xx - sum_x**2 / whole.n) * whole.target * (1 - whole.target / whole.n)
-    return (sum_xy - sum_x * whole.target / whole.n) ** 2 / spread if spread > 0 else 0.0
+
+    def figures(self, columns: dict[str, np.ndarray], label: np.ndarray) -> Sequence[np.ndarray]:
+        steps = (np.take([s.left_value, s.right_value], columns[s.feature] > s.cut) for s in self.stumps)
+        margin = sum(steps, np.zeros(len(label)))
+        chance = 1 / (1 + np.exp(-margin))
+        return np.ones(len(label)), chance * (1 - chance), label - chance, np.logaddexp(0, margin) - label * margin
 
 
 def _first_highest(splits: Sequence[Split], figure: Callable[[Split], float]) -> Split:
@@ -164,17 +104,8 @@ def _first_highest(splits: Sequence[Split], figure: Callable[[Split], float]) ->
     return next(split for split in splits if figure(split) >= highest * (1 - _TIE))
 
 
-def tree_sql(nodes: Mapping[int, Node], leaf_sql: Callable[[int], str], node_no: int = 1) -> str:
-    """A SQL expression that leads a row to its leaf and gives ``leaf_sql`` of the leaf's number."""
-    node = nodes.get(node_no)
-    if node is None or node.feature is None:
-        return leaf_sql(node_no)
-    left, right = (tree_sql(nodes, leaf_sql, child) for child in (2 * node_no, 2 * node_no + 1))
-    return left if left == right else f"if({quoted(node.feature)} <= {double(node.cut)}, {left}, {right})"
-
-
 def _grow(
-    finder: _SplitFinder,
+    finder: SplitFinder,
     depth: int,
     worth_splitting: Callable[[Node, Node], bool],
     choose: Callable[[Sequence[Split]], Split | None],
@@ -182,11 +113,10 @@ def _grow(
     if not 1 <= depth <= MAX_DEPTH:
         raise ValueError(f"A tree's depth has to be between 1 and {MAX_DEPTH}.")
     nodes: dict[int, Node] = {}
-    open_nodes = {1}
+    open_nodes = [1]
     for _ in range(depth):
-        route = tree_sql(nodes, lambda node_no: str(node_no) if node_no in open_nodes else "NULL")
-        open_nodes = set()
-        for node_no, splits in finder.search(route, "1D", "_y").items():
+        found, open_nodes = finder.search(_OpenLeaves(nodes, open_nodes)), []
+        for node_no, splits in found.items():
             node = nodes[node_no] = Node(splits[0].whole.n, round(splits[0].whole.target))
             split = choose(splits) if worth_splitting(node, nodes[1]) else None
             if split is None or split.cut is None:
@@ -195,7 +125,7 @@ def _grow(
             for child, side in ((2 * node_no, split.left), (2 * node_no + 1, split.right)):
                 nodes[child] = Node(side.n, round(side.target))
                 if worth_splitting(nodes[child], nodes[1]):
-                    open_nodes.add(child)
+                    open_nodes.append(child)
         if not open_nodes:
             break
     return nodes
@@ -222,7 +152,7 @@ def pruned_gini_tree(
         split = max(splits, key=lambda candidate: candidate.gain)
         return split if split.gain > 0 else None
 
-    with _SplitFinder(frame, label, features, min_leaf) as finder:
+    with split_finder(frame, label, features, min_leaf) as finder:
         nodes = _grow(finder, depth, worth_splitting, choose)
 
     def prune(node_no: int) -> tuple[int, dict[int, Node]]:
@@ -255,7 +185,7 @@ def conditional_tree(
         p_value = chi_square_upper_tail((split.whole.n - 1) * split.squared_correlation)
         return split if len(features) * p_value < significance else None
 
-    with _SplitFinder(frame, label, features, min_leaf) as finder:
+    with split_finder(frame, label, features, min_leaf) as finder:
         return _grow(finder, depth, lambda node, root: node.n >= min_split and node.misclassified > 0, choose)
 
 
@@ -263,25 +193,14 @@ def boost_stumps(
     frame: DataFrame, label: str, features: Sequence[str], rounds: int = 31, min_leaf: int = 7
 ) -> list[Stump]:
     """Newton steps on the logistic loss with one split each, starting from log odds of 0."""
-    chance = "(1 / (1 + exp(-_margin)))"
-    loss = "greatest(_margin, 0) + log1p(exp(-abs(_margin))) - _y * _margin"
     stumps: list[Stump] = []
-
-    def margin() -> str:
-        return " + ".join(["0D", *(stump.sql() for stump in stumps)])
-
-    with _SplitFinder(frame, label, features, min_leaf) as finder:
-        for _ in range(rounds):
-            found = finder.search("1", f"{chance} * (1 - {chance})", f"_y - {chance}", loss, margin())
-            splits = [split for split in found.get(1, []) if split.cut is not None]
-            if not splits:
-                break
+    with split_finder(frame, label, features, min_leaf) as finder:
+        while splits := [s for s in finder.search(_NextStump(stumps)).get(1, []) if s.cut is not None]:
             split = _first_highest(splits, lambda candidate: candidate.gain)
             if stumps:
-                stumps[-1] = replace(stumps[-1], loss=split.loss)
+                stumps[-1] = replace(stumps[-1], loss=split.loss_sum / split.whole.n)
+            if len(stumps) == rounds:
+                break
             steps = (side.target / side.weight if side.weight > 0 else 0.0 for side in (split.left, split.right))
             stumps.append(Stump(split.feature, split.cut, *steps))
-        if stumps:
-            final_loss = finder.rows.selectExpr("_y", f"{margin()} AS _margin").selectExpr(f"avg({loss})").first()[0]
-            stumps[-1] = replace(stumps[-1], loss=final_loss)
     return stumps

@@ -10,31 +10,40 @@ from typing import ClassVar
 
 import numpy as np
 
-from foldwise.learners.trees.growth import Growth, Sapling, grow, rows_seed
+from foldwise.learners.trees.growth import Drawn, Growth, Sapling, grow, rows_seed
 from foldwise.learners.trees.model import Tree, TreeEnsemble
 from foldwise.learners.trees.rules import AssociationRule, GainRatioRule, RandomCutRule, SplitRule, VarianceRule
+from foldwise.learners.trees.sampling import bootstrap_counts
 from foldwise.learning.base import Fit, Learner, Model, spaced
 from foldwise.learning.data import TrainingData, block_generator
 from foldwise.learning.rows import Batch, Rows
 from foldwise.operators.blocks import Block
 
+# A forest's trees are grown in groups whose last levels have up to this many nodes together.
+GROUP_NODES = 512
+
 
 @dataclass(frozen=True)
 class LabelSample:
-    """All of some rows or, given a seed, a bootstrap sample of them."""
+    """For each of some trees, all of some rows or, given a seed, a bootstrap sample of them."""
 
     rows: Rows
+    trees: int = 1
     bootstrap_seed: tuple[int, ...] | None = None
 
-    def draw(self, block: Block, batch: Batch, codes: np.ndarray) -> tuple[np.ndarray, Sequence[np.ndarray]]:
+    def draw(self, block: Block, batch: Batch, codes: np.ndarray) -> Drawn:
         if self.bootstrap_seed is None:
-            weight = batch.count * batch.weight
-            return codes, (weight, weight * batch.label)
-        # Each row is drawn a Poisson number of times, and so is a cell of equal rows.
-        times = block_generator(block, *self.bootstrap_seed).poisson(batch.count)
-        drawn = np.flatnonzero(times)
-        weight = (times * batch.weight).take(drawn)
-        return codes.take(drawn, axis=1), (weight, weight * batch.label.take(drawn))
+            times = np.tile(batch.count, (self.trees, 1))
+        else:
+            times = bootstrap_counts(block_generator(block, *self.bootstrap_seed), batch.count, self.trees)
+        places = np.flatnonzero(times > 0)
+        root = np.repeat(np.arange(self.trees), np.diff(places.searchsorted(np.arange(self.trees + 1) * batch.size)))
+        drawn = places - root * batch.size
+        codes, weight = codes.take(drawn, axis=1), times.take(places) * batch.weight.take(drawn)
+        classes = batch.label == 1
+        if (classes == batch.label).all():
+            return Drawn(codes, [weight], root, classes.take(drawn))
+        return Drawn(codes, [weight, weight * batch.label.take(drawn)], root)
 
 
 Seedling = tuple[LabelSample, Growth, tuple[int, ...]]
@@ -71,7 +80,8 @@ class IndependentTrees(Learner):
         models = []
         for (learner, _), own in zip(fits, kinds):
             trees = [learner.prune(grown[kind].cut_to(learner.depth)) for kind in own]
-            models.append(TreeEnsemble(data.bins, [t.predicting(t.means) for t in trees], len(trees), 1 / len(trees)))
+            share = 1 / sum(tree.roots for tree in trees)
+            models.append(TreeEnsemble(data.bins, [tree.predicting(tree.means) for tree in trees], len(trees), share))
         return models
 
 
@@ -147,8 +157,12 @@ class RandomForest(IndependentTrees):
         return Growth.of(self, data, self.rule(), self.depth, self.min_leaf, drawn)
 
     def seedlings(self, data: TrainingData, rows: Rows) -> list[Seedling]:
-        growth, seeds = self.growth(data), [(rows_seed(data.seed, rows), no) for no in range(self.trees)]
-        return [(LabelSample(rows, seed if self.bootstraps else None), growth, seed) for seed in seeds]
+        growth, group, seedlings = self.growth(data), max(GROUP_NODES >> (self.depth - 1), 1), []
+        for first in range(0, self.trees, group):
+            seed = (rows_seed(data.seed, rows), first)
+            sample = LabelSample(rows, min(group, self.trees - first), seed if self.bootstraps else None)
+            seedlings.append((sample, growth, seed))
+        return seedlings
 
     def grid(self, size: int, n_features: int) -> list[Learner]:
         return [replace(self, features_per_split=drawn) for drawn in spaced(2, n_features, size)]

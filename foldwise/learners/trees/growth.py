@@ -7,10 +7,11 @@ candidates go through the same pass, so tuning needs no more passes than a singl
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
@@ -26,13 +27,25 @@ from foldwise.operators.blocks import Block, passes_of
 MAX_DEPTH = 16
 
 
+class Drawn(NamedTuple):
+    """Drawn rows: their codes, their root, and their weights, weighted targets and perhaps a third figure.
+
+    For a 0/1 target, the weights alone and the ``classes`` say the same with half the counting.
+    """
+
+    codes: np.ndarray
+    figures: Sequence[np.ndarray]
+    root: np.ndarray | int = 0
+    classes: np.ndarray | None = None
+
+
 class Sample(Protocol):
-    """The rows that a tree learns from. Trees with equal samples share one draw."""
+    """The rows that some ``trees`` learn from. Saplings with equal samples share one draw."""
 
     rows: Rows
+    trees: int
 
-    def draw(self, block: Block, batch: Batch, codes: np.ndarray) -> tuple[np.ndarray, Sequence[np.ndarray]]:
-        """The drawn rows' codes, and their weights, weighted targets and perhaps a third figure to sum."""
+    def draw(self, block: Block, batch: Batch, codes: np.ndarray) -> Drawn: ...
 
 
 def rows_seed(seed: int, rows: Rows) -> int:
@@ -71,22 +84,31 @@ class Growth:
         fill_codes = learner.fills and tuple(int(data.bins.code(*item)) for item in enumerate(learner.fills))
         return cls(rule, depth, min_leaf, features, drawn, data.bins.width, fill_codes)
 
+    def offer(self, n_nodes: int, rng: np.random.Generator) -> np.ndarray:
+        """The features that each of some nodes may split on."""
+        features = np.tile(self.features, (n_nodes, 1))
+        if self.features_per_split == len(self.features):
+            return features
+        return np.sort(rng.permuted(features, axis=1)[:, : self.features_per_split])
+
 
 @dataclass(frozen=True)
 class Sapling:
-    """A tree in the making, with the nodes of its last level that may still be split."""
+    """Trees in the making, with the nodes that may still be split and the features offered to each."""
 
     sample: Sample
     growth: Growth
     seed: tuple[int, ...]
     tree: Tree
     open_nodes: np.ndarray
+    offered: np.ndarray
 
     @classmethod
     def plant(cls, sample: Sample, growth: Growth, seed: tuple[int, ...]) -> Sapling:
-        root = np.zeros(1, NODE)
-        root["left"] = LEAF
-        return cls(sample, growth, seed, Tree(root), np.zeros(1, np.intp))
+        roots = np.zeros(sample.trees, NODE)
+        roots["left"] = LEAF
+        offered = growth.offer(sample.trees, np.random.default_rng([*seed, 0, 1]))
+        return cls(sample, growth, seed, Tree(roots, sample.trees), np.arange(sample.trees), offered)
 
     @property
     def is_growing(self) -> bool:
@@ -94,40 +116,29 @@ class Sapling:
 
     @property
     def histogram_bytes(self) -> int:
-        return 8 * len(SUMS) * len(self.open_nodes) * self.growth.features_per_split * self.growth.width
-
-    def _generator(self, purpose: int) -> np.random.Generator:
-        return np.random.default_rng([*self.seed, len(self.tree.nodes), purpose])
-
-    def _offered(self) -> np.ndarray:
-        """The features that each open node may split on."""
-        features = np.tile(self.growth.features, (len(self.open_nodes), 1))
-        if self.growth.features_per_split == len(self.growth.features):
-            return features
-        return np.sort(self._generator(1).permuted(features, axis=1)[:, : self.growth.features_per_split])
+        return 8 * len(SUMS) * self.offered.size * self.growth.width
 
-    def histogram(self, codes: np.ndarray, figures: Sequence[np.ndarray]) -> np.ndarray:
+    def histogram(self, drawn: Drawn) -> np.ndarray:
         """Sums by figure, open node, offered feature and code."""
+        codes, figures, root, classes = drawn
         width, n_open, size = self.growth.width, len(self.open_nodes), codes.shape[1]
-        offered = self._offered()
         # Rows of closed nodes are counted in one spare slot after those of the open nodes.
         slots = np.full(len(self.tree.nodes), n_open)
         slots[self.open_nodes] = np.arange(n_open)
-        slot = slots.take(self.tree.route(codes, width))
-        first_bin, places = slot * width, np.arange(size)
-        sums = np.empty((len(figures), n_open, offered.shape[1], width))
-        for column, features in enumerate(offered.T):
-            if (features == features[0]).all():
-                bins = first_bin + codes[features[0]]
-            else:
-                bins = first_bin + codes.take((features * size).take(slot, mode="clip") + places)
-            for figure, values in enumerate(figures):
-                sums[figure, :, column] = np.bincount(bins, values, (n_open + 1) * width).reshape(-1, width)[:-1]
-        return sums
-
-    def next_level(self, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tree's nodes once the open ones are split, and the new open nodes."""
-        growth, offered = self.growth, self._offered()
+        slot = slots.take(self.tree.router(codes, width)(root))
+        shape = (1 if classes is None else 2, n_open + 1, width)
+        first_bin = (slot if classes is None else slot + classes * shape[1]) * width
+        places, columns = np.arange(size), []
+        for features, is_shared in zip(self.offered.T, (self.offered == self.offered[0]).all(axis=0)):
+            own = codes[features[0]] if is_shared else codes.take((features * size).take(slot, mode="clip") + places)
+            bins = first_bin + own
+            columns.append([np.bincount(bins, values, math.prod(shape)) for values in figures])
+        return np.reshape(columns, (len(columns), -1, *shape[1:]))[:, :, :-1].transpose(1, 2, 0, 3)
+
+    def next_level(self, histogram: np.ndarray) -> tuple[Tree, np.ndarray, np.ndarray]:
+        """The tree once its open nodes are split, the new open nodes and the features offered to them."""
+        growth, offered = self.growth, self.offered
+        rng = np.random.default_rng([*self.seed, len(self.tree.nodes), 1])
         fill_codes = np.take(growth.fill_codes, offered) if growth.fill_codes else np.zeros_like(offered)
         left = _left_sums(histogram, fill_codes)
         whole = histogram[:, :, :1].sum(axis=-1, keepdims=True)
@@ -135,7 +146,7 @@ class Sapling:
         least = np.maximum(growth.min_leaf, 1e-9 * whole[0])
         sides = (Side(*sums[:2]) for sums in (histogram, left, right, whole))
         with np.errstate(divide="ignore", invalid="ignore"):
-            choice = growth.rule.choose(Cuts(*sides, (left[0] >= least) & (right[0] >= least)), self._generator(2))
+            choice = growth.rule.choose(Cuts(*sides, (left[0] >= least) & (right[0] >= least)), rng)
 
         split = np.flatnonzero(choice.merit.max(axis=1) > -np.inf)
         column = choice.merit.argmax(axis=1)[split]
@@ -156,7 +167,9 @@ class Sapling:
             nodes[name][self.open_nodes] = own.ravel()
             children[name][0::2], children[name][1::2] = of_left, of_right
         may_split = (children["depth"] < growth.depth) & (children["weight"] >= 2 * growth.min_leaf)
-        return np.concatenate([nodes, children]), len(nodes) + np.flatnonzero(may_split)
+        opened = len(nodes) + np.flatnonzero(may_split)
+        tree = Tree(np.concatenate([nodes, children], dtype=NODE), self.tree.roots)
+        return tree, opened, growth.offer(len(opened), rng)
 
 
 def _left_sums(histogram: np.ndarray, fill_codes: np.ndarray) -> np.ndarray:
@@ -183,16 +196,16 @@ def grow_one_level(data: TrainingData, source: Source, saplings: Sequence[Saplin
                 batch = read(block, rows)
                 for sample, of_sample in grouped(of_rows, lambda position: active[position].sample).items():
                     drawn = sample.draw(block, batch, bins.encode(batch))
-                    yield from ((position, active[position].histogram(*drawn)) for position in of_sample)
+                    yield from ((position, active[position].histogram(drawn)) for position in of_sample)
 
-        def finish(position: int, histogram: np.ndarray, active=active) -> tuple[np.ndarray, np.ndarray]:
+        def finish(position: int, histogram: np.ndarray, active=active) -> tuple[Tree, np.ndarray, np.ndarray]:
             return active[position].next_level(histogram)
 
         levels = source.table.add_up(summarise, sum(s.histogram_bytes for s in active.values()), finish)
         if not levels:
             raise ValueError("There are no rows to fit a tree on.")
-        for position, (nodes, open_nodes) in levels.items():
-            grown[position] = replace(active[position], tree=Tree(nodes), open_nodes=open_nodes)
+        for position, (tree, open_nodes, offered) in levels.items():
+            grown[position] = replace(active[position], tree=tree, open_nodes=open_nodes, offered=offered)
     return grown
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -34,9 +34,13 @@ SUMS = ("weight", "total", "extra")
 
 @dataclass(frozen=True, eq=False)
 class Tree:
-    """Nodes in order of depth, and what each predicts if it is a leaf."""
+    """Nodes in order of depth, and what each predicts if it is a leaf.
+
+    The first ``roots`` nodes are roots: several trees of a forest are held, and grown, as one.
+    """
 
     nodes: np.ndarray
+    roots: int = 1
     values: np.ndarray | None = None
 
     @property
@@ -47,7 +51,7 @@ class Tree:
     def leaves(self) -> np.ndarray:
         """The leaves that a row can reach."""
         left = self.nodes["left"][self.is_split]
-        reached = np.concatenate([[0], left, left + 1])
+        reached = np.concatenate([np.arange(self.roots), left, left + 1])
         return reached[~self.is_split[reached]]
 
     @property
@@ -55,26 +59,41 @@ class Tree:
         """Each node's mean target."""
         return self.nodes["total"] / np.where(self.nodes["weight"] > 0, self.nodes["weight"], 1)
 
-    def route(self, codes: np.ndarray, width: int) -> np.ndarray:
-        """The leaf of each row, given one line of codes below ``width`` per feature."""
+    def router(self, codes: np.ndarray, width: int) -> Callable[[np.ndarray | int], np.ndarray]:
+        """A function from the root of all rows, or of each, to their leaves.
+
+        ``codes`` has one line of codes below ``width`` per feature.
+        """
         nodes, is_split, size = self.nodes, self.is_split, codes.shape[1]
-        if not is_split[0]:
-            return np.zeros(size, np.intp)
+        if not is_split.any():
+            return lambda root: np.broadcast_to(root, size)
         goes_right = np.arange(width) > nodes["cut"][:, None]
         goes_right[:, MISSING_CODE] = ~nodes["missing_left"]
-        stays = np.arange(len(nodes))[:, None]
-        following = np.where(is_split[:, None], nodes["left"][:, None] + goes_right, stays).ravel()
-        line_starts, places = nodes["feature"].astype(np.intp) * size, np.arange(size)
-        node = following.take(codes[nodes["feature"][0]])
-        for _ in range(nodes["depth"][is_split].max()):
-            code = codes.take(line_starts.take(node) + places)
-            node = following.take(node * width + code)
-        return node
+        following = np.where(is_split[:, None], nodes["left"][:, None] + goes_right, np.arange(len(nodes))[:, None])
+        features = nodes["feature"].astype(np.intp)
+        line_starts, places, levels = features * size, np.arange(size), nodes["depth"][is_split].max() + 1
+
+        def route(node: np.ndarray | int) -> np.ndarray:
+            for _ in range(levels):
+                if isinstance(node, int):
+                    node = following[node].take(codes[features[node]])
+                else:
+                    node = following.take(node * width + codes.take(line_starts.take(node) + places))
+            return node
+
+        return route
+
+    def predict(self, codes: np.ndarray, width: int) -> np.ndarray:
+        """Each row's value, summed over the roots."""
+        route = self.router(codes, width)
+        return sum((self.values.take(route(root)) for root in range(1, self.roots)), self.values.take(route(0)))
 
     def cut_to(self, depth: int) -> Tree:
+        if self.nodes["depth"][-1] <= depth:
+            return self
         nodes = self.nodes[self.nodes["depth"] <= depth]
         nodes["left"][nodes["depth"] == depth] = LEAF
-        return Tree(nodes)
+        return Tree(nodes, self.roots)
 
     def pruned(self, leaf_cost: np.ndarray) -> Tree:
         """The smallest subtree with the lowest summed cost of its leaves."""
@@ -88,7 +107,7 @@ class Tree:
         for level in levels:
             orphans = children[level[nodes["left"][level] == LEAF]]
             nodes["left"][orphans] = nodes["left"][orphans + 1] = LEAF
-        return Tree(nodes)
+        return Tree(nodes, self.roots)
 
     def predicting(self, values: np.ndarray) -> Tree:
         return replace(self, values=values)
@@ -127,7 +146,7 @@ class TreeEnsemble(Model):
         done = max(count for count in stages if count <= self.count)
         total = stages[self.count] = stages[done].copy()
         for tree in self.trees[done : self.count]:
-            total += tree.values.take(tree.route(codes, width))
+            total += tree.predict(codes, width)
         if self.gives_log_odds:
             return 1 / (1 + np.exp(-np.clip(self.scale * total, -30, 30)))
         return np.clip(self.scale * total, *self._range)
@@ -135,9 +154,12 @@ class TreeEnsemble(Model):
     @cached_property
     def _range(self) -> tuple[float, float]:
         """A mean of leaves cannot lie outside them, except by rounding."""
-        means = np.concatenate([tree.means for tree in self.trees[: self.count]])
+        means = np.concatenate([tree.means for tree in self.trees[: self.count]]).round(12)
         return means.min(), means.max()
 
     def importance(self) -> dict[str, float]:
-        gains = sum(tree.gains(len(self.bins.features)) for tree in self.trees[: self.count])
-        return dict(zip(self.bins.features, (gains / (1 if self.gives_log_odds else self.count)).tolist()))
+        """The gain of the splits on each feature: in total where trees add up, and per tree in an average."""
+        trees = self.trees[: self.count]
+        gains = sum(tree.gains(len(self.bins.features)) for tree in trees)
+        divisor = 1 if self.gives_log_odds else sum(tree.roots for tree in trees)
+        return dict(zip(self.bins.features, (gains / divisor).tolist()))

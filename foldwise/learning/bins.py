@@ -7,17 +7,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.sql_text import quoted
+from foldwise.functions.randomness import uniform
 from foldwise.learning.rows import Batch
 
 MISSING_CODE = 0
 MAX_BINS = 254
-
-_PROBES = 1_000
+PROBE_ROWS = 10_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,13 +26,16 @@ class Bins:
     edges: tuple[np.ndarray, ...]
 
     @classmethod
-    def fit(cls, frame: DataFrame, features: Sequence[str], max_bins: int) -> Bins:
+    def fit(cls, frame: DataFrame, key: str, features: Sequence[str], max_bins: int, seed: int) -> Bins:
+        """Place the edges by a probe of about ``PROBE_ROWS`` rows, as MLlib does. All rows are then binned.
+
+        The probe is chosen by key, so the edges do not depend on how the table is partitioned.
+        """
         if not 2 <= max_bins <= MAX_BINS:
             raise ValueError(f"The number of bins has to be between 2 and {MAX_BINS}.")
-        shares = f"array({', '.join(f'{probe / _PROBES}D' for probe in range(_PROBES + 1))})"
-        cells = frame.selectExpr(f"posexplode(array({', '.join(map(quoted, features))}))")
-        quantiles = dict(cells.groupBy("pos").agg(F.expr(f"percentile_approx(col, {shares}, {_PROBES})")).collect())
-        return cls(tuple(features), tuple(_edges(quantiles.get(no) or [], max_bins) for no in range(len(features))))
+        is_probed = uniform([key, *features], seed, "bin edges") < PROBE_ROWS / max(frame.count(), 1)
+        probe = frame.where(is_probed).select(*features).toArrow()
+        return cls(tuple(features), tuple(_edges(values.drop_null().to_numpy(), max_bins) for values in probe.columns))
 
     @property
     def width(self) -> int:
@@ -59,6 +60,9 @@ class Bins:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Replace the features by their codes."""
+        # Imported here, because workers load this module too and MLlib takes them a second to import.
+        from pyspark.ml.feature import Bucketizer
+
         buckets = [f"_bucket_{position}" for position in range(len(self.features))]
         # Bucketizer wants two buckets or more; no finite value reaches this last edge.
         splits = [[-math.inf, *(edges.tolist() or [np.finfo(float).max.item()]), math.inf] for edges in self.edges]
@@ -67,9 +71,9 @@ class Bins:
         return bucketizer.transform(frame).withColumns(codes).drop(*buckets)
 
 
-def _edges(quantiles: Sequence[float], max_bins: int) -> np.ndarray:
+def _edges(probed: np.ndarray, max_bins: int) -> np.ndarray:
     """Every distinct value while they are few, else equal shares in which a common value counts once."""
-    values, counts = np.unique(np.asarray(quantiles, float), return_counts=True)
+    values, counts = np.unique(probed, return_counts=True)
     if len(values) <= max_bins:
         return values[1:]
     mass = np.minimum(counts, counts.sum() / max_bins)

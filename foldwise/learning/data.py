@@ -108,7 +108,7 @@ class TrainingData:
 
     @property
     def bins(self) -> Bins:
-        return self._once("bins", lambda: Bins.fit(self.frame, self.features, self.max_bins))
+        return self._once("bins", lambda: Bins.fit(self.frame, self.key, self.features, self.max_bins, self.seed))
 
     def by_selection(self, selections: Sequence[Rows]) -> DataFrame:
         """Each row once per set that holds it, with the set's position as ``selection_no``."""

@@ -7,8 +7,10 @@ over its own blocks, and Spark shuffles and merges those partial sums by key.
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache
 from typing import Any
 
 import numpy as np
@@ -87,6 +89,7 @@ class BlockTable:
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             of_block = pickle.loads(functions)[0]
+            _keep_imports()
             totals = _accumulate(item for block in _blocks(batches) for item in of_block(block))
             yield _keyed_rows({key: _compact(total) for key, total in totals.items()})
 
@@ -118,6 +121,15 @@ class BlockTable:
 _KEYED = "key bigint, value binary"
 
 
+@cache
+def _keep_imports() -> None:
+    """Exempt what a worker has loaded so far from the garbage collection that follows every task.
+
+    Walking the imported modules takes longer than a short pass itself.
+    """
+    gc.freeze()
+
+
 def _array(batch: pa.RecordBatch, columns: str | Sequence[str]) -> np.ndarray:
     if not isinstance(columns, str):
         return np.array([_array(batch, column) for column in columns]).reshape(len(columns), batch.num_rows)
@@ -151,7 +163,7 @@ def _accumulate(items: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray
         if key in totals:
             totals[key] += part
         else:
-            totals[key] = np.array(part, float)
+            totals[key] = np.array(part, float, order="C")
     return totals
 
 

@@ -35,7 +35,14 @@ def ordered_slices(frame: DataFrame, by: Sequence[str], order: Order) -> DataFra
 
 def running_totals(frame: DataFrame, by: Sequence[str], order: Order, amounts: Sequence[str]) -> DataFrame:
     """Add ``running_<amount>``, up to and including the row, and the group's ``total_<amount>``."""
-    return running_totals_of_slices(materialize(ordered_slices(frame, by, order)), by, order, amounts)
+    sliced = materialize(ordered_slices(frame, by, order))
+    if sliced.rdd.getNumPartitions() > 1:
+        return running_totals_of_slices(sliced, by, order, amounts)
+    # Spark found the rows few enough for a single slice, so nothing crosses a border.
+    rising = so_far([*by, SLICE], order)
+    windows = {"running": rising, "total": rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)}
+    totals = {f"{kind}_{amount}": F.sum(amount).over(window) for kind, window in windows.items() for amount in amounts}
+    return sliced.withColumns(totals).drop(SLICE)
 
 
 def running_totals_of_slices(

@@ -11,18 +11,20 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.randomness import DEFAULT_SEED, bootstrap_count, row_hash, uniform
 from foldwise.functions.sql_text import borders_below
-from foldwise.operators.ordering import so_far
-from foldwise.runtime import collect_small
 
-MAX_BORDERS = 5_000
+MAX_BUCKETS = 1_000_000
+LAST_SCAN_ROWS = 300_000
 
-_MAX_BUCKET_BITS = 20
+_FIRST_BITS = 12
+_FURTHER_BITS = 10
 
 
 def with_splits(
@@ -94,36 +96,54 @@ def _deal(
 def _hash_borders(hashed: DataFrame, cuts: Sequence[Sequence[Fraction]]) -> dict[int, dict[object, list[int]]]:
     """Per deal and stratum, the hash of the row at rank ceil(cut * n), for every cut.
 
-    Counting rows by their leading hash bits tells which bucket holds each wanted rank. Only those
-    buckets, of about the square root of n rows each, are sorted.
+    Counting rows by their leading hash bits tells in which bucket each wanted rank lies. Every further
+    scan looks only inside those buckets, by more bits, and by all once few rows are left.
     """
-    borders: dict[int, dict[object, list[int]]] = defaultdict(lambda: defaultdict(list))
+    borders: dict[int, dict[object, list[int]]] = defaultdict(dict)
     if not any(cuts):
         return borders
-    bits = min(hashed.count().bit_length() // 2 + 2, _MAX_BUCKET_BITS)
-    rows = hashed.select("_stratum", F.posexplode(F.array(*hashed.columns[1:])).alias("deal", "hash")).select(
-        F.struct("deal", "_stratum").alias("group"), F.shiftright("hash", 64 - bits).alias("bucket"), "hash"
-    )
-
-    def ranks(shares: Sequence[Fraction]) -> str:
-        ceilings = (f"(total * {s.numerator} + {s.denominator - 1}) div {s.denominator}" for s in shares)
-        return f"array({', '.join(ceilings)})"
-
-    wanted = (
-        rows.groupBy("group", "bucket")
-        .count()
-        .withColumn("before", F.sum("count").over(so_far(["group"], ["bucket"])) - F.col("count"))
-        .withColumn("total", F.sum("count").over(Window.partitionBy("group")))
-        .withColumn("rank", F.expr(f"explode(array({', '.join(map(ranks, cuts))})[group.deal])"))
-        .where("rank > before AND rank <= before + count")
-        .groupBy("group", "bucket")
-        .agg(F.expr("collect_list(rank - before) AS places"))
-    )
-    found = (
-        rows.join(F.broadcast(wanted), ["group", "bucket"])
-        .withColumn("place", F.row_number().over(Window.partitionBy("group", "bucket").orderBy("hash")))
-        .selectExpr("group.deal", "group._stratum", "hash", "explode(filter(places, p -> p = place))")
-    )
-    for deal, stratum, border, _ in collect_small(found, "borders between parts", MAX_BORDERS):
-        borders[deal][stratum].append(border)
+    rows = hashed.select("_stratum", F.posexplode(F.array(*hashed.columns[1:])).alias("deal", "hash"))
+    hidden_bits = 64 - _FIRST_BITS
+    wanted = {}
+    for (deal, stratum), (buckets, counts) in _count_buckets(rows, hidden_bits).items():
+        ranks = (math.ceil(cut * int(counts.sum())) for cut in cuts[deal])
+        wanted[deal, stratum] = [_locate(buckets, counts, rank) for rank in ranks]
+    while hidden_bits and (places := [place for own in wanted.values() for place in own]):
+        open_buckets = {place.bucket for place in places}
+        rows_left = len(open_buckets) * sum(max((place.rows for place in own), default=0) for own in wanted.values())
+        bits = hidden_bits if rows_left <= LAST_SCAN_ROWS else min(hidden_bits, _FURTHER_BITS)
+        rows = rows.where(f"shiftright(hash, {hidden_bits}) IN ({', '.join(f'{b}L' for b in open_buckets)})")
+        hidden_bits -= bits
+        for group, (buckets, counts) in _count_buckets(rows, hidden_bits).items():
+            insides = ((buckets >> bits == place.bucket, place.rank) for place in wanted[group])
+            wanted[group] = [_locate(buckets[inside], counts[inside], rank) for inside, rank in insides]
+    for (deal, stratum), places in wanted.items():
+        borders[deal][stratum] = [place.bucket for place in places]
     return borders
+
+
+class _Place(NamedTuple):
+    """A rank within a bucket of so many rows."""
+
+    bucket: int
+    rank: int
+    rows: int
+
+
+def _locate(buckets: np.ndarray, counts: np.ndarray, rank: int) -> _Place:
+    found = np.searchsorted(np.cumsum(counts), rank)
+    return _Place(int(buckets[found]), rank - int(counts[:found].sum()), int(counts[found]))
+
+
+def _count_buckets(rows: DataFrame, hidden_bits: int) -> dict[tuple, tuple[np.ndarray, np.ndarray]]:
+    """Per deal and stratum, the occupied buckets in rising order and their numbers of rows."""
+    counted = rows.groupBy("deal", "_stratum", F.shiftright("hash", hidden_bits).alias("bucket")).count()
+    table = counted.limit(MAX_BUCKETS + 1).toArrow()
+    if table.num_rows > MAX_BUCKETS:
+        raise ValueError("There are too many strata or parts; stratify by a column with few values.")
+    lists = table.sort_by("bucket").group_by(["deal", "_stratum"], use_threads=False)
+    groups = lists.aggregate([("bucket", "list"), ("count", "list")])
+    return {
+        (deal.as_py(), stratum.as_py()): (buckets.values.to_numpy(), counts.values.to_numpy())
+        for deal, stratum, buckets, counts in zip(*groups.columns)
+    }

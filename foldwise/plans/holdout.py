@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.randomness import DEFAULT_SEED
 from foldwise.functions.text import blank_to_null
 from foldwise.functions.values import clip
-from foldwise.learners.mllib import NeuralNet
+from foldwise.learners.neural import NeuralNet
 from foldwise.learners.trees.boosting import AdaBoost, GainTrees, GradientBoost, NewtonBoost
 from foldwise.learners.trees.forests import BaggedTrees, ConditionalForest, ExtraTrees, RandomForest, WeightedForest
 from foldwise.learning.base import Fit, Learner, Model, fit_all
@@ -28,7 +28,6 @@ from foldwise.operators.reshaping import stack
 from foldwise.plans.passengers import BASIC_FEATURES, KEY, LABEL, MEASURES, labelled, unlabelled
 from foldwise.preprocessing.components import fit_pca
 from foldwise.preprocessing.imputation import fit_median_fill
-from foldwise.preprocessing.scaling import fit_standard_scaler
 from foldwise.runtime import concurrently, materialize
 from foldwise.sources.outputs import OutputFolder
 
@@ -134,8 +133,7 @@ def fit_gain_ratio_trees(
 
 def fit_neural_net(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Score with two tuned networks, one on standardised features and one on their principal components."""
-    rows, folds = _passengers(spark, data_dir, seed), Folds(("tuning_fold",), 2)
-    rows = fit_standard_scaler(rows.where(_IS_FITTED), BASIC_FEATURES).transform(rows)
+    rows, folds = _passengers(spark, data_dir, seed), Folds(("tuning_fold",), 3)
     projection = fit_pca(rows.where(_IS_FITTED), BASIC_FEATURES)
     rows = projection.transform(rows)
     inputs = {"probability": BASIC_FEATURES, "pca_probability": tuple(projection.outputs)}
