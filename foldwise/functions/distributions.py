@@ -33,7 +33,11 @@ def beta_cdf(x: ArrayLike, a: ArrayLike, b: ArrayLike) -> np.ndarray:
     result = np.where(defined, x >= 1, np.nan)
     inside = defined & (x > 0) & (x < 1)
     x, a, b = x[inside], a[inside], b[inside]
-    density = np.exp(_log_gamma(a + b) - _log_gamma(a) - _log_gamma(b) + a * np.log(x) + b * np.log1p(-x))
+    # x^a (1 - x)^b / B(a, b), written around the mean so that huge shapes do not cancel.
+    gap = x * (a + b) - a
+    powers = a * _log_ratio(x * (a + b), a, gap) + b * _log_ratio((1 - x) * (a + b), b, -gap)
+    remainders = _stirling_remainder(a + b) - _stirling_remainder(a) - _stirling_remainder(b)
+    density = np.exp(powers + remainders) * np.sqrt(a * b / (a + b) / (2 * math.pi))
     mirrored = x > (a + 1) / (a + b + 2)
     x, a, b = np.where(mirrored, 1 - x, x), np.where(mirrored, b, a), np.where(mirrored, a, b)
     tail = density / (a * _beta_fraction(x, a, b))
@@ -41,6 +45,17 @@ def beta_cdf(x: ArrayLike, a: ArrayLike, b: ArrayLike) -> np.ndarray:
     return result
 
 
+def _log_ratio(above: np.ndarray, below: np.ndarray, difference: np.ndarray) -> np.ndarray:
+    is_close = np.abs(difference) < below / 2
+    return np.where(is_close, np.log1p(is_close * difference / below), np.log(above / below))
+
+
+def _stirling_remainder(z: np.ndarray) -> np.ndarray:
+    """By how much ln(Gamma(z)) exceeds Stirling's formula."""
+    direct = _log_gamma(z) - (z - 0.5) * np.log(z) + z - math.log(2 * math.pi) / 2
+    return np.where(z < 100, direct, (1 / 12 - (1 / 360 - 1 / 1260 / z**2) / z**2) / z)
+
+
 def _beta_fraction(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The continued fraction of the incomplete beta function (DLMF 8.17.22), by Lentz's method."""
     value, upper, lower = np.ones_like(x), np.ones_like(x), np.zeros_like(x)
@@ -92,13 +107,13 @@ def as_column(function: Callable[..., np.ndarray], *arguments: Column) -> Column
     """Apply a function of this module to columns, in Arrow batches. Undefined results are null."""
     ship_package(SparkSession.active())
 
-    def apply(*arrays):
+    @F.arrow_udf("double")
+    def apply(*arrays: pa.Array) -> pa.Array:
         with np.errstate(all="ignore"):
             result = function(*(array.to_numpy(zero_copy_only=False) for array in arrays))
         return pa.array(result, mask=np.isnan(result))
 
-    vectorised = F.arrow_udf(apply, "double", F.ArrowUDFType.SCALAR)
-    return vectorised(*(argument.cast("double") for argument in arguments))
+    return apply(*(argument.cast("double") for argument in arguments))
 
 
 @cache

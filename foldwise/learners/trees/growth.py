@@ -133,7 +133,10 @@ class Sapling:
             own = codes[features[0]] if is_shared else codes.take((features * size).take(slot, mode="clip") + places)
             bins = first_bin + own
             columns.append([np.bincount(bins, values, math.prod(shape)) for values in figures])
-        return np.reshape(columns, (len(columns), -1, *shape[1:]))[:, :, :-1].transpose(1, 2, 0, 3)
+        sums = np.array(columns, float).reshape(len(columns), -1, *shape[1:])[:, :, :-1].transpose(1, 2, 0, 3)
+        if classes is not None:
+            sums[0] += sums[1]
+        return sums
 
     def next_level(self, histogram: np.ndarray) -> tuple[Tree, np.ndarray, np.ndarray]:
         """The tree once its open nodes are split, the new open nodes and the features offered to them."""

@@ -5,7 +5,7 @@ Arrays run over nodes, offered features and possible cuts, in that order.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -91,6 +91,9 @@ class RandomCutRule:
 class GainRatioRule:
     """The highest gain ratio among features of at least average information gain (Quinlan 1993).
 
+    The ratio favours splitting off a few rows. As published, each side therefore needs a twentieth of
+    the node or 25 rows, and a feature's gain is charged for the number of its cuts (Quinlan 1996).
+
     With ``draws``, the choice is instead among that many features, drawn with chances that grow with
     the square root of their gain ratio (Xu et al. 2012).
     """
@@ -99,7 +102,9 @@ class GainRatioRule:
 
     def choose(self, cuts: Cuts, rng: np.random.Generator) -> Choice:
         left, right, whole = (_entropy(s.total, s.weight) for s in (cuts.left, cuts.right, cuts.whole))
-        cut, gain, merit = _best_cut(whole - left - right, cuts)
+        balanced = np.minimum(cuts.left.weight, cuts.right.weight) >= np.minimum(cuts.whole.weight / 20, 25)
+        charge = np.log(np.maximum((cuts.bins.weight > 0).sum(axis=-1, keepdims=True) - 1, 1))
+        cut, gain, merit = _best_cut(whole - left - right - charge, replace(cuts, allowed=cuts.allowed & balanced))
         usable = merit > -np.inf
         ratio = np.where(usable, gain / _entropy(_at(cuts.left.weight, cut), cuts.whole.weight[..., 0]), 0)
         if self.draws is None:

@@ -75,7 +75,8 @@ def _predictions(frame: DataFrame, outputs: Mapping[str, Sequence[Scoring]]) ->
     inputs = [*features, *sorted({tag for rows in work for tag in rows.tags})]
     models = frame.sparkSession.sparkContext.broadcast(cloudpickle.dumps(work))
 
-    def predict(batches):
+    @F.arrow_udf(", ".join(f"{name} double" for name in names))
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         by_rows = pickle.loads(models.value)
         for batch in batches:
             arrays = {name: array.to_numpy(zero_copy_only=False) for name, array in zip(inputs, batch.flatten())}
@@ -87,10 +88,9 @@ def _predictions(frame: DataFrame, outputs: Mapping[str, Sequence[Scoring]]) ->
                     results[name][chosen] = model.predict(view)
             yield pa.StructArray.from_arrays([pa.array(r, mask=np.isnan(r)) for r in results.values()], names)
 
-    schema = ", ".join(f"{name} double" for name in names)
     # The constant keeps the batch's length known even for models that read no column.
     values = F.struct(*(F.col(column).cast("double") for column in inputs), F.lit(True).alias("_row"))
-    return F.arrow_udf(predict, schema, F.ArrowUDFType.SCALAR_ITER)(values)
+    return predict(values)
 
 
 def assess(data: TrainingData, scorings: Sequence[Scoring]) -> list[Metrics]:

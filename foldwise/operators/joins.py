@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql_text import quoted
+from foldwise.operators.reshaping import stack
 from foldwise.runtime import materialize
 
 BROADCAST_BYTES = 32 * 2**20
@@ -15,6 +16,7 @@ HEAVY_KEY_ROWS = 50_000
 MAX_HEAVY_KEYS = 1_000
 
 _PROBES_PER_HEAVY_KEY = 50
+_PROBES_PER_SALT = 10
 
 
 def row_bytes(frame: DataFrame) -> Column:
@@ -60,30 +62,29 @@ def natural_full_join(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _heavy_keys(sides: dict[str, DataFrame]) -> DataFrame:
-    """The keys with very many rows, each with the side on which it has most.
+    """The keys with very many rows, each with the side on which it has most and a number of salts to match.
 
     A probe of the rows is enough: it decides how a key is routed, never whether it is joined.
     """
     share = min(1.0, _PROBES_PER_HEAVY_KEY / HEAVY_KEY_ROWS)
-    counts = None
-    for side, frame in sides.items():
-        probed = frame.select("_key").sample(share, seed=0).groupBy("_key").count()
-        probed = probed.withColumn("_heavy_side", F.lit(side))
-        counts = probed if counts is None else counts.unionByName(probed)
+    probes = (frame.select("_key", F.lit(side).alias("_heavy_side")).sample(share, 0) for side, frame in sides.items())
+    counts = stack(probes).groupBy("_key", "_heavy_side").count()
     heavy = (
         counts.where(F.col("count") >= share * HEAVY_KEY_ROWS)
         .groupBy("_key")
         .agg(F.max_by("_heavy_side", "count").alias("_heavy_side"), F.max("count").alias("count"))
     )
-    return materialize(heavy.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).drop("count"))
+    # Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
+    most_salts = 4 * int(heavy.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.expr(f"int(least(ceil(count / {_PROBES_PER_SALT}), {most_salts})) AS _salts")
+    return materialize(heavy.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).select("_key", "_heavy_side", salts))
 
 
 def _salted(frame: DataFrame, side: str, heavy: DataFrame) -> DataFrame:
     """Deal a heavy key's rows over all salts on its heavy side, and copy them to each on the other."""
-    salts = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = F.when(F.col("_heavy_side") == side, F.pmod(F.hash(*frame.columns), F.lit(salts))).otherwise(0)
+    dealt = F.when(F.col("_heavy_side") == side, F.pmod(F.hash(*frame.columns), "_salts")).otherwise(0)
     copied = F.col("_heavy_side") != side
-    own_salts = F.when(copied, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(dealt))
+    own_salts = F.when(copied, F.expr("sequence(0, _salts - 1)")).otherwise(F.array(dealt))
     return frame.join(F.broadcast(heavy), "_key", "left").select(
         *frame.columns, copied.alias(f"{side}_copied"), F.explode(own_salts).alias("_salt")
     )

@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from foldwise.functions.sql_text import double, quoted
 from foldwise.operators.boxes import Box
@@ -104,8 +106,8 @@ def _candidates(queries: DataFrame, points: DataFrame, search: _Search) -> DataF
     points = materialize(points)
     space = _cut_space(points)
 
-    @F.arrow_udf("bigint", F.ArrowUDFType.SCALAR)
-    def home(places):
+    @F.arrow_udf("bigint")
+    def home(places: pa.Array) -> pa.Array:
         regions = np.zeros(len(places), np.int64)
         for region, rows in space.homes(_matrix(places)):
             regions[rows] = region
@@ -127,8 +129,8 @@ def _candidates(queries: DataFrame, points: DataFrame, search: _Search) -> DataF
     if not space.halves and shards.where("_shards > 1").isEmpty():
         return first.select(*key, F.inline("_found"))
 
-    @F.arrow_udf("array<bigint>", F.ArrowUDFType.SCALAR)
-    def regions_within(places, radii):
+    @F.arrow_udf("array<bigint>")
+    def regions_within(places: pa.Array, radii: pa.Array) -> pa.Array:
         limit = radii.to_numpy() * search.reach + 2 * TIE_TOLERANCE
         visits = list(space.within(_matrix(places), limit.take))
         owners = np.concatenate([np.zeros(0, int), *(rows for _, rows in visits)])
@@ -190,10 +192,10 @@ def _meet(queries: DataFrame, points: DataFrame, search: _Search) -> DataFrame:
 
     asked, payload = queries.columns, points.drop("_place", *cell).columns
     found = F.array(F.struct(F.lit(0.0).alias("distance"), *payload)).alias("_found")
-    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in queries.dtypes + points.select(found).dtypes)
+    schema = StructType([*queries.schema, *points.select(found).schema]).toNullable()
 
     def answer(query_rows: pa.Table, point_rows: pa.Table) -> pa.Table:
-        return search.answer(query_rows.select(asked), point_rows, payload)
+        return search.answer(query_rows.select(asked), point_rows, payload).cast(to_arrow_schema(schema))
 
     left = grouped(queries, F.pmod(F.xxhash64(*asked), F.col("_needed")).cast("int"))
     return left.cogroup(grouped(points, F.expr("explode(sequence(0, _needed - 1))"))).applyInArrow(answer, schema)

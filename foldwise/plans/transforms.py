@@ -31,11 +31,13 @@ def drop_uninformative_columns(spark: SparkSession, data_dir: str, out_dir: str
     screened = screen_variation(both.where("is_train"), NUMBERS, ["sex", "deck", "embarked"], LABEL)
     screened = materialize(screened.withColumn("kept", F.expr("NOT (is_constant OR near_zero OR class_constant)")))
     # A kept dummy covers a twentieth of the rows or more, so each category has at most twenty.
-    kept = [
-        F.col(row.feature) if row.level is None else indicator(F.col(row.column_name) == row.level).alias(row.feature)
-        for row in sorted(collect_small(screened.where("kept"), "kept features"))
-    ]
-    out.write_table("reduced", both.select(*POOLED_KEY, *kept), ["is_train"])
+    kept = {}
+    for row in sorted(collect_small(screened.where("kept"), "kept features")):
+        # Spark cannot store two columns whose names differ only in case.
+        name = f"{row.feature} ({len(kept) + 1})" if row.feature.lower() in kept else row.feature
+        source = F.col(row.column_name)
+        kept[name.lower()] = (source if row.level is None else indicator(source == row.level)).alias(name)
+    out.write_table("reduced", both.select(*POOLED_KEY, *kept.values()), ["is_train"])
     return screened.select("feature", "is_constant", "near_zero", "class_constant", "kept")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.randomness import DEFAULT_SEED, bootstrap_count, standard_normal, uniform
 from foldwise.operators.blocks import BlockTable
 from foldwise.operators.moments import RELATIVE_TOLERANCE, column_means, cross_products, symmetric
-from foldwise.runtime import materialize, ship_package
+from foldwise.runtime import materialize, ship_package, spread
 
 # A gap in a category is drawn among at most this many of its commonest levels.
 MAX_LEVELS = 32
@@ -98,13 +98,13 @@ class NormalModel:
         ship_package(frame.sparkSession)
         size, noisy = len(self.mean), [self.numbers.index(column) for column in noise]
 
-        def complete(*arrays):
+        @F.arrow_udf("array<double>")
+        def complete(*arrays: pa.Array) -> pa.Array:
             inputs = np.column_stack([array.to_numpy(zero_copy_only=False) for array in arrays])
             completed = self._complete(inputs[:, :size], noisy, inputs[:, size:])
             return pa.FixedSizeListArray.from_arrays(completed.ravel(), 2 * size).cast(pa.list_(pa.float64()))
 
-        function = F.arrow_udf(complete, "array<double>", F.ArrowUDFType.SCALAR)
-        return frame.withColumn("_completed", function(*_variables(self.numbers, self.levels), *noise.values()))
+        return frame.withColumn("_completed", complete(*_variables(self.numbers, self.levels), *noise.values()))
 
     def _complete(self, values: np.ndarray, noisy: Sequence[int], noise: np.ndarray) -> np.ndarray:
         deviations, all_noise = np.zeros_like(values), np.zeros_like(values)
@@ -115,11 +115,11 @@ class NormalModel:
             rows = incomplete[pattern_no.ravel() == no]
             # With the drawn variables first, the others get their mean given those draws.
             missing = np.array(sorted(np.flatnonzero(gaps), key=lambda position: position not in noisy))
-            slopes, spread = _conditional(self.covariance, missing, ~gaps)
+            slopes, residual = _conditional(self.covariance, missing, ~gaps)
             means = self.mean[missing] + np.einsum("ij,kj->ik", values[rows][:, ~gaps] - self.mean[~gaps], slopes)
-            draws = np.einsum("ij,kj->ik", all_noise[np.ix_(rows, missing)], _lower_root(spread))
+            draws = np.einsum("ij,kj->ik", all_noise[np.ix_(rows, missing)], _lower_root(residual))
             values[np.ix_(rows, missing)] = means + draws
-            deviations[np.ix_(rows, missing)] = np.sqrt(np.maximum(np.diag(spread), 0))
+            deviations[np.ix_(rows, missing)] = np.sqrt(np.maximum(np.diag(residual), 0))
         return np.hstack([values, deviations])
 
 
@@ -170,12 +170,12 @@ def _expected_products(
     for gaps, upper_triangle in patterns:
         products = symmetric(upper_triangle, len(expected))
         missing, observed = np.flatnonzero(gaps), np.flatnonzero(~gaps)
-        slopes, spread = _conditional(covariance, missing, observed)
+        slopes, residual = _conditional(covariance, missing, observed)
         completion = np.eye(len(expected))
         completion[missing + 1, 0] = mean[missing] - slopes @ mean[observed]
         completion[np.ix_(missing + 1, observed + 1)] = slopes
         expected += completion @ products @ completion.T
-        expected[np.ix_(missing + 1, missing + 1)] += products[0, 0] * spread
+        expected[np.ix_(missing + 1, missing + 1)] += products[0, 0] * residual
     return expected
 
 

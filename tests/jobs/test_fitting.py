@@ -22,6 +22,12 @@ def assert_predicts(result, probability) -> None:
     assert_close(found.prediction, (found.probability >= 0.5).where(found.probability.notna()))
 
 
+def assert_same_steps(result, expected: list[tuple]) -> None:
+    found = result.collect()
+    assert [row[:2] for row in found] == [step[:2] for step in expected]
+    assert_close([row[2:] for row in found], [step[2:] for step in expected])
+
+
 def mean_loss(log_odds: np.ndarray, label: np.ndarray) -> float:
     return np.mean(np.logaddexp(0, log_odds) - label * log_odds)
 
@@ -89,8 +95,7 @@ def test_linear_boosting_takes_the_same_steps_as_one_pass_per_step(spark, any_ta
         coefficients[best] += slopes[best] / 2
         loss = mean_loss(logit(y.mean()) + terms @ coefficients, y)
         expected.append((step_no, ["intercept", *BASIC][best], coefficients[best], loss))
-    found = fitting.fit_linear_boost(spark, any_tables.folder).collect()
-    assert [tuple(row) for row in found] == [pytest.approx(step, rel=1e-8) for step in expected]
+    assert_same_steps(fitting.fit_linear_boost(spark, any_tables.folder), expected)
 
 
 def test_stump_boosting(spark, any_tables):
@@ -104,8 +109,7 @@ def test_stump_boosting(spark, any_tables):
         steps = [target[side].sum() / weight[side].sum() for side in (left, ~left)]
         log_odds = log_odds + np.where(left, *steps)
         expected.append((stump_no, BASIC[feature], cuts[feature][1], *steps, mean_loss(log_odds, y)))
-    found = fitting.fit_logit_boost(spark, any_tables.folder).collect()
-    assert [tuple(row) for row in found] == [pytest.approx(stump, rel=1e-7) for stump in expected]
+    assert_same_steps(fitting.fit_logit_boost(spark, any_tables.folder), expected)
 
 
 def test_pruned_tree(spark, any_tables):
