@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +19,20 @@ def recode(value: Column, mapping: Mapping[Any, Any], otherwise: Column | None =
     return F.coalesce(F.try_element_at(table, value), value if otherwise is None else otherwise)
 
 
+def map_values(value: Column, function: Callable[[Any], Any], data_type: str) -> Column:
+    """Apply a Python function to every non-null value, for rules that no built-in function can state.
+
+    It is called once per distinct value of an Arrow batch.
+    """
+
+    @F.arrow_udf(data_type)
+    def apply(values: pa.Array) -> pa.Array:
+        encoded = values.dictionary_encode()
+        return pa.array([function(item) for item in encoded.dictionary.to_pylist()]).take(encoded.indices)
+
+    return apply(value)
+
+
 def band(value: Column, upper_limits: Sequence[float], labels: Sequence[str]) -> Column:
     """The label of the first band whose limit is not exceeded; the last band is open. Null stays null."""
     if len(labels) != len(upper_limits) + 1:

@@ -57,7 +57,8 @@ class LinearDiscriminant(Learner):
                 slopes = solve(covariance, independent_columns(covariance), positive.mean - negative.mean)
                 intercept = math.log(positive.n / negative.n) - slopes @ (positive.mean + negative.mean) / 2
                 deviations = np.sqrt(np.diag(both.scatter) / both.n)
-                models[fit] = LinearModel(features, intercept, slopes, both.mean, deviations, fit.learner.fills_in(data))
+                fills = fit.learner.fills_in(data)
+                models[fit] = LinearModel(features, intercept, slopes, both.mean, deviations, fills)
         return [models[fit] for fit in fits]
 
 
@@ -101,7 +102,8 @@ class NaiveBayes(Learner):
     def fit_many(data: TrainingData, fits: Sequence[Fit]) -> list[Model]:
         models = {}
         for features, own in grouped(fits, lambda fit: fit.learner.features_in(data)).items():
-            normals = (f"array(avg({x}), if(min({x}) < max({x}), stddev_samp({x}), NULL))" for x in map(quoted, features))
+            values = map(quoted, features)
+            normals = (f"array(avg({x}), if(min({x}) < max({x}), stddev_samp({x}), NULL))" for x in values)
             per_class = _rows_per_fit(data, own, features).groupBy("selection_no", data.label)
             rows = collect_small(per_class.agg(F.count("*"), F.expr(f"array({', '.join(normals)})")), "classes")
             found = {(fit_no, label): (n, np.array(figures, float)) for fit_no, label, n, figures in rows}

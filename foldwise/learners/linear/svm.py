@@ -47,8 +47,9 @@ class LinearSvm(Learner):
             problems = []
             for origin, ridge, path in zip(starts, ridges, paths):
                 sharpened = replace(origin, design=replace(origin.design, handicap=sharpness))
-                start = sharpness * _extrapolated(path, len(ridge))
-                problems.append(Problem(sharpened, origin.varying, ridge=ridge / sharpness, tolerance=0.02, start=start))
+                # The unknowns are the plane's coefficients times the sharpness.
+                start, penalty = sharpness * _extrapolated(path, len(ridge)), ridge / sharpness
+                problems.append(Problem(sharpened, origin.varying, ridge=penalty, tolerance=0.02, start=start))
             solve(data, problems)
             for path, problem in zip(paths, problems):
                 path.append(problem.point / sharpness)

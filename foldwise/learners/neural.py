@@ -54,10 +54,14 @@ class Network(Model):
 
 @dataclass(frozen=True, kw_only=True)
 class NeuralNet(Learner):
-    """Minimises the mean logistic loss plus ``decay`` times half the squared weights."""
+    """Minimises the mean logistic loss plus ``decay`` times half the squared weights.
+
+    It stops once a step changes that by less than ``tolerance``.
+    """
 
     hidden_units: int = 3
     decay: float = 1e-4
+    tolerance: float = 1e-4
     max_passes: int = 25
 
     def grid(self, size: int, n_features: int) -> list[Learner]:
@@ -86,7 +90,7 @@ class _Descent:
         design, units = Design.of(data, fit), fit.learner.hidden_units
         weights = np.random.default_rng(data.seed).uniform(-0.3, 0.3, 1 + units * (len(design.features) + 2))
         self.best = self.trial = Network(design, units, weights)
-        self.decay, self.passes_left = fit.learner.decay, fit.learner.max_passes
+        self.decay, self.tolerance, self.passes_left = fit.learner.decay, fit.learner.tolerance, fit.learner.max_passes
         self.objective, self.damping, self.at_best = np.inf, 0.1, None
 
     def step(self, sums: np.ndarray | None) -> None:
@@ -95,7 +99,7 @@ class _Descent:
             raise ValueError("There are no complete rows to fit a network on.")
         means = sums / sums[-1, 0]
         objective = means[-1, -1] + self.decay * self.trial.weights @ self.trial.weights / 2
-        self.passes_left = 0 if abs(self.objective - objective) < 2e-5 else self.passes_left - 1
+        self.passes_left = 0 if abs(self.objective - objective) < self.tolerance else self.passes_left - 1
         if objective < self.objective:
             self.best, self.at_best, self.objective, self.damping = self.trial, means, objective, self.damping / 3
         else:

@@ -31,7 +31,9 @@ def _binomial_table(share: float) -> np.ndarray:
     return _quantile_table(lambda n, k: math.comb(n, k) * share**k * (1 - share) ** max(n - k, 0))
 
 
-def _draw(table: np.ndarray, direct: Callable, rng: np.random.Generator, counts: np.ndarray, samples: int) -> np.ndarray:
+def _draw(
+    table: np.ndarray, direct: Callable, rng: np.random.Generator, counts: np.ndarray, samples: int
+) -> np.ndarray:
     levels = rng.integers(_QUANTILES, size=(samples, len(counts)), dtype=np.uint16)
     drawn = table.take(counts * _QUANTILES + levels, mode="clip")
     large = np.flatnonzero(counts >= _TABULATED_COUNTS)

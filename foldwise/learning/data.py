@@ -88,7 +88,7 @@ class TrainingData:
             *(f"nanvl(double({quoted(feature)}), NULL) AS {quoted(feature)}" for feature in features),
             *(f"int({quoted(tag)}) AS {quoted(tag)}" for tag in tags),
         )
-        self.frame = spread(narrow).persist()
+        self.frame = spread(narrow, key).persist()
         self._cached: dict[Hashable, Any] = {}
         self._expected: dict[Rows, None] = {}
         self._locks: dict[Hashable, threading.Lock] = {}

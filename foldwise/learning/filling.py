@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from foldwise.learning.base import Fit, Learner, Model, fit_all
 from foldwise.learning.data import TrainingData
+from foldwise.learning.rows import Rows
 from foldwise.operators.quantiles import medians
-from foldwise.runtime import collect_small
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -32,11 +33,10 @@ class MedianFilled(Learner):
     def fit_many(data: TrainingData, fits: Sequence[Fit]) -> list[Model]:
         selections = list(dict.fromkeys(rows for _, rows in fits))
         columns = sorted({column for wrapper, _ in fits for column in wrapper.columns})
-        found = collect_small(medians(data.by_selection(selections), columns, ["selection_no"]), "medians")
-        values = {(selections[position], column): median for position, column, median in found}
+        found = dict(zip(selections, medians(data.frame, columns, [rows.sql() for rows in selections])))
 
-        def filled(wrapper: MedianFilled, rows) -> Fit:
-            fills = (values.get((rows, f), 0.0) if f in wrapper.columns else float("nan") for f in data.features)
+        def filled(wrapper: MedianFilled, rows: Rows) -> Fit:
+            fills = (found[rows].get(f, 0.0) if f in wrapper.columns else math.nan for f in data.features)
             features = wrapper.features or wrapper.learner.features
             return Fit(replace(wrapper.learner, features=features, fills=tuple(fills)), rows)
 

@@ -33,6 +33,8 @@ METRICS = {
 }
 # ``assess`` treats probabilities in the same of this many equal steps as tied when it computes AUC.
 SCORE_STEPS = 2_048
+# More models than this would make generated code too long for the JVM to compile; they are scored in Arrow batches.
+MAX_SQL_MODELS = 8
 
 Metrics = dict[str, float]
 
@@ -49,14 +51,16 @@ def score(frame: DataFrame, outputs: Mapping[str, Model | Sequence[Scoring]]) ->
 
     An output is a model, or several that each score their own rows. Unscored rows get null.
     """
-    given, columns = frame.columns, {}
-    in_python: dict[str, list[Scoring]] = {}
-    for output_no, (name, output) in enumerate(outputs.items()):
-        parts = []
+    given, scorings = frame.columns, {}
+    for name, output in outputs.items():
+        parts = scorings[name] = []
         for model, rows in [Scoring(output)] if isinstance(output, Model) else output:
-            frame, reader = model.attach(frame, f"_score_{output_no}_{len(parts)}")
+            frame, reader = model.attach(frame, f"_score_{len(scorings)}_{len(parts)}")
             parts.append(Scoring(reader, rows))
-        if parts and all(model.sql() for model, _ in parts):
+    are_few = sum(map(len, scorings.values())) <= MAX_SQL_MODELS
+    columns, in_python = {}, {}
+    for name, parts in scorings.items():
+        if are_few and parts and all(model.sql() for model, _ in parts):
             cases = " ".join(f"WHEN {rows.sql()} THEN {model.sql()}" for model, rows in parts)
             columns[name] = F.expr(f"CASE {cases} END")
         else:

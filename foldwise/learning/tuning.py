@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from statistics import stdev
 from typing import Any
 
 import numpy as np
@@ -62,17 +63,19 @@ class Tuning:
         values = self.values(candidate, metric)
         return math.fsum(values) / len(values) if values else math.nan
 
+    def standard_error(self, candidate: int, metric: str) -> float:
+        values = self.values(candidate, metric)
+        return stdev(values) / math.sqrt(len(values)) if len(values) > 1 else 0.0
+
     @property
     def best(self) -> int:
-        metric = self.search.metric
-        means = {candidate: METRICS[metric] * self.mean(candidate, metric) for candidate in self.race.remaining}
-        merits = {c: -math.inf if math.isnan(mean) else round(mean, TIE_DECIMALS) for c, mean in means.items()}
+        metric, merits = self.search.metric, {}
+        for candidate in self.race.remaining:
+            mean = self.mean(candidate, metric)
+            merits[candidate] = -math.inf if math.isnan(mean) else round(METRICS[metric] * mean, TIE_DECIMALS)
         leader = max(merits, key=merits.get)
-        values = self.values(leader, metric)
-        if not self.search.one_standard_error or len(values) < 2:
-            return leader
-        good_enough = merits[leader] - np.std(values, ddof=1) / math.sqrt(len(values))
-        return next(candidate for candidate, merit in merits.items() if merit >= good_enough)
+        allowance = self.standard_error(leader, metric) if self.search.one_standard_error else 0.0
+        return next(candidate for candidate, merit in merits.items() if merit >= merits[leader] - allowance)
 
     def refitted(self, rows: Rows | None = None) -> Model:
         """The winner as fitted on ``rows``, by default on the first set of ``refit_on``."""
@@ -162,7 +165,9 @@ def _run_stage(data: TrainingData, stage: Sequence[tuple[Tuning, Sequence[Resamp
 
 
 def _fit(data: TrainingData, wanted: Sequence[tuple[Tuning, int, Rows]]) -> None:
-    missing = [(tuning, candidate, rows) for tuning, candidate, rows in wanted if (candidate, rows) not in tuning.models]
+    missing = [
+        (tuning, candidate, rows) for tuning, candidate, rows in wanted if (candidate, rows) not in tuning.models
+    ]
     fits = [Fit(tuning.search.candidates[candidate], rows) for tuning, candidate, rows in missing]
     for (tuning, candidate, rows), model in zip(missing, fit_all(data, fits)):
         tuning.models[candidate, rows] = model

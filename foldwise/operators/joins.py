@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +35,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], table_bytes: in
         table = materialize(table)
         table_bytes = table.agg(F.sum(row_bytes(table))).first()[0] or 0
     added = [column for column in table.columns if column not in on]
-    keyed_rows = rows.withColumn("_key", F.struct(*on))
-    keyed_table = table.select(F.struct(*on).alias("_key"), *added)
+    keys = {column: f"_key_{position}" for position, column in enumerate(on)}
+    matches = " AND ".join(["true", *(f"{quoted(column)} <=> {key}" for column, key in keys.items())])
     if table_bytes <= BROADCAST_BYTES:
-        return keyed_rows.join(F.broadcast(keyed_table), "_key", "left").drop("_key")
-    heavy = _heavy_keys({"rows": keyed_rows})
-    left, right = _salted(keyed_rows, "rows", heavy), _salted(keyed_table, "table", heavy)
-    return left.join(right, ["_key", "_salt"], "left").select(*rows.columns, *added)
+        joined = rows.join(F.broadcast(table.withColumnsRenamed(keys)), F.expr(matches), "left")
+    else:
+        left, right = (frame.withColumn("_hash", F.xxhash64(*on)) for frame in (rows, table))
+        heavy = heavy_keys({"_rows": left}, ["_hash"])
+        right = _salted(right, "_table", heavy).withColumnsRenamed(keys | {"_salt": "_table_salt"})
+        joined = _salted(left, "_rows", heavy).join(right, F.expr(f"{matches} AND _salt = _table_salt"), "left")
+    return joined.select(*rows.columns, *added)
+
+
+def patch_missing(frame: DataFrame, completed: DataFrame, on: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Fill the null cells of ``columns``, and only those, from the row of ``completed`` with the same key."""
+    patches = completed.select(*on, *(F.col(column).alias(f"_patch_{column}") for column in columns))
+    patched = {column: F.coalesce(column, f"_patch_{column}") for column in columns}
+    return lookup(frame, patches, on).withColumns(patched).select(frame.columns)
 
 
 def natural_full_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -49,42 +59,44 @@ def natural_full_join(left: DataFrame, right: DataFrame) -> DataFrame:
     shared = [column for column in left.columns if column in right.columns]
 
     def keyed(frame: DataFrame, side: str) -> DataFrame:
-        own = [column for column in frame.columns if column not in shared]
-        return frame.select(F.struct(*shared).alias("_key"), F.struct(*own).alias(side))
+        own = F.struct(*(column for column in frame.columns if column not in shared))
+        # With a hash in front, sorting seldom has to compare the wide key itself.
+        return frame.select(F.xxhash64(*shared).alias("_hash"), F.struct(*shared).alias("_key"), own.alias(side))
 
     sides = {"_left": keyed(left, "_left"), "_right": keyed(right, "_right")}
-    heavy = _heavy_keys(sides)
+    heavy = heavy_keys(sides, ["_hash", "_key"])
     left, right = (_salted(frame, side, heavy) for side, frame in sides.items())
     # A row is copied only if the other side has its key, so a copy without a partner is not a result.
     spare_copy = F.expr("(_left_copied AND _right IS NULL) OR (_right_copied AND _left IS NULL)")
-    joined = left.join(right, ["_key", "_salt"], "full")
+    joined = left.join(right, ["_hash", "_salt", "_key"], "full")
     return joined.where(~spare_copy.eqNullSafe(True)).select("_left.*", "_right.*", "_key.*")
 
 
-def _heavy_keys(sides: dict[str, DataFrame]) -> DataFrame:
-    """The keys with very many rows, each with the side on which it has most and a number of salts to match.
+def heavy_keys(sides: Mapping[str, DataFrame], on: Sequence[str]) -> DataFrame:
+    """The heaviest keys with very many rows, each with the side on which it has most and salts to match.
 
-    A probe of the rows is enough: it decides how a key is routed, never whether it is joined.
+    A probe of the rows is enough: it decides how a key's rows are routed, never whether they count.
     """
     share = min(1.0, _PROBES_PER_HEAVY_KEY / HEAVY_KEY_ROWS)
-    probes = (frame.select("_key", F.lit(side).alias("_heavy_side")).sample(share, 0) for side, frame in sides.items())
-    counts = stack(probes).groupBy("_key", "_heavy_side").count()
+    probes = (frame.select(*on, F.lit(side).alias("_heavy_side")).sample(share, 0) for side, frame in sides.items())
     heavy = (
-        counts.where(F.col("count") >= share * HEAVY_KEY_ROWS)
-        .groupBy("_key")
+        stack(probes)
+        .groupBy(*on, "_heavy_side")
+        .count()
+        .where(F.col("count") >= share * HEAVY_KEY_ROWS)
+        .groupBy(*on)
         .agg(F.max_by("_heavy_side", "count").alias("_heavy_side"), F.max("count").alias("count"))
     )
     # Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
     most_salts = 4 * int(heavy.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.expr(f"int(least(ceil(count / {_PROBES_PER_SALT}), {most_salts})) AS _salts")
-    return materialize(heavy.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).select("_key", "_heavy_side", salts))
+    return materialize(heavy.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).select(*on, "_heavy_side", salts))
 
 
 def _salted(frame: DataFrame, side: str, heavy: DataFrame) -> DataFrame:
-    """Deal a heavy key's rows over all salts on its heavy side, and copy them to each on the other."""
+    """Deal a heavy key's rows over its salts on its heavy side, and copy them to each on the other."""
     dealt = F.when(F.col("_heavy_side") == side, F.pmod(F.hash(*frame.columns), "_salts")).otherwise(0)
     copied = F.col("_heavy_side") != side
     own_salts = F.when(copied, F.expr("sequence(0, _salts - 1)")).otherwise(F.array(dealt))
-    return frame.join(F.broadcast(heavy), "_key", "left").select(
-        *frame.columns, copied.alias(f"{side}_copied"), F.explode(own_salts).alias("_salt")
-    )
+    marked = frame.join(F.broadcast(heavy), heavy.drop("_heavy_side", "_salts").columns, "left")
+    return marked.select(*frame.columns, copied.alias(f"{side}_copied"), F.explode(own_salts).alias("_salt"))

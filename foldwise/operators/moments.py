@@ -65,9 +65,9 @@ class Moments:
         return cls(len(rows), rows.mean(axis=0), centred.T @ centred * np.outer(varies, varies))
 
     @classmethod
-    def from_products(cls, upper_triangle: Sequence[float], origin: np.ndarray) -> Moments:
+    def from_products(cls, sums: Sequence[float], origin: np.ndarray) -> Moments:
         """Read one value of the ``products`` column of ``cross_products``."""
-        products = symmetric(upper_triangle, len(origin) + 1)
+        products = np.reshape(sums, (len(origin) + 1, -1))
         n, sums, squares = products[0, 0], products[0, 1:], products[1:, 1:]
         scatter = squares - np.outer(sums, sums) / n
         varies = np.diag(scatter) > RELATIVE_TOLERANCE * np.diag(squares)
@@ -85,12 +85,6 @@ class Moments:
         return self.scatter + self.n * np.outer(self.mean, self.mean)
 
 
-def symmetric(upper_triangle: Sequence[float], size: int) -> np.ndarray:
-    matrix = np.zeros((size, size))
-    matrix[np.triu_indices(size)] = upper_triangle
-    return matrix + np.triu(matrix, 1).T
-
-
 def column_means(frame: DataFrame, columns: Sequence[str]) -> np.ndarray:
     """The mean of each column, 0 for one without values."""
     means = frame.selectExpr(*(f"ifnull(avg(double({quoted(column)})), 0)" for column in columns))
@@ -100,18 +94,28 @@ def column_means(frame: DataFrame, columns: Sequence[str]) -> np.ndarray:
 def cross_products(
     frame: DataFrame, columns: Sequence[str], origin: np.ndarray, by: Sequence[str], weight: str | None = None
 ) -> DataFrame:
-    """Per group, the upper triangle of the summed ``products`` of 1 and the columns less ``origin``.
+    """Per group, the matrix of summed ``products`` of 1 and the columns less ``origin``, line after line.
 
-    A null cell adds nothing.
+    A null cell adds nothing. Each line is a group of its own, so that the number of aggregates grows
+    with the columns and not with their square.
     """
     terms = [f"ifnull({quoted(column)} - {double(shift)}, 0)" for column, shift in zip(columns, origin)]
+    names = [f"_x{position}" for position in range(len(columns) + 1)]
     shifted = frame.selectExpr(
         *map(quoted, by),
         f"double({quoted(weight) if weight else 1}) AS _w",
-        *(f"{term} AS _x{position}" for position, term in enumerate(["1D", *terms])),
+        *(f"{term} AS {name}" for term, name in zip(["1D", *terms], names)),
+    )
+    factors = ", ".join(f"{position}, _w * {name}" for position, name in enumerate(names))
+    return (
+        shifted.where("_w > 0")
+        .selectExpr("*", f"stack({len(names)}, {factors}) AS (_line, _factor)")
+        .groupBy(*by, "_line")
+        .agg(F.expr(f"array({', '.join(f'sum(_factor * {name})' for name in names)}) AS _sums"))
+        .groupBy(*by)
+        .agg(F.expr("flatten(sort_array(collect_list((_line, _sums)))._sums) AS products"))
+        .where("size(products) > 0")
     )
-    sums = ", ".join(f"sum(_w * _x{a} * _x{b})" for a, b in zip(*np.triu_indices(len(columns) + 1)))
-    return shifted.groupBy(*by).agg(F.expr(f"array({sums}) AS products")).where("products[0] > 0")
 
 
 def group_moments(

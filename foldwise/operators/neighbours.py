@@ -77,8 +77,8 @@ def nearest_rows(
     A ``reach`` below 1 trades accuracy for time: boxes beyond that share of the k-th distance are
     skipped, so no neighbour is more than 1 / reach times as far as the true one.
     """
-    located = points.select(F.col(key).alias("neighbour_id"), _place(scales))
-    enough = first_per_group(located, ["_place"], ["neighbour_id"], k, "_copy").drop("_copy")
+    located = points.select(F.col(key).alias("neighbour_id"), _place(scales)).withColumn("_hash", F.xxhash64("_place"))
+    enough = first_per_group(located, ["_hash", "_place"], ["neighbour_id"], k, "_copy").drop("_hash", "_copy")
     found = _candidates(queries.select(key, _place(scales)), enough.withColumn("_copies", F.lit(1)), _Search(k, reach))
     ranked = first_per_group(found, [key], ["distance", "neighbour_id"], k, "rank_no")
     return ranked.select(key, "rank_no", "neighbour_id", "distance")

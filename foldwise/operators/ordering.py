@@ -38,11 +38,17 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Order, amounts: S
     sliced = materialize(ordered_slices(frame, by, order))
     if sliced.rdd.getNumPartitions() > 1:
         return running_totals_of_slices(sliced, by, order, amounts)
-    # Spark found the rows few enough for a single slice, so nothing crosses a border.
-    rising = so_far([*by, SLICE], order)
-    windows = {"running": rising, "total": rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)}
-    totals = {f"{kind}_{amount}": F.sum(amount).over(window) for kind, window in windows.items() for amount in amounts}
-    return sliced.withColumns(totals).drop(SLICE)
+    return running_totals_of_small_groups(sliced, [*by, SLICE], order, amounts).drop(SLICE)
+
+
+def running_totals_of_small_groups(
+    frame: DataFrame, by: Sequence[str], order: Order, amounts: Sequence[str]
+) -> DataFrame:
+    """``running_totals`` by a plain window, for groups that are known to fit into a task."""
+    rising = so_far(by, order)
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {f"running_{amount}": F.sum(amount).over(rising) for amount in amounts}
+    return frame.withColumns(totals | {f"total_{amount}": F.sum(amount).over(whole) for amount in amounts})
 
 
 def running_totals_of_slices(

@@ -7,17 +7,17 @@ Quantile q interpolates linearly at 0-based position q(n - 1) of the sorted valu
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.distributions import t_critical
 from foldwise.functions.sql_text import double
-from foldwise.operators.joins import lookup
-from foldwise.operators.ordering import running_totals
+from foldwise.operators.joins import heavy_keys, lookup
+from foldwise.operators.ordering import running_totals, running_totals_of_small_groups
 from foldwise.operators.reshaping import lengthen
-from foldwise.runtime import materialize
+from foldwise.runtime import collect_small, materialize
 
 WHISKER_REACH = 1.5
 FENCE_TOLERANCE = 1e-9
@@ -29,15 +29,15 @@ def _counted(frame: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     return frame.groupBy(*by, value).agg(F.count(column).alias("n"), F.count("*").alias("n_rows"))
 
 
-def _quantile(q: float) -> Column:
-    position = f"{double(q)} * (total_n - 1)"
-    lower = f"min(_value) FILTER (WHERE running_n > floor({position}))"
-    upper = f"min(_value) FILTER (WHERE running_n > ceil({position}))"
+def _quantile(q: float, count: str = "n") -> Column:
+    position = f"{double(q)} * (total_{count} - 1)"
+    lower = f"min(_value) FILTER (WHERE {count} > 0 AND running_{count} > floor({position}))"
+    upper = f"min(_value) FILTER (WHERE {count} > 0 AND running_{count} > ceil({position}))"
     return F.expr(f"{lower} + max({position} - floor({position})) * ({upper} - {lower})")
 
 
-def _summarise(counted: DataFrame, by: Sequence[str]) -> DataFrame:
-    ranked = running_totals(counted.withColumn("sum", F.expr("n * _value")), by, ["_value"], ["n", "sum"])
+def _summarise(counted: DataFrame, by: Sequence[str], rank: Callable[..., DataFrame] = running_totals) -> DataFrame:
+    ranked = rank(counted.withColumn("sum", F.expr("n * _value")), by, ["_value"], ["n", "sum"])
     summary = ranked.groupBy(*by).agg(
         F.sum("n").alias("n"),
         F.expr("sum(n_rows - n) AS n_missing"),
@@ -58,18 +58,27 @@ def _summarise(counted: DataFrame, by: Sequence[str]) -> DataFrame:
     ).drop("squares")
 
 
-def medians(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The ``median`` of each ``column_name`` that has values, per group."""
-    group = [*by, "column_name"]
-    cells = lengthen(frame, by, columns, "column_name", "value", "double").dropna(subset=["value"])
-    ranked = running_totals(_counted(cells, group, "value"), group, ["_value"], ["n"])
-    return ranked.groupBy(*group).agg(_quantile(0.5).alias("median"))
+def medians(frame: DataFrame, columns: Sequence[str], conditions: Sequence[str] = ("true",)) -> list[dict[str, float]]:
+    """For the rows that meet each SQL condition, the median of every column that has values there."""
+    counts = {f"n_{position}": F.expr(f"int({condition})") for position, condition in enumerate(conditions)}
+    cells = lengthen(frame.withColumns(counts), list(counts), columns, "column_name", "_value", "double")
+    counted = cells.dropna(subset=["_value"]).groupBy("column_name", "_value").agg(*(F.sum(n).alias(n) for n in counts))
+    ranked = running_totals(counted, ["column_name"], ["_value"], list(counts))
+    rows = collect_small(ranked.groupBy("column_name").agg(*(_quantile(0.5, n).alias(n) for n in counts)), "columns")
+    return [{row.column_name: row[n] for row in rows if row[n] is not None} for n in counts]
 
 
 def group_summary(frame: DataFrame, by: Sequence[str], column: str, confidence: float = 0.95) -> DataFrame:
-    """Counts, range, quartiles, mean, sample deviation and a t interval of the mean per group."""
+    """Counts, range, quartiles, mean, sample deviation and a t interval of the mean per group.
+
+    Only groups with very many distinct values need slices; all others are ranked in a single shuffle.
+    """
+    counted = materialize(_counted(frame, by, column).withColumn("_group", F.xxhash64(*by)))
+    heavy = F.broadcast(heavy_keys({"values": counted}, ["_group"]))
+    summary = _summarise(counted.join(heavy, "_group", "anti"), by, running_totals_of_small_groups)
+    if not heavy.isEmpty():
+        summary = summary.unionByName(_summarise(counted.join(heavy, "_group", "semi"), by))
     reach = t_critical(F.col("n") - 1, confidence) * F.expr("try_divide(sd, sqrt(n))")
-    summary = _summarise(_counted(frame, by, column), by)
     return summary.withColumns({"ci_low": F.col("mean") - reach, "ci_high": F.col("mean") + reach})
 
 

@@ -1,4 +1,4 @@
-"""Stacking tables and moving between long and wide form."""
+"""Stacking tables, converting their columns and moving between long and wide form."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.sql_text import quoted
 from foldwise.runtime import collect_small
 
 MAX_WIDE_COLUMNS = 10_000
@@ -25,6 +26,11 @@ def pool(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     return stack(frame.select(F.lit(is_train).alias("is_train"), "*") for frame, is_train in parts)
 
 
+def convert_by_type(frame: DataFrame, from_type: str, to_type: str) -> DataFrame:
+    """Cast every column of one type to another. A value that cannot be converted becomes null."""
+    return frame.withColumns({c: F.col(quoted(c)).try_cast(to_type) for c, kind in frame.dtypes if kind == from_type})
+
+
 def distinct_names(frame: DataFrame, column: str) -> list:
     """The sorted values of a column that names a few things, such as models or runs."""
     rows = collect_small(frame.select(column).dropna().distinct(), f"values of {column}", MAX_WIDE_COLUMNS)

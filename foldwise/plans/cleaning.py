@@ -59,7 +59,8 @@ def clean_and_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def natural_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find people who are entered in both tables, by a full join on all their shared features."""
-    shared = ["pclass", "name", "sex", "age", "sibsp", "parch", "fare", initial(F.col("cabin")).alias("deck"), "embarked"]
+    deck = initial(F.col("cabin")).alias("deck")
+    shared = ["pclass", "name", "sex", "age", "sibsp", "parch", "fare", deck, "embarked"]
     train = labelled(spark, data_dir).select(F.col(KEY).alias("train_id"), LABEL, *shared)
     test = unlabelled(spark, data_dir).select(F.col(KEY).alias("test_id"), *shared)
     return joins.natural_full_join(train, test).select("train_id", "test_id", LABEL, *test.columns[1:])
@@ -70,7 +71,8 @@ def mask_unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["parch", "deck", "embarked", "ticket"]
     train, test = (read(spark, data_dir).withColumn("deck", initial(F.col("cabin"))) for read in (labelled, unlabelled))
     levels = Levels.of(materialize(distinct_levels(train, columns)))
-    return levels.mask_unseen(test.replace(passengers.PARCH_REPLACEMENTS, subset=["parch"]).select(KEY, *columns), columns)
+    known_counts = test.replace(passengers.PARCH_REPLACEMENTS, subset=["parch"])
+    return levels.mask_unseen(known_counts.select(KEY, *columns), columns)
 
 
 def normalize_title(

@@ -71,10 +71,8 @@ def fit_elastic_net(
     """List standardised elastic-net coefficients for nine mixings, each with its penalty of least held-out loss."""
     folds = Folds(("fold_1",), 5)
     train = with_folds(_complete(labelled(spark, data_dir)), KEY, LABEL, folds.sizes, seed)
-    searches = [
-        Search([ElasticNet(mixing=tenths / 10, penalty=penalty) for penalty in penalties], folds.resamples(), "log_loss")
-        for tenths in range(1, 10)
-    ]
+    grids = [[ElasticNet(mixing=tenths / 10, penalty=penalty) for penalty in penalties] for tenths in range(1, 10)]
+    searches = [Search(grid, folds.resamples(), "log_loss") for grid in grids]
     with TrainingData(train, KEY, LABEL, BASIC_FEATURES, folds.columns, seed=seed) as data:
         tunings = tune(data, searches)
     rows = (

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from foldwise.functions.randomness import DEFAULT_SEED
 from foldwise.functions.text import blank_to_null
 from foldwise.functions.values import clip
+from foldwise.learners.catalog import learner_named
 from foldwise.learners.neural import NeuralNet
 from foldwise.learners.trees.boosting import AdaBoost, GainTrees, GradientBoost, NewtonBoost
 from foldwise.learners.trees.forests import BaggedTrees, ConditionalForest, ExtraTrees, RandomForest, WeightedForest
 from foldwise.learning.base import Fit, Learner, Model, fit_all
 from foldwise.learning.data import TrainingData
-from foldwise.learning.rows import Folds
-from foldwise.learning.scoring import score
+from foldwise.learning.rows import ALL_ROWS, Folds
+from foldwise.learning.scoring import permutation_importance, score
 from foldwise.learning.tuning import SelfTuning
 from foldwise.operators.encoding import Levels
 from foldwise.operators.joins import lookup
@@ -29,7 +30,7 @@ from foldwise.plans.passengers import BASIC_FEATURES, KEY, LABEL, MEASURES, labe
 from foldwise.preprocessing.components import fit_pca
 from foldwise.preprocessing.imputation import fit_median_fill
 from foldwise.runtime import concurrently, materialize
-from foldwise.sources.outputs import OutputFolder
+from foldwise.sources.outputs import OutputFolder, summary_table
 
 FITTED_SHARE = 0.8
 FOREST_SIZE = {"trees": 50, "depth": 8, "min_leaf": 5}
@@ -131,6 +132,18 @@ def fit_gain_ratio_trees(
     return _fit_and_score(_passengers(spark, data_dir, seed, fill_gaps=False), learners, out, seed)
 
 
+def shuffled_feature_importance(
+    spark: SparkSession, data_dir: str, model: str = "naive_bayes", seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Measure by how much a model's holdout AUC falls when one feature is shuffled. It suits any model."""
+    rows = _passengers(spark, data_dir, seed).where("role != 'test'").withColumn("is_fitted", F.expr(_IS_FITTED))
+    with TrainingData(rows, KEY, LABEL, BASIC_FEATURES, ["is_fitted"], seed=seed) as data:
+        fitted = learner_named(model).fit(data, ALL_ROWS.only("is_fitted", True))
+        losses = permutation_importance(data, fitted, ALL_ROWS.only("is_fitted", False))
+    found = ((feature, losses.get(feature, 0.0)) for feature in BASIC_FEATURES)
+    return summary_table(spark, found, "feature string, auc_loss double")
+
+
 def fit_neural_net(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Score with two tuned networks, one on standardised features and one on their principal components."""
     rows, folds = _passengers(spark, data_dir, seed), Folds(("tuning_fold",), 3)
@@ -187,6 +200,7 @@ def fit_regression(
     examples = materialize(levels.encode(weighted, categories).select(KEY, "fare", "weight", *features, *folds.columns))
     with TrainingData(examples, KEY, "fare", features, folds.columns, "weight", seed) as data:
         model = SelfTuning(learner=RandomForest(min_leaf=5), folds=folds, metric="rmse").fit(data)
-    out.write_report("candidates", ({name: c[name] for name in ("settings", "rmse", "is_best")} for c in model.candidates))
+    shown = ("settings", "rmse", "is_best")
+    out.write_report("candidates", ({name: candidate[name] for name in shown} for candidate in model.candidates))
     scored = _scores(levels.encode(rows, categories), {"prediction": model})
     return scored.withColumn("prediction", clip(F.col("prediction"), stats["fare"].low, stats["fare"].high))

@@ -59,4 +59,4 @@ def impute_bagged(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     """Fill age and fare with bagged regression trees that are fitted on the training table."""
     fill = fit_bagged_fill(labelled(spark, data_dir), KEY, BASIC_FEATURES, MEASURES, seed=seed)
     both = pooled(spark, data_dir).select(*POOLED_KEY, *BASIC_FEATURES, gap_count(MEASURES).alias("filled"))
-    return fill.with_predictions(spread(both)).select(*POOLED_KEY, *MEASURES, "age_fit", "fare_fit", "filled")
+    return fill.with_predictions(spread(both, KEY)).select(*POOLED_KEY, *MEASURES, "age_fit", "fare_fit", "filled")

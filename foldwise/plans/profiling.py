@@ -11,7 +11,7 @@ from foldwise.operators import profiling, quantiles
 from foldwise.operators.metrics import auc_by_column
 from foldwise.operators.screening import linear_dependencies, screen_variation
 from foldwise.plans import passengers
-from foldwise.plans.passengers import BASIC_FEATURES, LABEL, NUMBERS, labelled, pooled
+from foldwise.plans.passengers import BASIC_FEATURES, KEY, LABEL, NUMBERS, labelled, pooled
 from foldwise.preprocessing.components import PrincipalComponents
 from foldwise.runtime import collect_small, concurrently, spread
 from foldwise.sources.outputs import summary_table
@@ -58,8 +58,7 @@ def histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every two numeric columns, the label included."""
-    columns = [LABEL, *BASIC_FEATURES]
-    return profiling.correlation_matrix(spread(labelled(spark, data_dir).select(columns)), columns)
+    return profiling.correlation_matrix(spread(labelled(spark, data_dir), KEY), [LABEL, *BASIC_FEATURES])
 
 
 def missingness_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,4 +53,5 @@ def repeated_folds(
 
 def bootstrap_samples(spark: SparkSession, data_dir: str, samples: int = 25, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw bootstrap samples as row multiplicities. A passenger without a row is out of the bag."""
-    return resampling.bootstrap_samples(spread(labelled(spark, data_dir).select(KEY, LABEL)), [KEY], samples, seed)
+    train = spread(labelled(spark, data_dir).select(KEY, LABEL), KEY)
+    return resampling.bootstrap_samples(train, [KEY], samples, seed)

@@ -26,9 +26,9 @@ def inversion_guard(
 ) -> DataFrame:
     """Swap back the classes of runs that mostly contradict the accepted one, and write each run's file."""
     out = OutputFolder.for_job(spark, "inversion_guard", out_dir)
-    runs = stored_runs(spark, data_dir)
+    runs = materialize(stored_runs(spark, data_dir).select("run_name", KEY, "prediction").distinct())
     report = out.write_table("agreement", inversion_report(runs, KEY, accepted_run))
-    guarded = materialize(swap_flipped(runs, KEY, report).withColumnRenamed("prediction", LABEL))
+    guarded = swap_flipped(runs, report).withColumnRenamed("prediction", LABEL)
     out.write_csv("submissions", guarded.drop("flipped"), ["run_name"])
     return guarded
 

@@ -5,7 +5,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def statements() -> dict[str, str]:
-    """The SQL of each job that has some. It expects the input tables as views under their own names."""
-    found = (entry for entry in resources.files(__package__).iterdir() if entry.name.endswith(".sql"))
-    return dict(sorted((entry.name.removesuffix(".sql"), entry.read_text(encoding="utf-8")) for entry in found))
+def statement(job: str) -> str:
+    """A job's SQL. It expects the input tables as views under their own names."""
+    return resources.files(__package__).joinpath(f"{job}.sql").read_text(encoding="utf-8")
+
+
+def jobs_with_sql() -> list[str]:
+    names = (entry.name for entry in resources.files(__package__).iterdir())
+    return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))

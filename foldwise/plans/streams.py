@@ -17,7 +17,7 @@ from foldwise.operators.ordering import first_per_group, latest_per_key
 from foldwise.plans.passengers import BASIC_FEATURES, KEY, LABEL, MEASURES, labelled, with_female
 from foldwise.plans.runs import with_prediction
 from foldwise.preprocessing.imputation import fit_median_fill
-from foldwise.runtime import concurrently
+from foldwise.runtime import concurrently, spread
 from foldwise.sources.manifest import LINE_KEY, parse_lines, record_fields
 from foldwise.sources.outputs import OutputFolder
 from foldwise.sources.tables import SCHEMAS
@@ -46,14 +46,14 @@ def stream_manifest_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
         rejected = parsed.where("status != 'ok'").select(*LINE_KEY, "layout", "status", "line").distinct()
         quarantine.upsert(rejected.join(quarantine.rows_for(rejected, batch_id), LINE_KEY, "anti"), batch_id)
 
-    def merge(parsed: DataFrame, batch_id: int) -> None:
-        parsed.persist()
+    def merge(lines: DataFrame, batch_id: int) -> None:
+        parsed = parse_lines(spread(lines)).persist()
         try:
             concurrently(spark, [lambda: merge_records(parsed, batch_id), lambda: merge_rejects(parsed, batch_id)])
         finally:
             parsed.unpersist()
 
-    catch_up(parse_lines(table_stream(data_dir, "manifest_lines", out)).writeStream.foreachBatch(merge), out)
+    catch_up(table_stream(data_dir, "manifest_lines", out).writeStream.foreachBatch(merge), out)
     return current.read().drop("sent_at")
 
 

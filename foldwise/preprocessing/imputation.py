@@ -36,7 +36,7 @@ class ConstantFill:
 
 def fit_median_fill(frame: DataFrame, columns: Sequence[str]) -> ConstantFill:
     """Fills with exact medians. A column without values keeps its gaps."""
-    return ConstantFill(dict(collect_small(medians(frame, columns), "columns")))
+    return ConstantFill(medians(frame, columns)[0])
 
 
 @dataclass(frozen=True)

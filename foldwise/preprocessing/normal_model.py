@@ -6,7 +6,7 @@ iterations need, however many rows there are (Honaker, King and Blackwell 2011).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.randomness import DEFAULT_SEED, bootstrap_count, standard_normal, uniform
-from foldwise.operators.blocks import BlockTable
-from foldwise.operators.moments import RELATIVE_TOLERANCE, column_means, cross_products, symmetric
+from foldwise.functions.sql_text import quoted
+from foldwise.operators.blocks import Block, BlockTable
+from foldwise.operators.moments import RELATIVE_TOLERANCE, column_means, cross_products
 from foldwise.runtime import materialize, ship_package, spread
 
 # A gap in a category is drawn among at most this many of its commonest levels.
@@ -42,18 +43,17 @@ class NormalModel:
         """Maximise the likelihood of all observed cells."""
         levels = {column: _commonest(frame, column) for column in categories}
         values = {f"_value_{no}": value for no, value in enumerate(_variables(numbers, levels))}
-        gaps = {f"_gap_{no}": F.isnull(name) for no, name in enumerate(values)}
-        table = frame.withColumns(values).withColumns(gaps)
+        gaps = F.concat(*(F.expr(f"if({name} IS NULL, '?', '.')") for name in values))
+        table = frame.withColumns(values).withColumn("_gaps", gaps)
         origin = column_means(table, list(values))
-        patterns = cross_products(table, list(values), origin, list(gaps), weight)
+        patterns = cross_products(table, list(values), origin, ["_gaps"], weight)
 
-        n_sums = (len(values) + 1) * (len(values) + 2) // 2
-        few = MAX_COLLECTED_SUMS // n_sums
+        few = MAX_COLLECTED_SUMS // (len(values) + 1) ** 2
         if len(rows := patterns.take(few + 1)) <= few:
-            known = [(np.array(row[:-1], bool), row.products) for row in sorted(rows)]
+            known = [(np.array(list(pattern)) == "?", sums) for pattern, sums in sorted(rows)]
             mean, covariance = _maximise(lambda *normal: _expected_products(known, *normal), len(values))
         else:
-            mean, covariance = _maximise_in_passes(patterns, list(gaps), n_sums)
+            mean, covariance = _maximise_in_passes(patterns, len(values))
         return cls(tuple(numbers), levels, origin + mean, covariance)
 
     @classmethod
@@ -71,13 +71,10 @@ class NormalModel:
 
     def fill_with_means(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Fill numbers with their conditional means, and add their conditional deviations as ``<column>_sd``."""
-        filled = self._with_completed(frame, {})
-        changes = {}
-        for column in columns:
-            position = self.numbers.index(column)
-            changes[column] = F.coalesce(column, F.expr(f"_completed[{position}]"))
-            changes[f"{column}_sd"] = F.expr(f"_completed[{len(self.mean) + position}]")
-        return filled.withColumns(changes).drop("_completed")
+        places = {column: self.numbers.index(column) for column in columns}
+        changes = {column: F.coalesce(column, F.expr(f"_completed[{no}]")) for column, no in places.items()}
+        changes |= {f"{column}_sd": F.expr(f"_completed[{len(self.mean) + no}]") for column, no in places.items()}
+        return self._fill(frame.withColumns({f"{column}_sd": F.lit(0.0) for column in columns}), columns, {}, changes)
 
     def fill_with_draws(
         self, frame: DataFrame, keys: Sequence[str], columns: Sequence[str], seed: int = DEFAULT_SEED
@@ -91,10 +88,15 @@ class NormalModel:
             first += len(indicators)
             if column in columns and levels:
                 changes[column] = F.coalesce(column, _draw_level(levels, indicators, uniform(keys, seed, column)))
-        return self._with_completed(frame, noise).withColumns(changes).drop("_completed")
+        return self._fill(frame, columns, noise, changes)
 
-    def _with_completed(self, frame: DataFrame, noise: Mapping[str, Column]) -> DataFrame:
-        """Add ``_completed``: all variables with their gaps filled, and then their deviations."""
+    def _fill(
+        self, frame: DataFrame, columns: Sequence[str], noise: Mapping[str, Column], changes: dict[str, Column]
+    ) -> DataFrame:
+        """Apply ``changes`` to the rows with a gap in ``columns``; only those go through Python.
+
+        The changes can read ``_completed``: all variables with their gaps filled, and then their deviations.
+        """
         ship_package(frame.sparkSession)
         size, noisy = len(self.mean), [self.numbers.index(column) for column in noise]
 
@@ -104,17 +106,20 @@ class NormalModel:
             completed = self._complete(inputs[:, :size], noisy, inputs[:, size:])
             return pa.FixedSizeListArray.from_arrays(completed.ravel(), 2 * size).cast(pa.list_(pa.float64()))
 
-        return frame.withColumn("_completed", complete(*_variables(self.numbers, self.levels), *noise.values()))
+        has_gap = F.expr(" OR ".join(f"{quoted(column)} IS NULL" for column in columns))
+        completed = complete(*_variables(self.numbers, self.levels), *noise.values())
+        filled = frame.where(has_gap).withColumn("_completed", completed).withColumns(changes).drop("_completed")
+        return filled.unionByName(frame.where(~has_gap))
 
     def _complete(self, values: np.ndarray, noisy: Sequence[int], noise: np.ndarray) -> np.ndarray:
         deviations, all_noise = np.zeros_like(values), np.zeros_like(values)
         all_noise[:, noisy] = noise
-        incomplete = np.flatnonzero(np.isnan(values).any(axis=1))
-        patterns, pattern_no = np.unique(np.isnan(values[incomplete]), axis=0, return_inverse=True)
-        for no, gaps in enumerate(patterns):
-            rows = incomplete[pattern_no.ravel() == no]
+        patterns = np.packbits(np.isnan(values), axis=1)
+        order = np.lexsort(patterns.T)
+        for rows in np.split(order, 1 + np.flatnonzero(np.diff(patterns[order], axis=0).any(axis=1))):
+            gaps = np.isnan(values[rows[0]])
             # With the drawn variables first, the others get their mean given those draws.
-            missing = np.array(sorted(np.flatnonzero(gaps), key=lambda position: position not in noisy))
+            missing = np.array(sorted(np.flatnonzero(gaps), key=lambda position: position not in noisy), int)
             slopes, residual = _conditional(self.covariance, missing, ~gaps)
             means = self.mean[missing] + np.einsum("ij,kj->ik", values[rows][:, ~gaps] - self.mean[~gaps], slopes)
             draws = np.einsum("ij,kj->ik", all_noise[np.ix_(rows, missing)], _lower_root(residual))
@@ -167,8 +172,8 @@ def _expected_products(
 ) -> np.ndarray:
     """The sums of products of 1 and all variables that the rows would have without gaps."""
     expected = np.zeros((len(mean) + 1,) * 2)
-    for gaps, upper_triangle in patterns:
-        products = symmetric(upper_triangle, len(expected))
+    for gaps, sums in patterns:
+        products = np.reshape(sums, expected.shape)
         missing, observed = np.flatnonzero(gaps), np.flatnonzero(~gaps)
         slopes, residual = _conditional(covariance, missing, observed)
         completion = np.eye(len(expected))
@@ -197,14 +202,14 @@ def _maximise(expect: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int)
     return mean, covariance
 
 
-def _maximise_in_passes(patterns: DataFrame, gaps: Sequence[str], n_sums: int) -> tuple[np.ndarray, np.ndarray]:
-    sums = [f"_sum_{no}" for no in range(n_sums)]
-    flat = materialize(patterns.selectExpr(*gaps, *(f"products[{no}] AS {name}" for no, name in enumerate(sums))))
-    with BlockTable.pack(spread(flat), {"gaps": gaps, "sums": sums}) as table:
+def _maximise_in_passes(patterns: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    flagged = patterns.selectExpr("transform(split(_gaps, ''), mark -> mark = '?') AS gaps", "products")
+    with BlockTable.pack(spread(materialize(flagged)), {"gaps": "gaps", "sums": "products"}) as table:
 
         def expect(*normal: np.ndarray) -> np.ndarray:
-            return table.add_up(
-                lambda block: [(0, _expected_products(zip(block["gaps"].T, block["sums"].T), *normal))], 16 * n_sums
-            )[0]
+            def summarise(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+                yield 0, _expected_products(zip(block["gaps"], block["sums"]), *normal)
+
+            return table.add_up(summarise, 8 * (size + 1) ** 2)[0]
 
-        return _maximise(expect, len(gaps))
+        return _maximise(expect, size)

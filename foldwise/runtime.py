@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import tempfile
 import threading
 import uuid
@@ -11,13 +10,12 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from importlib.resources.abc import Traversable
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from foldwise.sources import files
-
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
@@ -68,10 +66,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give a stored table one partition per core, unless it has that many already."""
+def spread(frame: DataFrame, key: str | None = None) -> DataFrame:
+    """Give a stored table one partition per core, unless it has that many already.
+
+    Dealing rows out by a unique ``key`` saves the sort that dealing them in turn needs.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+    return frame.repartition(cores, *filter(None, [key])) if frame.rdd.getNumPartitions() < cores else frame
 
 
 def collect_small(frame: DataFrame, what: str, at_most: int = MAX_COLLECTED_ROWS) -> list[Row]:
@@ -98,12 +99,12 @@ def ship_package(spark: SparkSession) -> None:
     with _setup_lock:
         if context.applicationId in _shipped_to:
             return
-        buffer = io.BytesIO()
-        with zipfile.ZipFile(buffer, "w") as archive:
+        # Spark serves this folder's files to the executors and removes it when the application ends.
+        path = Path(SparkFiles.getRootDirectory(), "outgoing", f"foldwise-{uuid.uuid4().hex[:12]}.zip")
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w") as archive:
             _add_modules(archive, resources.files(__package__), __package__)
-        path = f"{fresh_folder(spark, 'package')}.zip"
-        files.write_bytes(spark, path, buffer.getvalue())
-        context.addPyFile(files.qualified(spark, path))
+        context.addPyFile(path.as_uri())
         _shipped_to.add(context.applicationId)
 
 

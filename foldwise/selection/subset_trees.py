@@ -121,7 +121,9 @@ def _node_options(
     return [found[key] for key in range(len(nodes))]
 
 
-def _histograms(batches: Sequence[Batch], codes: np.ndarray, width: int, nodes: Sequence[_Node]) -> Iterator[np.ndarray]:
+def _histograms(
+    batches: Sequence[Batch], codes: np.ndarray, width: int, nodes: Sequence[_Node]
+) -> Iterator[np.ndarray]:
     """Each node's weights by feature, training or held out, class and code."""
     kinds = np.concatenate([2 * side + (batch.label == 1) for side, batch in enumerate(batches)]) * width
     weights = np.concatenate([batch.count * batch.weight for batch in batches])

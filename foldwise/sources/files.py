@@ -10,12 +10,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme of its file system in front."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -26,6 +20,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
+    """Whether a path is absent, empty, or a folder that Spark has finished or begun to write."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location) or any(exists(spark, f"{path}/{mark}") for mark in ("_SUCCESS", "_temporary")):
+        return True
+    return not file_system.listStatusIterator(location).hasNext()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)

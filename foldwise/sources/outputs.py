@@ -54,7 +54,7 @@ class OutputFolder:
 
     def write_table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``frame`` as Parquet and return the stored copy."""
-        frame.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+        frame.write.mode("overwrite").partitionBy(*partition_by).parquet(self._replaceable(name))
         return self.read_table(name, frame.schema)
 
     def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
@@ -64,7 +64,7 @@ class OutputFolder:
         return self.spark.read.schema(fields).parquet(self.path(name)).select(fields.names)
 
     def write_csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        write_csv(frame, self.path(name), "overwrite", partition_by)
+        write_csv(frame, self._replaceable(name), "overwrite", partition_by)
 
     def read_csv(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         return read_csv(self.spark, self.path(name), schema)
@@ -94,3 +94,9 @@ class OutputFolder:
             return self.load(name)
         except zlib.error:
             return None
+
+    def _replaceable(self, name: str) -> str:
+        path = self.path(name)
+        if not files.holds_only_spark_output(self.spark, path):
+            raise FileExistsError(f"{path} is not the output of an earlier run, so it is not overwritten.")
+        return path

@@ -155,7 +155,8 @@ def test_exact_cuts_are_the_same_when_values_are_too_many_to_list(spark, odd_tab
 
 
 def test_support_vectors_come_close_to_a_lower_bound_of_their_objective(spark, any_tables):
-    found = fitting.fit_linear_svm(spark, any_tables.folder).toPandas().set_index(["is_train", "passenger_id"]).sort_index()
+    result = fitting.fit_linear_svm(spark, any_tables.folder)
+    found = result.toPandas().set_index(["is_train", "passenger_id"]).sort_index()
     x, y = complete_rows(any_tables)
     terms = with_constant((any_tables.pooled[BASIC] - x.mean(axis=0)) / x.std(axis=0, ddof=1))
     scored = found.margin.notna().to_numpy()

@@ -44,6 +44,18 @@ def test_more_newton_steps_lower_the_held_out_loss(spark, tables):
     assert losses.probability < losses.first_probability
 
 
+def test_shuffling_the_strongest_feature_costs_most(spark, tables):
+    losses = dict(holdout.shuffled_feature_importance(spark, tables.folder).collect())
+    assert list(losses) == BASIC and max(losses, key=losses.get) == "female" and min(losses.values()) >= 0
+
+
+def test_the_simplest_tree_near_the_best_is_chosen(spark, tables):
+    found = tuning.tune_pruned_tree(spark, tables.folder).toPandas().sort_values("complexity", ascending=False)
+    best = found.loc[found.accuracy.round(9).idxmax()]
+    assert found.n_leaves.is_monotonic_increasing and found.n_leaves.nunique() > 3
+    assert list(found.index[found.chosen]) == [(found.accuracy >= best.accuracy - best.std_error).idxmax()]
+
+
 def test_networks_learn_from_features_and_from_components(spark, tables):
     for _, probability in held_out_scores(holdout.fit_neural_net(spark, tables.folder), tables).items():
         assert_learned(tables, probability)

@@ -75,7 +75,8 @@ def test_the_filled_template_is_written_with_its_leftovers(spark, odd_tables, tm
     written = read_csv_folder(tmp_path / "submission").sort_values("passenger_id")
     assert list(written.columns) == ["passenger_id", "survived"]
     assert_close(written, filled[written.columns])
-    assert set(read_csv_folder(tmp_path / "unfilled_ids").passenger_id) == set(filled.passenger_id[filled.survived.isna()])
+    unfilled = filled.passenger_id[filled.survived.isna()]
+    assert set(read_csv_folder(tmp_path / "unfilled_ids").passenger_id) == set(unfilled)
     assert 778 in set(read_csv_folder(tmp_path / "outside_template").passenger_id)
 
 
@@ -84,7 +85,8 @@ def test_guarded_runs_are_reported_and_written_one_by_one(spark, odd_tables, tmp
     swapped = pd.read_parquet(tmp_path / "agreement").set_index("run_name").loc["run_3"]
     assert swapped.flipped and swapped.agree_after == swapped.differ_before > swapped.differ_after
     written = read_csv_folder(tmp_path / "submissions" / "run_name=run_3").sort_values("passenger_id")
-    assert_close(written, guarded.query("run_name == 'run_3'").sort_values("passenger_id")[["passenger_id", "survived"]])
+    assert_close(written, guarded.query("run_name == 'run_3'").sort_values("passenger_id")[written.columns])
+    assert list(written.columns) == ["passenger_id", "survived"]
 
 
 def test_the_leaderboard_is_written_with_a_column_per_model(spark, odd_tables, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 
 from foldwise.plans import features, imputation, resampling, transforms
 from foldwise.plans.passengers import pooled
-from foldwise.plans.sql import statements
+from foldwise.plans.sql import statement
 from foldwise.sources.outputs import OutputFolder
 from foldwise.sources.tables import read_table
 from tests.support import BASIC, NUMBERS, assert_close, assert_same_rows, with_constant
@@ -80,7 +80,8 @@ def test_regression_fills_rows_that_lack_one_value(spark, any_tables):
     for target, other in (("age", "fare"), ("fare", "age")):
         predictors = ["pclass", "female", "parch", other]
         slopes = np.linalg.lstsq(with_constant(complete[predictors]), complete[target])[0]
-        assert_close(found[target], given[target].where(given[target].notna(), with_constant(given[predictors]) @ slopes))
+        predicted = with_constant(given[predictors]) @ slopes
+        assert_close(found[target], given[target].where(given[target].notna(), predicted))
     assert (found.filled == (given.age.isna() ^ given.fare.isna())).all()
 
 
@@ -128,7 +129,7 @@ def test_prepared_features(spark, any_tables, tmp_path):
     result = features.prepare_features(spark, any_tables.folder, str(tmp_path))
     found, given = by_passenger(result), any_tables.pooled
     clean, powered = (
-        any_tables.query(statements()[name]).to_pandas().set_index(["is_train", "passenger_id"]).sort_index()
+        any_tables.query(statement(name)).to_pandas().set_index(["is_train", "passenger_id"]).sort_index()
         for name in ("clean_and_export", "yeo_johnson")
     )
     assert found[list(features.FEATURES)].notna().all().all()

@@ -68,7 +68,8 @@ def test_model_comparison_report(spark, any_tables, tmp_path):
 
 
 def test_paired_differences(spark, any_tables):
-    found = evaluation.paired_differences(spark, any_tables.folder).toPandas().set_index(["metric", "model_a", "model_b"])
+    result = evaluation.paired_differences(spark, any_tables.folder)
+    found = result.toPandas().set_index(["metric", "model_a", "model_b"])
     metrics = resample_metrics(any_tables.scores).dropna()
     for metric in metrics:
         wide = metrics[metric].unstack("model")
@@ -77,7 +78,7 @@ def test_paired_differences(spark, any_tables):
         for (a, b), rows in pairs.items():
             row, gaps = found.loc[metric, a, b], rows[a] - rows[b]
             t = gaps.mean() / gaps.sem() if gaps.std() > 1e-12 else math.nan
-            p = np.clip(t_two_sided(t, len(gaps) - 1) * len(pairs), 1e-12, 1)
+            p = np.clip(t_two_sided(t, len(gaps) - 1) * len(pairs), 1e-12, 1) if len(gaps) > 1 else math.nan
             assert_close(row, [len(gaps), gaps.mean(), t, p, rows.corr().loc[a, b]], 1e-7)
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from foldwise.plans import streams
-from foldwise.plans.sql import statements
+from foldwise.plans.sql import statement
 from foldwise.streaming.upserts import UpsertTable
 from tests.support import BASIC, assert_close, assert_same_rows, logistic_regression, sigmoid, with_constant
 
@@ -41,9 +41,9 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(spark, odd_tables
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
         patch.setattr(UpsertTable, "upsert", upsert_and_fail)
         job(spark, str(landing), str(out))
-    assert_same_rows(job(spark, str(landing), str(out)).toArrow(), odd_tables.query(statements()[job.__name__]))
+    assert_same_rows(job(spark, str(landing), str(out)).toArrow(), odd_tables.query(statement(job.__name__)))
     if source == "manifest_lines":
-        lines = odd_tables.query(statements()["ingest_manifest_csv"]).to_pandas()
+        lines = odd_tables.query(statement("ingest_manifest_csv")).to_pandas()
         assert len(pd.read_parquet(out / "quarantine")) == (lines.status != "ok").sum()
 
 

@@ -12,7 +12,7 @@ from foldwise.operators import blocks, joins, neighbours, resampling
 from foldwise.operators.blocks import BlockTable
 from foldwise.operators.metrics import bounded_auc
 from foldwise.operators.ordering import SLICE, ordered_slices, running_totals
-from foldwise.plans.sql import statements
+from foldwise.plans.sql import statement
 from foldwise.preprocessing import normal_model
 from tests.support import assert_close, assert_same_rows, auc
 
@@ -37,7 +37,7 @@ def largest_share(frame, column) -> float:
     "name", ["natural_full_join", "ordinal_encode", "value_counts", "box_stats", "roc_curve", "two_class_summary"]
 )
 def test_results_are_the_same_in_slices_and_with_salted_joins(spark, odd_tables, no_broadcast, name):
-    assert_same_rows(find_jobs()[name](spark, odd_tables.folder).toArrow(), odd_tables.query(statements()[name]))
+    assert_same_rows(find_jobs()[name](spark, odd_tables.folder).toArrow(), odd_tables.query(statement(name)))
 
 
 def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, no_broadcast, monkeypatch):
@@ -99,7 +99,8 @@ def test_neighbours_are_exact_across_regions_shards_and_copies(spark, monkeypatc
     queries.loc[299, "c"] = 1e6
     frames = spark.createDataFrame(queries), spark.createDataFrame(points)
     found = neighbours.neighbour_means(*frames, ["id"], scales, ["value"], [1, 12]).toPandas().sort_values("id")
-    distances = np.sqrt(sum(((queries[c].to_numpy()[:, None] - points[c].to_numpy()) / s) ** 2 for c, s in scales.items()))
+    gaps = queries[list(scales)].to_numpy()[:, None] - points[list(scales)].to_numpy()
+    distances = np.linalg.norm(gaps / list(scales.values()), axis=-1)
     for k, rows in found.groupby("k"):
         near = distances <= np.sort(distances)[:, [k - 1]] + 1e-9
         assert_close(rows[["n_neighbours", "value"]].T, [near.sum(axis=1), near @ points.value / near.sum(axis=1)])
@@ -116,7 +117,8 @@ def test_many_patterns_of_gaps_give_the_same_normal_model(spark, monkeypatch):
 
 
 def test_crowded_scores_get_an_exact_auc(spark):
-    rows = spark.range(400).selectExpr("id % 2 AS g", "int(id % 7 < 3) AS y", "if(g = 0, id / 400, 0.5 + id / 1e9) AS p")
+    crowded_in_one_group = "if(g = 0, id / 400, 0.5 + id / 1e9) AS p"
+    rows = spark.range(400).selectExpr("id % 2 AS g", "int(id % 7 < 3) AS y", crowded_in_one_group)
     given = rows.toPandas()
     for row in bounded_auc(rows, ["g"], "y", "p").collect():
         own = given[given.g == row.g]

@@ -36,7 +36,7 @@ FOLDS = Folds(("fold",), 3)
 
 @pytest.fixture(scope="module")
 def rows() -> pd.DataFrame:
-    """Features with so few values that bins lose nothing; ``c`` is noise, and ``gappy`` is mostly missing in class 1."""
+    """Features with so few values that bins lose nothing. ``c`` is noise; class 1 mostly lacks ``gappy``."""
     rng = np.random.default_rng(3)
     made = pd.DataFrame({"id": range(1_500), **{f: rng.integers(n, size=1_500) for f, n in zip(FEATURES, (4, 12, 6))}})
     y = (rng.random(1_500) < sigmoid(made.a - 0.35 * made.b)).astype(int)
@@ -155,7 +155,8 @@ def test_classes_that_can_be_told_apart_exactly_still_give_a_model(frame, rows):
 
 
 def test_assessment_in_tasks_agrees_with_scoring_in_sql(frame, rows):
-    learners = [MedianFilled(learner=own, columns=("gappy",)) for own in (Logistic(), LinearDiscriminant(), NaiveBayes())]
+    plain = Logistic(), LinearDiscriminant(), NaiveBayes()
+    learners = [MedianFilled(learner=learner, columns=("gappy",)) for learner in plain]
     resample = FOLDS.resamples()[0]
     with TrainingData(frame, "id", "y", ["a", "b", "gappy"], FOLDS.columns) as own:
         models = fit_all(own, [Fit(learner, resample.training) for learner in [*learners, NaiveBayes(), Logistic()]])
@@ -184,14 +185,17 @@ def test_out_of_fold_predictions_never_see_their_own_labels(frame, data):
     for source in (frame, frame.withColumn("y", (frame.y + (frame.fold == 1).cast("int")) % 2)):
         tagged = source.selectExpr("id", "y", "a", "b", "fold", "c % 2 + 1 AS c")
         with TrainingData(tagged, "id", "y", ["a", "b"], ["fold", "c"]) as own:
-            found.append(with_out_of_fold(tagged, cross_fit(own, members, FOLDS)).toPandas().set_index("id").sort_index())
+            scored = with_out_of_fold(tagged, cross_fit(own, members, FOLDS))
+            found.append(scored.toPandas().set_index("id").sort_index())
     changed = (found[0][list(members)] - found[1][list(members)]).abs().groupby(found[0].fold).max() > 1e-6
     assert changed.to_dict("list") == dict.fromkeys(members, [False, True, True])
 
 
 def test_an_mllib_estimator_is_tuned_and_scored_like_any_learner(data, frame, rows):
-    candidates = tuple(MLlibLearner(estimator=LogisticRegression(regParam=penalty, maxIter=15)) for penalty in (5.0, 0.0))
-    model = SelfTuning(learner=candidates[0], candidates=candidates, folds=Folds(("fold",), 1), metric="log_loss").fit(data)
+    estimators = (LogisticRegression(regParam=penalty, maxIter=15) for penalty in (5.0, 0.0))
+    candidates = tuple(MLlibLearner(estimator=estimator) for estimator in estimators)
+    first_fold = Folds(("fold",), 1)
+    model = SelfTuning(learner=candidates[0], candidates=candidates, folds=first_fold, metric="log_loss").fit(data)
     coefficients, _ = logistic_regression(with_constant(rows[list(FEATURES)]), rows.y)
     assert model.winner == candidates[1]
     assert_close(predictions(frame, p=model).p, sigmoid(with_constant(rows[list(FEATURES)]) @ coefficients), 1e-3)
@@ -227,7 +231,8 @@ def test_shared_nodes_give_the_accuracies_of_separate_trees(data):
     resample, subsets = FOLDS.resamples()[1], [("a",), ("c",), ("b", "c"), ("a", "c"), FEATURES]
     allowed = np.array([[feature in subset for feature in FEATURES] for subset in subsets])
     (found,) = subset_accuracies(data, [(resample, allowed)], depth=3, min_leaf=7)
-    fits = [Fit(DepthTree(features=subset, depth=depth), resample.training) for subset in subsets for depth in (1, 2, 3)]
+    trees = [DepthTree(features=subset, depth=depth) for subset in subsets for depth in (1, 2, 3)]
+    fits = [Fit(tree, resample.training) for tree in trees]
     metrics = assess(data, [Scoring(model, resample.held_out) for model in fit_all(data, fits)])
     assert_close(found.ravel(), [own["accuracy"] for own in metrics])
 
@@ -270,7 +275,8 @@ def test_cell_draws_have_the_mean_and_variance_of_row_by_row_draws(count):
     rng, counts = np.random.default_rng(0), np.full(50_000, count)
     bootstrap, subsample = sampling.bootstrap_counts(rng, counts, 2), sampling.subsample_counts(rng, counts, 0.25)
     expected = [count, count, count / 4, count * 3 / 16]
-    np.testing.assert_allclose([bootstrap.mean(), bootstrap.var(), subsample.mean(), subsample.var()], expected, rtol=0.03)
+    found = [bootstrap.mean(), bootstrap.var(), subsample.mean(), subsample.var()]
+    np.testing.assert_allclose(found, expected, rtol=0.03)
 
 
 @settings(deadline=None, database=None)
@@ -289,4 +295,5 @@ def test_no_feasible_move_improves_a_minimised_quadratic(seed, bounds, penalty):
 
     best = minimise_quadratic(curvature, pull, bounds, np.full(5, float(penalty)))
     assert_close(best, feasible(best))
-    assert all(objective(feasible(best + move)) >= objective(best) - 1e-12 for move in 1e-4 * np.r_[np.eye(5), -np.eye(5)])
+    for move in 1e-4 * np.r_[np.eye(5), -np.eye(5)]:
+        assert objective(feasible(best + move)) >= objective(best) - 1e-12

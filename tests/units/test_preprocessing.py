@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from foldwise.operators.joins import patch_missing
 from foldwise.operators.profiling import correlation_matrix, histogram
+from foldwise.operators.reshaping import convert_by_type
 from foldwise.operators.screening import analysis_of_variance, linear_dependencies, screen_variation
 from foldwise.preprocessing.chain import fit_chain
 from foldwise.preprocessing.components import PrincipalComponents
@@ -40,6 +42,13 @@ def test_constant_and_empty_columns_get_neutral_transforms(frame):
     assert PrincipalComponents.fit(frame, ["skewed", "same", "steps"]).columns == ("skewed", "steps")
 
 
+def test_only_missing_cells_are_patched_and_bad_text_becomes_null(spark):
+    given = spark.createDataFrame([(1, "1.5"), (2, "n/a"), (3, None)], "id int, x string")
+    completed = spark.createDataFrame([(2, 7.0), (1, 8.0), (4, 9.0)], "id int, x double")
+    patched = patch_missing(convert_by_type(given, "string", "double"), completed, ["id"], ["x"])
+    assert dict(patched.collect()) == {1: 1.5, 2: 7.0, 3: None}
+
+
 def test_box_cox_finds_the_logarithm_and_skips_columns_with_zeros(frame):
     assert fit_power_transform(frame, ["skewed", "steps"], "box_cox").powers == {"skewed": 0, "steps": None}
 
@@ -49,7 +58,8 @@ def test_summaries_of_constant_and_empty_columns(frame):
     assert (pairs["same", "steps"], pairs["steps", "empty"], len(pairs)) == ((300, None), (0, None), 9)
     assert [row.n for row in histogram(frame, [], "same", 3).orderBy("bin_no").collect()] == [300, 0, 0]
     assert histogram(frame, ["y"], "empty", 3).isEmpty()
-    tests = analysis_of_variance(frame.selectExpr("*", "y / 10 AS copy", "1 AS fold"), "y", ["same", "empty", "copy"], "fold", 1)
+    folded = frame.selectExpr("*", "y / 10 AS copy", "1 AS fold")
+    tests = analysis_of_variance(folded, "y", ["same", "empty", "copy"], "fold", 1)
     assert [row[2:] for row in tests.collect()] == [(None, None)] * 3
 
 
@@ -63,7 +73,8 @@ def test_screening_tells_the_kinds_of_uninformative_columns_apart(frame):
         "flat_in_one_class": (False, False, True),
     }
     columns = ["skewed", "same", "steps", "mixed", "zero"]
-    assert linear_dependencies(frame.selectExpr("*", "0 AS zero"), columns) == {"mixed": ["skewed", "steps"], "zero": []}
+    dependencies = linear_dependencies(frame.selectExpr("*", "0 AS zero"), columns)
+    assert dependencies == {"mixed": ["skewed", "steps"], "zero": []}
 
 
 def test_the_normal_model_copes_with_dependent_and_constant_columns(frame):
@@ -82,7 +93,8 @@ def test_neighbours_fill_rows_without_any_value_and_need_donors(frame):
 
 
 def test_steps_act_in_their_fixed_order(frame):
-    steps = ["spatial_sign", "ica", "median_fill", "range", "box_cox", "rebase", "drop_class_constant", "drop_near_constant"]
+    filters = ["drop_class_constant", "drop_near_constant"]
+    steps = ["spatial_sign", "ica", "median_fill", "range", "box_cox", "rebase", *filters]
     chain = fit_chain(frame, "id", ["skewed", "steps", "gappy", "same", "rare", "flat_in_one_class"], steps, "y")
     found = chain.transform(frame).toPandas()
     assert list(found.columns) == ["id", "y", "empty", "mixed", "ic1", "ic2", "ic3"]

@@ -37,6 +37,10 @@ def test_outputs_stay_inside_their_folder_and_half_written_models_are_ignored(sp
     for name in ("", "..", "a/../b", "/top"):
         with pytest.raises(ValueError, match="inside"):
             out.write_table(name, spark.range(1))
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "mine.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        out.write_csv("notes", spark.range(1))
     out.save("fitted", {"slope": 2.0})
     assert out.load_if_saved("fitted") == {"slope": 2.0} and out.load_if_saved("absent") is None
     (tmp_path / "cut.model").write_bytes((tmp_path / "fitted.model").read_bytes()[:-5])
