@@ -58,7 +58,9 @@ def _stirling_remainder(z: np.ndarray) -> np.ndarray:
 
 def _beta_fraction(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The continued fraction of the incomplete beta function (DLMF 8.17.22), by Lentz's method."""
-    value, upper, lower = np.ones_like(x), np.ones_like(x), np.zeros_like(x)
+    value = np.ones_like(x)
+    upper = np.ones_like(x)
+    lower = np.zeros_like(x)
     settled = np.zeros(x.shape, bool)
     m = 0
     while not settled.all():
@@ -90,7 +92,8 @@ def binomial_at_least(successes: ArrayLike, trials: ArrayLike, chance: ArrayLike
 
 
 def f_upper_tail(statistic: ArrayLike, degrees_above: ArrayLike, degrees_below: ArrayLike) -> np.ndarray:
-    above, below = np.asarray(degrees_above, float), np.asarray(degrees_below, float)
+    above = np.asarray(degrees_above, float)
+    below = np.asarray(degrees_below, float)
     return beta_cdf(below / (below + above * statistic), below / 2, above / 2)
 
 

@@ -85,12 +85,14 @@ class _Path:
 
     def steps(self) -> list[Step]:
         design = self.origin.design
-        names, scales = ["intercept", *design.features], [1.0, *design.scales]
+        names = ["intercept", *design.features]
+        scales = [1.0, *design.scales]
         coefficients = self.points - self.points[0]
         coefficients[:, 0] = coefficients @ self.origin.means
         steps = []
         for step, term in enumerate(self.terms, start=1):
-            near, gap = self.measured[step], self.points[step] - self.anchors[step]
+            near = self.measured[step]
+            gap = self.points[step] - self.anchors[step]
             loss = near.loss + gap @ (near.gradient + near.hessian @ gap / 2)
             steps.append(Step(names[term], float(coefficients[step, term] / scales[term]), float(loss)))
         return steps
@@ -102,5 +104,6 @@ def _settle(data: TrainingData, fits: Sequence[Fit]) -> list[_Path]:
     while unsettled := [(path, step) for path in paths for step in path.trace()]:
         found = derivatives(data, [(path.origin.design, path.points[step]) for path, step in unsettled])
         for (path, step), measured in zip(unsettled, found):
-            path.anchors[step], path.measured[step] = path.points[step], measured
+            path.anchors[step] = path.points[step]
+            path.measured[step] = measured
     return paths

@@ -46,13 +46,15 @@ class Design:
     def of(cls, data: TrainingData, fit: Fit) -> Design:
         features = fit.learner.features_in(data)
         stats = [data.stats[feature] for feature in features]
-        shifts, scales = tuple(s.mean or 0.0 for s in stats), tuple(s.scale for s in stats)
+        shifts = tuple(s.mean or 0.0 for s in stats)
+        scales = tuple(s.scale for s in stats)
         return cls(fit.rows, features, shifts, scales, fit.learner.fills_in(data))
 
     def terms(self, batch: Batch) -> np.ndarray:
         """One line per term."""
         terms = np.ones((len(self.features) + 1, batch.size))
-        shifts, scales = np.reshape(self.shifts, (-1, 1)), np.reshape(self.scales, (-1, 1))
+        shifts = np.reshape(self.shifts, (-1, 1))
+        scales = np.reshape(self.scales, (-1, 1))
         terms[1:] = (batch.matrix(self.features, self.fills) - shifts) / scales
         return terms
 
@@ -108,7 +110,8 @@ class Origin:
     def model(self, point: np.ndarray, covariance: np.ndarray | None = None) -> LinearModel:
         """The model with these coefficients of the terms, in the features' own units."""
         design = self.design
-        shifts, scales = np.array(design.shifts), np.array(design.scales)
+        shifts = np.array(design.shifts)
+        scales = np.array(design.scales)
         to_own_units = np.diag([1.0, *(1 / scales)])
         to_own_units[0, 1:] = -shifts / scales
         own = to_own_units @ point
@@ -116,7 +119,8 @@ class Origin:
         if covariance is not None:
             variances = np.diag(to_own_units @ covariance @ to_own_units.T)
             errors = np.sqrt(np.where(variances > 0, variances, np.nan))
-        means, deviations = shifts + scales * self.means[1:], scales * self.deviations[1:]
+        means = shifts + scales * self.means[1:]
+        deviations = scales * self.deviations[1:]
         return LinearModel(design.features, float(own[0]), own[1:], means, deviations, design.fills, errors)
 
 
@@ -204,7 +208,8 @@ class Problem:
         self.basis = np.eye(len(self.origin.means)) if self.basis is None else self.basis
         size = len(self.basis)
         self.free = list(self.free)
-        self.lasso, self.ridge = np.broadcast_to(self.lasso, size), np.broadcast_to(self.ridge, size)
+        self.lasso = np.broadcast_to(self.lasso, size)
+        self.ridge = np.broadcast_to(self.ridge, size)
         self.point = self._accepted = np.zeros(size) if self.start is None else self.start
         self.last = self.origin.derivatives
         self._objective = np.inf
@@ -220,10 +225,14 @@ class Problem:
             self.point = self._accepted + (self.point - self._accepted) / 3
             return False
         is_feasible = self.bounds != "simplex" or self.point.any()
-        self._accepted, self._objective, self.last = self.point, objective if is_feasible else np.inf, here
+        self._accepted = self.point
+        self._objective = objective if is_feasible else np.inf
+        self.last = here
         free, directions = self.free, self.basis[self.free]
-        hessian, start = directions @ here.hessian @ directions.T, self.point[free]
-        curvature, pull = hessian + np.diag(self.ridge[free]), hessian @ start - directions @ here.gradient
+        hessian = directions @ here.hessian @ directions.T
+        start = self.point[free]
+        curvature = hessian + np.diag(self.ridge[free])
+        pull = hessian @ start - directions @ here.gradient
         self.point = np.zeros_like(self.point)
         self.point[free] = minimise_quadratic(curvature, pull, self.bounds, self.lasso[free], start)
         # Measured by the curvature, a step also becomes small where the classes can be told apart exactly.

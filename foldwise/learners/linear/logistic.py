@@ -52,7 +52,8 @@ class ElasticNet(Logistic):
 
     def problem(self, origin: Origin) -> Problem:
         deviations = origin.deviations
-        lasso, ridge = self.mixing * deviations, (1 - self.mixing) * np.square(deviations)
+        lasso = self.mixing * deviations
+        ridge = (1 - self.mixing) * np.square(deviations)
         return Problem(origin, origin.varying, self.penalty * lasso, self.penalty * ridge, tolerance=self.tolerance)
 
     def model(self, problem: Problem) -> LinearModel:

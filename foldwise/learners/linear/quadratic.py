@@ -43,7 +43,8 @@ def minimise_quadratic(
         if promise.max(initial=0) <= tolerance:
             break
         entering = promise.argmax()
-        active[entering], signs[entering] = True, np.sign(slope[entering])
+        active[entering] = True
+        signs[entering] = np.sign(slope[entering])
     return x
 
 
@@ -51,7 +52,8 @@ def _solve_active(
     curvature: np.ndarray, pull: np.ndarray, active: np.ndarray, sums_to_one: bool
 ) -> tuple[np.ndarray, float]:
     """The minimum with the inactive coordinates at 0, and the multiplier of the sum constraint."""
-    matrix, right_side = curvature[active][:, active], pull[active]
+    matrix = curvature[active][:, active]
+    right_side = pull[active]
     if sums_to_one:
         matrix = np.pad(matrix, (0, 1), constant_values=1)
         matrix[-1, -1] = 0

@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import ClassVar
 
-import numpy as np
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.learners.linear.model import filled_sql
-from foldwise.learning.base import Fit, Learner, Model, StoredScore
+from foldwise.learning.base import Learner, Model, SeparateFits, SessionModel, StoredScore
 from foldwise.learning.data import WEIGHT, TrainingData
-from foldwise.learning.rows import Batch, Rows
-from foldwise.runtime import concurrently
+from foldwise.learning.rows import Rows
 
 
 def _vector(values: Sequence[Column]) -> Column:
@@ -32,18 +27,16 @@ def _complete_rows(data: TrainingData, learner: Learner, rows: Rows) -> DataFram
 
 
 @dataclass(frozen=True, eq=False)
-class MLlibModel(Model):
+class MLlibModel(SessionModel):
     """Scores through ``transform``. To keep it, save ``transformer`` with MLlib's own writer."""
 
     features: tuple[str, ...]
     transformer: Transformer
     fills: tuple[float, ...] | None = None
 
-    def predict(self, batch: Batch) -> np.ndarray:
-        raise TypeError("An MLlib model cannot run inside a Python task; pass it to score() or assess().")
-
-    def attach(self, frame: DataFrame, name: str) -> tuple[DataFrame, Model]:
-        transformer, values = self.transformer.copy(), filled_sql(self.features, self.fills)
+    def attach(self, frame: DataFrame, rows: Rows, name: str) -> tuple[DataFrame, Model]:
+        transformer = self.transformer.copy()
+        values = filled_sql(self.features, self.fills)
         for kind in ("features", "prediction", "rawPrediction", "probability"):
             if transformer.hasParam(f"{kind}Col"):
                 transformer.set(transformer.getParam(f"{kind}Col"), f"{name}_{kind}")
@@ -59,20 +52,6 @@ class MLlibModel(Model):
         return dict(zip(self.features, self.transformer.featureImportances.toArray().tolist()))
 
 
-@dataclass(frozen=True, kw_only=True)
-class SeparateFits(Learner):
-    """A learner that fits one model at a time. Several such fits run as concurrent Spark jobs."""
-
-    shares_passes: ClassVar[bool] = False
-
-    @abstractmethod
-    def fit_one(self, data: TrainingData, rows: Rows) -> Model: ...
-
-    @staticmethod
-    def fit_many(data: TrainingData, fits: Sequence[Fit]) -> list[Model]:
-        return concurrently(data.spark, (partial(learner.fit_one, data, rows) for learner, rows in fits))
-
-
 @dataclass(frozen=True, kw_only=True)
 class MLlibLearner(SeparateFits):
     """Any ``pyspark.ml`` probabilistic classifier or regressor that uses the default column names."""
@@ -80,7 +59,8 @@ class MLlibLearner(SeparateFits):
     estimator: Estimator
 
     def fit_one(self, data: TrainingData, rows: Rows) -> Model:
-        features, estimator = self.features_in(data), self.estimator.copy()
+        features = self.features_in(data)
+        estimator = self.estimator.copy()
         if data.is_weighted:
             if not estimator.hasParam("weightCol"):
                 raise ValueError(f"{type(estimator).__name__} cannot use row weights.")

@@ -43,7 +43,8 @@ class Network(Model):
         sums = np.zeros((len(slopes) + 1,) * 2)
         sums[:-1, :-1] = (slopes * (weight * chance * (1 - chance))) @ slopes.T
         sums[:-1, -1] = slopes @ (weight * (chance - batch.label))
-        sums[-1, 0], sums[-1, -1] = weight.sum(), weight @ (np.logaddexp(0, log_odds) - batch.label * log_odds)
+        sums[-1, 0] = weight.sum()
+        sums[-1, -1] = weight @ (np.logaddexp(0, log_odds) - batch.label * log_odds)
         return sums
 
     def _forward(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +70,8 @@ class NeuralNet(Learner):
 
     @staticmethod
     def fit_many(data: TrainingData, fits: Sequence[Fit]) -> list[Model]:
-        source, descents = data.rows(), [_Descent(data, fit) for fit in fits]
+        source = data.rows()
+        descents = [_Descent(data, fit) for fit in fits]
         read = source.read
         while active := [descent for descent in descents if descent.passes_left]:
             sizes = [8 * (len(descent.trial.weights) + 1) ** 2 for descent in active]
@@ -87,11 +89,16 @@ class NeuralNet(Learner):
 
 class _Descent:
     def __init__(self, data: TrainingData, fit: Fit):
-        design, units = Design.of(data, fit), fit.learner.hidden_units
+        design = Design.of(data, fit)
+        units = fit.learner.hidden_units
         weights = np.random.default_rng(data.seed).uniform(-0.3, 0.3, 1 + units * (len(design.features) + 2))
         self.best = self.trial = Network(design, units, weights)
-        self.decay, self.tolerance, self.passes_left = fit.learner.decay, fit.learner.tolerance, fit.learner.max_passes
-        self.objective, self.damping, self.at_best = np.inf, 0.1, None
+        self.decay = fit.learner.decay
+        self.tolerance = fit.learner.tolerance
+        self.passes_left = fit.learner.max_passes
+        self.objective = np.inf
+        self.damping = 0.1
+        self.at_best = None
 
     def step(self, sums: np.ndarray | None) -> None:
         """Keep the trial if it is better and dare more; otherwise try a shorter step from the best."""
@@ -101,7 +108,10 @@ class _Descent:
         objective = means[-1, -1] + self.decay * self.trial.weights @ self.trial.weights / 2
         self.passes_left = 0 if abs(self.objective - objective) < self.tolerance else self.passes_left - 1
         if objective < self.objective:
-            self.best, self.at_best, self.objective, self.damping = self.trial, means, objective, self.damping / 3
+            self.best = self.trial
+            self.at_best = means
+            self.objective = objective
+            self.damping = self.damping / 3
         else:
             self.damping *= 6
         curvature = self.at_best[:-1, :-1] + (self.decay + self.damping) * np.eye(len(self.best.weights))

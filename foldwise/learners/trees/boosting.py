@@ -136,7 +136,8 @@ class _Run:
         tree = learner.finish(sapling.tree)
         self.trees.append(tree)
         if len(self.trees) < learner.rounds:
-            seed, scale = (sample.seed[0], len(self.trees)), sample.weight_scale / learner.weight_change(tree)
+            seed = (sample.seed[0], len(self.trees))
+            scale = sample.weight_scale / learner.weight_change(tree)
             following = replace(sample, seed=seed, recent=(*sample.recent, tree), weight_scale=scale)
             self.sapling = Sapling.plant(following, sapling.growth, seed)
 
@@ -147,7 +148,8 @@ def _boost(data: TrainingData, runs: Sequence[_Run]) -> None:
     try:
         while runs := [run for run in runs if run.sapling.is_growing]:
             if passes and passes % PASSES_PER_CHECKPOINT == 0:
-                stale, source = source, _store_margins(data, source, runs)
+                stale = source
+                source = _store_margins(data, source, runs)
                 if stale is not cells:
                     stale.table.release()
             for run, sapling in zip(runs, grow_one_level(data, source, [run.sapling for run in runs])):
@@ -249,7 +251,8 @@ class AdaBoost(_SteppedBooster):
         return tree.predicting(np.where(tree.means >= 0.5, 1, -1) * self.step * math.log((1 - error) / error))
 
     def weight_change(self, tree: Tree) -> float:
-        leaves, half_steps = tree.nodes[tree.leaves], tree.values[tree.leaves] / 2
+        leaves = tree.nodes[tree.leaves]
+        half_steps = tree.values[tree.leaves] / 2
         after = leaves["total"] @ np.exp(-half_steps) + (leaves["weight"] - leaves["total"]) @ np.exp(half_steps)
         return after / leaves["weight"].sum() if after > 0 else 1.0
 

@@ -43,7 +43,8 @@ class Stump:
     loss: float | None = None
 
     def sql(self) -> str:
-        left, right = double(self.left_value), double(self.right_value)
+        left = double(self.left_value)
+        right = double(self.right_value)
         return f"if({quoted(self.feature)} <= {double(self.cut)}, {left}, {right})"
 
 
@@ -83,7 +84,8 @@ class _NextStump:
     nodes: Sequence[int] = (1,)
 
     def with_figures(self, rows: DataFrame) -> DataFrame:
-        margin, chance = " + ".join(["0D", *(stump.sql() for stump in self.stumps)]), "(1 / (1 + exp(-_margin)))"
+        margin = " + ".join(["0D", *(stump.sql() for stump in self.stumps)])
+        chance = "(1 / (1 + exp(-_margin)))"
         return rows.selectExpr("*", f"{margin} AS _margin").selectExpr(
             "*",
             "1 AS _node",
@@ -115,7 +117,8 @@ def _grow(
     nodes: dict[int, Node] = {}
     open_nodes = [1]
     for _ in range(depth):
-        found, open_nodes = finder.search(_OpenLeaves(nodes, open_nodes)), []
+        found = finder.search(_OpenLeaves(nodes, open_nodes))
+        open_nodes = []
         for node_no, splits in found.items():
             node = nodes[node_no] = Node(splits[0].whole.n, round(splits[0].whole.target))
             split = choose(splits) if worth_splitting(node, nodes[1]) else None
@@ -159,7 +162,8 @@ def pruned_gini_tree(
         """The best subtree below a node, and the rows that it misclassifies."""
         node = nodes[node_no]
         if node.feature is not None:
-            (left_errors, left), (right_errors, right) = prune(2 * node_no), prune(2 * node_no + 1)
+            (left_errors, left) = prune(2 * node_no)
+            (right_errors, right) = prune(2 * node_no + 1)
             added_leaves = (len(left) + len(right)) // 2
             price = complexity * nodes[1].misclassified * added_leaves
             if node.misclassified - left_errors - right_errors > price * (1 + _TIE):

@@ -71,7 +71,8 @@ class Split:
     @property
     def squared_correlation(self) -> float:
         """Of the feature with a 0/1 target; 0 where it is undefined."""
-        (sum_x, sum_xx, sum_xy), (n, _, positives) = self.products or (0, 0, 0), self.whole
+        (sum_x, sum_xx, sum_xy) = self.products or (0, 0, 0)
+        (n, _, positives) = self.whole
         spread_product = (sum_xx - sum_x**2 / n) * positives * (1 - positives / n)
         return (sum_xy - sum_x * positives / n) ** 2 / spread_product if spread_product > 0 else 0.0
 
@@ -106,7 +107,8 @@ class _InArrays:
 
     def search(self, question: Question) -> dict[int, list[Split]]:
         values, min_leaf, splits = self.values, self.min_leaf, {}
-        features, node_bytes = list(values), 32 * sum(map(len, values.values()))
+        features = list(values)
+        node_bytes = 32 * sum(map(len, values.values()))
         for part in passes_of([node_bytes] * len(question.nodes)):
 
             def summarise(block: Block, part=part) -> Iterator[tuple[int, np.ndarray]]:
@@ -119,7 +121,8 @@ class _InArrays:
                         yield node_no * len(values) + no, [np.bincount(places, own, len(listed)) for own in amounts]
 
             def finish(key: int, sums: np.ndarray) -> Split:
-                feature, present = features[key % len(values)], sums[0] > 0
+                feature = features[key % len(values)]
+                present = sums[0] > 0
                 return _best_split(feature, values[feature][present], sums[:, present], min_leaf)
 
             for key, split in sorted(self.table.add_up(summarise, node_bytes * len(part), finish).items()):
@@ -144,7 +147,9 @@ def _best_split(feature: str, values: np.ndarray, sums: np.ndarray, min_leaf: in
 
 class _InSlices:
     def __init__(self, rows: DataFrame, features: Sequence[str], min_leaf: int):
-        self.rows, self.features, self.min_leaf = rows, features, min_leaf
+        self.rows = rows
+        self.features = features
+        self.min_leaf = min_leaf
         self.centres = column_means(rows, features)
         distinct = rows.selectExpr(*(f"approx_count_distinct({quoted(feature)}, 0.2)" for feature in features)).first()
         self.borders = [self._borders(f, math.ceil(count / SLICE_VALUES)) for f, count in zip(features, distinct)]

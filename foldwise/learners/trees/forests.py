@@ -39,7 +39,8 @@ class LabelSample:
         places = np.flatnonzero(times > 0)
         root = np.repeat(np.arange(self.trees), np.diff(places.searchsorted(np.arange(self.trees + 1) * batch.size)))
         drawn = places - root * batch.size
-        codes, weight = codes.take(drawn, axis=1), times.take(places) * batch.weight.take(drawn)
+        codes = codes.take(drawn, axis=1)
+        weight = times.take(places) * batch.weight.take(drawn)
         classes = batch.label == 1
         if (classes == batch.label).all():
             return Drawn(codes, [weight], root, classes.take(drawn))
@@ -93,7 +94,8 @@ def misclassified(tree: Tree) -> np.ndarray:
 def prune_pessimistically(tree: Tree, confidence: float) -> Tree:
     """Prune by an upper confidence limit of each leaf's errors (Quinlan 1993)."""
     z = NormalDist().inv_cdf(1 - confidence)
-    n, errors = np.maximum(tree.nodes["weight"], 1e-12), misclassified(tree)
+    n = np.maximum(tree.nodes["weight"], 1e-12)
+    errors = misclassified(tree)
     return tree.pruned((errors + z * z / 2 + z * np.sqrt(errors * (1 - errors / n) + z * z / 4)) / (1 + z * z / n))
 
 
@@ -157,7 +159,9 @@ class RandomForest(IndependentTrees):
         return Growth.of(self, data, self.rule(), self.depth, self.min_leaf, drawn)
 
     def seedlings(self, data: TrainingData, rows: Rows) -> list[Seedling]:
-        growth, group, seedlings = self.growth(data), max(GROUP_NODES >> (self.depth - 1), 1), []
+        growth = self.growth(data)
+        group = max(GROUP_NODES >> (self.depth - 1), 1)
+        seedlings = []
         for first in range(0, self.trees, group):
             seed = (rows_seed(data.seed, rows), first)
             sample = LabelSample(rows, min(group, self.trees - first), seed if self.bootstraps else None)

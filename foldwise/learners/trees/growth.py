@@ -121,7 +121,9 @@ class Sapling:
     def histogram(self, drawn: Drawn) -> np.ndarray:
         """Sums by figure, open node, offered feature and code."""
         codes, figures, root, classes = drawn
-        width, n_open, size = self.growth.width, len(self.open_nodes), codes.shape[1]
+        width = self.growth.width
+        n_open = len(self.open_nodes)
+        size = codes.shape[1]
         # Rows of closed nodes are counted in one spare slot after those of the open nodes.
         slots = np.full(len(self.tree.nodes), n_open)
         slots[self.open_nodes] = np.arange(n_open)
@@ -153,22 +155,28 @@ class Sapling:
 
         split = np.flatnonzero(choice.merit.max(axis=1) > -np.inf)
         column = choice.merit.argmax(axis=1)[split]
-        option, fill_code = choice.cut[split, column], fill_codes[split, column]
-        left, right, cut = left[:, split, column, option], right[:, split, column, option], option % growth.width
+        option = choice.cut[split, column]
+        fill_code = fill_codes[split, column]
+        left = left[:, split, column, option]
+        right = right[:, split, column, option]
+        cut = option % growth.width
         saw_gaps = histogram[0, split, column, MISSING_CODE] > 0
         untried = np.where(fill_code != MISSING_CODE, fill_code <= cut, left[0] >= right[0])
 
         nodes = self.tree.nodes.copy()
         parents = self.open_nodes[split]
         nodes["left"][parents] = len(nodes) + 2 * np.arange(len(split))
-        nodes["feature"][parents], nodes["cut"][parents] = offered[split, column], cut
+        nodes["feature"][parents] = offered[split, column]
+        nodes["cut"][parents] = cut
         nodes["missing_left"][parents] = np.where(saw_gaps, option < growth.width, untried)
         nodes["gain"][parents] = choice.gain[split, column]
         children = np.zeros(2 * len(split), NODE)
-        children["left"], children["depth"] = LEAF, nodes["depth"][-1] + 1
+        children["left"] = LEAF
+        children["depth"] = nodes["depth"][-1] + 1
         for name, own, of_left, of_right in zip(SUMS, whole, left, right):
             nodes[name][self.open_nodes] = own.ravel()
-            children[name][0::2], children[name][1::2] = of_left, of_right
+            children[name][0::2] = of_left
+            children[name][1::2] = of_right
         may_split = (children["depth"] < growth.depth) & (children["weight"] >= 2 * growth.min_leaf)
         opened = len(nodes) + np.flatnonzero(may_split)
         tree = Tree(np.concatenate([nodes, children], dtype=NODE), self.tree.roots)
@@ -183,13 +191,16 @@ def _left_sums(histogram: np.ndarray, fill_codes: np.ndarray) -> np.ndarray:
     node, column = np.nonzero(fill_codes)
     histogram[:, node, column, fill_codes[node, column]] += histogram[:, node, column, MISSING_CODE]
     histogram[:, node, column, MISSING_CODE] = 0
-    left, gaps = histogram.cumsum(axis=-1), histogram[..., MISSING_CODE, None]
+    left = histogram.cumsum(axis=-1)
+    gaps = histogram[..., MISSING_CODE, None]
     return np.concatenate([left, left - gaps], axis=-1) if gaps[0].any() else left
 
 
 def grow_one_level(data: TrainingData, source: Source, saplings: Sequence[Sapling]) -> list[Sapling]:
     """Split the open nodes of all saplings. It takes one pass, or several if their histograms are large."""
-    read, bins, grown = source.read, data.bins, list(saplings)
+    read = source.read
+    bins = data.bins
+    grown = list(saplings)
     growing = [position for position, sapling in enumerate(saplings) if sapling.is_growing]
     for part in passes_of([saplings[position].histogram_bytes for position in growing]):
         active = {growing[no]: saplings[growing[no]] for no in part}

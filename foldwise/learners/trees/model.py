@@ -64,14 +64,18 @@ class Tree:
 
         ``codes`` has one line of codes below ``width`` per feature.
         """
-        nodes, is_split, size = self.nodes, self.is_split, codes.shape[1]
+        nodes = self.nodes
+        is_split = self.is_split
+        size = codes.shape[1]
         if not is_split.any():
             return lambda root: np.broadcast_to(root, size)
         goes_right = np.arange(width) > nodes["cut"][:, None]
         goes_right[:, MISSING_CODE] = ~nodes["missing_left"]
         following = np.where(is_split[:, None], nodes["left"][:, None] + goes_right, np.arange(len(nodes))[:, None])
         features = nodes["feature"].astype(np.intp)
-        line_starts, places, levels = features * size, np.arange(size), nodes["depth"][is_split].max() + 1
+        line_starts = features * size
+        places = np.arange(size)
+        levels = nodes["depth"][is_split].max() + 1
 
         def route(node: np.ndarray | int) -> np.ndarray:
             for _ in range(levels):

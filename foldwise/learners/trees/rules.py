@@ -127,8 +127,11 @@ class AssociationRule:
     significance: float = 1.0
 
     def choose(self, cuts: Cuts, rng: np.random.Generator) -> Choice:
-        weight, total = cuts.bins.weight[..., 1:], cuts.bins.total[..., 1:]
-        n, positives, ranks = weight.sum(axis=-1), total.sum(axis=-1), np.arange(weight.shape[-1])
+        weight = cuts.bins.weight[..., 1:]
+        total = cuts.bins.total[..., 1:]
+        n = weight.sum(axis=-1)
+        positives = total.sum(axis=-1)
+        ranks = np.arange(weight.shape[-1])
         centred = ranks - (weight @ ranks / n)[..., None]
         spread = (weight * np.square(centred)).sum(axis=-1) * positives * (1 - positives / n)
         statistic = np.where(spread > _NO_GAIN, (n - 1) * np.square((total * centred).sum(axis=-1)) / spread, 0)

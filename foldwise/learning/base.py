@@ -35,8 +35,8 @@ class Model(ABC):
         """The prediction as a SQL expression, if it has a short one. Scoring then needs no Python."""
         return None
 
-    def attach(self, frame: DataFrame, name: str) -> tuple[DataFrame, Model]:
-        """For a model that scores whole DataFrames: add its score as ``name``, and say how to read it."""
+    def attach(self, frame: DataFrame, rows: Rows, name: str) -> tuple[DataFrame, Model]:
+        """For a model that scores whole DataFrames: add its score of ``rows`` as ``name``, and say how to read it."""
         return frame, self
 
     def importance(self) -> dict[str, float]:
@@ -48,6 +48,25 @@ class Model(ABC):
         """Whether it gives the same prediction to all rows of a cell of its training data."""
         return False
 
+    @property
+    def is_portable(self) -> bool:
+        """Whether it can be saved and sent to tasks."""
+        return True
+
+
+class SessionModel(Model):
+    """A model that lives in the Spark session, like one of MLlib, and so scores only through ``attach``."""
+
+    @property
+    def is_portable(self) -> bool:
+        return False
+
+    def predict(self, batch: Batch) -> np.ndarray:
+        raise TypeError(f"{type(self).__name__} cannot run inside a task; pass it to score() or assess().")
+
+    @abstractmethod
+    def attach(self, frame: DataFrame, rows: Rows, name: str) -> tuple[DataFrame, Model]: ...
+
 
 @dataclass(frozen=True)
 class StoredScore(Model):
@@ -113,6 +132,20 @@ class Learner(ABC):
         return ";".join(f"{name}={getattr(self, name)}" for name in shown)
 
 
+@dataclass(frozen=True, kw_only=True)
+class SeparateFits(Learner):
+    """A learner that fits one model at a time. Several such fits run as concurrent Spark jobs."""
+
+    shares_passes: ClassVar[bool] = False
+
+    @abstractmethod
+    def fit_one(self, data: TrainingData, rows: Rows) -> Model: ...
+
+    @staticmethod
+    def fit_many(data: TrainingData, fits: Sequence[Fit]) -> list[Model]:
+        return concurrently(data.spark, (partial(learner.fit_one, data, rows) for learner, rows in fits))
+
+
 class Fit(NamedTuple):
     learner: Learner
     rows: Rows = ALL_ROWS

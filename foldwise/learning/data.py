@@ -35,7 +35,8 @@ class RowReader:
     def __call__(self, block: Block, rows: Rows) -> Batch:
         chosen = rows.positions(dict(zip(self.tags, block["tags"])), len(block["label"]))
         columns = dict(zip(self.features, block["features"].take(chosen, axis=1)))
-        label, weight = block["label"].take(chosen), block["weight"].take(chosen)
+        label = block["label"].take(chosen)
+        weight = block["weight"].take(chosen)
         return Batch(len(chosen), columns, label, weight, np.ones(len(chosen), np.int64))
 
 
@@ -47,7 +48,8 @@ class CellReader:
 
     def __call__(self, block: Block, rows: Rows) -> Batch:
         chosen = np.flatnonzero(block[rows])
-        label, weight = block["label"].take(chosen), block["weight"].take(chosen)
+        label = block["label"].take(chosen)
+        weight = block["weight"].take(chosen)
         batch = Batch(len(chosen), {}, label, weight, block[rows].take(chosen).astype(np.int64))
         batch.remember(self.bins, lambda: block["features"].take(chosen, axis=1))
         return batch
@@ -78,8 +80,13 @@ class TrainingData:
         seed: int = DEFAULT_SEED,
         max_bins: int = 32,
     ):
-        self.key, self.label, self.features, self.tags = key, label, tuple(features), tuple(tags)
-        self.seed, self.max_bins, self.is_weighted = seed, max_bins, weight is not None
+        self.key = key
+        self.label = label
+        self.features = tuple(features)
+        self.tags = tuple(tags)
+        self.seed = seed
+        self.max_bins = max_bins
+        self.is_weighted = weight is not None
         self.spark = frame.sparkSession
         narrow = frame.dropna(subset=[label]).selectExpr(
             quoted(key),

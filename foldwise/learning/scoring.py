@@ -55,7 +55,7 @@ def score(frame: DataFrame, outputs: Mapping[str, Model | Sequence[Scoring]]) ->
     for name, output in outputs.items():
         parts = scorings[name] = []
         for model, rows in [Scoring(output)] if isinstance(output, Model) else output:
-            frame, reader = model.attach(frame, f"_score_{len(scorings)}_{len(parts)}")
+            frame, reader = model.attach(frame, rows, f"_score_{len(scorings)}_{len(parts)}")
             parts.append(Scoring(reader, rows))
     are_few = sum(map(len, scorings.values())) <= MAX_SQL_MODELS
     columns, in_python = {}, {}
@@ -77,6 +77,7 @@ def _predictions(frame: DataFrame, outputs: Mapping[str, Sequence[Scoring]]) ->
     work = grouped(((name, *part) for name in names for part in outputs[name]), lambda item: item[2])
     features = sorted({feature for parts in outputs.values() for model, _ in parts for feature in model.features})
     inputs = [*features, *sorted({tag for rows in work for tag in rows.tags})]
+    # A model's size follows from its settings, such as trees and depth, and not from the table.
     models = frame.sparkSession.sparkContext.broadcast(cloudpickle.dumps(work))
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
@@ -104,7 +105,7 @@ def assess(data: TrainingData, scorings: Sequence[Scoring]) -> list[Metrics]:
     """
     frame, attached = data.frame, {}
     for position, (model, rows) in enumerate(scorings):
-        frame, reader = model.attach(frame, f"_score_{position}")
+        frame, reader = model.attach(frame, rows, f"_score_{position}")
         if not set(reader.features) <= set(data.features):
             attached[position] = Scoring(reader, rows)
     rest = {position: scoring for position, scoring in enumerate(scorings) if position not in attached}
@@ -130,7 +131,9 @@ def permutation_importance(
     data: TrainingData, model: Model, rows: Rows = ALL_ROWS, metric: str = "auc"
 ) -> dict[str, float]:
     """How much worse a model scores when one feature is shuffled, for models without an importance."""
-    source, features, seed = data.shuffled_rows(), model.features, data.seed
+    source = data.shuffled_rows()
+    features = model.features
+    seed = data.seed
     read = source.read
 
     def summarise(block: Block) -> Iterator[tuple[int, np.ndarray]]:
@@ -168,7 +171,8 @@ def _assess(source: Source, scorings: Mapping[int, Scoring]) -> dict[int, Metric
 def _tally(batch: Batch, prediction: np.ndarray) -> np.ndarray:
     """A histogram of the predictions for each class, then the summed squared error and logistic loss."""
     scored = ~np.isnan(prediction)
-    weight, prediction = batch.weight * batch.count * scored, np.where(scored, prediction, 0)
+    weight = batch.weight * batch.count * scored
+    prediction = np.where(scored, prediction, 0)
     positive = batch.label == 1
     step = np.clip(prediction * SCORE_STEPS, 0, SCORE_STEPS - 1).astype(np.intp)
     tally = np.bincount(step + SCORE_STEPS * positive, weight, 2 * SCORE_STEPS + 2).astype(float, copy=False)
@@ -180,7 +184,10 @@ def _tally(batch: Batch, prediction: np.ndarray) -> np.ndarray:
 def _metrics(_: int, tally: np.ndarray) -> Metrics:
     negatives, positives = tally[:-2].reshape(2, SCORE_STEPS)
     cut = math.ceil(CLASS_THRESHOLD * SCORE_STEPS)
-    tn, fp, fn, tp = negatives[:cut].sum(), negatives[cut:].sum(), positives[:cut].sum(), positives[cut:].sum()
+    tn = negatives[:cut].sum()
+    fp = negatives[cut:].sum()
+    fn = positives[:cut].sum()
+    tp = positives[cut:].sum()
     n = tn + fp + fn + tp
     with np.errstate(invalid="ignore"):
         figures = {

@@ -134,7 +134,8 @@ def tune(data: TrainingData, searches: Sequence[Search]) -> list[Tuning]:
 
 def _stages(tuning: Tuning) -> list[Sequence[Resample]]:
     left = tuning.search.resamples
-    stages, size = [], tuning.race.min_resamples if tuning.search.adaptive else len(left)
+    stages = []
+    size = tuning.race.min_resamples if tuning.search.adaptive else len(left)
     while left:
         stages.append(left[:size])
         left, size = left[size:], 2 * size
@@ -189,11 +190,15 @@ class TunedModel(Model):
     def reads_cells(self) -> bool:
         return self.model.reads_cells
 
+    @property
+    def is_portable(self) -> bool:
+        return self.model.is_portable
+
     def predict(self, batch: Batch) -> np.ndarray:
         return self.model.predict(batch)
 
-    def attach(self, frame: DataFrame, name: str) -> tuple[DataFrame, Model]:
-        return self.model.attach(frame, name)
+    def attach(self, frame: DataFrame, rows: Rows, name: str) -> tuple[DataFrame, Model]:
+        return self.model.attach(frame, rows, name)
 
     def importance(self) -> dict[str, float]:
         return self.model.importance()

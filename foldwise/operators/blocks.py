@@ -8,6 +8,7 @@ over its own blocks, and Spark shuffles and merges those partial sums by key.
 from __future__ import annotations
 
 import gc
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
@@ -31,6 +32,8 @@ COLLECT_BYTES = 16 * 2**20
 # The most partial sums of one key that a task merges before a further level is added.
 FAN_IN = 512
 
+_KEYED = "key bigint, value binary"
+
 
 def passes_of(sizes: Sequence[int]) -> Iterator[range]:
     """Split keys with sums of the given sizes into runs that each fit into a task."""
@@ -100,12 +103,13 @@ class BlockTable:
         partials = self._blocks.mapInArrow(partial_sums, _KEYED)
         if self.partitions <= FAN_IN and self.partitions * size <= COLLECT_BYTES:
             return {key: finish(key, total) for key, total in _merge(partials.collect()).items()}
-        tasks = self.partitions
-        while tasks > FAN_IN:
-            tasks = -(-tasks // FAN_IN)
-            neighbours = partials.withColumn("group", F.spark_partition_id() % tasks).repartition(tasks, "group")
-            partials = neighbours.drop("group").mapInArrow(_merged_partials, _KEYED)
-        results = partials.repartition(min(self.partitions, FAN_IN), "key").mapInArrow(finished, _KEYED)
+        tasks = min(self.partitions, partials.sparkSession.sparkContext.defaultParallelism)
+        sums_per_key = self.partitions
+        while sums_per_key > FAN_IN:
+            sums_per_key = math.ceil(sums_per_key / FAN_IN)
+            grouped = partials.withColumn("group", F.spark_partition_id() % sums_per_key)
+            partials = grouped.repartition(tasks, "key", "group").drop("group").mapInArrow(_merged_partials, _KEYED)
+        results = partials.repartition(tasks, "key").mapInArrow(finished, _KEYED)
         return {key: pickle.loads(value) for key, value in results.collect()}
 
     def release(self) -> None:
@@ -118,9 +122,6 @@ class BlockTable:
         self.release()
 
 
-_KEYED = "key bigint, value binary"
-
-
 @cache
 def _keep_imports() -> None:
     """Exempt what a worker has loaded so far from the garbage collection that follows every task.

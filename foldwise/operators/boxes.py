@@ -51,7 +51,8 @@ class Box:
         """Fit every box to the lowest and highest corner of the points in its leaves."""
         for half in self.halves:
             half.shrink_to(corners)
-            self.low, self.high = np.minimum(self.low, half.low), np.maximum(self.high, half.high)
+            self.low = np.minimum(self.low, half.low)
+            self.high = np.maximum(self.high, half.high)
         if self.leaf in corners:
             self.low, self.high = corners[self.leaf]
 

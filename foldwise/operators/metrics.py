@@ -45,7 +45,8 @@ _CUT = double(CLASS_THRESHOLD)
 
 
 def _class_counts(label: str, score: str) -> list[Column]:
-    scored, positive = f"{quoted(score)} IS NOT NULL", f"{quoted(label)} = 1"
+    scored = f"{quoted(score)} IS NOT NULL"
+    positive = f"{quoted(label)} = 1"
     return [
         F.expr(f"count_if({scored} AND {positive}) AS positives"),
         F.expr(f"count_if({scored} AND NOT {positive}) AS negatives"),
@@ -159,7 +160,8 @@ def roc_curve(frame: DataFrame, by: Sequence[str], label: str, score: str) -> Da
 
 def confusion_counts(frame: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
     """``tp``, ``fp``, ``fn``, ``tn`` and ``n_unscored``. It works on streams too."""
-    predicted, positive = f"{quoted(score)} >= {_CUT}", f"{quoted(label)} = 1"
+    predicted = f"{quoted(score)} >= {_CUT}"
+    positive = f"{quoted(label)} = 1"
     return frame.groupBy(*by).agg(
         F.expr(f"count_if({predicted} AND {positive}) AS tp"),
         F.expr(f"count_if({predicted} AND NOT {positive}) AS fp"),
@@ -180,7 +182,9 @@ def with_accuracy_tests(counts: DataFrame, confidence: float = 0.95) -> DataFram
     ``accuracy_p`` asks whether the model beats always naming the larger class, and ``mcnemar_p``
     whether its two kinds of error are equally common.
     """
-    right, wrong, tail = F.expr("tp + tn"), F.expr("fp + fn"), F.lit((1 - confidence) / 2)
+    right = F.expr("tp + tn")
+    wrong = F.expr("fp + fn")
+    tail = F.lit((1 - confidence) / 2)
     no_information = F.expr(f"try_divide(greatest(tp + fn, fp + tn), {_ROWS})")
     mcnemar = F.expr("try_divide(pow(abs(fp - fn) - 1, 2), fp + fn)")
     low = as_column(distributions.beta_quantile, tail, right, wrong + 1)

@@ -68,7 +68,9 @@ class Moments:
     def from_products(cls, sums: Sequence[float], origin: np.ndarray) -> Moments:
         """Read one value of the ``products`` column of ``cross_products``."""
         products = np.reshape(sums, (len(origin) + 1, -1))
-        n, sums, squares = products[0, 0], products[0, 1:], products[1:, 1:]
+        n = products[0, 0]
+        sums = products[0, 1:]
+        squares = products[1:, 1:]
         scatter = squares - np.outer(sums, sums) / n
         varies = np.diag(scatter) > RELATIVE_TOLERANCE * np.diag(squares)
         return cls(n, origin + sums / n, scatter * np.outer(varies, varies))

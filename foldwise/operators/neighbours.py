@@ -180,7 +180,8 @@ def _measure_regions(points: DataFrame, space: Box) -> DataFrame:
 
 def _meet(queries: DataFrame, points: DataFrame, search: _Search) -> DataFrame:
     """Add what each query row finds in the shard it names, and tighten its ``_radius``."""
-    cell, group = ["_region", "_shard"], ["_region", "_shard", "_copy"]
+    cell = ["_region", "_shard"]
+    group = ["_region", "_shard", "_copy"]
     spark = queries.sparkSession
     demand = collect_small(queries.groupBy(cell).count(), "shards", 2 * MAX_REGIONS * _PROBES_PER_REGION)
     needed = [(region, shard, math.ceil(count / GROUP_QUERIES)) for region, shard, count in demand]
@@ -190,7 +191,8 @@ def _meet(queries: DataFrame, points: DataFrame, search: _Search) -> DataFrame:
         copies = F.broadcast(summary_table(spark, needed, "_region bigint, _shard int, _needed int"))
         return frame.join(copies, cell).withColumn("_copy", copy).repartition(tasks, *group).groupBy(group)
 
-    asked, payload = queries.columns, points.drop("_place", *cell).columns
+    asked = queries.columns
+    payload = points.drop("_place", *cell).columns
     found = F.array(F.struct(F.lit(0.0).alias("distance"), *payload)).alias("_found")
     schema = StructType([*queries.schema, *points.select(found).schema]).toNullable()
 
@@ -231,7 +233,9 @@ class _Search:
             bound = radius[start : start + _QUERY_BATCH]
             owners, found, distances = self._scan(queries[start : start + _QUERY_BATCH], points, space, members, bound)
             order = np.lexsort((distances, owners))
-            owners, found, distances = owners[order], found[order], distances[order]
+            owners = owners[order]
+            found = found[order]
+            distances = distances[order]
             passed = np.cumsum(copies[found])
             enough = passed - (passed - copies[found])[np.searchsorted(owners, owners)] >= self.k
             np.minimum.at(bound, owners[enough], distances[enough])

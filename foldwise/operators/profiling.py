@@ -26,6 +26,11 @@ def _kind(data_type: DataType) -> str:
     return "double" if isinstance(data_type, NumericType) else "text"
 
 
+def fingerprint(frame: DataFrame) -> tuple[int, int]:
+    """The row count and a checksum that ignores row order, to tell whether stored results are still current."""
+    return tuple(frame.selectExpr("count(*)", "ifnull(bit_xor(xxhash64(*)), 0)").first())
+
+
 def profile_columns(frame: DataFrame) -> DataFrame:
     """One row per column: gaps, exact distinct count and, for numbers, range, mean and deviation."""
     kinds = [_kind(field.dataType) for field in frame.schema]

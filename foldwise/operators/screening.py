@@ -87,7 +87,8 @@ def screen_variation(
 def linear_dependencies(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Each column that, on complete rows, is a combination without constant of earlier ones, and those."""
     gram = moments(frame, columns).gram
-    kept, lengths = independent_columns(gram), np.sqrt(np.diag(gram))
+    kept = independent_columns(gram)
+    lengths = np.sqrt(np.diag(gram))
     found = {}
     for position in sorted(set(range(len(columns))) - set(kept)):
         coefficients = solve(gram, [earlier for earlier in kept if earlier < position], gram[position])
@@ -114,7 +115,8 @@ def analysis_of_variance(frame: DataFrame, label: str, columns: Sequence[str], f
         .withColumn("left_out", F.expr(f"explode(sequence(0, {folds}))"))
         .where(F.col("left_out") != F.col(fold))
     )
-    test, own_class = Window.partitionBy("feature", "left_out"), Window.partitionBy("feature", "left_out", label)
+    test = Window.partitionBy("feature", "left_out")
+    own_class = Window.partitionBy("feature", "left_out", label)
     total, n = F.sum(F.expr("n * mean")), F.sum("n")
     sums = (
         per_fold.withColumn("grand_mean", F.try_divide(total.over(test), n.over(test)))

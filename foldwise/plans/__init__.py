@@ -4,3 +4,25 @@ Each job takes a session and the folder of the tables and returns its main resul
 tables, reports or models also takes ``out_dir``; without it, it uses a new folder in the session's
 shared folder. ``sql/`` states many results once more in plain SQL, and the tests compare the two.
 """
+
+# The modules that hold jobs, in the order in which a project meets them.
+JOB_MODULES = (
+    "ingestion",
+    "cleaning",
+    "profiling",
+    "imputation",
+    "transforms",
+    "features",
+    "resampling",
+    "fitting",
+    "holdout",
+    "tuning",
+    "selection",
+    "evaluation",
+    "blending",
+    "submissions",
+    "stacks",
+    "ensembles",
+    "runs",
+    "streams",
+)

@@ -41,7 +41,8 @@ def blend_scores(spark: SparkSession, data_dir: str, weights: Mapping[str, float
 def stack_linear(spark: SparkSession, data_dir: str, members: Sequence[str] = MEMBERS) -> DataFrame:
     """Fit a logistic meta-model on the members' probabilities, and report what each contributes."""
     with TrainingData(materialize(_cases(spark, data_dir, members)), KEY, LABEL, members) as data:
-        stack, n_cases = Logistic().fit(data), data.stats[members[0]].n
+        stack = Logistic().fit(data)
+        n_cases = data.stats[members[0]].n
     shares = member_shares(stack)
     rows = ((*term.values(), shares.get(term["term"]), n_cases) for term in stack.coefficient_report())
     schema = "term string, coefficient double, std_error double, contribution double, n_cases bigint"
@@ -90,7 +91,8 @@ def recombine_nested(spark: SparkSession, data_dir: str, members: Sequence[str]
         if not others:
             continue
         learned = sum(others[1:], others[0])
-        weights, learned_risks = learned.best_blend().vector, [round(risk, 14) for risk in learned.member_risks()]
+        weights = learned.best_blend().vector
+        learned_risks = [round(risk, 14) for risk in learned.member_risks()]
         best = members[learned_risks.index(min(learned_risks))]
         rows += (
             (repeat_no, fold_no, member, weight, own.n_cases, risk, own.risk(weights), member == best)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.randomness import DEFAULT_SEED
 from foldwise.functions.text import fill_blank
 from foldwise.operators.encoding import LEVEL_SCHEMA, Levels, coded_levels
+from foldwise.operators.profiling import fingerprint
 from foldwise.operators.screening import screen_variation
 from foldwise.plans import passengers
 from foldwise.plans.passengers import KEY, LABEL, MEASURES, POOLED_KEY, pooled
@@ -46,12 +47,13 @@ def features_without(*dropped: str) -> tuple[str, ...]:
 
 @dataclass(frozen=True)
 class Preparation:
-    """What is fitted besides the level table."""
+    """What is fitted besides the level table, and from what."""
 
     scaling: Chain
     imputer: NormalModel
     seed: int
     blank_port: str | None
+    data_version: tuple
 
 
 def prepare_features(
@@ -82,12 +84,12 @@ def prepare_features(
         screened = screen_variation(both, MEASURES).select("feature", "freq_ratio", "percent_unique", "near_zero")
         out.write_report("variation", (row.asDict() for row in collect_small(screened, "columns")))
 
-    (categorised, levels), scaling, *_ = concurrently(
-        spark, [fit_levels, fit_scaling, report_variation, lambda: check_rows(both)]
+    (categorised, levels), scaling, version, *_ = concurrently(
+        spark, [fit_levels, fit_scaling, lambda: fingerprint(both), report_variation, lambda: check_rows(both)]
     )
     coded = materialize(_coded(categorised, levels, scaling))
     imputer = NormalModel.fit_bootstrap(coded, POOLED_KEY, _IMPUTER_NUMBERS, ["embarked_code"], seed)
-    preparation = Preparation(scaling, imputer, seed, blank_port)
+    preparation = Preparation(scaling, imputer, seed, blank_port, version)
     prepared = out.write_table("prepared", _completed(coded, preparation), ["is_train"])
     out.save("preparation", preparation)
     return prepared
@@ -96,7 +98,8 @@ def prepare_features(
 def prepare_new_rows(frame: DataFrame, out_dir: str) -> DataFrame:
     """Prepare further unlabelled passengers with what ``prepare_features`` kept. Unseen levels get no code."""
     out = OutputFolder(frame.sparkSession, out_dir)
-    preparation, levels = out.load("preparation"), Levels.of(out.read_table("levels", LEVEL_SCHEMA))
+    preparation = out.load("preparation")
+    levels = Levels.of(out.read_table("levels", LEVEL_SCHEMA))
     marked = frame.withColumns({"is_train": F.lit(False), LABEL: F.lit(None).cast("int")})
     return _completed(_coded(_categorised(marked, preparation.blank_port), levels, preparation.scaling), preparation)
 
@@ -104,10 +107,11 @@ def prepare_new_rows(frame: DataFrame, out_dir: str) -> DataFrame:
 def prepared_tables(
     data_dir: str, out: OutputFolder, seed: int = DEFAULT_SEED, blank_port: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The prepared training and test rows of a job. Those that an earlier attempt left are used again."""
+    """The prepared training and test rows of a job. Those of an earlier attempt are used if still current."""
     folder = out.folder("features")
     kept = folder.load_if_saved("preparation")
-    if kept is None or (kept.seed, kept.blank_port) != (seed, blank_port) or not folder.has_table("prepared"):
+    is_usable = kept is not None and (kept.seed, kept.blank_port) == (seed, blank_port) and folder.has_table("prepared")
+    if not is_usable or kept.data_version != fingerprint(pooled(out.spark, data_dir)):
         prepare_features(out.spark, data_dir, folder.root, seed, blank_port)
     types = ", ".join(f"{feature} {'double' if feature.endswith('_z') else 'int'}" for feature in FEATURES)
     prepared = folder.read_table("prepared", f"is_train boolean, {KEY} bigint, {LABEL} int, {types}")

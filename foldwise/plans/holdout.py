@@ -146,7 +146,8 @@ def shuffled_feature_importance(
 
 def fit_neural_net(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Score with two tuned networks, one on standardised features and one on their principal components."""
-    rows, folds = _passengers(spark, data_dir, seed), Folds(("tuning_fold",), 3)
+    rows = _passengers(spark, data_dir, seed)
+    folds = Folds(("tuning_fold",), 3)
     projection = fit_pca(rows.where(_IS_FITTED), BASIC_FEATURES)
     rows = projection.transform(rows)
     inputs = {"probability": BASIC_FEATURES, "pca_probability": tuple(projection.outputs)}
@@ -167,7 +168,8 @@ def custom_learner(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Let the caller's learner tune itself, once with equal row weights and once favouring survivors."""
-    rows, folds = _passengers(spark, data_dir, seed), Folds(("tuning_fold",), 5)
+    rows = _passengers(spark, data_dir, seed)
+    folds = Folds(("tuning_fold",), 5)
     member = SelfTuning(learner=learner, candidates=grid and tuple(grid), folds=folds, metric=metric)
     fitted = with_folds(rows.where(_IS_FITTED), KEY, LABEL, folds.sizes, seed)
     fitted = fitted.withColumn("weight", F.when(F.col(LABEL) == 1, positive_weight).otherwise(1.0))
@@ -184,8 +186,10 @@ def fit_regression(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Predict fares with a tuned regression forest in which all rows of a ticket together weigh 1."""
-    out, folds = OutputFolder.for_job(spark, "fit_regression", out_dir), Folds(("tuning_fold",), 5)
-    categories, features = ["sex", "embarked"], ["pclass", "sex_code", "age", "sibsp", "parch", "embarked_code"]
+    out = OutputFolder.for_job(spark, "fit_regression", out_dir)
+    folds = Folds(("tuning_fold",), 5)
+    categories = ["sex", "embarked"]
+    features = ["pclass", "sex_code", "age", "sibsp", "parch", "embarked_code"]
     rows = _with_roles(labelled(spark, data_dir).dropna(subset=["fare"]), unlabelled(spark, data_dir), None, seed)
     fitted = rows.where(_IS_FITTED).withColumn("ticket", blank_to_null(F.col("ticket")))
 

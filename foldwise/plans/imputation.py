@@ -43,7 +43,8 @@ def impute_em_draws(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 
 def impute_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a missing age from fare and three other columns, and a missing fare likewise from age."""
-    both, others = pooled(spark, data_dir), ["pclass", "female", "parch"]
+    both = pooled(spark, data_dir)
+    others = ["pclass", "female", "parch"]
     fill = fit_regression_fill(both, {"age": [*others, "fare"], "fare": [*others, "age"]})
     filled = fill.transform(both.withColumn("gaps_before", gap_count(MEASURES)))
     return filled.select(*POOLED_KEY, *MEASURES, (gap_count(MEASURES) < F.col("gaps_before")).alias("filled"))
@@ -59,4 +60,5 @@ def impute_bagged(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     """Fill age and fare with bagged regression trees that are fitted on the training table."""
     fill = fit_bagged_fill(labelled(spark, data_dir), KEY, BASIC_FEATURES, MEASURES, seed=seed)
     both = pooled(spark, data_dir).select(*POOLED_KEY, *BASIC_FEATURES, gap_count(MEASURES).alias("filled"))
-    return fill.with_predictions(spread(both, KEY)).select(*POOLED_KEY, *MEASURES, "age_fit", "fare_fit", "filled")
+    unfitted = both.withColumns({f"{column}_fit": F.lit(None).cast("double") for column in MEASURES})
+    return fill.with_predictions(spread(unfitted, KEY)).select(*POOLED_KEY, *MEASURES, "age_fit", "fare_fit", "filled")

@@ -85,7 +85,8 @@ def feature_screening_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "family_size": passengers.family_size(),
         "large_family": indicator(passengers.family_size() > passengers.SMALL_FAMILY_LIMIT),
     }
-    train, features = labelled(spark, data_dir).withColumns(derived), [*BASIC_FEATURES, *derived]
+    train = labelled(spark, data_dir).withColumns(derived)
+    features = [*BASIC_FEATURES, *derived]
     aucs, variation, dependencies = concurrently(
         spark,
         [

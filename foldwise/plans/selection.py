@@ -66,7 +66,8 @@ def select_by_filter(
 ) -> DataFrame:
     """Keep the features that differ between the classes, and cross-validate a tuned tree on them."""
     derived = {"name_length": F.length("name"), "no_ticket": 1 - indicator(F.col("ticket") != "")}
-    train, features = labelled(spark, data_dir).withColumns(derived), [*BASIC_FEATURES, *derived]
+    train = labelled(spark, data_dir).withColumns(derived)
+    features = [*BASIC_FEATURES, *derived]
     tree = SelfTuning(learner=DepthTree(), folds=INNER_FOLDS, metric="accuracy")
     with _folded_data(train, features, seed, OUTER_FOLDS, INNER_FOLDS) as data:
         found = filter_features(data, tree, OUTER_FOLDS)
@@ -115,7 +116,9 @@ def select_genetic(
 
     It lists every generation's subsets from the fittest down; ``chosen`` marks the final one.
     """
-    out, outer, population = OutputFolder.for_job(spark, "select_genetic", out_dir), Folds(("outer_fold",), 2), 50
+    out = OutputFolder.for_job(spark, "select_genetic", out_dir)
+    outer = Folds(("outer_fold",), 2)
+    population = 50
     with _folded_data(prepared_tables(data_dir, out, seed)[0], FEATURES, seed, outer, INNER_FOLDS) as data:
         judge = SubsetJudge(data, INNER_FOLDS, depth=4)
         searches = evolve(judge, outer, generations, population)
@@ -123,7 +126,8 @@ def select_genetic(
     final, rows = searches.final, []
     for part, visits in searches.visits.items():
         for no, visit in enumerate(visits):
-            features, (inner, on_fold) = ",".join(judge.names(visit.subset)), visit.fitness
+            features = ",".join(judge.names(visit.subset))
+            (inner, on_fold) = visit.fitness
             on_fold = None if part == WHOLE_TABLE else on_fold
             rows.append((part.fold_no, visit.step_no, no % population + 1, features, inner, on_fold, visit is final))
     return summary_table(
@@ -139,7 +143,8 @@ def select_shadow_features(
 ) -> DataFrame:
     """Confirm or reject each feature against shuffled copies, with the id's last digit as a control."""
     train = labelled(spark, data_dir).withColumn("id_digit", F.abs(F.col(KEY) % 10))
-    filled, features = fit_median_fill(train, MEASURES).transform(train), [*BASIC_FEATURES, "id_digit"]
+    filled = fit_median_fill(train, MEASURES).transform(train)
+    features = [*BASIC_FEATURES, "id_digit"]
     with TrainingData(filled, KEY, LABEL, features, seed=seed) as data:
         (verdicts,) = judge_against_shadows(data, [(ShadowTest(trees=10), features, ALL_ROWS)])
         model = RandomForest(features=not_rejected(verdicts), trees=50).fit(data)

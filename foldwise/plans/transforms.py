@@ -43,7 +43,8 @@ def drop_uninformative_columns(spark: SparkSession, data_dir: str, out_dir: str
 
 def range_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale age and fare to their training range, and rebase the relative counts to start at 1."""
-    train, counts = labelled(spark, data_dir), ["sibsp", "parch"]
+    train = labelled(spark, data_dir)
+    counts = ["sibsp", "parch"]
     scaled = fit_range_scaler(train, MEASURES).transform(pooled(spark, data_dir))
     rebased = fit_rebase(train, counts).transform(scaled)
     return rebased.selectExpr(
@@ -83,7 +84,7 @@ def preprocess_chain(
     A column that a step drops comes back as nulls, so that the result always has the same columns.
     """
     chain = fit_chain(labelled(spark, data_dir), KEY, NUMBERS, steps, LABEL)
-    if "neighbour_fill" not in steps:
+    if chain.is_portable:
         OutputFolder.for_job(spark, "preprocess_chain", out_dir).save("chain", chain)
     results = (f"double({c if c in chain.outputs else 'NULL'}) AS {c}" for c in dict.fromkeys(NUMBERS + chain.outputs))
     return chain.transform(pooled(spark, data_dir)).selectExpr(*POOLED_KEY, *results, "sex")

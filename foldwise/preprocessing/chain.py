@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from foldwise.operators.moments import column_stats
 from foldwise.operators.screening import screen_variation
 from foldwise.preprocessing.components import Projection, fit_ica, fit_pca
-from foldwise.preprocessing.imputation import fit_bagged_fill, fit_median_fill, fit_neighbour_fill
+from foldwise.preprocessing.imputation import NeighbourFill, fit_bagged_fill, fit_median_fill, fit_neighbour_fill
 from foldwise.preprocessing.power import fit_power_transform
 from foldwise.preprocessing.scaling import SpatialSign, fit_range_scaler, fit_rebase, fit_standard_scaler
 from foldwise.runtime import collect_small
@@ -62,6 +62,11 @@ class Chain:
             frame = step.transform(frame)
         return frame
 
+    @property
+    def is_portable(self) -> bool:
+        """Whether it can be saved. Filling from neighbours needs the donors' table."""
+        return not any(isinstance(step, NeighbourFill) for step in self.steps)
+
     def followed_by(self, step: Transform) -> Chain:
         """A projection's components take the place of the columns they were made from."""
         if isinstance(step, Projection):

@@ -124,7 +124,8 @@ def fit_ica(frame: DataFrame, columns: Sequence[str], count: int = 3) -> Project
     nudges = []
     for first, second in permutations(range(count), 2):
         nudges.append(np.zeros((count, count)))
-        nudges[-1][first, second], nudges[-1][second, first] = 0.02, -0.02
+        nudges[-1][first, second] = 0.02
+        nudges[-1][second, first] = -0.02
     with BlockTable.pack(spread(white), {"scores": whitening.outputs}) as table:
         n = table.add_up(lambda block: [(0, [block["scores"].shape[1]])], 8)[0][0]
         # The scores have sample variance 1; the contrast assumes population variance 1.

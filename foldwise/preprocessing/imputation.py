@@ -57,7 +57,8 @@ def fit_regression_fill(frame: DataFrame, predictors: Mapping[str, Sequence[str]
     columns = list(dict.fromkeys([*predictors, *(column for own in predictors.values() for column in own)]))
     summary, formulas = moments(frame, columns), {}
     for target, own in predictors.items() if summary.n else ():
-        places, place = [columns.index(column) for column in own], columns.index(target)
+        places = [columns.index(column) for column in own]
+        place = columns.index(target)
         scatter = summary.scatter[np.ix_(places, places)]
         slopes = solve(scatter, independent_columns(scatter), summary.scatter[place, places])
         intercept = summary.mean[place] - slopes @ summary.mean[places]
@@ -90,8 +91,9 @@ def fit_bagged_fill(
     learner: Learner = BaggedTrees(depth=8, min_leaf=10),
     seed: int = DEFAULT_SEED,
 ) -> BaggedFill:
-    """Fit one model per target on the rows where it is observed."""
+    """Fit one model per target on the rows where it is observed. A target without values keeps its gaps."""
     median_of = fit_median_fill(frame, columns).values
+    targets = [target for target in targets if target in median_of]
 
     def fit(target: str) -> Model:
         others = [column for column in columns if column != target]

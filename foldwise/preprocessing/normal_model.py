@@ -98,7 +98,8 @@ class NormalModel:
         The changes can read ``_completed``: all variables with their gaps filled, and then their deviations.
         """
         ship_package(frame.sparkSession)
-        size, noisy = len(self.mean), [self.numbers.index(column) for column in noise]
+        size = len(self.mean)
+        noisy = [self.numbers.index(column) for column in noise]
 
         @F.arrow_udf("array<double>")
         def complete(*arrays: pa.Array) -> pa.Array:
@@ -112,7 +113,8 @@ class NormalModel:
         return filled.unionByName(frame.where(~has_gap))
 
     def _complete(self, values: np.ndarray, noisy: Sequence[int], noise: np.ndarray) -> np.ndarray:
-        deviations, all_noise = np.zeros_like(values), np.zeros_like(values)
+        deviations = np.zeros_like(values)
+        all_noise = np.zeros_like(values)
         all_noise[:, noisy] = noise
         patterns = np.packbits(np.isnan(values), axis=1)
         order = np.lexsort(patterns.T)
@@ -150,7 +152,8 @@ def _draw_level(levels: Sequence, indicators: Sequence[str], draw: Column) -> Co
 
 def _conditional(covariance: np.ndarray, missing: np.ndarray, observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The slopes of the missing variables on the observed ones, and their remaining covariance."""
-    known, shared = covariance[np.ix_(observed, observed)], covariance[np.ix_(missing, observed)]
+    known = covariance[np.ix_(observed, observed)]
+    shared = covariance[np.ix_(missing, observed)]
     units = np.sqrt(np.where(np.diag(known) > 0, np.diag(known), 1))
     inverse = np.linalg.pinv(known / np.outer(units, units), RELATIVE_TOLERANCE, hermitian=True)
     slopes = shared @ (inverse / np.outer(units, units))
@@ -174,7 +177,8 @@ def _expected_products(
     expected = np.zeros((len(mean) + 1,) * 2)
     for gaps, sums in patterns:
         products = np.reshape(sums, expected.shape)
-        missing, observed = np.flatnonzero(gaps), np.flatnonzero(~gaps)
+        missing = np.flatnonzero(gaps)
+        observed = np.flatnonzero(~gaps)
         slopes, residual = _conditional(covariance, missing, observed)
         completion = np.eye(len(expected))
         completion[missing + 1, 0] = mean[missing] - slopes @ mean[observed]
@@ -190,7 +194,8 @@ def _maximise(expect: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int)
         products = expect(mean, covariance)
         if products[0, 0] == 0:
             break
-        new_mean, squares = products[0, 1:] / products[0, 0], products[1:, 1:] / products[0, 0]
+        new_mean = products[0, 1:] / products[0, 0]
+        squares = products[1:, 1:] / products[0, 0]
         new_covariance = squares - np.outer(new_mean, new_mean)
         varies = np.diag(new_covariance) > RELATIVE_TOLERANCE * np.diag(squares)
         new_covariance *= np.outer(varies, varies)

@@ -136,7 +136,8 @@ def evolve(
     mutation: float = 0.1,
 ) -> Searches:
     """Breed subsets from parents drawn by rank. A generation's fittest, marked accepted, lives on."""
-    n_features, rngs = len(judge.data.features), _generators(judge, outer)
+    n_features = len(judge.data.features)
+    rngs = _generators(judge, outer)
 
     def child(ranked: Sequence[Subset], rng: np.random.Generator) -> Subset:
         chances = np.arange(len(ranked), 0, -1)

@@ -34,7 +34,10 @@ class SubsetJudge:
     """Measures and remembers the fitness of subsets within the training rows of outer resamples."""
 
     def __init__(self, data: TrainingData, inner: Folds, depth: int = 3, min_leaf: float = 7):
-        self.data, self.inner, self.depth, self.min_leaf = data, inner, depth, min_leaf
+        self.data = data
+        self.inner = inner
+        self.depth = depth
+        self.min_leaf = min_leaf
         self.known: dict[tuple[Resample, Subset], Fitness] = {}
 
     def names(self, subset: Subset) -> list[str]:
@@ -88,7 +91,8 @@ def subset_accuracies(
         for (node, subsets), options in zip(nodes, found):
             allowed = questions[node.question][1]
             if not node.path:
-                changes[node.question][:, 0], sizes[node.question] = options.right, options.held_out
+                changes[node.question][:, 0] = options.right
+                sizes[node.question] = options.held_out
             gains = np.where(allowed[np.ix_(subsets, node.features)], options.gains, 0)
             choices = np.where(gains.max(axis=1) > 0, gains.argmax(axis=1), -1)
             for choice in np.unique(choices[choices >= 0]):
@@ -133,7 +137,8 @@ def _histograms(
     def reaching(path: Path) -> np.ndarray:
         if not path:
             return np.arange(len(weights))
-        rows, (feature, cut, above) = reaching(path[:-1]), path[-1]
+        rows = reaching(path[:-1])
+        (feature, cut, above) = path[-1]
         return rows[(codes[feature].take(rows) > cut) == above]
 
     for node in nodes:

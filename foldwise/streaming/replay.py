@@ -25,7 +25,8 @@ def table_stream(data_dir: str, name: str, out: OutputFolder, batches: int = DEF
     if not files.is_folder(spark, folder):
         if not out.has_table("arrivals"):
             out.write_table("arrivals", table.repartition(batches * max(table.rdd.getNumPartitions(), 1)))
-        folder, table = out.path("arrivals"), out.read_table("arrivals", SCHEMAS[name])
+        folder = out.path("arrivals")
+        table = out.read_table("arrivals", SCHEMAS[name])
     per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(folder)
 

@@ -30,7 +30,8 @@ def risk(cases: pd.DataFrame, weights: np.ndarray) -> float:
 
 
 def test_logistic_stack(spark, any_tables):
-    found, cases = blending.stack_linear(spark, any_tables.folder).toPandas(), cases_of(any_tables)
+    found = blending.stack_linear(spark, any_tables.folder).toPandas()
+    cases = cases_of(any_tables)
     coefficients, errors = logistic_regression(with_constant(cases[MEMBERS]), cases.survived)
     assert list(found.term) == ["intercept", *MEMBERS] and (found.n_cases == len(cases)).all()
     shares = [np.nan, *coefficients[1:] / coefficients[1:].sum()]
@@ -38,7 +39,8 @@ def test_logistic_stack(spark, any_tables):
 
 
 def test_least_squares_weights(spark, any_tables):
-    found, cases = blending.recombine_nnls(spark, any_tables.folder).toPandas().set_index("model"), cases_of(any_tables)
+    found = blending.recombine_nnls(spark, any_tables.folder).toPandas().set_index("model")
+    cases = cases_of(any_tables)
     raw = least_squares_weights(cases)
     assert_close(found.loc[MEMBERS, ["raw_weight", "weight"]].T, [raw, raw / raw.sum()])
     assert ((found.raw_weight[MEMBERS] == 0) == (raw == 0)).all()
@@ -46,10 +48,12 @@ def test_least_squares_weights(spark, any_tables):
 
 
 def test_weights_learned_without_each_fold(spark, any_tables):
-    found, cases = blending.recombine_nested(spark, any_tables.folder).toPandas(), cases_of(any_tables)
+    found = blending.recombine_nested(spark, any_tables.folder).toPandas()
+    cases = cases_of(any_tables)
     assert len(found) == 6 * cases.groupby(["repeat_no", "fold_no"]).ngroups
     for (repeat_no, fold_no), rows in found.groupby(["repeat_no", "fold_no"]):
-        repeat, rows = cases[cases.repeat_no == repeat_no], rows.set_index("model").loc[MEMBERS]
+        repeat = cases[cases.repeat_no == repeat_no]
+        rows = rows.set_index("model").loc[MEMBERS]
         own, others = repeat[repeat.fold_no == fold_no], repeat[repeat.fold_no != fold_no]
         weights = least_squares_weights(others)
         weights /= weights.sum()
@@ -60,8 +64,10 @@ def test_weights_learned_without_each_fold(spark, any_tables):
 
 
 def test_likelihood_weights_cannot_be_improved(spark, any_tables):
-    found, cases = blending.recombine_loglik(spark, any_tables.folder).toPandas(), cases_of(any_tables)
-    terms, y = logit(cases[MEMBERS].clip(0.001, 0.999).to_numpy()), cases.survived.to_numpy()
+    found = blending.recombine_loglik(spark, any_tables.folder).toPandas()
+    cases = cases_of(any_tables)
+    terms = logit(cases[MEMBERS].clip(0.001, 0.999).to_numpy())
+    y = cases.survived.to_numpy()
     assert_close([found.convex_weight.sum(), *found.weight], [1, *found.raw_weight / found.raw_weight.sum()])
     for kind in ("raw", "convex"):
         weights = found[f"{kind}_weight"].to_numpy()
@@ -72,7 +78,8 @@ def test_likelihood_weights_cannot_be_improved(spark, any_tables):
 
 
 def test_auc_weights_beat_every_blend_in_quarters(spark, any_tables):
-    found, cases = blending.recombine_auc(spark, any_tables.folder).toPandas(), cases_of(any_tables)
+    found = blending.recombine_auc(spark, any_tables.folder).toPandas()
+    cases = cases_of(any_tables)
     assert found.weight.min() >= 0
     assert_close(found.weight.sum(), 1)
     assert_close(found.member_auc, [auc(cases.survived, cases[member]) for member in MEMBERS])

@@ -125,7 +125,8 @@ def test_pruned_tree(spark, any_tables):
         feature, _, n, positives = nodes[node_no]
         options = [(1000 * min(positives, n - positives) + leaf_price, {node_no: (None, None, n, positives)})]
         if feature:
-            (left_cost, left), (right_cost, right) = pruned(2 * node_no), pruned(2 * node_no + 1)
+            (left_cost, left) = pruned(2 * node_no)
+            (right_cost, right) = pruned(2 * node_no + 1)
             options.append((left_cost + right_cost, {node_no: nodes[node_no]} | left | right))
         return min(options, key=lambda option: option[0])
 

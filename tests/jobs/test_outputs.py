@@ -13,7 +13,8 @@ from tests.support import assert_close, assert_same_rows, read_csv_folder
 def test_ingestion_stores_each_line_once_however_often_it_runs(spark, odd_tables, tmp_path):
     for _ in range(2):
         lines = ingestion.ingest_manifest_csv(spark, odd_tables.folder, str(tmp_path)).toPandas()
-    accepted, rejected = pd.read_parquet(tmp_path / "passengers"), pd.read_parquet(tmp_path / "quarantine")
+    accepted = pd.read_parquet(tmp_path / "passengers")
+    rejected = pd.read_parquet(tmp_path / "quarantine")
     assert set(lines.status) == {"ok", "bad_shape", "bad_number", "no_id", "bad_label"}
     assert (len(accepted), len(rejected)) == ((lines.status == "ok").sum(), (lines.status != "ok").sum())
     assert set(accepted.layout) == {"train", "test", "Train"}

@@ -34,7 +34,8 @@ def fit_normal(values: np.ndarray):
     mean, covariance = np.nanmean(values, axis=0), np.diag(np.nanvar(values, axis=0))
     for _ in range(40):
         filled, spreads = conditional_normal(values, mean, covariance)
-        mean, covariance = filled.mean(axis=0), np.cov(filled.T, ddof=0) + spreads.mean(axis=0)
+        mean = filled.mean(axis=0)
+        covariance = np.cov(filled.T, ddof=0) + spreads.mean(axis=0)
     return mean, covariance
 
 
@@ -75,7 +76,8 @@ def test_draws_follow_the_conditional_normal_whatever_the_row_order(spark, table
 
 
 def test_regression_fills_rows_that_lack_one_value(spark, any_tables):
-    found, given = by_passenger(imputation.impute_regression(spark, any_tables.folder)), any_tables.pooled
+    found = by_passenger(imputation.impute_regression(spark, any_tables.folder))
+    given = any_tables.pooled
     complete = given.dropna(subset=["age", "fare"])
     for target, other in (("age", "fare"), ("fare", "age")):
         predictors = ["pclass", "female", "parch", other]
@@ -86,7 +88,8 @@ def test_regression_fills_rows_that_lack_one_value(spark, any_tables):
 
 
 def test_bagged_trees_predict_better_than_the_mean(spark, tables):
-    found, given = by_passenger(imputation.impute_bagged(spark, tables.folder)), tables.pooled
+    found = by_passenger(imputation.impute_bagged(spark, tables.folder))
+    given = tables.pooled
     assert (found.filled == given[["age", "fare"]].isna().sum(axis=1)).all()
     for column in ("age", "fare"):
         fit, observed = found[f"{column}_fit"], given.loc[True, column].dropna()
@@ -162,7 +165,8 @@ def test_preparation_refuses_repeated_ids_and_other_labels(spark, odd_tables):
 def test_splits_have_exact_sizes_and_ignore_row_order(spark, tables, reversed_folder, tmp_path):
     result = resampling.stratified_split(spark, tables.folder, str(tmp_path / "out"))
     assert_same_rows(resampling.stratified_split(spark, reversed_folder).toArrow(), result.toArrow())
-    found, train = result.toPandas().set_index("passenger_id").sort_index(), tables.train
+    found = result.toPandas().set_index("passenger_id").sort_index()
+    train = tables.train
     for percent in (75, 80):
         chosen, share = found[f"in_train_{percent}"], percent / 100
         assert (chosen.groupby(train.survived).sum() == -(-train.groupby("survived").size() * percent // 100)).all()
@@ -186,7 +190,8 @@ def test_folds_are_even_and_independent_between_repeats(spark, any_tables):
 def test_bootstrap_samples_have_the_expected_multiplicities(spark, tables, reversed_folder):
     result = resampling.bootstrap_samples(spark, tables.folder)
     assert_same_rows(resampling.bootstrap_samples(spark, reversed_folder).toArrow(), result.toArrow())
-    groups, sizes = result.toPandas().groupby(["sample_no", "survived"]).times, tables.train.survived.value_counts()
+    groups = result.toPandas().groupby(["sample_no", "survived"]).times
+    sizes = tables.train.survived.value_counts()
     assert groups.ngroups == 50 and groups.sum().nunique() > 10
     for (_, label), times in groups:
         n = sizes[label]

@@ -57,7 +57,8 @@ def test_annealing_follows_its_rules(spark, tables, out):
             elif idle % 10 == 0:
                 current = best
         assert SIGNAL & set(best.features.split(","))
-    final, by_step = pd.read_csv(out / "final_subset.csv"), pd.read_csv(out / "outer_accuracy.csv", index_col=0)
+    final = pd.read_csv(out / "final_subset.csv")
+    by_step = pd.read_csv(out / "outer_accuracy.csv", index_col=0)
     assert final.step_no[0] == by_step.mean_outer_accuracy.idxmax()
 
 

@@ -135,7 +135,8 @@ def test_approximate_auc_encloses_the_exact_one(spark, any_tables):
 
 
 def test_approximate_profile_is_within_its_bounds(spark, any_tables):
-    found, train = profiling.approx_profile(spark, any_tables.folder).toPandas(), any_tables.read("passengers_train")
+    found = profiling.approx_profile(spark, any_tables.folder).toPandas()
+    train = any_tables.read("passengers_train")
     assert list(found.column_name) == list(train.columns)
     for row in found.itertuples():
         values = train[row.column_name].dropna()
@@ -167,7 +168,8 @@ def test_feature_screening(spark, any_tables):
     train = train.assign(has_cabin=train.cabin.fillna("") != "", large_family=train.family_size > 4)
     assert len(found) == 9 and found.query("redundant").depends_on.to_dict() == {"family_size": "pclass,sibsp"}
     for feature, row in found.iterrows():
-        rows, counts = train.dropna(subset=feature), train[feature].value_counts().to_numpy()
+        rows = train.dropna(subset=feature)
+        counts = train[feature].value_counts().to_numpy()
         own = auc(rows.survived, rows[feature])
         expected = [max(own, 1 - own), counts[0] / counts[1], 100 * len(counts) / len(train)]
         assert_close(row[["importance", "freq_ratio", "percent_unique"]], expected)

@@ -97,7 +97,8 @@ def write_odd_tables(folder: Path) -> Tables:
         fare = pick([None, 0.0, -4.25, 900.0]) if rng.random() < 0.1 else round(rng.lognormal(4.5 - pclass, 0.4), 2)
         sex = pick(["female"] * 7 + ["male"] * 11 + ["Female", "male "])
         ticket = pick([None, "", "NA", "007", "7", *(f"T{no}" for no in range(40))])
-        cabin, port = pick([None, "", " ", "A1", "a1", "B2 B3", "𠮷9"]), pick([None, "", "s", "C", "Q"] + ["S"] * 6)
+        cabin = pick([None, "", " ", "A1", "a1", "B2 B3", "𠮷9"])
+        port = pick([None, "", "s", "C", "Q"] + ["S"] * 6)
         return pclass, pick(NAMES), sex, age, pick([0, 0, 1, 4]), pick([0, 0, 1, 2]), ticket, fare, cabin, port
 
     # A third of the training rows, and some test rows, are copies of one person. Ids recur across the tables.

@@ -20,7 +20,8 @@ def apply(spark, function, inputs, data_type="string"):
 
 
 def test_the_first_listed_rule_wins_wherever_it_stands(spark):
-    rules, names = {"Mr": "man", "Mrs": "woman", "Don": "man"}, ["A, Mrs. B", "Mrs (Mr)", "Dona", "𠮷Mr", "mr", "", None]
+    rules = {"Mr": "man", "Mrs": "woman", "Don": "man"}
+    names = ["A, Mrs. B", "Mrs (Mr)", "Dona", "𠮷Mr", "mr", "", None]
     assert apply(spark, lambda x: text.apply_rules(x, rules), names) == ["woman", "man", "Dona", "𠮷Mr", "mr", "", None]
     assert apply(spark, lambda x: text.apply_rules(x, rules, "substring"), names) == ["man"] * 4 + ["mr", "", None]
     with pytest.raises(ValueError, match="mode"):

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 
 from foldwise.ensembles.members import cross_fit, on_subsets, with_out_of_fold
@@ -15,6 +16,7 @@ from foldwise.learners.gaussian import LinearDiscriminant, NaiveBayes
 from foldwise.learners.linear.logistic import ElasticNet, Logistic
 from foldwise.learners.linear.quadratic import minimise_quadratic
 from foldwise.learners.mllib import MLlibLearner
+from foldwise.learners.neighbours import NearestNeighbours
 from foldwise.learners.neural import NeuralNet
 from foldwise.learners.trees import boosting, sampling
 from foldwise.learners.trees.boosting import AdaBoost, GainTrees, GradientBoost, LogitBoost, NewtonBoost
@@ -28,6 +30,7 @@ from foldwise.learning.tuning import Search, SelfTuning, tune
 from foldwise.operators import blocks
 from foldwise.selection.subset_trees import subset_accuracies
 from foldwise.sources.outputs import OutputFolder
+from foldwise.stages import ChainStage, LearnerStage
 from tests.support import assert_close, auc, logistic_regression, logit, sigmoid, with_constant
 
 FEATURES = ("a", "b", "c")
@@ -81,7 +84,9 @@ def leaf_sums(leaves: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def test_trees_of_all_depths_are_cut_from_one(data, frame, rows):
     models = fit_all(data, [Fit(DepthTree(depth=depth, min_leaf=40)) for depth in (1, 3)])
-    found, ones, y = predictions(frame, shallow=models[0], deep=models[1]), np.ones(len(rows)), rows.y.to_numpy()
+    found = predictions(frame, shallow=models[0], deep=models[1])
+    ones = np.ones(len(rows))
+    y = rows.y.to_numpy()
     for name, depth in (("shallow", 1), ("deep", 3)):
         leaves = plain_tree(rows[list(FEATURES)].to_numpy(), ones, y, depth, 40)
         assert_close(found[name], leaf_sums(leaves, y) / leaf_sums(leaves, ones))
@@ -201,6 +206,26 @@ def test_an_mllib_estimator_is_tuned_and_scored_like_any_learner(data, frame, ro
     assert_close(predictions(frame, p=model).p, sigmoid(with_constant(rows[list(FEATURES)]) @ coefficients), 1e-3)
 
 
+def test_neighbours_vote_on_a_fold_that_they_are_not_part_of(data, frame, rows):
+    resample = FOLDS.resamples()[0]
+    model = NearestNeighbours(k=9).fit(data, resample.training)
+    found = predictions(frame, p=[Scoring(model, resample.held_out)]).p
+    voters, asked = rows.query("fold != 1"), rows.query("fold == 1")
+    gaps = asked[list(FEATURES)].to_numpy()[:, None] - voters[list(FEATURES)].to_numpy()
+    distances = np.linalg.norm(gaps / voters[list(FEATURES)].std().to_numpy(), axis=-1)
+    near = distances <= np.sort(distances)[:, [8]] + 1e-9
+    assert_close(found.dropna(), near @ voters.y / near.sum(axis=1))
+
+
+def test_a_fitted_pipeline_is_saved_and_loaded_with_mllib(frame, rows, tmp_path):
+    columns = ["a", "gappy"]
+    stages = [ChainStage("id", columns, ["median_fill", "center"]), LearnerStage(Logistic(), "id", "y", columns)]
+    Pipeline(stages=stages).fit(frame).save(str(tmp_path / "model"))
+    found = PipelineModel.load(str(tmp_path / "model")).transform(frame).toPandas().sort_values("id")
+    terms = with_constant(rows[columns].fillna(rows.gappy.median()))
+    assert_close(found.probability, sigmoid(terms @ logistic_regression(terms, rows.y)[0]))
+
+
 @dataclass(frozen=True, kw_only=True)
 class ReadsColumn(Learner):
     """A learner of the caller's own, which takes a column for its prediction."""
@@ -228,7 +253,8 @@ def test_searches_pick_drop_and_settle_as_told(frame):
 
 
 def test_shared_nodes_give_the_accuracies_of_separate_trees(data):
-    resample, subsets = FOLDS.resamples()[1], [("a",), ("c",), ("b", "c"), ("a", "c"), FEATURES]
+    resample = FOLDS.resamples()[1]
+    subsets = [("a",), ("c",), ("b", "c"), ("a", "c"), FEATURES]
     allowed = np.array([[feature in subset for feature in FEATURES] for subset in subsets])
     (found,) = subset_accuracies(data, [(resample, allowed)], depth=3, min_leaf=7)
     trees = [DepthTree(features=subset, depth=depth) for subset in subsets for depth in (1, 2, 3)]
@@ -252,6 +278,19 @@ def test_each_model_of_a_study_has_its_own_features_grid_and_preprocessing(spark
     assert held_out_predictions(folded, ["id"], trained).dropna().count() == 2 * len(rows)
 
 
+def test_a_study_resumes_only_with_the_same_settings_and_rows(spark, frame, tmp_path):
+    study = Study((ModelSpec("depth_tree", 1),), FEATURES, fold_count=2, repeats=1)
+    folded = study.with_folds(frame, "id", "y")
+
+    def seconds(own: Study, source) -> float:
+        return run_study(own, source, "id", "y", OutputFolder(spark, str(tmp_path)))["depth_tree"].seconds
+
+    first = seconds(study, folded)
+    assert seconds(study, folded.repartition(9)) == first
+    with_fewer_rows = seconds(study, folded.where("id > 0"))
+    assert first != with_fewer_rows != seconds(replace(study, metric="kappa"), folded.where("id > 0"))
+
+
 def test_impossible_requests_are_refused(data):
     for learner, rows, message in [
         (RandomForest(features_per_split=4), ALL_ROWS, "4 of 3"),
@@ -273,7 +312,8 @@ def test_learners_are_crossed_with_subsets_or_divided_among_them():
 @pytest.mark.parametrize("count", [0, 1, 31, 32, 10**9])
 def test_cell_draws_have_the_mean_and_variance_of_row_by_row_draws(count):
     rng, counts = np.random.default_rng(0), np.full(50_000, count)
-    bootstrap, subsample = sampling.bootstrap_counts(rng, counts, 2), sampling.subsample_counts(rng, counts, 0.25)
+    bootstrap = sampling.bootstrap_counts(rng, counts, 2)
+    subsample = sampling.subsample_counts(rng, counts, 0.25)
     expected = [count, count, count / 4, count * 3 / 16]
     found = [bootstrap.mean(), bootstrap.var(), subsample.mean(), subsample.var()]
     np.testing.assert_allclose(found, expected, rtol=0.03)

@@ -20,7 +20,8 @@ AWKWARD_TEXT = st.none() | st.text(" ,\"\\\n\r\t#'\0\N{ZERO WIDTH NO-BREAK SPACE
 @given(st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_TEXT), min_size=40, max_size=80))
 @example([("", None), (None, None), ('""', "\r\n"), ("#", "\\"), (" a ", '\\"'), ("a\r", "\r")])
 def test_any_text_survives_a_round_trip(spark, tmp_path_factory, texts):
-    path, schema = str(tmp_path_factory.mktemp("csv") / "table"), "a string, id bigint, b string"
+    path = str(tmp_path_factory.mktemp("csv") / "table")
+    schema = "a string, id bigint, b string"
     rows = [(a, no, b) for no, (a, b) in enumerate(texts)]
     write_csv(summary_table(spark, rows, schema).coalesce(2), path)
     assert sorted(map(tuple, read_csv(spark, path, schema).collect()), key=lambda row: row[1]) == rows
