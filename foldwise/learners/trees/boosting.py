@@ -261,7 +261,9 @@ class AdaBoost(_SteppedBooster):
 class GainTrees(AdaBoost):
     """Pruned gain-ratio trees, boosted by reweighting; one tree alone is the classic single tree.
 
-    The probability is the mean of the trees' class shares, each weighted by its say in the vote.
+    The probability is the mean of the trees' class shares, each weighted by its say in the vote. Pruning
+    by errors merges leaves that differ in risk but not in class, so only the votes use the pruned trees and
+    the shares come from the full ones (Provost and Domingos 2003).
     """
 
     rounds: int = 9
@@ -274,7 +276,12 @@ class GainTrees(AdaBoost):
         return GainRatioRule()
 
     def finish(self, tree: Tree) -> Tree:
-        return super().finish(prune_pessimistically(tree, self.confidence))
+        voter = super().finish(prune_pessimistically(tree, self.confidence))
+        votes = voter.values.copy()
+        for node in np.flatnonzero(tree.is_split & ~voter.is_split):
+            first_child = tree.nodes["left"][node]
+            votes[first_child : first_child + 2] = votes[node]
+        return tree.predicting(votes)
 
     def stages(self, bins: Bins, trees: Sequence[Tree]) -> list[Model]:
         says = [abs(tree.values[0]) for tree in trees]

@@ -153,13 +153,12 @@ class TreeEnsemble(Model):
             total += tree.predict(codes, width)
         if self.gives_log_odds:
             return 1 / (1 + np.exp(-np.clip(self.scale * total, -30, 30)))
-        return np.clip(self.scale * total, *self._range)
+        return np.clip(self.scale * total, 0, 1) if self._averages_shares else self.scale * total
 
     @cached_property
-    def _range(self) -> tuple[float, float]:
-        """A mean of leaves cannot lie outside them, except by rounding."""
-        means = np.concatenate([tree.means for tree in self.trees[: self.count]]).round(12)
-        return means.min(), means.max()
+    def _averages_shares(self) -> bool:
+        """Whether the leaves hold class shares, whose mean can leave 0 to 1 only by rounding."""
+        return all(np.abs(tree.means - 0.5).max() < 0.5 + 1e-6 for tree in self.trees[: self.count])
 
     def importance(self) -> dict[str, float]:
         """The gain of the splits on each feature: in total where trees add up, and per tree in an average."""

@@ -21,10 +21,9 @@ from foldwise.functions.randomness import DEFAULT_SEED, bootstrap_count, row_has
 from foldwise.functions.sql_text import borders_below
 
 MAX_BUCKETS = 1_000_000
-LAST_SCAN_ROWS = 300_000
+LAST_SCAN_ROWS = 100_000
 
-_FIRST_BITS = 12
-_FURTHER_BITS = 10
+_BITS_PER_SCAN = 10
 
 
 def with_splits(
@@ -103,7 +102,7 @@ def _hash_borders(hashed: DataFrame, cuts: Sequence[Sequence[Fraction]]) -> dict
     if not any(cuts):
         return borders
     rows = hashed.select("_stratum", F.posexplode(F.array(*hashed.columns[1:])).alias("deal", "hash"))
-    hidden_bits = 64 - _FIRST_BITS
+    hidden_bits = 64 - _BITS_PER_SCAN
     wanted = {}
     for (deal, stratum), (buckets, counts) in _count_buckets(rows, hidden_bits).items():
         ranks = (math.ceil(cut * int(counts.sum())) for cut in cuts[deal])
@@ -111,7 +110,7 @@ def _hash_borders(hashed: DataFrame, cuts: Sequence[Sequence[Fraction]]) -> dict
     while hidden_bits and (places := [place for own in wanted.values() for place in own]):
         open_buckets = {place.bucket for place in places}
         rows_left = len(open_buckets) * sum(max((place.rows for place in own), default=0) for own in wanted.values())
-        bits = hidden_bits if rows_left <= LAST_SCAN_ROWS else min(hidden_bits, _FURTHER_BITS)
+        bits = hidden_bits if rows_left <= LAST_SCAN_ROWS else min(hidden_bits, _BITS_PER_SCAN)
         rows = rows.where(f"shiftright(hash, {hidden_bits}) IN ({', '.join(f'{b}L' for b in open_buckets)})")
         hidden_bits -= bits
         for group, (buckets, counts) in _count_buckets(rows, hidden_bits).items():

@@ -12,7 +12,6 @@ from foldwise.functions.values import log_loss, squared_error
 from foldwise.operators import comparison, metrics, quantiles
 from foldwise.operators.comparison import RESAMPLE
 from foldwise.operators.metrics import Scorer
-from foldwise.operators.reshaping import distinct_names, widen
 from foldwise.plans.passengers import KEY, LABEL, labelled, member_scores
 from foldwise.runtime import concurrently, materialize
 from foldwise.sources.outputs import OutputFolder
@@ -28,6 +27,14 @@ def _model_resamples(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.two_class_summary(member_scores(spark, data_dir), ["model", *RESAMPLE], LABEL, "probability")
 
 
+def _report_by_model(values: DataFrame, key: list[str], out: OutputFolder, name: str) -> None:
+    """Write a table of metric values with one column per model."""
+    lines: dict[tuple, dict] = {}
+    for *line, model, value in sorted(collect_small(values.select(*key, "model", "value"), "metric values")):
+        lines.setdefault(tuple(line), dict(zip(key, line)))[model] = value
+    out.write_report(name, lines.values())
+
+
 def confusion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's confusion counts per repeat, with accuracy, its exact interval, kappa and two tests."""
     counts = metrics.confusion_counts(member_scores(spark, data_dir), ["model", "repeat_no"], LABEL, "probability")
@@ -42,8 +49,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = OutputFolder.for_job(spark, "model_leaderboard", out_dir)
     counts = metrics.confusion_counts(member_scores(spark, data_dir), ["model"], LABEL, "probability")
     board = materialize(metrics.leaderboard(counts, "model"))
-    if models := distinct_names(board, "model"):
-        out.write_csv("metric_by_model", widen(board, ["metric"], "model", "value", models))
+    _report_by_model(board, ["metric"], out, "metric_by_model")
     return board
 
 
@@ -106,14 +112,11 @@ def model_comparison_report(spark: SparkSession, data_dir: str, out_dir: str | N
     out = OutputFolder.for_job(spark, "model_comparison_report", out_dir)
     values = materialize(collect_resamples(spark, data_dir))
 
-    def write_aligned() -> None:
-        if models := distinct_names(values, "model"):
-            out.write_csv("resample_metrics", widen(values, ["metric", *RESAMPLE], "model", "value", models))
-
     def write_pairs() -> None:
         pairs = out.write_table("paired_differences", comparison.paired_differences(values))
         out.write_csv("auc_correlations", pairs.where("metric = 'auc'").select("model_a", "model_b", "correlation"))
 
+    write_aligned = partial(_report_by_model, values, ["metric", *RESAMPLE], out, "resample_metrics")
     summarise = partial(quantiles.group_summary, values, ["model", "metric"], "value")
     summary, *_ = concurrently(spark, [summarise, write_aligned, write_pairs])
     return summary.withColumnRenamed("n", "n_resamples").drop("n_missing", "sd")

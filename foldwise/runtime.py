@@ -30,6 +30,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "50",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every Column costs more than building the Column.
         "spark.python.sql.dataFrameDebugging.enabled": "false",

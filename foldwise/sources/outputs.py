@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foldwise.functions.sql_text import quoted
 from foldwise.runtime import fresh_folder
 from foldwise.sources import files
 from foldwise.sources.csv_files import read_csv, write_csv
@@ -61,7 +62,7 @@ class OutputFolder:
         if schema is None:
             return self.spark.read.parquet(self.path(name))
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return self.spark.read.schema(fields).parquet(self.path(name)).select(fields.names)
+        return self.spark.read.schema(fields).parquet(self.path(name)).select(*map(quoted, fields.names))
 
     def write_csv(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         write_csv(frame, self._replaceable(name), "overwrite", partition_by)

@@ -1,10 +1,36 @@
+"""Running the jobs under test.
+
+On small tables a job mostly waits for Spark to plan and schedule. The jobs of a test module therefore
+run side by side before its first test: mark a test with ``job(function)`` and ask for the fixture ``ran``.
+"""
+
+from __future__ import annotations
+
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from typing import NamedTuple
 
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from foldwise.plans.features import prepare_features
 
 
+class Ran(NamedTuple):
+    table: pa.Table
+    out: Path
+
+    @property
+    def frame(self) -> pd.DataFrame:
+        return self.table.to_pandas()
+
+    @property
+    def rows(self) -> list[tuple]:
+        return [tuple(row.values()) for row in self.table.to_pylist()]
+
+
 @pytest.fixture(scope="session")
 def prepared_folder(spark, tables, tmp_path_factory):
     folder = tmp_path_factory.mktemp("prepared")
@@ -12,8 +38,28 @@ def prepared_folder(spark, tables, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def finished_jobs(request, spark, tmp_path_factory):
+    def run(function, folder: str, out: Path) -> Ran:
+        arguments = {"out_dir": str(out)} if "out_dir" in function.__annotations__ else {}
+        return Ran(function(spark, folder, **arguments).toArrow(), out)
+
+    futures = {}
+    with ThreadPoolExecutor(6) as pool:
+        for test in request.session.items:
+            mark = test.get_closest_marker("job")
+            if test.module is not request.module or mark is None:
+                continue
+            which_tables = "odd_tables" if "odd_tables" in test.fixturenames else "tables"
+            if "any_tables" in test.fixturenames:
+                which_tables = test.callspec.params["any_tables"]
+            out = tmp_path_factory.mktemp("job")
+            if mark.kwargs["prepared"]:
+                shutil.copytree(request.getfixturevalue("prepared_folder"), out / "features")
+            futures[test] = pool.submit(run, mark.kwargs["function"], request.getfixturevalue(which_tables).folder, out)
+    return futures
+
+
 @pytest.fixture
-def out(prepared_folder, tmp_path):
-    """An output folder that already holds the prepared features, from which a model job resumes."""
-    shutil.copytree(prepared_folder, tmp_path / "features")
-    return tmp_path
+def ran(request, finished_jobs) -> Ran:
+    return finished_jobs[request.node].result()

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 
 from foldwise.plans import blending
-from tests.support import assert_close, auc, logistic_regression, logit, sigmoid, with_constant
+from tests.support import assert_close, auc, job, logistic_regression, logit, sigmoid, with_constant
 
 MEMBERS = list(blending.MEMBERS)
 
@@ -29,8 +29,9 @@ def risk(cases: pd.DataFrame, weights: np.ndarray) -> float:
     return np.mean((cases.survived - cases[MEMBERS] @ weights) ** 2)
 
 
-def test_logistic_stack(spark, any_tables):
-    found = blending.stack_linear(spark, any_tables.folder).toPandas()
+@job(blending.stack_linear)
+def test_logistic_stack(any_tables, ran):
+    found = ran.frame
     cases = cases_of(any_tables)
     coefficients, errors = logistic_regression(with_constant(cases[MEMBERS]), cases.survived)
     assert list(found.term) == ["intercept", *MEMBERS] and (found.n_cases == len(cases)).all()
@@ -38,8 +39,9 @@ def test_logistic_stack(spark, any_tables):
     assert_close(found[["coefficient", "std_error", "contribution"]].T, [coefficients, errors, shares], 1e-6)
 
 
-def test_least_squares_weights(spark, any_tables):
-    found = blending.recombine_nnls(spark, any_tables.folder).toPandas().set_index("model")
+@job(blending.recombine_nnls)
+def test_least_squares_weights(any_tables, ran):
+    found = ran.frame.set_index("model")
     cases = cases_of(any_tables)
     raw = least_squares_weights(cases)
     assert_close(found.loc[MEMBERS, ["raw_weight", "weight"]].T, [raw, raw / raw.sum()])
@@ -47,8 +49,9 @@ def test_least_squares_weights(spark, any_tables):
     assert_close(found.risk[[*MEMBERS, "ensemble"]], [risk(cases, w) for w in (*np.eye(6), raw / raw.sum())])
 
 
-def test_weights_learned_without_each_fold(spark, any_tables):
-    found = blending.recombine_nested(spark, any_tables.folder).toPandas()
+@job(blending.recombine_nested)
+def test_weights_learned_without_each_fold(any_tables, ran):
+    found = ran.frame
     cases = cases_of(any_tables)
     assert len(found) == 6 * cases.groupby(["repeat_no", "fold_no"]).ngroups
     for (repeat_no, fold_no), rows in found.groupby(["repeat_no", "fold_no"]):
@@ -63,8 +66,9 @@ def test_weights_learned_without_each_fold(spark, any_tables):
         assert np.flatnonzero(rows.is_best) == [np.argmin([risk(others, alone) for alone in np.eye(6)])]
 
 
-def test_likelihood_weights_cannot_be_improved(spark, any_tables):
-    found = blending.recombine_loglik(spark, any_tables.folder).toPandas()
+@job(blending.recombine_loglik)
+def test_likelihood_weights_cannot_be_improved(any_tables, ran):
+    found = ran.frame
     cases = cases_of(any_tables)
     terms = logit(cases[MEMBERS].clip(0.001, 0.999).to_numpy())
     y = cases.survived.to_numpy()
@@ -77,8 +81,9 @@ def test_likelihood_weights_cannot_be_improved(spark, any_tables):
         assert_close(found[f"{kind}_loss"], np.mean(np.logaddexp(0, terms @ weights) - y * (terms @ weights)))
 
 
-def test_auc_weights_beat_every_blend_in_quarters(spark, any_tables):
-    found = blending.recombine_auc(spark, any_tables.folder).toPandas()
+@job(blending.recombine_auc)
+def test_auc_weights_beat_every_blend_in_quarters(any_tables, ran):
+    found = ran.frame
     cases = cases_of(any_tables)
     assert found.weight.min() >= 0
     assert_close(found.weight.sum(), 1)

@@ -8,7 +8,7 @@ import pytest
 
 from foldwise.learners.trees import exact_splits
 from foldwise.plans import fitting
-from tests.support import BASIC, assert_close, assert_same_rows, logistic_regression, logit, sigmoid, with_constant
+from tests.support import BASIC, assert_close, assert_same_rows, job, logistic_regression, logit, sigmoid, with_constant
 
 
 def complete_rows(tables) -> tuple[np.ndarray, np.ndarray]:
@@ -16,14 +16,14 @@ def complete_rows(tables) -> tuple[np.ndarray, np.ndarray]:
     return rows[BASIC].to_numpy(float), rows.survived.to_numpy()
 
 
-def assert_predicts(result, probability) -> None:
-    found = result.toPandas().sort_values("passenger_id")
+def assert_predicts(ran, probability) -> None:
+    found = ran.frame.sort_values("passenger_id")
     assert_close(found.probability, probability)
     assert_close(found.prediction, (found.probability >= 0.5).where(found.probability.notna()))
 
 
-def assert_same_steps(result, expected: list[tuple]) -> None:
-    found = result.collect()
+def assert_same_steps(ran, expected: list[tuple]) -> None:
+    found = ran.rows
     assert [row[:2] for row in found] == [step[:2] for step in expected]
     assert_close([row[2:] for row in found], [step[2:] for step in expected])
 
@@ -53,27 +53,30 @@ def grown(x: np.ndarray, y: np.ndarray, choose, depth: int, node_no: int = 1) ->
     )
 
 
-def test_logistic_regression(spark, any_tables, tmp_path):
+@job(fitting.fit_logistic)
+def test_logistic_regression(any_tables, ran):
     x, y = complete_rows(any_tables)
     coefficients, errors = logistic_regression(with_constant(x), y)
-    result = fitting.fit_logistic(spark, any_tables.folder, str(tmp_path))
+    result = ran
     assert_predicts(result, sigmoid(with_constant(any_tables.test[BASIC]) @ coefficients))
-    report = pd.read_csv(tmp_path / "coefficients.csv")
+    report = pd.read_csv(ran.out / "coefficients.csv")
     assert_close(report[["coefficient", "std_error"]].T, [coefficients, errors], 1e-5)
 
 
-def test_linear_discriminant(spark, any_tables):
+@job(fitting.fit_lda)
+def test_linear_discriminant(any_tables, ran):
     x, y = complete_rows(any_tables)
     means = np.array([x[y == label].mean(axis=0) for label in (0, 1)])
     precision = np.linalg.inv((x - means[y]).T @ (x - means[y]) / (len(x) - 2))
     gaps = any_tables.test[BASIC].to_numpy(float)[:, None] - means
     distances = np.einsum("rci,ij,rcj->rc", gaps, precision, gaps)
     expected = sigmoid(logit(y.mean()) + (distances[:, 0] - distances[:, 1]) / 2)
-    assert_predicts(fitting.fit_lda(spark, any_tables.folder), expected)
+    assert_predicts(ran, expected)
 
 
-def test_elastic_net_coefficients_meet_the_optimality_conditions(spark, any_tables):
-    found = fitting.fit_elastic_net(spark, any_tables.folder).toPandas()
+@job(fitting.fit_elastic_net)
+def test_elastic_net_coefficients_meet_the_optimality_conditions(any_tables, ran):
+    found = ran.frame
     x, y = complete_rows(any_tables)
     terms = with_constant((x - x.mean(axis=0)) / x.std(axis=0))
     assert len(found) == 9 * 3 * 7 and (found.coefficient == 0).any()
@@ -86,7 +89,8 @@ def test_elastic_net_coefficients_meet_the_optimality_conditions(spark, any_tabl
         assert_close(descent, [0, *pull[1:]], 1e-7)
 
 
-def test_linear_boosting_takes_the_same_steps_as_one_pass_per_step(spark, any_tables):
+@job(fitting.fit_linear_boost)
+def test_linear_boosting_takes_the_same_steps_as_one_pass_per_step(any_tables, ran):
     x, y = complete_rows(any_tables)
     terms, coefficients, expected = with_constant(x - x.mean(axis=0)), np.zeros(7), []
     for step_no in range(1, 101):
@@ -95,10 +99,11 @@ def test_linear_boosting_takes_the_same_steps_as_one_pass_per_step(spark, any_ta
         coefficients[best] += slopes[best] / 2
         loss = mean_loss(logit(y.mean()) + terms @ coefficients, y)
         expected.append((step_no, ["intercept", *BASIC][best], coefficients[best], loss))
-    assert_same_steps(fitting.fit_linear_boost(spark, any_tables.folder), expected)
+    assert_same_steps(ran, expected)
 
 
-def test_stump_boosting(spark, any_tables):
+@job(fitting.fit_logit_boost)
+def test_stump_boosting(any_tables, ran):
     (x, y), log_odds, expected = complete_rows(any_tables), 0.0, []
     for stump_no in range(1, 32):
         chance = sigmoid(log_odds + np.zeros(len(y)))
@@ -109,10 +114,11 @@ def test_stump_boosting(spark, any_tables):
         steps = [target[side].sum() / weight[side].sum() for side in (left, ~left)]
         log_odds = log_odds + np.where(left, *steps)
         expected.append((stump_no, BASIC[feature], cuts[feature][1], *steps, mean_loss(log_odds, y)))
-    assert_same_steps(fitting.fit_logit_boost(spark, any_tables.folder), expected)
+    assert_same_steps(ran, expected)
 
 
-def test_pruned_tree(spark, any_tables):
+@job(fitting.fit_tree_pruned)
+def test_pruned_tree(any_tables, ran):
     def by_gini(x, y):
         cuts = [best_cut(values, np.ones(len(y)), y) for values in x.T]
         feature = np.argmax([gain for gain, _ in cuts])
@@ -130,34 +136,35 @@ def test_pruned_tree(spark, any_tables):
             options.append((left_cost + right_cost, {node_no: nodes[node_no]} | left | right))
         return min(options, key=lambda option: option[0])
 
-    assert {row[0]: row[1:] for row in fitting.fit_tree_pruned(spark, any_tables.folder).collect()} == pruned(1)[1]
+    assert {row[0]: row[1:] for row in ran.rows} == pruned(1)[1]
 
 
-def test_conditional_tree(spark, any_tables):
+@job(fitting.fit_conditional_tree)
+def test_conditional_tree(any_tables, ran):
     def by_association(x, y):
         statistics = [(len(y) - 1) * np.corrcoef(v, y)[0, 1] ** 2 if np.ptp(v) * np.ptp(y) else 0 for v in x.T]
         feature = np.argmax(np.round(statistics, 9))
         is_significant = 6 * math.erfc(math.sqrt(statistics[feature] / 2)) < 0.05
         return feature, best_cut(x[:, feature], np.ones(len(y)), y)[1] if is_significant else None
 
-    found = {row[0]: row[1:] for row in fitting.fit_conditional_tree(spark, any_tables.folder).collect()}
+    found = {row[0]: row[1:] for row in ran.rows}
     assert found == grown(*complete_rows(any_tables), by_association, 6)
 
 
 @pytest.mark.parametrize(
-    ("job", "setting"),
+    ("fit", "setting"),
     [(fitting.fit_tree_pruned, 0.02), (fitting.fit_conditional_tree, 0.5), (fitting.fit_logit_boost, 4)],
 )
-def test_exact_cuts_are_the_same_when_values_are_too_many_to_list(spark, odd_tables, monkeypatch, job, setting):
-    expected = job(spark, odd_tables.folder, setting).toArrow()
+def test_exact_cuts_are_the_same_when_values_are_too_many_to_list(spark, odd_tables, monkeypatch, fit, setting):
+    expected = fit(spark, odd_tables.folder, setting).toArrow()
     monkeypatch.setattr(exact_splits, "MAX_LISTED_VALUES", 10)
     monkeypatch.setattr(exact_splits, "SLICE_VALUES", 25)
-    assert_same_rows(job(spark, odd_tables.folder, setting).toArrow(), expected)
+    assert_same_rows(fit(spark, odd_tables.folder, setting).toArrow(), expected)
 
 
-def test_support_vectors_come_close_to_a_lower_bound_of_their_objective(spark, any_tables):
-    result = fitting.fit_linear_svm(spark, any_tables.folder)
-    found = result.toPandas().set_index(["is_train", "passenger_id"]).sort_index()
+@job(fitting.fit_linear_svm)
+def test_support_vectors_come_close_to_a_lower_bound_of_their_objective(any_tables, ran):
+    found = ran.frame.set_index(["is_train", "passenger_id"]).sort_index()
     x, y = complete_rows(any_tables)
     terms = with_constant((any_tables.pooled[BASIC] - x.mean(axis=0)) / x.std(axis=0, ddof=1))
     scored = found.margin.notna().to_numpy()
@@ -182,8 +189,9 @@ def test_support_vectors_come_close_to_a_lower_bound_of_their_objective(spark, a
     assert plane[1:] @ plane[1:] / 2 + np.maximum(1 - signed @ plane, 0).sum() <= 1.005 * bound
 
 
-def test_approximate_neighbours_are_nearly_all_true_ones(spark, any_tables):
-    found = fitting.approx_neighbours(spark, any_tables.folder).toPandas().sort_values(["passenger_id", "rank_no"])
+@job(fitting.approx_neighbours)
+def test_approximate_neighbours_are_nearly_all_true_ones(any_tables, ran):
+    found = ran.frame.sort_values(["passenger_id", "rank_no"])
     train, test = any_tables.train[BASIC].dropna(), any_tables.test[BASIC].dropna()
     train, test = train / train.std(), test / train.std()
     assert found.rank_no.tolist() == [1, 2, 3, 4, 5] * len(test)

@@ -5,12 +5,12 @@ import pandas as pd
 import pytest
 
 from foldwise.plans import holdout, resampling, tuning
-from tests.support import BASIC, assert_close, assert_learned, auc, logistic_regression, sigmoid, with_constant
+from tests.support import BASIC, assert_close, assert_learned, auc, job, logistic_regression, sigmoid, with_constant
 
 
-def held_out_scores(result, tables) -> pd.DataFrame:
+def held_out_scores(ran, tables) -> pd.DataFrame:
     """Check the rows and that equal passengers score alike, and return the holdout."""
-    found = result.toPandas().set_index(["role", "passenger_id"], verify_integrity=True).sort_index()
+    found = ran.frame.set_index(["role", "passenger_id"], verify_integrity=True).sort_index()
     train, rows = tables.train, found.loc["holdout"]
     assert found.loc["test"].index.equals(tables.test.index) and found.notna().all().all()
     assert train.survived[rows.index].value_counts().to_dict() == (train.survived.value_counts() // 5).to_dict()
@@ -19,71 +19,78 @@ def held_out_scores(result, tables) -> pd.DataFrame:
     return rows
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        holdout.fit_random_forest,
-        holdout.fit_extra_trees,
-        holdout.fit_conditional_forest,
-        holdout.fit_weighted_subspace_forest,
-        holdout.fit_gbm,
-        holdout.fit_adaboost,
-        holdout.fit_gain_ratio_trees,
-    ],
-)
-def test_tree_ensembles_learn_the_signal(spark, tables, tmp_path, job):
-    for _, probability in held_out_scores(job(spark, tables.folder, str(tmp_path)), tables).items():
+TREE_ENSEMBLES = [
+    holdout.fit_random_forest,
+    holdout.fit_extra_trees,
+    holdout.fit_conditional_forest,
+    holdout.fit_weighted_subspace_forest,
+    holdout.fit_gbm,
+    holdout.fit_adaboost,
+    holdout.fit_gain_ratio_trees,
+]
+
+
+@pytest.mark.parametrize("name", [pytest.param(fit.__name__, marks=job(fit)) for fit in TREE_ENSEMBLES])
+def test_tree_ensembles_learn_the_signal(tables, ran, name):
+    for _, probability in held_out_scores(ran, tables).items():
         assert_learned(tables, probability)
-    assert set(pd.read_csv(tmp_path / "importance.csv", index_col="model").idxmax(axis=1)) == {"female"}
+    assert set(pd.read_csv(ran.out / "importance.csv", index_col="model").idxmax(axis=1)) == {"female"}
 
 
-def test_more_newton_steps_lower_the_held_out_loss(spark, tables):
-    rows = held_out_scores(holdout.fit_newton_boost(spark, tables.folder), tables)
+@job(holdout.fit_newton_boost)
+def test_more_newton_steps_lower_the_held_out_loss(tables, ran):
+    rows = held_out_scores(ran, tables)
     assert_learned(tables, rows.probability)
     losses = -np.log(rows.where(tables.train.survived[rows.index] == 1, 1 - rows, axis=0)).mean()
     assert losses.probability < losses.first_probability
 
 
-def test_shuffling_the_strongest_feature_costs_most(spark, tables):
-    losses = dict(holdout.shuffled_feature_importance(spark, tables.folder).collect())
+@job(holdout.shuffled_feature_importance)
+def test_shuffling_the_strongest_feature_costs_most(tables, ran):
+    losses = dict(ran.rows)
     assert list(losses) == BASIC and max(losses, key=losses.get) == "female" and min(losses.values()) >= 0
 
 
-def test_the_simplest_tree_near_the_best_is_chosen(spark, tables):
-    found = tuning.tune_pruned_tree(spark, tables.folder).toPandas().sort_values("complexity", ascending=False)
+@job(tuning.tune_pruned_tree)
+def test_the_simplest_tree_near_the_best_is_chosen(tables, ran):
+    found = ran.frame.sort_values("complexity", ascending=False)
     best = found.loc[found.accuracy.round(9).idxmax()]
     assert found.n_leaves.is_monotonic_increasing and found.n_leaves.nunique() > 3
     assert list(found.index[found.chosen]) == [(found.accuracy >= best.accuracy - best.std_error).idxmax()]
 
 
-def test_networks_learn_from_features_and_from_components(spark, tables):
-    for _, probability in held_out_scores(holdout.fit_neural_net(spark, tables.folder), tables).items():
+@job(holdout.fit_neural_net)
+def test_networks_learn_from_features_and_from_components(tables, ran):
+    for _, probability in held_out_scores(ran, tables).items():
         assert_learned(tables, probability)
 
 
-def test_row_weights_reach_a_self_tuning_learner(spark, tables):
-    rows = held_out_scores(holdout.custom_learner(spark, tables.folder), tables)
+@job(holdout.custom_learner)
+def test_row_weights_reach_a_self_tuning_learner(tables, ran):
+    rows = held_out_scores(ran, tables)
     assert_learned(tables, rows.plain)
     assert_learned(tables, rows.weighted)
     assert rows.weighted.mean() >= rows.plain.mean() + 0.05
 
 
-def test_the_regression_forest_predicts_fares(spark, tables, tmp_path):
-    found = holdout.fit_regression(spark, tables.folder, str(tmp_path)).toPandas().set_index(["role", "passenger_id"])
+@job(holdout.fit_regression)
+def test_the_regression_forest_predicts_fares(tables, ran):
+    found = ran.frame.set_index(["role", "passenger_id"])
     fares, predicted = tables.train.fare.dropna(), found.prediction["holdout"]
     fitted, actual = fares.drop(predicted.index), fares[predicted.index]
     assert (len(predicted), len(found.loc["test"])) == (len(fares) // 5, len(tables.test))
     assert found.prediction.between(fitted.min(), fitted.max()).all()
     assert 0.1 <= (predicted - actual).abs().mean() / (fitted.mean() - actual).abs().mean() <= 0.75
-    candidates = pd.read_csv(tmp_path / "candidates.csv")
+    candidates = pd.read_csv(ran.out / "candidates.csv")
     assert len(candidates) == 3 and candidates.is_best[candidates.rmse.idxmin()]
 
 
-def test_cross_validation_fills_and_fits_inside_each_fold(spark, tables, tmp_path):
-    found = tuning.cross_validate(spark, tables.folder, str(tmp_path)).toPandas()
+@job(tuning.cross_validate)
+def test_cross_validation_fills_and_fits_inside_each_fold(spark, tables, ran):
+    found = ran.frame
     kept_folds = resampling.repeated_folds(spark, tables.folder).toPandas()
     assert len(found) == len(found.merge(kept_folds)) == 2 * len(kept_folds)
-    report = pd.read_csv(tmp_path / "resample_metrics.csv", index_col=["model", "repeat_no", "fold_no"])
+    report = pd.read_csv(ran.out / "resample_metrics.csv", index_col=["model", "repeat_no", "fold_no"])
     train, found = tables.train, found.set_index("passenger_id")
     for (model, *resample), rows in found.groupby(["model", "repeat_no", "fold_no"]):
         assert report.auc[model, *resample] == pytest.approx(auc(rows.survived, rows.probability), abs=2e-3)

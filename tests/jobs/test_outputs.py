@@ -7,7 +7,7 @@ from foldwise.plans import cleaning, evaluation, ingestion, runs, transforms
 from foldwise.sources.outputs import OutputFolder
 from foldwise.sources.tables import read_table
 from tests.odd_tables import LINES
-from tests.support import assert_close, assert_same_rows, read_csv_folder
+from tests.support import assert_close, assert_same_rows, job, read_csv_folder
 
 
 def test_ingestion_stores_each_line_once_however_often_it_runs(spark, odd_tables, tmp_path):
@@ -57,10 +57,13 @@ def test_codes_decode_to_the_original_text(spark, odd_tables, tmp_path):
     assert_same_rows(decoded.toArrow(), pq.read_table(f"{odd_tables.folder}/passengers_train.parquet", columns=columns))
 
 
-def test_reduced_tables_hold_only_the_kept_features(spark, odd_tables, tmp_path):
-    screened = transforms.drop_uninformative_columns(spark, odd_tables.folder, str(tmp_path)).toPandas()
-    reduced = pd.read_parquet(tmp_path / "reduced")
-    assert set(reduced.columns) == {"is_train", "passenger_id", *screened.query("kept").feature}
+@job(transforms.drop_uninformative_columns)
+def test_reduced_tables_hold_only_the_kept_features(odd_tables, ran):
+    screened = ran.frame
+    reduced = pd.read_parquet(ran.out / "reduced")
+    told_apart_from_upper_case = {"deck=a": "deck=a (6)", "embarked=s": "embarked=s (12)"}
+    kept = screened.query("kept").feature.replace(told_apart_from_upper_case)
+    assert set(reduced.columns) == {"is_train", "passenger_id", *kept}
     assert reduced["sex=female"].sum() == odd_tables.pooled.female.sum()
 
 
@@ -71,26 +74,29 @@ def test_a_kept_chain_transforms_new_rows_without_refitting(spark, odd_tables, t
     assert_same_rows(again.toArrow(), result.toArrow())
 
 
-def test_the_filled_template_is_written_with_its_leftovers(spark, odd_tables, tmp_path):
-    filled = runs.fill_template(spark, odd_tables.folder, str(tmp_path)).toPandas().sort_values("passenger_id")
-    written = read_csv_folder(tmp_path / "submission").sort_values("passenger_id")
+@job(runs.fill_template)
+def test_the_filled_template_is_written_with_its_leftovers(odd_tables, ran):
+    filled = ran.frame.sort_values("passenger_id")
+    written = read_csv_folder(ran.out / "submission").sort_values("passenger_id")
     assert list(written.columns) == ["passenger_id", "survived"]
     assert_close(written, filled[written.columns])
     unfilled = filled.passenger_id[filled.survived.isna()]
-    assert set(read_csv_folder(tmp_path / "unfilled_ids").passenger_id) == set(unfilled)
-    assert 778 in set(read_csv_folder(tmp_path / "outside_template").passenger_id)
+    assert set(read_csv_folder(ran.out / "unfilled_ids").passenger_id) == set(unfilled)
+    assert 778 in set(read_csv_folder(ran.out / "outside_template").passenger_id)
 
 
-def test_guarded_runs_are_reported_and_written_one_by_one(spark, odd_tables, tmp_path):
-    guarded = runs.inversion_guard(spark, odd_tables.folder, str(tmp_path)).toPandas()
-    swapped = pd.read_parquet(tmp_path / "agreement").set_index("run_name").loc["run_3"]
+@job(runs.inversion_guard)
+def test_guarded_runs_are_reported_and_written_one_by_one(odd_tables, ran):
+    guarded = ran.frame
+    swapped = pd.read_parquet(ran.out / "agreement").set_index("run_name").loc["run_3"]
     assert swapped.flipped and swapped.agree_after == swapped.differ_before > swapped.differ_after
-    written = read_csv_folder(tmp_path / "submissions" / "run_name=run_3").sort_values("passenger_id")
+    written = read_csv_folder(ran.out / "submissions" / "run_name=run_3").sort_values("passenger_id")
     assert_close(written, guarded.query("run_name == 'run_3'").sort_values("passenger_id")[written.columns])
     assert list(written.columns) == ["passenger_id", "survived"]
 
 
-def test_the_leaderboard_is_written_with_a_column_per_model(spark, odd_tables, tmp_path):
-    board = evaluation.model_leaderboard(spark, odd_tables.folder, str(tmp_path)).toPandas()
+@job(evaluation.model_leaderboard)
+def test_the_leaderboard_is_written_with_a_column_per_model(odd_tables, ran):
+    board = ran.frame
     expected = board.pivot(index="metric", columns="model", values="value")
-    assert_close(read_csv_folder(tmp_path / "metric_by_model").set_index("metric").reindex_like(expected), expected)
+    assert_close(pd.read_csv(ran.out / "metric_by_model.csv").set_index("metric").reindex_like(expected), expected)

@@ -12,11 +12,11 @@ from foldwise.plans.passengers import pooled
 from foldwise.plans.sql import statement
 from foldwise.sources.outputs import OutputFolder
 from foldwise.sources.tables import read_table
-from tests.support import BASIC, NUMBERS, assert_close, assert_same_rows, with_constant
+from tests.support import BASIC, NUMBERS, assert_close, assert_same_rows, job, with_constant
 
 
-def by_passenger(result) -> pd.DataFrame:
-    return result.toPandas().set_index(["is_train", "passenger_id"], verify_integrity=True).sort_index()
+def by_passenger(ran) -> pd.DataFrame:
+    return ran.frame.set_index(["is_train", "passenger_id"], verify_integrity=True).sort_index()
 
 
 def conditional_normal(values: np.ndarray, mean: np.ndarray, covariance: np.ndarray):
@@ -47,20 +47,21 @@ def reversed_folder(tables, tmp_path):
     return str(tmp_path)
 
 
-def test_conditional_means_are_those_of_the_most_likely_normal(spark, any_tables, tmp_path):
-    found = by_passenger(imputation.impute_em(spark, any_tables.folder, str(tmp_path)))
+@job(imputation.impute_em)
+def test_conditional_means_are_those_of_the_most_likely_normal(spark, any_tables, ran):
+    found = by_passenger(ran)
     values = any_tables.pooled[NUMBERS].to_numpy(float)
     mean, covariance = fit_normal(values)
     filled, spreads = conditional_normal(values, mean, covariance)
     assert_close(found[["age", "fare"]], filled[:, [1, 4]], 1e-7)
     assert_close(found[["age_sd", "fare_sd"]], np.sqrt(spreads[:, [1, 4], [1, 4]]))
-    assert_close(OutputFolder(spark, str(tmp_path)).load("normal_model").covariance, covariance, 1e-7)
+    assert_close(OutputFolder(spark, str(ran.out)).load("normal_model").covariance, covariance, 1e-7)
 
 
-def test_draws_follow_the_conditional_normal_whatever_the_row_order(spark, tables, reversed_folder):
-    result = imputation.impute_em_draws(spark, tables.folder)
-    assert_same_rows(imputation.impute_em_draws(spark, reversed_folder).toArrow(), result.toArrow())
-    found, given = by_passenger(result), tables.pooled.replace({"embarked": {"": None}})
+@job(imputation.impute_em_draws)
+def test_draws_follow_the_conditional_normal_whatever_the_row_order(spark, tables, reversed_folder, ran):
+    assert_same_rows(imputation.impute_em_draws(spark, reversed_folder).toArrow(), ran.table)
+    found, given = by_passenger(ran), tables.pooled.replace({"embarked": {"": None}})
     gaps = given[["age", "fare", "embarked"]].isna()
     assert found.notna().all().all() and (found.drawn == gaps.sum(axis=1)).all()
     assert ((found[gaps.columns] == given[gaps.columns]) | gaps).all().all()
@@ -75,8 +76,9 @@ def test_draws_follow_the_conditional_normal_whatever_the_row_order(spark, table
     assert set(ports) <= set(given.embarked) and shifts.abs().max() <= 0.15 + 2 / math.sqrt(len(ports))
 
 
-def test_regression_fills_rows_that_lack_one_value(spark, any_tables):
-    found = by_passenger(imputation.impute_regression(spark, any_tables.folder))
+@job(imputation.impute_regression)
+def test_regression_fills_rows_that_lack_one_value(any_tables, ran):
+    found = by_passenger(ran)
     given = any_tables.pooled
     complete = given.dropna(subset=["age", "fare"])
     for target, other in (("age", "fare"), ("fare", "age")):
@@ -87,8 +89,9 @@ def test_regression_fills_rows_that_lack_one_value(spark, any_tables):
     assert (found.filled == (given.age.isna() ^ given.fare.isna())).all()
 
 
-def test_bagged_trees_predict_better_than_the_mean(spark, tables):
-    found = by_passenger(imputation.impute_bagged(spark, tables.folder))
+@job(imputation.impute_bagged)
+def test_bagged_trees_predict_better_than_the_mean(tables, ran):
+    found = by_passenger(ran)
     given = tables.pooled
     assert (found.filled == given[["age", "fare"]].isna().sum(axis=1)).all()
     for column in ("age", "fare"):
@@ -99,8 +102,9 @@ def test_bagged_trees_predict_better_than_the_mean(spark, tables):
         assert (fit[True] - observed).abs().mean() <= 0.92 * (observed - observed.mean()).abs().mean()
 
 
-def test_principal_component_scores(spark, any_tables):
-    found = transforms.pca_features(spark, any_tables.folder).toPandas()
+@job(transforms.pca_features)
+def test_principal_component_scores(any_tables, ran):
+    found = ran.frame
     found = found.pivot(index=["is_train", "passenger_id"], columns="component_no", values="score")
     complete = any_tables.pooled[BASIC].eval("family_size = pclass + sibsp").dropna()
     standardised = (complete - complete.loc[True].mean()) / complete.loc[True].std()
@@ -110,8 +114,9 @@ def test_principal_component_scores(spark, any_tables):
     assert_close(found, standardised @ signed.T, 1e-7)
 
 
-def test_independent_components_are_white_and_locally_least_normal(spark, any_tables):
-    found = by_passenger(transforms.ica_features(spark, any_tables.folder))
+@job(transforms.ica_features)
+def test_independent_components_are_white_and_locally_least_normal(any_tables, ran):
+    found = by_passenger(ran)
     complete = any_tables.pooled[NUMBERS].dropna()
     standardised = (complete - complete.loc[True].mean()) / complete.loc[True].std()
     leading = standardised.to_numpy() @ np.linalg.svd(standardised.loc[True], full_matrices=False)[2][:3].T
@@ -128,9 +133,9 @@ def test_independent_components_are_white_and_locally_least_normal(spark, any_ta
         assert contrast(turned) <= contrast(scores) + 1e-7
 
 
-def test_prepared_features(spark, any_tables, tmp_path):
-    result = features.prepare_features(spark, any_tables.folder, str(tmp_path))
-    found, given = by_passenger(result), any_tables.pooled
+@job(features.prepare_features)
+def test_prepared_features(spark, any_tables, ran):
+    found, given = by_passenger(ran), any_tables.pooled
     clean, powered = (
         any_tables.query(statement(name)).to_pandas().set_index(["is_train", "passenger_id"]).sort_index()
         for name in ("clean_and_export", "yeo_johnson")
@@ -150,8 +155,8 @@ def test_prepared_features(spark, any_tables, tmp_path):
     assert (found.imputed == (given.age.isna() | given.fare.isna() | clean.embarked.isna())).all()
     assert 0.6 < found.age_z[given.age.isna()].std() < 1.3
 
-    again = features.prepare_new_rows(read_table(spark, any_tables.folder, "passengers_test"), str(tmp_path))
-    assert_same_rows(again.toArrow(), result.where("NOT is_train").toArrow())
+    again = features.prepare_new_rows(read_table(spark, any_tables.folder, "passengers_test"), str(ran.out))
+    assert_same_rows(again.toArrow(), ran.table.filter(~ran.frame.is_train.to_numpy()))
 
 
 def test_preparation_refuses_repeated_ids_and_other_labels(spark, odd_tables):
@@ -162,10 +167,10 @@ def test_preparation_refuses_repeated_ids_and_other_labels(spark, odd_tables):
         features.check_rows(both.replace(1, 2, "survived"))
 
 
-def test_splits_have_exact_sizes_and_ignore_row_order(spark, tables, reversed_folder, tmp_path):
-    result = resampling.stratified_split(spark, tables.folder, str(tmp_path / "out"))
-    assert_same_rows(resampling.stratified_split(spark, reversed_folder).toArrow(), result.toArrow())
-    found = result.toPandas().set_index("passenger_id").sort_index()
+@job(resampling.stratified_split)
+def test_splits_have_exact_sizes_and_ignore_row_order(spark, tables, reversed_folder, ran):
+    assert_same_rows(resampling.stratified_split(spark, reversed_folder).toArrow(), ran.table)
+    found = ran.frame.set_index("passenger_id").sort_index()
     train = tables.train
     for percent in (75, 80):
         chosen, share = found[f"in_train_{percent}"], percent / 100
@@ -173,12 +178,13 @@ def test_splits_have_exact_sizes_and_ignore_row_order(spark, tables, reversed_fo
         for part in [*(rows for _, rows in chosen.groupby(train.pclass)), chosen.iloc[: len(chosen) // 2]]:
             assert abs(part.mean() - share) <= 5 * math.sqrt(share * (1 - share) / len(part))
         for name, rows in (("training", chosen), ("holdout", ~chosen)):
-            written = pd.read_parquet(tmp_path / "out" / f"split_{percent}" / name)
+            written = pd.read_parquet(ran.out / f"split_{percent}" / name)
             assert sorted(written.passenger_id) == list(rows.index[rows])
 
 
-def test_folds_are_even_and_independent_between_repeats(spark, any_tables):
-    found = resampling.repeated_folds(spark, any_tables.folder).toPandas()
+@job(resampling.repeated_folds)
+def test_folds_are_even_and_independent_between_repeats(any_tables, ran):
+    found = ran.frame
     sizes = found.groupby(["repeat_no", "survived", "fold_no"]).size().unstack()
     assert sizes.shape == (6, 5) and (sizes.max(axis=1) - sizes.min(axis=1) <= 1).all()
     folds = found.pivot(index="passenger_id", columns="repeat_no", values="fold_no")
@@ -187,10 +193,10 @@ def test_folds_are_even_and_independent_between_repeats(spark, any_tables):
         assert abs((folds[first] == folds[second]).mean() - 0.2) <= 5 * 0.4 / math.sqrt(len(folds))
 
 
-def test_bootstrap_samples_have_the_expected_multiplicities(spark, tables, reversed_folder):
-    result = resampling.bootstrap_samples(spark, tables.folder)
-    assert_same_rows(resampling.bootstrap_samples(spark, reversed_folder).toArrow(), result.toArrow())
-    groups = result.toPandas().groupby(["sample_no", "survived"]).times
+@job(resampling.bootstrap_samples)
+def test_bootstrap_samples_have_the_expected_multiplicities(spark, tables, reversed_folder, ran):
+    assert_same_rows(resampling.bootstrap_samples(spark, reversed_folder).toArrow(), ran.table)
+    groups = ran.frame.groupby(["sample_no", "survived"]).times
     sizes = tables.train.survived.value_counts()
     assert groups.ngroups == 50 and groups.sum().nunique() > 10
     for (_, label), times in groups:

@@ -7,7 +7,7 @@ import pytest
 
 from foldwise.plans import selection, tuning
 from foldwise.sources.outputs import OutputFolder
-from tests.support import assert_close, auc, t_two_sided
+from tests.support import assert_close, auc, job, t_two_sided
 
 SIGNAL = {"sex_code", "title_code"}
 
@@ -16,20 +16,22 @@ def assert_beats_sex_alone(tables, accuracy: float) -> None:
     assert (tables.train.female == tables.train.survived).mean() - 0.01 <= accuracy < 0.9
 
 
-def test_recursive_elimination(spark, tables, out):
-    found = selection.recursive_elimination(spark, tables.folder, str(out)).toPandas().set_index("n_features")
+@job(selection.recursive_elimination, prepared=True)
+def test_recursive_elimination(spark, tables, ran):
+    found = ran.frame.set_index("n_features")
     ranking = found.features[11].split(",")
     assert list(found.index) == [*range(1, 10), 11] and len(set(ranking)) == 11
     assert all(features.split(",") == ranking[:size] for size, features in found.features.items())
     (best,) = found.index[found.chosen]
     assert best == found.accuracy.idxmax() and SIGNAL & set(ranking[:best])
     assert_beats_sex_alone(tables, found.accuracy[best])
-    assert_close(pd.read_csv(out / "fold_scores.csv").groupby("n_features").kappa.mean(), found.kappa)
-    assert set(OutputFolder(spark, str(out)).load("final_model").features) <= set(ranking[:best])
+    assert_close(pd.read_csv(ran.out / "fold_scores.csv").groupby("n_features").kappa.mean(), found.kappa)
+    assert set(OutputFolder(spark, str(ran.out)).load("final_model").features) <= set(ranking[:best])
 
 
-def test_selection_by_analysis_of_variance(spark, tables):
-    found = selection.select_by_filter(spark, tables.folder).toPandas().set_index("feature")
+@job(selection.select_by_filter)
+def test_selection_by_analysis_of_variance(tables, ran):
+    found = ran.frame.set_index("feature")
     train = tables.train
     train = train.assign(name_length=train.name.str.len(), no_ticket=train.ticket.fillna("") == "")
     assert len(found) == 8 and found.folds_selected["female"] == 5
@@ -41,8 +43,9 @@ def test_selection_by_analysis_of_variance(spark, tables):
     assert_beats_sex_alone(tables, *set(found.cv_accuracy))
 
 
-def test_annealing_follows_its_rules(spark, tables, out):
-    found = selection.select_annealing(spark, tables.folder, str(out)).toPandas()
+@job(selection.select_annealing, prepared=True)
+def test_annealing_follows_its_rules(tables, ran):
+    found = ran.frame
     assert len(found) == 5 * 300 and found[["fitness", "outer_accuracy"]].max().max() < 0.9
     assert (found.groupby(["fold_no", "features"]).fitness.nunique() == 1).all() and not found.accepted.all()
     for _, steps in found.sort_values("step_no").groupby("fold_no"):
@@ -57,13 +60,14 @@ def test_annealing_follows_its_rules(spark, tables, out):
             elif idle % 10 == 0:
                 current = best
         assert SIGNAL & set(best.features.split(","))
-    final = pd.read_csv(out / "final_subset.csv")
-    by_step = pd.read_csv(out / "outer_accuracy.csv", index_col=0)
+    final = pd.read_csv(ran.out / "final_subset.csv")
+    by_step = pd.read_csv(ran.out / "outer_accuracy.csv", index_col=0)
     assert final.step_no[0] == by_step.mean_outer_accuracy.idxmax()
 
 
-def test_evolution_never_loses_its_fittest_subset(spark, tables, out):
-    found = selection.select_genetic(spark, tables.folder, str(out)).toPandas()
+@job(selection.select_genetic, prepared=True)
+def test_evolution_never_loses_its_fittest_subset(tables, ran):
+    found = ran.frame
     fittest = found.query("rank_no == 1").pivot(index="fold_no", columns="generation_no", values="fitness")
     assert len(found) == 3 * 2 * 50 and (fittest[2] >= fittest[1]).all()
     (chosen,) = found.query("chosen").itertuples()
@@ -71,8 +75,9 @@ def test_evolution_never_loses_its_fittest_subset(spark, tables, out):
     assert_beats_sex_alone(tables, chosen.fitness)
 
 
-def test_shadows_confirm_the_signal_and_not_the_control(spark, tables):
-    found = selection.select_shadow_features(spark, tables.folder).toPandas().set_index("feature")
+@job(selection.select_shadow_features)
+def test_shadows_confirm_the_signal_and_not_the_control(tables, ran):
+    found = ran.frame.set_index("feature")
     confirmed = set(found.query("decision == 'confirmed'").index)
     assert "female" in confirmed and confirmed & {"pclass", "fare"} and "id_digit" not in confirmed
     for _, trials, hits, decision in found.itertuples():
@@ -82,9 +87,10 @@ def test_shadows_confirm_the_signal_and_not_the_control(spark, tables):
         assert decision != "tentative" or trials >= 20
 
 
-def test_an_explicit_grid_is_judged_by_the_predictions_it_keeps(spark, tables, out):
-    found = tuning.tune_explicit_grid(spark, tables.folder, str(out)).toPandas()
-    held_out, train = pd.read_parquet(out / "held_out"), tables.train
+@job(tuning.tune_explicit_grid, prepared=True)
+def test_an_explicit_grid_is_judged_by_the_predictions_it_keeps(spark, tables, ran):
+    found = ran.frame
+    held_out, train = pd.read_parquet(ran.out / "held_out"), tables.train
     assert len(found) == 40 and len(held_out) == len(train)
     for row in found.itertuples():
         fold = held_out[held_out.fold_no == row.fold_no]

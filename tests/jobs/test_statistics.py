@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from foldwise.plans import evaluation, profiling
-from tests.support import BASIC, NUMBERS, assert_close, auc, read_csv_folder, t_two_sided
+from tests.support import BASIC, NUMBERS, assert_close, auc, job, read_csv_folder, t_two_sided
 
 
 def resample_metrics(scores: pd.DataFrame, owner: str = "model") -> pd.DataFrame:
@@ -42,8 +42,9 @@ def binomial_at_least(successes: int, trials: int, chance: float) -> float:
     return sum(map(math.exp, logs))
 
 
-def test_group_summary(spark, any_tables):
-    found = profiling.group_summary(spark, any_tables.folder).toPandas()
+@job(profiling.group_summary)
+def test_group_summary(any_tables, ran):
+    found = ran.frame
     groups = dict(list(any_tables.train.groupby("ticket").age))
     assert sorted(found.ticket) == sorted(groups)
     for row in found.itertuples():
@@ -52,8 +53,9 @@ def test_group_summary(spark, any_tables):
         assert_describes(row, ages.dropna())
 
 
-def test_model_comparison_report(spark, any_tables, tmp_path):
-    found = evaluation.model_comparison_report(spark, any_tables.folder, str(tmp_path)).toPandas()
+@job(evaluation.model_comparison_report)
+def test_model_comparison_report(any_tables, ran):
+    found = ran.frame
     metrics = resample_metrics(any_tables.scores)
     assert len(found) == (metrics.groupby("model").count() > 0).sum().sum()
     for row in found.itertuples():
@@ -61,15 +63,15 @@ def test_model_comparison_report(spark, any_tables, tmp_path):
         assert row.n_resamples == len(values)
         assert_describes(row, values)
     aucs = metrics.auc.unstack("model")
-    aligned = read_csv_folder(tmp_path / "resample_metrics").set_index(["metric", "repeat_no", "fold_no"])
+    aligned = pd.read_csv(ran.out / "resample_metrics.csv").set_index(["metric", "repeat_no", "fold_no"])
     assert_close(aligned.loc["auc"].reindex_like(aucs), aucs)
-    for pair in read_csv_folder(tmp_path / "auc_correlations").itertuples():
+    for pair in read_csv_folder(ran.out / "auc_correlations").itertuples():
         assert_close(pair.correlation, aucs.corr().loc[pair.model_a, pair.model_b])
 
 
-def test_paired_differences(spark, any_tables):
-    result = evaluation.paired_differences(spark, any_tables.folder)
-    found = result.toPandas().set_index(["metric", "model_a", "model_b"])
+@job(evaluation.paired_differences)
+def test_paired_differences(any_tables, ran):
+    found = ran.frame.set_index(["metric", "model_a", "model_b"])
     metrics = resample_metrics(any_tables.scores).dropna()
     for metric in metrics:
         wide = metrics[metric].unstack("model")
@@ -82,8 +84,9 @@ def test_paired_differences(spark, any_tables):
             assert_close(row, [len(gaps), gaps.mean(), t, p, rows.corr().loc[a, b]], 1e-7)
 
 
-def test_confusion_stats(spark, any_tables):
-    found = evaluation.confusion_stats(spark, any_tables.folder).toPandas()
+@job(evaluation.confusion_stats)
+def test_confusion_stats(any_tables, ran):
+    found = ran.frame
     groups = any_tables.scores.groupby(["model", "repeat_no"])
     assert len(found) == groups.ngroups
     for row in found.itertuples():
@@ -101,8 +104,9 @@ def test_confusion_stats(spark, any_tables):
         assert_close(row.mcnemar_p, np.maximum(mcnemar, 1e-12))
 
 
-def test_adaptive_race(spark, any_tables):
-    found = evaluation.adaptive_race(spark, any_tables.folder).toPandas().set_index("candidate_id")
+@job(evaluation.adaptive_race)
+def test_adaptive_race(any_tables, ran):
+    found = ran.frame.set_index("candidate_id")
     aucs = resample_metrics(any_tables.read("tuning_scores").dropna().drop_duplicates(), "candidate_id").auc.unstack(0)
     expected = {}
     for _, candidates in any_tables.read("tuning_candidates").groupby("model").candidate_id:
@@ -120,8 +124,9 @@ def test_adaptive_race(spark, any_tables):
     assert_close(found.loc[list(expected), ["resamples_used", "mean_auc", "lost_to"]], list(expected.values()))
 
 
-def test_approximate_auc_encloses_the_exact_one(spark, any_tables):
-    found = evaluation.approx_auc(spark, any_tables.folder).toPandas()
+@job(evaluation.approx_auc)
+def test_approximate_auc_encloses_the_exact_one(any_tables, ran):
+    found = ran.frame
     groups = any_tables.scores.groupby(["model", "repeat_no"])
     assert len(found) == groups.ngroups
     for row in found.itertuples():
@@ -134,8 +139,9 @@ def test_approximate_auc_encloses_the_exact_one(spark, any_tables):
             assert row.auc == pytest.approx(exact, abs=0.001)
 
 
-def test_approximate_profile_is_within_its_bounds(spark, any_tables):
-    found = profiling.approx_profile(spark, any_tables.folder).toPandas()
+@job(profiling.approx_profile)
+def test_approximate_profile_is_within_its_bounds(any_tables, ran):
+    found = ran.frame
     train = any_tables.read("passengers_train")
     assert list(found.column_name) == list(train.columns)
     for row in found.itertuples():
@@ -149,8 +155,9 @@ def test_approximate_profile_is_within_its_bounds(spark, any_tables):
             assert (values <= estimate).sum() >= (share - 0.001) * row.n - 1
 
 
-def test_principal_components_by_variable(spark, any_tables):
-    found = profiling.pca_variable_report(spark, any_tables.folder).toPandas()
+@job(profiling.pca_variable_report)
+def test_principal_components_by_variable(any_tables, ran):
+    found = ran.frame
     coordinates = found.pivot(index="variable", columns="component_no", values="coordinate").loc[BASIC].to_numpy()
     correlations = any_tables.train[BASIC].dropna().corr()
     eigenvalues = np.linalg.eigvalsh(correlations)[::-1]
@@ -162,8 +169,9 @@ def test_principal_components_by_variable(spark, any_tables):
     assert_close(found.contribution, 100 * found.cos2 / found.eigenvalue)
 
 
-def test_feature_screening(spark, any_tables):
-    found = profiling.feature_screening_report(spark, any_tables.folder).toPandas().set_index("feature")
+@job(profiling.feature_screening_report)
+def test_feature_screening(any_tables, ran):
+    found = ran.frame.set_index("feature")
     train = any_tables.train.eval("family_size = pclass + sibsp")
     train = train.assign(has_cabin=train.cabin.fillna("") != "", large_family=train.family_size > 4)
     assert len(found) == 9 and found.query("redundant").depends_on.to_dict() == {"family_size": "pclass,sibsp"}

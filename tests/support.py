@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 
 BASIC = ["pclass", "female", "age", "sibsp", "parch", "fare"]
 NUMBERS = ["pclass", "age", "sibsp", "parch", "fare"]
@@ -53,6 +55,11 @@ class Tables:
             return database.sql(sql).to_arrow_table()
 
 
+def job(function: Callable, prepared: bool = False) -> pytest.MarkDecorator:
+    """Marks the job whose outcome the fixture ``ran`` gives. A ``prepared`` one resumes from stored features."""
+    return pytest.mark.job(function=function, prepared=prepared)
+
+
 def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order; doubles agree to nine digits."""
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]

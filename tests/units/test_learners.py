@@ -137,6 +137,23 @@ def test_a_forest_depends_on_its_seed_alone(frame, monkeypatch):
     assert_close(fitted(frame.orderBy("c").repartition(11), 1, DepthTree(depth=2)), expected)
 
 
+def test_losing_every_cached_block_between_passes_changes_no_model(spark, frame, monkeypatch):
+    add_up = blocks.BlockTable.add_up
+
+    def add_up_after_a_loss(*arguments):
+        spark.catalog.clearCache()
+        return add_up(*arguments)
+
+    def fitted() -> pd.Series:
+        with TrainingData(frame, "id", "y", FEATURES) as own:
+            return predictions(frame, p=GradientBoost(rounds=2, depth=2).fit(own)).p
+
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 3)
+    expected = fitted()
+    monkeypatch.setattr(blocks.BlockTable, "add_up", add_up_after_a_loss)
+    assert_close(fitted(), expected)
+
+
 def test_trees_learn_where_gaps_belong(frame, rows):
     with TrainingData(frame, "id", "y", ["gappy", "same"]) as own:
         found = predictions(frame, p=DepthTree(depth=1).fit(own), boosted=LogitBoost(rounds=2).fit(own))
