@@ -201,7 +201,6 @@ class Problem:
     ridge: np.ndarray | float = 0.0
     bounds: Bounds = "free"
     tolerance: float = 1e-8
-    start: np.ndarray | None = None
     basis: np.ndarray | None = None
 
     def __post_init__(self) -> None:
@@ -210,7 +209,7 @@ class Problem:
         self.free = list(self.free)
         self.lasso = np.broadcast_to(self.lasso, size)
         self.ridge = np.broadcast_to(self.ridge, size)
-        self.point = self._accepted = np.zeros(size) if self.start is None else self.start
+        self.point = self._accepted = np.zeros(size)
         self.last = self.origin.derivatives
         self._objective = np.inf
 
@@ -218,6 +217,10 @@ class Problem:
     def coefficients(self) -> np.ndarray:
         return self.point @ self.basis
 
+    def start_from(self, point: np.ndarray) -> Problem:
+        self.point = self._accepted = point
+        return self
+
     def step(self, here: Derivatives) -> bool:
         """Move on, given the derivatives at ``point``, and tell whether the minimum is reached."""
         objective = here.loss + self.lasso @ np.abs(self.point) + self.ridge @ np.square(self.point) / 2
@@ -242,7 +245,12 @@ class Problem:
 
 def solve(data: TrainingData, problems: Sequence[Problem]) -> None:
     """Take Newton steps, shortened where they overshoot, until every problem is solved."""
-    problems = [p for p in problems if p.start is not None or not p.step(p.origin.derivatives)]
+
+    def is_solved_from_origin(problem: Problem) -> bool:
+        starts_there = not problem.point.any() and not problem.origin.design.handicap
+        return starts_there and problem.step(problem.origin.derivatives)
+
+    problems = [problem for problem in problems if not is_solved_from_origin(problem)]
     for _ in range(MAX_NEWTON_STEPS):
         if not problems:
             return

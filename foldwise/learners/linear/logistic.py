@@ -13,6 +13,9 @@ from foldwise.learning.base import Fit, Learner, Model
 from foldwise.learning.data import TrainingData
 from foldwise.operators.moments import independent_columns
 
+# Beyond this many fits, one per learner is solved first and the others start from its solution.
+MANY_FITS = 200
+
 
 @dataclass(frozen=True, kw_only=True)
 class Logistic(Learner):
@@ -35,9 +38,16 @@ class Logistic(Learner):
     @staticmethod
     def fit_many(data: TrainingData, fits: Sequence[Fit]) -> list[Model]:
         starts = origins(data, [Design.of(data, fit) for fit in fits])
-        problems = [fit.learner.problem(origin) for fit, origin in zip(fits, starts)]
-        solve(data, problems)
-        return [fit.learner.model(problem) for fit, problem in zip(fits, problems)]
+        problems = {fit: fit.learner.problem(origin) for fit, origin in zip(fits, starts)}
+        unsolved = dict(problems)
+        if len(fits) > MANY_FITS:
+            # The minimum does not depend on where the search starts, and those of one learner lie close.
+            leaders = {fit.learner: fit for fit in fits}
+            solve(data, [unsolved.pop(leader) for leader in leaders.values()])
+            for fit, problem in unsolved.items():
+                problem.start_from(problems[leaders[fit.learner]].point)
+        solve(data, list(unsolved.values()))
+        return [fit.learner.model(problems[fit]) for fit in fits]
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -48,9 +48,8 @@ class LinearSvm(Learner):
             for origin, ridge, path in zip(starts, ridges, paths):
                 sharpened = replace(origin, design=replace(origin.design, handicap=sharpness))
                 # The unknowns are the plane's coefficients times the sharpness.
-                start = sharpness * _extrapolated(path, len(ridge))
-                penalty = ridge / sharpness
-                problems.append(Problem(sharpened, origin.varying, ridge=penalty, tolerance=0.02, start=start))
+                problem = Problem(sharpened, origin.varying, ridge=ridge / sharpness, tolerance=0.02)
+                problems.append(problem.start_from(sharpness * _extrapolated(path, len(ridge))))
             solve(data, problems)
             for path, problem in zip(paths, problems):
                 path.append(problem.point / sharpness)
