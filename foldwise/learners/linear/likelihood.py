@@ -60,6 +60,7 @@ class Design:
 
     def take(self, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
         """The terms without gaps, and the row weights, which are 0 for incomplete rows."""
+        batch.check_two_classes()
         terms = self.terms(batch)
         gaps = np.isnan(terms)
         terms[gaps] = 0

@@ -102,6 +102,7 @@ class _MarginSample:
         return sum((tree.predict(codes, self.width) for tree in self.recent), margin)
 
     def draw(self, block: Block, batch: Batch, codes: np.ndarray) -> Drawn:
+        batch.check_two_classes()
         count = batch.count
         if self.learner.subsample < 1:
             count = subsample_counts(block_generator(block, *self.seed), count, self.learner.subsample)

@@ -142,46 +142,60 @@ class Sapling:
 
     def next_level(self, histogram: np.ndarray) -> tuple[Tree, np.ndarray, np.ndarray]:
         """The tree once its open nodes are split, the new open nodes and the features offered to them."""
-        growth, offered = self.growth, self.offered
+        growth = self.growth
         rng = np.random.default_rng([*self.seed, len(self.tree.nodes), 1])
-        fill_codes = np.take(growth.fill_codes, offered) if growth.fill_codes else np.zeros_like(offered)
-        left = _left_sums(histogram, fill_codes)
-        whole = histogram[:, :, :1].sum(axis=-1, keepdims=True)
-        right = whole - left
-        least = np.maximum(growth.min_leaf, 1e-9 * whole[0])
-        sides = (Side(*sums[:2]) for sums in (histogram, left, right, whole))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            choice = growth.rule.choose(Cuts(*sides, (left[0] >= least) & (right[0] >= least)), rng)
-
-        split = np.flatnonzero(choice.merit.max(axis=1) > -np.inf)
-        column = choice.merit.argmax(axis=1)[split]
-        option = choice.cut[split, column]
-        fill_code = fill_codes[split, column]
-        left = left[:, split, column, option]
-        right = right[:, split, column, option]
-        cut = option % growth.width
-        saw_gaps = histogram[0, split, column, MISSING_CODE] > 0
-        untried = np.where(fill_code != MISSING_CODE, fill_code <= cut, left[0] >= right[0])
+        splits = self._choose_splits(histogram, rng)
 
         nodes = self.tree.nodes.copy()
-        parents = self.open_nodes[split]
-        nodes["left"][parents] = len(nodes) + 2 * np.arange(len(split))
-        nodes["feature"][parents] = offered[split, column]
-        nodes["cut"][parents] = cut
-        nodes["missing_left"][parents] = np.where(saw_gaps, option < growth.width, untried)
-        nodes["gain"][parents] = choice.gain[split, column]
-        children = np.zeros(2 * len(split), NODE)
+        nodes["left"][splits.node] = len(nodes) + 2 * np.arange(len(splits.node))
+        for name in ("feature", "cut", "missing_left", "gain"):
+            nodes[name][splits.node] = getattr(splits, name)
+        children = np.zeros(2 * len(splits.node), NODE)
         children["left"] = LEAF
         children["depth"] = nodes["depth"][-1] + 1
-        for name, own, of_left, of_right in zip(SUMS, whole, left, right):
-            nodes[name][self.open_nodes] = own.ravel()
+        for name, by_code, of_left, of_right in zip(SUMS, histogram[:, :, 0], splits.left_sums, splits.right_sums):
+            nodes[name][self.open_nodes] = by_code.sum(axis=-1)
             children[name][0::2] = of_left
             children[name][1::2] = of_right
+
         may_split = (children["depth"] < growth.depth) & (children["weight"] >= 2 * growth.min_leaf)
         opened = len(nodes) + np.flatnonzero(may_split)
         tree = Tree(np.concatenate([nodes, children], dtype=NODE), self.tree.roots)
         return tree, opened, growth.offer(len(opened), rng)
 
+    def _choose_splits(self, histogram: np.ndarray, rng: np.random.Generator) -> _Splits:
+        growth, offered = self.growth, self.offered
+        fill_codes = np.take(growth.fill_codes, offered) if growth.fill_codes else np.zeros_like(offered)
+        left = _left_sums(histogram, fill_codes)
+        whole = histogram[:, :, :1].sum(axis=-1, keepdims=True)
+        right = whole - left
+        least = np.maximum(growth.min_leaf, 1e-9 * whole[0])
+        sides = (Side(*sums[:2]) for sums in (histogram, left, right, whole))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            choice = growth.rule.choose(Cuts(*sides, (left[0] >= least) & (right[0] >= least)), rng)
+
+        splitting = np.flatnonzero(choice.merit.max(axis=1) > -np.inf)
+        best = splitting, choice.merit.argmax(axis=1)[splitting]
+        option = choice.cut[best]
+        cut = option % growth.width
+        left, right = left[:, *best, option], right[:, *best, option]
+        # Where a node saw no gaps, later ones follow the feature's fill or else the larger side.
+        untried = np.where(fill_codes[best] != MISSING_CODE, fill_codes[best] <= cut, left[0] >= right[0])
+        missing_left = np.where(histogram[0, *best, MISSING_CODE] > 0, option < growth.width, untried)
+        return _Splits(self.open_nodes[splitting], offered[best], cut, missing_left, choice.gain[best], left, right)
+
+
+class _Splits(NamedTuple):
+    """The splits of one level, with an entry per node that is split."""
+
+    node: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    missing_left: np.ndarray
+    gain: np.ndarray
+    left_sums: np.ndarray
+    right_sums: np.ndarray
+
 
 def _left_sums(histogram: np.ndarray, fill_codes: np.ndarray) -> np.ndarray:
     """Sums left of every cut with the gaps going left and, if there are gaps, again with them going right.

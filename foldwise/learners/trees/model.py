@@ -136,8 +136,8 @@ class TreeEnsemble(Model):
     gives_log_odds: bool = False
 
     @property
-    def reads_cells(self) -> bool:
-        return True
+    def constant_within(self) -> Bins:
+        return self.bins
 
     @cached_property
     def features(self) -> tuple[str, ...]:

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from foldwise.functions.sql_text import quoted
+from foldwise.learning.bins import Bins
 from foldwise.learning.data import TrainingData
 from foldwise.learning.rows import ALL_ROWS, Batch, Rows
 from foldwise.runtime import concurrently
@@ -44,9 +45,9 @@ class Model(ABC):
         raise NotImplementedError(f"{type(self).__name__} has no importance; use permutation_importance.")
 
     @property
-    def reads_cells(self) -> bool:
-        """Whether it gives the same prediction to all rows of a cell of its training data."""
-        return False
+    def constant_within(self) -> Bins | None:
+        """Bins whose codes alone decide the prediction, if there are such."""
+        return None
 
     @property
     def is_portable(self) -> bool:
@@ -98,6 +99,7 @@ class Learner(ABC):
 
     # Whether one more fit in a request costs only arithmetic, and no further passes over the table.
     shares_passes: ClassVar[bool] = True
+    # Whether it learns from the counted cells of the data instead of its rows.
     reads_cells: ClassVar[bool] = False
 
     @staticmethod

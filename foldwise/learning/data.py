@@ -66,7 +66,8 @@ class Source:
 class TrainingData:
     """Numeric features, a label, optional row weights and the tag columns that define folds.
 
-    Use it in a ``with`` block, which frees its caches afterwards.
+    Classifiers need a label of 0 or 1. A row of weight 3 counts like three rows, also towards a leaf's
+    least size. Use it in a ``with`` block, which frees its caches afterwards.
     """
 
     def __init__(
@@ -117,6 +118,9 @@ class TrainingData:
     def bins(self) -> Bins:
         return self._once("bins", lambda: Bins.fit(self.frame, self.key, self.features, self.max_bins, self.seed))
 
+    def is_binned_by(self, bins: Bins | None) -> bool:
+        return bins is not None and bins is self._cached.get("bins")
+
     def by_selection(self, selections: Sequence[Rows]) -> DataFrame:
         """Each row once per set that holds it, with the set's position as ``selection_no``."""
         places = ", ".join(f"if({rows.sql()}, {position}, NULL)" for position, rows in enumerate(selections))

@@ -85,6 +85,10 @@ class Batch:
         values = np.array([self.columns[feature] for feature in features], float).reshape(len(features), self.size)
         return values if fills is None else np.where(np.isnan(values), np.reshape(fills, (-1, 1)), values)
 
+    def check_two_classes(self) -> None:
+        if not ((self.label == 0) | (self.label == 1)).all():
+            raise ValueError("This learner needs a label of 0 or 1.")
+
     def remember(self, owner: Any, compute: Callable[[], Any]) -> Any:
         """Compute something once for all models that share ``owner``."""
         if id(owner) not in self._remembered:

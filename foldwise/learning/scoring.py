@@ -99,18 +99,20 @@ def _predictions(frame: DataFrame, outputs: Mapping[str, Sequence[Scoring]]) ->
 
 
 def assess(data: TrainingData, scorings: Sequence[Scoring]) -> list[Metrics]:
-    """The metrics of each model on its rows of the data it was fitted on, without storing a prediction.
+    """The metrics of each model on its rows of the data, without storing a prediction.
 
     Rows count by their weights. A metric that is undefined, like AUC with one class, is NaN.
     """
-    frame, attached = data.frame, {}
+    frame = data.frame
+    attached, on_cells, on_rows = {}, {}, {}
     for position, (model, rows) in enumerate(scorings):
-        frame, reader = model.attach(frame, rows, f"_score_{position}")
-        if not set(reader.features) <= set(data.features):
+        if not model.is_portable:
+            frame, reader = model.attach(frame, rows, f"_score_{position}")
             attached[position] = Scoring(reader, rows)
-    rest = {position: scoring for position, scoring in enumerate(scorings) if position not in attached}
-    on_cells = {position: scoring for position, scoring in rest.items() if scoring.model.reads_cells}
-    on_rows = {position: scoring for position, scoring in rest.items() if position not in on_cells}
+        elif data.is_binned_by(model.constant_within):
+            on_cells[position] = Scoring(model, rows)
+        else:
+            on_rows[position] = Scoring(model, rows)
 
     def assess_attached() -> dict[int, Metrics]:
         columns = sorted({feature for model, _ in attached.values() for feature in model.features})

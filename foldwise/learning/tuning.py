@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from foldwise.learning.base import Fit, Learner, Model, fit_all
+from foldwise.learning.bins import Bins
 from foldwise.learning.data import TrainingData
 from foldwise.learning.rows import ALL_ROWS, Batch, Folds, Resample, Rows
 from foldwise.learning.scoring import METRICS, Metrics, Scoring, assess
@@ -187,8 +188,8 @@ class TunedModel(Model):
         return self.model.features
 
     @property
-    def reads_cells(self) -> bool:
-        return self.model.reads_cells
+    def constant_within(self) -> Bins | None:
+        return self.model.constant_within
 
     @property
     def is_portable(self) -> bool:

@@ -113,20 +113,22 @@ def fit_newton_boost(
 
 def fit_gbm(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Score with stochastic gradient-boosted trees."""
-    rows = _passengers(spark, data_dir, seed, fill_gaps=False)
-    return _fit_and_score(rows, {"probability": GradientBoost()}, OutputFolder.for_job(spark, "fit_gbm", out_dir), seed)
+    learners = {"probability": GradientBoost()}
+    out = OutputFolder.for_job(spark, "fit_gbm", out_dir)
+    return _fit_and_score(_passengers(spark, data_dir, seed, fill_gaps=False), learners, out, seed)
 
 
 def fit_adaboost(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Score with trees that are boosted by reweighting the misclassified rows."""
-    rows = _passengers(spark, data_dir, seed, fill_gaps=False)
-    return _fit_and_score(rows, {"probability": AdaBoost()}, OutputFolder.for_job(spark, "fit_adaboost", out_dir), seed)
+    learners = {"probability": AdaBoost()}
+    out = OutputFolder.for_job(spark, "fit_adaboost", out_dir)
+    return _fit_and_score(_passengers(spark, data_dir, seed, fill_gaps=False), learners, out, seed)
 
 
 def fit_gain_ratio_trees(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Score with one pruned gain-ratio tree, and with a boosted committee of them."""
+    """Score with one gain-ratio tree, and with a boosted committee of them."""
     learners = {"single_tree": GainTrees(rounds=1), "probability": GainTrees()}
     out = OutputFolder.for_job(spark, "fit_gain_ratio_trees", out_dir)
     return _fit_and_score(_passengers(spark, data_dir, seed, fill_gaps=False), learners, out, seed)

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 
@@ -192,6 +193,18 @@ def test_assessment_in_tasks_agrees_with_scoring_in_sql(frame, rows):
         assert own["auc"] == pytest.approx(auc(y, p), abs=1e-3)
 
 
+def test_a_model_is_assessed_on_other_data_by_its_own_bins(data, frame):
+    model, others = DepthTree().fit(data), frame.where("b > 4")
+    with TrainingData(others, "id", "y", FEATURES) as own:
+        (metrics,) = assess(own, [Scoring(model)])
+    assert_close(metrics["accuracy"], predictions(others, p=model).eval("(p >= 0.5) == y").mean())
+
+
+def test_a_classifier_refuses_other_labels(frame):
+    with TrainingData(frame, "id", "c", ["a"]) as own, pytest.raises(PythonException, match="label of 0 or 1"):
+        Logistic().fit(own)
+
+
 def test_a_network_learns_what_no_line_can(frame, rows):
     crossed = frame.selectExpr("id", "a", "b", "c", "int((a > 1) != (b > 5)) AS y")
     with TrainingData(crossed, "id", "y", FEATURES) as own:
