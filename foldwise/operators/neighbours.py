@@ -185,7 +185,8 @@ def _meet(queries: DataFrame, points: DataFrame, search: _Search) -> DataFrame:
     spark = queries.sparkSession
     demand = collect_small(queries.groupBy(cell).count(), "shards", 2 * MAX_REGIONS * _PROBES_PER_REGION)
     needed = [(region, shard, math.ceil(count / GROUP_QUERIES)) for region, shard, count in demand]
-    tasks = max(sum(count for _, _, count in needed), 1)
+    # Groups are hashed to tasks; with some to spare, few tasks get more than one.
+    tasks = 3 * sum(count for _, _, count in needed) + 1
 
     def grouped(frame: DataFrame, copy: Column):
         copies = F.broadcast(summary_table(spark, needed, "_region bigint, _shard int, _needed int"))

@@ -21,7 +21,7 @@ from foldwise.runtime import concurrently, spread
 from foldwise.sources.manifest import LINE_KEY, parse_lines, record_fields
 from foldwise.sources.outputs import OutputFolder
 from foldwise.sources.tables import SCHEMAS
-from foldwise.streaming.replay import catch_up, table_stream
+from foldwise.streaming.replay import catch_up, large_state, table_stream
 from foldwise.streaming.upserts import UpsertTable
 
 # Of two lines about one passenger, the one that is higher in these columns is the newer.
@@ -80,7 +80,7 @@ def stream_confusion_counts(spark: SparkSession, data_dir: str, out_dir: str | N
     table = UpsertTable(out, "daily_counts", schema, day)
     scores = table_stream(data_dir, "member_scores", out).dropDuplicates([KEY, "model", "repeat_no"])
     counts = confusion_counts(scores.withColumn("score_date", F.to_date("scored_at")), day, LABEL, "probability")
-    catch_up(counts.writeStream.outputMode("update").foreachBatch(table.upsert), out)
+    catch_up(counts.writeStream.outputMode("update").foreachBatch(table.upsert), out, large_state(spark))
     return with_rates(table.read(), ["accuracy"])
 
 

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.randomness import DEFAULT_SEED, bootstrap_count, standard_normal, uniform
 from foldwise.functions.sql_text import quoted
+from foldwise.functions.values import clip
 from foldwise.operators.blocks import Block, BlockTable
 from foldwise.operators.moments import RELATIVE_TOLERANCE, column_means, cross_products
-from foldwise.runtime import materialize, ship_package, spread
+from foldwise.runtime import collect_small, materialize, ship_package, spread
 
-# A gap in a category is drawn among at most this many of its commonest levels.
-MAX_LEVELS = 32
+# Every level is a variable of the model. A category with more is refused; pool its rare levels first.
+MAX_LEVELS = 200
 # Up to this many sums are collected; with more, every iteration is a Spark pass over the patterns.
 MAX_COLLECTED_SUMS = 200_000
 MAX_ITERATIONS = 1_000
@@ -41,7 +42,7 @@ class NormalModel:
         cls, frame: DataFrame, numbers: Sequence[str], categories: Sequence[str] = (), weight: str | None = None
     ) -> NormalModel:
         """Maximise the likelihood of all observed cells."""
-        levels = {column: _commonest(frame, column) for column in categories}
+        levels = {column: _commonest_first(frame, column) for column in categories}
         values = {f"_value_{no}": value for no, value in enumerate(_variables(numbers, levels))}
         gaps = F.concat(*(F.expr(f"if({name} IS NULL, '?', '.')") for name in values))
         table = frame.withColumns(values).withColumn("_gaps", gaps)
@@ -84,10 +85,10 @@ class NormalModel:
         changes = {c: F.coalesce(c, F.expr(f"_completed[{self.numbers.index(c)}]")) for c in noise}
         first = len(self.numbers)
         for column, levels in self.levels.items():
-            indicators = [f"_completed[{first + no}]" for no in range(len(levels) - 1)]
-            first += len(indicators)
             if column in columns and levels:
+                indicators = F.slice("_completed", first + 1, len(levels) - 1)
                 changes[column] = F.coalesce(column, _draw_level(levels, indicators, uniform(keys, seed, column)))
+            first += len(levels[1:])
         return self._fill(frame, columns, noise, changes)
 
     def _fill(
@@ -130,9 +131,10 @@ class NormalModel:
         return np.hstack([values, deviations])
 
 
-def _commonest(frame: DataFrame, column: str) -> tuple:
+def _commonest_first(frame: DataFrame, column: str) -> tuple:
     counted = frame.dropna(subset=[column]).groupBy(column).count()
-    return tuple(row[0] for row in counted.orderBy(F.desc("count"), column).take(MAX_LEVELS))
+    counts = dict(collect_small(counted, f"levels of {column}", MAX_LEVELS))
+    return tuple(sorted(counts, key=lambda level: (-counts[level], level)))
 
 
 def _variables(numbers: Sequence[str], levels: Mapping[str, Sequence]) -> list[Column]:
@@ -140,14 +142,20 @@ def _variables(numbers: Sequence[str], levels: Mapping[str, Sequence]) -> list[C
     return [variable.cast("double") for variable in [*map(F.col, numbers), *indicators]]
 
 
-def _draw_level(levels: Sequence, indicators: Sequence[str], draw: Column) -> Column:
-    """Pick a level with chances from its indicator, clipped to [0, 1] and normalised."""
-    chances = [f"greatest(0, least(1, {value}))" for value in [" - ".join(["1D", *indicators]), *indicators]]
-    position = draw * F.expr(" + ".join(chances))
-    level = F.lit(levels[0])
-    for no in range(1, len(levels)):
-        level = F.when(position > F.expr(" + ".join(chances[:no])), levels[no]).otherwise(level)
-    return level
+def _draw_level(levels: Sequence, indicators: Column, draw: Column) -> Column:
+    """Pick a level with chances from the array of indicators, clipped to [0, 1] and normalised."""
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    def pass_level(state: Column, chance: Column) -> Column:
+        left = state["left"] - chance
+        return F.struct(left.alias("left"), (state["passed"] + (left > 0).cast("int")).alias("passed"))
+
+    chances = F.transform(F.concat(F.array(1 - total(indicators)), indicators), lambda value: clip(value, 0.0, 1.0))
+    start = F.struct((draw * total(chances)).alias("left"), F.lit(0).alias("passed"))
+    passed = F.aggregate(chances, start, pass_level)["passed"]
+    return F.get(F.lit(list(levels)), F.least(passed, F.lit(len(levels) - 1)))
 
 
 def _conditional(covariance: np.ndarray, missing: np.ndarray, observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import threading
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from foldwise.sources import files
@@ -13,6 +15,8 @@ from foldwise.sources.tables import SCHEMAS, read_table, table_path
 
 DEFAULT_BATCHES = 3
 
+_starting = threading.Lock()
+
 
 def table_stream(data_dir: str, name: str, out: OutputFolder, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """A table as a stream of about ``batches`` batches, read with its declared schema.
@@ -31,10 +35,33 @@ def table_stream(data_dir: str, name: str, out: OutputFolder, batches: int = DEF
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(folder)
 
 
-def catch_up(writer: DataStreamWriter, out: OutputFolder) -> None:
-    """Process all that has arrived since the job's checkpoint, and stop."""
-    query = writer.option("checkpointLocation", out.path("checkpoint")).trigger(availableNow=True).start()
+def catch_up(writer: DataStreamWriter, out: OutputFolder, defaults: Mapping[str, str] | None = None) -> None:
+    """Process all that has arrived since the job's checkpoint, and stop.
+
+    ``defaults`` are SQL settings for this query alone, which apply where the session leaves them unset.
+    """
+    conf = out.spark.conf
+    with _starting:
+        unset = {name: value for name, value in (defaults or {}).items() if conf.get(name, None) is None}
+        try:
+            for name, value in unset.items():
+                conf.set(name, value)
+            query = writer.option("checkpointLocation", out.path("checkpoint")).trigger(availableNow=True).start()
+        finally:
+            for name in unset:
+                conf.unset(name)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for a query whose state grows with the rows: it lies on disk, in one part per core."""
+    store = "spark.sql.streaming.stateStore"
+    return {
+        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }

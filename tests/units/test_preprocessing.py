@@ -84,6 +84,14 @@ def test_the_normal_model_copes_with_dependent_and_constant_columns(frame):
     np.testing.assert_allclose(found.hidden, found.mixed, atol=1e-3)
 
 
+def test_a_category_is_drawn_by_its_shares_given_the_other_columns(spark):
+    kinds = "CASE WHEN id % 3 = 0 THEN NULL WHEN side = 1 THEN 'a' WHEN id % 8 = 0 THEN 'b' ELSE 'c' END AS kind"
+    rows = spark.range(6_000).selectExpr("id", "id % 2 AS side", kinds)
+    found = NormalModel.fit(rows, ["side"], ["kind"]).fill_with_draws(rows, ["id"], ["kind"]).toPandas()
+    shares = found[found.id % 3 == 0].groupby("side").kind.value_counts(normalize=True).to_dict()
+    assert shares == pytest.approx({(1, "a"): 1, (0, "b"): 0.25, (0, "c"): 0.75}, abs=0.05)
+
+
 def test_neighbours_fill_rows_without_any_value_and_need_donors(frame):
     rows = frame.selectExpr("id", "gappy", "gappy * 2 AS twice", "empty")
     found = fit_neighbour_fill(rows, ["gappy", "twice"]).with_counts(rows).where("id = 0").first()
