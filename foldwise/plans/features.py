@@ -18,7 +18,7 @@ from foldwise.preprocessing.chain import Chain
 from foldwise.preprocessing.normal_model import NormalModel
 from foldwise.preprocessing.power import fit_power_transform
 from foldwise.preprocessing.scaling import fit_standard_scaler
-from foldwise.runtime import collect_small, concurrently, materialize
+from foldwise.runtime import collect_small, concurrently, materialize, spread
 from foldwise.sources.outputs import OutputFolder
 
 FEATURES = (
@@ -73,7 +73,7 @@ def prepare_features(
     both = pooled(spark, data_dir)
 
     def fit_levels() -> tuple[DataFrame, Levels]:
-        categorised = materialize(_categorised(both, blank_port))
+        categorised = materialize(_categorised(spread(both, KEY), blank_port))
         return categorised, Levels.of(out.write_table("levels", coded_levels(categorised, _CATEGORIES)))
 
     def fit_scaling() -> Chain:

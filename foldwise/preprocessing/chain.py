@@ -88,8 +88,12 @@ def fit_chain(
     if "drop_class_constant" in steps and label is None:
         raise ValueError("The step drop_class_constant needs a label.")
     chain = Chain((), tuple(columns), tuple(columns))
-    for name in STEP_ORDER:
-        if name in steps and chain.outputs:
+    ordered = [name for name in STEP_ORDER if name in steps]
+    if "center" in steps and "scale" in steps:
+        # Together they need only one scan.
+        ordered = ["standardise" if name == "center" else name for name in ordered if name != "scale"]
+    for name in ordered:
+        if chain.outputs:
             chain = chain.followed_by(_fit_step(name, chain.transform(frame), key, list(chain.outputs), label))
     return chain
 
@@ -104,8 +108,8 @@ def _fit_step(name: str, frame: DataFrame, key: str, columns: list[str], label:
             return DropColumns(tuple(row.feature for row in collect_small(flagged, "columns")))
         case "rebase":
             return fit_rebase(frame, columns)
-        case "center" | "scale":
-            return fit_standard_scaler(frame, columns, center=name == "center", scale=name == "scale")
+        case "center" | "scale" | "standardise":
+            return fit_standard_scaler(frame, columns, center=name != "scale", scale=name != "center")
         case "range":
             return fit_range_scaler(frame, columns)
         case "neighbour_fill":

@@ -12,6 +12,7 @@ from foldwise.operators import blocks, joins, neighbours, resampling
 from foldwise.operators.blocks import BlockTable
 from foldwise.operators.metrics import bounded_auc
 from foldwise.operators.ordering import SLICE, ordered_slices, running_totals
+from foldwise.operators.quantiles import group_summary
 from foldwise.plans.sql import statement
 from foldwise.preprocessing import normal_model
 from tests.support import assert_close, assert_same_rows, auc
@@ -57,6 +58,13 @@ def test_running_totals_split_a_hot_group(spark, as_if_large):
     assert_close(found[["running_amount", "total_amount"]].T, [groups.cumsum(), groups.transform("sum")])
 
 
+def test_a_group_with_very_many_values_is_summarised_in_slices(spark, as_if_large, monkeypatch):
+    rows = spark.range(3_000).selectExpr("if(id % 3 = 0, NULL, id % 500) AS g", "nullif(id * id % 1009, 4) / 8 AS x")
+    expected = group_summary(rows, ["g"], "x").toArrow()
+    monkeypatch.setattr(joins, "HEAVY_KEY_ROWS", 50)
+    assert_same_rows(group_summary(rows, ["g"], "x").toArrow(), expected)
+
+
 def test_block_sums_are_the_same_through_every_level_of_merging(spark, monkeypatch):
     def summarise(block):
         for key in range(3):

@@ -14,6 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from foldwise.ensembles.members import cross_fit, on_subsets, with_out_of_fold
 from foldwise.ensembles.study import ModelSpec, Study, held_out_predictions, new_predictions, run_study
 from foldwise.learners.gaussian import LinearDiscriminant, NaiveBayes
+from foldwise.learners.linear import logistic
 from foldwise.learners.linear.logistic import ElasticNet, Logistic
 from foldwise.learners.linear.quadratic import minimise_quadratic
 from foldwise.learners.mllib import MLlibLearner
@@ -171,6 +172,14 @@ def test_logistic_regression_weighs_rows_and_leaves_out_dependent_features(frame
     assert net.coefficients[0] == discriminant.coefficients[0] == discriminant.coefficients[3] == 0
 
 
+def test_starting_from_another_folds_solution_gives_the_same_minimum(data, monkeypatch):
+    learners = [Logistic(), ElasticNet(mixing=0.9, penalty=0.02)]
+    fits = [Fit(learner, resample.training) for learner in learners for resample in FOLDS.resamples()]
+    expected = [model.coefficients for model in fit_all(data, fits)]
+    monkeypatch.setattr(logistic, "MANY_FITS", 1)
+    assert_close([model.coefficients for model in fit_all(data, fits)], expected)
+
+
 def test_classes_that_can_be_told_apart_exactly_still_give_a_model(frame, rows):
     with TrainingData(frame.selectExpr("id", "b", "int(b > 5) AS y"), "id", "y", ["b"]) as own:
         found = predictions(frame, p=Logistic(tolerance=1e-3).fit(own))

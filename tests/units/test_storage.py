@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from foldwise import cli, runtime
 from foldwise.sources.csv_files import read_csv, write_csv
 from foldwise.sources.outputs import OutputFolder, summary_table
+from foldwise.streaming.replay import catch_up, table_stream
 from foldwise.streaming.upserts import UpsertTable
 
 # Made-up text from the characters that CSV dialects treat specially.
@@ -59,6 +60,18 @@ def test_upserts_survive_repeated_batches_and_snapshots(spark, tmp_path):
     assert len(pd.read_parquet(tmp_path / "table" / "batch_id=2")) == 3
 
 
+def test_a_stored_file_is_replayed_in_batches_with_settings_of_its_own(spark, odd_tables, tmp_path):
+    out, seen = OutputFolder(spark, str(tmp_path)), []
+    defaults = {"spark.sql.pivotMaxValues": "7", "spark.sql.shuffle.partitions": "1"}
+
+    def note(batch, batch_id):
+        seen.append((batch.count(), *(batch.sparkSession.conf.get(name) for name in defaults)))
+
+    catch_up(table_stream(odd_tables.folder, "passengers_train", out).writeStream.foreachBatch(note), out, defaults)
+    assert seen == [(120, "7", "8")] * 3
+    assert spark.conf.get("spark.sql.pivotMaxValues", None) is None
+
+
 def test_a_cluster_never_gets_a_local_temporary_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
