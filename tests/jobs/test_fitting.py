@@ -1,13 +1,14 @@
 """Models with one right answer, against step-by-step NumPy versions."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from foldwise.learners.trees import exact_splits
 from foldwise.plans import fitting
+from foldwise.runtime import concurrently
 from tests.support import BASIC, assert_close, assert_same_rows, job, logistic_regression, logit, sigmoid, with_constant
 
 
@@ -151,15 +152,17 @@ def test_conditional_tree(any_tables, ran):
     assert found == grown(*complete_rows(any_tables), by_association, 6)
 
 
-@pytest.mark.parametrize(
-    ("fit", "setting"),
-    [(fitting.fit_tree_pruned, 0.02), (fitting.fit_conditional_tree, 0.5), (fitting.fit_logit_boost, 4)],
-)
-def test_exact_cuts_are_the_same_when_values_are_too_many_to_list(spark, odd_tables, monkeypatch, fit, setting):
-    expected = fit(spark, odd_tables.folder, setting).toArrow()
+def test_exact_cuts_are_the_same_when_values_are_too_many_to_list(spark, odd_tables, monkeypatch):
+    fits = [
+        partial(fitting.fit_tree_pruned, spark, odd_tables.folder, complexity=0.02),
+        partial(fitting.fit_conditional_tree, spark, odd_tables.folder, significance=0.5),
+        partial(fitting.fit_logit_boost, spark, odd_tables.folder, stumps=4),
+    ]
+    listed = concurrently(spark, fits)
     monkeypatch.setattr(exact_splits, "MAX_LISTED_VALUES", 10)
     monkeypatch.setattr(exact_splits, "SLICE_VALUES", 25)
-    assert_same_rows(fit(spark, odd_tables.folder, setting).toArrow(), expected)
+    for found, expected in zip(concurrently(spark, fits), listed, strict=True):
+        assert_same_rows(found.toArrow(), expected.toArrow())
 
 
 @job(fitting.fit_linear_svm)

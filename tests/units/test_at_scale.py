@@ -1,6 +1,7 @@
 """The routes that only large tables take, forced on small ones with a hot key."""
 
 import re
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from foldwise.operators.ordering import SLICE, ordered_slices, running_totals
 from foldwise.operators.quantiles import group_summary
 from foldwise.plans.sql import statement
 from foldwise.preprocessing import normal_model
+from foldwise.runtime import concurrently
 from tests.support import assert_close, assert_same_rows, auc
 
 
@@ -34,11 +36,12 @@ def largest_share(frame, column) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize(
-    "name", ["natural_full_join", "ordinal_encode", "value_counts", "box_stats", "roc_curve", "two_class_summary"]
-)
-def test_results_are_the_same_in_slices_and_with_salted_joins(spark, odd_tables, no_broadcast, name):
-    assert_same_rows(find_jobs()[name](spark, odd_tables.folder).toArrow(), odd_tables.query(statement(name)))
+def test_results_are_the_same_in_slices_and_with_salted_joins(spark, odd_tables, no_broadcast):
+    def check(name: str) -> None:
+        assert_same_rows(find_jobs()[name](spark, odd_tables.folder).toArrow(), odd_tables.query(statement(name)))
+
+    names = ["natural_full_join", "ordinal_encode", "value_counts", "box_stats", "roc_curve", "two_class_summary"]
+    concurrently(spark, [partial(check, name) for name in names])
 
 
 def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, no_broadcast, monkeypatch):
