@@ -7,19 +7,36 @@ whole table and returns one row per row of it. Where an operator returns texts,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.decontamination import find_contamination
 from foldwise.llm.exact_dedup import find_copies, without_white_space
+from foldwise.llm.main_text import extract_main_text, fit_block_classifier, starter_pages
+from foldwise.llm.piece_vocabulary import Vocabulary
+from foldwise.llm.pieces import encode
+from foldwise.llm.sharding import assign_shards
 from foldwise.llm.simhash import find_near_copies
 from foldwise.llm.substring_dedup import remove_repeated_words
 from foldwise.llm.suffix_dedup import remove_repeated_bytes
+from foldwise.llm.toxicity import ToxicityModel, fit_toxicity
+from foldwise.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, starter_urls
 from foldwise.runtime import spread
 from foldwise.sources.tables import table_path
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
+TOXIC_FROM = 0.3
+ROW_OVERHEAD_BYTES = 8
+PIECE_MODEL = "piece_bpe_32k.model"
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 # The result of ``exact_copies`` in DuckDB's SQL.
 EXACT_COPIES_SQL = r"""
@@ -53,6 +70,64 @@ def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Fitted on the labelled documents, except for the quarter that is held out to judge it."""
+    return fit_toxicity(read_documents(spark, data_dir), read(spark, data_dir, "labels").where(~_is_held_out()))
+
+
+def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Piece ids by document. Without a path, the model is taken from the folder that TOKENIZER_DIR names."""
+    vocabulary = Vocabulary.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    encoded = encode(docs.select("doc_id", "text"), vocabulary)
+    return encoded.select("doc_id", "piece_ids", F.array_size("piece_ids").cast("long").alias("n_pieces"), "lossless")
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Put documents of like language, source and length into shards of nearly equal bytes."""
+    text = F.coalesce("text", F.lit(""))
+    described = read_documents(spark, data_dir).select(
+        "doc_id",
+        "lang",
+        "source",
+        "n_chars",
+        (F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    placed = assign_shards(described, ["lang", "source", "n_chars"], "size", shards=shards, together="text_hash")
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract each page's main text, with a tree fitted on the starter pages."""
+    pages = spread(read(spark, data_dir, "pages"), "page_id")
+    extracted = extract_main_text(pages, fit_block_classifier(starter_pages(spark)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page's URL, by the rules or else by a model fitted on the starter URLs."""
+    judged = judge_urls(read(spark, data_dir, "pages"), fit_url_model(starter_urls(spark)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels the model has not seen."""
+    scored = toxicity_model(spark, data_dir).score(read_documents(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document as a sampled SentencePiece segmentation, and check that it decodes to the text."""
+    return encode_documents(read_documents(spark, data_dir), model_path)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in 13 consecutive words of a benchmark item."""
     marked = find_contamination(read_documents(spark, data_dir), read(spark, data_dir, "benchmark"))

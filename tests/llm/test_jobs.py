@@ -1,9 +1,17 @@
 """Each job over the sample tables, against a plain version of what it should return."""
 
+import html
+import os
+import re
+import zlib
+from urllib.parse import urlsplit
+
 import pytest
+import sentencepiece
 
 from foldwise.llm import jobs
 from tests.llm import plain
+from tests.support import auc
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +65,51 @@ def test_benchmark_contamination(spark, tables, texts):
 def test_exact_copies_match_their_sql(spark, tables):
     expected = {row.pop("doc_id"): tuple(row.values()) for row in tables.query(jobs.EXACT_COPIES_SQL).to_pylist()}
     assert by_id(jobs.exact_copies(spark, tables.folder)) == expected
+
+
+def test_document_shards_are_even_and_numbered_without_gaps(spark, tables, texts):
+    placed = jobs.document_shards(spark, tables.folder).toPandas().set_index("doc_id")
+    assert placed["size"].to_dict() == {doc_id: len(plain.utf8(text)) + 8 for doc_id, text in texts.items()}
+    assert placed.text_crc32.to_dict() == {doc_id: zlib.crc32(plain.utf8(text)) for doc_id, text in texts.items()}
+    shards = placed.groupby("shard")
+    assert list(shards.groups) == list(range(24))
+    assert (shards["size"].sum() - placed["size"].sum() / 24).abs().max() <= placed["size"].max()
+    assert all(sorted(shard.slot) == list(range(len(shard))) for _, shard in shards)
+
+
+def test_page_texts_are_the_articles(spark, tables):
+    expected = {}
+    for page_id, url, page in tables.read("pages").itertuples(index=False):
+        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1] if page else ""
+        blocks = (html.unescape(re.sub("<[^>]*>", "", block)).split() for block in re.split("<p>|</h1>", article))
+        text = "\n\n".join(" ".join(words) for words in blocks if words)
+        expected[page_id] = (url, text, len(text))
+    assert by_id(jobs.page_texts(spark, tables.folder)) == expected
+
+
+def test_url_verdicts_follow_the_rules_and_else_block_spam(spark, tables):
+    judged = jobs.url_verdicts(spark, tables.folder)
+    assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
+    found, urls = judged.toPandas().set_index("page_id"), tables.read("pages").set_index("page_id").url.fillna("")
+    assert found.host.to_dict() == urls.map(lambda url: urlsplit(url).netloc.lower()).to_dict()
+    assert found.path.to_dict() == urls.map(lambda url: urlsplit(url).path).to_dict()
+    ruled, rest = found[found.rule.notna()], found[found.rule.isna()]
+    assert set(zip(ruled.rule, ruled.verdict)) <= {(rule.name, rule.verdict) for rule in jobs.URL_RULES}
+    assert not rest.host.str.endswith(".net").any()
+    assert list(rest.verdict == "block") == list(rest.host.str.contains("casino|bets|pills|ads-"))
+
+
+def test_toxicity_scores_rank_held_out_documents(spark, tables, texts):
+    scored = jobs.toxicity_scores(spark, tables.folder).toPandas().set_index("doc_id")
+    assert scored.held_out.to_dict() == {doc_id: zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in texts}
+    assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.3)).all()
+    unseen = tables.read("labels").dropna().join(scored, "doc_id").query("held_out")
+    assert auc(unseen.toxic, unseen.score) > 0.85
+    assert unseen.query("toxic == 0").predicted.mean() < 0.05
+
+
+def test_sampled_pieces_are_decoded_by_sentencepiece_itself(spark, tables, texts):
+    model = sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL))
+    encoded = by_id(jobs.sampled_pieces(spark, tables.folder))
+    assert {doc_id: ids and model.decode(ids) for doc_id, (ids, _, _) in encoded.items()} == texts
+    assert all(lossless and count == (ids and len(ids)) for ids, count, lossless in encoded.values())
