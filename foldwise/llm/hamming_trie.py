@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from foldwise.llm.components import LINKS_TYPE, contracted
 from foldwise.operators.reshaping import stack
 from foldwise.runtime import materialize, ship_package
+from foldwise.sources.outputs import summary_table
 
 SUBTREE_SIZE = 2**15
 
@@ -40,30 +41,27 @@ def close_links(fingerprints: DataFrame, max_distance: int, subtree_size: int =
         subtrees = ((a.values.to_numpy(), b.values.to_numpy()) for batch in batches for a, b in zip(*batch.columns))
         return contracted(pairs for a, b in subtrees for pairs in close_pairs(a, b, max_distance))
 
-    frontier, depth, ready, carried = spark.range(1).selectExpr("0L AS a", "0L AS b"), 0, [], 0
+    root = summary_table(spark, [(0, 0, fingerprints.count())], "a long, b long, size long")
+    frontier, depth, ready, carried = root, 0, [], 0
     while True:
-        nodes = fingerprints.groupBy(_path(depth).alias("path")).count()
-        for side in "ab":
-            frontier = frontier.join(nodes.toDF(side, f"size_{side}"), side)
-        frontier = materialize(frontier.selectExpr("a", "b", "greatest(size_a, size_b) AS size"))
         is_small = F.col("size") <= subtree_size
         largest, small = frontier.agg(F.max("size"), F.sum(F.when(is_small, F.col("size")))).first()
-        if small:
+        if small is not None:
             ready.append(_with_subtrees(frontier.where(is_small), fingerprints, depth))
             carried += 2 * small
-        if (largest or 0) <= subtree_size:
+        if largest <= subtree_size:
             break
-        levels = min(math.ceil(math.log2(largest / subtree_size)) + bool(depth), _MAX_LEVELS_PER_ROUND, 64 - depth)
-        frontier, depth = _descend(frontier.where(~is_small), levels, max_distance), depth + levels
+        levels = min(math.ceil(math.log2(largest / subtree_size)), _MAX_LEVELS_PER_ROUND)
+        pairs, depth = _descend(frontier.where(~is_small), levels, max_distance), depth + levels
+        frontier = materialize(_with_size(pairs, fingerprints, depth))
 
-    if not ready:
-        return spark.createDataFrame([], LINKS_TYPE)
     tasks = max(2 * spark.sparkContext.defaultParallelism, carried // _FINGERPRINTS_PER_TASK)
     return stack(ready).repartition(tasks, "a", "b").select("below_a", "below_b").mapInArrow(walk, LINKS_TYPE)
 
 
 def _path(depth: int) -> Column:
-    return F.shiftrightunsigned("fingerprint", 64 - depth) if depth else F.lit(0).cast("long")
+    """A fingerprint's leading bits. It takes two shifts, because one by 64 would shift by none."""
+    return F.shiftrightunsigned(F.shiftrightunsigned("fingerprint", (64 - depth) // 2), (65 - depth) // 2)
 
 
 def _descend(pairs: DataFrame, levels: int, max_distance: int) -> DataFrame:
@@ -75,6 +73,13 @@ def _descend(pairs: DataFrame, levels: int, max_distance: int) -> DataFrame:
     return within.selectExpr("next_a AS a", "next_b AS b")
 
 
+def _with_size(pairs: DataFrame, fingerprints: DataFrame, depth: int) -> DataFrame:
+    """The pairs of which both nodes exist, with the number of fingerprints below the larger."""
+    nodes = fingerprints.groupBy(_path(depth)).count()
+    sized = pairs.join(nodes.toDF("a", "size_a"), "a").join(nodes.toDF("b", "size_b"), "b")
+    return sized.selectExpr("a", "b", "greatest(size_a, size_b) AS size")
+
+
 def _with_subtrees(pairs: DataFrame, fingerprints: DataFrame, depth: int) -> DataFrame:
     needed = pairs.select(F.explode(F.array("a", "b")).alias("path")).distinct()
     members = fingerprints.select(_path(depth).alias("path"), "fingerprint").join(needed, "path", "left_semi")

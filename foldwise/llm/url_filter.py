@@ -15,7 +15,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.frames import column
+from foldwise.llm.frames import column, unused_name
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
@@ -67,12 +67,13 @@ class UrlModel:
     intercept: float
     weights: tuple[float, ...]
 
-    def block_probability(self, host: Column, path: Column) -> Column:
+    def score(self, parsed: DataFrame) -> DataFrame:
+        """Add ``block_probability`` to rows with ``host`` and ``path``."""
         # Catalyst folds this into one constant array; a literal per weight would swell the plan.
         weights = F.split(F.lit(",".join(f"{weight:.6g}" for weight in self.weights)), ",").cast("array<double>")
-        grams = hashed_grams(host, path, len(self.weights))
-        log_odds = F.aggregate(grams, F.lit(self.intercept), lambda total, bucket: total + weights[bucket])
-        return 1 / (1 + F.exp(-log_odds))
+        name, grams = unused_name(parsed, "_weights"), hashed_grams(F.col("host"), F.col("path"), len(self.weights))
+        log_odds = F.aggregate(grams, F.lit(self.intercept), lambda total, bucket: total + F.col(name)[bucket])
+        return parsed.withColumn(name, weights).withColumn("block_probability", 1 / (1 + F.exp(-log_odds))).drop(name)
 
 
 def starter_urls(spark: SparkSession) -> DataFrame:
@@ -83,7 +84,7 @@ def starter_urls(spark: SparkSession) -> DataFrame:
     return rows.select(F.from_csv("line", "blocked int, url string").alias("row")).select("row.*")
 
 
-def fit_url_model(labelled: DataFrame, buckets: int = 2**16, penalty: float = 0.02) -> UrlModel:
+def fit_url_model(labelled: DataFrame, buckets: int = 2**15, penalty: float = 0.02) -> UrlModel:
     """Fit a ridge logistic regression on all rows of ``url`` and ``blocked`` (0 or 1).
 
     Rows without a label are ignored. Without examples of both classes every URL gets the same probability,
@@ -121,4 +122,4 @@ def judge_urls(
         "verdict": F.coalesce(*(F.when(rule.fits(host, path), rule.verdict) for rule in ranked), by_model),
     }
     parsed = pages.withColumns({"host": host_of(url), "path": path_of(url)})
-    return parsed.withColumn("block_probability", model.block_probability(host, path)).withColumns(decided)
+    return model.score(parsed).withColumns(decided)

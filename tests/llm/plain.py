@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 from collections.abc import Sequence
@@ -11,6 +12,16 @@ from itertools import combinations, groupby
 import xxhash
 
 
+def prose(seed: int, words: int) -> str:
+    chance = random.Random(seed)
+    return " ".join("".join(chance.choices("abcdeféßø", k=chance.randint(2, 7))) for _ in range(words))
+
+
+def rows_of(frame, columns=None) -> Counter:
+    """A frame's rows in no order, each with the number of its repeats."""
+    return Counter(repr([row[name] for name in columns or frame.columns]) for row in frame.collect())
+
+
 def utf8(text: str | None) -> bytes:
     return (text or "").encode()
 
