@@ -8,6 +8,8 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 CLASS_THRESHOLD = 0.5
 PROBABILITY_MARGIN = 0.001
@@ -24,11 +26,12 @@ def map_values(value: Column, function: Callable[[Any], Any], data_type: str) ->
 
     It is called once per distinct value of an Arrow batch.
     """
+    result_type = to_arrow_type(DataType.fromDDL(data_type))
 
     @F.arrow_udf(data_type)
     def apply(values: pa.Array) -> pa.Array:
         encoded = values.dictionary_encode()
-        return pa.array([function(item) for item in encoded.dictionary.to_pylist()]).take(encoded.indices)
+        return pa.array([function(item) for item in encoded.dictionary.to_pylist()], result_type).take(encoded.indices)
 
     return apply(value)
 
@@ -53,6 +56,11 @@ def clip(value: Column, low: float | Column, high: float | Column = float("inf")
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def truncate(value: Column) -> Column:
+    """A number cut toward zero to a 64-bit integer; null if that cannot hold it."""
+    return F.when((value >= -(2.0**63)) & (value < 2.0**63), value.try_cast("long"))
+
+
 def predicted_class(probability: Column, threshold: float = CLASS_THRESHOLD) -> Column:
     """1 from the threshold up, 0 below it and null for null."""
     return (probability >= threshold).cast("int")

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 
 from foldwise.learners.linear.likelihood import Derivatives, Design, Origin, derivatives, origins
-from foldwise.learning.base import Fit, Learner, Model, grouped, spaced
+from foldwise.learning.base import Fit, Learner, Model, grouped
 from foldwise.learning.data import TrainingData
 from foldwise.learning.rows import ALL_ROWS, Rows
 
@@ -42,7 +42,7 @@ class LinearBoost(Learner):
     tolerance: float = field(default=1e-6, repr=False)
 
     def grid(self, size: int, n_features: int) -> list[Learner]:
-        return [replace(self, steps=steps) for steps in spaced(math.ceil(self.steps / 10), self.steps, size)]
+        return [replace(self, steps=math.ceil(self.steps / 5) * multiple) for multiple in range(1, size + 1)]
 
     def path(self, data: TrainingData, rows: Rows = ALL_ROWS) -> list[Step]:
         return _settle(data, [Fit(self, rows)])[0].steps()

@@ -37,7 +37,9 @@ class LinearModel(Model):
     standard_errors: np.ndarray | None = None
 
     def predict(self, batch: Batch) -> np.ndarray:
-        log_odds = self.intercept + self.coefficients @ batch.matrix(self.features, self.fills)
+        # Summed term by term: a matrix product may round equal rows differently, and so break their tie.
+        terms = map(np.multiply, self.coefficients, batch.matrix(self.features, self.fills))
+        log_odds = sum(terms, np.full(batch.size, self.intercept))
         return 1 / (1 + np.exp(-np.maximum(log_odds, -700)))
 
     def sql(self) -> str:

@@ -33,7 +33,7 @@ class LinearSvm(Learner):
     cost: float = 1.0
 
     def grid(self, size: int, n_features: int) -> list[Learner]:
-        return [replace(self, cost=self.cost / 4**step) for step in reversed(range(min(size, 8)))]
+        return [replace(self, cost=self.cost * 2.0 ** (step - size // 2)) for step in range(size)]
 
     @staticmethod
     def fit_many(data: TrainingData, fits: Sequence[Fit]) -> list[Model]:

@@ -23,7 +23,7 @@ def _vector(values: Sequence[Column]) -> Column:
 def _complete_rows(data: TrainingData, learner: Learner, rows: Rows) -> DataFrame:
     features = learner.features_in(data)
     filled = dict(zip(features, map(F.expr, filled_sql(features, learner.fills_in(data)))))
-    return data.frame.where(rows.sql()).withColumns(filled).dropna(subset=list(features))
+    return data.by_selection([rows]).withColumns(filled).dropna(subset=list(features))
 
 
 @dataclass(frozen=True, eq=False)

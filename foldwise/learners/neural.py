@@ -6,6 +6,7 @@ takes many more for each fit, and has neither row weights nor weight decay.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -57,16 +58,16 @@ class Network(Model):
 class NeuralNet(Learner):
     """Minimises the mean logistic loss plus ``decay`` times half the squared weights.
 
-    It stops once a step changes that by less than ``tolerance``.
+    It stops once a step changes that by less than ``tolerance``, or with a warning after ``max_passes``.
     """
 
     hidden_units: int = 3
     decay: float = 1e-4
     tolerance: float = 1e-4
-    max_passes: int = 25
+    max_passes: int = 200
 
     def grid(self, size: int, n_features: int) -> list[Learner]:
-        return [replace(self, hidden_units=3 + 2 * step) for step in range(min(size, 10))]
+        return [replace(self, hidden_units=3 + 2 * step) for step in range(size)]
 
     @staticmethod
     def fit_many(data: TrainingData, fits: Sequence[Fit]) -> list[Model]:
@@ -84,6 +85,8 @@ class NeuralNet(Learner):
                 found = source.table.add_up(summarise, sum(sizes[key] for key in part))
                 for key in part:
                     active[key].step(found.get(key))
+        if unsettled := sum(not descent.has_settled for descent in descents):
+            warnings.warn(f"{unsettled} networks did not converge within their passes.", stacklevel=2)
         return [descent.best for descent in descents]
 
 
@@ -99,6 +102,7 @@ class _Descent:
         self.objective = np.inf
         self.damping = 0.1
         self.at_best = None
+        self.has_settled = False
 
     def step(self, sums: np.ndarray | None) -> None:
         """Keep the trial if it is better and dare more; otherwise try a shorter step from the best."""
@@ -106,7 +110,8 @@ class _Descent:
             raise ValueError("There are no complete rows to fit a network on.")
         means = sums / sums[-1, 0]
         objective = means[-1, -1] + self.decay * self.trial.weights @ self.trial.weights / 2
-        self.passes_left = 0 if abs(self.objective - objective) < self.tolerance else self.passes_left - 1
+        self.has_settled = abs(self.objective - objective) < self.tolerance
+        self.passes_left = 0 if self.has_settled else self.passes_left - 1
         if objective < self.objective:
             self.best = self.trial
             self.at_best = means

@@ -6,16 +6,17 @@ import math
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from itertools import product
 from typing import ClassVar
 
 import numpy as np
 
 from foldwise.learners.trees.forests import misclassified, prune_pessimistically
-from foldwise.learners.trees.growth import Drawn, Growth, Sapling, grow_one_level, rows_seed
+from foldwise.learners.trees.growth import MAX_DEPTH, Drawn, Growth, Sapling, grow_one_level, rows_seed
 from foldwise.learners.trees.model import Tree, TreeEnsemble
 from foldwise.learners.trees.rules import GainRatioRule, SplitRule, VarianceRule
 from foldwise.learners.trees.sampling import subsample_counts
-from foldwise.learning.base import Fit, Learner, Model, grouped, spaced
+from foldwise.learning.base import Fit, Learner, Model, grouped
 from foldwise.learning.bins import Bins
 from foldwise.learning.data import Source, TrainingData, block_generator
 from foldwise.learning.rows import Batch, Rows
@@ -29,7 +30,7 @@ PASSES_PER_CHECKPOINT = 16
 class Booster(Learner):
     """Adds ``rounds`` trees in turn to each row's margin, each on a random ``subsample`` of the rows."""
 
-    rounds: int = 12
+    rounds: int = 16
     depth: int = 3
     min_leaf: float = 10
     subsample: float = 1.0
@@ -59,13 +60,15 @@ class Booster(Learner):
         return [TreeEnsemble(bins, trees, count, gives_log_odds=True) for count in range(1, len(trees) + 1)]
 
     def grid(self, size: int, n_features: int) -> list[Learner]:
-        depths = spaced(1, self.depth, math.isqrt(size))
-        lengths = spaced(math.ceil(self.rounds / 3), self.rounds, size // len(depths))
+        """Depths around its own, by multiples of half its rounds. A larger grid reaches further in both."""
+        n_depths = math.isqrt(size)
+        depths = range(max(self.depth - (n_depths - 1) // 2, 1), MAX_DEPTH + 1)[:n_depths]
+        lengths = [math.ceil(self.rounds / 2) * multiple for multiple in range(1, size // len(depths) + 1)]
         return [replace(self, depth=depth, rounds=rounds) for depth in depths for rounds in lengths]
 
     def random_variant(self, n_features: int, rng: np.random.Generator) -> Learner:
-        rounds = int(rng.integers(math.ceil(self.rounds / 2), self.rounds + 1))
-        return replace(self, rounds=rounds, depth=int(rng.integers(math.ceil(self.depth / 2), self.depth + 1)))
+        rounds, depth = (max(round(own * rng.uniform(0.5, 1.5)), 1) for own in (self.rounds, self.depth))
+        return replace(self, rounds=rounds, depth=min(depth, MAX_DEPTH))
 
     @staticmethod
     def fit_many(data: TrainingData, fits: Sequence[Fit]) -> list[Model]:
@@ -171,7 +174,7 @@ def _store_margins(data: TrainingData, source: Source, runs: Sequence[_Run]) ->
             block |= {("margin", sample.run_no): sample.margin(block, codes) for sample in own}
         return block
 
-    stored = Source(source.table.updated(with_margins), read)
+    stored = replace(source, table=source.table.updated(with_margins))
     for run in runs:
         run.sapling = replace(run.sapling, sample=replace(run.sample, recent=()))
     return stored
@@ -187,6 +190,14 @@ class _SteppedBooster(Booster):
 
     step: float = 0.5
 
+    def full_grid(self, length: int) -> list[Learner]:
+        """Depths of 1 to ``length``, as many multiples of ``rounds``, two steps and two shares of the rows."""
+        lengths, steps = range(1, length + 1), (0.75 * self.step, self.step)
+        return [
+            replace(self, rounds=multiple * self.rounds, depth=depth, step=round(step, 6), subsample=share)
+            for multiple, depth, step, share in product(lengths, lengths, steps, (0.75, 1.0))
+        ]
+
     def random_variant(self, n_features: int, rng: np.random.Generator) -> Learner:
         return replace(super().random_variant(n_features, rng), step=round(self.step * rng.uniform(0.4, 1.4), 3))
 
@@ -262,13 +273,12 @@ class AdaBoost(_SteppedBooster):
 class GainTrees(AdaBoost):
     """Pruned gain-ratio trees, boosted by reweighting; one tree alone is the classic single tree.
 
-    The probability is the mean of the trees' class shares, each weighted by its say in the vote. Pruning
-    by errors merges leaves that differ in risk but not in class, so only the votes use the pruned trees and
-    the shares come from the full ones (Provost and Domingos 2003).
+    A lower ``confidence`` prunes more. The probability is the mean of the pruned trees' class shares, each
+    weighted by its say in the vote. Shares are smoothed by one row of either class (Provost and Domingos 2003).
     """
 
     rounds: int = 9
-    depth: int = 4
+    depth: int = 6
     min_leaf: float = 2
     step: float = 1.0
     confidence: float = 0.25
@@ -277,17 +287,13 @@ class GainTrees(AdaBoost):
         return GainRatioRule()
 
     def finish(self, tree: Tree) -> Tree:
-        voter = super().finish(prune_pessimistically(tree, self.confidence))
-        votes = voter.values.copy()
-        for node in np.flatnonzero(tree.is_split & ~voter.is_split):
-            first_child = tree.nodes["left"][node]
-            votes[first_child : first_child + 2] = votes[node]
-        return tree.predicting(votes)
+        return super().finish(prune_pessimistically(tree, self.confidence))
 
     def stages(self, bins: Bins, trees: Sequence[Tree]) -> list[Model]:
         says = [abs(tree.values[0]) for tree in trees]
-        voters = [tree.predicting(say * tree.means) for tree, say in zip(trees, says)]
+        shares = ((tree.nodes["total"] + 1) / (tree.nodes["weight"] + 2) for tree in trees)
+        voters = [tree.predicting(say * share) for tree, say, share in zip(trees, says, shares)]
         return [TreeEnsemble(bins, voters, count, 1 / sum(says[:count])) for count in range(1, len(trees) + 1)]
 
     def grid(self, size: int, n_features: int) -> list[Learner]:
-        return [replace(self, rounds=rounds) for rounds in spaced(1, self.rounds, size)]
+        return [replace(self, rounds=rounds) for rounds in range(1, size + 1)]

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from statistics import NormalDist
 from typing import ClassVar
 
 import numpy as np
 
-from foldwise.learners.trees.growth import Drawn, Growth, Sapling, grow, rows_seed
+from foldwise.learners.trees.growth import MAX_DEPTH, Drawn, Growth, Sapling, grow, rows_seed
 from foldwise.learners.trees.model import Tree, TreeEnsemble
 from foldwise.learners.trees.rules import AssociationRule, GainRatioRule, RandomCutRule, SplitRule, VarianceRule
 from foldwise.learners.trees.sampling import bootstrap_counts
@@ -19,8 +19,9 @@ from foldwise.learning.data import TrainingData, block_generator
 from foldwise.learning.rows import Batch, Rows
 from foldwise.operators.blocks import Block
 
-# A forest's trees are grown in groups whose last levels have up to this many nodes together.
-GROUP_NODES = 512
+# Up to this depth a forest's trees are grown in groups; the histograms of deeper ones are large enough alone.
+_GROUPED_DEPTH, _TREES_PER_GROUP = 10, 8
+_DRAW_SIZES_PER_DEPTH = 5
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,7 @@ def misclassified(tree: Tree) -> np.ndarray:
 
 def prune_pessimistically(tree: Tree, confidence: float) -> Tree:
     """Prune by an upper confidence limit of each leaf's errors (Quinlan 1993)."""
-    z = NormalDist().inv_cdf(1 - confidence)
+    z = -NormalDist().inv_cdf(confidence)
     n = np.maximum(tree.nodes["weight"], 1e-12)
     errors = misclassified(tree)
     return tree.pruned((errors + z * z / 2 + z * np.sqrt(errors * (1 - errors / n) + z * z / 4)) / (1 + z * z / n))
@@ -101,10 +102,12 @@ def prune_pessimistically(tree: Tree, confidence: float) -> Tree:
 
 @dataclass(frozen=True, kw_only=True)
 class DepthTree(IndependentTrees):
-    """One Gini tree, tuned by its depth."""
+    """One Gini tree, tuned by its depth. A grid with more candidates than depths also tries larger leaves."""
 
     def grid(self, size: int, n_features: int) -> list[Learner]:
-        return [replace(self, depth=depth) for depth in spaced(1, min(2 * size, 10), size)]
+        depths = spaced(1, min(2 * size, MAX_DEPTH), size)
+        leaves = [self.min_leaf * 2**step for step in reversed(range(size // len(depths)))]
+        return [replace(self, depth=depth, min_leaf=leaf) for depth in depths for leaf in leaves]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -119,7 +122,7 @@ class PrunedTree(IndependentTrees):
         return tree.pruned(errors + self.complexity * errors[0])
 
     def grid(self, size: int, n_features: int) -> list[Learner]:
-        complexities = np.geomspace(1e-5, 0.03, min(size, 20))[::-1]
+        complexities = np.geomspace(1e-5, 0.03, size)[::-1]
         return [replace(self, complexity=float(f"{complexity:.3g}")) for complexity in complexities]
 
 
@@ -141,13 +144,15 @@ class ConditionalTree(IndependentTrees):
 class RandomForest(IndependentTrees):
     """Trees on bootstrap samples that draw their features at every split, by default the root of all.
 
-    It suits a numeric label too.
+    It suits a numeric label too. Forests on the same rows share their random draws, which makes candidates
+    comparable, unless they differ in ``seed``.
     """
 
-    trees: int = 10
-    depth: int = 6
+    trees: int = 16
+    depth: int = 7
     min_leaf: float = 1
     features_per_split: int | None = None
+    seed: int = field(default=0, repr=False)
 
     bootstraps: ClassVar[bool] = True
 
@@ -160,16 +165,19 @@ class RandomForest(IndependentTrees):
 
     def seedlings(self, data: TrainingData, rows: Rows) -> list[Seedling]:
         growth = self.growth(data)
-        group = max(GROUP_NODES >> (self.depth - 1), 1)
+        group = _TREES_PER_GROUP if self.depth <= _GROUPED_DEPTH else 1
         seedlings = []
         for first in range(0, self.trees, group):
-            seed = (rows_seed(data.seed, rows), first)
+            seed = (rows_seed(data.seed + self.seed, rows), first)
             sample = LabelSample(rows, min(group, self.trees - first), seed if self.bootstraps else None)
             seedlings.append((sample, growth, seed))
         return seedlings
 
     def grid(self, size: int, n_features: int) -> list[Learner]:
-        return [replace(self, features_per_split=drawn) for drawn in spaced(2, n_features, size)]
+        """Draw sizes from two to all features. Every five further candidates go two levels deeper."""
+        depths = range(self.depth, MAX_DEPTH + 1, 2)[: math.ceil(size / _DRAW_SIZES_PER_DEPTH)]
+        draws = spaced(2, n_features, size // len(depths))
+        return [replace(self, depth=depth, features_per_split=drawn) for depth in depths for drawn in draws]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -213,3 +221,7 @@ class WeightedForest(RandomForest):
         uniform = super().growth(data)
         rule = GainRatioRule(draws=uniform.features_per_split)
         return replace(uniform, rule=rule, features_per_split=len(uniform.features))
+
+    def grid(self, size: int, n_features: int) -> list[Learner]:
+        """Up to half of the features; in drawing nearly all, their chances would not matter."""
+        return super().grid(size, math.ceil(n_features / 2))

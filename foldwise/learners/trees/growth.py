@@ -23,7 +23,8 @@ from foldwise.learning.data import Source, TrainingData
 from foldwise.learning.rows import Batch, Rows
 from foldwise.operators.blocks import Block, passes_of
 
-# A level's histograms double with each step down; this keeps those of one tree within a task's memory.
+# A level's histograms double with each step down; this keeps those of one tree within a task's memory,
+# and bounds a model's size however large the table is.
 MAX_DEPTH = 16
 
 

@@ -49,10 +49,7 @@ class Tree:
 
     @property
     def leaves(self) -> np.ndarray:
-        """The leaves that a row can reach."""
-        left = self.nodes["left"][self.is_split]
-        reached = np.concatenate([np.arange(self.roots), left, left + 1])
-        return reached[~self.is_split[reached]]
+        return np.flatnonzero(~self.is_split)
 
     @property
     def means(self) -> np.ndarray:
@@ -108,10 +105,12 @@ class Tree:
             below = cost[children[level]] + cost[children[level] + 1]
             nodes["left"][level[below >= cost[level] * (1 - 1e-12)]] = LEAF
             cost[level] = np.minimum(cost[level], below)
+        is_reached = np.arange(len(nodes)) < self.roots
         for level in levels:
-            orphans = children[level[nodes["left"][level] == LEAF]]
-            nodes["left"][orphans] = nodes["left"][orphans + 1] = LEAF
-        return Tree(nodes, self.roots)
+            kept = children[level[is_reached[level] & (nodes["left"][level] != LEAF)]]
+            is_reached[kept] = is_reached[kept + 1] = True
+        nodes["left"] = np.where(nodes["left"] == LEAF, LEAF, np.cumsum(is_reached)[nodes["left"]] - 1)
+        return Tree(nodes[is_reached], self.roots)
 
     def predicting(self, values: np.ndarray) -> Tree:
         return replace(self, values=values)

@@ -10,12 +10,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.randomness import uniform
+from foldwise.functions.sql_text import quoted
 from foldwise.learning.rows import Batch
+from foldwise.operators.ordering import running_totals
 
 MISSING_CODE = 0
 MAX_BINS = 254
-PROBE_ROWS = 10_000
+DEFAULT_BINS = 32
 
 
 @dataclass(frozen=True, eq=False)
@@ -26,16 +27,24 @@ class Bins:
     edges: tuple[np.ndarray, ...]
 
     @classmethod
-    def fit(cls, frame: DataFrame, key: str, features: Sequence[str], max_bins: int, seed: int) -> Bins:
-        """Place the edges by a probe of about ``PROBE_ROWS`` rows, as MLlib does. All rows are then binned.
+    def fit(cls, frame: DataFrame, features: Sequence[str], max_bins: int, n_rows: int) -> Bins:
+        """Place the edges by exact counts of all rows, so that they do not depend on the partitioning.
 
-        The probe is chosen by key, so the edges do not depend on how the table is partitioned.
+        A feature with up to ``max_bins`` values gets a bin for each, however rare. Any other is cut into equal
+        shares, in which no value counts for more than one bin.
         """
         if not 2 <= max_bins <= MAX_BINS:
             raise ValueError(f"The number of bins has to be between 2 and {MAX_BINS}.")
-        is_probed = uniform([key, *features], seed, "bin edges") < PROBE_ROWS / max(frame.count(), 1)
-        probe = frame.where(is_probed).select(*features).toArrow()
-        return cls(tuple(features), tuple(_edges(values.drop_null().to_numpy(), max_bins) for values in probe.columns))
+        cells = frame.select(F.posexplode(F.array(*map(quoted, features))).alias("feature", "value")).dropna()
+        mass = F.least(F.count("*") * max_bins, F.lit(n_rows))
+        counts = cells.groupBy("feature", "value").agg(mass.alias("mass"), F.lit(1).alias("values"))
+        share = f"floor((running_mass - mass / 2) / total_mass * {max_bins})"
+        bin_no = F.expr(f"if(total_values <= {max_bins}, running_values, {share})")
+        ranked = running_totals(counts, ["feature"], ["value"], ["mass", "values"])
+        lowest: list[list[float]] = [[] for _ in features]
+        for feature, _, value in sorted(ranked.groupBy("feature", bin_no).agg(F.min("value")).collect()):
+            lowest[feature].append(value)
+        return cls(tuple(features), tuple(np.array(values[1:]) for values in lowest))
 
     @property
     def width(self) -> int:
@@ -69,13 +78,3 @@ class Bins:
         bucketizer = Bucketizer(splitsArray=splits, inputCols=list(self.features), outputCols=buckets)
         codes = {f: F.expr(f"ifnull(smallint({b} + 1), {MISSING_CODE}S)") for f, b in zip(self.features, buckets)}
         return bucketizer.transform(frame).withColumns(codes).drop(*buckets)
-
-
-def _edges(probed: np.ndarray, max_bins: int) -> np.ndarray:
-    """Every distinct value while they are few, else equal shares in which a common value counts once."""
-    values, counts = np.unique(probed, return_counts=True)
-    if len(values) <= max_bins:
-        return values[1:]
-    mass = np.minimum(counts, counts.sum() / max_bins)
-    bin_no = np.floor((np.cumsum(mass) - mass / 2) / mass.sum() * max_bins)
-    return values[1:][np.diff(bin_no) > 0]

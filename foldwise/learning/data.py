@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.randomness import DEFAULT_SEED, row_hash
 from foldwise.functions.sql_text import quoted
-from foldwise.learning.bins import Bins
+from foldwise.learning.bins import DEFAULT_BINS, Bins
 from foldwise.learning.rows import Batch, Rows
 from foldwise.operators.blocks import Block, BlockTable
 from foldwise.operators.moments import ColumnStats, column_stats
@@ -57,17 +57,19 @@ class CellReader:
 
 @dataclass(frozen=True)
 class Source:
-    """A block table and the way to read it. Only ``read`` may be sent to tasks."""
+    """A block table, the way to read it and the number of its entries. Only ``read`` may be sent to tasks."""
 
     table: BlockTable
     read: Callable[[Block, Rows], Batch]
+    entries: int
 
 
 class TrainingData:
     """Numeric features, a label, optional row weights and the tag columns that define folds.
 
     Classifiers need a label of 0 or 1. A row of weight 3 counts like three rows, also towards a leaf's
-    least size. Use it in a ``with`` block, which frees its caches afterwards.
+    least size. Trees cut each feature into at most ``max_bins``. Use it in a ``with`` block, which frees its
+    caches afterwards.
     """
 
     def __init__(
@@ -79,7 +81,7 @@ class TrainingData:
         tags: Sequence[str] = (),
         weight: str | None = None,
         seed: int = DEFAULT_SEED,
-        max_bins: int = 32,
+        max_bins: int = DEFAULT_BINS,
     ):
         self.key = key
         self.label = label
@@ -110,21 +112,25 @@ class TrainingData:
                 cached.table.release()
         self.frame.unpersist()
 
+    @property
+    def n_rows(self) -> int:
+        return self._once("count", self.frame.count)
+
     @property
     def stats(self) -> dict[str, ColumnStats]:
         return self._once("stats", lambda: column_stats(self.frame, self.features))
 
     @property
     def bins(self) -> Bins:
-        return self._once("bins", lambda: Bins.fit(self.frame, self.key, self.features, self.max_bins, self.seed))
+        return self._once("bins", lambda: Bins.fit(self.frame, self.features, self.max_bins, self.n_rows))
 
     def is_binned_by(self, bins: Bins | None) -> bool:
         return bins is not None and bins is self._cached.get("bins")
 
     def by_selection(self, selections: Sequence[Rows]) -> DataFrame:
-        """Each row once per set that holds it, with the set's position as ``selection_no``."""
-        places = ", ".join(f"if({rows.sql()}, {position}, NULL)" for position, rows in enumerate(selections))
-        return self.frame.withColumn("selection_no", F.expr(f"explode(array({places}))")).where("selection_no >= 0")
+        """Each row as often as it counts in each set, with the set's position as ``selection_no``."""
+        places = ", ".join(f"array_repeat({position}, {rows.count_sql()})" for position, rows in enumerate(selections))
+        return self.frame.withColumn("selection_no", F.expr(f"explode(concat({places}))"))
 
     def rows(self) -> Source:
         """The table as it is."""
@@ -165,7 +171,8 @@ class TrainingData:
         return BlockTable.pack(numeric, layout, partitions)
 
     def _row_source(self, frame: DataFrame, extra: dict, partitions: int | None = None) -> Source:
-        return Source(self._pack(frame, {"tags": self.tags} | extra, partitions), RowReader(self.features, self.tags))
+        table = self._pack(frame, {"tags": self.tags} | extra, partitions)
+        return Source(table, RowReader(self.features, self.tags), self.n_rows)
 
     def _count_cells(self, selections: Sequence[Rows]) -> Source:
         cell = [*self.features, self.label, WEIGHT]
@@ -173,13 +180,13 @@ class TrainingData:
         cells = materialize(
             self.bins.transform(self.frame)
             .groupBy(cell)
-            .agg(*(F.expr(f"sum(bigint({rows.sql()})) AS {name}") for rows, name in counts.items()))
+            .agg(*(F.expr(f"sum({rows.count_sql()}) AS {name}") for rows, name in counts.items()))
         )
         n = cells.count()
         busy = min(self.spark.sparkContext.defaultParallelism, n // MIN_PARTITION_CELLS)
         partitions = max(1, busy, math.ceil(n / MAX_PARTITION_CELLS))
         ordered = _in_hash_order(cells.withColumn("_hash", row_hash(cell, self.seed, "cell order")), partitions)
-        return Source(self._pack(ordered, counts | {"hash": "_hash"}, partitions), CellReader(self.bins))
+        return Source(self._pack(ordered, counts | {"hash": "_hash"}, partitions), CellReader(self.bins), n)
 
 
 def _in_hash_order(frame: DataFrame, partitions: int) -> DataFrame:

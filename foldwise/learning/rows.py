@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 import numpy as np
@@ -13,15 +13,22 @@ from foldwise.functions.sql_text import quoted
 
 @dataclass(frozen=True)
 class Rows:
-    """The rows that meet some conditions on integer tag columns, such as "not in fold 3"."""
+    """The rows that meet some conditions on integer tag columns, such as "not in fold 3".
+
+    In a fit, each counts as often as the tag ``times`` says, if one is named.
+    """
 
     conditions: tuple[tuple[str, int, bool], ...] = ()
+    times: str | None = None
 
     def only(self, tag: str, value: int) -> Rows:
-        return Rows(tuple(sorted({*self.conditions, (tag, int(value), True)})))
+        return replace(self, conditions=tuple(sorted({*self.conditions, (tag, int(value), True)})))
 
     def without(self, tag: str, value: int) -> Rows:
-        return Rows(tuple(sorted({*self.conditions, (tag, int(value), False)})))
+        return replace(self, conditions=tuple(sorted({*self.conditions, (tag, int(value), False)})))
+
+    def drawn(self, tag: str) -> Rows:
+        return replace(self.without(tag, 0), times=tag)
 
     @property
     def tags(self) -> list[str]:
@@ -31,11 +38,15 @@ class Rows:
         tests = [f"int({quoted(tag)}) {'=' if equal else '!='} {value}" for tag, value, equal in self.conditions]
         return " AND ".join(tests) or "true"
 
+    def count_sql(self) -> str:
+        """How often a row counts; 0 outside the set."""
+        return f"if({self.sql()}, {quoted(self.times) if self.times else 1}, 0)"
+
     def positions(self, tags: Mapping[str, np.ndarray], size: int) -> np.ndarray:
         chosen = np.ones(size, bool)
         for tag, value, equal in self.conditions:
             chosen &= (tags[tag] == value) == equal
-        return np.flatnonzero(chosen)
+        return np.repeat(np.flatnonzero(chosen), tags[self.times][chosen].astype(int) if self.times else 1)
 
 
 ALL_ROWS = Rows()
@@ -69,6 +80,11 @@ class Folds:
         ]
 
 
+def out_of_bag(columns: Sequence[str], within: Rows = ALL_ROWS) -> list[Resample]:
+    """A resample for each column of bootstrap counts: fit on the rows as drawn, and hold out those not drawn."""
+    return [Resample(no, 1, within.drawn(column), within.only(column, 0)) for no, column in enumerate(columns, start=1)]
+
+
 @dataclass
 class Batch:
     """Some rows inside a task. A missing value is NaN; a row may stand for ``count`` equal ones."""

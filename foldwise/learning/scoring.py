@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import math
 import pickle
 from collections.abc import Iterator, Mapping, Sequence
+from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
@@ -13,11 +13,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.values import CLASS_THRESHOLD
 from foldwise.learning.base import Model, grouped
 from foldwise.learning.data import WEIGHT, Source, TrainingData, block_generator
 from foldwise.learning.rows import ALL_ROWS, Batch, Rows
-from foldwise.operators.blocks import Block, passes_of
+from foldwise.learning.tallies import Metrics, measure
+from foldwise.operators.blocks import Block
 from foldwise.runtime import concurrently, ship_package
 
 # Metrics of ``assess``, each with 1 if higher is better and -1 if lower is.
@@ -31,13 +31,9 @@ METRICS = {
     "log_loss": -1,
     "rmse": -1,
 }
-# ``assess`` treats probabilities in the same of this many equal steps as tied when it computes AUC.
-SCORE_STEPS = 2_048
 # More models than this would make generated code too long for the JVM to compile; they are scored in Arrow batches.
 MAX_SQL_MODELS = 8
 
-Metrics = dict[str, float]
-
 
 class Scoring(NamedTuple):
     """A model and the rows that it is to score, such as the fold that it did not see."""
@@ -98,10 +94,11 @@ def _predictions(frame: DataFrame, outputs: Mapping[str, Sequence[Scoring]]) ->
     return predict(values)
 
 
-def assess(data: TrainingData, scorings: Sequence[Scoring]) -> list[Metrics]:
-    """The metrics of each model on its rows of the data, without storing a prediction.
+def assess(data: TrainingData, scorings: Sequence[Scoring], with_auc: bool = True) -> list[Metrics]:
+    """The exact metrics of each model on its rows of the data, without storing a prediction.
 
-    Rows count by their weights. A metric that is undefined, like AUC with one class, is NaN.
+    Rows count by their weights. A metric that is undefined, like AUC with one class, is NaN. Only AUC takes
+    a shuffle of the scores, which can be saved by leaving it out.
     """
     frame = data.frame
     attached, on_cells, on_rows = {}, {}, {}
@@ -117,12 +114,12 @@ def assess(data: TrainingData, scorings: Sequence[Scoring]) -> list[Metrics]:
     def assess_attached() -> dict[int, Metrics]:
         columns = sorted({feature for model, _ in attached.values() for feature in model.features})
         with TrainingData(frame, data.key, data.label, columns, data.tags, WEIGHT) as scored:
-            return _assess(scored.rows(), attached)
+            return _assess(scored.rows(), attached, with_auc)
 
     jobs = [
         (attached, assess_attached),
-        (on_cells, lambda: _assess(data.cells(rows for _, rows in on_cells.values()), on_cells)),
-        (on_rows, lambda: _assess(data.rows(), on_rows)),
+        (on_cells, lambda: _assess(data.cells(rows for _, rows in on_cells.values()), on_cells, with_auc)),
+        (on_rows, lambda: _assess(data.rows(), on_rows, with_auc)),
     ]
     results = concurrently(data.spark, (job for work, job in jobs if work))
     metrics = {position: found for result in results for position, found in result.items()}
@@ -130,78 +127,33 @@ def assess(data: TrainingData, scorings: Sequence[Scoring]) -> list[Metrics]:
 
 
 def permutation_importance(
-    data: TrainingData, model: Model, rows: Rows = ALL_ROWS, metric: str = "auc"
+    data: TrainingData, model: Model, rows: Rows = ALL_ROWS, metric: str = "auc", shuffles: int = 5
 ) -> dict[str, float]:
-    """How much worse a model scores when one feature is shuffled, for models without an importance."""
+    """How much worse a model scores, on average, when one feature is shuffled. Negative if it scores better."""
     source = data.shuffled_rows()
-    features = model.features
-    seed = data.seed
-    read = source.read
+    read, seed = source.read, data.seed
+    trials = [(None, 0), *((feature, no) for feature in model.features for no in range(shuffles))]
 
-    def summarise(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+    def predict(block: Block, columns: Sequence[int]) -> Iterator[tuple[int, Batch, np.ndarray]]:
         batch = read(block, rows)
-        order = block_generator(block, seed).permutation(batch.size)
-        yield -1, _tally(batch, model.predict(batch))
-        for position, feature in enumerate(features):
-            shuffled = Batch(batch.size, {**batch.columns, feature: batch.columns[feature][order]})
-            yield position, _tally(batch, model.predict(shuffled))
-
-    found = source.table.add_up(summarise, (len(features) + 1) * _TALLY_BYTES, _metrics)
-    losses = (METRICS[metric] * (found[-1][metric] - found[no][metric]) for no in range(len(features)))
-    return {feature: max(loss, 0.0) for feature, loss in zip(features, losses)}
+        for column in columns:
+            feature, shuffle_no = trials[column]
+            values = dict(batch.columns)
+            if feature is not None:
+                values[feature] = block_generator(block, seed, shuffle_no).permutation(values[feature])
+            yield column, batch, model.predict(Batch(batch.size, values))
 
+    found = measure(source, predict, len(trials), with_auc=metric == "auc")
+    merits = {trial: METRICS[metric] * metrics[metric] for trial, metrics in zip(trials, found)}
+    return {f: merits[None, 0] - fmean(merits[f, no] for no in range(shuffles)) for f in model.features}
 
-_TALLY_BYTES = 8 * (2 * SCORE_STEPS + 2)
 
+def _assess(source: Source, scorings: Mapping[int, Scoring], with_auc: bool) -> dict[int, Metrics]:
+    read, listed = source.read, list(scorings.values())
 
-def _assess(source: Source, scorings: Mapping[int, Scoring]) -> dict[int, Metrics]:
-    read, positions = source.read, list(scorings)
-    metrics = dict.fromkeys(positions, _metrics(0, np.zeros(2 * SCORE_STEPS + 2)))
-    for part in passes_of([_TALLY_BYTES] * len(positions)):
-        by_rows = grouped(((positions[no], *scorings[positions[no]]) for no in part), lambda item: item[2])
+    def predict(block: Block, columns: Sequence[int]) -> Iterator[tuple[int, Batch, np.ndarray]]:
+        for rows, own in grouped(columns, lambda column: listed[column].rows).items():
+            batch = read(block, rows)
+            yield from ((column, batch, listed[column].model.predict(batch)) for column in own)
 
-        def summarise(block: Block, by_rows=by_rows) -> Iterator[tuple[int, np.ndarray]]:
-            for rows, items in by_rows.items():
-                batch = read(block, rows)
-                for position, model, _ in items:
-                    yield position, _tally(batch, model.predict(batch))
-
-        metrics |= source.table.add_up(summarise, len(part) * _TALLY_BYTES, _metrics)
-    return metrics
-
-
-def _tally(batch: Batch, prediction: np.ndarray) -> np.ndarray:
-    """A histogram of the predictions for each class, then the summed squared error and logistic loss."""
-    scored = ~np.isnan(prediction)
-    weight = batch.weight * batch.count * scored
-    prediction = np.where(scored, prediction, 0)
-    positive = batch.label == 1
-    step = np.clip(prediction * SCORE_STEPS, 0, SCORE_STEPS - 1).astype(np.intp)
-    tally = np.bincount(step + SCORE_STEPS * positive, weight, 2 * SCORE_STEPS + 2).astype(float, copy=False)
-    tally[-2] = weight @ np.square(batch.label - prediction)
-    tally[-1] = -weight @ np.log(np.maximum(np.abs(~positive - prediction), 1e-15))
-    return tally
-
-
-def _metrics(_: int, tally: np.ndarray) -> Metrics:
-    negatives, positives = tally[:-2].reshape(2, SCORE_STEPS)
-    cut = math.ceil(CLASS_THRESHOLD * SCORE_STEPS)
-    tn = negatives[:cut].sum()
-    fp = negatives[cut:].sum()
-    fn = positives[:cut].sum()
-    tp = positives[cut:].sum()
-    n = tn + fp + fn + tp
-    with np.errstate(invalid="ignore"):
-        figures = {
-            "n": n,
-            "n_positive": tp + fn,
-            "auc": positives @ (np.cumsum(negatives) - negatives / 2) / ((tp + fn) * (tn + fp)),
-            "accuracy": (tp + tn) / n,
-            "kappa": 2 * (tp * tn - fp * fn) / ((tp + fp) * (fp + tn) + (tp + fn) * (fn + tn)),
-            "sensitivity": tp / (tp + fn),
-            "specificity": tn / (tn + fp),
-            "balanced_accuracy": (tp / (tp + fn) + tn / (tn + fp)) / 2,
-            "log_loss": tally[-1] / n,
-            "rmse": np.sqrt(tally[-2] / n),
-        }
-    return {name: float(value) for name, value in figures.items()}
+    return dict(zip(scorings, measure(source, predict, len(listed), with_auc)))

@@ -15,7 +15,8 @@ from foldwise.learning.base import Fit, Learner, Model, fit_all
 from foldwise.learning.bins import Bins
 from foldwise.learning.data import TrainingData
 from foldwise.learning.rows import ALL_ROWS, Batch, Folds, Resample, Rows
-from foldwise.learning.scoring import METRICS, Metrics, Scoring, assess
+from foldwise.learning.scoring import METRICS, Scoring, assess
+from foldwise.learning.tallies import Metrics
 from foldwise.operators.comparison import TIE_DECIMALS, Race
 
 
@@ -98,11 +99,12 @@ class Tuning:
         ]
 
     def candidate_report(self) -> list[dict[str, Any]]:
-        """Every candidate's settings, mean metrics and fate."""
-        best = self.best
+        """Every candidate's settings, mean metrics and fate. One that is dropped has been fitted to its stage's end."""
+        best, resamples = self.best, self.search.resamples
         return [
             {"candidate_no": candidate + 1, "settings": learner.settings(), "is_best": candidate == best}
             | {"dropped_after": len(self.race.scores[candidate]) if candidate in self.race.lost_to else None}
+            | {"resamples_fitted": sum((candidate, resample.training) in self.models for resample in resamples)}
             | {metric: self.mean(candidate, metric) for metric in METRICS}
             for candidate, learner in enumerate(self.search.candidates)
         ]
@@ -118,8 +120,8 @@ class Tuning:
 def tune(data: TrainingData, searches: Sequence[Search]) -> list[Tuning]:
     """Run several searches together, so that all their fits share the passes over the table.
 
-    A plain search is fitted in one stage. An adaptive one takes its resamples in stages that double in
-    size, and brings only the remaining candidates into the next.
+    A plain search is fitted in one stage. An adaptive one takes a few resamples at a time, and brings
+    only the remaining candidates into the next stage.
     """
     for search in searches:
         if any(candidate.reads_cells for candidate in search.candidates):
@@ -134,13 +136,9 @@ def tune(data: TrainingData, searches: Sequence[Search]) -> list[Tuning]:
 
 
 def _stages(tuning: Tuning) -> list[Sequence[Resample]]:
-    left = tuning.search.resamples
-    stages = []
-    size = tuning.race.min_resamples if tuning.search.adaptive else len(left)
-    while left:
-        stages.append(left[:size])
-        left, size = left[size:], 2 * size
-    return stages
+    resamples = tuning.search.resamples
+    size = tuning.race.min_resamples if tuning.search.adaptive else len(resamples)
+    return [resamples[first : first + size] for first in range(0, len(resamples), size)]
 
 
 def _run_stage(data: TrainingData, stage: Sequence[tuple[Tuning, Sequence[Resample]]]) -> None:

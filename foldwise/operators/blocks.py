@@ -7,11 +7,10 @@ over its own blocks, and Spark shuffles and merges those partial sums by key.
 
 from __future__ import annotations
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache
+from itertools import batched
 from typing import Any
 
 import numpy as np
@@ -19,6 +18,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from foldwise.runtime import materialize, ship_package
 
@@ -33,6 +34,7 @@ COLLECT_BYTES = 16 * 2**20
 FAN_IN = 512
 
 _KEYED = "key bigint, value binary"
+_ROWS_PER_BATCH = 128
 
 
 def passes_of(sizes: Sequence[int]) -> Iterator[range]:
@@ -79,6 +81,16 @@ class BlockTable:
 
         return BlockTable(materialize(self._blocks.mapInArrow(apply, "block binary")), self.partitions)
 
+    def flat_map(self, rows_of: Callable[[Block], Iterable[tuple]], schema: str) -> DataFrame:
+        """A DataFrame of the rows that each block gives."""
+        fields = to_arrow_schema(StructType.fromDDL(schema))
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = (row for block in _blocks(batches) for row in rows_of(block))
+            return (pa.record_batch(list(map(list, zip(*some))), fields) for some in batched(rows, _ROWS_PER_BATCH))
+
+        return self._blocks.mapInArrow(apply, schema)
+
     def add_up(
         self, summarise: Summarise, size: int, finish: Callable[[int, np.ndarray], Any] | None = None
     ) -> dict[int, Any]:
@@ -92,7 +104,6 @@ class BlockTable:
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             of_block = pickle.loads(functions)[0]
-            _keep_imports()
             totals = _accumulate(item for block in _blocks(batches) for item in of_block(block))
             yield _keyed_rows({key: _compact(total) for key, total in totals.items()})
 
@@ -122,15 +133,6 @@ class BlockTable:
         self.release()
 
 
-@cache
-def _keep_imports() -> None:
-    """Exempt what a worker has loaded so far from the garbage collection that follows every task.
-
-    Walking the imported modules takes longer than a short pass itself.
-    """
-    gc.freeze()
-
-
 def _array(batch: pa.RecordBatch, columns: str | Sequence[str]) -> np.ndarray:
     if not isinstance(columns, str):
         return np.array([_array(batch, column) for column in columns]).reshape(len(columns), batch.num_rows)

@@ -29,7 +29,10 @@ def coded_levels(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Levels:
-    """A stored level table. It stays a DataFrame, because a category may grow with the rows."""
+    """A stored level table. It stays a DataFrame, because a category may grow with the rows.
+
+    Its methods take the ``key`` of the rows, by which those of a very common level are spread over tasks.
+    """
 
     table: DataFrame
     counts: dict[str, int]
@@ -45,36 +48,45 @@ class Levels:
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> Levels:
         return cls.of(materialize(coded_levels(frame, columns)))
 
-    def encode(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def encode(self, frame: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Add ``<column>_code`` for each column; null for a null or unseen value."""
         for column in columns:
-            frame = self._translate(frame, column, F.col(column).cast("string"), "value", "code", f"{column}_code")
+            frame = self._translate(frame, key, column, column, "value", "code", f"{column}_code")
         return frame
 
-    def decode(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def decode(self, frame: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Restore each column, as text, from its ``<column>_code``."""
         for column in columns:
-            frame = self._translate(frame, column, F.col(f"{column}_code").cast("long"), "code", "value", column)
+            frame = self._translate(frame, key, column, f"{column}_code", "code", "value", column)
         return frame
 
-    def mask_unseen(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def mask_unseen(self, frame: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Set values that are not levels to null, and count those cells per row in ``masked``."""
         frame = frame.withColumn("masked", F.lit(0))
         for column in columns:
-            frame = self._translate(frame, column, F.col(column).cast("string"), "value", "column_name", "_seen")
+            frame = self._translate(frame, key, column, column, "value", "column_name", "_seen")
             unseen = F.isnull("_seen") & F.isnotnull(column)
             changes = {column: F.when(~unseen, F.col(column)), "masked": F.col("masked") + indicator(unseen)}
             frame = frame.withColumns(changes).drop("_seen")
         return frame
 
-    def _translate(self, frame: DataFrame, column: str, given: Column, known: str, wanted: str, name: str):
+    def _translate(
+        self, frame: DataFrame, key: Sequence[str], column: str, given: str, known: str, wanted: str, name: str
+    ) -> DataFrame:
         """Look ``given`` up in the field ``known`` of one column's levels, and add ``wanted`` as ``name``."""
         levels = self.table.where(F.col("column_name") == column)
         levels = levels.selectExpr(f"{known} AS _given", f"{wanted} AS _found")
-        joined = lookup(frame.withColumn("_given", given), levels, ["_given"], self.sizes.get(column, 0))
+        asking = frame.withColumn("_given", F.col(given).cast(levels.schema["_given"].dataType))
+        joined = lookup(asking, levels, ["_given"], key, self.sizes.get(column, 0))
         return joined.withColumn(name, F.col("_found")).drop("_given", "_found")
 
 
+def replace_by_codes(frame: DataFrame, columns: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """Replace each column's values by their codes among its own levels."""
+    coded = Levels.fit(frame, columns).encode(frame, key, columns)
+    return coded.withColumns({column: F.col(f"{column}_code") for column in columns}).select(frame.columns)
+
+
 def dummy_name(column: Column, value: Column) -> Column:
     """The name of a level's 0/1 column, such as ``deck=B``."""
     return F.concat(column, F.lit("="), value)
@@ -99,11 +111,11 @@ def design_matrix(
         code = F.col(f"{column}_code")
         cells.append(cell(code + (columns_before - 1), dummy_name(F.lit(column), F.col(column)), indicator(code > 1)))
         columns_before += max(levels.counts.get(column, 0) - 1, 0)
-    return levels.encode(frame, categories).select(*key, F.inline(F.array(*cells))).where("NOT value <=> 0")
+    return levels.encode(frame, key, categories).select(*key, F.inline(F.array(*cells))).where("NOT value <=> 0")
 
 
-def pool_rare(frame: DataFrame, columns: Sequence[str], min_rows: int, fallback: str) -> DataFrame:
+def pool_rare(frame: DataFrame, key: Sequence[str], columns: Sequence[str], min_rows: int, fallback: str) -> DataFrame:
     """Replace nulls, and values that fewer than ``min_rows`` rows have, by ``fallback``."""
     counted = lengthen(frame, [], columns, "column_name", "value", "string").dropna().groupBy("column_name", "value")
     common = Levels.of(materialize(counted.count().where(F.col("count") >= min_rows).drop("count")))
-    return common.mask_unseen(frame, columns).select(frame.columns).fillna(fallback, list(columns))
+    return common.mask_unseen(frame, key, columns).select(frame.columns).fillna(fallback, list(columns))

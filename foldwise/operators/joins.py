@@ -13,10 +13,10 @@ from foldwise.runtime import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 HEAVY_KEY_ROWS = 50_000
-MAX_HEAVY_KEYS = 1_000
 
 _PROBES_PER_HEAVY_KEY = 50
 _PROBES_PER_SALT = 10
+_MIN_LISTED_KEYS = 1_000
 
 
 def row_bytes(frame: DataFrame) -> Column:
@@ -25,11 +25,13 @@ def row_bytes(frame: DataFrame) -> Column:
     return F.expr(" + ".join([f"{16 + 8 * len(frame.columns)}L", *texts]))
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], table_bytes: int | None = None) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], row_key: Sequence[str], table_bytes: int | None = None
+) -> DataFrame:
     """Add the columns of ``table``, which has one row per key, to ``rows``. Null matches null.
 
     The table is measured, unless its size is given, and broadcast if it is small. Otherwise both sides
-    are shuffled, with the rows of heavy keys spread over many tasks.
+    are shuffled, with the rows of heavy keys spread over many tasks by their ``row_key``.
     """
     if table_bytes is None:
         table = materialize(table)
@@ -41,9 +43,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], table_bytes: in
         joined = rows.join(F.broadcast(table.withColumnsRenamed(keys)), F.expr(matches), "left")
     else:
         left, right = (frame.withColumn("_hash", F.xxhash64(*on)) for frame in (rows, table))
-        heavy = heavy_keys({"_rows": left}, ["_hash"])
-        right = _salted(right, "_table", heavy).withColumnsRenamed(keys | {"_salt": "_table_salt"})
-        joined = _salted(left, "_rows", heavy).join(right, F.expr(f"{matches} AND _salt = _table_salt"), "left")
+        heavy = heavy_keys({"_left": left}, ["_hash"]).withColumn("_right_salts", F.lit(1))
+        left = _salted(left, "_left", heavy, row_key)
+        right = _salted(right, "_right", heavy, on).withColumnsRenamed(keys | {"_salt": "_table_salt"})
+        joined = left.join(right, F.expr(f"{matches} AND _salt = _table_salt"), "left")
     return joined.select(*rows.columns, *added)
 
 
@@ -51,7 +54,7 @@ def patch_missing(frame: DataFrame, completed: DataFrame, on: Sequence[str], col
     """Fill the null cells of ``columns``, and only those, from the row of ``completed`` with the same key."""
     patches = completed.select(*on, *(F.col(column).alias(f"_patch_{column}") for column in columns))
     patched = {column: F.coalesce(column, f"_patch_{column}") for column in columns}
-    return lookup(frame, patches, on).withColumns(patched).select(frame.columns)
+    return lookup(frame, patches, on, on).withColumns(patched).select(frame.columns)
 
 
 def natural_full_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def natural_full_join(left: DataFrame, right: DataFrame) -> DataFrame:
 
     sides = {"_left": keyed(left, "_left"), "_right": keyed(right, "_right")}
     heavy = heavy_keys(sides, ["_hash", "_key"])
-    left, right = (_salted(frame, side, heavy) for side, frame in sides.items())
+    left, right = (_salted(frame, side, heavy, [side]) for side, frame in sides.items())
     # A row is copied only if the other side has its key, so a copy without a partner is not a result.
     spare_copy = F.expr("(_left_copied AND _right IS NULL) OR (_right_copied AND _left IS NULL)")
     joined = left.join(right, ["_hash", "_salt", "_key"], "full")
@@ -73,30 +76,33 @@ def natural_full_join(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def heavy_keys(sides: Mapping[str, DataFrame], on: Sequence[str]) -> DataFrame:
-    """The heaviest keys with very many rows, each with the side on which it has most and salts to match.
+    """The keys with very many rows, each with a number of ``<side>_salts`` to match its rows on every side.
 
-    A probe of the rows is enough: it decides how a key's rows are routed, never whether they count.
+    A probe of the rows is enough: it decides how a key's rows are routed, never whether they count. The list
+    is bounded, for broadcasting; a key that it leaves out has under a quarter of a partition's rows.
     """
     share = min(1.0, _PROBES_PER_HEAVY_KEY / HEAVY_KEY_ROWS)
-    probes = (frame.select(*on, F.lit(side).alias("_heavy_side")).sample(share, 0) for side, frame in sides.items())
-    heavy = (
-        stack(probes)
-        .groupBy(*on, "_heavy_side")
-        .count()
-        .where(F.col("count") >= share * HEAVY_KEY_ROWS)
-        .groupBy(*on)
-        .agg(F.max_by("_heavy_side", "count").alias("_heavy_side"), F.max("count").alias("count"))
-    )
+    probes = stack(frame.select(*on, F.lit(True).alias(side)).sample(share, 0) for side, frame in sides.items())
+    counts = probes.groupBy(*on).agg(*(F.count(side).alias(side) for side in sides))
     # Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
-    most_salts = 4 * int(heavy.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.expr(f"int(least(ceil(count / {_PROBES_PER_SALT}), {most_salts})) AS _salts")
-    return materialize(heavy.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).select(*on, "_heavy_side", salts))
-
-
-def _salted(frame: DataFrame, side: str, heavy: DataFrame) -> DataFrame:
-    """Deal a heavy key's rows over its salts on its heavy side, and copy them to each on the other."""
-    dealt = F.when(F.col("_heavy_side") == side, F.pmod(F.hash(*frame.columns), "_salts")).otherwise(0)
-    copied = F.col("_heavy_side") != side
-    own_salts = F.when(copied, F.expr("sequence(0, _salts - 1)")).otherwise(F.array(dealt))
-    marked = frame.join(F.broadcast(heavy), heavy.drop("_heavy_side", "_salts").columns, "left")
-    return marked.select(*frame.columns, copied.alias(f"{side}_copied"), F.explode(own_salts).alias("_salt"))
+    most_salts = 4 * int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def salts(side: str) -> Column:
+        wanted = F.least(F.ceil(F.col(side) / _PROBES_PER_SALT), F.lit(most_salts)).cast("int")
+        return F.when(F.col(side) >= share * HEAVY_KEY_ROWS, wanted).otherwise(1).alias(f"{side}_salts")
+
+    most = F.array_max(F.array(*sides))
+    heaviest = counts.where(most >= share * HEAVY_KEY_ROWS).orderBy(most.desc())
+    return materialize(heaviest.limit(max(most_salts, _MIN_LISTED_KEYS)).select(*on, *map(salts, sides)))
+
+
+def _salted(frame: DataFrame, side: str, heavy: DataFrame, row_key: Sequence[str]) -> DataFrame:
+    """A heavy key's salts form a grid. A left row is dealt to one line of it, and a right row to one column."""
+    other = "_right" if side == "_left" else "_left"
+    marked = frame.join(F.broadcast(heavy), heavy.drop("_left_salts", "_right_salts").columns, "left")
+    placed = (
+        marked.withColumn(f"{side}_place", F.pmod(F.hash(*row_key), F.expr(f"ifnull({side}_salts, 1)")))
+        .withColumn(f"{other}_place", F.expr(f"explode(sequence(0, ifnull({other}_salts, 1) - 1))"))
+    )
+    salt = F.expr("shiftleft(bigint(_left_place), 32) + _right_place AS _salt")
+    return placed.select(*frame.columns, F.expr(f"{other}_salts > 1 AS {side}_copied"), salt)

@@ -127,7 +127,7 @@ def bounded_auc(
     )
     too_wide = F.expr(f"ifnull(doubt > {double(width)}, false)")
     if not estimates.where(too_wide).isEmpty():
-        rows = lookup(frame, estimates.select(*by, too_wide.alias("_too_wide")), by).where("_too_wide")
+        rows = lookup(frame, estimates.select(*by, too_wide.alias("_too_wide")), by, [probability]).where("_too_wide")
         exact = two_class_summary(rows, by, label, probability).withColumn("doubt", F.lit(0.0))
         estimates = estimates.where(~too_wide).unionByName(exact, allowMissingColumns=True)
     return estimates.selectExpr(

@@ -90,7 +90,7 @@ def box_stats(frame: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     below = f"_value < q1 - {reach} - {double(FENCE_TOLERANCE)}"
     above = f"_value > q3 + {reach} + {double(FENCE_TOLERANCE)}"
     return (
-        lookup(counted, quartiles, by)
+        lookup(counted, quartiles, by, ["_value"])
         .groupBy(*by)
         .agg(
             F.sum("n").alias("n"),
@@ -123,7 +123,7 @@ def kernel_density(frame: DataFrame, by: Sequence[str], column: str, points: int
     kernel = "exp(-0.5D * ((x - _value) / bandwidth) * ((x - _value) / bandwidth))"
     density = f"sum(n * {kernel}) / (sum(n) * max(bandwidth) * {double(math.sqrt(2 * math.pi))})"
     return (
-        lookup(counted, grids, by)
+        lookup(counted, grids, by, ["_value"])
         .dropna(subset=["bandwidth"])
         .withColumn("point_no", F.expr(f"explode(sequence(1, {points}))"))
         .withColumn("x", F.expr("first_x + (point_no - 1) * step"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.randomness import DEFAULT_SEED, bootstrap_count, row_hash, uniform
+from foldwise.functions.sql_text import quoted
 from foldwise.functions.sql_text import borders_below
 
 MAX_BUCKETS = 1_000_000
@@ -74,6 +75,14 @@ def bootstrap_samples(frame: DataFrame, keys: Sequence[str], samples: int, seed:
     )
 
 
+def with_bootstrap_counts(
+    frame: DataFrame, keys: Sequence[str], columns: Sequence[str], seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add how often each row is drawn, in a column per sample. They are the samples of ``bootstrap_samples``."""
+    draws = {column: uniform([F.lit(no), *keys], seed, "bootstrap") for no, column in enumerate(columns, start=1)}
+    return frame.withColumns(draws).withColumns({column: bootstrap_count(quoted(column)) for column in columns})
+
+
 def _deal(
     frame: DataFrame, key: str, strata: str | None, cuts: Mapping[str, Sequence[Fraction]], seed: int
 ) -> DataFrame:

@@ -1,12 +1,12 @@
-"""Stacking tables, converting their columns and moving between long and wide form."""
+"""Stacking and filtering tables, converting their columns and moving between long and wide form."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql_text import quoted
@@ -14,6 +14,9 @@ from foldwise.runtime import collect_small
 
 MAX_WIDE_COLUMNS = 10_000
 
+# Takes a table and some of its columns, and returns the table with those columns replaced.
+Conversion = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name; a column that one lacks is null there."""
@@ -26,9 +29,23 @@ def pool(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     return stack(frame.select(F.lit(is_train).alias("is_train"), "*") for frame, is_train in parts)
 
 
-def convert_by_type(frame: DataFrame, from_type: str, to_type: str) -> DataFrame:
-    """Cast every column of one type to another. A value that cannot be converted becomes null."""
-    return frame.withColumns({c: F.col(quoted(c)).try_cast(to_type) for c, kind in frame.dtypes if kind == from_type})
+def drop_matching(frame: DataFrame, column: str, pattern: str) -> DataFrame:
+    """Drop the rows in whose text the regular expression matches anywhere. A null text matches nothing."""
+    return frame.where(~F.col(quoted(column)).rlike(pattern).eqNullSafe(True))
+
+
+def convert_by_type(frame: DataFrame, conversions: Mapping[str, Conversion]) -> DataFrame:
+    """Convert all columns of each listed type, such as ``double``. No column is converted twice."""
+    types = frame.dtypes
+    for wanted, convert in conversions.items():
+        if columns := [column for column, kind in types if kind == wanted]:
+            frame = convert(frame, columns)
+    return frame
+
+
+def each_column(expression: Callable[[Column], Column]) -> Conversion:
+    """The conversion that applies one expression to every column."""
+    return lambda frame, columns: frame.withColumns({column: expression(F.col(quoted(column))) for column in columns})
 
 
 def distinct_names(frame: DataFrame, column: str) -> list:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.functions.text import MatchMode, apply_rules, fill_blank, first_match, first_token, initial
-from foldwise.functions.values import recode
-from foldwise.operators import encoding, joins
-from foldwise.operators.encoding import Levels, coded_levels, distinct_levels, pool_rare
-from foldwise.operators.reshaping import pool
+from foldwise.functions.values import map_values, recode, truncate
+from foldwise.operators import encoding, joins, reshaping
+from foldwise.operators.encoding import Levels, coded_levels, distinct_levels, pool_rare, replace_by_codes
+from foldwise.operators.reshaping import Conversion, drop_matching, each_column, pool
 from foldwise.plans import passengers
 from foldwise.plans.passengers import KEY, LABEL, MEASURES, NUMBERS, POOLED_KEY, labelled, pooled, unlabelled
 from foldwise.preprocessing.scaling import fit_standard_scaler
 from foldwise.runtime import concurrently, materialize
 from foldwise.sources.outputs import OutputFolder
+from foldwise.sources.tables import read_table
 
 CODED_COLUMNS = ("sex", "ticket", "cabin", "embarked")
+WHOLE_NUMBERS = {"double": each_column(truncate), "string": partial(replace_by_codes, key=POOLED_KEY)}
+ANY_TITLE = "|".join(passengers.TITLE_RULES)
 
 _CLEAN_FIELDS = (
     "pclass int, title string, sex string, age_z double, sibsp int, parch int, fare_z double, deck string, "
@@ -39,6 +43,13 @@ def cleaned(frame: DataFrame, training: DataFrame) -> DataFrame:
     return renamed.withColumns({"title": passengers.title(), "deck": passengers.deck()})
 
 
+def coded_training_rows(data_dir: str, spark: SparkSession, features: Sequence[str]) -> DataFrame:
+    """The cleaned training rows, stored, with their categories as codes and their gaps left open."""
+    categories, train = ["title", "sex", "deck", "embarked"], labelled(spark, data_dir)
+    clean = materialize(cleaned(train, train).drop("name", "ticket", "cabin"))
+    return materialize(Levels.fit(clean, categories).encode(clean, [KEY], categories).select(KEY, LABEL, *features))
+
+
 def clean_and_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Clean both tables, export each as headed CSV and read the export back.
 
@@ -72,7 +83,7 @@ def mask_unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = (read(spark, data_dir).withColumn("deck", initial(F.col("cabin"))) for read in (labelled, unlabelled))
     levels = Levels.of(materialize(distinct_levels(train, columns)))
     known_counts = test.replace(passengers.PARCH_REPLACEMENTS, subset=["parch"])
-    return levels.mask_unseen(known_counts.select(KEY, *columns), columns)
+    return levels.mask_unseen(known_counts.select(KEY, *columns), [KEY], columns)
 
 
 def normalize_title(
@@ -109,7 +120,7 @@ def family_group(
         f"{kind}_name": F.when(F.col(f"{kind}_size") > passengers.SMALL_FAMILY_LIMIT, F.col("surname"))
         for kind in ("family", "household")
     }
-    named = pool_rare(sized.withColumns(names), list(names), min_rows, passengers.NO_FAMILY)
+    named = pool_rare(sized.withColumns(names), POOLED_KEY, list(names), min_rows, passengers.NO_FAMILY)
     label = passengers.size_label(F.col("family_size")).alias("size_label")
     return named.select(*POOLED_KEY, "surname", "family_size", label, "family_name", "household_size", "household_name")
 
@@ -117,15 +128,41 @@ def family_group(
 def ordinal_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each text category integer codes that both tables share, and keep the ``levels``."""
     out = OutputFolder.for_job(spark, "ordinal_encode", out_dir)
-    both = pooled(spark, data_dir)
+    both = pooled(spark, data_dir).select(*POOLED_KEY, *CODED_COLUMNS)
     levels = Levels.of(out.write_table("levels", coded_levels(both, CODED_COLUMNS), ["column_name"]))
-    return levels.encode(both, CODED_COLUMNS).select(*POOLED_KEY, *(f"{column}_code" for column in CODED_COLUMNS))
+    return levels.encode(both, POOLED_KEY, CODED_COLUMNS).drop(*CODED_COLUMNS)
 
 
 def ordinal_decode(codes: DataFrame, out_dir: str) -> DataFrame:
     """Restore the text of codes, from the levels that ``ordinal_encode`` kept in ``out_dir``."""
     stored = OutputFolder(codes.sparkSession, out_dir).read_table("levels", encoding.LEVEL_SCHEMA)
-    return Levels.of(stored).decode(codes, CODED_COLUMNS)
+    return Levels.of(stored).decode(codes, [KEY], CODED_COLUMNS)
+
+
+def _surname(name: str) -> str:
+    return re.split("[,.]", name, maxsplit=1)[0]
+
+
+def convert_by_type(
+    spark: SparkSession,
+    data_dir: str,
+    surname_of: Callable[[str], str] = _surname,
+    conversions: Mapping[str, Conversion] = WHOLE_NUMBERS,
+) -> DataFrame:
+    """Derive surnames with the caller's function, then convert every column by its type: by default, to integers."""
+    both = pooled(spark, data_dir).drop("ticket", "female")
+    order = both.columns
+    order.insert(order.index("name") + 1, "surname")
+    named = both.withColumn("surname", map_values(F.col("name"), surname_of, "string")).select(order)
+    return reshaping.convert_by_type(materialize(named), conversions)
+
+
+def filter_by_pattern(
+    spark: SparkSession, data_dir: str, table: str | None = None, column: str = "name", pattern: str = ANY_TITLE
+) -> DataFrame:
+    """Drop the rows whose text matches a pattern. By default that leaves the passengers with no known title."""
+    rows = read_table(spark, data_dir, table) if table else pooled(spark, data_dir).drop("female")
+    return drop_matching(rows, column, pattern)
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ FEATURES = (
     "family_code",
 )
 
+_RAW_COLUMNS = (*POOLED_KEY, LABEL, *passengers.NUMBERS, "name", "sex", "cabin", "embarked")
 _CATEGORIES = ("title", "sex", "deck", "embarked", "family")
 _WITH_GAPS = ("age_z", "fare_z", "embarked_code")
 # The family columns follow from class and siblings, so they would tell the imputer nothing more.
@@ -67,14 +69,13 @@ def prepare_features(
 
     Categories become codes, age and fare are power-transformed and standardised, and gaps are drawn
     from a joint normal model. Everything is fitted on both tables together and never sees the label.
-    Given a ``blank_port``, rows without a port take that one instead of a draw.
+    Given a ``blank_port``, rows without a port take that one instead of a draw. The raw tables are scanned once.
     """
     out = OutputFolder.for_job(spark, "prepare_features", out_dir)
-    both = pooled(spark, data_dir)
+    both = materialize(_categorised(spread(pooled(spark, data_dir), KEY), blank_port))
 
-    def fit_levels() -> tuple[DataFrame, Levels]:
-        categorised = materialize(_categorised(spread(both, KEY), blank_port))
-        return categorised, Levels.of(out.write_table("levels", coded_levels(categorised, _CATEGORIES)))
+    def fit_levels() -> Levels:
+        return Levels.of(out.write_table("levels", coded_levels(both, _CATEGORIES)))
 
     def fit_scaling() -> Chain:
         power = fit_power_transform(both, MEASURES, "yeo_johnson")
@@ -84,10 +85,10 @@ def prepare_features(
         screened = screen_variation(both, MEASURES).select("feature", "freq_ratio", "percent_unique", "near_zero")
         out.write_report("variation", (row.asDict() for row in collect_small(screened, "columns")))
 
-    (categorised, levels), scaling, version, *_ = concurrently(
-        spark, [fit_levels, fit_scaling, lambda: fingerprint(both), report_variation, lambda: check_rows(both)]
+    levels, scaling, version, *_ = concurrently(
+        spark, [fit_levels, fit_scaling, lambda: _version(both), report_variation, lambda: check_rows(both)]
     )
-    coded = materialize(_coded(categorised, levels, scaling))
+    coded = materialize(_coded(both, levels, scaling))
     imputer = NormalModel.fit_bootstrap(coded, POOLED_KEY, _IMPUTER_NUMBERS, ["embarked_code"], seed)
     preparation = Preparation(scaling, imputer, seed, blank_port, version)
     prepared = out.write_table("prepared", _completed(coded, preparation), ["is_train"])
@@ -95,13 +96,20 @@ def prepare_features(
     return prepared
 
 
-def prepare_new_rows(frame: DataFrame, out_dir: str) -> DataFrame:
-    """Prepare further unlabelled passengers with what ``prepare_features`` kept. Unseen levels get no code."""
+def prepare_new_rows(frame: DataFrame, out_dir: str, carried: Sequence[str] = ()) -> DataFrame:
+    """Prepare further passengers with what ``prepare_features`` kept, passing the ``carried`` columns through.
+
+    Unseen levels get no code. A row's features depend on nothing but the row itself.
+    """
     out = OutputFolder(frame.sparkSession, out_dir)
     preparation = out.load("preparation")
     levels = Levels.of(out.read_table("levels", LEVEL_SCHEMA))
-    marked = frame.withColumns({"is_train": F.lit(False), LABEL: F.lit(None).cast("int")})
-    return _completed(_coded(_categorised(marked, preparation.blank_port), levels, preparation.scaling), preparation)
+    marked = frame.withColumn("is_train", F.lit(False))
+    if LABEL not in carried:
+        marked = marked.withColumn(LABEL, F.lit(None).cast("int"))
+    further = [column for column in carried if column != LABEL]
+    categorised = _categorised(marked, preparation.blank_port, further)
+    return _completed(_coded(categorised, levels, preparation.scaling), preparation, further)
 
 
 def prepared_tables(
@@ -111,13 +119,18 @@ def prepared_tables(
     folder = out.folder("features")
     kept = folder.load_if_saved("preparation")
     is_usable = kept is not None and (kept.seed, kept.blank_port) == (seed, blank_port) and folder.has_table("prepared")
-    if not is_usable or kept.data_version != fingerprint(pooled(out.spark, data_dir)):
+    if not is_usable or kept.data_version != tables_version(data_dir, out.spark):
         prepare_features(out.spark, data_dir, folder.root, seed, blank_port)
     types = ", ".join(f"{feature} {'double' if feature.endswith('_z') else 'int'}" for feature in FEATURES)
     prepared = folder.read_table("prepared", f"is_train boolean, {KEY} bigint, {LABEL} int, {types}")
     return prepared.where("is_train").drop("is_train"), prepared.where("NOT is_train").drop("is_train", LABEL)
 
 
+def tables_version(data_dir: str, spark: SparkSession) -> tuple:
+    """Changes whenever a raw value changes on which the prepared features depend."""
+    return _version(_categorised(pooled(spark, data_dir), None))
+
+
 def check_rows(both: DataFrame) -> None:
     """Refuse tables with a missing or repeated id, or with a training label other than 0 or 1."""
     bad_label = F.expr(f"is_train AND NOT ifnull({LABEL} IN (0, 1), false)")
@@ -129,25 +142,30 @@ def check_rows(both: DataFrame) -> None:
         raise ValueError(f"{bad_labels} training rows have a label other than 0 or 1.")
 
 
-def _categorised(frame: DataFrame, blank_port: str | None) -> DataFrame:
+def _version(categorised: DataFrame) -> tuple:
+    return fingerprint(categorised.select("raw_hash"))
+
+
+def _categorised(frame: DataFrame, blank_port: str | None, further: Sequence[str] = ()) -> DataFrame:
     derived = {
         "title": passengers.title(),
         "deck": passengers.deck(),
         "embarked": fill_blank(F.col("embarked"), blank_port),
         "family_size": passengers.family_size(),
         "family": passengers.size_label(passengers.family_size()),
+        "raw_hash": F.xxhash64(*_RAW_COLUMNS),
     }
-    return frame.withColumns(derived).select(*POOLED_KEY, LABEL, *passengers.NUMBERS, "family_size", *_CATEGORIES)
+    return frame.withColumns(derived).select(*POOLED_KEY, LABEL, *passengers.NUMBERS, "sex", *derived, *further)
 
 
 def _coded(categorised: DataFrame, levels: Levels, scaling: Chain) -> DataFrame:
-    coded = scaling.transform(levels.encode(categorised, _CATEGORIES)).drop(*_CATEGORIES)
+    coded = scaling.transform(levels.encode(categorised, POOLED_KEY, _CATEGORIES)).drop(*_CATEGORIES, "raw_hash")
     narrowed = coded.withColumns({f"{category}_code": F.expr(f"int({category}_code)") for category in _CATEGORIES})
     return narrowed.withColumnsRenamed({column: f"{column}_z" for column in MEASURES})
 
 
-def _completed(coded: DataFrame, preparation: Preparation) -> DataFrame:
+def _completed(coded: DataFrame, preparation: Preparation, further: Sequence[str] = ()) -> DataFrame:
     """Draws are keyed by passenger id and made in place, so they reach the right row without a join."""
     marked = coded.withColumn("imputed", passengers.gap_count(_WITH_GAPS) > 0)
     drawn = preparation.imputer.fill_with_draws(marked, POOLED_KEY, _WITH_GAPS, preparation.seed)
-    return drawn.select(*POOLED_KEY, LABEL, *FEATURES, "imputed")
+    return drawn.select(*POOLED_KEY, LABEL, *FEATURES, "imputed", *further)

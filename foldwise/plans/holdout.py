@@ -1,10 +1,15 @@
-"""Fitting on 80% of the labelled passengers, and scoring the other 20% and the test table."""
+"""Fitting on 80% of the labelled passengers, and scoring the other 20% and the test table.
+
+The jobs that fit trees cut each feature into at most ``max_bins``. Their further keyword arguments, such as
+``trees``, ``rounds`` or ``depth``, replace the learners' settings.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +22,7 @@ from foldwise.learners.neural import NeuralNet
 from foldwise.learners.trees.boosting import AdaBoost, GainTrees, GradientBoost, NewtonBoost
 from foldwise.learners.trees.forests import BaggedTrees, ConditionalForest, ExtraTrees, RandomForest, WeightedForest
 from foldwise.learning.base import Fit, Learner, Model, fit_all
+from foldwise.learning.bins import DEFAULT_BINS
 from foldwise.learning.data import TrainingData
 from foldwise.learning.rows import ALL_ROWS, Folds
 from foldwise.learning.scoring import permutation_importance, score
@@ -54,17 +60,25 @@ def _scores(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     return score(rows.where(f"NOT {_IS_FITTED}"), models).select("role", KEY, *models)
 
 
-def _fit_and_score(rows: DataFrame, learners: Mapping[str, Learner], out: OutputFolder, seed: int) -> DataFrame:
+def _fit_and_score(
+    rows: DataFrame, learners: Mapping[str, Learner], out: OutputFolder, seed: int, max_bins: int, settings: Mapping
+) -> DataFrame:
     """Fit the learners together, keep the models, report their importances and score the other rows."""
-    with TrainingData(rows.where(_IS_FITTED), KEY, LABEL, BASIC_FEATURES, seed=seed) as data:
-        models = dict(zip(learners, fit_all(data, [Fit(learner) for learner in learners.values()])))
+    fits = [Fit(replace(learner, **settings)) for learner in learners.values()]
+    with TrainingData(rows.where(_IS_FITTED), KEY, LABEL, BASIC_FEATURES, seed=seed, max_bins=max_bins) as data:
+        models = dict(zip(learners, fit_all(data, fits)))
     out.save("models", models)
     out.write_report("importance", ({"model": name} | model.importance() for name, model in models.items()))
     return _scores(rows, models)
 
 
 def fit_random_forest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_BINS,
+    **settings: Any,
 ) -> DataFrame:
     """Score with a random forest that draws two features per split, and with plain bagged trees."""
     learners = {
@@ -72,76 +86,116 @@ def fit_random_forest(
         "bagged_trees": BaggedTrees(**FOREST_SIZE),
     }
     out = OutputFolder.for_job(spark, "fit_random_forest", out_dir)
-    return _fit_and_score(_passengers(spark, data_dir, seed), learners, out, seed)
+    return _fit_and_score(_passengers(spark, data_dir, seed), learners, out, seed, max_bins, settings)
 
 
 def fit_extra_trees(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_BINS,
+    **settings: Any,
 ) -> DataFrame:
     """Score with a forest whose cuts are drawn at random."""
     learners = {"probability": ExtraTrees(features_per_split=3, **FOREST_SIZE)}
     out = OutputFolder.for_job(spark, "fit_extra_trees", out_dir)
-    return _fit_and_score(_passengers(spark, data_dir, seed), learners, out, seed)
+    return _fit_and_score(_passengers(spark, data_dir, seed), learners, out, seed, max_bins, settings)
 
 
 def fit_conditional_forest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_BINS,
+    **settings: Any,
 ) -> DataFrame:
     """Score with a forest that picks its split features by an association test."""
     learners = {"probability": ConditionalForest(features_per_split=3, **FOREST_SIZE)}
     out = OutputFolder.for_job(spark, "fit_conditional_forest", out_dir)
-    return _fit_and_score(_passengers(spark, data_dir, seed, fill_gaps=False), learners, out, seed)
+    return _fit_and_score(_passengers(spark, data_dir, seed, fill_gaps=False), learners, out, seed, max_bins, settings)
 
 
 def fit_weighted_subspace_forest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_BINS,
+    **settings: Any,
 ) -> DataFrame:
     """Score with a forest that draws informative split features more often."""
     learners = {"probability": WeightedForest(features_per_split=3, **FOREST_SIZE)}
     out = OutputFolder.for_job(spark, "fit_weighted_subspace_forest", out_dir)
-    return _fit_and_score(_passengers(spark, data_dir, seed, fill_gaps=False), learners, out, seed)
+    return _fit_and_score(_passengers(spark, data_dir, seed, fill_gaps=False), learners, out, seed, max_bins, settings)
 
 
 def fit_newton_boost(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_BINS,
+    **settings: Any,
 ) -> DataFrame:
     """Score with second-order boosted trees, after the first tree and after the last. Gaps stay gaps."""
-    learners = {"first_probability": NewtonBoost(rounds=1), "probability": NewtonBoost()}
+    rounds = settings.pop("rounds", NewtonBoost.rounds)
+    learners = {"first_probability": NewtonBoost(rounds=1), "probability": NewtonBoost(rounds=rounds)}
     out = OutputFolder.for_job(spark, "fit_newton_boost", out_dir)
-    return _fit_and_score(_passengers(spark, data_dir, seed, fill_gaps=False), learners, out, seed)
+    return _fit_and_score(_passengers(spark, data_dir, seed, fill_gaps=False), learners, out, seed, max_bins, settings)
 
 
-def fit_gbm(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def fit_gbm(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_BINS,
+    **settings: Any,
+) -> DataFrame:
     """Score with stochastic gradient-boosted trees."""
     learners = {"probability": GradientBoost()}
     out = OutputFolder.for_job(spark, "fit_gbm", out_dir)
-    return _fit_and_score(_passengers(spark, data_dir, seed, fill_gaps=False), learners, out, seed)
+    return _fit_and_score(_passengers(spark, data_dir, seed, fill_gaps=False), learners, out, seed, max_bins, settings)
 
 
-def fit_adaboost(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def fit_adaboost(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_BINS,
+    **settings: Any,
+) -> DataFrame:
     """Score with trees that are boosted by reweighting the misclassified rows."""
     learners = {"probability": AdaBoost()}
     out = OutputFolder.for_job(spark, "fit_adaboost", out_dir)
-    return _fit_and_score(_passengers(spark, data_dir, seed, fill_gaps=False), learners, out, seed)
+    return _fit_and_score(_passengers(spark, data_dir, seed, fill_gaps=False), learners, out, seed, max_bins, settings)
 
 
 def fit_gain_ratio_trees(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_BINS,
+    **settings: Any,
 ) -> DataFrame:
-    """Score with one gain-ratio tree, and with a boosted committee of them."""
+    """Score with one pruned gain-ratio tree, and with a boosted committee of them."""
     learners = {"single_tree": GainTrees(rounds=1), "probability": GainTrees()}
     out = OutputFolder.for_job(spark, "fit_gain_ratio_trees", out_dir)
-    return _fit_and_score(_passengers(spark, data_dir, seed, fill_gaps=False), learners, out, seed)
+    return _fit_and_score(_passengers(spark, data_dir, seed, fill_gaps=False), learners, out, seed, max_bins, settings)
 
 
 def shuffled_feature_importance(
-    spark: SparkSession, data_dir: str, model: str = "naive_bayes", seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, model: str = "naive_bayes", shuffles: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Measure by how much a model's holdout AUC falls when one feature is shuffled. It suits any model."""
     rows = _passengers(spark, data_dir, seed).where("role != 'test'").withColumn("is_fitted", F.expr(_IS_FITTED))
     with TrainingData(rows, KEY, LABEL, BASIC_FEATURES, ["is_fitted"], seed=seed) as data:
         fitted = learner_named(model).fit(data, ALL_ROWS.only("is_fitted", True))
-        losses = permutation_importance(data, fitted, ALL_ROWS.only("is_fitted", False))
+        losses = permutation_importance(data, fitted, ALL_ROWS.only("is_fitted", False), shuffles=shuffles)
     found = ((feature, losses.get(feature, 0.0)) for feature in BASIC_FEATURES)
     return summary_table(spark, found, "feature string, auc_loss double")
 
@@ -185,7 +239,12 @@ def custom_learner(
 
 
 def fit_regression(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_BINS,
+    **settings: Any,
 ) -> DataFrame:
     """Predict fares with a tuned regression forest in which all rows of a ticket together weigh 1."""
     out = OutputFolder.for_job(spark, "fit_regression", out_dir)
@@ -197,16 +256,17 @@ def fit_regression(
 
     def weigh() -> DataFrame:
         shared_tickets = fitted.dropna(subset=["ticket"]).groupBy("ticket").count().where("count > 1")
-        counted = lookup(with_folds(fitted, KEY, None, folds.sizes, seed), shared_tickets, ["ticket"])
+        counted = lookup(with_folds(fitted, KEY, None, folds.sizes, seed), shared_tickets, ["ticket"], [KEY])
         return counted.withColumn("weight", F.expr("1 / ifnull(count, 1)"))
 
     weighted, levels, stats = concurrently(
         spark, [weigh, partial(Levels.fit, fitted, categories), partial(column_stats, fitted, ["fare"])]
     )
-    examples = materialize(levels.encode(weighted, categories).select(KEY, "fare", "weight", *features, *folds.columns))
-    with TrainingData(examples, KEY, "fare", features, folds.columns, "weight", seed) as data:
-        model = SelfTuning(learner=RandomForest(min_leaf=5), folds=folds, metric="rmse").fit(data)
+    coded = levels.encode(weighted, [KEY], categories)
+    examples = materialize(coded.select(KEY, "fare", "weight", *features, *folds.columns))
+    with TrainingData(examples, KEY, "fare", features, folds.columns, "weight", seed, max_bins) as data:
+        model = SelfTuning(learner=replace(RandomForest(min_leaf=5), **settings), folds=folds, metric="rmse").fit(data)
     shown = ("settings", "rmse", "is_best")
     out.write_report("candidates", ({name: candidate[name] for name in shown} for candidate in model.candidates))
-    scored = _scores(levels.encode(rows, categories), {"prediction": model})
+    scored = _scores(levels.encode(rows, [KEY], categories), {"prediction": model})
     return scored.withColumn("prediction", clip(F.col("prediction"), stats["fare"].low, stats["fare"].high))

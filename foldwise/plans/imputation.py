@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +17,19 @@ from foldwise.runtime import spread
 from foldwise.sources.outputs import OutputFolder
 
 
+def _with_filled(completed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn ``gaps_before`` into ``filled``; a gap stays open where its column had nothing to learn from."""
+    return completed.withColumn("filled", F.col("gaps_before") - gap_count(columns)).drop("gaps_before")
+
+
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill age and fare with their training medians, and blank categories with constants."""
     constants = {"cabin": passengers.NO_VALUE, "embarked": passengers.USUAL_PORT}
     columns = [*MEASURES, *constants]
     both = pooled(spark, data_dir).withColumns({column: blank_to_null(F.col(column)) for column in constants})
-    counted = both.select(*POOLED_KEY, *columns, gap_count(columns).alias("filled"))
-    return fit_median_fill(labelled(spark, data_dir), MEASURES).transform(counted).fillna(constants)
+    counted = both.select(*POOLED_KEY, *columns, gap_count(columns).alias("gaps_before"))
+    fill = fit_median_fill(labelled(spark, data_dir), MEASURES)
+    return _with_filled(fill.transform(counted).fillna(constants), columns)
 
 
 def impute_em(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,6 +67,7 @@ def impute_knn(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 def impute_bagged(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fill age and fare with bagged regression trees that are fitted on the training table."""
     fill = fit_bagged_fill(labelled(spark, data_dir), KEY, BASIC_FEATURES, MEASURES, seed=seed)
-    both = pooled(spark, data_dir).select(*POOLED_KEY, *BASIC_FEATURES, gap_count(MEASURES).alias("filled"))
+    both = pooled(spark, data_dir).select(*POOLED_KEY, *BASIC_FEATURES, gap_count(MEASURES).alias("gaps_before"))
     unfitted = both.withColumns({f"{column}_fit": F.lit(None).cast("double") for column in MEASURES})
-    return fill.with_predictions(spread(unfitted, KEY)).select(*POOLED_KEY, *MEASURES, "age_fit", "fare_fit", "filled")
+    completed = _with_filled(fill.with_predictions(spread(unfitted, KEY)), MEASURES)
+    return completed.select(*POOLED_KEY, *MEASURES, "age_fit", "fare_fit", "filled")

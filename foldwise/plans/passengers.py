@@ -81,7 +81,7 @@ def deck() -> Column:
 
 def family_size() -> Column:
     """Ticket class plus siblings and spouses: high for large families in the cheap classes."""
-    return F.col("pclass") + F.col("sibsp")
+    return F.try_add("pclass", "sibsp")
 
 
 def household_size() -> Column:

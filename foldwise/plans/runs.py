@@ -28,7 +28,7 @@ def inversion_guard(
     out = OutputFolder.for_job(spark, "inversion_guard", out_dir)
     runs = materialize(stored_runs(spark, data_dir).select("run_name", KEY, "prediction").distinct())
     report = out.write_table("agreement", inversion_report(runs, KEY, accepted_run))
-    guarded = swap_flipped(runs, report).withColumnRenamed("prediction", LABEL)
+    guarded = swap_flipped(runs, report, KEY).withColumnRenamed("prediction", LABEL)
     out.write_csv("submissions", guarded.drop("flipped"), ["run_name"])
     return guarded
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from foldwise.operators.resampling import with_nested_folds
 from foldwise.plans.features import FEATURES, prepared_tables
 from foldwise.plans.passengers import BASIC_FEATURES, KEY, LABEL, MEASURES, labelled
 from foldwise.preprocessing.imputation import fit_median_fill
-from foldwise.selection.elimination import eliminate
+from foldwise.selection.elimination import Elimination, eliminate
 from foldwise.selection.filtering import filter_features
 from foldwise.selection.search import WHOLE_TABLE, Searches, anneal, evolve
 from foldwise.selection.shadows import ShadowTest, judge_against_shadows, not_rejected
@@ -34,17 +35,22 @@ def _folded_data(train: DataFrame, features: Sequence[str], seed: int, *folds: F
     return TrainingData(with_nested_folds(train, KEY, LABEL, sizes, seed), KEY, LABEL, features, list(sizes), seed=seed)
 
 
+def _eliminated(data_dir: str, out: OutputFolder, sizes: Sequence[int], forest: RandomForest, seed: int) -> Elimination:
+    with _folded_data(prepared_tables(data_dir, out, seed)[0], FEATURES, seed, OUTER_FOLDS) as data:
+        return eliminate(data, forest, OUTER_FOLDS, sizes)
+
+
 def recursive_elimination(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     sizes: Sequence[int] = range(1, 10),
+    forest: RandomForest = RandomForest(),
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Score forests on ever fewer of the best prepared features, and keep one on the best number."""
     out = OutputFolder.for_job(spark, "recursive_elimination", out_dir)
-    with _folded_data(prepared_tables(data_dir, out, seed)[0], FEATURES, seed, OUTER_FOLDS) as data:
-        found = eliminate(data, RandomForest(), OUTER_FOLDS, sizes)
+    found = _eliminated(data_dir, out, sizes, forest, seed)
     out.save("final_model", found.models[found.best_size])
     out.write_report(
         "fold_scores",
@@ -61,14 +67,40 @@ def recursive_elimination(
     return summary_table(spark, rows, "n_features int, features string, accuracy double, kappa double, chosen boolean")
 
 
+def elimination_importance(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sizes: Sequence[int] = range(1, 10),
+    forest: RandomForest = RandomForest(),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """List the importance of the features that recursive elimination keeps in each fold and at each size.
+
+    Fold 0 is the final forest. ``feature_total`` sums a feature's importance over all other rows.
+    """
+    found = _eliminated(data_dir, OutputFolder.for_job(spark, "elimination_importance", out_dir), sizes, forest, seed)
+    rows, totals = [], Counter()
+    for part, importance in found.importances.items():
+        for size in found.scores:
+            for place, feature in enumerate(found.rankings[part][:size], start=1):
+                rows.append((part.fold_no, size, feature, place, importance[feature]))
+                totals[feature] += importance[feature]
+    final = found.models[found.best_size].importance()
+    chosen = sorted(found.ranking[: found.best_size], key=final.get, reverse=True)
+    rows += [(0, len(chosen), feature, place, final[feature]) for place, feature in enumerate(chosen, start=1)]
+    schema = "fold_no int, n_features int, feature string, place int, importance double, feature_total double"
+    return summary_table(spark, ((*row, totals[row[2]]) for row in rows), schema)
+
+
 def select_by_filter(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grid_size: int = 3, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Keep the features that differ between the classes, and cross-validate a tuned tree on them."""
     derived = {"name_length": F.length("name"), "no_ticket": 1 - indicator(F.col("ticket") != "")}
     train = labelled(spark, data_dir).withColumns(derived)
     features = [*BASIC_FEATURES, *derived]
-    tree = SelfTuning(learner=DepthTree(), folds=INNER_FOLDS, metric="accuracy")
+    tree = SelfTuning(learner=DepthTree(), folds=INNER_FOLDS, metric="accuracy", grid_size=grid_size)
     with _folded_data(train, features, seed, OUTER_FOLDS, INNER_FOLDS) as data:
         found = filter_features(data, tree, OUTER_FOLDS)
     OutputFolder.for_job(spark, "select_by_filter", out_dir).save("final_model", found.model)
@@ -90,12 +122,20 @@ def _report_choice(searches: Searches, judge: SubsetJudge, out: OutputFolder) ->
 
 
 def select_annealing(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, steps: int = 300, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    steps: int = 300,
+    max_depth: int = 5,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Trace an annealing search over the prepared features in each outer fold, and report the final subset."""
+    """Trace an annealing search over the prepared features in each outer fold, and report the final subset.
+
+    A subset is judged by a tree whose depth is tuned up to ``max_depth``.
+    """
     out = OutputFolder.for_job(spark, "select_annealing", out_dir)
     with _folded_data(prepared_tables(data_dir, out, seed)[0], FEATURES, seed, OUTER_FOLDS, INNER_FOLDS) as data:
-        judge = SubsetJudge(data, INNER_FOLDS)
+        judge = SubsetJudge(data, INNER_FOLDS, max_depth)
         searches = anneal(judge, OUTER_FOLDS, steps)
     _report_choice(searches, judge, out)
     return summary_table(
@@ -110,17 +150,23 @@ def select_annealing(
 
 
 def select_genetic(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, generations: int = 2, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    generations: int = 2,
+    population: int = 50,
+    max_depth: int = 5,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Evolve subsets of the prepared features under two outer folds and, as fold 0, on all rows.
 
-    It lists every generation's subsets from the fittest down; ``chosen`` marks the final one.
+    It lists every generation's subsets from the fittest down; ``chosen`` marks the final one. A subset is
+    judged by a tree whose depth is tuned up to ``max_depth``.
     """
     out = OutputFolder.for_job(spark, "select_genetic", out_dir)
     outer = Folds(("outer_fold",), 2)
-    population = 50
     with _folded_data(prepared_tables(data_dir, out, seed)[0], FEATURES, seed, outer, INNER_FOLDS) as data:
-        judge = SubsetJudge(data, INNER_FOLDS, depth=4)
+        judge = SubsetJudge(data, INNER_FOLDS, max_depth)
         searches = evolve(judge, outer, generations, population)
     _report_choice(searches, judge, out)
     final, rows = searches.final, []
@@ -139,15 +185,20 @@ def select_genetic(
 
 
 def select_shadow_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    test: ShadowTest = ShadowTest(),
+    forest: RandomForest = RandomForest(trees=50),
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Confirm or reject each feature against shuffled copies, with the id's last digit as a control."""
     train = labelled(spark, data_dir).withColumn("id_digit", F.abs(F.col(KEY) % 10))
     filled = fit_median_fill(train, MEASURES).transform(train)
     features = [*BASIC_FEATURES, "id_digit"]
     with TrainingData(filled, KEY, LABEL, features, seed=seed) as data:
-        (verdicts,) = judge_against_shadows(data, [(ShadowTest(trees=10), features, ALL_ROWS)])
-        model = RandomForest(features=not_rejected(verdicts), trees=50).fit(data)
+        (verdicts,) = judge_against_shadows(data, [(test, features, ALL_ROWS)])
+        model = replace(forest, features=not_rejected(verdicts)).fit(data)
     OutputFolder.for_job(spark, "select_shadow_features", out_dir).save("final_model", model)
     rows = ((feature, *astuple(verdict)) for feature, verdict in verdicts.items())
     return summary_table(spark, rows, "feature string, rounds int, hits int, decision string")

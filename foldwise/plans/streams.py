@@ -1,7 +1,7 @@
 """Jobs that keep stored tables current from streams in which rows come late and more than once.
 
 None of them has a watermark, because no row may be dropped for being late. Run again with the same
-``out_dir``, each resumes from its checkpoint.
+``out_dir``, each resumes from its checkpoint. A batch holds at most ``batch_bytes`` of files, or a single one.
 """
 
 from __future__ import annotations
@@ -13,22 +13,21 @@ from foldwise.learners.linear.logistic import Logistic
 from foldwise.learning.data import TrainingData
 from foldwise.learning.scoring import score
 from foldwise.operators.metrics import confusion_counts, with_rates
-from foldwise.operators.ordering import first_per_group, latest_per_key
+from foldwise.operators.ordering import first_per_group
 from foldwise.plans.passengers import BASIC_FEATURES, KEY, LABEL, MEASURES, labelled, with_female
 from foldwise.plans.runs import with_prediction
 from foldwise.preprocessing.imputation import fit_median_fill
 from foldwise.runtime import concurrently, spread
-from foldwise.sources.manifest import LINE_KEY, parse_lines, record_fields
+from foldwise.sources.manifest import LINE_KEY, LINE_VERSION, newest_records, parse_lines
 from foldwise.sources.outputs import OutputFolder
-from foldwise.sources.tables import SCHEMAS
-from foldwise.streaming.replay import catch_up, large_state, table_stream
+from foldwise.sources.tables import SCHEMAS, table_path
+from foldwise.streaming.replay import BATCH_BYTES, catch_up, large_state, table_stream
 from foldwise.streaming.upserts import UpsertTable
 
-# Of two lines about one passenger, the one that is higher in these columns is the newer.
-_LINE_VERSION = ["sent_at", *LINE_KEY]
 
-
-def stream_manifest_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_manifest_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep each passenger's newest valid record from a stream of delivered lines, and quarantine the rest."""
     out = OutputFolder.for_job(spark, "stream_manifest_upsert", out_dir)
     position = "file_id bigint, line_no int"
@@ -36,10 +35,10 @@ def stream_manifest_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
     quarantine = UpsertTable(out, "quarantine", f"{position}, layout string, status string, line string", LINE_KEY)
 
     def merge_records(parsed: DataFrame, batch_id: int) -> None:
-        valid = parsed.where("status = 'ok'").select(*record_fields(), *_LINE_VERSION)
-        stored = current.rows_for(valid, batch_id).select(KEY, F.struct(*_LINE_VERSION).alias("stored_version"))
-        newest = latest_per_key(valid, [KEY], _LINE_VERSION).join(stored, KEY, "left")
-        is_newer = F.isnull("stored_version") | (F.struct(*_LINE_VERSION) > F.col("stored_version"))
+        stored = current.rows_for(parsed.where("status = 'ok'"), batch_id)
+        stored = stored.select(KEY, F.struct(*LINE_VERSION).alias("stored_version"))
+        newest = newest_records(parsed).join(stored, KEY, "left")
+        is_newer = F.isnull("stored_version") | (F.struct(*LINE_VERSION) > F.col("stored_version"))
         current.upsert(newest.where(is_newer), batch_id)
 
     def merge_rejects(parsed: DataFrame, batch_id: int) -> None:
@@ -53,11 +52,13 @@ def stream_manifest_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
         finally:
             parsed.unpersist()
 
-    catch_up(table_stream(data_dir, "manifest_lines", out).writeStream.foreachBatch(merge), out)
+    catch_up(table_stream(data_dir, "manifest_lines", out, batch_bytes).writeStream.foreachBatch(merge), out)
     return current.read().drop("sent_at")
 
 
-def stream_score_passengers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_score_passengers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Score arriving passengers with saved medians and a saved logistic model, fitted on the first run."""
     out = OutputFolder.for_job(spark, "stream_score_passengers", out_dir)
     if out.load_if_saved("scorer") is None:
@@ -66,25 +67,38 @@ def stream_score_passengers(spark: SparkSession, data_dir: str, out_dir: str | N
         with TrainingData(fill.transform(train), KEY, LABEL, BASIC_FEATURES) as data:
             out.save("scorer", (fill, Logistic().fit(data)))
     fill, model = out.load("scorer")
-    arrivals = fill.transform(with_female(table_stream(data_dir, "passengers_test", out)))
+    arrivals = fill.transform(with_female(table_stream(data_dir, "passengers_test", out, batch_bytes)))
     predictions = with_prediction(score(arrivals, {"probability": model}).select(KEY, "probability"))
     catch_up(predictions.writeStream.format("parquet").option("path", out.path("predictions")), out)
     return out.read_table("predictions", predictions.schema)
 
 
-def stream_confusion_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep daily confusion counts per model while held-out predictions stream in."""
+def stream_confusion_counts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    state_parts: int | None = None,
+) -> DataFrame:
+    """Keep daily confusion counts per model while held-out predictions stream in.
+
+    Every key is remembered, so choose ``state_parts`` at the first start for all the rows that will ever come.
+    A session that sets its number of shuffle partitions overrides it.
+    """
     out = OutputFolder.for_job(spark, "stream_confusion_counts", out_dir)
     day = ["model", "score_date"]
     schema = "model string, score_date date, tp bigint, fp bigint, fn bigint, tn bigint, n_unscored bigint"
     table = UpsertTable(out, "daily_counts", schema, day)
-    scores = table_stream(data_dir, "member_scores", out).dropDuplicates([KEY, "model", "repeat_no"])
+    scores = table_stream(data_dir, "member_scores", out, batch_bytes).dropDuplicates([KEY, "model", "repeat_no"])
     counts = confusion_counts(scores.withColumn("score_date", F.to_date("scored_at")), day, LABEL, "probability")
-    catch_up(counts.writeStream.outputMode("update").foreachBatch(table.upsert), out, large_state(spark))
+    state = large_state(spark, table_path(data_dir, "member_scores"), state_parts)
+    catch_up(counts.writeStream.outputMode("update").foreachBatch(table.upsert), out, state)
     return with_rates(table.read(), ["accuracy"])
 
 
-def stream_prediction_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_prediction_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Track each passenger's two newest predictions, and whether they differ, as prediction files stream in."""
     out = OutputFolder.for_job(spark, "stream_prediction_changes", out_dir)
     entry = "struct<written_at timestamp_ntz, run_name string, prediction int>"
@@ -109,7 +123,7 @@ def stream_prediction_changes(spark: SparkSession, data_dir: str, out_dir: str |
         )
         table.upsert(newest.where("has_changed"), batch_id)
 
-    arrivals = table_stream(data_dir, "past_submissions", out).dropna(subset=[LABEL])
+    arrivals = table_stream(data_dir, "past_submissions", out, batch_bytes).dropna(subset=[LABEL])
     entries = arrivals.selectExpr(KEY, f"(written_at, run_name, {LABEL} AS prediction) AS entry")
     catch_up(entries.writeStream.foreachBatch(merge), out)
     return table.read().selectExpr(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import permutations
@@ -138,6 +139,8 @@ def fit_ica(frame: DataFrame, columns: Sequence[str], count: int = 3) -> Project
             if found[best][0] <= contrast + 1e-9:
                 break
             rotation, (contrast, angles) = trials[best], found[best]
+        else:
+            warnings.warn(f"The independent components did not converge in {MAX_ROTATION_STEPS} steps.", stacklevel=2)
     return Projection(components.columns, components.means, weights @ rotation.T, "ic")
 
 

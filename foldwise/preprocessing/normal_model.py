@@ -6,6 +6,7 @@ iterations need, however many rows there are (Honaker, King and Blackwell 2011).
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -212,6 +213,8 @@ def _maximise(expect: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int)
         mean, covariance = new_mean, new_covariance
         if np.abs(changes).max() < 1e-11:
             break
+    else:
+        warnings.warn(f"The normal model did not converge in {MAX_ITERATIONS} iterations.", stacklevel=2)
     return mean, covariance
 
 

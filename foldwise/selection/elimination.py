@@ -9,13 +9,15 @@ from statistics import fmean
 from foldwise.learning.base import Fit, Learner, Model, fit_all
 from foldwise.learning.data import TrainingData
 from foldwise.learning.rows import ALL_ROWS, Folds, Resample
-from foldwise.learning.scoring import Metrics, Scoring, assess
+from foldwise.learning.scoring import Scoring, assess
+from foldwise.learning.tallies import Metrics
 
 
 @dataclass(frozen=True)
 class Elimination:
-    """Each fold's ranking and scores, the ranking by mean rank, and a model on all rows for each size."""
+    """Each fold's importances, ranking and scores, the ranking by mean rank, and a model on all rows per size."""
 
+    importances: dict[Resample, dict[str, float]]
     rankings: dict[Resample, list[str]]
     scores: dict[int, dict[Resample, Metrics]]
     ranking: list[str]
@@ -40,7 +42,8 @@ def eliminate(data: TrainingData, learner: Learner, folds: Folds, sizes: Sequenc
         return replace(learner, features=tuple(feature for feature in features if feature in ranking[:size]))
 
     with_all = dict(zip(resamples, fit_all(data, [Fit(learner, resample.training) for resample in resamples])))
-    rankings = {part: sorted(features, key=model.importance().get, reverse=True) for part, model in with_all.items()}
+    importances = {part: model.importance() for part, model in with_all.items()}
+    rankings = {part: sorted(features, key=own.get, reverse=True) for part, own in importances.items()}
     ranking = sorted(features, key=lambda feature: sum(own.index(feature) for own in rankings.values()))
 
     trials = [(size, resample) for size in sizes[:-1] for resample in resamples]
@@ -51,4 +54,4 @@ def eliminate(data: TrainingData, learner: Learner, folds: Folds, sizes: Sequenc
     scorings = [Scoring(model, resample.held_out) for (_, resample), model in models.items()]
     for (size, resample), metrics in zip(models, assess(data, scorings)):
         scores[size][resample] = metrics
-    return Elimination(rankings, scores, ranking, dict(zip(sizes, fitted[len(trials) :])))
+    return Elimination(importances, rankings, scores, ranking, dict(zip(sizes, fitted[len(trials) :])))

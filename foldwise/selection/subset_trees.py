@@ -1,4 +1,4 @@
-"""The held-out accuracy of a shallow Gini tree, for thousands of feature subsets at once.
+"""The held-out accuracy of a Gini tree, for thousands of feature subsets at once.
 
 A node's histogram tells the best cut of every feature, whichever subset is asking. Trees of different
 subsets therefore share all nodes up to where their choices part, and one pass per level serves them all.
@@ -33,7 +33,7 @@ class Fitness(NamedTuple):
 class SubsetJudge:
     """Measures and remembers the fitness of subsets within the training rows of outer resamples."""
 
-    def __init__(self, data: TrainingData, inner: Folds, depth: int = 3, min_leaf: float = 7):
+    def __init__(self, data: TrainingData, inner: Folds, depth: int, min_leaf: float = 7):
         self.data = data
         self.inner = inner
         self.depth = depth

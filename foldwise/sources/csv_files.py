@@ -27,11 +27,16 @@ def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists", partitio
     frame.write.mode(mode).partitionBy(*partition_by).options(**_DIALECT, lineSep="\n").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read headed CSV files. Without ``schema`` the types are inferred, which costs a second scan."""
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, line_breaks: bool = False
+) -> DataFrame:
+    """Read headed CSV files. Without ``schema`` the types are inferred, which costs a second scan.
+
+    A large file is split over many tasks, unless its values may hold ``line_breaks``.
+    """
     # Spark turns every field that equals nullValue into null, quoted or not. A marker that no file
     # holds leaves only the unquoted empty fields to become null.
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, nullValue=uuid.uuid4().hex)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     return reader.csv(path, schema=schema, enforceSchema=False, mode="FAILFAST")

@@ -1,4 +1,4 @@
-"""Single small files, such as models, on any file system that Spark can reach."""
+"""Folders and single small files, such as models, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -20,6 +20,24 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a folder; none if it is absent."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the running job has made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
     """Whether a path is absent, empty, or a folder that Spark has finished or begun to write."""
     file_system, location = _locate(spark, path)

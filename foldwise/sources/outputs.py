@@ -68,7 +68,8 @@ class OutputFolder:
         write_csv(frame, self._replaceable(name), "overwrite", partition_by)
 
     def read_csv(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        return read_csv(self.spark, self.path(name), schema)
+        """Each file is read by one task, as one task has written it."""
+        return read_csv(self.spark, self.path(name), schema, line_breaks=True)
 
     def write_report(self, name: str, records: Iterable[Mapping[str, Any]]) -> None:
         """Store figures about models or features as the single file ``<name>.csv``."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import threading
 from collections.abc import Mapping
 
@@ -13,26 +12,28 @@ from foldwise.sources import files
 from foldwise.sources.outputs import OutputFolder
 from foldwise.sources.tables import SCHEMAS, read_table, table_path
 
-DEFAULT_BATCHES = 3
+BATCH_BYTES = 4 * 2**30
+MIN_BATCHES = 3
+
+_INPUT_PER_STATE_PART = 64 * 2**20
 
 _starting = threading.Lock()
 
 
-def table_stream(data_dir: str, name: str, out: OutputFolder, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """A table as a stream of about ``batches`` batches, read with its declared schema.
+def table_stream(data_dir: str, name: str, out: OutputFolder, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table as a stream of several batches, each a single file or at most ``batch_bytes``, with its declared schema.
 
     A folder is followed where it lies, so a later run picks up the files that have been added. A file
     source cannot follow a single file; that is divided once into ``arrivals``.
     """
     spark, folder = out.spark, table_path(data_dir, name)
-    table = read_table(spark, data_dir, name)
     if not files.is_folder(spark, folder):
         if not out.has_table("arrivals"):
-            out.write_table("arrivals", table.repartition(batches * max(table.rdd.getNumPartitions(), 1)))
+            table = read_table(spark, data_dir, name)
+            out.write_table("arrivals", table.repartition(MIN_BATCHES * max(table.rdd.getNumPartitions(), 1)))
         folder = out.path("arrivals")
-        table = out.read_table("arrivals", SCHEMAS[name])
-    per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    per_batch = min(batch_bytes, files.total_bytes(spark, folder) // MIN_BATCHES + 1)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", per_batch).parquet(folder)
 
 
 def catch_up(writer: DataStreamWriter, out: OutputFolder, defaults: Mapping[str, str] | None = None) -> None:
@@ -56,12 +57,17 @@ def catch_up(writer: DataStreamWriter, out: OutputFolder, defaults: Mapping[str,
         query.stop()
 
 
-def large_state(spark: SparkSession) -> dict[str, str]:
-    """Settings for a query whose state grows with the rows: it lies on disk, in one part per core."""
+def large_state(spark: SparkSession, source: str, parts: int | None = None) -> dict[str, str]:
+    """Settings for a query whose state grows with the rows: it lies on disk, in a number of ``parts``.
+
+    The first start fixes that number for good. By default it follows from the bytes that ``source`` holds then.
+    """
+    if parts is None:
+        parts = max(files.total_bytes(spark, source) // _INPUT_PER_STATE_PART, spark.sparkContext.defaultParallelism)
     store = "spark.sql.streaming.stateStore"
     return {
         f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{store}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(parts),
     }

@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.operators.ordering import latest_per_key
 from foldwise.sources import files
 from foldwise.sources.outputs import OutputFolder, summary_table
 
+# A batch's keys are described to the Parquet reader by at most this many ranges.
+_KEY_RANGES = 16
+_PARTITION = "batch_id="
+
 
 @dataclass(frozen=True)
 class UpsertTable:
     """Each batch stores the rows that it changes in a partition of its own, and a key's newest row counts.
 
-    A batch that is run again replaces its partition and sees only the earlier ones, so a restart neither
-    loses nor doubles rows. Every ``snapshot_every`` batches all rows are stored, and older partitions are
-    no longer read.
+    Files are sorted by key, so a batch reads only the stretches of them in which its own keys lie. A batch that
+    is run again replaces its partition and sees only the earlier ones, so a restart neither loses nor doubles
+    rows. Every ``snapshot_every`` batches all rows are stored, in files by key range. Once a later batch shows
+    that a snapshot is confirmed, the partitions that it replaces are deleted, if this run has made them.
     """
 
     out: OutputFolder
@@ -27,36 +34,61 @@ class UpsertTable:
     schema: str
     key: Sequence[str]
     snapshot_every: int = 32
+    _made: set[int] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._newest(self._versions(before=None))
+        return self._newest(self._versions(self._batches(before=None)))
 
     def rows_for(self, keys: DataFrame, batch_id: int) -> DataFrame:
         """The stored rows with the keys of ``keys``, as they stood before a batch."""
-        wanted = keys.select(*self.key).distinct()
-        return self._newest(self._versions(before=batch_id).join(wanted, list(self.key), "semi"))
+        batches, wanted = self._batches(before=batch_id), keys.select(*self.key).distinct()
+        near = self._versions(batches).where(_key_ranges(keys, self.key[0]) if batches else F.lit(False))
+        return self._newest(near.join(wanted, list(self.key), "semi"))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace rows; ``changes`` has one row per key."""
-        earlier = self._versions(before=batch_id)
+        batches, partition = self._batches(before=batch_id), self._partition(batch_id)
+        earlier = self._versions(batches)
         changes = changes.select(earlier.drop("batch_id").columns)
         if batch_id and batch_id % self.snapshot_every == 0:
             changes = self._newest(earlier.unionByName(changes.withColumn("batch_id", F.lit(batch_id))))
-        self.out.write_table(self._partition(batch_id), changes)
+            changes = changes.repartitionByRange(*self.key)
+        if not files.exists(self.out.spark, self.out.path(partition)):
+            self._made.add(batch_id)
+        self.out.write_table(partition, changes.sortWithinPartitions(*self.key))
+        for replaced in [made for made in self._made if made < min(batches, default=0)]:
+            files.remove(self.out.spark, self.out.path(self._partition(replaced)))
+            self._made.remove(replaced)
 
     def _partition(self, batch_id: int) -> str:
-        return f"{self.name}/batch_id={batch_id}"
+        return f"{self.name}/{_PARTITION}{batch_id}"
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self.key, ["batch_id"]).drop("batch_id")
 
-    def _versions(self, before: int | None) -> DataFrame:
+    def _batches(self, before: int | None) -> list[int]:
+        """The last complete snapshot and the complete partitions after it."""
+        names = files.names_in(self.out.spark, self.out.path(self.name))
+        stored = [int(name.removeprefix(_PARTITION)) for name in names if name.startswith(_PARTITION)]
+        batches = []
+        for batch_id in sorted(stored, reverse=True):
+            if (before is None or batch_id < before) and self.out.has_table(self._partition(batch_id)):
+                batches.append(batch_id)
+                if batch_id % self.snapshot_every == 0:
+                    break
+        return batches
+
+    def _versions(self, batches: Sequence[int]) -> DataFrame:
         schema = f"{self.schema}, batch_id bigint"
-        if not files.exists(self.out.spark, self.out.path(self.name)):
+        if not batches:
             return summary_table(self.out.spark, [], schema)
-        following = self.snapshot_every
-        while (before is None or following < before) and self.out.has_table(self._partition(following)):
-            following += self.snapshot_every
-        versions = self.out.read_table(self.name, schema).where(F.col("batch_id") >= following - self.snapshot_every)
-        return versions if before is None else versions.where(F.col("batch_id") < before)
+        reader = self.out.spark.read.schema(schema).option("basePath", self.out.path(self.name))
+        return reader.parquet(*(self.out.path(self._partition(batch_id)) for batch_id in batches))
+
+
+def _key_ranges(keys: DataFrame, column: str) -> Column:
+    """A condition that holds for all the keys, and by which Parquet skips files, row groups and pages."""
+    parts = keys.select(column).repartitionByRange(_KEY_RANGES, column).groupBy(F.spark_partition_id())
+    ranges = parts.agg(F.min(column), F.max(column)).collect()
+    return reduce(or_, (F.col(column).between(low, high) for _, low, high in ranges), F.lit(False))

@@ -40,9 +40,9 @@ def prepared_folder(spark, tables, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def finished_jobs(request, spark, tmp_path_factory):
-    def run(function, folder: str, out: Path) -> Ran:
+    def run(function, folder: str, out: Path, settings: dict) -> Ran:
         arguments = {"out_dir": str(out)} if "out_dir" in function.__annotations__ else {}
-        return Ran(function(spark, folder, **arguments).toArrow(), out)
+        return Ran(function(spark, folder, **arguments, **settings).toArrow(), out)
 
     futures = {}
     with ThreadPoolExecutor(6) as pool:
@@ -56,7 +56,8 @@ def finished_jobs(request, spark, tmp_path_factory):
             out = tmp_path_factory.mktemp("job")
             if mark.kwargs["prepared"]:
                 shutil.copytree(request.getfixturevalue("prepared_folder"), out / "features")
-            futures[test] = pool.submit(run, mark.kwargs["function"], request.getfixturevalue(which_tables).folder, out)
+            folder = request.getfixturevalue(which_tables).folder
+            futures[test] = pool.submit(run, mark.kwargs["function"], folder, out, mark.kwargs["settings"])
     return futures
 
 

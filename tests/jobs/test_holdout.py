@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from foldwise.plans import holdout, resampling, tuning
+from foldwise.sources.outputs import OutputFolder
 from tests.support import BASIC, assert_close, assert_learned, auc, job, logistic_regression, sigmoid, with_constant
 
 
@@ -19,24 +20,40 @@ def held_out_scores(ran, tables) -> pd.DataFrame:
     return rows
 
 
-TREE_ENSEMBLES = [
-    holdout.fit_random_forest,
-    holdout.fit_extra_trees,
-    holdout.fit_conditional_forest,
-    holdout.fit_weighted_subspace_forest,
-    holdout.fit_gbm,
-    holdout.fit_adaboost,
-    holdout.fit_gain_ratio_trees,
-]
+def roots(model) -> pd.DataFrame:
+    return pd.concat(pd.DataFrame(tree.nodes[: tree.roots]) for tree in model.trees[: model.count])
 
 
-@pytest.mark.parametrize("name", [pytest.param(fit.__name__, marks=job(fit)) for fit in TREE_ENSEMBLES])
-def test_tree_ensembles_learn_the_signal(tables, ran, name):
+def share_split_on_sex(model) -> float:
+    return (roots(model).feature == BASIC.index("female")).mean()
+
+
+# What tells each job's last model from those of the others, given the number of fitted rows.
+TRAITS = {
+    holdout.fit_random_forest: lambda model, n: roots(model).weight.nunique() > 20 and share_split_on_sex(model) == 1,
+    holdout.fit_extra_trees: lambda model, n: set(roots(model).weight) == {n} and len(roots(model)) == 50,
+    holdout.fit_conditional_forest: lambda model, n: 0.3 < share_split_on_sex(model) < 0.7 < roots(model).weight.std(),
+    holdout.fit_weighted_subspace_forest: lambda model, n: 0.7 < share_split_on_sex(model) < 1,
+    holdout.fit_gbm: lambda model, n: roots(model).weight.between(0.4 * n, 0.6 * n).all(),
+    holdout.fit_adaboost: lambda model, n: all(np.ptp(np.abs(tree.values)) == 0 for tree in model.trees),
+    holdout.fit_gain_ratio_trees: lambda model, n: len(roots(model)) == 9 and not model.gives_log_odds,
+}
+
+
+@pytest.mark.parametrize("fit", [pytest.param(fit, marks=job(fit)) for fit in TRAITS])
+def test_tree_ensembles_learn_the_signal_each_in_its_own_way(spark, tables, ran, fit):
+    *_, model = OutputFolder(spark, str(ran.out)).load("models").values()
+    assert TRAITS[fit](model, len(tables.train) - len(held_out_scores(ran, tables)))
     for _, probability in held_out_scores(ran, tables).items():
         assert_learned(tables, probability)
     assert set(pd.read_csv(ran.out / "importance.csv", index_col="model").idxmax(axis=1)) == {"female"}
 
 
+@job(holdout.fit_gain_ratio_trees)
+def test_awkward_tables_are_fitted_and_scored_whole(odd_tables, ran):
+    assert held_out_scores(ran, odd_tables).stack().between(0, 1).all()
+
+
 @job(holdout.fit_newton_boost)
 def test_more_newton_steps_lower_the_held_out_loss(tables, ran):
     rows = held_out_scores(ran, tables)
@@ -48,7 +65,7 @@ def test_more_newton_steps_lower_the_held_out_loss(tables, ran):
 @job(holdout.shuffled_feature_importance)
 def test_shuffling_the_strongest_feature_costs_most(tables, ran):
     losses = dict(ran.rows)
-    assert list(losses) == BASIC and max(losses, key=losses.get) == "female" and min(losses.values()) >= 0
+    assert list(losses) == BASIC and max(losses, key=losses.get) == "female" and losses["female"] > 0.1
 
 
 @job(tuning.tune_pruned_tree)
@@ -93,7 +110,7 @@ def test_cross_validation_fills_and_fits_inside_each_fold(spark, tables, ran):
     report = pd.read_csv(ran.out / "resample_metrics.csv", index_col=["model", "repeat_no", "fold_no"])
     train, found = tables.train, found.set_index("passenger_id")
     for (model, *resample), rows in found.groupby(["model", "repeat_no", "fold_no"]):
-        assert report.auc[model, *resample] == pytest.approx(auc(rows.survived, rows.probability), abs=2e-3)
+        assert report.auc[model, *resample] == pytest.approx(auc(rows.survived, rows.probability), abs=1e-9)
         fitted = train.drop(rows.index)
         filled = train[BASIC].fillna(fitted[BASIC].median())
         if model == "logistic":
@@ -104,3 +121,32 @@ def test_cross_validation_fills_and_fits_inside_each_fold(spark, tables, ran):
             assert (rows.probability.groupby([filled[column] for column in BASIC]).nunique() == 1).all()
     for _, rows in found.groupby("model"):
         assert_learned(tables, rows.probability)
+
+
+@job(tuning.bootstrap_validate)
+def test_models_are_judged_on_the_rows_that_each_bootstrap_sample_leaves_out(spark, tables, ran):
+    found, key = ran.frame, ["sample_no", "passenger_id"]
+    drawn = resampling.bootstrap_samples(spark, tables.folder).toPandas()
+    assert len(pd.concat([found[key], drawn[key]]).drop_duplicates(keep=False)) == 25 * len(tables.train)
+    report = pd.read_csv(ran.out / "sample_metrics.csv", index_col=["model", "candidate_no", "sample_no"]).auc.unstack()
+    best = pd.read_csv(ran.out / "best_candidates.csv", index_col="model").query("metric == 'auc'")
+    for model in ("gradient_boost", "random_forest"):
+        aucs = pd.Series(auc(rows.survived, rows[model]) for _, rows in found.groupby("sample_no"))
+        assert report.loc[model].shape == (3, 25) and report.loc[model].mean(axis=1).idxmax() == best.candidate_no[model]
+        assert_close(report.loc[model, best.candidate_no[model]], aucs)
+        assert_close(best.loc[model, ["mean", "sd"]], [aucs.mean(), aucs.std()])
+        assert_learned(tables, found.set_index("passenger_id")[model])
+
+
+@job(tuning.tune_auto_grid, prepared=True, length=2, repeats=2)
+def test_the_automatic_grid_crosses_all_settings_and_keeps_its_winner(tables, ran):
+    found, settings = ran.frame, ["rounds", "depth", "shrinkage", "row_share"]
+    means = found.groupby(settings).mean()
+    assert len(found) == 16 * 10 and list(means.candidate_no) == list(range(1, 17))
+    assert_close(means.auc, means.mean_auc)
+    assert list(means.index[means.is_best == 1]) == [means.auc.idxmax()]
+    losses = means.fit_loss.xs(1.0, level="row_share").to_numpy().reshape(2, 2, 2)
+    assert (losses[1] < losses[0]).all() and (losses[:, 1] < losses[:, 0]).all()
+    resamples = pd.read_parquet(ran.out / "held_out").groupby(["repeat_no", "fold_no"])
+    assert_close(found.query("is_best").auc, [auc(rows.survived, rows.probability) for _, rows in resamples])
+    assert pd.read_csv(ran.out / "importance.csv").scaled.agg(["min", "max"]).tolist() == [0, 100]

@@ -11,8 +11,8 @@ from foldwise.plans import features, imputation, resampling, transforms
 from foldwise.plans.passengers import pooled
 from foldwise.plans.sql import statement
 from foldwise.sources.outputs import OutputFolder
-from foldwise.sources.tables import read_table
-from tests.support import BASIC, NUMBERS, assert_close, assert_same_rows, job, with_constant
+from foldwise.sources.tables import SCHEMAS, read_table
+from tests.support import BASIC, NUMBERS, Tables, assert_close, assert_same_rows, job, with_constant
 
 
 def by_passenger(ran) -> pd.DataFrame:
@@ -203,3 +203,15 @@ def test_bootstrap_samples_have_the_expected_multiplicities(spark, tables, rever
         n = sizes[label]
         assert times.min() >= 1 and abs(times.sum() - n) <= 5 * math.sqrt(n)
         assert max(abs(len(times) - n * (1 - 1 / math.e)), abs((times == 1).sum() - n / math.e)) <= 3 * math.sqrt(n)
+
+
+@pytest.mark.parametrize(("impute", "filled"), [(imputation.impute_median, [0, 3]), (imputation.impute_bagged, [0, 1])])
+def test_a_gap_that_cannot_be_filled_is_not_counted(spark, tmp_path, impute, filled):
+    people = [(1, 1, 1, "A", "male", None, 0, 0, "t", 8.0, "B1", "S"), (2, 0, 3, "B", "male", None, 0, 0, "t", None, "", None)]
+    train = spark.createDataFrame(people, SCHEMAS["passengers_train"])
+    pq.write_table(train.toArrow(), tmp_path / "passengers_train.parquet")
+    pq.write_table(train.drop("survived").toArrow()[:0], tmp_path / "passengers_test.parquet")
+    found = impute(spark, str(tmp_path)).orderBy("passenger_id").toArrow()
+    assert found.select(["age", "fare", "filled"]).to_pydict() == {"age": [None] * 2, "fare": [8, 8], "filled": filled}
+    if impute is imputation.impute_median:
+        assert_same_rows(found, Tables(str(tmp_path)).query(statement("impute_median")))

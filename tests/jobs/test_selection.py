@@ -29,6 +29,18 @@ def test_recursive_elimination(spark, tables, ran):
     assert set(OutputFolder(spark, str(ran.out)).load("final_model").features) <= set(ranking[:best])
 
 
+@job(selection.elimination_importance)
+def test_each_size_of_an_elimination_keeps_the_most_important_features(any_tables, ran):
+    found = ran.frame
+    folds, final = found.query("fold_no > 0"), found.query("fold_no == 0")
+    assert folds.groupby("fold_no").size().to_dict() == dict.fromkeys(range(1, 6), 56)
+    assert set(final.n_features) == {len(final)} and SIGNAL & set(final.feature)
+    for (_, size), rows in found.groupby(["fold_no", "n_features"]):
+        assert list(rows.place) == list(range(1, size + 1)) and rows.importance.is_monotonic_decreasing
+    assert (folds.groupby(["fold_no", "place"])[["feature", "importance"]].nunique() == 1).all().all()
+    assert_close(found.feature_total, found.feature.map(folds.groupby("feature").importance.sum()))
+
+
 @job(selection.select_by_filter)
 def test_selection_by_analysis_of_variance(tables, ran):
     found = ran.frame.set_index("feature")

@@ -55,9 +55,9 @@ class Tables:
             return database.sql(sql).to_arrow_table()
 
 
-def job(function: Callable, prepared: bool = False) -> pytest.MarkDecorator:
+def job(function: Callable, prepared: bool = False, **settings) -> pytest.MarkDecorator:
     """Marks the job whose outcome the fixture ``ran`` gives. A ``prepared`` one resumes from stored features."""
-    return pytest.mark.job(function=function, prepared=prepared)
+    return pytest.mark.job(function=function, prepared=prepared, settings=settings)
 
 
 def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:

@@ -46,13 +46,26 @@ def test_results_are_the_same_in_slices_and_with_salted_joins(spark, odd_tables,
 
 def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr(joins, "HEAVY_KEY_ROWS", 500)
-    rows = spark.range(9_000).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
+    rows = spark.range(9_000).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key", "map(1, id) AS tags")
     table = rows.select("key").distinct().selectExpr("key", "ifnull(key, -1) AS found")
-    for joined in (joins.lookup(rows, table, ["key"]), joins.natural_full_join(table, rows)):
+    for joined in (joins.lookup(rows, table, ["key"], ["id"]), joins.natural_full_join(table, rows.drop("tags"))):
         assert joined.count() == joined.where("found = ifnull(key, -1)").count() == 9_000
         assert largest_share(joined, F.spark_partition_id()) < 0.2
 
 
+def test_a_key_that_is_hot_on_both_sides_is_divided_on_both(spark, no_broadcast):
+    left, right = (spark.range(60).selectExpr(f"id AS {side}", "if(id < 50, 0, id) AS key") for side in ("a", "b"))
+    (salts,) = joins.heavy_keys({"left": left, "right": right}, ["key"]).collect()
+    assert salts.left_salts > 1 and salts.right_salts > 1
+    joined = joins.natural_full_join(left, right.where("b < 55"))
+    assert joined.count() == joined.distinct().count() == 50 * 50 + 10
+
+
+def test_a_salted_lookup_reads_only_the_columns_in_use(spark, odd_tables, no_broadcast, capsys):
+    schemas = re.findall("ReadSchema: struct<(.*)>", plan_of(find_jobs()["ordinal_encode"](spark, odd_tables.folder), capsys))
+    assert {schema.count(":") for schema in schemas if "passenger_id" in schema} == {5}
+
+
 def test_running_totals_split_a_hot_group(spark, as_if_large):
     rows = spark.range(3_000).selectExpr("if(id % 3 = 0, NULL, id % 50) AS g", "id", "id % 7 AS amount")
     assert largest_share(ordered_slices(rows, ["g"], ["id"]), SLICE) < 0.2

@@ -47,6 +47,7 @@ def test_value_functions_leave_null_alone(spark):
     assert apply(spark, lambda x: values.band(x, [0, 4], "abc"), numbers, "double") == ["a", "b", "b", "c", None]
     assert apply(spark, lambda x: values.recode(x, {4.5: 4.0}), numbers, "double") == [0, 0.5, 4, 4, None]
     assert apply(spark, lambda x: values.map_values(x, math.ceil, "int"), numbers, "double") == [0, 1, 4, 5, None]
+    assert apply(spark, values.truncate, [0.9, -4.25, 2.0**63, -(2.0**63)], "double") == [0, -4, None, -(2**63)]
 
 
 def test_sql_text_is_exact(spark):

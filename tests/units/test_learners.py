@@ -14,7 +14,6 @@ from pyspark.ml.classification import LogisticRegression
 from foldwise.ensembles.members import cross_fit, on_subsets, with_out_of_fold
 from foldwise.ensembles.study import ModelSpec, Study, held_out_predictions, new_predictions, run_study
 from foldwise.learners.gaussian import LinearDiscriminant, NaiveBayes
-from foldwise.learners.linear import logistic
 from foldwise.learners.linear.logistic import ElasticNet, Logistic
 from foldwise.learners.linear.quadratic import minimise_quadratic
 from foldwise.learners.mllib import MLlibLearner
@@ -26,10 +25,11 @@ from foldwise.learners.trees.forests import ConditionalTree, DepthTree, PrunedTr
 from foldwise.learning.base import Fit, Learner, StoredScore, fit_all
 from foldwise.learning.data import TrainingData
 from foldwise.learning.filling import MedianFilled
-from foldwise.learning.rows import ALL_ROWS, Folds
+from foldwise.learning.rows import ALL_ROWS, Folds, out_of_bag
 from foldwise.learning.scoring import Scoring, assess, permutation_importance, score
 from foldwise.learning.tuning import Search, SelfTuning, tune
 from foldwise.operators import blocks
+from foldwise.selection.shadows import ShadowSelected
 from foldwise.selection.subset_trees import subset_accuracies
 from foldwise.sources.outputs import OutputFolder
 from foldwise.stages import ChainStage, LearnerStage
@@ -127,6 +127,33 @@ def test_stopping_and_pruning_keep_noise_out_of_a_tree(data):
     assert predictions(data.frame, p=bare).p.nunique() == 1
 
 
+def test_a_lower_confidence_prunes_a_gain_ratio_tree_further(data, frame):
+    bold, wary = fit_all(data, [Fit(GainTrees(rounds=1, confidence=confidence)) for confidence in (0.49, 1e-30)])
+    assert len(wary.trees[0].leaves) < len(bold.trees[0].leaves)
+    found = predictions(frame, bold=bold, wary=wary)
+    assert found.wary.nunique() == len(wary.trees[0].leaves) < found.bold.nunique()
+    leaves = found.groupby("wary").y
+    assert_close(found.wary, (leaves.transform("sum") + 1) / (leaves.transform("size") + 2))
+
+
+def test_the_shadow_test_rejects_a_planted_noise_feature(frame):
+    with TrainingData(frame.selectExpr("*", "pmod(hash(id), 3) AS noise"), "id", "y", ["a", "b", "noise"]) as own:
+        plain, selected = fit_all(own, [Fit(RandomForest()), Fit(ShadowSelected(learner=RandomForest()))])
+    assert plain.features == ("a", "b", "noise") and selected.features == ("a", "b")
+
+
+def test_a_row_of_a_bootstrap_sample_counts_as_often_as_it_is_drawn(frame):
+    learners = [Logistic(), DepthTree(depth=3), LinearDiscriminant()]
+    counted, (sample,) = frame.withColumn("times", frame.w - 1), out_of_bag(["times"])
+    with TrainingData(counted, "id", "y", FEATURES, ["times"]) as own:
+        drawn = fit_all(own, [Fit(learner, sample.training) for learner in learners])
+    with TrainingData(counted.selectExpr("*", "explode(array_repeat(0, int(times)))"), "id", "y", FEATURES) as own:
+        copied = fit_all(own, [Fit(learner) for learner in learners])
+    for by_count, by_copies in zip(drawn, copied):
+        found = predictions(frame, by_count=by_count, by_copies=by_copies)
+        assert_close(found.by_count, found.by_copies)
+
+
 def test_a_forest_depends_on_its_seed_alone(frame, monkeypatch):
     def fitted(source, seed: int, *others: Learner) -> pd.Series:
         with TrainingData(source, "id", "y", FEATURES, seed=seed) as own:
@@ -172,12 +199,10 @@ def test_logistic_regression_weighs_rows_and_leaves_out_dependent_features(frame
     assert net.coefficients[0] == discriminant.coefficients[0] == discriminant.coefficients[3] == 0
 
 
-def test_starting_from_another_folds_solution_gives_the_same_minimum(data, monkeypatch):
-    learners = [Logistic(), ElasticNet(mixing=0.9, penalty=0.02)]
-    fits = [Fit(learner, resample.training) for learner in learners for resample in FOLDS.resamples()]
-    expected = [model.coefficients for model in fit_all(data, fits)]
-    monkeypatch.setattr(logistic, "MANY_FITS", 1)
-    assert_close([model.coefficients for model in fit_all(data, fits)], expected)
+def test_a_fit_is_the_same_alone_and_among_a_thousand(data):
+    nets = ElasticNet().grid(334, len(FEATURES))
+    fits = [Fit(net, resample.training) for net in nets for resample in FOLDS.resamples()]
+    assert_close(fit_all(data, fits)[500].coefficients, fit_all(data, [fits[500]])[0].coefficients, 1e-11)
 
 
 def test_classes_that_can_be_told_apart_exactly_still_give_a_model(frame, rows):
@@ -199,7 +224,7 @@ def test_assessment_in_tasks_agrees_with_scoring_in_sql(frame, rows):
         y, p = scored[["y", f"p{no}"]].dropna().to_numpy().T
         expected = [np.mean((p >= 0.5) == y), -np.log(np.abs(1 - y - p)).mean(), np.sqrt(np.mean((y - p) ** 2))]
         assert_close([own["accuracy"], own["log_loss"], own["rmse"]], expected)
-        assert own["auc"] == pytest.approx(auc(y, p), abs=1e-3)
+        assert own["auc"] == pytest.approx(auc(y, p), abs=1e-9)
 
 
 def test_a_model_is_assessed_on_other_data_by_its_own_bins(data, frame):
@@ -223,6 +248,11 @@ def test_a_network_learns_what_no_line_can(frame, rows):
     assert min(importance["a"], importance["b"]) > 0.3 > 0.02 > importance["c"]
 
 
+def test_a_network_that_runs_out_of_passes_says_so(data):
+    with pytest.warns(UserWarning, match="did not converge"):
+        NeuralNet(max_passes=2).fit(data)
+
+
 def test_out_of_fold_predictions_never_see_their_own_labels(frame, data):
     members = {"tree": SelfTuning(learner=DepthTree(), folds=Folds(("c",), 2), grid_size=2), "line": Logistic()}
     found = []

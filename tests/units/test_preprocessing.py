@@ -5,7 +5,7 @@ import pytest
 
 from foldwise.operators.joins import patch_missing
 from foldwise.operators.profiling import correlation_matrix, histogram
-from foldwise.operators.reshaping import convert_by_type
+from foldwise.operators.reshaping import convert_by_type, drop_matching, each_column
 from foldwise.operators.screening import analysis_of_variance, linear_dependencies, screen_variation
 from foldwise.preprocessing.chain import fit_chain
 from foldwise.preprocessing.components import PrincipalComponents
@@ -45,10 +45,16 @@ def test_constant_and_empty_columns_get_neutral_transforms(frame):
 def test_only_missing_cells_are_patched_and_bad_text_becomes_null(spark):
     given = spark.createDataFrame([(1, "1.5"), (2, "n/a"), (3, None)], "id int, x string")
     completed = spark.createDataFrame([(2, 7.0), (1, 8.0), (4, 9.0)], "id int, x double")
-    patched = patch_missing(convert_by_type(given, "string", "double"), completed, ["id"], ["x"])
+    conversions = {"string": each_column(lambda text: text.try_cast("double")), "double": each_column(lambda x: -x)}
+    patched = patch_missing(convert_by_type(given, conversions), completed, ["id"], ["x"])
     assert dict(patched.collect()) == {1: 1.5, 2: 7.0, 3: None}
 
 
+def test_a_pattern_drops_rows_wherever_it_matches(spark):
+    names = spark.createDataFrame([("a\nDrake",), ("dr",), ("",), (None,)], "name string")
+    assert [row.name for row in drop_matching(names, "name", "Dr|Mr").collect()] == ["dr", "", None]
+
+
 def test_box_cox_finds_the_logarithm_and_skips_columns_with_zeros(frame):
     assert fit_power_transform(frame, ["skewed", "steps"], "box_cox").powers == {"skewed": 0, "steps": None}
 

@@ -1,9 +1,11 @@
-"""The split rules on hand-made histograms of one node."""
+"""The split rules on hand-made histograms of one node, and pruning on a hand-made tree."""
 
 import math
 
 import numpy as np
 
+from foldwise.learners.trees.forests import prune_pessimistically
+from foldwise.learners.trees.model import LEAF, NODE, Tree
 from foldwise.learners.trees.rules import AssociationRule, Cuts, GainRatioRule, RandomCutRule, Side, VarianceRule
 from tests.support import assert_close
 
@@ -60,3 +62,15 @@ def test_informative_features_are_drawn_by_the_root_of_their_gain_ratio():
 def test_random_cuts_stay_within_the_nodes_range():
     cuts = node([[0, 10, 10, 10, 0]], [[0, 1, 5, 9, 0]])
     assert {choose(RandomCutRule(), cuts, seed).cut.item() for seed in range(30)} == {2, 3}
+
+
+def test_a_split_is_pruned_once_its_leaves_may_err_more_than_their_parent():
+    """Node 1 has 5 errors in 14 rows; its leaves have 2 in 9 and 2 in 5.
+
+    At a confidence of 0.25 the upper limits are 6.26 against 2.94 + 2.75, and at 0.001 10.31 against 6.39 + 4.39.
+    """
+    nodes = np.zeros(5, NODE)
+    nodes["depth"], nodes["left"] = [0, 1, 1, 2, 2], [1, 3, LEAF, LEAF, LEAF]
+    nodes["weight"], nodes["total"] = [214, 14, 200, 9, 5], [205, 5, 200, 2, 3]
+    assert list(prune_pessimistically(Tree(nodes), 0.25).nodes["left"]) == [1, 3, LEAF, LEAF, LEAF]
+    assert list(prune_pessimistically(Tree(nodes), 0.001).nodes["left"]) == [1, LEAF, LEAF]

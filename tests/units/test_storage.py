@@ -1,5 +1,7 @@
 """CSV files, output folders, upserts, shared storage and the command line."""
 
+import re
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pandas as pd
@@ -10,6 +12,7 @@ from hypothesis import strategies as st
 from foldwise import cli, runtime
 from foldwise.sources.csv_files import read_csv, write_csv
 from foldwise.sources.outputs import OutputFolder, summary_table
+from foldwise.sources.tables import read_table
 from foldwise.streaming.replay import catch_up, table_stream
 from foldwise.streaming.upserts import UpsertTable
 
@@ -25,7 +28,14 @@ def test_any_text_survives_a_round_trip(spark, tmp_path_factory, texts):
     schema = "a string, id bigint, b string"
     rows = [(a, no, b) for no, (a, b) in enumerate(texts)]
     write_csv(summary_table(spark, rows, schema).coalesce(2), path)
-    assert sorted(map(tuple, read_csv(spark, path, schema).collect()), key=lambda row: row[1]) == rows
+    assert sorted(map(tuple, read_csv(spark, path, schema, line_breaks=True).collect()), key=lambda row: row[1]) == rows
+
+
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, request):
+    (tmp_path / "long.csv").write_text("id,name\n" + "".join(f'{no},"a, ""b"""\n' for no in range(1_000)))
+    with request.getfixturevalue("settings")({"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = read_csv(spark, str(tmp_path / "long.csv"), "id int, name string")
+        assert rows.rdd.getNumPartitions() > 1 and sorted(rows.collect()) == [(no, 'a, "b"') for no in range(1_000)]
 
 
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
@@ -58,6 +68,31 @@ def test_upserts_survive_repeated_batches_and_snapshots(spark, tmp_path):
     assert dict(table.read().collect()) == {1: "d", 2: None, 3: "c"}
     assert dict(table.rows_for(summary_table(spark, [(1, "")], schema), 3).collect()) == {1: "a"}
     assert len(pd.read_parquet(tmp_path / "table" / "batch_id=2")) == 3
+    assert sorted(path.name for path in (tmp_path / "table").iterdir()) == ["batch_id=2", "batch_id=3"]
+
+    resumed = replace(table)
+    for batch_id in (4, 5):
+        resumed.upsert(summary_table(spark, [(batch_id, "e")], schema), batch_id)
+    assert resumed.read().count() == 5 and len(list((tmp_path / "table").iterdir())) == 4
+
+
+def test_a_small_batch_asks_the_stored_table_only_for_its_own_key_ranges(spark, tmp_path, capsys):
+    table = UpsertTable(OutputFolder(spark, str(tmp_path)), "table", "id bigint, value bigint", ["id"])
+    table.upsert(spark.range(1_000).selectExpr("id", "-id AS value"), 0)
+    found = table.rows_for(spark.range(7, 1_000, 900), 1)
+    found.explain("formatted")
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(id,7\).*", capsys.readouterr().out)
+    assert dict(found.collect()) == {7: -7, 907: -907}
+
+
+def test_batches_are_bounded_in_bytes(spark, odd_tables, tmp_path):
+    read_table(spark, odd_tables.folder, "passengers_train").repartition(6).write.parquet(
+        str(tmp_path / "passengers_train.parquet")
+    )
+    out, sizes = OutputFolder(spark, str(tmp_path / "out")), []
+    stream = table_stream(str(tmp_path), "passengers_train", out, batch_bytes=1)
+    catch_up(stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())), out)
+    assert sizes == [60] * 6
 
 
 def test_a_stored_file_is_replayed_in_batches_with_settings_of_its_own(spark, odd_tables, tmp_path):
