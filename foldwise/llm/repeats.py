@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldwise.llm.frames import broadcast_if_small, column, in_chunks, row_key, unused_name, utf8
-from foldwise.llm.spans import Spans
+from foldwise.llm.frames import broadcast_if_small, column, in_chunks, row_key, unused_name, utf8, with_computed
+from foldwise.llm.spans import SPANS_TYPE, Spans
 from foldwise.llm.texts import Texts
 from foldwise.runtime import materialize, ship_package
 
@@ -151,14 +151,17 @@ def find_repeats(
 
 
 def with_spans(docs: DataFrame, spans: DataFrame, name: str, id_column: str, text_column: str) -> DataFrame:
-    """Give each document the list of its spans, unmerged, or null. A list is bounded by its text's length."""
+    """Give each document the list of its merged spans. A list is bounded by its text's length."""
     key, listed = unused_name(docs, "_row_key"), unused_name(docs, "_spans")
     span = F.struct(F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"))
-    by_document = materialize(spans.groupBy("row_key").agg(F.collect_set(span).alias(listed)))
-    by_document = broadcast_if_small(by_document, _SPAN_BYTES * F.size(listed).cast("long"))
+    gathered = spans.groupBy("row_key").agg(F.collect_set(span).alias(listed))
+    merged = with_computed(
+        gathered, lambda own: [Spans.of(own).merged().to_arrow(len(own))], [F.col(listed)], f"{listed} {SPANS_TYPE}"
+    )
+    by_document = broadcast_if_small(materialize(merged), _SPAN_BYTES * F.size(listed).cast("long"))
     keyed = docs.withColumn(key, row_key(id_column, text_column))
     joined = keyed.join(by_document.withColumnRenamed("row_key", key), key, "left")
-    return joined.withColumn(name, F.col(listed)).drop(key, listed)
+    return joined.withColumn(name, F.coalesce(listed, F.array().cast(SPANS_TYPE))).drop(key, listed)
 
 
 def _combine(keys: pa.Array, excerpts: Excerpts, schema: pa.Schema) -> pa.RecordBatch:

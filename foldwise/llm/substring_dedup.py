@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from foldwise.llm import repeats
 from foldwise.llm.frames import in_chunks, utf8, with_computed
 from foldwise.llm.repeats import Excerpts, Findings
-from foldwise.llm.spans import SPANS_TYPE, Spans
+from foldwise.llm.spans import Spans
 from foldwise.llm.texts import GOLDEN, NOT_SPACE, Texts, Words, ranges, scramble
 
 MAX_COMMON_GRAMS = 1_000_000
@@ -64,16 +64,15 @@ def remove_repeated_words(
         lambda _, excerpts, minimisers: windows.count(excerpts, minimisers, common.value),
     )
     marked = repeats.with_spans(docs, spans, "removed_spans", id_column, text_column)
-    outputs = f"n_words long, n_removed long, removed_spans {SPANS_TYPE}, kept_text binary"
+    outputs = "n_words long, n_removed long, kept_text binary"
     cut = with_computed(marked, _cut, [utf8(text_column), F.col("removed_spans")], outputs)
     return cut.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
 def _cut(text: pa.Array, spans: pa.Array) -> tuple:
-    texts, merged = Texts.of(text), Spans.of(spans).merged()
+    texts, removed = Texts.of(text), Spans.of(spans)
     words = texts.words(NOT_SPACE)
-    kept = merged.in_bytes(texts, words).cut_from(texts)
-    return words.counts, merged.covered(len(texts)), merged.to_arrow(len(texts)), kept.to_arrow()
+    return words.counts, removed.covered(len(texts)), removed.in_bytes(texts, words).cut_from(texts).to_arrow()
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from foldwise.llm import repeats
 from foldwise.llm.frames import in_chunks, utf8, with_computed
 from foldwise.llm.repeats import Excerpts, Findings, Runs
-from foldwise.llm.spans import SPANS_TYPE, Spans
+from foldwise.llm.spans import Spans
 from foldwise.llm.string_sort import common_prefixes, sort_with_prefixes
 from foldwise.llm.texts import GOLDEN, Texts, scramble
 from foldwise.operators.ordering import running_totals
@@ -64,13 +65,11 @@ def remove_repeated_bytes(
         lambda bucket, *content: suffixes.search(*content, shipped.value[max(bucket - 1, 0) : bucket + 1]),
     )
     marked = repeats.with_spans(docs, spans, "removed_spans", id_column, text_column)
-    inputs = [utf8(text_column), F.col("removed_spans")]
-    return with_computed(marked, _cut, inputs, f"removed_spans {SPANS_TYPE}, kept_bytes binary")
+    return with_computed(marked, _cut, [utf8(text_column), F.col("removed_spans")], "kept_bytes binary")
 
 
-def _cut(text: pa.Array, spans: pa.Array) -> tuple[pa.Array, pa.Array]:
-    merged = Spans.of(spans).merged()
-    return merged.to_arrow(len(text)), merged.cut_from(Texts.of(text)).to_arrow()
+def _cut(text: pa.Array, spans: pa.Array) -> list[pa.Array]:
+    return [Spans.of(spans).cut_from(Texts.of(text)).to_arrow()]
 
 
 @dataclass(frozen=True)
@@ -157,5 +156,6 @@ def _choose_splitters(texts: DataFrame, suffixes: _Suffixes, buckets: int, n_tex
     ends_bucket = f"running_n * {buckets} DIV total_n > (running_n - 1) * {buckets} DIV total_n AND running_n < total_n"
     chosen = sorted(bytes(row.suffix) for row in ranked.where(ends_bucket).select("suffix").collect())
     # A splitter shorter than an anchor parts no equal windows. Only where one anchor fills a bucket is it left long.
-    leads = [None, *(suffix[: suffixes.anchor_bytes - 1] for suffix in chosen), None]
-    return [suffix if leads[at + 1] in (leads[at], leads[at + 2]) else leads[at + 1] for at, suffix in enumerate(chosen)]
+    leads = [suffix[: suffixes.anchor_bytes - 1] for suffix in chosen]
+    sharing = Counter(leads)
+    return [suffix if sharing[lead] > 1 else lead for suffix, lead in zip(chosen, leads)]
