@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.llm import jobs
+from foldwise.llm import corpus
 from foldwise.llm.decontamination import drop_contaminated
 from foldwise.llm.exact_dedup import drop_copies, without_white_space
 from foldwise.llm.simhash import drop_near_copies
@@ -20,27 +20,27 @@ from foldwise.sources.outputs import OutputFolder
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents scores at 0.3 or more."""
-    return jobs.toxicity_model(spark, sf_dir).drop_toxic(docs, jobs.TOXIC_FROM)
+    return corpus.toxicity_model(spark, sf_dir).drop_toxic(docs, corpus.TOXIC_FROM)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for white space, keep the longest, then the one with the smallest id."""
-    return drop_copies(docs, normalise=without_white_space, prefer=jobs.longest_first)
+    return drop_copies(docs, normalise=without_white_space, prefer=corpus.longest_first)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that close SimHash fingerprints connect, keep the one with the smallest id."""
-    return drop_near_copies(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
+    return drop_near_copies(docs, corpus.SHINGLE_WORDS, corpus.MAX_BIT_DISTANCE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which at least one word in twenty lies in a passage of the benchmark."""
-    return drop_contaminated(docs, jobs.read(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, corpus.read(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give ``doc_id``, ``piece_ids``, ``n_pieces`` and ``lossless``. A null text has null ids."""
-    return jobs.encode_documents(docs)
+    return corpus.encode_documents(docs)
 
 
 STAGES = [
@@ -58,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     Without ``out_dir`` they go to a new folder in the session's shared folder.
     """
     out = OutputFolder.for_job(spark, "corpus_pipeline", out_dir)
-    docs = jobs.read_documents(spark, sf_dir)
+    docs = corpus.read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = out.write_table(name, stage(spark, docs, sf_dir))
     return docs

@@ -153,6 +153,8 @@ def _inside(outer: _Context, name: str, attribute_text: str, number: int) -> _Co
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
     if name in ("html", "body"):
         attributes = {}
+    elif name in _HEADINGS:
+        attributes.pop("id", None)  # It usually repeats the heading's own words.
     labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop"))
     furniture, article = _marks(name, labels)
     if outer.article or article == 2:

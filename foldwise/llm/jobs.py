@@ -1,36 +1,27 @@
-"""The text operators applied, with production settings, to a folder of tables.
+"""The text operators applied, with production settings, to the tables of a corpus.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html),
-``benchmark`` (item_id, text) and ``labels`` (doc_id, toxic), each as ``<name>.parquet``. Every job reads its
-whole table and returns one row per row of it. Where an operator returns texts, the job reports their digests.
+Every job reads its whole table and returns one row per row of it. Where an operator shortens texts, the job
+reports their digests.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.llm import corpus
+from foldwise.llm.corpus import read, read_documents
 from foldwise.llm.decontamination import find_contamination
 from foldwise.llm.exact_dedup import find_copies, without_white_space
 from foldwise.llm.main_text import extract_main_text, fit_block_classifier, starter_pages
-from foldwise.llm.piece_vocabulary import Vocabulary
-from foldwise.llm.pieces import encode
 from foldwise.llm.sharding import assign_shards
 from foldwise.llm.simhash import find_near_copies
 from foldwise.llm.substring_dedup import remove_repeated_words
 from foldwise.llm.suffix_dedup import remove_repeated_bytes
-from foldwise.llm.toxicity import ToxicityModel, fit_toxicity
 from foldwise.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, starter_urls
 from foldwise.runtime import spread
-from foldwise.sources.tables import table_path
 
-SHINGLE_WORDS = 3
-MAX_BIT_DISTANCE = 2
-TOXIC_FROM = 0.3
 ROW_OVERHEAD_BYTES = 8
-PIECE_MODEL = "piece_bpe_32k.model"
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
     Rule(ALLOW, "example.net", "/en/"),
@@ -54,38 +45,10 @@ FROM contents
 """
 
 
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, table))
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read(spark, data_dir, "documents"), "doc_id")
-
-
-def longest_first(text: Column) -> Column:
-    return -F.length(text)
-
-
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
-def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-
-
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """Fitted on the labelled documents, except for the quarter that is held out to judge it."""
-    return fit_toxicity(read_documents(spark, data_dir), read(spark, data_dir, "labels").where(~_is_held_out()))
-
-
-def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Piece ids by document. Without a path, the model is taken from the folder that TOKENIZER_DIR names."""
-    vocabulary = Vocabulary.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    encoded = encode(docs.select("doc_id", "text"), vocabulary)
-    return encoded.select("doc_id", "piece_ids", F.array_size("piece_ids").cast("long").alias("n_pieces"), "lossless")
-
-
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
     """Put documents of like language, source and length into shards of nearly equal bytes."""
     text = F.coalesce("text", F.lit(""))
@@ -118,14 +81,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and mark those whose labels the model has not seen."""
-    scored = toxicity_model(spark, data_dir).score(read_documents(spark, data_dir))
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    scored = corpus.toxicity_model(spark, data_dir).score(read_documents(spark, data_dir))
+    predicted = (F.col("score") >= corpus.TOXIC_FROM).cast("int")
+    return scored.select("doc_id", corpus.is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def sampled_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document as a sampled SentencePiece segmentation, and check that it decodes to the text."""
-    return encode_documents(read_documents(spark, data_dir), model_path)
+    return corpus.encode_documents(read_documents(spark, data_dir), model_path)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +109,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = find_copies(
         read_documents(spark, data_dir),
         normalise=without_white_space,
-        prefer=longest_first,
+        prefer=corpus.longest_first,
         describe={"text_sha256": _sha256},
     )
     return copies.drop("row_key")
@@ -154,7 +117,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose SimHash fingerprints of three-word shingles differ in at most two bits."""
-    found = find_near_copies(read_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    found = find_near_copies(read_documents(spark, data_dir), corpus.SHINGLE_WORDS, corpus.MAX_BIT_DISTANCE)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
-from foldwise.llm.frames import column, spread_join
+from foldwise.llm.frames import column, row_key, spread_join, unused_name
 from foldwise.operators.ordering import with_position
 from foldwise.runtime import materialize
 from foldwise.sources.outputs import summary_table
@@ -45,7 +45,8 @@ def assign_shards(
     Give either ``target_bytes`` or the number of ``shards``. Numbers and timestamps are placed by value, and
     all other dimensions by a hash, which keeps equal values together. Width is relative to the whole table's.
     Rows that are equal in ``together`` share a shard, unless they would fill over a fiftieth of it. A shard's
-    bytes differ from the mean by at most the largest row or such group. Pass only the columns you need back.
+    bytes differ from the mean by at most the largest row or such group.
+    All columns are stored between passes, so leave the texts out.
 
     Every input row gives one output row. A null or negative size counts as 0, a null or infinite number is
     placed lowest, and a null category is a category. Ids may be null or shared; repeats of a row share a shard
@@ -84,6 +85,23 @@ def assign_shards(
     return slotted.select(*kept, "shard", (F.col("place") - 1).alias("slot"))
 
 
+def write_shards(
+    docs: DataFrame,
+    path: str,
+    dimensions: Sequence[str],
+    target_bytes: int,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> None:
+    """Write the documents to a new folder, as one Parquet file per ``shard`` with about ``target_bytes`` of text."""
+    key, size = unused_name(docs, "_row_key"), unused_name(docs, "_bytes")
+    keyed = docs.withColumn(key, row_key(id_column, text_column))
+    described = keyed.select(key, *map(column, dimensions), F.octet_length(column(text_column)).alias(size))
+    placed = assign_shards(described, dimensions, size, key, target_bytes)
+    sharded = keyed.drop("shard").join(placed.groupBy(key).agg(F.min("shard").alias("shard")), key)
+    sharded.repartition("shard").sortWithinPartitions("shard", key).drop(key).write.partitionBy("shard").parquet(path)
+
+
 def _coordinate(rows: DataFrame, dimension: str) -> Column:
     if not isinstance(rows.schema[dimension].dataType, (NumericType, TimestampType)):
         return F.xxhash64(column(dimension)).cast("double")

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from foldwise.llm import jobs
+from foldwise.llm.corpus import PIECE_MODEL
 from foldwise.llm.piece_vocabulary import Vocabulary
 from foldwise.sources.outputs import summary_table
 from tests.llm.plain import prose
@@ -53,4 +53,4 @@ def docs_of(spark):
 
 @pytest.fixture(scope="session")
 def vocabulary() -> Vocabulary:
-    return Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL))
+    return Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))

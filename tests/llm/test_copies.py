@@ -10,10 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from foldwise.llm.components import connected_components
+from foldwise.llm.corpus import longest_first
 from foldwise.llm.exact_dedup import drop_copies, find_copies, without_white_space
 from foldwise.llm.frames import spread_join
 from foldwise.llm.hamming_trie import close_links, close_pairs
-from foldwise.llm.jobs import longest_first
 from foldwise.llm.simhash import drop_near_copies, find_near_copies, with_fingerprint
 from foldwise.sources.outputs import summary_table
 from tests.llm import plain

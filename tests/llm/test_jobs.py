@@ -9,7 +9,7 @@ from urllib.parse import urlsplit
 import pytest
 import sentencepiece
 
-from foldwise.llm import jobs
+from foldwise.llm import corpus, jobs
 from tests.llm import plain
 from tests.support import auc
 
@@ -109,7 +109,7 @@ def test_toxicity_scores_rank_held_out_documents(spark, tables, texts):
 
 
 def test_sampled_pieces_are_decoded_by_sentencepiece_itself(spark, tables, texts):
-    model = sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], jobs.PIECE_MODEL))
+    model = sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], corpus.PIECE_MODEL))
     encoded = by_id(jobs.sampled_pieces(spark, tables.folder))
     assert {doc_id: ids and model.decode(ids) for doc_id, (ids, _, _) in encoded.items()} == texts
     assert all(lossless and count == (ids and len(ids)) for ids, count, lossless in encoded.values())

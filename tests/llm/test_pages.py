@@ -16,8 +16,8 @@ ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCK
 LINKS = "<ul>" + "".join(f'<li><a href="/{no}">{prose(no, 2)}</a>' for no in range(5)) + "</ul>"
 OTHER = f"<p>{prose(9, 30)}</p>"
 LAYOUTS = {
-    "elements": f"<header>{OTHER}</header><nav>{LINKS}</nav><main>{ARTICLE}<aside>{OTHER}</aside></main><footer>{OTHER}",
-    "classes": f'<div class="cookieBar">{OTHER}</div><div id=story>{ARTICLE}</div><div class="user-comments">{OTHER * 9}',
+    "elements": f"<header>{OTHER}{LINKS}</header><main>{ARTICLE}<aside>{OTHER}</aside></main><footer>{OTHER}",
+    "classes": f'<div class="cookieBar">{OTHER}</div><div id=story>{ARTICLE}</div><div id="comments">{OTHER * 9}',
     "no hints": f"<div>{OTHER}</div>{LINKS}<div>{ARTICLE}</div><div>{LINKS}</div><div><div>{OTHER}</div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>Small print</table>",
     "all in a form": f"<form>{LINKS}<article>{ARTICLE}<form>{OTHER}</form>{LINKS}</article></form>",
@@ -112,5 +112,5 @@ def test_the_url_model_judges_hosts_that_it_has_not_seen(spark, url_model):
 
 
 def test_without_blocked_examples_every_url_is_allowed(spark):
-    labelled = summary_table(spark, [("http://a.example/", 0), (None, 0), ("http://b", None)], "url string, blocked int")
+    labelled = summary_table(spark, [("http://a", 0), (None, 0), ("http://b", None)], "url string, blocked int")
     assert {row.verdict for row in judge_urls(labelled, fit_url_model(labelled)).collect()} == {"allow"}

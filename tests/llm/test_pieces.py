@@ -28,7 +28,8 @@ def test_each_segmentation_is_drawn_with_its_share_of_the_weight(alpha, further)
     chances, draws = CHANCES | further, 40_000
     pieces = list(chances)
     spellings = [*map(str.encode, pieces), *(bytes([byte]) for byte in range(256))]
-    small = Vocabulary.of(spellings, dict(enumerate(np.log(list(chances.values())))), range(len(pieces), len(spellings)))
+    scores = dict(enumerate(map(math.log, chances.values())))
+    small = Vocabulary.of(spellings, scores, range(len(pieces), len(spellings)))
     sampled = sample_pieces(small, pa.array(["aba bé a a"] * draws), scramble(np.arange(draws)).view(np.int64), alpha)
     counts = Counter(tuple(pieces[piece] for piece in ids) for ids in sampled.to_pylist())
     weights = {path: math.prod(map(chances.get, path)) ** alpha for path in segmentations(" aba bé a a", pieces)}

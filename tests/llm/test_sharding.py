@@ -2,9 +2,10 @@
 
 from itertools import combinations
 
+import pandas as pd
 import pytest
 
-from foldwise.llm.sharding import assign_shards
+from foldwise.llm.sharding import assign_shards, write_shards
 from tests.llm import plain
 
 
@@ -28,6 +29,13 @@ def test_small_groups_stay_whole_and_a_huge_one_is_divided(spark):
     assert (placed.groupby("shard").doc_id.rank() - 1 == placed.slot).all()
 
 
+def test_each_shard_is_written_as_one_file(docs_of, tmp_path):
+    docs = docs_of(["ten bytes!"] * 40).selectExpr("*", "if(doc_id % 2 = 0, 'de', 'fr') AS lang")
+    write_shards(docs, str(tmp_path / "shards"), ["lang"], target_bytes=200)
+    files = [pd.read_parquet(path) for path in (tmp_path / "shards").glob("shard=*/*.parquet")]
+    assert sorted(list(file.doc_id) for file in files) == [list(range(0, 40, 2)), list(range(1, 40, 2))]
+
+
 def test_odd_rows_and_an_empty_table(odd_docs):
     odd_number = "CASE doc_id WHEN 1 THEN double('nan') WHEN 2 THEN double('inf') WHEN 3 THEN -1.7e308 ELSE doc_id END"
     rows = odd_docs.selectExpr("*", "length(text) - 2 AS bytes", f"{odd_number} AS point", "int(NULL) AS unit")

@@ -26,7 +26,8 @@ def model(spark, docs_of):
 def test_pairs_are_learned_that_no_linear_model_can_express(spark, docs_of):
     chance = random.Random(0)
     pairs = [(chance.randrange(2), chance.randrange(2)) for _ in range(1_000)]
-    docs = docs_of(f"{['snark', 'blarg'][a]} {plain.prose(no, 8)} {['elves', 'imps'][b]}" for no, (a, b) in enumerate(pairs))
+    insults, groups = ["snark", "blarg"], ["elves", "imps"]
+    docs = docs_of(f"{insults[a]} {plain.prose(no, 8)} {groups[b]}" for no, (a, b) in enumerate(pairs))
     labels = [(no, int(a == b)) for no, (a, b) in enumerate(pairs)]
 
     def held_out_accuracy(rank: int) -> float:
