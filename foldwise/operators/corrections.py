@@ -48,5 +48,5 @@ def unusable_corrections(table: DataFrame, corrections: DataFrame, key: str, col
     """The corrections that are invalid or match no row, once each, with a ``reason``."""
     unknown = corrections.select(key).distinct().join(table, key, "anti").withColumn("_unknown", F.lit(True))
     reason = F.coalesce(_fault(table, columns), F.when(F.col("_unknown"), "unknown_row"))
-    marked = lookup(corrections, unknown, [key], corrections.columns).select(*corrections.columns, reason.alias("reason"))
-    return marked.dropna(subset=["reason"]).distinct()
+    marked = lookup(corrections, unknown, [key], corrections.columns)
+    return marked.select(*corrections.columns, reason.alias("reason")).dropna(subset=["reason"]).distinct()

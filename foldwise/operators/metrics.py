@@ -16,7 +16,7 @@ from foldwise.functions.distributions import SMALLEST_P_VALUE, as_column
 from foldwise.functions.sql_text import double, quoted
 from foldwise.functions.values import CLASS_THRESHOLD, clip
 from foldwise.operators.joins import lookup
-from foldwise.operators.ordering import SLICE, ordered_slices, running_totals, so_far
+from foldwise.operators.ordering import SLICE, running_totals, so_far, value_slices
 from foldwise.operators.reshaping import lengthen
 from foldwise.runtime import collect_small, materialize
 
@@ -53,24 +53,31 @@ def _class_counts(label: str, score: str) -> list[Column]:
     ]
 
 
-def two_class_summary(frame: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
+def two_class_summary(
+    frame: DataFrame, by: Sequence[str], label: str, score: str, probe: DataFrame | None = None
+) -> DataFrame:
     """Class counts, exact AUC with ties counting half, sensitivity and specificity.
 
-    The pairs that a positive wins are counted inside slices of the score range and then between slices.
+    The pairs that a positive wins are counted inside slices of the score range and then between slices, so the
+    rows are shuffled once. ``probe`` is a table with about the same scores that is cheaper to read than ``frame``.
     """
-    counted = frame.groupBy(*by, F.col(score).alias("_score")).agg(
-        F.count("*").alias("rows"), *_class_counts(label, score)
+    sliced = value_slices(frame.select(*by, label, score), score, frame if probe is None else probe)
+    all_tie = F.expr(f"ifnull({SLICE} % 2 = 1, true)")
+    # Rows that all tie need no order, and so need not meet in one task.
+    part = [*by, SLICE, "_origin"]
+    per_part = (
+        sliced.withColumn("_origin", F.when(all_tie, F.spark_partition_id()))
+        .repartition(*part)
+        .groupBy(*part, F.col(score).alias("_score"))
+        .agg(F.count("*").alias("rows"), *_class_counts(label, score))
+        .withColumn("at_or_below", F.sum("negatives").over(so_far(part, ["_score"])))
     )
-    per_slice = (
-        ordered_slices(counted, by, ["_score"])
-        .withColumn("at_or_below", F.sum("negatives").over(so_far([*by, SLICE], ["_score"])))
-        .groupBy(*by, SLICE)
-        .agg(
-            *(F.sum(count).alias(count) for count in ("rows", "positives", "negatives")),
-            F.expr("sum(positives * (at_or_below - negatives / 2)) AS won"),
-            F.expr(f"sum(if(_score >= {_CUT}, positives, 0)) AS tp"),
-            F.expr(f"sum(if(_score < {_CUT}, negatives, 0)) AS tn"),
-        )
+    won_in_order = F.expr("sum(positives * (at_or_below - negatives / 2))")
+    per_slice = per_part.groupBy(*by, SLICE).agg(
+        *(F.sum(count).alias(count) for count in ("rows", "positives", "negatives")),
+        F.when(all_tie, F.expr("sum(positives) * (sum(negatives) / 2)")).otherwise(won_in_order).alias("won"),
+        F.expr(f"sum(if(_score >= {_CUT}, positives, 0)) AS tp"),
+        F.expr(f"sum(if(_score < {_CUT}, negatives, 0)) AS tn"),
     )
     return (
         per_slice.withColumn("at_or_below", F.sum("negatives").over(so_far(by, [SLICE])))

@@ -7,6 +7,7 @@ crosses its border.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -33,6 +34,26 @@ def ordered_slices(frame: DataFrame, by: Sequence[str], order: Order) -> DataFra
     return frame.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def value_slices(frame: DataFrame, column: str, probe: DataFrame) -> DataFrame:
+    """Add a slice number that rises with a numeric column, as an expression of quantiles of ``probe``.
+
+    Each quantile has an odd slice to itself, so a very common value swells no slice that holds others too.
+    Null gets no slice.
+    """
+    # Imported here, because workers load this module too and MLlib takes them a second to import.
+    from pyspark.ml.feature import Bucketizer
+
+    count = 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    quantiles = probe.approxQuantile(column, [no / count for no in range(1, count)], 0.25 / count)
+    splits = [-math.inf]
+    for border in sorted({0.0, *quantiles}):
+        if splits[-1] < border and math.nextafter(border, math.inf) < math.inf:
+            # Zero is given with its minus sign, as the search tells the two zeros apart.
+            splits += [border or -0.0, math.nextafter(border, math.inf)]
+    slicer = Bucketizer(splits=[*splits, math.inf], inputCol=column, outputCol=SLICE, handleInvalid="keep")
+    return slicer.transform(frame).withColumn(SLICE, F.col(SLICE).cast("int"))
+
+
 def running_totals(frame: DataFrame, by: Sequence[str], order: Order, amounts: Sequence[str]) -> DataFrame:
     """Add ``running_<amount>``, up to and including the row, and the group's ``total_<amount>``."""
     sliced = materialize(ordered_slices(frame, by, order))

@@ -23,8 +23,13 @@ DEFAULT_SCORERS: dict[str, Scorer] = {
 }
 
 
+def _member_summary(spark: SparkSession, data_dir: str, by: list[str]) -> DataFrame:
+    with_copies = read_table(spark, data_dir, "member_scores")
+    return metrics.two_class_summary(member_scores(spark, data_dir), by, LABEL, "probability", with_copies)
+
+
 def _model_resamples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.two_class_summary(member_scores(spark, data_dir), ["model", *RESAMPLE], LABEL, "probability")
+    return _member_summary(spark, data_dir, ["model", *RESAMPLE])
 
 
 def _report_by_model(values: DataFrame, key: list[str], out: OutputFolder, name: str) -> None:
@@ -55,7 +60,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's exact AUC, from its probabilities and from its hard predictions."""
-    return metrics.two_class_summary(member_scores(spark, data_dir), ["model"], LABEL, "probability").selectExpr(
+    return _member_summary(spark, data_dir, ["model"]).selectExpr(
         *("model", "n_positive", "n_negative", "auc"),
         "greatest(auc, 1 - auc) AS oriented_auc",
         "(sensitivity + specificity) / 2 AS label_auc",
@@ -124,8 +129,8 @@ def model_comparison_report(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def two_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the AUC, sensitivity and specificity of every tuning candidate in every resample."""
-    scores = read_table(spark, data_dir, "tuning_scores").distinct()
-    return metrics.two_class_summary(scores, ["candidate_id", *RESAMPLE], LABEL, "probability")
+    scores = read_table(spark, data_dir, "tuning_scores")
+    return metrics.two_class_summary(scores.distinct(), ["candidate_id", *RESAMPLE], LABEL, "probability", scores)
 
 
 def tuning_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,8 @@ def test_models_are_judged_on_the_rows_that_each_bootstrap_sample_leaves_out(spa
     best = pd.read_csv(ran.out / "best_candidates.csv", index_col="model").query("metric == 'auc'")
     for model in ("gradient_boost", "random_forest"):
         aucs = pd.Series(auc(rows.survived, rows[model]) for _, rows in found.groupby("sample_no"))
-        assert report.loc[model].shape == (3, 25) and report.loc[model].mean(axis=1).idxmax() == best.candidate_no[model]
+        assert report.loc[model].shape == (3, 25)
+        assert report.loc[model].mean(axis=1).idxmax() == best.candidate_no[model]
         assert_close(report.loc[model, best.candidate_no[model]], aucs)
         assert_close(best.loc[model, ["mean", "sd"]], [aucs.mean(), aucs.std()])
         assert_learned(tables, found.set_index("passenger_id")[model])

@@ -207,7 +207,10 @@ def test_bootstrap_samples_have_the_expected_multiplicities(spark, tables, rever
 
 @pytest.mark.parametrize(("impute", "filled"), [(imputation.impute_median, [0, 3]), (imputation.impute_bagged, [0, 1])])
 def test_a_gap_that_cannot_be_filled_is_not_counted(spark, tmp_path, impute, filled):
-    people = [(1, 1, 1, "A", "male", None, 0, 0, "t", 8.0, "B1", "S"), (2, 0, 3, "B", "male", None, 0, 0, "t", None, "", None)]
+    people = [
+        (1, 1, 1, "A", "male", None, 0, 0, "t", 8.0, "B1", "S"),
+        (2, 0, 3, "B", "male", None, 0, 0, "t", None, "", None),
+    ]
     train = spark.createDataFrame(people, SCHEMAS["passengers_train"])
     pq.write_table(train.toArrow(), tmp_path / "passengers_train.parquet")
     pq.write_table(train.drop("survived").toArrow()[:0], tmp_path / "passengers_test.parquet")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from foldwise.cli import find_jobs
 from foldwise.operators import blocks, joins, neighbours, resampling
 from foldwise.operators.blocks import BlockTable
-from foldwise.operators.metrics import bounded_auc
+from foldwise.operators.metrics import bounded_auc, two_class_summary
 from foldwise.operators.ordering import SLICE, ordered_slices, running_totals
 from foldwise.operators.quantiles import group_summary
 from foldwise.plans.sql import statement
@@ -62,7 +62,8 @@ def test_a_key_that_is_hot_on_both_sides_is_divided_on_both(spark, no_broadcast)
 
 
 def test_a_salted_lookup_reads_only_the_columns_in_use(spark, odd_tables, no_broadcast, capsys):
-    schemas = re.findall("ReadSchema: struct<(.*)>", plan_of(find_jobs()["ordinal_encode"](spark, odd_tables.folder), capsys))
+    plan = plan_of(find_jobs()["ordinal_encode"](spark, odd_tables.folder), capsys)
+    schemas = re.findall("ReadSchema: struct<(.*)>", plan)
     assert {schema.count(":") for schema in schemas if "passenger_id" in schema} == {5}
 
 
@@ -140,6 +141,16 @@ def test_many_patterns_of_gaps_give_the_same_normal_model(spark, monkeypatch):
     assert_close([found.mean, *found.covariance], [expected.mean, *expected.covariance])
 
 
+def test_an_exact_auc_shuffles_the_rows_once_however_many_tie(spark, as_if_large, capsys):
+    score = "CASE id % 6 WHEN 0 THEN 0D WHEN 1 THEN -0D WHEN 2 THEN 0.25D WHEN 3 THEN NULL ELSE sin(id % 700) END AS p"
+    rows = spark.range(3_000).selectExpr("id % 5 AS g", "int(id % 7 < 3) AS y", score)
+    summary, given = two_class_summary(rows, ["g"], "y", "p"), rows.toPandas().dropna()
+    assert len(re.findall(r"Exchange\nInput .*\bp#", plan_of(summary, capsys))) == 1
+    found = summary.toPandas().sort_values("g")
+    assert_close(found.auc, [auc(own.y, own.p) for _, own in given.groupby("g")], 1e-12)
+    assert set(found.n_unscored) == {100}
+
+
 def test_crowded_scores_get_an_exact_auc(spark):
     crowded_in_one_group = "if(g = 0, id / 400, 0.5 + id / 1e9) AS p"
     rows = spark.range(400).selectExpr("id % 2 AS g", "int(id % 7 < 3) AS y", crowded_in_one_group)

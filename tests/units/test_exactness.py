@@ -22,7 +22,8 @@ def rare(spark):
     rng = np.random.default_rng(0)
     risk, noise = rng.normal(size=(2, 60_000))
     rows = pd.DataFrame({"id": range(60_000), "y": (rng.random(60_000) < sigmoid(risk - 7.5)).astype(int)})
-    rows = rows.assign(sharp=sigmoid(risk + noise / 2 - 9), tied=sigmoid((risk - noise).round() - 9), wrong=sigmoid(-risk))
+    rows = rows.assign(sharp=sigmoid(risk + noise / 2 - 9), tied=sigmoid((risk - noise).round() - 9))
+    rows["wrong"] = sigmoid(-risk)
     with TrainingData(spark.createDataFrame(rows), "id", "y", ["sharp", "tied", "wrong"]) as data:
         yield rows, data
 
