@@ -30,7 +30,7 @@ PASSES_PER_CHECKPOINT = 16
 class Booster(Learner):
     """Adds ``rounds`` trees in turn to each row's margin, each on a random ``subsample`` of the rows."""
 
-    rounds: int = 16
+    rounds: int = 12
     depth: int = 3
     min_leaf: float = 10
     subsample: float = 1.0
@@ -297,3 +297,7 @@ class GainTrees(AdaBoost):
 
     def grid(self, size: int, n_features: int) -> list[Learner]:
         return [replace(self, rounds=rounds) for rounds in range(1, size + 1)]
+
+    def random_variant(self, n_features: int, rng: np.random.Generator) -> Learner:
+        rounds = int(rng.integers(1, math.ceil(1.5 * self.rounds)))
+        return replace(self, rounds=rounds, confidence=round(self.confidence * rng.uniform(0.2, 1.8), 3))
