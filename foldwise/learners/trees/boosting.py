@@ -6,6 +6,7 @@ import math
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import product
 from typing import ClassVar
 
@@ -21,9 +22,12 @@ from foldwise.learning.bins import Bins
 from foldwise.learning.data import Source, TrainingData, block_generator
 from foldwise.learning.rows import Batch, Rows
 from foldwise.operators.blocks import Block
+from foldwise.runtime import concurrently
 
 # Every so many passes the margins are stored with the blocks, so that a pass replays only a few trees.
 PASSES_PER_CHECKPOINT = 16
+# Very many runs advance in teams of about this size, so that one team counts while another chooses its splits.
+_RUNS_PER_TEAM = 160
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -78,7 +82,8 @@ class Booster(Learner):
         kinds = grouped(fits, lambda fit: Fit(replace(fit.learner, rounds=0), fit.rows))
         longest = [max(own, key=lambda fit: fit.learner.rounds) for own in kinds.values()]
         runs = [_Run.start(data, run_no, *fit) for run_no, fit in enumerate(longest)]
-        _boost(data, runs)
+        cells, teams = data.cells(run.sample.rows for run in runs), max(len(runs) // _RUNS_PER_TEAM, 1)
+        concurrently(data.spark, (partial(_boost, data, cells, runs[team::teams]) for team in range(teams)))
         models = {}
         for own, run in zip(kinds.values(), runs):
             stages = run.sample.learner.stages(data.bins, run.trees)
@@ -146,9 +151,8 @@ class _Run:
             self.sapling = Sapling.plant(following, sapling.growth, seed)
 
 
-def _boost(data: TrainingData, runs: Sequence[_Run]) -> None:
-    cells = source = data.cells(run.sample.rows for run in runs)
-    passes = 0
+def _boost(data: TrainingData, cells: Source, runs: Sequence[_Run]) -> None:
+    source, passes = cells, 0
     try:
         while runs := [run for run in runs if run.sapling.is_growing]:
             if passes and passes % PASSES_PER_CHECKPOINT == 0:

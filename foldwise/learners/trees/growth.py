@@ -87,7 +87,7 @@ class Growth:
 
     def offer(self, n_nodes: int, rng: np.random.Generator) -> np.ndarray:
         """The features that each of some nodes may split on."""
-        features = np.tile(self.features, (n_nodes, 1))
+        features = np.array([self.features]).repeat(n_nodes, axis=0)
         if self.features_per_split == len(self.features):
             return features
         return np.sort(rng.permuted(features, axis=1)[:, : self.features_per_split])

@@ -43,6 +43,14 @@ class Tree:
     roots: int = 1
     values: np.ndarray | None = None
 
+    def __getstate__(self) -> tuple:
+        """Thousands of small trees travel in every pass, and plain bytes pickle far faster than record arrays."""
+        return self.nodes.tobytes(), self.roots, None if self.values is None else self.values.astype(float).tobytes()
+
+    def __setstate__(self, state: tuple) -> None:
+        nodes, roots, values = state
+        self.__init__(np.frombuffer(nodes, NODE), roots, values and np.frombuffer(values))
+
     @property
     def is_split(self) -> np.ndarray:
         return self.nodes["left"] != LEAF

@@ -43,7 +43,7 @@ class Choice(NamedTuple):
 
 
 def _at(values: np.ndarray, cut: np.ndarray) -> np.ndarray:
-    return np.take_along_axis(values, cut[..., None], axis=-1)[..., 0]
+    return values[np.arange(len(cut))[:, None], np.arange(cut.shape[1]), cut]
 
 
 def _best_cut(gains: np.ndarray, cuts: Cuts, min_gain: float = 0.0, ranking: np.ndarray | None = None) -> Choice:
