@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import sentencepiece
 
-from foldwise.llm.texts import Texts
+from foldwise.llm.texts import Texts, ranges
 
 SPACE_MARK = "▁"
 
@@ -81,10 +81,12 @@ class Vocabulary:
         ends_text = np.zeros(len(codes) + 1, bool)
         ends_text[texts.offsets] = True
         starts_character = np.append(codes & 0xC0 != 0x80, True) | ends_text
-        character = np.cumsum(starts_character)
-        is_piece = np.zeros(character[-1] + 1, bool)
+        character_starts = np.flatnonzero(starts_character)
+        # At the start of each character, its length; 0 once it has been found to be a piece.
+        unmatched = np.zeros(len(codes), np.int32)
+        unmatched[character_starts[:-1]] = np.diff(character_starts)
 
-        start, node, length = np.arange(len(codes)), 0, 0
+        start, node, length = character_starts[:-1], 0, 0
         while len(start):
             step = self.steps.get_indexer(256 * node + codes[start + length].astype(np.int64))
             in_trie = np.flatnonzero(step >= 0)
@@ -93,10 +95,9 @@ class Vocabulary:
             complete = np.flatnonzero((piece >= 0) & starts_character[start + length])
             found = start[complete]
             yield length, found, piece[complete]
-            if length <= 4:
-                is_piece[character[found].compress(character[found + length] == character[found] + 1)] = True
+            unmatched[found.compress(unmatched[found] == length)] = 0
             goes_on = np.flatnonzero(~ends_text[start + length])
             start, node = start[goes_on], step[goes_on] + 1
 
-        unknown = np.flatnonzero(~is_piece[character[:-1]])
+        unknown = ranges(np.flatnonzero(unmatched), unmatched[unmatched > 0])
         yield 1, unknown, self.byte_pieces[codes[unknown]]

@@ -10,6 +10,7 @@ No piece crosses from a word into the space after it, so a chunk needs one latti
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,13 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.frames import CHUNK_BYTES, column, utf8, with_computed
+from foldwise.llm.frames import CHUNK_BYTES, chunks, column, utf8, with_computed
 from foldwise.llm.piece_vocabulary import Vocabulary
 from foldwise.llm.spans import Spans
 from foldwise.llm.texts import Texts, lists, offsets_of, ranges, scramble
 
 _SPACE = ord(" ")
 _DRAW_BITS = 32
+# Lattices are built for so many bytes at a time, and walked for so many words, to stay in the processor's cache.
+_PORTION = 2**17
 
 
 def encode(
@@ -51,7 +54,7 @@ def encode(
         return ids, pc.fill_null(pc.equal(spell(shipped.value, ids), text.cast(pa.large_binary())), True)
 
     inputs = [utf8(text_column), F.xxhash64(F.lit(seed), column(key_column))]
-    return with_computed(docs, encoded, inputs, "piece_ids array<int>, lossless boolean", 2 * CHUNK_BYTES)
+    return with_computed(docs, encoded, inputs, "piece_ids array<int>, lossless boolean", 4 * CHUNK_BYTES)
 
 
 def decode(frame: DataFrame, vocabulary: Vocabulary, ids_column: str = "piece_ids", output: str = "text") -> DataFrame:
@@ -66,24 +69,18 @@ def sample_pieces(vocabulary: Vocabulary, text: pa.Array, row_seeds: np.ndarray,
     word_borders = _word_borders(texts, vocabulary)
     words = Texts(texts.data, word_borders).to_arrow().dictionary_encode()
     distinct, word = Texts.of(words.dictionary), words.indices.to_numpy()
-    lattice = _Lattice.of(distinct, vocabulary, alpha)
-
-    # One walk per stretch of each word's lattice; ``shift`` leads from the lattice to the word's place.
+    portions = (Texts.of(words.dictionary[some]) for some in chunks(words.dictionary, _PORTION))
+    lattice = _Lattice.joined([_Lattice.of(portion, vocabulary, alpha) for portion in portions])
     first_stretch = np.searchsorted(lattice.cuts, distinct.offsets)
-    n_stretches = np.diff(first_stretch)[word]
-    stretch = ranges(first_stretch[word], n_stretches)
-    shift = word_borders[:-1] - distinct.offsets[word]
-    stream = shift + np.repeat(row_seeds - texts.offsets[:-1], np.diff(np.searchsorted(word_borders, texts.offsets)))
-    shift, stream = np.repeat(shift, n_stretches), np.repeat(stream, n_stretches)
-    home, position = lattice.cuts[stretch], lattice.cuts[stretch + 1]
+    seeds = np.repeat(row_seeds - texts.offsets[:-1], np.diff(np.searchsorted(word_borders, texts.offsets)))
 
     piece_at = np.full(len(texts.data), -1, np.int32)
-    while len(position):
-        edge = lattice.draw_edges(position, scramble(stream + position))
-        position = lattice.start[edge]
-        piece_at[position + shift] = lattice.piece[edge]
-        walking = np.flatnonzero(position > home)
-        position, home, shift, stream = position[walking], home[walking], shift[walking], stream[walking]
+    for first in range(0, len(word), _PORTION):
+        own, place, seed = (values[first : first + _PORTION] for values in (word, word_borders[:-1], seeds))
+        # One walk per stretch of each word's lattice; ``shift`` leads from the lattice to the word's place.
+        n_stretches, shift = first_stretch[own + 1] - first_stretch[own], place - distinct.offsets[own]
+        stretch = ranges(first_stretch[own], n_stretches)
+        lattice.walk_back(stretch, np.repeat(seed + shift, n_stretches), np.repeat(shift, n_stretches), piece_at)
     starts = np.flatnonzero(piece_at >= 0)
     return _null_like(text, lists(np.searchsorted(starts, texts.offsets), piece_at[starts]))
 
@@ -148,7 +145,28 @@ class _Lattice:
         running = offsets_of(np.ceil(chances * 2**_DRAW_BITS).astype(np.int64))
         return cls(first, start, piece, running[1:] - np.repeat(running[first[:-1]], degree), cuts)
 
-    def draw_edges(self, positions: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    @classmethod
+    def joined(cls, parts: Sequence[_Lattice]) -> _Lattice:
+        """The lattice of all the parts' texts, one after another."""
+        columns, position, edge = [(np.zeros(1, int), *np.zeros((3, 0), np.int32), np.zeros(1, int))], 0, 0
+        for part in parts:
+            start = (part.start + position).astype(np.int32)
+            columns.append((part.first[2:] + edge, start, part.piece, part.threshold, part.cuts[1:] + position))
+            position, edge = position + part.cuts[-1], edge + part.first[-1]
+        first, *others = map(np.concatenate, zip(*columns))
+        return cls(np.append(0, first), *others)
+
+    def walk_back(self, stretch: np.ndarray, seed: np.ndarray, shift: np.ndarray, piece_at: np.ndarray) -> None:
+        """Backward sampling: draw a path through each stretch, and note its pieces at their shifted starts."""
+        home, position = self.cuts[stretch], self.cuts[stretch + 1]
+        while len(position):
+            edge = self._draw_edges(position, scramble(seed + position))
+            position = self.start[edge]
+            piece_at[position + shift] = self.piece[edge]
+            walking = np.flatnonzero(position > home)
+            position, home, shift, seed = position[walking], home[walking], shift[walking], seed[walking]
+
+    def _draw_edges(self, positions: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         draw, edge = (hashes >> (64 - _DRAW_BITS)).view(np.int64), self.first[positions]
         passing = np.flatnonzero(draw >= self.threshold[edge])
         while len(passing):
