@@ -7,11 +7,10 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 
-from foldwise.llm.texts import Texts, ranges
+from foldwise.llm.texts import Texts, offsets_of, ranges
 
 SPACE_MARK = "▁"
 
@@ -19,34 +18,49 @@ SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 
 
+@dataclass(frozen=True, eq=False)
+class _Trie:
+    """A double-array trie with root 0: a byte leads to ``base[node] + byte`` if that has ``node`` as its parent."""
+
+    base: np.ndarray
+    parent: np.ndarray
+    piece: np.ndarray
+
+    @classmethod
+    def of(cls, pieces: Mapping[bytes, int]) -> _Trie:
+        prefixes = sorted({b"", *(spelling[: end + 1] for spelling in pieces for end in range(len(spelling)))})
+        number = {prefix: no for no, prefix in enumerate(prefixes)}
+        above, byte = np.array([(number[prefix[:-1]], prefix[-1]) for prefix in prefixes[1:]]).T
+        lowest, highest = np.full(len(prefixes), 256), np.zeros(len(prefixes), int)
+        np.minimum.at(lowest, above, byte)
+        np.maximum.at(highest, above, byte)
+        room = 256 + offsets_of(np.maximum(highest - lowest + 1, 0))
+        node = np.append(0, room[above] - lowest[above] + byte)
+        base, parent, piece = np.full((3, room[-1] + 256), -1, np.int32)
+        base[node], parent[node[1:]] = room[:-1] - lowest, node[above]
+        piece[node] = [pieces.get(prefix, -1) for prefix in prefixes]
+        return cls(base, parent, piece)
+
+
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
-    """Arrays by piece id, and the trie: step ``256 * node + byte`` leads to the node after its position."""
+    """Spellings and log probabilities by piece id, and the id of each byte's fallback piece."""
 
     spellings: pa.Array
     log_probabilities: np.ndarray
     byte_pieces: np.ndarray
-    steps: pd.Index
-    piece_after_step: np.ndarray
+    trie: _Trie
     has_pieces_across_words: bool
 
     @classmethod
     def of(cls, spellings: Sequence[bytes], scores: Mapping[int, float], byte_pieces: Sequence[int]) -> Vocabulary:
         """``scores`` has the log probabilities of the ordinary pieces; ``byte_pieces`` the id for each byte."""
-        nodes: dict[int, int] = {}
-        piece_at = {}
-        for piece in scores:
-            node = 0
-            for byte in spellings[piece]:
-                node = nodes.setdefault(256 * node + byte, len(nodes) + 1)
-            piece_at[node] = piece
         fallback = min(scores.values(), default=0) - _UNKNOWN_PENALTY
         return cls(
             pa.array(spellings, pa.large_binary()),
             np.array([scores.get(piece, fallback) for piece in range(len(spellings))]),
             np.array(byte_pieces, np.int32),
-            pd.Index(list(nodes), np.int64),
-            np.array([piece_at.get(node, -1) for node in nodes.values()], np.int32),
+            _Trie.of({spellings[piece]: piece for piece in scores}),
             any(b" " in spellings[piece].lstrip(b" ") for piece in scores),
         )
 
@@ -88,16 +102,16 @@ class Vocabulary:
 
         start, node, length = character_starts[:-1], 0, 0
         while len(start):
-            step = self.steps.get_indexer(256 * node + codes[start + length].astype(np.int64))
-            in_trie = np.flatnonzero(step >= 0)
-            start, step, length = start[in_trie], step[in_trie], length + 1
-            piece = self.piece_after_step[step]
+            child = self.trie.base[node].astype(np.intp) + codes[start + length]
+            in_trie = np.flatnonzero(self.trie.parent[child] == node)
+            start, node, length = start[in_trie], child[in_trie], length + 1
+            piece = self.trie.piece[node]
             complete = np.flatnonzero((piece >= 0) & starts_character[start + length])
             found = start[complete]
             yield length, found, piece[complete]
             unmatched[found.compress(unmatched[found] == length)] = 0
             goes_on = np.flatnonzero(~ends_text[start + length])
-            start, node = start[goes_on], step[goes_on] + 1
+            start, node = start[goes_on], node[goes_on]
 
         unknown = ranges(np.flatnonzero(unmatched), unmatched[unmatched > 0])
         yield 1, unknown, self.byte_pieces[codes[unknown]]

@@ -25,9 +25,9 @@ from foldwise.llm.spans import Spans
 from foldwise.llm.texts import Texts, lists, offsets_of, ranges, scramble
 
 _SPACE = ord(" ")
-_DRAW_BITS = 32
+_DRAW_BITS = 30
 # Lattices are built for so many bytes at a time, and walked for so many words, to stay in the processor's cache.
-_PORTION = 2**17
+_PORTION = 2**15
 
 
 def encode(
@@ -54,7 +54,7 @@ def encode(
         return ids, pc.fill_null(pc.equal(spell(shipped.value, ids), text.cast(pa.large_binary())), True)
 
     inputs = [utf8(text_column), F.xxhash64(F.lit(seed), column(key_column))]
-    return with_computed(docs, encoded, inputs, "piece_ids array<int>, lossless boolean", 4 * CHUNK_BYTES)
+    return with_computed(docs, encoded, inputs, "piece_ids array<int>, lossless boolean", 3 * CHUNK_BYTES)
 
 
 def decode(frame: DataFrame, vocabulary: Vocabulary, ids_column: str = "piece_ids", output: str = "text") -> DataFrame:
@@ -143,18 +143,18 @@ class _Lattice:
         cuts = np.flatnonzero(earliest_later_start[first[1:]] == np.arange(size + 1))
         chances = _edge_chances(first, start, alpha * vocabulary.log_probabilities[piece], cuts)
         running = offsets_of(np.ceil(chances * 2**_DRAW_BITS).astype(np.int64))
-        return cls(first, start, piece, running[1:] - np.repeat(running[first[:-1]], degree), cuts)
+        threshold = running[1:] - np.repeat(running[first[:-1]], degree)
+        return cls(*(values.astype(np.int32) for values in (first, start, piece, threshold, cuts)))
 
     @classmethod
     def joined(cls, parts: Sequence[_Lattice]) -> _Lattice:
         """The lattice of all the parts' texts, one after another."""
-        columns, position, edge = [(np.zeros(1, int), *np.zeros((3, 0), np.int32), np.zeros(1, int))], 0, 0
+        columns, position, edge = [[np.zeros(size, np.int32) for size in (2, 0, 0, 0, 1)]], 0, 0
         for part in parts:
-            start = (part.start + position).astype(np.int32)
-            columns.append((part.first[2:] + edge, start, part.piece, part.threshold, part.cuts[1:] + position))
+            start, cuts = part.start + position, part.cuts[1:] + position
+            columns.append([part.first[2:] + edge, start, part.piece, part.threshold, cuts])
             position, edge = position + part.cuts[-1], edge + part.first[-1]
-        first, *others = map(np.concatenate, zip(*columns))
-        return cls(np.append(0, first), *others)
+        return cls(*map(np.concatenate, zip(*columns)))
 
     def walk_back(self, stretch: np.ndarray, seed: np.ndarray, shift: np.ndarray, piece_at: np.ndarray) -> None:
         """Backward sampling: draw a path through each stretch, and note its pieces at their shifted starts."""
@@ -167,7 +167,7 @@ class _Lattice:
             position, home, shift, seed = position[walking], home[walking], shift[walking], seed[walking]
 
     def _draw_edges(self, positions: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        draw, edge = (hashes >> (64 - _DRAW_BITS)).view(np.int64), self.first[positions]
+        draw, edge = (hashes >> (64 - _DRAW_BITS)).view(np.int64), self.first.take(positions).astype(np.intp)
         passing = np.flatnonzero(draw >= self.threshold[edge])
         while len(passing):
             edge[passing] += 1
@@ -182,7 +182,7 @@ def _edge_chances(first: np.ndarray, start: np.ndarray, log_weights: np.ndarray,
     while len(position):
         degree = first[position + 1] - first[position]
         edges, into = ranges(first[position], degree), np.repeat(np.arange(len(position)), degree)
-        arriving = forward[start[edges]] + log_weights[edges]
+        arriving = forward.take(start.take(edges)) + log_weights.take(edges)
         highest = np.full(len(position), -np.inf)
         np.maximum.at(highest, into, arriving)
         weights = np.exp(arriving - highest[into])

@@ -122,7 +122,7 @@ def _screen_terms(examples: DataFrame, n_rows: int, n_toxic: int, max_terms: int
     """The chosen terms, each with the number of ``toxic`` and ``clean`` texts that have it."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches, 4 * CHUNK_BYTES):
+        for batch in in_chunks(batches, 2 * CHUNK_BYTES):
             row, term = _terms(batch["text"])
             pairs = np.sort(row << 32 | term)
             pairs = pairs[np.diff(pairs, prepend=-1) != 0]
