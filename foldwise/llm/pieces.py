@@ -10,6 +10,7 @@ No piece crosses from a word into the space after it, so a chunk needs one latti
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -28,6 +29,8 @@ _SPACE = ord(" ")
 _DRAW_BITS = 30
 # Lattices are built for so many bytes at a time, and walked for so many words, to stay in the processor's cache.
 _PORTION = 2**15
+# Stretches advance side by side, a byte per array step. A longer one, such as a ruled line, would run on alone.
+_LONG_STRETCH = 2**11
 
 
 def encode(
@@ -159,12 +162,27 @@ class _Lattice:
     def walk_back(self, stretch: np.ndarray, seed: np.ndarray, shift: np.ndarray, piece_at: np.ndarray) -> None:
         """Backward sampling: draw a path through each stretch, and note its pieces at their shifted starts."""
         home, position = self.cuts[stretch], self.cuts[stretch + 1]
-        while len(position):
+        is_long = position - home > _LONG_STRETCH
+        for at in np.flatnonzero(is_long):
+            edge = self._long_path(home[at], position[at], seed[at])
+            piece_at[self.start[edge] + shift[at]] = self.piece[edge]
+        walking = np.flatnonzero(~is_long)
+        while len(walking):
+            position, home, shift, seed = position[walking], home[walking], shift[walking], seed[walking]
             edge = self._draw_edges(position, scramble(seed + position))
             position = self.start[edge]
             piece_at[position + shift] = self.piece[edge]
             walking = np.flatnonzero(position > home)
-            position, home, shift, seed = position[walking], home[walking], shift[walking], seed[walking]
+
+    def _long_path(self, home: int, goal: int, seed: int) -> np.ndarray:
+        """Draw the edge into every position of a stretch at once, and follow those that lead back from its end."""
+        ends = home + 1 + np.flatnonzero(np.diff(self.first[home + 1 : goal + 2]))
+        drawn = np.zeros(goal - home + 1, np.intp)
+        drawn[ends - home] = self._draw_edges(ends, scramble(seed + ends))
+        previous, on_path, at = memoryview(self.start[drawn] - home), np.zeros(len(drawn), bool), goal - home
+        while at:
+            on_path[at], at = True, previous[at]
+        return drawn[on_path]
 
     def _draw_edges(self, positions: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         draw, edge = (hashes >> (64 - _DRAW_BITS)).view(np.int64), self.first.take(positions).astype(np.intp)
@@ -178,7 +196,13 @@ class _Lattice:
 def _edge_chances(first: np.ndarray, start: np.ndarray, log_weights: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Forward filtering: each edge's share of the weight of all paths that arrive where it ends."""
     forward, chances = np.zeros(len(first) - 1), np.empty(len(start))
-    position, goal = cuts[:-1] + 1, cuts[1:]
+    lengths = np.diff(cuts)
+    short, long = np.flatnonzero(lengths <= _LONG_STRETCH), np.flatnonzero(lengths > _LONG_STRETCH)
+    for stretch in long:
+        _filter_one_by_one(range(cuts[stretch] + 1, cuts[stretch + 1]), first, start, log_weights, forward)
+    # With their sums known, all positions of the long stretches take their step at once.
+    filtered = ranges(cuts[long] + 1, lengths[long])
+    position, goal = np.append(cuts[short] + 1, filtered), np.append(cuts[short + 1], filtered)
     while len(position):
         degree = first[position + 1] - first[position]
         edges, into = ranges(first[position], degree), np.repeat(np.arange(len(position)), degree)
@@ -193,3 +217,15 @@ def _edge_chances(first: np.ndarray, start: np.ndarray, log_weights: np.ndarray,
         forward[position] = highest[inside] + np.log(totals[inside])
         position += 1
     return chances
+
+
+def _filter_one_by_one(
+    positions: range, first: np.ndarray, start: np.ndarray, log_weights: np.ndarray, forward: np.ndarray
+) -> None:
+    """Fill ``forward`` with the log of the weight of all paths up to each position."""
+    first, start, log_weights, forward = map(memoryview, (first, start, log_weights, forward))
+    for position in positions:
+        edges = range(first[position], first[position + 1])
+        if arriving := [forward[start[edge]] + log_weights[edge] for edge in edges]:
+            highest = max(arriving)
+            forward[position] = highest + math.log(sum([math.exp(weight - highest) for weight in arriving]))

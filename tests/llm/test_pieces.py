@@ -46,6 +46,18 @@ def test_any_text_survives_a_round_trip(vocabulary, texts):
     assert spell(vocabulary, ids).cast(pa.large_string()).to_pylist() == texts
 
 
+@pytest.mark.parametrize("long_from", [0, 5, 2**11])
+def test_long_runs_without_a_break_are_sampled_like_short_words(vocabulary, monkeypatch, long_from):
+    texts = pa.array([f"x {'=' * 3_000} end", " " * 2_500, "на" * 1_000, "a" * 2_049, "𠮷é", plain.prose(0, 80), "", None])
+
+    def drawn(longest: int) -> pa.Array:
+        monkeypatch.setattr("foldwise.llm.pieces._LONG_STRETCH", longest)
+        return sample_pieces(vocabulary, texts, scramble(np.arange(len(texts))).view(np.int64), 0.2)
+
+    assert drawn(long_from) == drawn(2**20)
+    assert spell(vocabulary, drawn(long_from)).cast(pa.string()) == texts
+
+
 def test_a_large_alpha_gives_whole_words(vocabulary):
     (ids,) = sample_pieces(vocabulary, pa.array(["the wonderful world"]), np.arange(1), 50).to_pylist()
     assert vocabulary.spellings.take(ids).to_pylist() == [b" the", b" wonderful", b" world"]
