@@ -1,6 +1,6 @@
 """Find passages of test items in training documents, with an FM-index for each shard of the documents.
 
-Documents are never shuffled. A task indexes the words of one shard after another, searches the items'
+The search needs no shuffle. A task indexes the words of one shard after another, searches the items'
 phrases backwards, locates their occurrences and merges them into spans.
 """
 
@@ -12,18 +12,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.fm_index import NO_SYMBOL, FMIndex
-from foldwise.llm.frames import CHUNK_BYTES, column, utf8, with_computed
-from foldwise.llm.spans import SPANS_TYPE, Spans
+from foldwise.llm.frames import CHUNK_BYTES, column, row_key, unused_name, utf8, with_computed, with_findings
+from foldwise.llm.spans import SPAN_BYTES, SPANS_TYPE, Spans
 from foldwise.llm.texts import LETTERS_AND_DIGITS, Texts, Words, ranges
+from foldwise.operators.reshaping import stack
 from foldwise.runtime import materialize
 
 BLOCK_BYTES = 8 * 2**20
 
 _END_OF_DOCUMENT, _FIRST_WORD = 1, 2
+_HITS_TYPE = f"hit_spans {SPANS_TYPE}, item_ids array<string>"
+_LIST_ENTRY_BYTES = 16
 
 
 def find_contamination(
@@ -36,6 +39,7 @@ def find_contamination(
     item_text_column: str = "text",
     shard_bytes: int = CHUNK_BYTES,
     block_bytes: int = BLOCK_BYTES,
+    id_column: str = "doc_id",
 ) -> DataFrame:
     """Mark the words of each document that lie in an occurrence of ``window`` consecutive words of an item.
 
@@ -44,7 +48,8 @@ def find_contamination(
     ``item_ids`` (sorted strings) and ``contaminated``: at least one word in ``one_word_in`` is hit.
 
     An index covers about ``shard_bytes`` of text; raise that for many items. The items are measured, and
-    broadcast in blocks of about ``block_bytes``. Each further block takes another pass over the documents.
+    broadcast in blocks of about ``block_bytes``. Each further block takes another pass over the documents,
+    of which only the hits are stored; they are joined to the documents once.
 
     Every input row gives one output row, whatever its id. Null and empty texts have no words, in documents
     and in items. Items that share an id count as one, and a null id counts as the empty string.
@@ -55,23 +60,28 @@ def find_contamination(
     items = items.select(item_id.alias("id"), utf8(item_text_column).alias("text")).dropna().distinct()
     blocks = (items.agg(F.sum(F.length("text") + F.octet_length("id"))).first()[0] or 0) // block_bytes + 1
 
-    def searched(frame: DataFrame, block: int) -> DataFrame:
+    def searched(frame: DataFrame, text: str, block: int, earlier: Column) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
         phrases = frame.sparkSession.sparkContext.broadcast(_Phrases.of(chosen.toArrow(), window))
-        inputs = [utf8(text_column), F.col("hit_spans"), F.col("item_ids")]
-        outputs = f"n_words long, n_hit long, hit_spans {SPANS_TYPE}, item_ids array<string>"
+        inputs = [utf8(text), earlier["hit_spans"], earlier["item_ids"]]
+        outputs = f"n_words long, n_hit long, {_HITS_TYPE}"
         return with_computed(frame, lambda *shard: _search(phrases.value, *shard), inputs, outputs, shard_bytes)
 
-    nothing_yet = {"hit_spans": F.array().cast(SPANS_TYPE), "item_ids": F.array().cast("array<string>")}
-    marked = searched(docs.withColumns(nothing_yet), 0)
-    for block in range(1, blocks):
-        marked = searched(materialize(marked), block)
+    texts = docs.select(row_key(id_column, text_column).alias("row_key"), utf8(text_column).alias("text"))
+    no_hits, name = F.lit(None).cast(f"struct<{_HITS_TYPE}>"), unused_name(docs, "_hits")
+    prepared = docs.withColumn(name, no_hits)
+    if blocks > 1:
+        hits = (searched(texts, "text", block, no_hits).where("n_hit > 0").drop("text") for block in range(1, blocks))
+        prepared = _with_hits(docs, stack(map(materialize, hits)), name, id_column, text_column)
+    marked = searched(prepared, text_column, 0, F.col(name)).drop(name)
     return marked.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * one_word_in >= F.col("n_words")))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, text_column: str = "text", **settings) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, text_column: str = "text", id_column: str = "doc_id", **settings
+) -> DataFrame:
     """The rows that ``find_contamination`` does not call contaminated, with all their columns unchanged."""
-    wrapped = docs.select(F.struct("*").alias("document"), column(text_column).alias("text"))
+    wrapped = docs.select(F.struct("*"), column(id_column), column(text_column)).toDF("document", "doc_id", "text")
     return find_contamination(wrapped, items, **settings).where("NOT contaminated").select("document.*")
 
 
@@ -86,6 +96,15 @@ def cut_hits(marked: DataFrame, text_column: str = "text") -> DataFrame:
     return kept.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
+def _with_hits(docs: DataFrame, hits: DataFrame, name: str, id_column: str, text_column: str) -> DataFrame:
+    """Give each document all that the blocks have hit in it. A key has one distinct row per block."""
+    lists = (F.flatten(F.collect_set(part)).alias(part) for part in ("hit_spans", "item_ids"))
+    gathered = hits.groupBy("row_key").agg(F.struct(*lists).alias(name))
+    spans, ids = F.col(name)["hit_spans"], F.col(name)["item_ids"]
+    id_bytes = _LIST_ENTRY_BYTES * F.size(ids).cast("long") + F.octet_length(F.array_join(ids, ""))
+    return with_findings(docs, gathered, id_column, text_column, SPAN_BYTES * F.size(spans).cast("long") + id_bytes)
+
+
 def _words(text: pa.Array) -> Words:
     return Texts.of(text).lowered().words(LETTERS_AND_DIGITS)
 
@@ -141,5 +160,5 @@ def _search(phrases: _Phrases, text: pa.Array, earlier_spans: pa.Array, earlier_
     found = defaultdict(set)
     for document, item_set in set(zip(row.tolist(), phrases.item_set[phrase].tolist())):
         found[document] |= phrases.item_sets[item_set]
-    item_ids = [sorted(found[document].union(earlier)) for document, earlier in enumerate(earlier_items.to_pylist())]
+    item_ids = [sorted(found[document].union(ids or ())) for document, ids in enumerate(earlier_items.to_pylist())]
     return words.counts, spans.covered(len(text)), spans.to_arrow(len(text)), item_ids

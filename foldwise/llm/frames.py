@@ -122,6 +122,15 @@ def broadcast_if_small(stored: DataFrame, further_bytes: Column | int = 0) -> Da
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 
 
+def with_findings(
+    docs: DataFrame, findings: DataFrame, id_column: str, text_column: str, finding_bytes: Column
+) -> DataFrame:
+    """Add the columns of a table with at most one row per ``row_key``; they are null for the other documents."""
+    key = unused_name(docs, "_row_key")
+    stored = broadcast_if_small(materialize(findings), finding_bytes).withColumnRenamed("row_key", key)
+    return docs.withColumn(key, row_key(id_column, text_column)).join(stored, key, "left").drop(key)
+
+
 def keep_rows(docs: DataFrame, verdicts: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The documents whose ``row_key`` is ``kept`` in ``verdicts``; of a repeated row, one."""
     by_key = verdicts.groupBy("row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("repeats"))

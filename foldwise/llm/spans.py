@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from foldwise.llm.texts import Texts, Words, lists, offsets_of, rows_of
 
 SPANS_TYPE = "array<struct<start: bigint, end: bigint>>"
+# The room that a span takes in a row of Spark's.
+SPAN_BYTES = 32
 
 
 @dataclass(frozen=True)

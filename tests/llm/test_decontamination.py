@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from foldwise.llm.decontamination import cut_hits, drop_contaminated, find_contamination
 from foldwise.llm.fm_index import NO_SYMBOL, FMIndex
+from foldwise.runtime import materialize
 from foldwise.sources.outputs import summary_table
 from tests.llm import plain
 
@@ -39,6 +40,21 @@ def test_odd_documents_against_odd_items(spark, odd_docs, block_bytes):
     assert {row.doc_id for row in rows if row.contaminated} == {4, 5, -9, 10}
 
 
+def test_many_blocks_of_items_store_their_hits_and_no_text(spark, odd_docs, monkeypatch, as_if_large):
+    passage = plain.prose(0, 120).split()
+    items = items_of(spark, [(no, " ".join(passage[10 * no : 10 * no + 15])) for no in range(8)])
+    at_once, stored = plain.rows_of(find_contamination(odd_docs, items)), []
+
+    def watched(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr("foldwise.llm.decontamination.materialize", watched)
+    monkeypatch.setattr("foldwise.llm.frames.BROADCAST_BYTES", 0)
+    assert plain.rows_of(find_contamination(odd_docs, items, block_bytes=250)) == at_once
+    assert len(stored) > 1 and all("text" not in frame.columns and frame.count() <= 2 for frame in stored)
+
+
 def test_one_word_in_twenty_contaminates_and_no_phrase_crosses_documents(spark, docs_of):
     docs = docs_of(["a b " + "x " * 38, "a b " + "x " * 39, "x a", "b x", None]).coalesce(1)
     kept = drop_contaminated(docs.selectExpr("*", "true AS contaminated"), items_of(spark, [(1, "A-b")])).collect()
