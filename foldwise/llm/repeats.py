@@ -4,13 +4,18 @@ A window is a fixed number of consecutive tokens, bytes or words. Its anchor is
 a short gram has the least hash, so equal windows have their anchors at the same place. Consecutive windows
 with one anchor form an excerpt, and only excerpts are shuffled: about three times the text, where single
 windows would multiply it by the window's length.
+
+Excerpts travel in compressed parcels, one for each receiving task. Where buckets are very many, a task takes
+several, has Spark sort them apart on its own disk, and searches one after another. So parcels stay large and
+tasks few, while memory holds a single bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +25,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldwise.llm.frames import broadcast_if_small, column, in_chunks, row_key, unused_name, utf8, with_computed
-from foldwise.llm.spans import SPANS_TYPE, Spans
+from foldwise.llm.frames import column, in_chunks, row_key, unused_name, utf8, with_computed, with_findings
+from foldwise.llm.spans import SPAN_BYTES, SPANS_TYPE, Spans
 from foldwise.llm.texts import Texts
 from foldwise.runtime import materialize, ship_package
 
 BUCKET_BYTES = 24 * 2**20
-MAX_BUCKETS = 2**18
 EXCERPT_BYTES_PER_TEXT_BYTE = 3
+# Buckets share tasks once they outnumber these, and twice the cores.
+ENOUGH_TASKS = 256
+MAX_BUCKETS_PER_TASK = 128
 
 _PARCEL_BATCH_BYTES = 16 * 2**20
-_SPAN_BYTES = 32
+_PARCEL_TYPE = "address int, parcel binary"
 
 
 @dataclass(frozen=True)
@@ -95,9 +102,9 @@ def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def bucket_count(texts: DataFrame, text_bytes: int, bucket_bytes: int) -> int:
-    """Enough buckets for every core and for the wanted size. Beyond ``MAX_BUCKETS`` they grow instead."""
+    """Enough buckets for every core and for the wanted size."""
     needed = -(-EXCERPT_BYTES_PER_TEXT_BYTE * text_bytes // bucket_bytes)
-    return min(max(needed, texts.sparkSession.sparkContext.defaultParallelism), MAX_BUCKETS)
+    return max(needed, texts.sparkSession.sparkContext.defaultParallelism)
 
 
 def find_repeats(
@@ -112,37 +119,37 @@ def find_repeats(
     salt, so that a task that is run again deals alike. ``search`` gets a bucket's number, excerpts and marks.
     """
     place = [texts.schema["row_key"], *StructType.fromDDL("start int, end int")]
-    travelling = to_arrow_schema(StructType([*place, *StructType.fromDDL("mark long")]))
+    travelling = to_arrow_schema(StructType([*place, *StructType.fromDDL("mark long, bucket int")]))
     travelling = travelling.append(pa.field("excerpt", pa.large_binary()))
     found_type = StructType([*place, *StructType.fromDDL("name binary")])
     found_schema = to_arrow_schema(found_type)
+    enough = max(ENOUGH_TASKS, 2 * texts.sparkSession.sparkContext.defaultParallelism)
+    tasks = -(-buckets // min(-(-buckets // enough), MAX_BUCKETS_PER_TASK))
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         combined = (
             _combine(chunk["row_key"], deal(Texts.of(chunk["text"]), chunk["salt"].to_numpy()), travelling)
             for chunk in in_chunks(batches)
         )
-        return map(_parcels, _gathered(combined))
+        return (_parcels(rows, tasks) for rows in _gathered(combined))
+
+    def repacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_parcels(rows, buckets) for rows in _gathered(part for _, part in _opened(batches, travelling)))
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, parts = None, []
-        for batch in batches:
-            bucket = batch["bucket"][0].as_py()
-            opened = (pa.py_buffer(zstandard.decompress(parcel)) for parcel in batch["parcel"].to_pylist())
-            parts += [pa.ipc.read_record_batch(buffer, travelling) for buffer in opened]
-        if not parts:
-            return
-        rows = pa.concat_batches(parts)
-        parts.clear()
-        settled, rows = rows.filter(rows["excerpt"].is_null()), rows.filter(rows["excerpt"].is_valid())
-        yield pa.record_batch([*settled.columns[:3], pa.nulls(len(settled), pa.binary())], found_schema)
-        found = search(bucket, rows["excerpt"], rows["mark"].to_numpy())
-        for spans, names in ((found.repeated, [None] * len(found.repeated)), (found.shared, found.names)):
-            base = rows["start"].to_numpy()[spans.row]
-            keys = rows["row_key"].take(spans.row)
-            yield pa.record_batch([keys, base + spans.start, base + spans.end, names], found_schema)
-
-    parcels = texts.mapInArrow(dealt, "bucket int, parcel binary").repartitionById(buckets, "bucket")
+        for bucket, parts in groupby(_opened(batches, travelling), itemgetter(0)):
+            rows = pa.concat_batches([part for _, part in parts])
+            settled, rows = rows.filter(rows["excerpt"].is_null()), rows.filter(rows["excerpt"].is_valid())
+            yield pa.record_batch([*settled.columns[:3], pa.nulls(len(settled), pa.binary())], found_schema)
+            found = search(bucket, rows["excerpt"], rows["mark"].to_numpy())
+            for spans, names in ((found.repeated, [None] * len(found.repeated)), (found.shared, found.names)):
+                base = rows["start"].to_numpy()[spans.row]
+                keys = rows["row_key"].take(spans.row)
+                yield pa.record_batch([keys, base + spans.start, base + spans.end, names], found_schema)
+
+    parcels = texts.mapInArrow(dealt, _PARCEL_TYPE).repartitionById(tasks, "address")
+    if tasks < buckets:
+        parcels = parcels.mapInArrow(repacked, _PARCEL_TYPE).sortWithinPartitions("address")
     found = materialize(parcels.mapInArrow(searched, found_type))
     # A bucket names a window once, so no name has more rows than there are buckets.
     holders = F.count("*").over(Window.partitionBy("name"))
@@ -152,16 +159,14 @@ def find_repeats(
 
 def with_spans(docs: DataFrame, spans: DataFrame, name: str, id_column: str, text_column: str) -> DataFrame:
     """Give each document the list of its merged spans. A list is bounded by its text's length."""
-    key, listed = unused_name(docs, "_row_key"), unused_name(docs, "_spans")
+    listed = unused_name(docs, "_spans")
     span = F.struct(F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"))
     gathered = spans.groupBy("row_key").agg(F.collect_set(span).alias(listed))
     merged = with_computed(
         gathered, lambda own: [Spans.of(own).merged().to_arrow(len(own))], [F.col(listed)], f"{listed} {SPANS_TYPE}"
     )
-    by_document = broadcast_if_small(materialize(merged), _SPAN_BYTES * F.size(listed).cast("long"))
-    keyed = docs.withColumn(key, row_key(id_column, text_column))
-    joined = keyed.join(by_document.withColumnRenamed("row_key", key), key, "left")
-    return joined.withColumn(name, F.coalesce(listed, F.array().cast(SPANS_TYPE))).drop(key, listed)
+    joined = with_findings(docs, merged, id_column, text_column, SPAN_BYTES * F.size(listed).cast("long"))
+    return joined.withColumn(name, F.coalesce(listed, F.array().cast(SPANS_TYPE))).drop(listed)
 
 
 def _combine(keys: pa.Array, excerpts: Excerpts, schema: pa.Schema) -> pa.RecordBatch:
@@ -173,18 +178,18 @@ def _combine(keys: pa.Array, excerpts: Excerpts, schema: pa.Schema) -> pa.Record
     copies = np.bincount(first, minlength=len(first))
     sent, repeated = np.flatnonzero(copies), copies[first] > 1
 
-    routes, route = np.unique(spans.row[repeated] * MAX_BUCKETS + bucket[repeated], return_inverse=True)
+    routes, route = np.unique(spans.row[repeated] * 2**32 + bucket[repeated], return_inverse=True)
     settled = Spans(route, spans.start[repeated], spans.end[repeated]).merged()
-    settled_row, settled_bucket = np.divmod(routes[settled.row], MAX_BUCKETS)
+    settled_row, settled_bucket = np.divmod(routes[settled.row], 2**32)
     columns = [
         keys.take(np.append(spans.row[sent], settled_row)),
         np.append(spans.start[sent], settled.start),
         np.append(spans.end[sent], settled.end),
         np.append(excerpts.mark[sent], np.zeros(len(settled), np.int64)),
-        [excerpt for _, excerpt in first_seen] + [None] * len(settled),
         np.append(bucket[sent], settled_bucket),
+        [excerpt for _, excerpt in first_seen] + [None] * len(settled),
     ]
-    return pa.record_batch(columns, schema.append(pa.field("bucket", pa.int32())))
+    return pa.record_batch(columns, schema)
 
 
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,10 +204,18 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(waiting)
 
 
-def _parcels(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per bucket. Zstandard leaves about half as much of prose as the shuffle's default codec does."""
-    rows = rows.sort_by("bucket")
-    buckets, starts = np.unique(rows["bucket"].to_numpy(), return_index=True)
-    rows, compressor = rows.drop_columns("bucket"), zstandard.ZstdCompressor(level=1)
+def _parcels(rows: pa.RecordBatch, n_addresses: int) -> pa.RecordBatch:
+    """One row per address. Zstandard leaves about half as much of prose as the shuffle's default codec does."""
+    address = rows["bucket"].to_numpy() % n_addresses
+    order = np.argsort(address, kind="stable")
+    addresses, starts = np.unique(address[order], return_index=True)
+    rows, compressor = rows.take(order), zstandard.ZstdCompressor(level=1)
     parcels = [compressor.compress(rows[start:stop].serialize()) for start, stop in pairwise([*starts, len(rows)])]
-    return pa.record_batch({"bucket": buckets, "parcel": pa.array(parcels, pa.binary())})
+    return pa.record_batch({"address": addresses, "parcel": pa.array(parcels, pa.binary())})
+
+
+def _opened(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each parcel's address and rows."""
+    for batch in batches:
+        for address, parcel in zip(batch["address"].to_pylist(), batch["parcel"]):
+            yield address, pa.ipc.read_record_batch(pa.py_buffer(zstandard.decompress(parcel.as_py())), schema)

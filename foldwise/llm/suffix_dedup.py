@@ -6,11 +6,15 @@ their leading bytes. A bucket sorts them by multikey quicksort, and likewise the
 backwards. Two windows are equal exactly if they agree in both orders for as far as they reach. Windows
 that run on into a splitter may have copies beyond it, and are compared across the boundary by a 128-bit
 BLAKE2 digest. So a boundary can fall anywhere, also inside a group of copies that is too large for a task.
+
+Splitters are broadcast, so their number is bounded. Where that leaves a range larger than a bucket, it is
+divided by a hash of the anchor, which parts no equal windows.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -30,6 +34,8 @@ from foldwise.llm.string_sort import common_prefixes, sort_with_prefixes
 from foldwise.llm.texts import GOLDEN, Texts, scramble
 from foldwise.operators.ordering import running_totals
 
+MAX_RANGES = 2**18
+
 _ANCHOR_BYTES = 24
 _SAMPLES_PER_BUCKET = 100
 
@@ -54,15 +60,16 @@ def remove_repeated_bytes(
         raise ValueError("min_bytes must be positive.")
     texts = repeats.keyed_texts(docs, id_column, text_column).where(F.length("text") >= min_bytes)
     n_texts, text_bytes = texts.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
-    suffixes = _Suffixes(min_bytes, anchor_bytes=min(_ANCHOR_BYTES, (min_bytes + 1) // 2))
     buckets = repeats.bucket_count(texts, text_bytes, bucket_bytes)
-    splitters = _choose_splitters(texts, suffixes, buckets, n_texts, text_bytes) if n_texts else []
+    per_range = -(-buckets // MAX_RANGES)
+    suffixes = _Suffixes(min_bytes, anchor_bytes=min(_ANCHOR_BYTES, (min_bytes + 1) // 2), buckets_per_range=per_range)
+    splitters = _choose_splitters(texts, suffixes, -(-buckets // per_range), n_texts, text_bytes) if n_texts else []
     shipped = docs.sparkSession.sparkContext.broadcast(splitters)
     spans = repeats.find_repeats(
         texts,
-        len(splitters) + 1,
+        (len(splitters) + 1) * per_range,
         lambda chunk, salts: suffixes.deal(chunk, salts, shipped.value),
-        lambda bucket, *content: suffixes.search(*content, shipped.value[max(bucket - 1, 0) : bucket + 1]),
+        lambda bucket, *content: suffixes.search(*content, suffixes.boundaries(bucket, shipped.value)),
     )
     marked = repeats.with_spans(docs, spans, "removed_spans", id_column, text_column)
     return with_computed(marked, _cut, [utf8(text_column), F.col("removed_spans")], "kept_bytes binary")
@@ -76,6 +83,7 @@ def _cut(text: pa.Array, spans: pa.Array) -> list[pa.Array]:
 class _Suffixes:
     window: int
     anchor_bytes: int
+    buckets_per_range: int
 
     def runs(self, texts: Texts) -> Runs:
         grams = max(len(texts.data) - self.anchor_bytes + 1, 0)
@@ -86,19 +94,24 @@ class _Suffixes:
         return repeats.anchored_runs(hashes, texts.offsets, self.window, self.anchor_bytes)
 
     def deal(self, texts: Texts, salts: np.ndarray, splitters: Sequence[bytes]) -> Excerpts:
-        """Send each suffix to its range. One that equals splitters is dealt over the buckets around them."""
+        """Send each suffix to its range. One that equals splitters is dealt over the ranges around them."""
         runs = self.runs(texts)
 
         def bucket_of(anchor: int, end: int, salt: int) -> int:
             suffix = texts.data[anchor:end]
             lowest = bisect_left(splitters, suffix)
-            return lowest + salt % (bisect_right(splitters, suffix, lowest) - lowest + 1)
+            range_no = lowest + salt % (bisect_right(splitters, suffix, lowest) - lowest + 1)
+            return range_no * self.buckets_per_range + zlib.crc32(suffix[: self.anchor_bytes]) % self.buckets_per_range
 
         bucket = np.fromiter(map(bucket_of, runs.anchor.tolist(), runs.end.tolist(), salts[runs.row].tolist()), int)
         base = texts.offsets[runs.row]
         spans = Spans(runs.row, runs.start - base, runs.end - base)
         return Excerpts(spans, texts.data, runs.start, runs.end, bucket, mark=runs.anchor - runs.start)
 
+    def boundaries(self, bucket: int, splitters: Sequence[bytes]) -> Sequence[bytes]:
+        range_no = bucket // self.buckets_per_range
+        return splitters[max(range_no - 1, 0) : range_no + 1]
+
     def search(self, excerpts: pa.Array, before: np.ndarray, boundaries: Sequence[bytes]) -> Findings:
         """Sort one bucket. ``before`` is the number of bytes that each excerpt has before its suffix."""
         texts, width = Texts.of(excerpts), -(-self.window // 8) * 8

@@ -82,6 +82,29 @@ def test_a_passage_that_most_documents_share_is_spread_over_the_buckets(
     assert max(loads) < 0.3 * sum(loads)
 
 
+@pytest.mark.parametrize(
+    ("assert_removed", "size", "options"),
+    [(assert_bytes_removed, 24, {}), (assert_words_removed, 12, {"common_from": 150})],
+)
+def test_buckets_that_share_tasks_and_ranges_find_the_same_repeats(docs_of, monkeypatch, assert_removed, size, options):
+    chance = random.Random(size)
+    texts = [" ".join(chance.choices("ab", k=chance.randint(0, 90))) for _ in range(60)]
+    texts += [f"{no} {plain.prose(0, 20)} {no}" for no in range(30)] + [None]
+    materialize, tasks = repeats.materialize, []
+
+    def watched(frame):
+        stored = materialize(frame)
+        tasks.append(stored.rdd.getNumPartitions())
+        return stored
+
+    monkeypatch.setattr(repeats, "materialize", watched)
+    monkeypatch.setattr(repeats, "ENOUGH_TASKS", 1)
+    monkeypatch.setattr("foldwise.llm.suffix_dedup.MAX_RANGES", 40)
+    docs = docs_of(texts)
+    assert_removed(docs, size, bucket_bytes=100, **options)
+    assert tasks[0] <= 2 * docs.sparkSession.sparkContext.defaultParallelism
+
+
 def test_a_repeat_one_byte_too_short_stays(docs_of):
     whole, short = (plain.prose(seed, 200).encode().hex()[:size] for seed, size in ((1, 400), (2, 399)))
     found = remove_repeated_bytes(docs_of([f"x{whole}x", f"yy{whole}", f"x{short}x", f"y{short}y"])).collect()
