@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -43,7 +45,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a local session without that setting gets a temporary folder of its own.
+    Only a local session without that setting gets a temporary folder of its own, which lasts until Python exits.
     """
     context = spark.sparkContext
     with _setup_lock:
@@ -51,12 +53,18 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-            folder = tempfile.mkdtemp(prefix="foldwise-")
+            folder = _temporary_folder()
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _temporary_folder() -> str:
+    made = tempfile.mkdtemp(prefix="foldwise-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/foldwise/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -2,6 +2,8 @@
 
 import re
 from dataclasses import replace
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pandas as pd
@@ -115,6 +117,20 @@ def test_a_cluster_never_gets_a_local_temporary_folder():
     assert runtime.shared_folder(configured) == "hdfs:///shared"
 
 
+def test_only_a_folder_that_the_session_made_is_removed_at_exit(monkeypatch, tmp_path):
+    at_exit = []
+    monkeypatch.setattr(runtime.atexit, "register", lambda *call, **options: at_exit.append(partial(*call, **options)))
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    made, named = (
+        Path(runtime.shared_folder(SimpleNamespace(sparkContext=context, conf=conf)))
+        for conf in ({}, {"spark.checkpoint.dir": str(tmp_path)})
+    )
+    (made / "checkpoint").touch()
+    (clean_up,) = at_exit
+    clean_up()
+    assert named.exists() and not made.exists()
+
+
 def test_a_summary_that_is_too_large_is_an_error(spark):
     with pytest.raises(ValueError, match="at most 3 models"):
         runtime.collect_small(spark.range(4), "models", 3)
