@@ -2,7 +2,7 @@
 
 Space is cut into regions with about equally many points. Each query row first meets the points of its
 own region, which bounds the distance of its k-th neighbour, and then only those other regions that lie
-within that bound. Equal points are merged beforehand, a crowded region is split into shards, and a
+within that bound. Equal rows are merged beforehand, a crowded region is split into shards, and a
 region with many queries is copied, so every group that reaches a task is bounded on both sides.
 """
 
@@ -39,23 +39,20 @@ _QUERY_BATCH = 8_192
 
 
 def neighbour_means(
-    queries: DataFrame,
-    points: DataFrame,
-    key: Sequence[str],
-    scales: Mapping[str, float],
-    values: Sequence[str],
-    sizes: Sequence[int],
+    queries: DataFrame, points: DataFrame, scales: Mapping[str, float], values: Sequence[str], sizes: Sequence[int]
 ) -> DataFrame:
-    """Per query row and ``k`` in ``sizes``, the mean of ``values`` over its ``n_neighbours``.
+    """Per distinct place of a query and ``k`` in ``sizes``, the mean of ``values`` over its ``n_neighbours``.
 
-    Distance is Euclidean over the columns of ``scales``, each divided by its scale. The neighbours are
+    Equal queries are searched once, and find their result by ``lookup`` on the columns of ``scales``.
+    Distance is Euclidean over those columns, each divided by its scale. The neighbours are
     the k nearest points and all that tie with the k-th, so ids and row order play no part.
     """
     totals = (F.sum(F.col(value).cast("double")).alias(value) for value in values)
     merged = points.groupBy(_place(scales)).agg(F.count("*").alias("_copies"), *totals)
-    found = _candidates(queries.select(*key, _place(scales)), merged, _Search(max(sizes), 1.0))
+    places = materialize(queries.select(*scales).distinct().withColumn("_place_no", F.monotonically_increasing_id()))
+    found = _candidates(places.select("_place_no", _place(scales)), merged, _Search(max(sizes), 1.0))
 
-    nearest_first = so_far(key, ["distance"])
+    nearest_first = so_far(["_place_no"], ["distance"])
     whole = nearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     reach = {f"_reach_{k}": F.max(F.when(F.col("_nearer") < k, F.col("distance"))).over(whole) for k in sizes}
     ranked = found.withColumn("_nearer", F.sum("_copies").over(nearest_first) - F.col("_copies")).withColumns(reach)
@@ -66,7 +63,7 @@ def neighbour_means(
         return f"struct({k} AS k, sum(_copies) {inside} AS n_neighbours, {', '.join(means)})"
 
     summaries = F.expr(f"array({', '.join(map(summary, sizes))}) AS _summaries")
-    return ranked.groupBy(*key).agg(summaries).select(*key, F.inline("_summaries"))
+    return ranked.groupBy("_place_no").agg(summaries).join(places, "_place_no").select(*scales, F.inline("_summaries"))
 
 
 def nearest_rows(

@@ -19,6 +19,7 @@ from foldwise.learning.data import TrainingData
 from foldwise.learning.rows import ALL_ROWS, Folds
 from foldwise.learning.scoring import score
 from foldwise.learning.tuning import Search, tune
+from foldwise.operators.joins import lookup
 from foldwise.operators.moments import column_stats
 from foldwise.operators.neighbours import nearest_rows, neighbour_means
 from foldwise.operators.resampling import with_folds
@@ -128,9 +129,9 @@ def _neighbour_space(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 def fit_knn(spark: SparkSession, data_dir: str, sizes: Sequence[int] = (20, 30, 40, 50)) -> DataFrame:
     """Score test rows by the exact vote of their k nearest training rows, for several k at once."""
     test, train, scales = _neighbour_space(spark, data_dir)
-    votes = neighbour_means(test, train, [KEY], scales, [LABEL], sizes).withColumnRenamed(LABEL, "probability")
-    asked = unlabelled(spark, data_dir).select(KEY, F.explode(F.lit(list(sizes))).alias("k"))
-    return asked.join(votes, [KEY, "k"], "left").fillna(0, ["n_neighbours"])
+    votes = neighbour_means(test, train, scales, [LABEL], sizes).withColumnRenamed(LABEL, "probability")
+    asked = unlabelled(spark, data_dir).select(KEY, *scales, F.explode(F.lit(list(sizes))).alias("k"))
+    return lookup(asked, votes, [*scales, "k"], [KEY]).drop(*scales).fillna(0, ["n_neighbours"])
 
 
 def approx_neighbours(spark: SparkSession, data_dir: str, k: int = 5, reach: float = 0.5) -> DataFrame:

@@ -15,8 +15,10 @@ from foldwise.functions.sql_text import quoted, weighted_sum
 from foldwise.functions.values import clip
 from foldwise.learners.trees.forests import BaggedTrees
 from foldwise.learning.base import Learner, Model
+from foldwise.learning.bins import DEFAULT_BINS
 from foldwise.learning.data import TrainingData
 from foldwise.learning.scoring import score
+from foldwise.operators.joins import lookup
 from foldwise.operators.moments import ColumnStats, column_stats, independent_columns, moments, solve
 from foldwise.operators.neighbours import neighbour_means
 from foldwise.operators.quantiles import medians
@@ -90,6 +92,7 @@ def fit_bagged_fill(
     targets: Sequence[str],
     learner: Learner = BaggedTrees(depth=8, min_leaf=10),
     seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_BINS,
 ) -> BaggedFill:
     """Fit one model per target on the rows where it is observed. A target without values keeps its gaps."""
     median_of = fit_median_fill(frame, columns).values
@@ -97,7 +100,7 @@ def fit_bagged_fill(
 
     def fit(target: str) -> Model:
         others = [column for column in columns if column != target]
-        with TrainingData(frame, key, target, others, seed=seed) as data:
+        with TrainingData(frame, key, target, others, seed=seed, max_bins=max_bins) as data:
             return replace(learner, fills=tuple(median_of.get(column, 0.0) for column in others)).fit(data)
 
     stats, *models = concurrently(
@@ -128,9 +131,8 @@ class NeighbourFill:
         def search(missing: list[str]) -> DataFrame:
             scales = {column: scale for column, scale in self.scales.items() if column not in missing}
             rows = incomplete.where(F.col("_gaps") == F.lit(missing))
-            means = neighbour_means(rows, self.donors, ["_id"], scales, missing, [self.k])
-            means = means.select("_id", "n_neighbours", F.struct(*missing).alias("_means"))
-            return rows.join(means, "_id", "left").withColumns({c: F.col("_means")[c] for c in missing})
+            means = neighbour_means(rows, self.donors, scales, missing, [self.k]).drop("k")
+            return lookup(rows.drop(*missing), means, list(scales), ["_id"])
 
         filled = concurrently(frame.sparkSession, (partial(search, missing) for missing, in patterns))
         everything = stack([marked.where("size(_gaps) = 0").withColumn("n_neighbours", F.expr("0L")), *filled])

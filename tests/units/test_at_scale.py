@@ -41,6 +41,7 @@ def test_results_are_the_same_in_slices_and_with_salted_joins(spark, odd_tables,
         assert_same_rows(find_jobs()[name](spark, odd_tables.folder).toArrow(), odd_tables.query(statement(name)))
 
     names = ["natural_full_join", "ordinal_encode", "value_counts", "box_stats", "roc_curve", "two_class_summary"]
+    names += ["fit_knn", "impute_knn"]
     concurrently(spark, [partial(check, name) for name in names])
 
 
@@ -123,7 +124,9 @@ def test_neighbours_are_exact_across_regions_shards_and_copies(spark, monkeypatc
     points, queries, scales = cloud(6_000), cloud(300), {"a": 1.0, "b": 2.0, "c": 0.5}
     queries.loc[299, "c"] = 1e6
     frames = spark.createDataFrame(queries), spark.createDataFrame(points)
-    found = neighbours.neighbour_means(*frames, ["id"], scales, ["value"], [1, 12]).toPandas().sort_values("id")
+    by_place = neighbours.neighbour_means(*frames, scales, ["value"], [1, 12]).toPandas()
+    assert len(by_place) == 2 * len(queries.drop_duplicates(list(scales)))
+    found = by_place.merge(queries.drop(columns="value")).sort_values("id")
     gaps = queries[list(scales)].to_numpy()[:, None] - points[list(scales)].to_numpy()
     distances = np.linalg.norm(gaps / list(scales.values()), axis=-1)
     for k, rows in found.groupby("k"):
