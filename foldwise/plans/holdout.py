@@ -222,6 +222,7 @@ def custom_learner(
     metric: str = "accuracy",
     positive_weight: float = 3.0,
     seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_BINS,
 ) -> DataFrame:
     """Let the caller's learner tune itself, once with equal row weights and once favouring survivors."""
     rows = _passengers(spark, data_dir, seed)
@@ -231,7 +232,7 @@ def custom_learner(
     fitted = fitted.withColumn("weight", F.when(F.col(LABEL) == 1, positive_weight).otherwise(1.0))
 
     def fit(weight: str | None) -> Model:
-        with TrainingData(fitted, KEY, LABEL, BASIC_FEATURES, folds.columns, weight, seed) as data:
+        with TrainingData(fitted, KEY, LABEL, BASIC_FEATURES, folds.columns, weight, seed, max_bins) as data:
             return member.fit(data)
 
     plain, weighted = concurrently(spark, [partial(fit, None), partial(fit, "weight")])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.randomness import DEFAULT_SEED
 from foldwise.functions.text import blank_to_null
+from foldwise.learning.bins import DEFAULT_BINS
 from foldwise.plans import passengers
 from foldwise.plans.passengers import BASIC_FEATURES, KEY, MEASURES, NUMBERS, POOLED_KEY, gap_count, labelled, pooled
 from foldwise.preprocessing.imputation import fit_bagged_fill, fit_median_fill, fit_neighbour_fill, fit_regression_fill
@@ -64,9 +65,11 @@ def impute_knn(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return fit_neighbour_fill(train, NUMBERS, k).with_counts(train).select(KEY, *MEASURES, "n_neighbours")
 
 
-def impute_bagged(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def impute_bagged(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, max_bins: int = DEFAULT_BINS
+) -> DataFrame:
     """Fill age and fare with bagged regression trees that are fitted on the training table."""
-    fill = fit_bagged_fill(labelled(spark, data_dir), KEY, BASIC_FEATURES, MEASURES, seed=seed)
+    fill = fit_bagged_fill(labelled(spark, data_dir), KEY, BASIC_FEATURES, MEASURES, seed=seed, max_bins=max_bins)
     both = pooled(spark, data_dir).select(*POOLED_KEY, *BASIC_FEATURES, gap_count(MEASURES).alias("gaps_before"))
     unfitted = both.withColumns({f"{column}_fit": F.lit(None).cast("double") for column in MEASURES})
     completed = _with_filled(fill.with_predictions(spread(unfitted, KEY)), MEASURES)

@@ -1,4 +1,4 @@
-"""Finding out which passenger features are worth keeping."""
+"""Finding out which passenger features are worth keeping. Trees cut each feature into at most ``max_bins``."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.randomness import DEFAULT_SEED
 from foldwise.functions.values import indicator
 from foldwise.learners.trees.forests import DepthTree, RandomForest
+from foldwise.learning.bins import DEFAULT_BINS
 from foldwise.learning.data import TrainingData
 from foldwise.learning.rows import ALL_ROWS, Folds
 from foldwise.learning.tuning import SelfTuning
@@ -30,13 +31,20 @@ OUTER_FOLDS = Folds(("outer_fold",), 5)
 INNER_FOLDS = Folds(("inner_fold",), 3)
 
 
-def _folded_data(train: DataFrame, features: Sequence[str], seed: int, *folds: Folds) -> TrainingData:
+def _folded_data(train: DataFrame, features: Sequence[str], seed: int, max_bins: int, *folds: Folds) -> TrainingData:
     sizes = {column: count for level in folds for column, count in level.sizes.items()}
-    return TrainingData(with_nested_folds(train, KEY, LABEL, sizes, seed), KEY, LABEL, features, list(sizes), seed=seed)
+    folded = with_nested_folds(train, KEY, LABEL, sizes, seed)
+    return TrainingData(folded, KEY, LABEL, features, list(sizes), seed=seed, max_bins=max_bins)
 
 
-def _eliminated(data_dir: str, out: OutputFolder, sizes: Sequence[int], forest: RandomForest, seed: int) -> Elimination:
-    with _folded_data(prepared_tables(data_dir, out, seed)[0], FEATURES, seed, OUTER_FOLDS) as data:
+def _prepared_data(data_dir: str, out: OutputFolder, seed: int, max_bins: int, *folds: Folds) -> TrainingData:
+    return _folded_data(prepared_tables(data_dir, out, seed)[0], FEATURES, seed, max_bins, *folds)
+
+
+def _eliminated(
+    data_dir: str, out: OutputFolder, sizes: Sequence[int], forest: RandomForest, seed: int, max_bins: int
+) -> Elimination:
+    with _prepared_data(data_dir, out, seed, max_bins, OUTER_FOLDS) as data:
         return eliminate(data, forest, OUTER_FOLDS, sizes)
 
 
@@ -47,10 +55,11 @@ def recursive_elimination(
     sizes: Sequence[int] = range(1, 10),
     forest: RandomForest = RandomForest(),
     seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_BINS,
 ) -> DataFrame:
     """Score forests on ever fewer of the best prepared features, and keep one on the best number."""
     out = OutputFolder.for_job(spark, "recursive_elimination", out_dir)
-    found = _eliminated(data_dir, out, sizes, forest, seed)
+    found = _eliminated(data_dir, out, sizes, forest, seed, max_bins)
     out.save("final_model", found.models[found.best_size])
     out.write_report(
         "fold_scores",
@@ -74,12 +83,14 @@ def elimination_importance(
     sizes: Sequence[int] = range(1, 10),
     forest: RandomForest = RandomForest(),
     seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_BINS,
 ) -> DataFrame:
     """List the importance of the features that recursive elimination keeps in each fold and at each size.
 
     Fold 0 is the final forest. ``feature_total`` sums a feature's importance over all other rows.
     """
-    found = _eliminated(data_dir, OutputFolder.for_job(spark, "elimination_importance", out_dir), sizes, forest, seed)
+    out = OutputFolder.for_job(spark, "elimination_importance", out_dir)
+    found = _eliminated(data_dir, out, sizes, forest, seed, max_bins)
     rows, totals = [], Counter()
     for part, importance in found.importances.items():
         for size in found.scores:
@@ -94,14 +105,19 @@ def elimination_importance(
 
 
 def select_by_filter(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, grid_size: int = 3, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    grid_size: int = 3,
+    seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_BINS,
 ) -> DataFrame:
     """Keep the features that differ between the classes, and cross-validate a tuned tree on them."""
     derived = {"name_length": F.length("name"), "no_ticket": 1 - indicator(F.col("ticket") != "")}
     train = labelled(spark, data_dir).withColumns(derived)
     features = [*BASIC_FEATURES, *derived]
     tree = SelfTuning(learner=DepthTree(), folds=INNER_FOLDS, metric="accuracy", grid_size=grid_size)
-    with _folded_data(train, features, seed, OUTER_FOLDS, INNER_FOLDS) as data:
+    with _folded_data(train, features, seed, max_bins, OUTER_FOLDS, INNER_FOLDS) as data:
         found = filter_features(data, tree, OUTER_FOLDS)
     OutputFolder.for_job(spark, "select_by_filter", out_dir).save("final_model", found.model)
     return summary_table(
@@ -128,13 +144,14 @@ def select_annealing(
     steps: int = 300,
     max_depth: int = 5,
     seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_BINS,
 ) -> DataFrame:
     """Trace an annealing search over the prepared features in each outer fold, and report the final subset.
 
     A subset is judged by a tree whose depth is tuned up to ``max_depth``.
     """
     out = OutputFolder.for_job(spark, "select_annealing", out_dir)
-    with _folded_data(prepared_tables(data_dir, out, seed)[0], FEATURES, seed, OUTER_FOLDS, INNER_FOLDS) as data:
+    with _prepared_data(data_dir, out, seed, max_bins, OUTER_FOLDS, INNER_FOLDS) as data:
         judge = SubsetJudge(data, INNER_FOLDS, max_depth)
         searches = anneal(judge, OUTER_FOLDS, steps)
     _report_choice(searches, judge, out)
@@ -157,6 +174,7 @@ def select_genetic(
     population: int = 50,
     max_depth: int = 5,
     seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_BINS,
 ) -> DataFrame:
     """Evolve subsets of the prepared features under two outer folds and, as fold 0, on all rows.
 
@@ -165,7 +183,7 @@ def select_genetic(
     """
     out = OutputFolder.for_job(spark, "select_genetic", out_dir)
     outer = Folds(("outer_fold",), 2)
-    with _folded_data(prepared_tables(data_dir, out, seed)[0], FEATURES, seed, outer, INNER_FOLDS) as data:
+    with _prepared_data(data_dir, out, seed, max_bins, outer, INNER_FOLDS) as data:
         judge = SubsetJudge(data, INNER_FOLDS, max_depth)
         searches = evolve(judge, outer, generations, population)
     _report_choice(searches, judge, out)
@@ -191,12 +209,13 @@ def select_shadow_features(
     test: ShadowTest = ShadowTest(),
     forest: RandomForest = RandomForest(trees=50),
     seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_BINS,
 ) -> DataFrame:
     """Confirm or reject each feature against shuffled copies, with the id's last digit as a control."""
     train = labelled(spark, data_dir).withColumn("id_digit", F.abs(F.col(KEY) % 10))
     filled = fit_median_fill(train, MEASURES).transform(train)
     features = [*BASIC_FEATURES, "id_digit"]
-    with TrainingData(filled, KEY, LABEL, features, seed=seed) as data:
+    with TrainingData(filled, KEY, LABEL, features, seed=seed, max_bins=max_bins) as data:
         (verdicts,) = judge_against_shadows(data, [(test, features, ALL_ROWS)])
         model = replace(forest, features=not_rejected(verdicts)).fit(data)
     OutputFolder.for_job(spark, "select_shadow_features", out_dir).save("final_model", model)

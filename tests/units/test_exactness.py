@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from foldwise.cli import find_jobs
 from foldwise.ensembles.weights import search_auc_weights
 from foldwise.learners.trees.forests import DepthTree
 from foldwise.learning import tallies
@@ -37,6 +38,14 @@ def test_a_flag_on_ten_of_200_000_rows_is_split_on(spark, as_if_large, partition
         assert [list(edges) for edges in data.bins.edges] == [list(range(25_000, 200_000, 25_000)), [1]]
 
 
+@pytest.mark.parametrize(
+    "name", ["cross_validate", "custom_learner", "impute_bagged", "select_by_filter", "select_shadow_features"]
+)
+def test_a_job_passes_its_number_of_bins_on_to_the_trees(spark, odd_tables, name):
+    with pytest.raises(ValueError, match="number of bins"):
+        find_jobs()[name](spark, odd_tables.folder, max_bins=1)
+
+
 @pytest.mark.parametrize("scores_per_slice", [10**6, 9_000])
 def test_auc_is_exact_on_a_rare_outcome(rare, monkeypatch, scores_per_slice):
     monkeypatch.setattr(tallies, "SCORES_PER_SLICE", scores_per_slice)
