@@ -48,7 +48,8 @@ def test_any_text_survives_a_round_trip(vocabulary, texts):
 
 @pytest.mark.parametrize("long_from", [0, 5, 2**11])
 def test_long_runs_without_a_break_are_sampled_like_short_words(vocabulary, monkeypatch, long_from):
-    texts = pa.array([f"x {'=' * 3_000} end", " " * 2_500, "на" * 1_000, "a" * 2_049, "𠮷é", plain.prose(0, 80), "", None])
+    runs = [f"x {'=' * 3_000} end", " " * 2_500, "на" * 1_000, "a" * 2_049]
+    texts = pa.array([*runs, "𠮷é", plain.prose(0, 80), "", None])
 
     def drawn(longest: int) -> pa.Array:
         monkeypatch.setattr("foldwise.llm.pieces._LONG_STRETCH", longest)
