@@ -1,19 +1,48 @@
 """A second-order factorization machine (Rendle, 2010) for features that are present or absent.
 
-Rows are bit vectors packed into bytes, and are unpacked a few hundred at a time.
+Rows list the features that they have, so the work grows with those and not with the width of the table.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
+from foldwise.llm.texts import offsets_of, ranges
+
 _ROWS_AT_ONCE = 256
 # The decay rates of the Adam optimiser's two running means.
 _MOMENTUM, _ENERGY = 0.9, 0.999
-# Pairs far outnumber features, so a factor's spread is a small base and a small share of the weight's.
-_FACTOR_SPREAD, _FACTOR_SHARE = 0.2, 0.05
+
+
+@dataclass(frozen=True, eq=False)
+class SparseRows:
+    """Row ``i`` has the distinct features ``features[offsets[i]:offsets[i + 1]]``."""
+
+    offsets: np.ndarray
+    features: np.ndarray
+
+    def take(self, rows: np.ndarray) -> SparseRows:
+        sizes = self.offsets[rows + 1] - self.offsets[rows]
+        return SparseRows(offsets_of(sizes), self.features[ranges(self.offsets[rows], sizes)])
+
+    def counts(self, rows: np.ndarray, width: int) -> np.ndarray:
+        """How many of the given rows have each feature."""
+        counts = np.zeros(width, np.int64)
+        for part in np.array_split(rows, len(rows) // _ROWS_AT_ONCE + 1):
+            np.add.at(counts, self.take(part).features, 1)
+        return counts
+
+    def sum_by_row(self, of_features: np.ndarray) -> np.ndarray:
+        filled = np.diff(self.offsets) > 0
+        sums = np.zeros(len(filled))
+        sums[filled] = np.add.reduceat(of_features.take(self.features), self.offsets[:-1][filled], dtype=float)
+        return sums
+
+    def sum_by_feature(self, of_rows: np.ndarray, width: int) -> np.ndarray:
+        return np.bincount(self.features, np.repeat(of_rows, np.diff(self.offsets)), width)
 
 
 @dataclass(frozen=True, eq=False)
@@ -24,34 +53,35 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, packed_rows: np.ndarray) -> np.ndarray:
-        parts = np.array_split(packed_rows, len(packed_rows) // _ROWS_AT_ONCE + 1)
-        return np.concatenate([self._forward(self._unpacked(part))[0] for part in parts])
+    def probabilities(self, rows: SparseRows) -> np.ndarray:
+        return self._forward(rows)[0]
 
-    def gradients(self, packed_rows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    def gradients(self, rows: SparseRows, labels: np.ndarray) -> list[np.ndarray]:
         """Of the rows' mean logistic loss, for the bias, the weights and the factors."""
-        present = self._unpacked(packed_rows)
-        chances, factor_sums = self._forward(present)
+        chances, factor_sums = self._forward(rows)
         errors = (chances - labels) / len(labels)
-        by_feature = errors @ present
-        by_factor = present.T @ (errors[:, None] * factor_sums) - by_feature[:, None] * self.factors
-        return [errors.sum(keepdims=True), by_feature, by_factor]
+        by_feature = rows.sum_by_feature(errors, len(self.weights))
+        by_factor = -by_feature * self.factors.T
+        for slopes, sums in zip(by_factor, factor_sums):
+            slopes += rows.sum_by_feature(errors * sums, len(self.weights))
+        return [errors.sum(keepdims=True), by_feature, by_factor.T]
 
-    def _unpacked(self, packed_rows: np.ndarray) -> np.ndarray:
-        return np.unpackbits(packed_rows, axis=1, count=len(self.weights)).astype(self.weights.dtype)
+    @cached_property
+    def _alone(self) -> np.ndarray:
+        return self.weights - np.einsum("fk,fk->f", self.factors, self.factors) / 2
 
-    def _forward(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
         """The sum over all pairs is half of the squared sum less the sum of squares."""
-        factor_sums = present @ self.factors
-        alone = present @ (self.weights - (self.factors**2).sum(axis=1) / 2)
-        log_odds = self.bias + alone + (factor_sums**2).sum(axis=1) / 2
+        factor_sums = [rows.sum_by_row(factor) for factor in self.factors.T]
+        log_odds = self.bias + rows.sum_by_row(self._alone) + sum(sums**2 for sums in factor_sums) / 2
         return (1 + np.tanh(log_odds / 2)) / 2, factor_sums
 
 
 def fit_factorization_machine(
-    packed_rows: np.ndarray,
+    rows: SparseRows,
     labels: np.ndarray,
     spreads: np.ndarray,
+    factor_spreads: np.ndarray,
     rank: int,
     epochs: int = 10,
     min_steps: int = 500,
@@ -60,26 +90,47 @@ def fit_factorization_machine(
 ) -> FactorizationMachine:
     """The most probable machine under normal priors, by mini-batch Adam.
 
-    ``spreads`` holds the prior standard deviation of each feature's weight; that of its factors follows.
-    Parameters are optimised in units of those, so every feature needs about as many steps.
+    ``spreads`` and ``factor_spreads`` hold the prior standard deviation of each feature's weight and factors.
+    Parameters are optimised in units of those. A step moves only the features of its rows, each row bearing
+    its share of their priors. A feature that no row has stays at 0, the mean of its prior.
     """
-    chance, labels = np.random.default_rng(seed), labels.astype(np.float32)
-    factor_spreads = _FACTOR_SPREAD + _FACTOR_SHARE * spreads[:, None]
-    units = [unit.astype(np.float32) for unit in (np.ones(1), spreads, factor_spreads)]
+    chance, width = np.random.default_rng(seed), len(spreads)
+    counts = rows.counts(np.arange(len(labels)), width)
     # Five imagined rows, a tenth of them positive, keep the bias finite and low where there are no examples.
     prior_odds = (labels.sum() + 0.5) / (len(labels) - labels.sum() + 4.5)
-    start = [np.log([prior_odds]), np.zeros(len(spreads)), chance.normal(0, 0.05, (len(spreads), rank))]
-    values = [value.astype(np.float32) for value in start]
-    momenta, energies = ([np.zeros_like(value) for value in values] for _ in range(2))
-
-    steps = max(min_steps, epochs * len(labels) // _ROWS_AT_ONCE) if len(spreads) else 0
+    bias = np.array([[np.log(prior_odds)], [0.0], [0.0]])
+    # For each feature: the values, momenta and energies of its weight and factors.
+    table = np.zeros((width, 3, 1 + rank), np.float32)
+    table[counts > 0, 0, 1:] = chance.normal(0, 0.05, (np.count_nonzero(counts), rank))
+    units = np.array([spreads, *[factor_spreads] * rank], np.float32)
+    visits, places = np.zeros(width, np.float32), np.zeros(width, np.intp)
+
+    steps = max(min_steps, epochs * len(labels) // _ROWS_AT_ONCE) if 0 < labels.sum() < len(labels) else 0
     for step in range(1, steps + 1):
-        batch = chance.integers(len(labels), size=_ROWS_AT_ONCE)
-        gradients = FactorizationMachine(*map(np.multiply, values, units)).gradients(packed_rows[batch], labels[batch])
-        rate = step_size * (1 - step / steps) * (1 - _ENERGY**step) ** 0.5 / (1 - _MOMENTUM**step)
-        for at, value in enumerate(values):
-            slope = gradients[at] * units[at] + (value / len(labels) if at else 0)
-            momenta[at] += (1 - _MOMENTUM) * (slope - momenta[at])
-            energies[at] += (1 - _ENERGY) * (slope**2 - energies[at])
-            value -= rate * momenta[at] / (np.sqrt(energies[at]) + 1e-12)
-    return FactorizationMachine(*((value * unit).astype(float) for value, unit in zip(values, units)))
+        drawn = chance.integers(len(labels), size=_ROWS_AT_ONCE)
+        batch = rows.take(drawn)
+        used, repeats = np.unique(batch.features, return_counts=True)
+        used = used.astype(np.intp)
+        places[used] = np.arange(len(used))
+        visits[used] += 1
+        state, unit = table.take(used, axis=0).transpose(1, 2, 0).copy(), units.take(used, axis=1)
+        scaled = state[0] * unit
+        machine = FactorizationMachine(bias[0], scaled[0], scaled[1:].T)
+        renumbered = SparseRows(batch.offsets, places.take(batch.features))
+        by_bias, by_weight, by_factor = machine.gradients(renumbered, labels[drawn])
+        prior_share = (repeats / counts[used] / _ROWS_AT_ONCE).astype(np.float32)
+        slope = np.vstack([by_weight, by_factor.T], dtype=np.float32) * unit + state[0] * prior_share
+        rate = step_size * (1 - step / steps)
+        _adam_step(bias, by_bias, rate, step)
+        _adam_step(state, slope, rate, visits[used])
+        table[used] = state.transpose(2, 0, 1)
+    units *= table[:, 0].T
+    return FactorizationMachine(bias[0], units[0], units[1:].T)
+
+
+def _adam_step(state: np.ndarray, slope: np.ndarray, rate: float, visits: np.ndarray | int) -> None:
+    """Move values and their two running means in place. ``visits`` counts each value's steps, with this one."""
+    value, momentum, energy = state
+    momentum += (1 - _MOMENTUM) * (slope - momentum)
+    energy += (1 - _ENERGY) * (slope**2 - energy)
+    value -= rate * (1 - _ENERGY**visits) ** 0.5 / (1 - _MOMENTUM**visits) * momentum / (np.sqrt(energy) + 1e-12)

@@ -3,38 +3,42 @@
 A linear model adds up single terms. This one also learns pairs, such as an insult together with the mention
 of a group, that are toxic although neither term is by itself.
 
-A text's terms are its lower-cased words and their stems, hashed to 32 bits; only their presence counts, so a
-long text does not dilute a toxic passage. Spark counts the terms of the labelled texts by class and keeps
-those that tell the classes apart, and the most frequent ones, which may matter only in pairs.
+A text's terms are its lower-cased words and their stems; only their presence counts, so a long text does not
+dilute a toxic passage. Every term is hashed into a table of fixed width, in which each bucket has a weight and
+factors. How well a bucket tells the classes apart sets only the prior on their size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.factorization import FactorizationMachine, fit_factorization_machine
-from foldwise.llm.frames import CHUNK_BYTES, column, in_chunks, with_computed
-from foldwise.llm.texts import LETTERS_AND_DIGITS, Texts, rows_of, scramble
+from foldwise.llm.factorization import FactorizationMachine, SparseRows, fit_factorization_machine
+from foldwise.llm.frames import column, with_computed
+from foldwise.llm.texts import LETTERS_AND_DIGITS, Texts, offsets_of, rows_of, scramble
 from foldwise.runtime import materialize, ship_package
 
 STEM_BYTES = 6
+BUCKET_BITS = 20
+BUCKETS = 2**BUCKET_BITS
 
-# The chi-squared value with one degree of freedom that chance exceeds once in a thousand times.
-_SIGNIFICANT = 10.83
+# Before any text is seen, the odds are this many to one that a term says nothing by itself.
+_ODDS_OF_NEUTRAL = 100
+_LEAST_SPREAD = 0.01
+# Pairs far outnumber terms, so a factor's spread is a small base and a small share of the weight's.
+_FACTOR_SPREAD, _FACTOR_SHARE = 0.2, 0.05
+# A term in this many texts gets half of the base's variance; with all of it, rare terms would memorise their texts.
+_HALF_TRUSTED = 20
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """``terms`` are the hashes of the machine's features, in their order."""
+    """The machine's features are the buckets that terms are hashed into."""
 
-    terms: pd.Index
     machine: FactorizationMachine
 
     def score(self, docs: DataFrame, text_column: str = "text", output: str = "score") -> DataFrame:
@@ -45,7 +49,7 @@ class ToxicityModel:
 
         def scores(text: pa.Array) -> list[np.ndarray]:
             # Rounding hides the order of summation, which depends on the other rows of a chunk.
-            return [self.machine.probabilities(_presence(text, self.terms)).round(9)]
+            return [self.machine.probabilities(_presence(text)).round(9)]
 
         return with_computed(docs, scores, [_folded(text_column)], f"{output} double")
 
@@ -62,14 +66,12 @@ def fit_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
     max_rows: int = 50_000,
-    max_terms: int = 4_000,
-    frequent_terms: int = 200,
     rank: int = 4,
 ) -> ToxicityModel:
     """Fit on the documents that ``labels`` marks 0 or 1; beyond ``max_rows`` of them, on a keyed sample.
 
-    The model has at most ``max_terms`` telling and ``frequent_terms`` common terms, each with ``rank``
-    factors. The sample is collected as one bit per row and term.
+    Every term of those documents takes part, with ``rank`` factors. The sample is collected as four bytes for
+    each distinct bucket of a row.
 
     Null labels and labels without a document are ignored. An id with both labels counts as toxic. Without
     examples of both classes nothing can be learned, and every text gets the same score.
@@ -79,20 +81,11 @@ def fit_toxicity(
     known = labels.where(label.isin(0, 1)).groupBy(column(id_column).alias("id")).agg(F.max(label).alias("label"))
     present = known.join(docs.select(column(id_column).alias("id")), "id", "left_semi")
     sample = materialize(present.orderBy(F.xxhash64("id"), "id").limit(max_rows))
-    n_rows, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
     examples = texts.join(F.broadcast(sample), "id").withColumn("text", _folded("text"))
 
-    counts = _screen_terms(examples, n_rows, n_toxic, max_terms, frequent_terms)
-    terms = pd.Index(counts.term)
-    rows = with_computed(
-        examples, lambda text: [[row.tobytes() for row in _presence(text, terms)]], [F.col("text")], "bits binary"
-    )
-    # One row per id, so that the bound holds also where documents share an id.
-    table = rows.groupBy("id", "label").agg(F.max("bits").alias("bits")).toArrow().sort_by("id")
-    packed = Texts.of(table["bits"].combine_chunks()).codes.reshape(len(table), -(-len(terms) // 8))
-    machine = fit_factorization_machine(packed, table["label"].to_numpy(), _spreads(counts, n_rows, n_toxic), rank)
-    return ToxicityModel(terms, machine)
+    rows, toxic = _collect_rows(examples)
+    return ToxicityModel(fit_factorization_machine(rows, toxic, *_spreads(rows, toxic), rank))
 
 
 def _folded(text_column: str) -> Column:
@@ -101,58 +94,61 @@ def _folded(text_column: str) -> Column:
 
 
 def _terms(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every word, and of the stem of every word that is longer than a stem."""
+    """The row and the bucket of every word, and of the stem of every word that is longer than a stem."""
     texts = Texts.of(text)
     words = texts.words(LETTERS_AND_DIGITS)
     row, has_stem = rows_of(words.offsets), words.ends - words.starts > STEM_BYTES
     stems = scramble(texts.numbers_at(words.starts[has_stem], STEM_BYTES))
-    return np.append(row, row[has_stem]), (np.append(words.hashes(), stems) >> 32).view(np.int64)
+    return np.append(row, row[has_stem]), (np.append(words.hashes(), stems) >> (64 - BUCKET_BITS)).view(np.int64)
 
 
-def _presence(text: pa.Array, terms: pd.Index) -> np.ndarray:
-    """For each text, a packed bit per term."""
-    row, term = _terms(text)
-    feature = terms.get_indexer(term)
-    present = np.zeros((len(text), len(terms) + 1), bool)
-    present[row, feature] = True
-    return np.packbits(present[:, :-1], axis=1)
+def _presence(text: pa.Array) -> SparseRows:
+    """For each text, the distinct buckets of all its terms."""
+    row, bucket = _terms(text)
+    pairs = np.sort(row << BUCKET_BITS | bucket)
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    offsets = np.searchsorted(pairs, np.arange(len(text) + 1) << BUCKET_BITS)
+    return SparseRows(offsets, pairs & (BUCKETS - 1))
 
 
-def _screen_terms(examples: DataFrame, n_rows: int, n_toxic: int, max_terms: int, frequent_terms: int) -> pd.DataFrame:
-    """The chosen terms, each with the number of ``toxic`` and ``clean`` texts that have it."""
+def _collect_rows(examples: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """The buckets and the labels of the examples, in the order of their ids."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches, 2 * CHUNK_BYTES):
-            row, term = _terms(batch["text"])
-            pairs = np.sort(row << 32 | term)
-            pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-            number, distinct = pd.factorize(pairs & 0xFFFFFFFF)
-            by_class = np.bincount(2 * number + batch["label"].to_numpy()[pairs >> 32], minlength=2 * len(distinct))
-            yield pa.record_batch({"term": distinct, "clean": by_class[::2], "toxic": by_class[1::2]})
+    def packed(text: pa.Array) -> list[pa.Array]:
+        rows = _presence(text)
+        return [Texts(rows.features.astype("<i4").tobytes(), 4 * rows.offsets).to_arrow()]
 
-    if n_toxic in (0, n_rows):
-        return pd.DataFrame(columns=["term", "clean", "toxic"], dtype=np.int64)
-    partial = examples.select("text", "label").mapInArrow(counted, "term long, clean long, toxic long")
-    counts = partial.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    counts = materialize(counts.where("clean + toxic > 1"))
-    evidence = _likelihood_ratio(F.col("clean"), F.col("toxic"), n_rows - n_toxic, n_toxic)
-    telling = counts.where(evidence >= _SIGNIFICANT).orderBy(evidence.desc(), "term").limit(max_terms)
-    frequent = counts.orderBy(F.expr("clean + toxic").desc(), "term").limit(frequent_terms)
-    return telling.union(frequent).toArrow().to_pandas().drop_duplicates().sort_values("term")
+    hashed = with_computed(examples, packed, [F.col("text")], "buckets binary")
+    # One row per id, so that the bound holds also where documents share an id.
+    by_id = hashed.groupBy("id", "label").agg(F.max("buckets").alias("buckets"))
+    # A partition at a time, so that Spark never holds a second copy of the whole sample.
+    found = sorted(by_id.toLocalIterator(), key=lambda row: row.id)
+    offsets = offsets_of([len(row.buckets) // 4 for row in found])
+    features = np.frombuffer(b"".join(row.buckets for row in found), "<i4")
+    return SparseRows(offsets, features), np.array([row.label for row in found], int)
 
 
-def _likelihood_ratio(clean: Column, toxic: Column, all_clean: int, all_toxic: int) -> Column:
-    """The G statistic of the table of a term's presence by class."""
+def _likelihood_ratio(clean: np.ndarray, toxic: np.ndarray, all_clean: int, all_toxic: int) -> np.ndarray:
+    """The G statistic of the table of a bucket's presence by class."""
 
-    def entropy(a: Column, b: Column) -> Column:
-        return sum(-F.when(part > 0, part * F.log(part / (a + b))).otherwise(0) for part in (a, b))
+    def entropy(a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray:
+        return sum(-part * np.log(np.maximum(part, 1) / np.maximum(a + b, 1)) for part in (a, b))
 
     without = entropy(all_clean - clean, all_toxic - toxic)
-    return 2 * (entropy(F.lit(all_clean), F.lit(all_toxic)) - entropy(clean, toxic) - without)
+    return 2 * (entropy(all_clean, all_toxic) - entropy(clean, toxic) - without)
 
 
-def _spreads(counts: pd.DataFrame, n_rows: int, n_toxic: int) -> np.ndarray:
-    """How far each term's weight may stray from 0: further, the more one-sided the term is."""
-    toxic_rate = (counts.toxic + 0.5) / (n_toxic + 1)
-    clean_rate = (counts.clean + 0.5) / (n_rows - n_toxic + 1)
-    return np.abs(np.log(toxic_rate / clean_rate)).to_numpy(float)
+def _spreads(rows: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far each bucket's weight and its factors may stray from 0. No spread is 0.
+
+    A weight may go further, the more one-sided its bucket is and the less that looks like chance. The base of
+    the factors does not depend on the labels, so terms that are neutral alone can still count as a pair.
+    """
+    by_class = [np.flatnonzero(labels == label) for label in (0, 1)]
+    clean, toxic = (rows.counts(own, BUCKETS) for own in by_class)
+    all_clean, all_toxic = map(len, by_class)
+    one_sided = np.abs(np.log((toxic + 0.5) / (all_toxic + 1) * (all_clean + 1) / (clean + 0.5)))
+    telling = 1 / (1 + _ODDS_OF_NEUTRAL * np.exp(-_likelihood_ratio(clean, toxic, all_clean, all_toxic) / 2))
+    spreads = _LEAST_SPREAD + telling * one_sided
+    trust = np.sqrt((clean + toxic) / (clean + toxic + _HALF_TRUSTED))
+    return spreads, _FACTOR_SPREAD * trust + _FACTOR_SHARE * spreads

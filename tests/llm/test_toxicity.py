@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from foldwise.llm.factorization import FactorizationMachine
+from foldwise.llm.factorization import FactorizationMachine, SparseRows
+from foldwise.llm.texts import offsets_of
 from foldwise.llm.toxicity import fit_toxicity
 from foldwise.sources.outputs import summary_table
 from tests.llm import plain
@@ -37,6 +38,29 @@ def test_pairs_are_learned_that_no_linear_model_can_express(spark, docs_of):
     assert held_out_accuracy(rank=4) > 0.97 and held_out_accuracy(rank=0) < 0.8
 
 
+def common_words(seed: int) -> str:
+    """Most of the same 300 words."""
+    return " ".join(f"w{no}" for no in random.Random(seed).sample(range(300), 210))
+
+
+def test_a_pair_is_learned_whose_words_are_neutral_alone_and_rarer_than_300_others(spark, docs_of):
+    pairs = {"snark elves": 1, "snark imps": 0, "blarg elves": 0, "blarg imps": 1}
+    rows = list(pairs.items()) * 600
+    docs = docs_of(f"{pair} {common_words(no)}" for no, (pair, _) in enumerate(rows))
+    labels = labels_of(spark, [(no, toxic) for no, (_, toxic) in enumerate(rows[:2_000])])
+    scored = fit_toxicity(docs, labels).score(docs.where("doc_id >= 2000")).collect()
+    assert np.mean([(row.score > 0.5) == rows[row.doc_id][1] for row in scored]) > 0.95
+
+
+def test_insults_of_only_one_or_two_toxic_texts_count(spark, docs_of):
+    insults = {no: "grumblewort" for no in range(0, 300, 10)} | {0: "zorp", 10: "zorp", 20: "quux"}
+    docs = docs_of(f"{common_words(no)} {insults.get(no, '')}" for no in range(300))
+    model = fit_toxicity(docs, labels_of(spark, [(no, int(no in insults)) for no in range(300)]))
+    unseen = docs_of(f"{common_words(999)} {word}" for word in ("zorp", "quux", "calm"))
+    twice, once, never = (row.score for row in model.score(unseen).orderBy("doc_id").collect())
+    assert twice > once > never and twice > 5 * never
+
+
 def test_a_term_counts_in_any_case_form_and_place(model, docs_of):
     texts = ["“GRUMBLEWORT”", f"{'calm ' * 300_000}grumblewort.", "grumbleworts", "calm", "", None]
     scores = [row.score for row in model.score(docs_of(texts)).orderBy("doc_id").select("score").collect()]
@@ -59,13 +83,14 @@ def test_without_toxic_examples_nothing_is_called_toxic(spark, docs_of, labels):
 def test_the_machine_sums_all_pairs_and_its_gradients_are_those_of_its_loss():
     chance = np.random.default_rng(0)
     present, labels = chance.random((30, 11)) < 0.4, chance.integers(2, size=30)
-    packed, values = np.packbits(present, axis=1), [chance.normal(0, 0.4, shape) for shape in (1, 11, (11, 3))]
+    rows = SparseRows(offsets_of(present.sum(axis=1)), present.nonzero()[1])
+    values = [chance.normal(0, 0.4, shape) for shape in (1, 11, (11, 3))]
     pairs = np.einsum("ri,ij,rj->r", present, np.triu(values[2] @ values[2].T, 1), present)
-    assert_close(FactorizationMachine(*values).probabilities(packed), sigmoid(values[0] + present @ values[1] + pairs))
+    assert_close(FactorizationMachine(*values).probabilities(rows), sigmoid(values[0] + present @ values[1] + pairs))
 
     def loss(at: list[np.ndarray]) -> float:
-        return -np.log(np.abs(1 - labels - FactorizationMachine(*at).probabilities(packed))).mean()
+        return -np.log(np.abs(1 - labels - FactorizationMachine(*at).probabilities(rows))).mean()
 
     moves = [chance.normal(0, 1e-7, value.shape) for value in values]
-    predicted = sum(map(np.vdot, FactorizationMachine(*values).gradients(packed, labels), moves))
+    predicted = sum(map(np.vdot, FactorizationMachine(*values).gradients(rows, labels), moves))
     assert loss(list(map(np.add, values, moves))) - loss(values) == pytest.approx(predicted, rel=1e-4)
