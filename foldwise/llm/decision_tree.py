@@ -24,11 +24,8 @@ class DecisionTree:
         return node.verdict
 
 
-def fit_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int, leading: int | None = None) -> DecisionTree:
-    """Split greedily, halfway between two observed values. Of equally good splits, the first feature's wins.
-
-    While the feature ``leading`` still varies in a node, no other is tried.
-    """
+def fit_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int) -> DecisionTree:
+    """Split greedily, halfway between two observed values. Of equally good splits, the first feature's wins."""
     leaf = DecisionTree(bool(2 * labels.sum() >= len(labels)))
     if max_depth == 0 or labels.all() or not labels.any():
         return leaf
@@ -43,7 +40,7 @@ def fit_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int, leading: int
             candidates.append((round(impurity[best], 9), feature, float(distinct[best : best + 2].mean())))
     if not candidates:
         return leaf
-    _, feature, threshold = min([split for split in candidates if split[1] == leading] or candidates)
+    _, feature, threshold = min(candidates)
     is_low = rows[:, feature] <= threshold
-    branches = tuple(fit_tree(rows[side], labels[side], max_depth - 1, leading) for side in (is_low, ~is_low))
+    branches = tuple(fit_tree(rows[side], labels[side], max_depth - 1) for side in (is_low, ~is_low))
     return branches[0] if branches[0] == branches[1] else DecisionTree(leaf.verdict, feature, threshold, branches)

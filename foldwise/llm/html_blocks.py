@@ -55,6 +55,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 class Block(NamedTuple):
     """``article`` is 2 inside what is marked as an article, 1 inside a main column, else 0.
 
+    ``furniture`` holds the names by which the elements around the block are marked as furniture.
     ``container`` numbers the division or cell that holds the block's own element.
     """
 
@@ -62,7 +63,7 @@ class Block(NamedTuple):
     words: int
     link_density: float
     is_heading: bool
-    in_furniture: bool
+    furniture: frozenset[str]
     article: int
     container: int
 
@@ -73,7 +74,7 @@ class _Context(NamedTuple):
     unseen: bool = False
     in_link: bool = False
     in_heading: bool = False
-    in_furniture: bool = False
+    furniture: frozenset[str] = frozenset()
     in_form: bool = False
     article: int = 0
     container: int = 0
@@ -111,13 +112,14 @@ class _Page:
         self._parts.append(text := unescape(text))
         if context.in_link:
             self._link_words += len(text.split())
-        if text.strip() and (self._block_context is None or self._block_context.in_furniture):
+        if text.strip() and (self._block_context is None or self._block_context.furniture):
             self._block_context = context
 
     def end_block(self) -> None:
         if context := self._block_context:
             words = "".join(self._parts).split()
-            markup = (context.in_heading, context.in_furniture or context.in_form, context.article, context.container)
+            furniture = context.furniture | {"form"} if context.in_form else context.furniture
+            markup = (context.in_heading, furniture, context.article, context.container)
             self.blocks.append(Block(" ".join(words), len(words), min(self._link_words / len(words), 1.0), *markup))
         self._parts, self._link_words, self._block_context = [], 0, None
 
@@ -166,7 +168,7 @@ def _inside(outer: _Context, name: str, attribute_text: str, number: int) -> _Co
         unseen=outer.unseen or name in _UNSEEN or hidden,
         in_link=outer.in_link or (name == "a" and "href" in attributes),
         in_heading=outer.in_heading or name in _HEADINGS,
-        in_furniture=(outer.in_furniture and name != "main") or bool(furniture - {"form"}),
+        furniture=(furniture if name == "main" else outer.furniture | furniture) - {"form"},
         # Some sites put the whole page into a form.
         in_form=(outer.in_form and article <= outer.article) or "form" in furniture,
         article=max(outer.article, article),

@@ -25,9 +25,17 @@ from foldwise.sources.outputs import summary_table
 
 BLOCK_SEPARATOR = "\n\n"
 
-_PAGE_EDGE = Block("", 0, 1.0, False, True, 0, 0)
+_UNMARKED: frozenset[str] = frozenset()
+_PAGE_EDGE = Block("", 0, 1.0, False, _UNMARKED, 0, 0)
 # A marked region is taken for the article if it holds at least this share of a page's words outside furniture.
 _ARTICLE_SHARE = 0.25
+# A wrapper has this many times the unlinked words outside furniture, and a title or else this many words.
+_WRAPPER_LEAD, _UNTITLED_WORDS = 2, 50
+# Discussions, side columns and small print often outgrow the article, so length alone does not speak for them.
+_ANNEXES = frozenset(
+    """comment comments reply replies respond responses discussion disqus aside sidebar related recommended
+    nav footer legal disclaimer cookie cookies consent""".split()
+)
 
 
 class Features(NamedTuple):
@@ -48,22 +56,35 @@ class Features(NamedTuple):
 
 
 def block_features(blocks: Sequence[Block]) -> list[Features]:
+    wrapper = _wrapper_marks(blocks)
     prose, by_container = [0.0, 0.0, 0.0], Counter()
     for block in blocks:
-        unlinked = 0 if block.in_furniture else block.words * (1 - block.link_density)
+        unlinked = 0 if block.furniture - wrapper else block.words * (1 - block.link_density)
         prose[block.article] += unlinked
         by_container[block.container] += unlinked
     fullest = max([1, *by_container.values()])
     marked = next((level for level in (2, 1) if sum(prose[level:]) > _ARTICLE_SHARE * sum(prose)), 0)
 
     def features(before: Block, block: Block, after: Block) -> Features:
-        place = -2 if block.in_furniture else 0 if not marked else 1 if block.article >= marked else -1
+        place = -2 if block.furniture - wrapper else 0 if not marked else 1 if block.article >= marked else -1
         own = (block.link_density, block.words, block.is_heading, by_container[block.container] / fullest)
         return Features(place, *own, before.link_density, before.words, after.link_density, after.words)
 
     return list(map(features, [_PAGE_EDGE, *blocks], blocks, [*blocks[1:], _PAGE_EDGE]))
 
 
+def _wrapper_marks(blocks: Sequence[Block]) -> frozenset[str]:
+    """The names of furniture that on this page only wrap the article, as its unlinked words show."""
+    prose = Counter()
+    for block in blocks:
+        prose[block.furniture] += block.words * (1 - block.link_density)
+    titled = {block.furniture for block in blocks if block.is_heading or block.article}
+    long = {marks for marks, words in prose.items() if words >= _UNTITLED_WORDS}
+    likely = {marks for marks in titled | long if not marks & _ANNEXES} or titled & long
+    fullest = max((marks for marks in prose if marks in likely), key=prose.get, default=_UNMARKED)
+    return fullest if prose[fullest] > _WRAPPER_LEAD * prose[_UNMARKED] else _UNMARKED
+
+
 def starter_pages(spark: SparkSession) -> DataFrame:
     """Hand-labelled pages in common layouts, with invented content: ``html`` and ``main_text``."""
     source = resources.files(__package__).joinpath("labelled/pages.html").read_text(encoding="utf-8")
@@ -93,8 +114,7 @@ def fit_block_classifier(labelled: DataFrame, max_blocks: int = 100_000, max_dep
     blocks = by_page.select(F.xxhash64("html").alias("page"), F.posexplode("blocks").alias("position", "block"))
     sample = blocks.orderBy(F.xxhash64("page", "position")).limit(max_blocks).select("block").collect()
     table = np.array([row.block for row in sample]).reshape(-1, len(Features._fields) + 1)
-    # A short block means something else inside an article than on a page without one, so that is asked first.
-    return fit_tree(table[:, :-1], table[:, -1] == 1, max_depth, leading=Features._fields.index("place"))
+    return fit_tree(table[:, :-1], table[:, -1] == 1, max_depth)
 
 
 def extract_main_text(pages: DataFrame, tree: DecisionTree, html_column: str = "html") -> DataFrame:

@@ -40,6 +40,26 @@ def test_the_article_is_found_in_any_layout(tree, layout):
     assert main_text(LAYOUTS[layout], tree).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "wrapped",
+    [
+        f'<div class="widget Blog">{ARTICLE}{LINKS}</div>',
+        f'<div class="elementor-widget-container">{ARTICLE}</div>',
+        f'<article class="post paywall">{ARTICLE}<div class="share">{OTHER}</div></article>',
+        f'<div class="widget"><article>{ARTICLE}</article></div><div class="widget">{OTHER}</div>',
+    ],
+    ids=range(4),
+)
+@pytest.mark.parametrize("comments", [0, 20])
+def test_prose_overrules_the_class_name_of_its_wrapper(tree, wrapped, comments):
+    page = f'{LINKS}{wrapped}<div class="sidebar">{OTHER}</div><div id="comments">{OTHER * comments}</div>'
+    assert main_text(page, tree).split("\n\n") == BLOCKS
+
+
+def test_furniture_is_not_taken_for_a_missing_article(tree):
+    assert main_text(f'<div class="promo">{OTHER}</div>{LINKS}<footer>{OTHER * 3}</footer>', tree) == ""
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
