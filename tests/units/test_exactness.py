@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from foldwise.cli import find_jobs
-from foldwise.ensembles.weights import search_auc_weights
+from foldwise.ensembles.weights import REFINEMENT_MOVES, search_auc_weights
 from foldwise.learners.trees.forests import DepthTree
 from foldwise.learning import tallies
 from foldwise.learning.base import StoredScore
@@ -65,6 +65,30 @@ def test_the_weight_search_chooses_by_exact_auc(rare):
     assert_close([trial.auc for trial in search.alone], [auc(rows.y, members[column]) for column in members], 1e-11)
 
 
+@pytest.fixture(scope="module")
+def noisy_members(spark):
+    """Ten members with independent errors, so that the best blend needs all of them."""
+    rng = np.random.default_rng(0)
+    label = rng.integers(2, size=2_000)
+    members = pd.DataFrame({f"m{no}": sigmoid(label / 2 + rng.normal(size=2_000)) for no in range(10)})
+    rows = spark.createDataFrame(members.assign(id=range(2_000), y=label))
+    with TrainingData(rows, "id", "y", list(members)) as data:
+        yield pd.Series(label), members, data
+
+
+def test_the_weight_search_goes_on_until_no_shift_raises_the_auc(noisy_members):
+    label, members, data = noisy_members
+    best = search_auc_weights(data, {ALL_ROWS: np.eye(10)[0]}, parts=2)[ALL_ROWS].best
+    for move, shift in product(REFINEMENT_MOVES, [*np.eye(10), *-np.eye(10)]):
+        assert auc(label, members @ np.maximum(best.weights + move * shift, 0)) <= best.auc + 1e-9
+
+
+def test_the_weight_search_warns_at_its_limit_of_steps(noisy_members, monkeypatch):
+    monkeypatch.setattr("foldwise.ensembles.weights.MAX_REFINEMENT_STEPS", 1)
+    with pytest.warns(UserWarning, match="did not converge"):
+        search_auc_weights(noisy_members[2], {ALL_ROWS: np.eye(10)[0]}, parts=2)
+
+
 def test_shuffling_a_misleading_feature_is_a_gain(rare):
     rows, data = rare
     loss = permutation_importance(data, StoredScore("wrong"))["wrong"]
