@@ -1,7 +1,7 @@
 """Exact metrics of thousands of prediction columns, none of which is ever stored.
 
 Counts and losses are plain sums. AUC needs the order of all scores: each block sends its distinct scores with
-their weight per class, a task sorts one slice of one column's score range, and the slices' totals give the rest.
+their weight per class, and Spark counts the ordered pairs by windows, inside slices of the range and between them.
 """
 
 from __future__ import annotations
@@ -10,13 +10,14 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
-import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.values import CLASS_THRESHOLD
 from foldwise.learning.data import Source
 from foldwise.learning.rows import Batch
 from foldwise.operators.blocks import Block, passes_of
+from foldwise.operators.ordering import so_far
 
 SCORES_PER_SLICE = 2_000_000
 
@@ -27,7 +28,9 @@ Predict = Callable[[Block, Sequence[int]], Iterable[tuple[int, Batch, np.ndarray
 # A tally holds the weight of true and false negatives and positives, two summed losses, and the weight of the
 # pairs of a positive and a negative that are in the right order.
 _TN, _FP, _FN, _TP, _SQUARED_ERROR, _LOG_LOSS, _ORDERED_PAIRS = _TALLY = range(7)
-_MERGED_SLICE = "column int, slice int, negatives double, positives double, tally array<double>"
+_PIECE = "column int, slice int, " + ", ".join(
+    f"{name} array<double>" for name in ("tally", "score", "negatives", "positives")
+)
 _PROBES_PER_BLOCK = 16
 
 
@@ -56,18 +59,34 @@ def _ranked_tallies(source: Source, predict: Predict, columns: Sequence[int], sl
             scores, label, weight = _scored(batch, prediction)
             by_score = _by_score(scores, weight * (label != 1), weight * (label == 1))
             filled, starts = np.unique(np.searchsorted(borders.get(column, []), by_score[:, 0]), return_index=True)
-            tally = _tally(scores, label, weight).tobytes()
+            tally = _tally(scores, label, weight)
             for slice_no, piece in zip(filled.tolist(), np.split(by_score, starts[1:])):
-                yield column, slice_no, tally if slice_no == filled[0] else b"", piece.tobytes()
-
-    sent = source.table.flat_map(pieces, "column int, slice int, tally binary, by_score binary")
-    merged = sent.groupBy("column", "slice").applyInArrow(_merge_slice, _MERGED_SLICE)
-    tallies, negatives_below = {column: np.zeros(len(_TALLY)) for column in columns}, dict.fromkeys(columns, 0.0)
-    for column, _, negatives, positives, tally in sorted(merged.collect()):
-        tallies[column] += tally
-        tallies[column][_ORDERED_PAIRS] += positives * negatives_below[column]
-        negatives_below[column] += negatives
-    return tallies
+                yield column, slice_no, tally if slice_no == filled[0] else None, *np.ascontiguousarray(piece.T)
+
+    totals = _column_totals(source.table.flat_map(pieces, _PIECE))
+    return {column: np.array(tally) for column, *tally in totals.collect()}
+
+
+def _column_totals(pieces: DataFrame) -> DataFrame:
+    """One row for each column, with its whole tally."""
+    part, plain = ["column", "slice"], [f"sum_{no}" for no in range(_ORDERED_PAIRS)]
+    sums = [F.sum(name).alias(name) for name in (*plain, "negatives", "positives")]
+    per_slice = (
+        # Unpacked after the shuffle, so that a key travels once for a piece and not once for a score.
+        pieces.repartition(*part)
+        .selectExpr(*part, "tally", "posexplode(arrays_zip(score, negatives, positives)) AS (place, line)")
+        .selectExpr(*part, "line.*", *(f"if(place = 0, tally[{no}], 0) AS {name}" for no, name in enumerate(plain)))
+        .groupBy(*part, "score")
+        .agg(*sums)
+        .withColumn("at_or_below", F.sum("negatives").over(so_far(part, ["score"])))
+        .groupBy(*part)
+        .agg(*sums, F.expr("sum(positives * (at_or_below - negatives / 2)) AS won"))
+    )
+    return (
+        per_slice.withColumn("at_or_below", F.sum("negatives").over(so_far(["column"], ["slice"])))
+        .groupBy("column")
+        .agg(*sums[: len(plain)], F.expr("sum(won + positives * (at_or_below - negatives))"))
+    )
 
 
 def _slice_borders(source: Source, predict: Predict, columns: Sequence[int], slices: int) -> Mapping[int, np.ndarray]:
@@ -103,17 +122,6 @@ def _by_score(scores: np.ndarray, negatives: np.ndarray, positives: np.ndarray)
     return np.column_stack([distinct, np.bincount(place, negatives), np.bincount(place, positives)]).astype(float)
 
 
-def _merge_slice(pieces: pa.Table) -> pa.Table:
-    def numbers(name: str, width: int) -> np.ndarray:
-        return np.frombuffer(b"".join(pieces[name].to_pylist())).reshape(-1, width)
-
-    _, negatives, positives = _by_score(*numbers("by_score", 3).T).T
-    tally = numbers("tally", len(_TALLY)).sum(axis=0)
-    tally[_ORDERED_PAIRS] = positives @ (np.cumsum(negatives) - negatives / 2)
-    totals = {"negatives": [negatives.sum()], "positives": [positives.sum()], "tally": [tally]}
-    return pa.table({"column": pieces["column"][:1], "slice": pieces["slice"][:1]} | totals)
-
-
 def _metrics(tally: np.ndarray) -> Metrics:
     tn, fp, fn, tp, squared_error, log_loss, ordered_pairs = tally
     n = tn + fp + fn + tp
