@@ -15,11 +15,11 @@ import numpy as np
 from foldwise.learners.trees.forests import misclassified, prune_pessimistically
 from foldwise.learners.trees.growth import MAX_DEPTH, Drawn, Growth, Sapling, grow_one_level, rows_seed
 from foldwise.learners.trees.model import Tree, TreeEnsemble
-from foldwise.learners.trees.rules import GainRatioRule, SplitRule, VarianceRule
+from foldwise.learners.trees.rules import GainRatioRule, SplitRule, VarianceRule, at_least
 from foldwise.learners.trees.sampling import subsample_counts
 from foldwise.learning.base import Fit, Learner, Model, grouped
 from foldwise.learning.bins import Bins
-from foldwise.learning.data import Source, TrainingData, block_generator
+from foldwise.learning.data import Source, TrainingData
 from foldwise.learning.rows import Batch, Rows
 from foldwise.operators.blocks import Block
 from foldwise.runtime import concurrently
@@ -79,6 +79,8 @@ class Booster(Learner):
         """Fits that differ only in their number of trees are stages of one run."""
         if any(learner.rounds < 1 for learner, _ in fits):
             raise ValueError("Boosting needs at least one tree.")
+        if not all(0 < learner.subsample <= 1 for learner, _ in fits):
+            raise ValueError("A subsample has to be above 0 and at most 1.")
         kinds = grouped(fits, lambda fit: Fit(replace(fit.learner, rounds=0), fit.rows))
         longest = [max(own, key=lambda fit: fit.learner.rounds) for own in kinds.values()]
         runs = [_Run.start(data, run_no, *fit) for run_no, fit in enumerate(longest)]
@@ -113,7 +115,7 @@ class _MarginSample:
         batch.check_two_classes()
         count = batch.count
         if self.learner.subsample < 1:
-            count = subsample_counts(block_generator(block, *self.seed), count, self.learner.subsample)
+            count = subsample_counts(batch.draws(*self.seed, "subsample"), count, self.learner.subsample)
         weight = count * batch.weight * self.weight_scale
         figures = [weight * figure for figure in self.learner.figures(batch.label, self.margin(block, codes))]
         return Drawn(codes, figures, classes=batch.label == 1 if len(figures) == 1 else None)
@@ -264,7 +266,7 @@ class AdaBoost(_SteppedBooster):
     def finish(self, tree: Tree) -> Tree:
         error = misclassified(tree)[tree.leaves].sum() / max(tree.nodes["weight"][0], 1e-12)
         error = min(max(error, 1e-6), 0.5 - 1e-9)
-        return tree.predicting(np.where(tree.means >= 0.5, 1, -1) * self.step * math.log((1 - error) / error))
+        return tree.predicting(np.where(at_least(tree.means, 0.5), 1, -1) * self.step * math.log((1 - error) / error))
 
     def weight_change(self, tree: Tree) -> float:
         leaves = tree.nodes[tree.leaves]

@@ -15,7 +15,7 @@ from foldwise.learners.trees.model import Tree, TreeEnsemble
 from foldwise.learners.trees.rules import AssociationRule, GainRatioRule, RandomCutRule, SplitRule, VarianceRule
 from foldwise.learners.trees.sampling import bootstrap_counts
 from foldwise.learning.base import Fit, Learner, Model, spaced
-from foldwise.learning.data import TrainingData, block_generator
+from foldwise.learning.data import TrainingData
 from foldwise.learning.rows import Batch, Rows
 from foldwise.operators.blocks import Block
 
@@ -26,17 +26,22 @@ _DRAW_SIZES_PER_DEPTH = 5
 
 @dataclass(frozen=True)
 class LabelSample:
-    """For each of some trees, all of some rows or, given a seed, a bootstrap sample of them."""
+    """For each of some trees, all of some rows or, given a seed, a bootstrap sample of them.
+
+    The trees are numbered from ``first_tree`` within their forest, and a tree's sample follows from its number.
+    """
 
     rows: Rows
     trees: int = 1
     bootstrap_seed: tuple[int, ...] | None = None
+    first_tree: int = 0
 
     def draw(self, block: Block, batch: Batch, codes: np.ndarray) -> Drawn:
         if self.bootstrap_seed is None:
             times = np.tile(batch.count, (self.trees, 1))
         else:
-            times = bootstrap_counts(block_generator(block, *self.bootstrap_seed), batch.count, self.trees)
+            draws = batch.draws(*self.bootstrap_seed, "bootstrap")
+            times = bootstrap_counts(draws, batch.count, self.trees, self.first_tree)
         places = np.flatnonzero(times > 0)
         root = np.repeat(np.arange(self.trees), np.diff(places.searchsorted(np.arange(self.trees + 1) * batch.size)))
         drawn = places - root * batch.size
@@ -166,11 +171,10 @@ class RandomForest(IndependentTrees):
     def seedlings(self, data: TrainingData, rows: Rows) -> list[Seedling]:
         growth = self.growth(data)
         group = _TREES_PER_GROUP if self.depth <= _GROUPED_DEPTH else 1
-        seedlings = []
+        seed, seedlings = rows_seed(data.seed + self.seed, rows), []
         for first in range(0, self.trees, group):
-            seed = (rows_seed(data.seed + self.seed, rows), first)
-            sample = LabelSample(rows, min(group, self.trees - first), seed if self.bootstraps else None)
-            seedlings.append((sample, growth, seed))
+            sample = LabelSample(rows, min(group, self.trees - first), (seed,) if self.bootstraps else None, first)
+            seedlings.append((sample, growth, (seed, first)))
         return seedlings
 
     def grid(self, size: int, n_features: int) -> list[Learner]:

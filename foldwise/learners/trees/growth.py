@@ -16,7 +16,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 
 from foldwise.learners.trees.model import LEAF, NODE, SUMS, Tree
-from foldwise.learners.trees.rules import Cuts, Side, SplitRule
+from foldwise.learners.trees.rules import Cuts, Side, SplitRule, at_least, first_highest
 from foldwise.learning.base import Learner, grouped
 from foldwise.learning.bins import MISSING_CODE
 from foldwise.learning.data import Source, TrainingData
@@ -159,7 +159,7 @@ class Sapling:
             children[name][0::2] = of_left
             children[name][1::2] = of_right
 
-        may_split = (children["depth"] < growth.depth) & (children["weight"] >= 2 * growth.min_leaf)
+        may_split = (children["depth"] < growth.depth) & at_least(children["weight"], 2 * growth.min_leaf)
         opened = len(nodes) + np.flatnonzero(may_split)
         tree = Tree(np.concatenate([nodes, children], dtype=NODE), self.tree.roots)
         return tree, opened, growth.offer(len(opened), rng)
@@ -173,15 +173,15 @@ class Sapling:
         least = np.maximum(growth.min_leaf, 1e-9 * whole[0])
         sides = (Side(*sums[:2]) for sums in (histogram, left, right, whole))
         with np.errstate(divide="ignore", invalid="ignore"):
-            choice = growth.rule.choose(Cuts(*sides, (left[0] >= least) & (right[0] >= least)), rng)
+            choice = growth.rule.choose(Cuts(*sides, at_least(np.minimum(left[0], right[0]), least)), rng)
 
         splitting = np.flatnonzero(choice.merit.max(axis=1) > -np.inf)
-        best = splitting, choice.merit.argmax(axis=1)[splitting]
+        best = splitting, first_highest(choice.merit[splitting])
         option = choice.cut[best]
         cut = option % growth.width
         left, right = left[:, *best, option], right[:, *best, option]
         # Where a node saw no gaps, later ones follow the feature's fill or else the larger side.
-        untried = np.where(fill_codes[best] != MISSING_CODE, fill_codes[best] <= cut, left[0] >= right[0])
+        untried = np.where(fill_codes[best] != MISSING_CODE, fill_codes[best] <= cut, at_least(left[0], right[0]))
         missing_left = np.where(histogram[0, *best, MISSING_CODE] > 0, option < growth.width, untried)
         return _Splits(self.open_nodes[splitting], offered[best], cut, missing_left, choice.gain[best], left, right)
 

@@ -14,6 +14,18 @@ from foldwise.functions.distributions import chi_square_upper_tail
 
 # Gains up to this share of a node's weight are rounding error.
 _NO_GAIN = 1e-12
+# Sums that agree to this share are equal but for the order in which tasks have added them.
+_TIE = 1e-9
+
+
+def at_least(values: np.ndarray, limit: np.ndarray | float) -> np.ndarray:
+    """Compare sums so that rounding, which changes with the partitioning, cannot decide a tie."""
+    return values >= limit - _TIE * np.abs(limit)
+
+
+def first_highest(values: np.ndarray) -> np.ndarray:
+    """Along the last axis, the first of the positions that tie for the highest value."""
+    return at_least(values, values.max(axis=-1, keepdims=True)).argmax(axis=-1)
 
 
 class Side(NamedTuple):
@@ -48,9 +60,11 @@ def _at(values: np.ndarray, cut: np.ndarray) -> np.ndarray:
 
 def _best_cut(gains: np.ndarray, cuts: Cuts, min_gain: float = 0.0, ranking: np.ndarray | None = None) -> Choice:
     gains = np.where(cuts.allowed, gains, -np.inf)
-    cut = (gains if ranking is None else np.where(cuts.allowed, ranking, -np.inf)).argmax(axis=-1)
+    cut = first_highest(gains if ranking is None else np.where(cuts.allowed, ranking, -np.inf))
     gain = _at(gains, cut)
-    return Choice(cut, gain, np.where(gain > min_gain + _NO_GAIN * cuts.whole.weight[..., 0], gain, -np.inf))
+    weight, total = (sums[..., 0] for sums in cuts.whole)
+    rounding = _NO_GAIN * np.maximum(weight, np.square(total) / weight)
+    return Choice(cut, gain, np.where(gain > min_gain + rounding, gain, -np.inf))
 
 
 def _variance_gains(cuts: Cuts, penalty: float = 0.0) -> np.ndarray:
@@ -102,14 +116,14 @@ class GainRatioRule:
 
     def choose(self, cuts: Cuts, rng: np.random.Generator) -> Choice:
         left, right, whole = (_entropy(s.total, s.weight) for s in (cuts.left, cuts.right, cuts.whole))
-        balanced = np.minimum(cuts.left.weight, cuts.right.weight) >= np.minimum(cuts.whole.weight / 20, 25)
+        balanced = at_least(np.minimum(cuts.left.weight, cuts.right.weight), np.minimum(cuts.whole.weight / 20, 25))
         charge = np.log(np.maximum((cuts.bins.weight > 0).sum(axis=-1, keepdims=True) - 1, 1))
         cut, gain, merit = _best_cut(whole - left - right - charge, replace(cuts, allowed=cuts.allowed & balanced))
         usable = merit > -np.inf
         ratio = np.where(usable, gain / _entropy(_at(cuts.left.weight, cut), cuts.whole.weight[..., 0]), 0)
         if self.draws is None:
             average = np.where(usable, gain, 0).sum(axis=1, keepdims=True) / usable.sum(axis=1, keepdims=True)
-            usable &= gain >= average * (1 - 1e-12)
+            usable &= at_least(gain, average)
         else:
             arrival = rng.exponential(size=ratio.shape) / np.sqrt(ratio)
             usable &= arrival.argsort(axis=1).argsort(axis=1) < self.draws

@@ -1,50 +1,84 @@
 """How many of a cell's equal rows a bootstrap sample or a subsample holds.
 
-A task draws these again in every pass, so small cells are looked up in a table of quantiles.
+The count is a quantile of its law at a level that is keyed by the seed, the tree and the cell, so it is the same
+in whatever task and block the cell lies. A task draws it again in every pass. Small cells are therefore looked up
+in a table; large ones take the normal quantile, corrected for skewness (Cornish and Fisher 1938).
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cache
+from statistics import NormalDist
 
 import numpy as np
 
-_TABULATED_COUNTS = 32
-_QUANTILES = 2_048
+from foldwise.functions.keyed_draws import KeyedDraws
 
+_LEVELS = 2_048
+# From this variance on, the corrected normal quantile is as close to the true one as the table's levels allow.
+_SMOOTH_VARIANCE = 16
+_MOST_TABULATED_ROWS, _LARGEST_TABULATED_DRAW = 4_096, 80
 
-def _quantile_table(chance: Callable[[int, int], float]) -> np.ndarray:
-    levels = (np.arange(_QUANTILES) + 0.5) / _QUANTILES
-    sums = (np.cumsum([chance(count, k) for k in range(2 * count + 9)]) for count in range(_TABULATED_COUNTS))
-    return np.concatenate([np.searchsorted(cumulative, levels) for cumulative in sums])
+
+@dataclass(frozen=True, eq=False)
+class _CountLaw:
+    """The mean, variance and skew that one row adds to its cell's count, and the quantiles of small cells."""
+
+    mean: float
+    variance: float
+    skew: float
+    table: np.ndarray
+
+    @classmethod
+    def of(cls, mean: float, variance: float, skew: float, chance: Callable[[int, int], float]) -> _CountLaw:
+        sizes = range(min(math.ceil(_SMOOTH_VARIANCE / variance), _MOST_TABULATED_ROWS))
+        sums = (np.cumsum([chance(size, k) for k in range(_LARGEST_TABULATED_DRAW)]) for size in sizes)
+        return cls(mean, variance, skew, np.array([np.searchsorted(own, _levels()) for own in sums], np.uint8))
+
+    def quantiles(self, shorts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """One line for each column of 16-bit draws."""
+        levels = np.ascontiguousarray(shorts.T) & (_LEVELS - 1)
+        drawn = self.table.take(counts * _LEVELS + levels, mode="clip").astype(np.int64)
+        if len(large := np.flatnonzero(counts >= len(self.table))):
+            n, z = counts[large], _normal_quantiles().take(levels[:, large])
+            # Rounding and the skew term add a little variance of their own.
+            deviation = np.sqrt(np.maximum(n * self.variance - 1 / 12 - self.skew**2 / 18, 0))
+            drawn[:, large] = np.rint(np.maximum(n * self.mean + deviation * z + self.skew / 6 * (z * z - 1), 0))
+        return drawn
+
+
+def _levels() -> np.ndarray:
+    return (np.arange(_LEVELS) + 0.5) / _LEVELS
 
 
 @cache
-def _poisson_table() -> np.ndarray:
-    return _quantile_table(lambda mean, k: math.exp(-mean) * (mean**k / math.factorial(k)))
+def _normal_quantiles() -> np.ndarray:
+    quantiles = np.array(list(map(NormalDist().inv_cdf, _levels())))
+    return quantiles / quantiles.std()
 
 
 @cache
-def _binomial_table(share: float) -> np.ndarray:
-    return _quantile_table(lambda n, k: math.comb(n, k) * share**k * (1 - share) ** max(n - k, 0))
+def _poisson() -> _CountLaw:
+    return _CountLaw.of(1, 1, 1, lambda mean, k: math.exp(-mean) * (mean**k / math.factorial(k)))
 
 
-def _draw(
-    table: np.ndarray, direct: Callable, rng: np.random.Generator, counts: np.ndarray, samples: int
-) -> np.ndarray:
-    levels = rng.integers(_QUANTILES, size=(samples, len(counts)), dtype=np.uint16)
-    drawn = table.take(counts * _QUANTILES + levels, mode="clip")
-    large = np.flatnonzero(counts >= _TABULATED_COUNTS)
-    drawn[:, large] = direct(counts[large], size=(samples, len(large)))
-    return drawn
+@cache
+def _binomial(share: float) -> _CountLaw:
+    def chance(n: int, k: int) -> float:
+        return math.comb(n, k) * share**k * (1 - share) ** max(n - k, 0)
+
+    return _CountLaw.of(share, share * (1 - share), 1 - 2 * share, chance)
 
 
-def bootstrap_counts(rng: np.random.Generator, counts: np.ndarray, samples: int) -> np.ndarray:
-    """One line per sample. Each row is drawn a Poisson number of times, and so is a cell of equal rows."""
-    return _draw(_poisson_table(), rng.poisson, rng, counts, samples)
+def bootstrap_counts(draws: KeyedDraws, counts: np.ndarray, trees: int, first_tree: int = 0) -> np.ndarray:
+    """One line per tree. Each row is drawn a Poisson number of times, and so is a cell of equal rows."""
+    return _poisson().quantiles(draws.shorts(trees, first_tree), counts)
 
 
-def subsample_counts(rng: np.random.Generator, counts: np.ndarray, share: float) -> np.ndarray:
-    return _draw(_binomial_table(share), lambda n, size: rng.binomial(n, share, size), rng, counts, 1)[0]
+def subsample_counts(draws: KeyedDraws, counts: np.ndarray, share: float) -> np.ndarray:
+    """Each row is drawn with the chance ``share``, which lies strictly between 0 and 1."""
+    rarer = _binomial(min(share, 1 - share)).quantiles(draws.shorts(1), counts)[0]
+    return rarer if share <= 0.5 else counts - rarer

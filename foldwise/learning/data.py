@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +17,15 @@ from foldwise.functions.randomness import DEFAULT_SEED, row_hash
 from foldwise.functions.sql_text import quoted
 from foldwise.learning.bins import DEFAULT_BINS, Bins
 from foldwise.learning.rows import Batch, Rows
-from foldwise.operators.blocks import Block, BlockTable
+from foldwise.operators.blocks import Block, BlockTable, block_of
 from foldwise.operators.moments import ColumnStats, column_stats
 from foldwise.runtime import materialize, spread
 
 WEIGHT = "_weight"
 MIN_PARTITION_CELLS = 4_000
 MAX_PARTITION_CELLS = 500_000
+# A feature is shuffled among about this many randomly chosen rows.
+SHUFFLED_BLOCK_ROWS = 4_096
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class RowReader:
         columns = dict(zip(self.features, block["features"].take(chosen, axis=1)))
         label = block["label"].take(chosen)
         weight = block["weight"].take(chosen)
-        return Batch(len(chosen), columns, label, weight, np.ones(len(chosen), np.int64))
+        return Batch(len(chosen), columns, label, weight, np.ones(len(chosen), np.int64), block["hash"].take(chosen))
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,8 @@ class CellReader:
         chosen = np.flatnonzero(block[rows])
         label = block["label"].take(chosen)
         weight = block["weight"].take(chosen)
-        batch = Batch(len(chosen), {}, label, weight, block[rows].take(chosen).astype(np.int64))
+        count = block[rows].take(chosen).astype(np.int64)
+        batch = Batch(len(chosen), {}, label, weight, count, block["hash"].take(chosen))
         batch.remember(self.bins, lambda: block["features"].take(chosen, axis=1))
         return batch
 
@@ -134,15 +138,27 @@ class TrainingData:
 
     def rows(self) -> Source:
         """The table as it is."""
-        return self._once("rows", lambda: self._row_source(self.frame, {}))
+
+        def pack() -> Source:
+            return self._row_source(BlockTable.pack(self._hashed_rows(), self._layout | {"tags": self.tags}))
+
+        return self._once("rows", pack)
 
     def shuffled_rows(self) -> Source:
-        """The table in a random order that the seed fixes, so that each block is a random sample."""
+        """The table in blocks that are random samples, so that shuffling a feature within each needs no shuffle.
+
+        Which rows share a block, and in what order, follows from the seed and the number of rows alone.
+        """
+        layout = self._layout | {"tags": self.tags}
+
+        def in_order(group: pa.Table) -> Block:
+            return block_of(group.sort_by("_hash"), layout)
 
         def shuffle() -> Source:
-            hashed = self.frame.withColumn("_hash", row_hash([self.key], self.seed, "row order"))
-            partitions = self.frame.rdd.getNumPartitions()
-            return self._row_source(_in_hash_order(hashed, partitions), {"hash": "_hash"}, partitions)
+            blocks = max(math.ceil(self.n_rows / SHUFFLED_BLOCK_ROWS), 1)
+            dealt = self._hashed_rows().withColumn("_block", F.pmod("_hash", F.lit(blocks)))
+            partitions = min(blocks, max(self.frame.rdd.getNumPartitions(), 1))
+            return self._row_source(BlockTable.of_groups(dealt, "_block", in_order, partitions))
 
         return self._once("shuffled rows", shuffle)
 
@@ -165,13 +181,18 @@ class TrainingData:
                 self._cached[name] = build()
             return self._cached[name]
 
-    def _pack(self, frame: DataFrame, extra: dict, partitions: int | None) -> BlockTable:
-        layout = {"features": self.features, "label": self.label, "weight": WEIGHT} | extra
-        numeric = frame.drop(self.key).withColumn(self.label, F.col(self.label).cast("double"))
-        return BlockTable.pack(numeric, layout, partitions)
+    @property
+    def _layout(self) -> dict:
+        return {"features": self.features, "label": self.label, "weight": WEIGHT, "hash": "_hash"}
+
+    def _hashed(self, frame: DataFrame, by: Sequence[str], purpose: str) -> DataFrame:
+        hashed = frame.withColumn("_hash", row_hash(list(map(quoted, by)), self.seed, purpose))
+        return hashed.drop(self.key).withColumn(self.label, F.col(self.label).cast("double"))
+
+    def _hashed_rows(self) -> DataFrame:
+        return self._hashed(self.frame, [self.key], "row order")
 
-    def _row_source(self, frame: DataFrame, extra: dict, partitions: int | None = None) -> Source:
-        table = self._pack(frame, {"tags": self.tags} | extra, partitions)
+    def _row_source(self, table: BlockTable) -> Source:
         return Source(table, RowReader(self.features, self.tags), self.n_rows)
 
     def _count_cells(self, selections: Sequence[Rows]) -> Source:
@@ -185,15 +206,6 @@ class TrainingData:
         n = cells.count()
         busy = min(self.spark.sparkContext.defaultParallelism, n // MIN_PARTITION_CELLS)
         partitions = max(1, busy, math.ceil(n / MAX_PARTITION_CELLS))
-        ordered = _in_hash_order(cells.withColumn("_hash", row_hash(cell, self.seed, "cell order")), partitions)
-        return Source(self._pack(ordered, counts | {"hash": "_hash"}, partitions), CellReader(self.bins), n)
-
-
-def _in_hash_order(frame: DataFrame, partitions: int) -> DataFrame:
-    """A rebuilt partition then has the same blocks, and so the same random draws, as the lost one."""
-    return frame.repartition(partitions, "_hash").sortWithinPartitions("_hash")
-
-
-def block_generator(block: Block, *seeds: int) -> np.random.Generator:
-    """Random numbers that differ from block to block and are the same in every pass."""
-    return np.random.default_rng([int(block["hash"][0]) % 2**63, *seeds])
+        # The order changes no draw; it only makes two runs on one cluster round their sums alike.
+        ordered = self._hashed(cells, cell, "cell order").repartition(partitions, "_hash").sortWithinPartitions("_hash")
+        return Source(BlockTable.pack(ordered, self._layout | counts, partitions), CellReader(self.bins), n)

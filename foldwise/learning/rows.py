@@ -8,6 +8,7 @@ from typing import Any
 
 import numpy as np
 
+from foldwise.functions.keyed_draws import KeyedDraws
 from foldwise.functions.sql_text import quoted
 
 
@@ -87,13 +88,17 @@ def out_of_bag(columns: Sequence[str], within: Rows = ALL_ROWS) -> list[Resample
 
 @dataclass
 class Batch:
-    """Some rows inside a task. A missing value is NaN; a row may stand for ``count`` equal ones."""
+    """Some rows inside a task. A missing value is NaN; a row may stand for ``count`` equal ones.
+
+    ``key`` is a hash that names each of them wherever it lies, and from which its random draws follow.
+    """
 
     size: int
     columns: Mapping[str, np.ndarray]
     label: np.ndarray | None = None
     weight: np.ndarray | None = None
     count: np.ndarray | None = None
+    key: np.ndarray | None = None
     _remembered: dict[int, tuple[Any, Any]] = field(default_factory=dict)
 
     def matrix(self, features: Sequence[str], fills: Sequence[float] | None = None) -> np.ndarray:
@@ -101,6 +106,9 @@ class Batch:
         values = np.array([self.columns[feature] for feature in features], float).reshape(len(features), self.size)
         return values if fills is None else np.where(np.isnan(values), np.reshape(fills, (-1, 1)), values)
 
+    def draws(self, *seeds: int | str) -> KeyedDraws:
+        return KeyedDraws.of(self.key, *seeds)
+
     def check_two_classes(self) -> None:
         if not ((self.label == 0) | (self.label == 1)).all():
             raise ValueError("This learner needs a label of 0 or 1.")

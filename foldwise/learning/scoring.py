@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.learning.base import Model, grouped
-from foldwise.learning.data import WEIGHT, Source, TrainingData, block_generator
+from foldwise.learning.data import WEIGHT, Source, TrainingData
 from foldwise.learning.rows import ALL_ROWS, Batch, Rows
 from foldwise.learning.tallies import Metrics, measure
 from foldwise.operators.blocks import Block
@@ -140,7 +140,7 @@ def permutation_importance(
             feature, shuffle_no = trials[column]
             values = dict(batch.columns)
             if feature is not None:
-                values[feature] = block_generator(block, seed, shuffle_no).permutation(values[feature])
+                values[feature] = values[feature].take(batch.draws(seed, "shuffle", shuffle_no).order())
             yield column, batch, model.predict(Batch(batch.size, values))
 
     found = measure(source, predict, len(trials), with_auc=metric == "auc")

@@ -68,11 +68,20 @@ class BlockTable:
         partitions = frame.rdd.getNumPartitions() if partitions is None else partitions
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield _block_row({name: _array(batch, columns) for name, columns in layout.items()})
+            return (_block_row(block_of(batch, layout)) for batch in batches)
 
         return cls(frame.mapInArrow(to_blocks, "block binary"), partitions)
 
+    @classmethod
+    def of_groups(cls, frame: DataFrame, by: str, build: Callable[[pa.Table], Block], partitions: int) -> BlockTable:
+        """One block for each value of ``by``, which the caller has chosen so that every group is small."""
+        ship_package(frame.sparkSession)
+
+        def to_block(group: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([_block_row(build(group))])
+
+        return cls(frame.repartition(partitions, by).groupBy(by).applyInArrow(to_block, "block binary"), partitions)
+
     def updated(self, change: Callable[[Block], Block]) -> BlockTable:
         """A table of changed blocks. It is checkpointed, so a long chain of updates has no long lineage."""
 
@@ -133,7 +142,11 @@ class BlockTable:
         self.release()
 
 
-def _array(batch: pa.RecordBatch, columns: str | Sequence[str]) -> np.ndarray:
+def block_of(rows: pa.RecordBatch | pa.Table, layout: Mapping[Any, str | Sequence[str]]) -> Block:
+    return {name: _array(rows, columns) for name, columns in layout.items()}
+
+
+def _array(batch: pa.RecordBatch | pa.Table, columns: str | Sequence[str]) -> np.ndarray:
     if not isinstance(columns, str):
         return np.array([_array(batch, column) for column in columns]).reshape(len(columns), batch.num_rows)
     values = batch[columns].to_numpy(zero_copy_only=False)

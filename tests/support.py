@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -12,6 +13,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
 
 BASIC = ["pclass", "female", "age", "sibsp", "parch", "fare"]
 NUMBERS = ["pclass", "age", "sibsp", "parch", "fare"]
@@ -60,6 +63,22 @@ def job(function: Callable, prepared: bool = False, **settings) -> pytest.MarkDe
     return pytest.mark.job(function=function, prepared=prepared, settings=settings)
 
 
+@contextmanager
+def as_if_cores(spark: SparkSession, cores: int, batch_rows: int) -> Iterator[None]:
+    """Divide all work as a cluster of so many cores would, and hand Python that many rows at a time."""
+    wanted = {"spark.sql.shuffle.partitions": cores, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
+    before = {name: spark.conf.get(name) for name in wanted}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SparkContext, "defaultParallelism", cores)
+        try:
+            for name, value in wanted.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+
 def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order; doubles agree to nine digits."""
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]

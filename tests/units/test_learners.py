@@ -13,6 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 
 from foldwise.ensembles.members import cross_fit, on_subsets, with_out_of_fold
 from foldwise.ensembles.study import ModelSpec, Study, held_out_predictions, new_predictions, run_study
+from foldwise.functions.keyed_draws import KeyedDraws
 from foldwise.learners.gaussian import LinearDiscriminant, NaiveBayes
 from foldwise.learners.linear.logistic import ElasticNet, Logistic
 from foldwise.learners.linear.quadratic import minimise_quadratic
@@ -378,11 +379,11 @@ def test_learners_are_crossed_with_subsets_or_divided_among_them():
     assert sorted(own.learns_from.conditions[0][1] for own in divided) == [1, 2, 3, 4]
 
 
-@pytest.mark.parametrize("count", [0, 1, 31, 32, 10**9])
+@pytest.mark.parametrize("count", [0, 1, 15, 16, 31, 32, 85, 86, 10**9])
 def test_cell_draws_have_the_mean_and_variance_of_row_by_row_draws(count):
-    rng, counts = np.random.default_rng(0), np.full(50_000, count)
-    bootstrap = sampling.bootstrap_counts(rng, counts, 2)
-    subsample = sampling.subsample_counts(rng, counts, 0.25)
+    draws, counts = KeyedDraws.of(np.arange(50_000), 0), np.full(50_000, count)
+    bootstrap = sampling.bootstrap_counts(draws, counts, 2)
+    subsample = sampling.subsample_counts(draws, counts, 0.25)
     expected = [count, count, count / 4, count * 3 / 16]
     found = [bootstrap.mean(), bootstrap.var(), subsample.mean(), subsample.var()]
     np.testing.assert_allclose(found, expected, rtol=0.03)
