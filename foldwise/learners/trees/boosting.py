@@ -85,10 +85,10 @@ class Booster(Learner):
         longest = [max(own, key=lambda fit: fit.learner.rounds) for own in kinds.values()]
         runs = [_Run.start(data, run_no, *fit) for run_no, fit in enumerate(longest)]
         cells, teams = data.cells(run.sample.rows for run in runs), max(len(runs) // _RUNS_PER_TEAM, 1)
-        concurrently(data.spark, (partial(_boost, data, cells, runs[team::teams]) for team in range(teams)))
+        concurrently(data.spark, (partial(_boost, cells, runs[team::teams]) for team in range(teams)))
         models = {}
         for own, run in zip(kinds.values(), runs):
-            stages = run.sample.learner.stages(data.bins, run.trees)
+            stages = run.sample.learner.stages(run.sample.bins, run.trees)
             models |= {fit: stages[fit.learner.rounds - 1] for fit in own}
         return [models[fit] for fit in fits]
 
@@ -100,7 +100,7 @@ class _MarginSample:
     rows: Rows
     learner: Booster
     run_no: int
-    width: int
+    bins: Bins
     seed: tuple[int, ...]
     recent: tuple[Tree, ...] = ()
     weight_scale: float = 1.0
@@ -109,7 +109,7 @@ class _MarginSample:
 
     def margin(self, block: Block, codes: np.ndarray) -> np.ndarray:
         margin = block.get(("margin", self.run_no), np.zeros(codes.shape[1]))
-        return sum((tree.predict(codes, self.width) for tree in self.recent), margin)
+        return sum((tree.predict(codes, self.bins.width) for tree in self.recent), margin)
 
     def draw(self, block: Block, batch: Batch, codes: np.ndarray) -> Drawn:
         batch.check_two_classes()
@@ -130,9 +130,9 @@ class _Run:
 
     @classmethod
     def start(cls, data: TrainingData, run_no: int, learner: Booster, rows: Rows) -> _Run:
-        growth = Growth.of(learner, data, learner.rule(), learner.depth, learner.min_leaf)
+        growth = Growth.of(learner, data, rows, learner.rule())
         seed = (rows_seed(data.seed, rows), 0)
-        return cls(Sapling.plant(_MarginSample(rows, learner, run_no, growth.width, seed), growth, seed))
+        return cls(Sapling.plant(_MarginSample(rows, learner, run_no, growth.bins, seed), growth, seed))
 
     @property
     def sample(self) -> _MarginSample:
@@ -153,16 +153,16 @@ class _Run:
             self.sapling = Sapling.plant(following, sapling.growth, seed)
 
 
-def _boost(data: TrainingData, cells: Source, runs: Sequence[_Run]) -> None:
+def _boost(cells: Source, runs: Sequence[_Run]) -> None:
     source, passes = cells, 0
     try:
         while runs := [run for run in runs if run.sapling.is_growing]:
             if passes and passes % PASSES_PER_CHECKPOINT == 0:
                 stale = source
-                source = _store_margins(data, source, runs)
+                source = _store_margins(source, runs)
                 if stale is not cells:
                     stale.table.release()
-            for run, sapling in zip(runs, grow_one_level(data, source, [run.sapling for run in runs])):
+            for run, sapling in zip(runs, grow_one_level(source, [run.sapling for run in runs])):
                 run.advance(sapling)
             passes += 1
     finally:
@@ -170,13 +170,13 @@ def _boost(data: TrainingData, cells: Source, runs: Sequence[_Run]) -> None:
             source.table.release()
 
 
-def _store_margins(data: TrainingData, source: Source, runs: Sequence[_Run]) -> Source:
-    read, bins = source.read, data.bins
+def _store_margins(source: Source, runs: Sequence[_Run]) -> Source:
+    read = source.read
     samples = grouped((run.sample for run in runs), lambda sample: sample.rows)
 
     def with_margins(block: Block) -> Block:
         for rows, own in samples.items():
-            codes = bins.encode(read(block, rows))
+            codes = own[0].bins.encode(read(block, rows))
             block |= {("margin", sample.run_no): sample.margin(block, codes) for sample in own}
         return block
 

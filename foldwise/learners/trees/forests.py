@@ -69,7 +69,7 @@ class IndependentTrees(Learner):
         return VarianceRule()
 
     def seedlings(self, data: TrainingData, rows: Rows) -> list[Seedling]:
-        return [(LabelSample(rows), Growth.of(self, data, self.rule(), self.depth, self.min_leaf), ())]
+        return [(LabelSample(rows), Growth.of(self, data, rows, self.rule()), ())]
 
     def prune(self, tree: Tree) -> Tree:
         return tree
@@ -83,7 +83,7 @@ class IndependentTrees(Learner):
         for (learner, _), own in zip(fits, kinds):
             depths |= {kind: max(depths.get(kind, 0), learner.depth) for kind in own}
         saplings = [Sapling.plant(s, replace(growth, depth=depth), seed) for (s, growth, seed), depth in depths.items()]
-        grown = dict(zip(depths, grow(data, data.cells(rows for _, rows in fits), saplings)))
+        grown = dict(zip(depths, grow(data.cells(rows for _, rows in fits), saplings)))
         models = []
         for (learner, _), own in zip(fits, kinds):
             trees = [learner.prune(grown[kind].cut_to(learner.depth)) for kind in own]
@@ -111,8 +111,9 @@ class DepthTree(IndependentTrees):
 
     def grid(self, size: int, n_features: int) -> list[Learner]:
         depths = spaced(1, min(2 * size, MAX_DEPTH), size)
-        leaves = [self.min_leaf * 2**step for step in reversed(range(size // len(depths)))]
-        return [replace(self, depth=depth, min_leaf=leaf) for depth in depths for leaf in leaves]
+        # The size of the leaves matters most in the deepest trees, so those are the first to get a second one.
+        settings = [(depths[~(no % len(depths))], -(no // len(depths))) for no in range(max(size, 1))]
+        return [replace(self, depth=depth, min_leaf=self.min_leaf * 2**-step) for depth, step in sorted(settings)]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -164,12 +165,11 @@ class RandomForest(IndependentTrees):
     def drawn_features(self, n_features: int) -> int:
         return math.isqrt(n_features) if self.features_per_split is None else self.features_per_split
 
-    def growth(self, data: TrainingData) -> Growth:
-        drawn = self.drawn_features(len(self.features_in(data)))
-        return Growth.of(self, data, self.rule(), self.depth, self.min_leaf, drawn)
+    def growth(self, data: TrainingData, rows: Rows) -> Growth:
+        return Growth.of(self, data, rows, self.rule(), self.drawn_features(len(self.features_in(data))))
 
     def seedlings(self, data: TrainingData, rows: Rows) -> list[Seedling]:
-        growth = self.growth(data)
+        growth = self.growth(data, rows)
         group = _TREES_PER_GROUP if self.depth <= _GROUPED_DEPTH else 1
         seed, seedlings = rows_seed(data.seed + self.seed, rows), []
         for first in range(0, self.trees, group):
@@ -221,8 +221,8 @@ class WeightedForest(RandomForest):
 
     min_leaf: float = 2
 
-    def growth(self, data: TrainingData) -> Growth:
-        uniform = super().growth(data)
+    def growth(self, data: TrainingData, rows: Rows) -> Growth:
+        uniform = super().growth(data, rows)
         rule = GainRatioRule(draws=uniform.features_per_split)
         return replace(uniform, rule=rule, features_per_split=len(uniform.features))
 

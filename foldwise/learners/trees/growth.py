@@ -1,8 +1,9 @@
 """Growing any number of trees by one level per pass over the table.
 
-Each task sums a histogram for every open node of every tree. Spark merges the histograms by tree, the
-splits are chosen where they are merged, and only the grown trees come back. Trees of all folds and
-candidates go through the same pass, so tuning needs no more passes than a single fit.
+Each task sums a histogram for every open node of every tree. Spark merges the histograms by portion of a tree's
+open nodes, the splits are chosen where they are merged, and only the splits come back. Trees of all folds and
+candidates go through the same pass, so tuning needs no more passes than a single fit. A level whose histograms
+exceed a task's memory takes several passes.
 """
 
 from __future__ import annotations
@@ -15,17 +16,20 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 
-from foldwise.learners.trees.model import LEAF, NODE, SUMS, Tree
-from foldwise.learners.trees.rules import Cuts, Side, SplitRule, at_least, first_highest
+from foldwise.functions.keyed_draws import KeyedDraws
+from foldwise.learners.trees.model import LEAF, NO_SETS, NODE, SUMS, Tree, level_sets
+from foldwise.learners.trees.rules import Cuts, Side, SplitRule, at_least, first_highest, level_order
 from foldwise.learning.base import Learner, grouped
-from foldwise.learning.bins import MISSING_CODE
+from foldwise.learning.bins import MISSING_CODE, Bins
 from foldwise.learning.data import Source, TrainingData
 from foldwise.learning.rows import Batch, Rows
 from foldwise.operators.blocks import Block, passes_of
 
-# A level's histograms double with each step down; this keeps those of one tree within a task's memory,
-# and bounds a model's size however large the table is.
-MAX_DEPTH = 16
+MAX_DEPTH = 30
+# A fitted tree travels to every task. One that outgrows this is refused; ``large_tree`` keeps a tree as a table.
+MAX_NODES = 2**21
+# The histograms of open nodes that one task merges and searches at a time.
+PORTION_BYTES = 16 * 2**20
 
 
 class Drawn(NamedTuple):
@@ -56,60 +60,74 @@ def rows_seed(seed: int, rows: Rows) -> int:
 
 @dataclass(frozen=True)
 class Growth:
-    """How a tree grows. ``min_leaf`` is the least weight on either side of a split."""
+    """How a tree grows. ``min_leaf`` is the least weight on either side of a split.
+
+    The features in ``unordered`` are split into two sets of codes, and all others at a cut.
+    """
 
     rule: SplitRule
     depth: int
     min_leaf: float
     features: tuple[int, ...]
     features_per_split: int
-    width: int
+    bins: Bins
+    unordered: tuple[int, ...] = ()
     fill_codes: tuple[int, ...] | None = None
 
     @classmethod
     def of(
-        cls,
-        learner: Learner,
-        data: TrainingData,
-        rule: SplitRule,
-        depth: int,
-        min_leaf: float,
-        features_per_split: int | None = None,
+        cls, learner: Learner, data: TrainingData, rows: Rows, rule: SplitRule, features_per_split: int | None = None
     ) -> Growth:
+        """For a learner that has a ``depth`` and a ``min_leaf``."""
         features = tuple(data.features.index(feature) for feature in learner.features_in(data))
         drawn = len(features) if features_per_split is None else features_per_split
         if not 1 <= drawn <= len(features):
             raise ValueError(f"Cannot draw {drawn} of {len(features)} features per split.")
-        if not 1 <= depth <= MAX_DEPTH:
+        if not 1 <= learner.depth <= MAX_DEPTH:
             raise ValueError(f"A tree's depth has to be between 1 and {MAX_DEPTH}.")
-        fill_codes = learner.fills and tuple(int(data.bins.code(*item)) for item in enumerate(learner.fills))
-        return cls(rule, depth, min_leaf, features, drawn, data.bins.width, fill_codes)
+        bins = data.bins_for(rows)
+        fill_codes = learner.fills and tuple(int(bins.code(*item)) for item in enumerate(learner.fills))
+        return cls(rule, learner.depth, learner.min_leaf, features, drawn, bins, tuple(bins.levels), fill_codes)
 
-    def offer(self, n_nodes: int, rng: np.random.Generator) -> np.ndarray:
+    def offer(self, keys: np.ndarray) -> np.ndarray:
         """The features that each of some nodes may split on."""
-        features = np.array([self.features]).repeat(n_nodes, axis=0)
-        if self.features_per_split == len(self.features):
-            return features
-        return np.sort(rng.permuted(features, axis=1)[:, : self.features_per_split])
+        features = np.array(self.features)
+        if self.features_per_split == len(features):
+            return np.tile(features, (len(keys), 1))
+        order = KeyedDraws.of(keys, "offer").words(len(features)).argsort(axis=1)
+        return np.sort(features[order[:, : self.features_per_split]])
+
+
+class Splits(NamedTuple):
+    """What is decided for some open nodes: the sums of each, and all else for those that are split."""
+
+    own_sums: np.ndarray
+    is_split: np.ndarray
+    nodes: np.ndarray
+    sets: np.ndarray
+    child_sums: np.ndarray
 
 
 @dataclass(frozen=True)
 class Sapling:
-    """Trees in the making, with the nodes that may still be split and the features offered to each."""
+    """Trees in the making, with the nodes that may still be split and the features offered to each.
+
+    A node's random choices follow from its key, and that from the seed and the path to it.
+    """
 
     sample: Sample
     growth: Growth
-    seed: tuple[int, ...]
     tree: Tree
     open_nodes: np.ndarray
+    keys: np.ndarray
     offered: np.ndarray
 
     @classmethod
     def plant(cls, sample: Sample, growth: Growth, seed: tuple[int, ...]) -> Sapling:
         roots = np.zeros(sample.trees, NODE)
         roots["left"] = LEAF
-        offered = growth.offer(sample.trees, np.random.default_rng([*seed, 0, 1]))
-        return cls(sample, growth, seed, Tree(roots, sample.trees), np.arange(sample.trees), offered)
+        keys = KeyedDraws.of(np.arange(sample.trees), *seed).states
+        return cls(sample, growth, Tree(roots, sample.trees), np.arange(sample.trees), keys, growth.offer(keys))
 
     @property
     def is_growing(self) -> bool:
@@ -117,18 +135,30 @@ class Sapling:
 
     @property
     def histogram_bytes(self) -> int:
-        return 8 * len(SUMS) * self.offered.size * self.growth.width
-
-    def histogram(self, drawn: Drawn) -> np.ndarray:
-        """Sums by figure, open node, offered feature and code."""
-        codes, figures, root, classes = drawn
-        width = self.growth.width
+        return 8 * len(SUMS) * self.offered.size * self.growth.bins.width
+
+    def portions(self) -> list[Sapling]:
+        """The same trees several times, each time with a bounded share of the open nodes."""
+        count = min(math.ceil(self.histogram_bytes / PORTION_BYTES), len(self.open_nodes))
+        if count <= 1:
+            return [self] * count
+        shares = zip(*(np.array_split(values, count) for values in (self.open_nodes, self.keys, self.offered)))
+        return [replace(self, open_nodes=nodes, keys=keys, offered=offered) for nodes, keys, offered in shares]
+
+    def histogram(self, drawn: Drawn, reached: np.ndarray) -> np.ndarray:
+        """Sums by figure, open node, offered feature and code, given the node that each drawn row has reached."""
+        codes, figures, _, classes = drawn
+        width = self.growth.bins.width
         n_open = len(self.open_nodes)
-        size = codes.shape[1]
-        # Rows of closed nodes are counted in one spare slot after those of the open nodes.
+        # Rows of other nodes are counted in one spare slot, unless they are so many that dropping them pays.
         slots = np.full(len(self.tree.nodes), n_open)
         slots[self.open_nodes] = np.arange(n_open)
-        slot = slots.take(self.tree.router(codes, width)(root))
+        slot = slots.take(reached)
+        if 8 * n_open < len(slots):
+            inside = np.flatnonzero(slot < n_open)
+            slot, codes, figures = slot[inside], codes.take(inside, axis=1), [values[inside] for values in figures]
+            classes = None if classes is None else classes[inside]
+        size = codes.shape[1]
         shape = (1 if classes is None else 2, n_open + 1, width)
         first_bin = (slot if classes is None else slot + classes * shape[1]) * width
         places, columns = np.arange(size), []
@@ -141,105 +171,116 @@ class Sapling:
             sums[0] += sums[1]
         return sums
 
-    def next_level(self, histogram: np.ndarray) -> tuple[Tree, np.ndarray, np.ndarray]:
-        """The tree once its open nodes are split, the new open nodes and the features offered to them."""
-        growth = self.growth
-        rng = np.random.default_rng([*self.seed, len(self.tree.nodes), 1])
-        splits = self._choose_splits(histogram, rng)
-
-        nodes = self.tree.nodes.copy()
-        nodes["left"][splits.node] = len(nodes) + 2 * np.arange(len(splits.node))
-        for name in ("feature", "cut", "missing_left", "gain"):
-            nodes[name][splits.node] = getattr(splits, name)
-        children = np.zeros(2 * len(splits.node), NODE)
-        children["left"] = LEAF
-        children["depth"] = nodes["depth"][-1] + 1
-        for name, by_code, of_left, of_right in zip(SUMS, histogram[:, :, 0], splits.left_sums, splits.right_sums):
-            nodes[name][self.open_nodes] = by_code.sum(axis=-1)
-            children[name][0::2] = of_left
-            children[name][1::2] = of_right
-
-        may_split = (children["depth"] < growth.depth) & at_least(children["weight"], 2 * growth.min_leaf)
-        opened = len(nodes) + np.flatnonzero(may_split)
-        tree = Tree(np.concatenate([nodes, children], dtype=NODE), self.tree.roots)
-        return tree, opened, growth.offer(len(opened), rng)
-
-    def _choose_splits(self, histogram: np.ndarray, rng: np.random.Generator) -> _Splits:
+    def splits(self, histogram: np.ndarray) -> Splits:
+        """Choose the split of every open node. The histogram is changed on the way."""
         growth, offered = self.growth, self.offered
+        width, draws = growth.bins.width, KeyedDraws.of(self.keys, "split")
         fill_codes = np.take(growth.fill_codes, offered) if growth.fill_codes else np.zeros_like(offered)
-        left = _left_sums(histogram, fill_codes)
+        _fill_gaps(histogram, fill_codes)
+        unordered = np.isin(offered, growth.unordered) if growth.unordered else np.zeros(offered.shape, bool)
+        # With its levels in the right order, a category's best division into two sets is a cut like any other.
+        order = np.broadcast_to(np.arange(width), histogram.shape[1:])
+        if unordered.any():
+            order = np.where(unordered[..., None], level_order(growth.rule, Side(*histogram[:2]), self.keys), order)
+            histogram = np.take_along_axis(histogram, order[None], axis=-1)
+
+        left = _left_sums(histogram)
         whole = histogram[:, :, :1].sum(axis=-1, keepdims=True)
         right = whole - left
-        least = np.maximum(growth.min_leaf, 1e-9 * whole[0])
+        allowed = at_least(np.minimum(left[0], right[0]), np.maximum(growth.min_leaf, 1e-9 * whole[0]))
         sides = (Side(*sums[:2]) for sums in (histogram, left, right, whole))
         with np.errstate(divide="ignore", invalid="ignore"):
-            choice = growth.rule.choose(Cuts(*sides, at_least(np.minimum(left[0], right[0]), least)), rng)
+            choice = growth.rule.choose(Cuts(*sides, allowed, unordered), draws)
 
-        splitting = np.flatnonzero(choice.merit.max(axis=1) > -np.inf)
-        best = splitting, first_highest(choice.merit[splitting])
+        is_split = choice.merit.max(axis=1) > -np.inf
+        best = np.flatnonzero(is_split), first_highest(choice.merit[is_split])
         option = choice.cut[best]
-        cut = option % growth.width
-        left, right = left[:, *best, option], right[:, *best, option]
+        cut, left, right = option % width, left[:, *best, option], right[:, *best, option]
+        is_left_larger, fills, by_set = at_least(left[0], right[0]), fill_codes[best], unordered[best]
+        fill_left, sets = fills <= cut, NO_SETS
+        if by_set.any():
+            # A level that a node has not seen goes to its larger side.
+            in_order = np.where(histogram[0][best] > 0, np.arange(width) <= cut[:, None], is_left_larger[:, None])
+            goes_left = np.take_along_axis(in_order, order[best].argsort(axis=1), axis=1)
+            fill_left = np.where(by_set, goes_left[np.arange(len(cut)), fills], fill_left)
+            sets = level_sets(goes_left[by_set])
+
+        nodes = np.zeros(len(cut), NODE)
+        nodes["feature"], nodes["cut"], nodes["set_no"], nodes["gain"] = offered[best], cut, by_set, choice.gain[best]
         # Where a node saw no gaps, later ones follow the feature's fill or else the larger side.
-        untried = np.where(fill_codes[best] != MISSING_CODE, fill_codes[best] <= cut, at_least(left[0], right[0]))
-        missing_left = np.where(histogram[0, *best, MISSING_CODE] > 0, option < growth.width, untried)
-        return _Splits(self.open_nodes[splitting], offered[best], cut, missing_left, choice.gain[best], left, right)
-
-
-class _Splits(NamedTuple):
-    """The splits of one level, with an entry per node that is split."""
-
-    node: np.ndarray
-    feature: np.ndarray
-    cut: np.ndarray
-    missing_left: np.ndarray
-    gain: np.ndarray
-    left_sums: np.ndarray
-    right_sums: np.ndarray
+        untried = np.where(fills != MISSING_CODE, fill_left, is_left_larger)
+        nodes["missing_left"] = np.where(histogram[0, *best, MISSING_CODE] > 0, option < width, untried)
+        return Splits(whole[..., 0, 0].T, is_split, nodes, sets, np.hstack([left.T, right.T]).reshape(-1, len(whole)))
+
+    def next_level(self, portions: Sequence[Splits]) -> Sapling:
+        """The sapling once the splits of all its portions are made."""
+        splits = portions[0] if len(portions) == 1 else Splits(*map(np.concatenate, zip(*portions)))
+        nodes, made, growth = self.tree.nodes.copy(), splits.nodes, self.growth
+        if len(nodes) + 2 * len(made) > MAX_NODES:
+            raise ValueError(f"A tree has grown beyond {MAX_NODES} nodes; raise min_leaf or lower the depth.")
+        made["depth"] = nodes["depth"][-1]
+        made["left"] = len(nodes) + 2 * np.arange(len(made))
+        made["set_no"] *= len(self.tree.sets) + made["set_no"].cumsum()
+        nodes[self.open_nodes[splits.is_split]] = made
+        children = np.zeros(2 * len(made), NODE)
+        children["left"] = LEAF
+        children["depth"] = nodes["depth"][-1] + 1
+        for name, of_open, of_children in zip(SUMS, splits.own_sums.T, splits.child_sums.T):
+            nodes[name][self.open_nodes] = of_open
+            children[name] = of_children
 
+        may_split = (children["depth"] < growth.depth) & at_least(children["weight"], 2 * growth.min_leaf)
+        keys = KeyedDraws(self.keys[splits.is_split]).words(2).ravel()[may_split]
+        sets = np.concatenate([self.tree.sets, splits.sets])
+        tree = Tree(np.concatenate([nodes, children], dtype=NODE), self.tree.roots, sets=sets)
+        return Sapling(self.sample, growth, tree, len(nodes) + np.flatnonzero(may_split), keys, growth.offer(keys))
 
-def _left_sums(histogram: np.ndarray, fill_codes: np.ndarray) -> np.ndarray:
-    """Sums left of every cut with the gaps going left and, if there are gaps, again with them going right.
 
-    Gaps of a feature with a fill are first moved into the fill's bin.
-    """
+def _fill_gaps(histogram: np.ndarray, fill_codes: np.ndarray) -> None:
+    """Move the gaps of each feature that has a fill into the fill's bin."""
     node, column = np.nonzero(fill_codes)
     histogram[:, node, column, fill_codes[node, column]] += histogram[:, node, column, MISSING_CODE]
     histogram[:, node, column, MISSING_CODE] = 0
+
+
+def _left_sums(histogram: np.ndarray) -> np.ndarray:
+    """Sums left of every cut with the gaps going left and, if there are gaps, again with them going right."""
     left = histogram.cumsum(axis=-1)
     gaps = histogram[..., MISSING_CODE, None]
     return np.concatenate([left, left - gaps], axis=-1) if gaps[0].any() else left
 
 
-def grow_one_level(data: TrainingData, source: Source, saplings: Sequence[Sapling]) -> list[Sapling]:
+def grow_one_level(source: Source, saplings: Sequence[Sapling]) -> list[Sapling]:
     """Split the open nodes of all saplings. It takes one pass, or several if their histograms are large."""
     read = source.read
-    bins = data.bins
-    grown = list(saplings)
-    growing = [position for position, sapling in enumerate(saplings) if sapling.is_growing]
-    for part in passes_of([saplings[position].histogram_bytes for position in growing]):
-        active = {growing[no]: saplings[growing[no]] for no in part}
+    portions = [(position, portion) for position, sapling in enumerate(saplings) for portion in sapling.portions()]
+    decided: dict[int, list[Splits]] = {}
+    for part in passes_of([portion.histogram_bytes for _, portion in portions]):
+        active = {no: portions[no][1] for no in part}
 
         def summarise(block: Block, active=active) -> Iterator[tuple[int, np.ndarray]]:
-            for rows, of_rows in grouped(active, lambda position: active[position].sample.rows).items():
+            for rows, of_rows in grouped(active, lambda no: active[no].sample.rows).items():
                 batch = read(block, rows)
-                for sample, of_sample in grouped(of_rows, lambda position: active[position].sample).items():
+                for sample, of_sample in grouped(of_rows, lambda no: active[no].sample).items():
+                    bins = active[of_sample[0]].growth.bins
                     drawn = sample.draw(block, batch, bins.encode(batch))
-                    yield from ((position, active[position].histogram(drawn)) for position in of_sample)
+                    for tree, of_tree in grouped(of_sample, lambda no: active[no].tree).items():
+                        reached = tree.router(drawn.codes, bins.width)(drawn.root)
+                        yield from ((no, active[no].histogram(drawn, reached)) for no in of_tree)
 
-        def finish(position: int, histogram: np.ndarray, active=active) -> tuple[Tree, np.ndarray, np.ndarray]:
-            return active[position].next_level(histogram)
+        def finish(no: int, histogram: np.ndarray, active=active) -> Splits:
+            return active[no].splits(histogram)
 
-        levels = source.table.add_up(summarise, sum(s.histogram_bytes for s in active.values()), finish)
-        if not levels:
+        found = source.table.add_up(summarise, sum(portion.histogram_bytes for portion in active.values()), finish)
+        if not found:
             raise ValueError("There are no rows to fit a tree on.")
-        for position, (tree, open_nodes, offered) in levels.items():
-            grown[position] = replace(active[position], tree=tree, open_nodes=open_nodes, offered=offered)
-    return grown
+        for no in part:
+            decided.setdefault(portions[no][0], []).append(found[no])
+    return [own.next_level(decided[position]) if own.is_growing else own for position, own in enumerate(saplings)]
 
 
-def grow(data: TrainingData, source: Source, saplings: Sequence[Sapling]) -> list[Tree]:
+def grow(source: Source, saplings: Sequence[Sapling]) -> list[Tree]:
     """Grow all saplings to their end."""
     while any(sapling.is_growing for sapling in saplings):
-        saplings = grow_one_level(data, source, saplings)
+        saplings = grow_one_level(source, saplings)
     return [sapling.tree for sapling in saplings]

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
 
 import numpy as np
 
@@ -14,14 +14,16 @@ from foldwise.learning.rows import Batch
 
 LEAF = -1
 
-# A node sends codes up to ``cut`` to the node ``left`` and the others to ``left + 1``. ``weight`` and
-# ``total`` sum the weights and weighted targets of its rows; ``extra`` sums a third figure, if any.
+# A node sends codes up to ``cut`` to the node ``left`` and the others to ``left + 1``. With a ``set_no`` above 0
+# it sends left the codes in that one of the tree's sets instead. ``weight`` and ``total`` sum the weights and
+# weighted targets of its rows; ``extra`` sums a third figure, if any.
 NODE = np.dtype(
     [
         ("depth", np.int8),
         ("left", np.int32),
         ("feature", np.int32),
         ("cut", np.uint8),
+        ("set_no", np.int32),
         ("missing_left", bool),
         ("gain", float),
         ("weight", float),
@@ -31,6 +33,14 @@ NODE = np.dtype(
 )
 SUMS = ("weight", "total", "extra")
 
+_SET_BYTES = 32
+NO_SETS = np.zeros((0, _SET_BYTES), np.uint8)
+
+
+def level_sets(members: np.ndarray) -> np.ndarray:
+    """Lines of one flag per code, packed into a bit for each of the 256 possible codes."""
+    return np.packbits(np.pad(members, [(0, 0), (0, 8 * _SET_BYTES - members.shape[1])]), axis=1, bitorder="little")
+
 
 @dataclass(frozen=True, eq=False)
 class Tree:
@@ -42,14 +52,17 @@ class Tree:
     nodes: np.ndarray
     roots: int = 1
     values: np.ndarray | None = None
+    sets: np.ndarray = field(default_factory=lambda: NO_SETS)
 
     def __getstate__(self) -> tuple:
         """Thousands of small trees travel in every pass, and plain bytes pickle far faster than record arrays."""
-        return self.nodes.tobytes(), self.roots, None if self.values is None else self.values.astype(float).tobytes()
+        values = None if self.values is None else self.values.astype(float).tobytes()
+        return self.nodes.tobytes(), self.roots, values, self.sets.tobytes()
 
     def __setstate__(self, state: tuple) -> None:
-        nodes, roots, values = state
-        self.__init__(np.frombuffer(nodes, NODE), roots, values and np.frombuffer(values))
+        nodes, roots, values, sets = state
+        sets = np.frombuffer(sets, np.uint8).reshape(-1, _SET_BYTES) if sets else NO_SETS
+        self.__init__(np.frombuffer(nodes, NODE), roots, values and np.frombuffer(values), sets)
 
     @property
     def is_split(self) -> np.ndarray:
@@ -64,23 +77,33 @@ class Tree:
         """Each node's mean target."""
         return self.nodes["total"] / np.where(self.nodes["weight"] > 0, self.nodes["weight"], 1)
 
+    def goes_right(self, node: np.ndarray, code: np.ndarray) -> np.ndarray:
+        """Whether a split node sends a code of its feature to its second child."""
+        right = code > self.nodes["cut"][node]
+        if len(self.sets):
+            set_no = self.nodes["set_no"][node]
+            right = np.where(set_no > 0, self.sets[set_no - 1, code >> 3] >> (code & 7) & 1 == 0, right)
+        return np.where(code == MISSING_CODE, ~self.nodes["missing_left"][node], right)
+
     def router(self, codes: np.ndarray, width: int) -> Callable[[np.ndarray | int], np.ndarray]:
         """A function from the root of all rows, or of each, to their leaves.
 
-        ``codes`` has one line of codes below ``width`` per feature.
+        ``codes`` has one line of codes below ``width`` per feature. Where the rows outnumber the nodes, every
+        node's answer to every code is listed first.
         """
         nodes = self.nodes
         is_split = self.is_split
         size = codes.shape[1]
         if not is_split.any():
             return lambda root: np.broadcast_to(root, size)
-        goes_right = np.arange(width) > nodes["cut"][:, None]
-        goes_right[:, MISSING_CODE] = ~nodes["missing_left"]
-        following = np.where(is_split[:, None], nodes["left"][:, None] + goes_right, np.arange(len(nodes))[:, None])
+        levels = int(nodes["depth"][is_split].max()) + 1
+        if len(nodes) * width > 4 * size * levels:
+            return partial(self._walk, codes)
+        own = np.arange(len(nodes))[:, None]
+        following = np.where(is_split[:, None], nodes["left"][:, None] + self.goes_right(own, np.arange(width)), own)
         features = nodes["feature"].astype(np.intp)
         line_starts = features * size
         places = np.arange(size)
-        levels = nodes["depth"][is_split].max() + 1
 
         def route(node: np.ndarray | int) -> np.ndarray:
             for _ in range(levels):
@@ -92,6 +115,14 @@ class Tree:
 
         return route
 
+    def _walk(self, codes: np.ndarray, root: np.ndarray | int) -> np.ndarray:
+        children, features = self.nodes["left"], self.nodes["feature"]
+        reached, rows = np.full(codes.shape[1], root), np.arange(codes.shape[1])
+        while len(rows := rows[children[reached[rows]] != LEAF]):
+            node = reached[rows]
+            reached[rows] = children[node] + self.goes_right(node, codes[features[node], rows])
+        return reached
+
     def predict(self, codes: np.ndarray, width: int) -> np.ndarray:
         """Each row's value, summed over the roots."""
         route = self.router(codes, width)
@@ -102,7 +133,7 @@ class Tree:
             return self
         nodes = self.nodes[self.nodes["depth"] <= depth]
         nodes["left"][nodes["depth"] == depth] = LEAF
-        return Tree(nodes, self.roots)
+        return Tree(nodes, self.roots, sets=self.sets)
 
     def pruned(self, leaf_cost: np.ndarray) -> Tree:
         """The smallest subtree with the lowest summed cost of its leaves."""
@@ -118,7 +149,7 @@ class Tree:
             kept = children[level[is_reached[level] & (nodes["left"][level] != LEAF)]]
             is_reached[kept] = is_reached[kept + 1] = True
         nodes["left"] = np.where(nodes["left"] == LEAF, LEAF, np.cumsum(is_reached)[nodes["left"]] - 1)
-        return Tree(nodes[is_reached], self.roots)
+        return Tree(nodes[is_reached], self.roots, sets=self.sets)
 
     def predicting(self, values: np.ndarray) -> Tree:
         return replace(self, values=values)

@@ -11,6 +11,8 @@ from typing import NamedTuple
 import numpy as np
 
 from foldwise.functions.distributions import chi_square_upper_tail
+from foldwise.functions.keyed_draws import KeyedDraws
+from foldwise.learning.bins import MISSING_CODE
 
 # Gains up to this share of a node's weight are rounding error.
 _NO_GAIN = 1e-12
@@ -37,13 +39,17 @@ class Side(NamedTuple):
 
 @dataclass(frozen=True)
 class Cuts:
-    """The sums in each bin and on both sides of each cut, and which cuts leave large enough leaves."""
+    """The sums in each bin and on both sides of each cut, and which cuts leave large enough leaves.
+
+    ``unordered`` marks the categories among each node's features; their bins come in ``level_order``.
+    """
 
     bins: Side
     left: Side
     right: Side
     whole: Side
     allowed: np.ndarray
+    unordered: np.ndarray | bool = False
 
 
 class Choice(NamedTuple):
@@ -89,7 +95,7 @@ class VarianceRule:
     penalty: float = 0.0
     min_gain: float = 0.0
 
-    def choose(self, cuts: Cuts, rng: np.random.Generator) -> Choice:
+    def choose(self, cuts: Cuts, chance: KeyedDraws) -> Choice:
         return _best_cut(_variance_gains(cuts, self.penalty), cuts, self.min_gain)
 
 
@@ -97,8 +103,12 @@ class VarianceRule:
 class RandomCutRule:
     """The best of one random cut per feature (Geurts, Ernst and Wehenkel 2006)."""
 
-    def choose(self, cuts: Cuts, rng: np.random.Generator) -> Choice:
-        return _best_cut(_variance_gains(cuts), cuts, ranking=rng.random(cuts.allowed.shape))
+    def choose(self, cuts: Cuts, chance: KeyedDraws) -> Choice:
+        nodes, features, width = cuts.bins.weight.shape
+        # Sending gaps right is an option of its own only where a node has some, whatever other nodes have.
+        ranking = chance.random((nodes, features, 2 * width))
+        ranking[..., width:] *= cuts.bins.weight[..., MISSING_CODE, None] > 0
+        return _best_cut(_variance_gains(cuts), cuts, ranking=ranking[..., : cuts.allowed.shape[-1]])
 
 
 @dataclass(frozen=True)
@@ -106,7 +116,7 @@ class GainRatioRule:
     """The highest gain ratio among features of at least average information gain (Quinlan 1993).
 
     The ratio favours splitting off a few rows. As published, each side therefore needs a twentieth of
-    the node or 25 rows, and a feature's gain is charged for the number of its cuts (Quinlan 1996).
+    the node or 25 rows, and a feature's gain is charged for the number of its divisions (Quinlan 1996).
 
     With ``draws``, the choice is instead among that many features, drawn with chances that grow with
     the square root of their gain ratio (Xu et al. 2012).
@@ -114,10 +124,11 @@ class GainRatioRule:
 
     draws: int | None = None
 
-    def choose(self, cuts: Cuts, rng: np.random.Generator) -> Choice:
+    def choose(self, cuts: Cuts, chance: KeyedDraws) -> Choice:
         left, right, whole = (_entropy(s.total, s.weight) for s in (cuts.left, cuts.right, cuts.whole))
         balanced = at_least(np.minimum(cuts.left.weight, cuts.right.weight), np.minimum(cuts.whole.weight / 20, 25))
-        charge = np.log(np.maximum((cuts.bins.weight > 0).sum(axis=-1, keepdims=True) - 1, 1))
+        borders = np.maximum((cuts.bins.weight > 0).sum(axis=-1) - 1, 1)
+        charge = np.log(np.where(cuts.unordered, 2.0**borders - 1, borders))[..., None]
         cut, gain, merit = _best_cut(whole - left - right - charge, replace(cuts, allowed=cuts.allowed & balanced))
         usable = merit > -np.inf
         ratio = np.where(usable, gain / _entropy(_at(cuts.left.weight, cut), cuts.whole.weight[..., 0]), 0)
@@ -125,7 +136,7 @@ class GainRatioRule:
             average = np.where(usable, gain, 0).sum(axis=1, keepdims=True) / usable.sum(axis=1, keepdims=True)
             usable &= at_least(gain, average)
         else:
-            arrival = rng.exponential(size=ratio.shape) / np.sqrt(ratio)
+            arrival = chance.exponential(size=ratio.shape) / np.sqrt(ratio)
             usable &= arrival.argsort(axis=1).argsort(axis=1) < self.draws
         return Choice(cut, gain, np.where(usable, ratio, -np.inf))
 
@@ -135,12 +146,13 @@ class AssociationRule:
     """First the feature most associated with the class, then its best cut (Hothorn et al. 2006).
 
     This does not favour features with many possible cuts. The test is the linear permutation test on
-    the bin numbers; a split needs a Bonferroni-adjusted p-value of at most ``significance``.
+    the bin numbers, or the chi-square test of a category's levels; a split needs a Bonferroni-adjusted
+    p-value of at most ``significance``.
     """
 
     significance: float = 1.0
 
-    def choose(self, cuts: Cuts, rng: np.random.Generator) -> Choice:
+    def choose(self, cuts: Cuts, chance: KeyedDraws) -> Choice:
         weight = cuts.bins.weight[..., 1:]
         total = cuts.bins.total[..., 1:]
         n = weight.sum(axis=-1)
@@ -149,6 +161,8 @@ class AssociationRule:
         centred = ranks - (weight @ ranks / n)[..., None]
         spread = (weight * np.square(centred)).sum(axis=-1) * positives * (1 - positives / n)
         statistic = np.where(spread > _NO_GAIN, (n - 1) * np.square((total * centred).sum(axis=-1)) / spread, 0)
+        if np.any(cuts.unordered):
+            statistic = np.where(cuts.unordered, _level_statistic(weight, total), statistic)
         cut, gain, merit = _best_cut(_variance_gains(cuts), cuts)
         usable = merit > -np.inf
         if self.significance < 1:
@@ -156,4 +170,30 @@ class AssociationRule:
         return Choice(cut, gain, np.where(usable, statistic, -np.inf))
 
 
+def _level_statistic(weight: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """The chi-square statistic of levels by class, as the equally rare one of one degree (Wilson and Hilferty 1931)."""
+    n, positives = weight.sum(axis=-1), total.sum(axis=-1)
+    between = np.where(weight > 0, np.square(total) / weight, 0).sum(axis=-1) - np.square(positives) / n
+    spread = positives * (1 - positives / n)
+    statistic = np.where(spread > _NO_GAIN, (n - 1) * np.maximum(between, 0) / spread, 0)
+    degrees = np.maximum((weight > 0).sum(axis=-1) - 1, 1)
+    return np.maximum(7 / 9 + np.sqrt(degrees) * (np.cbrt(statistic / degrees) - 1 + 2 / (9 * degrees)), 0) ** 3
+
+
 SplitRule = VarianceRule | RandomCutRule | GainRatioRule | AssociationRule
+
+
+def level_order(rule: SplitRule, bins: Side, node_keys: np.ndarray) -> np.ndarray:
+    """Per node and feature, the codes in the order in which a category is cut: gaps, seen levels, unseen ones.
+
+    Sorted by mean target, the levels' best division into two sets is one of the cuts (Breiman et al. 1984).
+    Random cuts take a random order, and so a random set.
+    """
+    if isinstance(rule, RandomCutRule):
+        places = KeyedDraws.of(node_keys, "levels").random(bins.weight.shape)
+    else:
+        # In single precision, equal means stay equal however their sums were rounded.
+        places = (bins.total / np.where(bins.weight > 0, bins.weight, 1)).astype(np.float32)
+    places[bins.weight <= 0] = np.inf
+    places[..., MISSING_CODE] = -np.inf
+    return places.argsort(axis=-1, kind="stable")

@@ -1,59 +1,79 @@
-"""Quantile bins of the features, on whose borders the tree ensembles split."""
+"""The codes on which trees split: quantile bins of numbers, and the levels of categories."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.sql_text import quoted
+from foldwise.functions.sql_text import double, quoted
 from foldwise.learning.rows import Batch
-from foldwise.operators.ordering import running_totals
+from foldwise.operators.ordering import first_per_group, running_totals
+from foldwise.runtime import concurrently
 
 MISSING_CODE = 0
 MAX_BINS = 254
 DEFAULT_BINS = 32
+DEFAULT_LEVELS = 64
 
 
 @dataclass(frozen=True, eq=False)
 class Bins:
-    """Code 0 is a missing value. Other values get 1 plus the number of edges at or below them."""
+    """Code 0 is a missing value. A number gets 1 plus the number of its feature's edges at or below it.
+
+    ``levels`` lists the sorted levels of each category, by the feature's position. A level gets 1 plus its place
+    in that list, and all values that are not listed share the code after the last.
+    """
 
     features: tuple[str, ...]
     edges: tuple[np.ndarray, ...]
+    levels: Mapping[int, np.ndarray] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, frame: DataFrame, features: Sequence[str], max_bins: int, n_rows: int) -> Bins:
+    def fit(
+        cls,
+        frame: DataFrame,
+        features: Sequence[str],
+        max_bins: int,
+        n_rows: int,
+        categories: Sequence[str] = (),
+        max_levels: int = DEFAULT_LEVELS,
+    ) -> Bins:
         """Place the edges by exact counts of all rows, so that they do not depend on the partitioning.
 
         A feature with up to ``max_bins`` values gets a bin for each, however rare. Any other is cut into equal
-        shares, in which no value counts for more than one bin.
+        shares, in which no value counts for more than one bin. A category lists its ``max_levels`` commonest levels.
         """
-        if not 2 <= max_bins <= MAX_BINS:
-            raise ValueError(f"The number of bins has to be between 2 and {MAX_BINS}.")
-        cells = frame.select(F.posexplode(F.array(*map(quoted, features))).alias("feature", "value")).dropna()
-        mass = F.least(F.count("*") * max_bins, F.lit(n_rows))
-        counts = cells.groupBy("feature", "value").agg(mass.alias("mass"), F.lit(1).alias("values"))
-        share = f"floor((running_mass - mass / 2) / total_mass * {max_bins})"
-        bin_no = F.expr(f"if(total_values <= {max_bins}, running_values, {share})")
-        ranked = running_totals(counts, ["feature"], ["value"], ["mass", "values"])
-        lowest: list[list[float]] = [[] for _ in features]
-        for feature, _, value in sorted(ranked.groupBy("feature", bin_no).agg(F.min("value")).collect()):
-            lowest[feature].append(value)
-        return cls(tuple(features), tuple(np.array(values[1:]) for values in lowest))
-
-    @property
+        if not (2 <= max_bins <= MAX_BINS and 2 <= max_levels <= MAX_BINS):
+            raise ValueError(f"The number of bins or levels has to be between 2 and {MAX_BINS}.")
+
+        def cells(is_category: bool) -> DataFrame:
+            values = (quoted(feature) if (feature in categories) == is_category else "NULL" for feature in features)
+            return frame.selectExpr(f"posexplode(array({', '.join(values)}, double(NULL))) AS (feature, value)").dropna()
+
+        jobs = [partial(_lowest_of_bins, cells(False), max_bins, n_rows)]
+        jobs.append(partial(_commonest_levels, cells(True), max_levels) if categories else dict)
+        lowest, levels = concurrently(frame.sparkSession, jobs)
+        edges = tuple(np.array(lowest.get(position, [])[1:]) for position in range(len(features)))
+        return cls(tuple(features), edges, {position: np.array(own) for position, own in levels.items()})
+
+    @cached_property
     def width(self) -> int:
         """The number of codes of the feature that has most."""
-        return max(map(len, self.edges)) + 2
+        return max(map(len, [*self.edges, *self.levels.values()])) + 2
 
     def code(self, feature: int, values: np.ndarray) -> np.ndarray:
-        codes = np.searchsorted(self.edges[feature], values, side="right") + 1
-        return np.where(np.isnan(values), MISSING_CODE, codes)
+        if (levels := self.levels.get(feature)) is None:
+            places = np.searchsorted(self.edges[feature], values, side="right")
+        else:
+            places = np.searchsorted(levels, values)
+            places = np.where(levels.take(places, mode="clip") == values, places, len(levels))
+        return np.where(np.isnan(values), MISSING_CODE, places + 1)
 
     def encode(self, batch: Batch) -> np.ndarray:
         """One line of codes per feature. A feature that the batch lacks counts as missing."""
@@ -77,4 +97,31 @@ class Bins:
         splits = [[-math.inf, *(edges.tolist() or [np.finfo(float).max.item()]), math.inf] for edges in self.edges]
         bucketizer = Bucketizer(splitsArray=splits, inputCols=list(self.features), outputCols=buckets)
         codes = {f: F.expr(f"ifnull(smallint({b} + 1), {MISSING_CODE}S)") for f, b in zip(self.features, buckets)}
+        codes |= {self.features[no]: _level_code(self.features[no], levels) for no, levels in self.levels.items()}
         return bucketizer.transform(frame).withColumns(codes).drop(*buckets)
+
+
+def _level_code(feature: str, levels: np.ndarray) -> Column:
+    place = f"array_position(array({', '.join(map(double, levels))}), {quoted(feature)})"
+    return F.expr(f"ifnull(smallint(pmod({place} - 1, {len(levels) + 1}) + 1), {MISSING_CODE}S)")
+
+
+def _lowest_of_bins(cells: DataFrame, max_bins: int, n_rows: int) -> dict[int, list[float]]:
+    mass = F.least(F.count("*") * max_bins, F.lit(n_rows))
+    counts = cells.groupBy("feature", "value").agg(mass.alias("mass"), F.lit(1).alias("values"))
+    share = f"floor((running_mass - mass / 2) / total_mass * {max_bins})"
+    bin_no = F.expr(f"if(total_values <= {max_bins}, running_values, {share})")
+    ranked = running_totals(counts, ["feature"], ["value"], ["mass", "values"])
+    return _by_feature(ranked.groupBy("feature", bin_no).agg(F.min("value").alias("value")))
+
+
+def _commonest_levels(cells: DataFrame, max_levels: int) -> dict[int, list[float]]:
+    counts = cells.groupBy("feature", "value").count()
+    return _by_feature(first_per_group(counts, ["feature"], [F.desc("count"), "value"], max_levels, "place"))
+
+
+def _by_feature(few: DataFrame) -> dict[int, list[float]]:
+    values: dict[int, list[float]] = {}
+    for feature, value in sorted(few.select("feature", "value").collect()):
+        values.setdefault(feature, []).append(value)
+    return values

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.randomness import DEFAULT_SEED, row_hash
 from foldwise.functions.sql_text import quoted
-from foldwise.learning.bins import DEFAULT_BINS, Bins
+from foldwise.learning.bins import DEFAULT_BINS, DEFAULT_LEVELS, Bins
 from foldwise.learning.rows import Batch, Rows
 from foldwise.operators.blocks import Block, BlockTable, block_of
 from foldwise.operators.moments import ColumnStats, column_stats
@@ -72,8 +72,9 @@ class TrainingData:
     """Numeric features, a label, optional row weights and the tag columns that define folds.
 
     Classifiers need a label of 0 or 1. A row of weight 3 counts like three rows, also towards a leaf's
-    least size. Trees cut each feature into at most ``max_bins``. Use it in a ``with`` block, which frees its
-    caches afterwards.
+    least size. Trees cut each feature into at most ``max_bins``. The features in ``categories`` are codes without
+    an order, which trees divide into sets; the levels beyond the ``max_levels`` commonest go together as one.
+    Use it in a ``with`` block, which frees its caches afterwards.
     """
 
     def __init__(
@@ -86,13 +87,19 @@ class TrainingData:
         weight: str | None = None,
         seed: int = DEFAULT_SEED,
         max_bins: int = DEFAULT_BINS,
+        categories: Sequence[str] = (),
+        max_levels: int = DEFAULT_LEVELS,
     ):
+        if unknown := set(categories) - set(features):
+            raise ValueError(f"The categories {sorted(unknown)} are not among the features.")
         self.key = key
         self.label = label
         self.features = tuple(features)
         self.tags = tuple(tags)
         self.seed = seed
         self.max_bins = max_bins
+        self.categories = tuple(categories)
+        self.max_levels = max_levels
         self.is_weighted = weight is not None
         self.spark = frame.sparkSession
         narrow = frame.dropna(subset=[label]).selectExpr(
@@ -126,7 +133,14 @@ class TrainingData:
 
     @property
     def bins(self) -> Bins:
-        return self._once("bins", lambda: Bins.fit(self.frame, self.features, self.max_bins, self.n_rows))
+        def fit() -> Bins:
+            return Bins.fit(self.frame, self.features, self.max_bins, self.n_rows, self.categories, self.max_levels)
+
+        return self._once("bins", fit)
+
+    def bins_for(self, rows: Rows) -> Bins:
+        """The bins of a fit on these rows. Here all fits share them."""
+        return self.bins
 
     def is_binned_by(self, bins: Bins | None) -> bool:
         return bins is not None and bins is self._cached.get("bins")

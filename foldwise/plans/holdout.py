@@ -20,22 +20,39 @@ from foldwise.functions.values import clip
 from foldwise.learners.catalog import learner_named
 from foldwise.learners.neural import NeuralNet
 from foldwise.learners.trees.boosting import AdaBoost, GainTrees, GradientBoost, NewtonBoost
-from foldwise.learners.trees.forests import BaggedTrees, ConditionalForest, ExtraTrees, RandomForest, WeightedForest
+from foldwise.learners.trees.forests import (
+    BaggedTrees,
+    ConditionalForest,
+    DepthTree,
+    ExtraTrees,
+    RandomForest,
+    WeightedForest,
+)
 from foldwise.learning.base import Fit, Learner, Model, fit_all
-from foldwise.learning.bins import DEFAULT_BINS
+from foldwise.learning.bins import DEFAULT_BINS, DEFAULT_LEVELS
 from foldwise.learning.data import TrainingData
 from foldwise.learning.rows import ALL_ROWS, Folds
 from foldwise.learning.scoring import permutation_importance, score
 from foldwise.learning.tuning import SelfTuning
-from foldwise.operators.encoding import Levels
+from foldwise.operators.encoding import Levels, coded_levels
 from foldwise.operators.joins import lookup
 from foldwise.operators.moments import column_stats
 from foldwise.operators.resampling import with_folds, with_splits
 from foldwise.operators.reshaping import stack
-from foldwise.plans.passengers import BASIC_FEATURES, KEY, LABEL, MEASURES, labelled, unlabelled
+from foldwise.plans.passengers import (
+    BASIC_FEATURES,
+    CATEGORIES,
+    KEY,
+    LABEL,
+    MEASURES,
+    NUMBERS,
+    labelled,
+    unlabelled,
+    with_categories,
+)
 from foldwise.preprocessing.components import fit_pca
 from foldwise.preprocessing.imputation import fit_median_fill
-from foldwise.runtime import concurrently, materialize
+from foldwise.runtime import concurrently, materialize, spread
 from foldwise.sources.outputs import OutputFolder, summary_table
 
 FITTED_SHARE = 0.8
@@ -188,6 +205,39 @@ def fit_gain_ratio_trees(
     return _fit_and_score(_passengers(spark, data_dir, seed, fill_gaps=False), learners, out, seed, max_bins, settings)
 
 
+def fit_category_ensembles(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    categories: Sequence[str] = CATEGORIES,
+    seed: int = DEFAULT_SEED,
+    max_bins: int = DEFAULT_BINS,
+    max_levels: int = DEFAULT_LEVELS,
+) -> DataFrame:
+    """Score with a deep tree, two forests and two boosters that divide categories into sets of values.
+
+    A value that the fitted rows lack is scored like a missing one.
+    """
+    out = OutputFolder.for_job(spark, "fit_category_ensembles", out_dir)
+    learners = {
+        "deep_tree": DepthTree(depth=30, min_leaf=50),
+        "random_forest": RandomForest(),
+        "cond_forest": ConditionalForest(),
+        "newton_boost": NewtonBoost(),
+        "gain_trees": GainTrees(rounds=5),
+    }
+    codes = [f"{category}_code" for category in categories]
+    rows = materialize(with_categories(spread(_passengers(spark, data_dir, seed, fill_gaps=False), KEY)))
+    levels = Levels.of(out.write_table("levels", coded_levels(rows.where(_IS_FITTED), categories)))
+    rows = levels.encode(rows, ["role", KEY], categories)
+    settings = {"seed": seed, "max_bins": max_bins, "categories": codes, "max_levels": max_levels}
+    with TrainingData(rows.where(_IS_FITTED), KEY, LABEL, [*NUMBERS, *codes], **settings) as data:
+        models = dict(zip(learners, fit_all(data, [Fit(learner) for learner in learners.values()])))
+    out.save("models", models)
+    out.write_report("importance", ({"model": name} | model.importance() for name, model in models.items()))
+    return _scores(rows, models)
+
+
 def shuffled_feature_importance(
     spark: SparkSession, data_dir: str, model: str = "naive_bayes", shuffles: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -20,6 +20,7 @@ POOLED_KEY = ("is_train", KEY)
 MEASURES = ("age", "fare")
 NUMBERS = ("pclass", "age", "sibsp", "parch", "fare")
 BASIC_FEATURES = ("pclass", "female", "age", "sibsp", "parch", "fare")
+CATEGORIES = ("title", "sex", "deck", "embarked")
 
 # Words in a name and the title that each stands for. The first rule that matches decides.
 TITLE_RULES = {
@@ -79,6 +80,11 @@ def deck() -> Column:
     return fill_blank(initial(F.col("cabin")), NO_VALUE)
 
 
+def with_categories(frame: DataFrame) -> DataFrame:
+    """Add ``title`` and ``deck``, and let a null port count as an empty one."""
+    return frame.withColumns({"title": title(), "deck": deck(), "embarked": F.coalesce("embarked", F.lit(""))})
+
+
 def family_size() -> Column:
     """Ticket class plus siblings and spouses: high for large families in the cheap classes."""
     return F.try_add("pclass", "sibsp")
