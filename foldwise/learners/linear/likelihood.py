@@ -45,7 +45,7 @@ class Design:
     @classmethod
     def of(cls, data: TrainingData, fit: Fit) -> Design:
         features = fit.learner.features_in(data)
-        stats = [data.stats[feature] for feature in features]
+        stats = [data.stats_for(fit.rows)[feature] for feature in features]
         shifts = tuple(s.mean or 0.0 for s in stats)
         scales = tuple(s.scale for s in stats)
         return cls(fit.rows, features, shifts, scales, fit.learner.fills_in(data))

@@ -85,10 +85,11 @@ class IndependentTrees(Learner):
         saplings = [Sapling.plant(s, replace(growth, depth=depth), seed) for (s, growth, seed), depth in depths.items()]
         grown = dict(zip(depths, grow(data.cells(rows for _, rows in fits), saplings)))
         models = []
-        for (learner, _), own in zip(fits, kinds):
+        for (learner, rows), own in zip(fits, kinds):
             trees = [learner.prune(grown[kind].cut_to(learner.depth)) for kind in own]
             share = 1 / sum(tree.roots for tree in trees)
-            models.append(TreeEnsemble(data.bins, [tree.predicting(tree.means) for tree in trees], len(trees), share))
+            voters = [tree.predicting(tree.means) for tree in trees]
+            models.append(TreeEnsemble(data.bins_for(rows), voters, len(trees), share))
         return models
 
 
@@ -162,6 +163,9 @@ class RandomForest(IndependentTrees):
 
     bootstraps: ClassVar[bool] = True
 
+    def limited_to(self, n_features: int) -> Learner:
+        return replace(self, features_per_split=self.features_per_split and min(self.features_per_split, n_features))
+
     def drawn_features(self, n_features: int) -> int:
         return math.isqrt(n_features) if self.features_per_split is None else self.features_per_split
 

@@ -55,7 +55,7 @@ class Sample(Protocol):
 
 def rows_seed(seed: int, rows: Rows) -> int:
     """A seed of its own for each set of rows, whatever else is fitted alongside."""
-    return zlib.crc32(f"{seed}:{rows.sql()}".encode())
+    return zlib.crc32(f"{seed}:{rows.unviewed.sql()}".encode())
 
 
 @dataclass(frozen=True)

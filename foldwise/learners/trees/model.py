@@ -82,7 +82,7 @@ class Tree:
         right = code > self.nodes["cut"][node]
         if len(self.sets):
             set_no = self.nodes["set_no"][node]
-            right = np.where(set_no > 0, self.sets[set_no - 1, code >> 3] >> (code & 7) & 1 == 0, right)
+            right = np.where(set_no > 0, ((self.sets[set_no - 1, code >> 3] >> (code & 7)) & 1) == 0, right)
         return np.where(code == MISSING_CODE, ~self.nodes["missing_left"][node], right)
 
     def router(self, codes: np.ndarray, width: int) -> Callable[[np.ndarray | int], np.ndarray]:

@@ -51,9 +51,13 @@ class Model(ABC):
 
     @property
     def is_portable(self) -> bool:
-        """Whether it can be saved and sent to tasks."""
+        """Whether it can be sent to tasks, to ``predict`` there."""
         return True
 
+    @property
+    def can_be_saved(self) -> bool:
+        return self.is_portable
+
 
 class SessionModel(Model):
     """A model that lives in the Spark session, like one of MLlib, and so scores only through ``attach``."""
@@ -118,6 +122,10 @@ class Learner(ABC):
         variants = self.grid(100, n_features)
         return variants[rng.integers(len(variants))]
 
+    def limited_to(self, n_features: int) -> Learner:
+        """The nearest settings that are possible with so few features."""
+        return self
+
     def features_in(self, data: TrainingData) -> tuple[str, ...]:
         chosen = data.features if self.features is None else self.features
         if unknown := set(chosen) - set(data.features):

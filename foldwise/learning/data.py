@@ -125,18 +125,22 @@ class TrainingData:
 
     @property
     def n_rows(self) -> int:
-        return self._once("count", self.frame.count)
+        return self.once("count", self.frame.count)
 
     @property
     def stats(self) -> dict[str, ColumnStats]:
-        return self._once("stats", lambda: column_stats(self.frame, self.features))
+        return self.once("stats", lambda: column_stats(self.frame, self.features))
 
     @property
     def bins(self) -> Bins:
         def fit() -> Bins:
             return Bins.fit(self.frame, self.features, self.max_bins, self.n_rows, self.categories, self.max_levels)
 
-        return self._once("bins", fit)
+        return self.once("bins", fit)
+
+    def stats_for(self, rows: Rows) -> dict[str, ColumnStats]:
+        """The centres and scales in which a fit on these rows does its arithmetic. Here all fits share them."""
+        return self.stats
 
     def bins_for(self, rows: Rows) -> Bins:
         """The bins of a fit on these rows. Here all fits share them."""
@@ -156,7 +160,7 @@ class TrainingData:
         def pack() -> Source:
             return self._row_source(BlockTable.pack(self._hashed_rows(), self._layout | {"tags": self.tags}))
 
-        return self._once("rows", pack)
+        return self.once("rows", pack)
 
     def shuffled_rows(self) -> Source:
         """The table in blocks that are random samples, so that shuffling a feature within each needs no shuffle.
@@ -174,7 +178,7 @@ class TrainingData:
             partitions = min(blocks, max(self.frame.rdd.getNumPartitions(), 1))
             return self._row_source(BlockTable.of_groups(dealt, "_block", in_order, partitions))
 
-        return self._once("shuffled rows", shuffle)
+        return self.once("shuffled rows", shuffle)
 
     def expect(self, selections: Iterable[Rows]) -> None:
         """Announce sets of rows that ``cells`` will be asked for, so that one scan counts them all."""
@@ -187,9 +191,10 @@ class TrainingData:
         """
         self.expect(selections)
         expected = tuple(self._expected)
-        return self._once(expected, lambda: self._count_cells(expected))
+        return self.once(expected, lambda: self._count_cells(expected))
 
-    def _once(self, name: Hashable, build: Callable[[], Any]) -> Any:
+    def once(self, name: Hashable, build: Callable[[], Any]) -> Any:
+        """Build something from the table for the first caller that names it; all others get the same."""
         with self._locks.setdefault(name, threading.Lock()):
             if name not in self._cached:
                 self._cached[name] = build()

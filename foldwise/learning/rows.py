@@ -11,6 +11,9 @@ import numpy as np
 from foldwise.functions.keyed_draws import KeyedDraws
 from foldwise.functions.sql_text import quoted
 
+# Where each resample has preprocessing of its own, this tag says through which the rows are seen.
+VIEW = "_view"
+
 
 @dataclass(frozen=True)
 class Rows:
@@ -35,6 +38,14 @@ class Rows:
     def tags(self) -> list[str]:
         return [tag for tag, _, _ in self.conditions]
 
+    @property
+    def view_no(self) -> int:
+        return next(value for tag, value, _ in self.conditions if tag == VIEW)
+
+    @property
+    def unviewed(self) -> Rows:
+        return replace(self, conditions=tuple(condition for condition in self.conditions if condition[0] != VIEW))
+
     def sql(self) -> str:
         tests = [f"int({quoted(tag)}) {'=' if equal else '!='} {value}" for tag, value, equal in self.conditions]
         return " AND ".join(tests) or "true"

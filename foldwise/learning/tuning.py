@@ -193,6 +193,10 @@ class TunedModel(Model):
     def is_portable(self) -> bool:
         return self.model.is_portable
 
+    @property
+    def can_be_saved(self) -> bool:
+        return self.model.can_be_saved
+
     def predict(self, batch: Batch) -> np.ndarray:
         return self.model.predict(batch)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.values import indicator
 from foldwise.operators.joins import lookup, row_bytes
 from foldwise.operators.ordering import with_position
-from foldwise.operators.reshaping import lengthen
+from foldwise.operators.reshaping import MAX_WIDE_COLUMNS, lengthen
 from foldwise.runtime import collect_small, materialize
 
 LEVEL_SCHEMA = "column_name string, value string, code bigint"
@@ -51,26 +51,36 @@ class Levels:
     def encode(self, frame: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Add ``<column>_code`` for each column; null for a null or unseen value."""
         for column in columns:
-            frame = self._translate(frame, key, column, column, "value", "code", f"{column}_code")
+            frame = self.translate(frame, key, column, column, "value", "code", f"{column}_code")
         return frame
 
+    def dummies(self, columns: Sequence[str], first_code: int = 2) -> dict[str, Column]:
+        """For encoded rows, a 0/1 column ``<column>_<code>`` per level from ``first_code`` on.
+
+        They are named by code, because Spark takes names that differ only in case for the same.
+        """
+        if sum(self.counts.get(column, 0) for column in columns) > MAX_WIDE_COLUMNS:
+            raise ValueError(f"There are more than {MAX_WIDE_COLUMNS} levels; use a sparse design instead.")
+        levels = ((column, code) for column in columns for code in range(first_code, self.counts.get(column, 0) + 1))
+        return {f"{column}_{code}": indicator(F.col(f"{column}_code") == code) for column, code in levels}
+
     def decode(self, frame: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Restore each column, as text, from its ``<column>_code``."""
         for column in columns:
-            frame = self._translate(frame, key, column, f"{column}_code", "code", "value", column)
+            frame = self.translate(frame, key, column, f"{column}_code", "code", "value", column)
         return frame
 
     def mask_unseen(self, frame: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Set values that are not levels to null, and count those cells per row in ``masked``."""
         frame = frame.withColumn("masked", F.lit(0))
         for column in columns:
-            frame = self._translate(frame, key, column, column, "value", "column_name", "_seen")
+            frame = self.translate(frame, key, column, column, "value", "column_name", "_seen")
             unseen = F.isnull("_seen") & F.isnotnull(column)
             changes = {column: F.when(~unseen, F.col(column)), "masked": F.col("masked") + indicator(unseen)}
             frame = frame.withColumns(changes).drop("_seen")
         return frame
 
-    def _translate(
+    def translate(
         self, frame: DataFrame, key: Sequence[str], column: str, given: str, known: str, wanted: str, name: str
     ) -> DataFrame:
         """Look ``given`` up in the field ``known`` of one column's levels, and add ``wanted`` as ``name``."""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldwise.functions.text import MatchMode, apply_rules, fill_blank, first_match, first_token, initial
+from foldwise.functions.text import MatchMode, apply_rules, first_match, first_token, initial
 from foldwise.functions.values import map_values, recode, truncate
 from foldwise.operators import encoding, joins, reshaping
 from foldwise.operators.encoding import Levels, coded_levels, distinct_levels, pool_rare, replace_by_codes
@@ -167,9 +167,6 @@ def filter_by_pattern(
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a sparse numeric matrix of both tables, with dummies for the training levels."""
-    categories = ["sex", "deck", "embarked"]
-    both = pooled(spark, data_dir).withColumns(
-        {"deck": passengers.deck(), "embarked": fill_blank(F.col("embarked"), passengers.USUAL_PORT)}
-    )
+    both, categories = passengers.with_dummy_categories(pooled(spark, data_dir)), passengers.DUMMY_CATEGORIES
     levels = Levels.fit(both.where("is_train"), categories)
     return encoding.design_matrix(both, POOLED_KEY, NUMBERS, categories, levels)

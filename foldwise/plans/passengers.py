@@ -21,6 +21,7 @@ MEASURES = ("age", "fare")
 NUMBERS = ("pclass", "age", "sibsp", "parch", "fare")
 BASIC_FEATURES = ("pclass", "female", "age", "sibsp", "parch", "fare")
 CATEGORIES = ("title", "sex", "deck", "embarked")
+DUMMY_CATEGORIES = ("sex", "deck", "embarked")
 
 # Words in a name and the title that each stands for. The first rule that matches decides.
 TITLE_RULES = {
@@ -85,6 +86,11 @@ def with_categories(frame: DataFrame) -> DataFrame:
     return frame.withColumns({"title": title(), "deck": deck(), "embarked": F.coalesce("embarked", F.lit(""))})
 
 
+def with_dummy_categories(frame: DataFrame) -> DataFrame:
+    """Add ``deck``, and take the usual port for a blank one."""
+    return frame.withColumns({"deck": deck(), "embarked": fill_blank(F.col("embarked"), USUAL_PORT)})
+
+
 def family_size() -> Column:
     """Ticket class plus siblings and spouses: high for large families in the cheap classes."""
     return F.try_add("pclass", "sibsp")

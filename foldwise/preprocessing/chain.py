@@ -17,6 +17,7 @@ from foldwise.preprocessing.scaling import SpatialSign, fit_range_scaler, fit_re
 from foldwise.runtime import collect_small
 
 # All steps, in the order in which they act: filters, power transforms, scaling, filling, projections.
+# ``standardise`` centres and scales like ``center`` and ``scale``, but counts the filled values too.
 STEP_ORDER = (
     "drop_constant",
     "drop_near_constant",
@@ -31,6 +32,7 @@ STEP_ORDER = (
     "neighbour_fill",
     "bagged_fill",
     "median_fill",
+    "standardise",
     "pca",
     "ica",
     "spatial_sign",
