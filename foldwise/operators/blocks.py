@@ -74,13 +74,14 @@ class BlockTable:
 
     @classmethod
     def of_groups(cls, frame: DataFrame, by: str, build: Callable[[pa.Table], Block], partitions: int) -> BlockTable:
-        """One block for each value of ``by``, which the caller has chosen so that every group is small."""
+        """One block for each number in ``by``, which the caller has chosen so that every group is small."""
         ship_package(frame.sparkSession)
 
         def to_block(group: pa.Table) -> pa.Table:
             return pa.Table.from_batches([_block_row(build(group))])
 
-        return cls(frame.repartition(partitions, by).groupBy(by).applyInArrow(to_block, "block binary"), partitions)
+        dealt = frame.withColumn(by, F.col(by).cast("int")).repartitionById(partitions, by)
+        return cls(dealt.groupBy(by).applyInArrow(to_block, "block binary"), partitions)
 
     def updated(self, change: Callable[[Block], Block]) -> BlockTable:
         """A table of changed blocks. It is checkpointed, so a long chain of updates has no long lineage."""

@@ -18,6 +18,7 @@ JOB_MODULES = (
     "holdout",
     "tuning",
     "selection",
+    "wide",
     "evaluation",
     "blending",
     "submissions",

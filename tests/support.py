@@ -138,6 +138,18 @@ def logistic_regression(terms, label, weight=1.0) -> tuple[np.ndarray, np.ndarra
     return coefficients, np.sqrt(np.diag(np.linalg.inv(information)))
 
 
+def elastic_net_slopes(terms: pd.DataFrame, label, coefficients: pd.Series, l1: float, l2: float) -> pd.Series:
+    """Per term, the subgradient of the penalised summed logistic loss that is nearest to 0."""
+    return penalised_slopes(terms.T @ (sigmoid(terms @ coefficients) - label), coefficients, l1, l2)
+
+
+def penalised_slopes(gradient: pd.Series, coefficients: pd.Series, l1: float, l2: float) -> pd.Series:
+    smooth = gradient + l2 * coefficients
+    slopes = (smooth + l1 * np.sign(coefficients)).where(coefficients != 0, smooth - smooth.clip(-l1, l1))
+    slopes["intercept"] = gradient["intercept"]
+    return slopes
+
+
 def t_two_sided(statistic: float, degrees: int) -> float:
     """By numerical integration: with t = sqrt(degrees) tan(a), the density of a is a power of cos(a)."""
     points, weights = _QUADRATURE
