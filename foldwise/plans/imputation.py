@@ -13,10 +13,12 @@ from foldwise.learning.bins import DEFAULT_BINS
 from foldwise.plans import passengers
 from foldwise.plans.passengers import BASIC_FEATURES, KEY, MEASURES, NUMBERS, POOLED_KEY, gap_count, labelled, pooled
 from foldwise.preprocessing.imputation import fit_bagged_fill, fit_median_fill, fit_neighbour_fill, fit_regression_fill
-from foldwise.preprocessing.normal_model import NormalModel
+from foldwise.preprocessing.normal_model import Bounds, NormalModel, check_bounds
 from foldwise.runtime import spread
 from foldwise.sources.outputs import OutputFolder
 
+POSSIBLE_VALUES = {"age": (0, 90), "fare": (0, None)}
+
 
 def _with_filled(completed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn ``gaps_before`` into ``filled``; a gap stays open where its column had nothing to learn from."""
@@ -50,6 +52,17 @@ def impute_em_draws(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     return completed.select(*POOLED_KEY, *columns, "drawn")
 
 
+def impute_within_bounds(
+    spark: SparkSession, data_dir: str, bounds: Bounds = POSSIBLE_VALUES, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Fill age and fare with random draws that stay within the caller's bounds, so that none is impossible."""
+    bounds = dict.fromkeys(MEASURES, (None, None)) | dict(bounds)
+    check_bounds(bounds)
+    both = pooled(spark, data_dir).withColumn("drawn", gap_count(MEASURES))
+    completed = NormalModel.fit(both, NUMBERS).fill_within_bounds(both, POOLED_KEY, bounds, seed)
+    return completed.select(*POOLED_KEY, *MEASURES, "drawn")
+
+
 def impute_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a missing age from fare and three other columns, and a missing fare likewise from age."""
     both = pooled(spark, data_dir)

@@ -9,14 +9,17 @@ from __future__ import annotations
 import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.randomness import DEFAULT_SEED, bootstrap_count, standard_normal, uniform
+from foldwise.functions.keyed_draws import KeyedDraws
+from foldwise.functions.randomness import DEFAULT_SEED, bootstrap_count, row_hash, standard_normal, uniform
 from foldwise.functions.sql_text import quoted
+from foldwise.functions.truncated_normal import truncated_draws
 from foldwise.functions.values import clip
 from foldwise.operators.blocks import Block, BlockTable
 from foldwise.operators.moments import RELATIVE_TOLERANCE, column_means, cross_products
@@ -28,6 +31,20 @@ MAX_LEVELS = 200
 MAX_COLLECTED_SUMS = 200_000
 MAX_ITERATIONS = 1_000
 
+# The least and the greatest value that a column's draws may have; None leaves that side open.
+Bounds = Mapping[str, tuple[float | None, float | None]]
+# A variable that the others explain but for this share of its variance has none of its own.
+_NO_VARIANCE = 1e-9
+
+
+def check_bounds(bounds: Bounds) -> np.ndarray:
+    """The lower and the upper bounds as two lines, with open sides infinite."""
+    sides = [(-np.inf if low is None else low, np.inf if high is None else high) for low, high in bounds.values()]
+    for column, (low, high) in zip(bounds, sides):
+        if not (low <= high and low < np.inf and high > -np.inf):
+            raise ValueError(f"No value of {column} lies between the bounds {low} and {high}.")
+    return np.array(sides, float).T
+
 
 @dataclass(frozen=True, eq=False)
 class NormalModel:
@@ -76,7 +93,8 @@ class NormalModel:
         places = {column: self.numbers.index(column) for column in columns}
         changes = {column: F.coalesce(column, F.expr(f"_completed[{no}]")) for column, no in places.items()}
         changes |= {f"{column}_sd": F.expr(f"_completed[{len(self.mean) + no}]") for column, no in places.items()}
-        return self._fill(frame.withColumns({f"{column}_sd": F.lit(0.0) for column in columns}), columns, {}, changes)
+        observed = frame.withColumns({f"{column}_sd": F.lit(0.0) for column in columns})
+        return self._fill(observed, columns, partial(self._complete, []), [], changes)
 
     def fill_with_draws(
         self, frame: DataFrame, keys: Sequence[str], columns: Sequence[str], seed: int = DEFAULT_SEED
@@ -90,47 +108,83 @@ class NormalModel:
                 indicators = F.slice("_completed", first + 1, len(levels) - 1)
                 changes[column] = F.coalesce(column, _draw_level(levels, indicators, uniform(keys, seed, column)))
             first += len(levels[1:])
-        return self._fill(frame, columns, noise, changes)
+        complete = partial(self._complete, [self.numbers.index(column) for column in noise])
+        return self._fill(frame, columns, complete, list(noise.values()), changes)
+
+    def fill_within_bounds(
+        self, frame: DataFrame, keys: Sequence[str], bounds: Bounds, seed: int = DEFAULT_SEED
+    ) -> DataFrame:
+        """Fill the numbers in ``bounds`` with one joint draw from their conditional law, truncated to the bounds.
+
+        Observed cells stay as they are, even outside the bounds.
+        """
+        places = [self.numbers.index(column) for column in bounds]
+        changes = {column: F.coalesce(column, F.expr(f"_completed[{no}]")) for column, no in zip(bounds, places)}
+        complete = partial(self._complete_within, np.array(places), check_bounds(bounds))
+        return self._fill(frame, list(bounds), complete, [row_hash(keys, seed, "bounded draws")], changes)
 
     def _fill(
-        self, frame: DataFrame, columns: Sequence[str], noise: Mapping[str, Column], changes: dict[str, Column]
+        self,
+        frame: DataFrame,
+        columns: Sequence[str],
+        complete: Callable[..., np.ndarray],
+        further: Sequence[Column],
+        changes: dict[str, Column],
     ) -> DataFrame:
         """Apply ``changes`` to the rows with a gap in ``columns``; only those go through Python.
 
-        The changes can read ``_completed``: all variables with their gaps filled, and then their deviations.
+        The changes can read ``_completed``: what ``complete`` makes of all variables and the ``further`` inputs.
         """
         ship_package(frame.sparkSession)
         size = len(self.mean)
-        noisy = [self.numbers.index(column) for column in noise]
 
         @F.arrow_udf("array<double>")
-        def complete(*arrays: pa.Array) -> pa.Array:
-            inputs = np.column_stack([array.to_numpy(zero_copy_only=False) for array in arrays])
-            completed = self._complete(inputs[:, :size], noisy, inputs[:, size:])
-            return pa.FixedSizeListArray.from_arrays(completed.ravel(), 2 * size).cast(pa.list_(pa.float64()))
+        def completion(*arrays: pa.Array) -> pa.Array:
+            inputs = [array.to_numpy(zero_copy_only=False) for array in arrays]
+            lines = complete(np.column_stack(inputs[:size]), *inputs[size:])
+            return pa.FixedSizeListArray.from_arrays(lines.ravel(), lines.shape[1]).cast(pa.list_(pa.float64()))
 
         has_gap = F.expr(" OR ".join(f"{quoted(column)} IS NULL" for column in columns))
-        completed = complete(*_variables(self.numbers, self.levels), *noise.values())
+        completed = completion(*_variables(self.numbers, self.levels), *further)
         filled = frame.where(has_gap).withColumn("_completed", completed).withColumns(changes).drop("_completed")
         return filled.unionByName(frame.where(~has_gap))
 
-    def _complete(self, values: np.ndarray, noisy: Sequence[int], noise: np.ndarray) -> np.ndarray:
+    def _complete(self, noisy: Sequence[int], values: np.ndarray, *noise: np.ndarray) -> np.ndarray:
+        """All variables with their gaps filled, and then their deviations."""
         deviations = np.zeros_like(values)
         all_noise = np.zeros_like(values)
-        all_noise[:, noisy] = noise
-        patterns = np.packbits(np.isnan(values), axis=1)
-        order = np.lexsort(patterns.T)
-        for rows in np.split(order, 1 + np.flatnonzero(np.diff(patterns[order], axis=0).any(axis=1))):
-            gaps = np.isnan(values[rows[0]])
+        all_noise[:, noisy] = np.transpose(noise)
+        for rows, gaps in _by_pattern(values):
             # With the drawn variables first, the others get their mean given those draws.
             missing = np.array(sorted(np.flatnonzero(gaps), key=lambda position: position not in noisy), int)
-            slopes, residual = _conditional(self.covariance, missing, ~gaps)
-            means = self.mean[missing] + np.einsum("ij,kj->ik", values[rows][:, ~gaps] - self.mean[~gaps], slopes)
+            means, residual = self._given(values[rows], missing, ~gaps)
             draws = np.einsum("ij,kj->ik", all_noise[np.ix_(rows, missing)], _lower_root(residual))
             values[np.ix_(rows, missing)] = means + draws
             deviations[np.ix_(rows, missing)] = np.sqrt(np.maximum(np.diag(residual), 0))
         return np.hstack([values, deviations])
 
+    def _complete_within(self, places: np.ndarray, box: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        for rows, gaps in _by_pattern(values):
+            missing = places[gaps[places]]
+            means, residual = self._given(values[rows], missing, ~gaps)
+            varies = np.diag(residual) > _NO_VARIANCE * np.diag(self.covariance)[missing]
+            root, draws = _lower_root(residual * np.outer(varies, varies)), KeyedDraws.of(keys[rows])
+            values[np.ix_(rows, missing)] = truncated_draws(means, root, *box[:, gaps[places]], draws)
+        return values
+
+    def _given(self, values: np.ndarray, missing: np.ndarray, observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's conditional means of the missing variables, and their conditional covariance."""
+        slopes, residual = _conditional(self.covariance, missing, observed)
+        return self.mean[missing] + np.einsum("ij,kj->ik", values[:, observed] - self.mean[observed], slopes), residual
+
+
+def _by_pattern(values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of each pattern of gaps, and the pattern."""
+    patterns = np.packbits(np.isnan(values), axis=1)
+    order = np.lexsort(patterns.T)
+    for rows in np.split(order, 1 + np.flatnonzero(np.diff(patterns[order], axis=0).any(axis=1))):
+        yield rows, np.isnan(values[rows[0]])
+
 
 def _commonest_first(frame: DataFrame, column: str) -> tuple:
     counted = frame.dropna(subset=[column]).groupBy(column).count()
