@@ -7,7 +7,10 @@ counted apart and otherwise ignored.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import ClassVar
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +18,13 @@ from foldwise.functions import distributions
 from foldwise.functions.distributions import SMALLEST_P_VALUE, as_column
 from foldwise.functions.sql_text import double, quoted
 from foldwise.functions.values import CLASS_THRESHOLD, clip
+from foldwise.operators.aggregates import Aggregate, aggregate_groups
 from foldwise.operators.joins import lookup
 from foldwise.operators.ordering import SLICE, running_totals, so_far, value_slices
-from foldwise.operators.reshaping import lengthen
+from foldwise.operators.reshaping import lengthen, stack
 from foldwise.runtime import collect_small, materialize
 
-Scorer = Callable[[Column, Column], Column]
+Scorer = Callable[[Column, Column], Column] | Aggregate
 
 _ROWS = "(tp + fp + fn + tn)"
 # Each rate as SQL over the four confusion counts; null where it would divide by zero.
@@ -224,16 +228,42 @@ def apply_scorers(
 ) -> DataFrame:
     """One row per group and named scorer.
 
-    A scorer turns the 0/1 label and the score into an aggregate Column. Spark then adds it up in
-    parts, so a group may be of any size.
+    A scorer turns the 0/1 label and the score into an aggregate Column, or is a Python ``Aggregate`` that gets them
+    as two arrays and returns one value. Either is added up in parts, so a group may be of any size.
     """
-    positive = (F.col(label) == 1).cast("int")
-    results = (
+    positive, rows = (F.col(label) == 1).cast("int"), frame.dropna(subset=[score])
+    results = [
+        aggregate_groups(rows, by, [positive, score], _Counted(scorer)).withColumn("scorer", F.lit(name))
+        for name, scorer in scorers.items()
+        if isinstance(scorer, Aggregate)
+    ]
+    if in_sql := [
         F.struct(F.lit(name).alias("scorer"), scorer(positive, F.col(score)).cast("double").alias("value"))
         for name, scorer in scorers.items()
-    )
-    scored = frame.dropna(subset=[score]).groupBy(*by).agg(F.count("*").alias("n"), F.array(*results).alias("all"))
-    return scored.select(*by, "n", F.inline("all")).select(*by, "scorer", "n", "value")
+        if not isinstance(scorer, Aggregate)
+    ]:
+        scored = rows.groupBy(*by).agg(F.count("*").alias("n"), F.array(*in_sql).alias("all"))
+        results.append(scored.select(*by, "n", F.inline("all")))
+    return stack(results).select(*by, "scorer", "n", "value")
+
+
+@dataclass(frozen=True)
+class _Counted(Aggregate):
+    scorer: Aggregate
+
+    returns: ClassVar[str] = "n bigint, value double"
+
+    def start(self) -> tuple:
+        return 0, self.scorer.start()
+
+    def add(self, state: tuple, labels: np.ndarray, scores: np.ndarray) -> tuple:
+        return state[0] + len(scores), self.scorer.add(state[1], labels, scores)
+
+    def merge(self, state: tuple, other: tuple) -> tuple:
+        return state[0] + other[0], self.scorer.merge(state[1], other[1])
+
+    def finish(self, state: tuple) -> tuple:
+        return state[0], self.scorer.finish(state[1])
 
 
 def residual_summary(frame: DataFrame, by: Sequence[str], residual: str, views: Mapping[str, Column]) -> DataFrame:

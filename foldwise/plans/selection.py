@@ -16,12 +16,14 @@ from foldwise.learning.bins import DEFAULT_BINS
 from foldwise.learning.data import TrainingData
 from foldwise.learning.rows import ALL_ROWS, Folds
 from foldwise.learning.tuning import SelfTuning
+from foldwise.operators.aggregates import Aggregate
 from foldwise.operators.resampling import with_nested_folds
 from foldwise.plans.features import FEATURES, prepared_tables
 from foldwise.plans.passengers import BASIC_FEATURES, KEY, LABEL, MEASURES, labelled
 from foldwise.preprocessing.imputation import fit_median_fill
 from foldwise.selection.elimination import Elimination, eliminate
 from foldwise.selection.filtering import filter_features
+from foldwise.selection.scorers import KeepingRule, is_significant
 from foldwise.selection.search import WHOLE_TABLE, Searches, anneal, evolve
 from foldwise.selection.shadows import ShadowTest, judge_against_shadows, not_rejected
 from foldwise.selection.subset_trees import SubsetJudge
@@ -111,14 +113,19 @@ def select_by_filter(
     grid_size: int = 3,
     seed: int = DEFAULT_SEED,
     max_bins: int = DEFAULT_BINS,
+    scorer: Aggregate | None = None,
+    keep: KeepingRule = is_significant,
 ) -> DataFrame:
-    """Keep the features that differ between the classes, and cross-validate a tuned tree on them."""
+    """Keep the features that differ between the classes, and cross-validate a tuned tree on them.
+
+    With the caller's own ``scorer`` and rule to ``keep`` by, its score takes the place of the F statistic.
+    """
     derived = {"name_length": F.length("name"), "no_ticket": 1 - indicator(F.col("ticket") != "")}
     train = labelled(spark, data_dir).withColumns(derived)
     features = [*BASIC_FEATURES, *derived]
     tree = SelfTuning(learner=DepthTree(), folds=INNER_FOLDS, metric="accuracy", grid_size=grid_size)
     with _folded_data(train, features, seed, max_bins, OUTER_FOLDS, INNER_FOLDS) as data:
-        found = filter_features(data, tree, OUTER_FOLDS)
+        found = filter_features(data, tree, OUTER_FOLDS, scorer, keep)
     OutputFolder.for_job(spark, "select_by_filter", out_dir).save("final_model", found.model)
     return summary_table(
         spark,

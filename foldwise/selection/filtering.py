@@ -1,21 +1,28 @@
-"""Selection by filter: keep the features whose means differ between the classes."""
+"""Selection by filter: keep the features that a score of each by itself speaks for."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 from statistics import fmean
 
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
 from foldwise.learning.base import Fit, Learner, Model, fit_all
 from foldwise.learning.data import TrainingData
 from foldwise.learning.rows import ALL_ROWS, Folds
 from foldwise.learning.scoring import Scoring, assess
+from foldwise.operators.aggregates import Aggregate
+from foldwise.operators.reshaping import lengthen
 from foldwise.operators.screening import analysis_of_variance
 from foldwise.runtime import collect_small
+from foldwise.selection.scorers import KeepingRule, is_significant, score_features
 
 
 @dataclass(frozen=True)
 class Filtering:
-    """``tests`` has each feature's F statistic and p-value on all rows, and ``model`` is fitted on those."""
+    """``tests`` has each feature's score and p-value, if any, on all rows, and ``model`` is fitted on those."""
 
     tests: dict[str, tuple[float | None, float | None]]
     selected: tuple[str, ...]
@@ -24,29 +31,51 @@ class Filtering:
     model: Model
 
 
-def filter_features(data: TrainingData, learner: Learner, folds: Folds, significance: float = 0.05) -> Filtering:
+def _scores(data: TrainingData, folds: Folds, scorer: Aggregate | None) -> DataFrame:
+    """Every feature's results without each ``left_out`` fold and, as fold 0, on all rows. The table is read once."""
+    (fold,) = folds.columns
+    if scorer is None:
+        tests = analysis_of_variance(data.frame, data.label, data.features, fold, folds.count)
+        return tests.withColumnRenamed("f_statistic", "score")
+    cells = lengthen(data.frame, [data.label, fold], data.features, "feature", "value", "double").dropna()
+    counts = cells.groupBy("feature", "value", F.col(data.label).alias("label"), fold).count()
+    copies = counts.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(folds.count))))
+    return score_features(copies.where(F.col("left_out") != F.col(fold)), ["feature", "left_out"], scorer)
+
+
+def filter_features(
+    data: TrainingData,
+    learner: Learner,
+    folds: Folds,
+    scorer: Aggregate | None = None,
+    keep: KeepingRule = is_significant,
+) -> Filtering:
     """Filter and fit on all rows, and once more without each fold to measure the whole procedure.
 
-    Where no feature passes, the learner gets the one that comes closest.
+    Without a ``scorer`` of the caller's, the score is the F statistic of an analysis of variance in SQL. Where no
+    feature passes, the learner gets the one with the highest score.
     """
-    (fold,) = folds.columns
-    found = collect_small(analysis_of_variance(data.frame, data.label, data.features, fold, folds.count), "tests")
-    p_values = {(row.left_out, row.feature): row.p_value for row in found if row.p_value is not None}
+    found = {(row.left_out, row.feature): row for row in collect_small(_scores(data, folds, scorer), "scores")}
 
     def passing(left_out: int) -> tuple[str, ...]:
-        return tuple(feature for feature in data.features if p_values.get((left_out, feature), 1) <= significance)
+        return tuple(f for f in data.features if (left_out, f) in found and keep(found[left_out, f]))
+
+    def test_of(left_out: int, feature: str) -> tuple[float | None, float | None]:
+        results = found.get((left_out, feature), Row(score=None)).asDict()
+        return results["score"], results.get("p_value")
 
     def filtered(left_out: int) -> Learner:
-        closest = min(data.features, key=lambda feature: p_values.get((left_out, feature), 1))
+        scores = {feature: test_of(left_out, feature)[0] for feature in data.features}
+        closest = max(scores, key=lambda feature: -math.inf if scores[feature] is None else scores[feature])
         return replace(learner, features=passing(left_out) or (closest,))
 
     resamples = folds.resamples()
     data.expect(resample.held_out for resample in resamples)
     fits = [Fit(filtered(resample.fold_no), resample.training) for resample in resamples]
     final, *models = fit_all(data, [Fit(filtered(0), ALL_ROWS), *fits])
-    scores = assess(data, [Scoring(model, resample.held_out) for model, resample in zip(models, resamples)])
+    scores = assess(data, [Scoring(model, part.held_out) for model, part in zip(models, resamples)], with_auc=False)
     return Filtering(
-        {row.feature: (row.f_statistic, row.p_value) for row in found if row.left_out == 0},
+        {feature: test_of(0, feature) for feature in data.features},
         passing(0),
         [passing(resample.fold_no) for resample in resamples],
         fmean(metrics["accuracy"] for metrics in scores),
