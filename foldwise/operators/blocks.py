@@ -64,11 +64,16 @@ class BlockTable:
 
         A list gives an array with one line per column. Null becomes NaN.
         """
-        ship_package(frame.sparkSession)
         partitions = frame.rdd.getNumPartitions() if partitions is None else partitions
+        return cls.of_batches(frame, lambda batch: block_of(batch, layout), partitions)
+
+    @classmethod
+    def of_batches(cls, frame: DataFrame, build: Callable[[pa.RecordBatch], Block], partitions: int) -> BlockTable:
+        """One block for each Arrow batch, without a shuffle."""
+        ship_package(frame.sparkSession)
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_block_row(block_of(batch, layout)) for batch in batches)
+            return (_block_row(build(batch)) for batch in batches)
 
         return cls(frame.mapInArrow(to_blocks, "block binary"), partitions)
 

@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql_text import double, quoted
+from foldwise.operators.wide import as_vector, product_tiles, whole_matrix
 from foldwise.runtime import collect_small
 
 # A sum of squares that shrinks below this share of itself is rounding error, not spread.
 RELATIVE_TOLERANCE = 1e-11
+# With more columns than this, products are summed as matrices in tiles instead of by SQL aggregates.
+MAX_SQL_COLUMNS = 40
+
+_ELIMINATED_AT_ONCE = 64
+# A difference of sums is known only to about this share of their size.
+_CANCELLATION = 1e-14
 
 
 @dataclass(frozen=True)
@@ -139,8 +146,15 @@ def group_moments(
 
 
 def moments(frame: DataFrame, columns: Sequence[str], origin: np.ndarray | None = None) -> Moments:
-    """Moments of the rows that are complete in ``columns``."""
-    return group_moments(frame, columns, [], origin=origin).get((), Moments.empty(len(columns)))
+    """Moments of the rows that are complete in ``columns``, of which there may be thousands."""
+    if len(columns) <= MAX_SQL_COLUMNS:
+        return group_moments(frame, columns, [], origin=origin).get((), Moments.empty(len(columns)))
+    vectors = frame.select(as_vector(columns).alias("numbers"), F.array().cast("array<int>").alias("ones"))
+    complete = vectors.where("array_contains(numbers, double('nan')) IS FALSE")
+    if (first := complete.first()) is None:
+        return Moments.empty(len(columns))
+    origin = np.array(first.numbers) if origin is None else origin
+    return Moments.from_products(whole_matrix(product_tiles(complete, len(columns), origin), len(columns)), origin)
 
 
 def solve(products: np.ndarray, columns: Sequence[int], right_side: np.ndarray) -> np.ndarray:
@@ -154,12 +168,23 @@ def solve(products: np.ndarray, columns: Sequence[int], right_side: np.ndarray)
 
 
 def independent_columns(products: np.ndarray) -> list[int]:
-    """The columns that are not linear combinations of earlier ones, given their cross-products."""
-    residual = products.astype(float)
-    kept = []
-    for column in range(len(products)):
-        pivot = residual[column, column]
-        if pivot > RELATIVE_TOLERANCE * products[column, column]:
-            kept.append(column)
-            residual = residual - np.outer(residual[column], residual[column]) / pivot
+    """The columns that are not linear combinations of earlier ones, given their cross-products.
+
+    They are made orthogonal to the kept ones a block at a time, so that nearly all the work is in matrix products.
+    """
+    lengths, kept = np.sqrt(np.abs(np.diag(products))), []
+    # Each line combines the columns into one of a set of orthonormal ones.
+    basis = np.zeros(products.shape)
+    for start in range(0, len(products), _ELIMINATED_AT_ONCE):
+        stop = min(start + _ELIMINATED_AT_ONCE, len(products))
+        shares = basis[: len(kept), :start] @ products[:start, start:stop]
+        residual = products[start:stop, start:stop] - shares.T @ shares
+        recipes = np.hstack([-shares.T @ basis[: len(kept), :start], np.eye(stop - start)])
+        for no, column in enumerate(range(start, stop)):
+            pivot, cancelled = residual[no, no], np.abs(recipes[no]) @ lengths[:stop]
+            if pivot > max(RELATIVE_TOLERANCE * products[column, column], _CANCELLATION * cancelled**2):
+                basis[len(kept), :stop] = recipes[no] / np.sqrt(pivot)
+                kept.append(column)
+                recipes[no + 1 :] -= np.outer(residual[no, no + 1 :] / pivot, recipes[no])
+                residual = residual - np.outer(residual[no], residual[no]) / pivot
     return kept

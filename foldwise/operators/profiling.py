@@ -12,12 +12,14 @@ from pyspark.sql.types import DataType, IntegralType, NumericType
 from foldwise.functions.sql_text import double, quoted
 from foldwise.operators.ordering import with_position
 from foldwise.operators.reshaping import MAX_WIDE_COLUMNS, lengthen
+from foldwise.operators.wide import pairwise_correlations
 from foldwise.runtime import collect_small, materialize
 
 BIN_EDGE_TOLERANCE = 1e-9
 # A sketch of 2^14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
 QUANTILE_ACCURACY = 4_000
+MAX_PAIRED_COLUMNS = 12
 
 
 def _kind(data_type: DataType) -> str:
@@ -170,18 +172,25 @@ def correlation(x: str, y: str) -> Column:
     return F.expr(f"if(min({x}) < max({x}) AND min({y}) < max({y}), greatest(-1, least(1, {ratio})), NULL)")
 
 
-def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns, each over the rows that have both."""
+def _narrow_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = ", ".join(
         f"struct({a} AS a, {b} AS b, double({quoted(columns[a])}) AS x, double({quoted(columns[b])}) AS y)"
         for a, b in combinations_with_replacement(range(len(columns)), 2)
     )
-    upper_half = (
+    return (
         frame.selectExpr(f"inline(array({pairs}))")
         .selectExpr("a", "b", "if(y IS NULL, NULL, x) AS x", "if(x IS NULL, NULL, y) AS y")
         .groupBy("a", "b")
         .agg(F.count("x").alias("n"), correlation("x", "y").alias("correlation"))
     )
+
+
+def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every ordered pair of columns, each over the rows that have both.
+
+    A few columns stay in the JVM, as a row per pair. More are multiplied as matrices, in tiles.
+    """
+    upper_half = (_narrow_correlations if len(columns) <= MAX_PAIRED_COLUMNS else pairwise_correlations)(frame, columns)
     names = F.lit(list(columns))
     return upper_half.withColumn("first", F.expr("explode(array_distinct(array(a, b)))")).select(
         F.get(names, "first").alias("column_a"),

@@ -9,18 +9,22 @@ from itertools import permutations
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql_text import double, quoted, weighted_sum
 from foldwise.operators.blocks import Block, BlockTable
 from foldwise.operators.moments import Moments, moments
-from foldwise.runtime import spread
+from foldwise.operators.wide import as_matrix, as_vector
+from foldwise.runtime import ship_package, spread
 
 KEPT_VARIANCE = 0.95
 # The mean of ln(cosh(x)) for a standard normal x.
 NORMAL_LOG_COSH = 0.374567
 MAX_ROTATION_STEPS = 200
+# A projection with more weights than this is a matrix product in Arrow batches, and no longer generated code.
+MAX_SQL_WEIGHTS = 1_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,10 +41,24 @@ class Projection:
         return [f"{self.prefix}{no}" for no in range(1, self.weights.shape[1] + 1)]
 
     def transform(self, frame: DataFrame) -> DataFrame:
+        if self.weights.size > MAX_SQL_WEIGHTS:
+            return self._multiplied(frame)
         centred = [f"({quoted(column)} - {double(mean)})" for column, mean in zip(self.columns, self.means)]
         sums = (F.expr(weighted_sum(centred, weights)) for weights in self.weights.T)
         return frame.withColumns(dict(zip(self.outputs, sums)))
 
+    def _multiplied(self, frame: DataFrame) -> DataFrame:
+        ship_package(frame.sparkSession)
+
+        @F.arrow_udf("array<double>")
+        def project(vectors: pa.Array) -> pa.Array:
+            scores = pa.array(((as_matrix(vectors) - self.means) @ self.weights).ravel(), from_pandas=True)
+            return pa.FixedSizeListArray.from_arrays(scores, self.weights.shape[1]).cast(pa.list_(pa.float64()))
+
+        projected = frame.withColumn("_scores", project(as_vector(self.columns))).drop(*self.outputs)
+        outputs = (f"_scores[{no}] AS {quoted(name)}" for no, name in enumerate(self.outputs))
+        return projected.selectExpr("*", *outputs).drop("_scores")
+
 
 @dataclass(frozen=True, eq=False)
 class PrincipalComponents:
@@ -79,9 +97,7 @@ class PrincipalComponents:
         )
 
     def count_for(self, variance_share: float = KEPT_VARIANCE) -> int:
-        """The fewest components whose eigenvalues reach this share of the total."""
-        before = np.cumsum(self.eigenvalues) - self.eigenvalues
-        return int((before < variance_share * self.eigenvalues.sum() - 1e-12).sum())
+        return fewest_reaching(self.eigenvalues, variance_share)
 
     def projection(self, count: int) -> Projection:
         """Scores ``pc1``, ``pc2``, ... of the leading components."""
@@ -104,6 +120,12 @@ class PrincipalComponents:
         ]
 
 
+def fewest_reaching(eigenvalues: np.ndarray, variance_share: float) -> int:
+    """The fewest of the falling eigenvalues that reach this share of their total."""
+    before = np.cumsum(eigenvalues) - eigenvalues
+    return int((before < variance_share * eigenvalues.sum() - 1e-12).sum())
+
+
 def fit_pca(frame: DataFrame, columns: Sequence[str], variance_share: float = KEPT_VARIANCE) -> Projection:
     components = PrincipalComponents.fit(frame, columns)
     return components.projection(components.count_for(variance_share))
