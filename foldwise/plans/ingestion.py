@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.operators.corrections import apply_corrections, unusable_corrections
 from foldwise.plans.passengers import KEY, POOLED_KEY, pooled
 from foldwise.runtime import concurrently, materialize
+from foldwise.sources.csv_folder import CsvFolder
 from foldwise.sources.manifest import LINE_KEY, parse_lines, read_delivered_files, record_fields
 from foldwise.sources.outputs import OutputFolder
 from foldwise.sources.tables import read_table
@@ -26,6 +29,20 @@ def ingest_csv_folder(spark: SparkSession, csv_dir: str, out_dir: str | None = N
     return ingest_lines(read_delivered_files(spark, csv_dir), out)
 
 
+def load_headed_files(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load any folder of headed CSV files into one ``table``, and describe each file's columns and their types.
+
+    Rejected lines and files go to ``quarantine``, and ``schema.csv`` says how each column is stored. A rerun
+    replaces all three.
+    """
+    out, folder = OutputFolder.for_job(spark, "load_headed_files", out_dir), CsvFolder.read(spark, csv_dir)
+    written = {"table": folder.table(), "quarantine": folder.rejected()}
+    concurrently(spark, (partial(out.write_table, name, rows) for name, rows in written.items()))
+    names = folder.stored_names.items()
+    out.write_report("schema", ({"name": name, "stored_as": own, "type": folder.types[name]} for name, own in names))
+    return folder.columns
+
+
 def ingest_lines(lines: DataFrame, out: OutputFolder) -> DataFrame:
     """Write ``passengers``, split by layout, and ``quarantine``, and return each line's status and fields.
 
