@@ -1,7 +1,8 @@
 """The tables of a corpus, and the production settings that the jobs and the pipeline share.
 
 A corpus is a folder with ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html),
-``benchmark`` (item_id, text) and ``labels`` (doc_id, toxic), each as ``<name>.parquet``.
+``benchmark`` (item_id, text), ``labels`` (doc_id, toxic), ``embeddings`` (vec_id, embedding) and ``conversations``
+(conv_id, turn, role, text), each as ``<name>.parquet``.
 """
 
 from __future__ import annotations

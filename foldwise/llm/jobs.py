@@ -1,7 +1,6 @@
 """The text operators applied, with production settings, to the tables of a corpus.
 
-Every job reads its whole table and returns one row per row of it. Where an operator shortens texts, the job
-reports their digests.
+Every job reads its whole table. Where an operator shortens texts, the job reports their digests.
 """
 
 from __future__ import annotations
@@ -9,7 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.sql_text import double
 from foldwise.llm import corpus
+from foldwise.llm.chats import format_chats
+from foldwise.llm.collocations import mine_collocations
 from foldwise.llm.corpus import read, read_documents
 from foldwise.llm.decontamination import find_contamination
 from foldwise.llm.exact_dedup import find_copies, without_white_space
@@ -19,9 +21,12 @@ from foldwise.llm.simhash import find_near_copies
 from foldwise.llm.substring_dedup import remove_repeated_words
 from foldwise.llm.suffix_dedup import remove_repeated_bytes
 from foldwise.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, starter_urls
+from foldwise.llm.whitening import fit_whitening, is_usable
 from foldwise.runtime import spread
 
 ROW_OVERHEAD_BYTES = 8
+# Embeddings are rounded down to so many steps per unit, so that copies that differ only by noise count once.
+EMBEDDING_STEPS = 256
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
     Rule(ALLOW, "example.net", "/en/"),
@@ -139,3 +144,38 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_words(read_documents(spark, data_dir), window=35)
     single_spaced = F.trim(F.regexp_replace("kept_text", r"\s(?:\s+|(?<! ))", " "))
     return cut.select("doc_id", "n_words", "n_removed", _sha256(single_spaced).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Whiten the rounded embeddings by the components of the distinct ones; one row per usable vector and component.
+
+    ``deviation`` is a vector's exact squared distance from the mean times n squared, or null if that exceeds 64 bits.
+    """
+    steps = F.transform("embedding", lambda entry: F.floor(EMBEDDING_STEPS * entry.cast("double")))
+    usable = read(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
+    rounded = usable.select("vec_id", steps.alias("x"))
+    fitted = fit_whitening(rounded.select("x").distinct(), "x", components)
+    n, zero = F.lit(fitted.n).cast("long"), F.lit(0).cast("long")
+    sums = F.expr(f"array({', '.join(map(double, fitted.sums))})").try_cast("array<long>")
+    gaps = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, F.coalesce(x, zero)), total))
+    deviation = F.aggregate(gaps, zero, lambda so_far, gap: F.try_add(so_far, F.try_multiply(gap, gap)))
+    whitened = fitted.transform(rounded, "x").select("vec_id", deviation.alias("deviation"), "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(fitted.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def collocations(spark: SparkSession, data_dir: str, min_count: int = 100, top: int = 2_000) -> DataFrame:
+    """Rank each language's frequent phrases of two to five words by how strongly their parts belong together."""
+    return mine_collocations(read_documents(spark, data_dir), min_count, max_words=5, top=top)
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every conversation into one marked-up text, with the spans of the assistant's turns as its loss mask."""
+    return format_chats(read(spark, data_dir, "conversations"))
