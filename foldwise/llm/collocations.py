@@ -33,6 +33,7 @@ MAX_SIEVE_CELLS = 2**22
 # No undivided stripe holds much more than this part of a merging task's words.
 _SEGMENTS_PER_TASK = 16
 _MAX_CROWDED_PREFIXES = 100_000
+_MERGERS_PER_READER = 32
 # From this share of the texts it is guessed which single words are crowded. That changes routes and no count.
 _PROBED_SHARE = 0.01
 
@@ -129,7 +130,9 @@ def _count(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
         dealt = _stripes(texts, length, sieve, crowding).repartition(tasks, "hash", "segment")
         merged = dealt.sortWithinPartitions("hash", "segment").mapInArrow(partial(merge_sorted, min_count), FREQUENT)
         spelled = {name: F.col(name).cast("string") for name in ("lang", "prefix")} | {"n_words": F.lit(length + 1)}
-        levels.append(materialize(merged.withColumns(spelled)))
+        # What is frequent is a small part of what was merged, so it is read back in fewer tasks.
+        readers = max(spark.sparkContext.defaultParallelism, tasks // _MERGERS_PER_READER)
+        levels.append(materialize(merged.withColumns(spelled)).coalesce(readers))
         if length + 1 == max_words:
             break
         found = _extensions(levels[-1])
