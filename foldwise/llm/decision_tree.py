@@ -24,23 +24,37 @@ class DecisionTree:
         return node.verdict
 
 
-def fit_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int) -> DecisionTree:
-    """Split greedily, halfway between two observed values. Of equally good splits, the first feature's wins."""
+def fit_tree(
+    rows: np.ndarray, labels: np.ndarray, max_depth: int, leaf_share: float = 0.01, leaf_cost: float = 0.005
+) -> DecisionTree:
+    """Split greedily, halfway between two observed values. Of equally good splits, the first feature's wins.
+
+    A leaf holds at least ``leaf_share`` of the rows. The tree is then pruned until every further leaf saves errors
+    on ``leaf_cost`` of them (Breiman et al. 1984).
+    """
+    return _grown(rows, labels, max_depth, max(int(leaf_share * len(labels)), 1), leaf_cost * len(labels))[0]
+
+
+def _grown(
+    rows: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int, leaf_cost: float
+) -> tuple[DecisionTree, float]:
+    """A subtree and its cost: its errors, and a price for every leaf."""
     leaf = DecisionTree(bool(2 * labels.sum() >= len(labels)))
-    if max_depth == 0 or labels.all() or not labels.any():
-        return leaf
+    errors = np.count_nonzero(labels != leaf.verdict)
     candidates = []
-    for feature, values in enumerate(rows.T):
+    for feature, values in enumerate(rows.T) if depth and errors > leaf_cost else ():
         distinct, level = np.unique(values, return_inverse=True)
-        if len(distinct) > 1:
-            below, accepted = np.cumsum(np.bincount(level))[:-1], np.cumsum(np.bincount(level, labels))[:-1]
-            sides = ((below, accepted), (len(labels) - below, labels.sum() - accepted))
-            impurity = sum(positives * (count - positives) / count for count, positives in sides)
-            best = impurity.argmin()
+        below, accepted = np.cumsum(np.bincount(level))[:-1], np.cumsum(np.bincount(level, labels))[:-1]
+        sides = ((below, accepted), (len(labels) - below, labels.sum() - accepted))
+        impurity = sum(positives * (count - positives) / count for count, positives in sides)
+        if len(allowed := np.flatnonzero(np.minimum(below, len(labels) - below) >= min_leaf)):
+            best = allowed[impurity[allowed].argmin()]
             candidates.append((round(impurity[best], 9), feature, float(distinct[best : best + 2].mean())))
     if not candidates:
-        return leaf
+        return leaf, errors + leaf_cost
     _, feature, threshold = min(candidates)
-    is_low = rows[:, feature] <= threshold
-    branches = tuple(fit_tree(rows[side], labels[side], max_depth - 1) for side in (is_low, ~is_low))
-    return branches[0] if branches[0] == branches[1] else DecisionTree(leaf.verdict, feature, threshold, branches)
+    sides = rows[:, feature] <= threshold, rows[:, feature] > threshold
+    branches, costs = zip(*(_grown(rows[side], labels[side], depth - 1, min_leaf, leaf_cost) for side in sides))
+    if sum(costs) >= errors + leaf_cost:
+        return leaf, errors + leaf_cost
+    return DecisionTree(leaf.verdict, feature, threshold, branches), sum(costs)

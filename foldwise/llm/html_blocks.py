@@ -17,8 +17,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br button cite code data del dfn em font i img ins kbd label mark nobr picture q rt "
     "ruby s samp small span strike strong sub sup svg time tt u var wbr".split()
 )
-_CONTAINERS = frozenset("div section article main td center".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
 # Elements whose end tag may be left out before a sibling, with the open elements that such a sibling ends.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY |= {"tr": {"td", "th", "tr"}}
@@ -56,16 +55,20 @@ class Block(NamedTuple):
     """``article`` is 2 inside what is marked as an article, 1 inside a main column, else 0.
 
     ``furniture`` holds the names by which the elements around the block are marked as furniture.
-    ``container`` numbers the division or cell that holds the block's own element.
+    ``heading`` is the level of the heading that it is part of, and ``cell`` numbers its outermost table cell; else 0.
     """
 
     text: str
     words: int
     link_density: float
-    is_heading: bool
+    heading: int
     furniture: frozenset[str]
     article: int
-    container: int
+    cell: int
+
+    @property
+    def unlinked_words(self) -> float:
+        return self.words * (1 - self.link_density)
 
 
 class _Context(NamedTuple):
@@ -73,12 +76,11 @@ class _Context(NamedTuple):
     block_name: str = ""
     unseen: bool = False
     in_link: bool = False
-    in_heading: bool = False
+    heading: int = 0
     furniture: frozenset[str] = frozenset()
     in_form: bool = False
     article: int = 0
-    container: int = 0
-    container_of_children: int = 0
+    cell: int = 0
 
 
 def text_blocks(html: str | None) -> list[Block]:
@@ -119,7 +121,7 @@ class _Page:
         if context := self._block_context:
             words = "".join(self._parts).split()
             furniture = context.furniture | {"form"} if context.in_form else context.furniture
-            markup = (context.in_heading, furniture, context.article, context.container)
+            markup = (context.heading, furniture, context.article, context.cell)
             self.blocks.append(Block(" ".join(words), len(words), min(self._link_words / len(words), 1.0), *markup))
         self._parts, self._link_words, self._block_context = [], 0, None
 
@@ -167,13 +169,12 @@ def _inside(outer: _Context, name: str, attribute_text: str, number: int) -> _Co
         block_name=outer.block_name if name in _INLINE and name not in _UNSEEN else name,
         unseen=outer.unseen or name in _UNSEEN or hidden,
         in_link=outer.in_link or (name == "a" and "href" in attributes),
-        in_heading=outer.in_heading or name in _HEADINGS,
+        heading=_HEADINGS.get(name, outer.heading),
         furniture=(furniture if name == "main" else outer.furniture | furniture) - {"form"},
         # Some sites put the whole page into a form.
         in_form=(outer.in_form and article <= outer.article) or "form" in furniture,
         article=max(outer.article, article),
-        container=outer.container if name in _INLINE else outer.container_of_children,
-        container_of_children=number if name in _CONTAINERS else outer.container_of_children,
+        cell=outer.cell or (number if name == "td" else 0),
     )
 
 

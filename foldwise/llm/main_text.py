@@ -1,7 +1,7 @@
 """Extract the main text of web pages by shallow features of their text blocks (Kohlschütter and others, 2010).
 
-A decision tree keeps or drops each block by its word count and link density, those of the blocks before and
-after it, and what the markup around it declares. The tree is fitted on a small table of labelled pages.
+A decision tree keeps or drops each block by its word count and link density, those of its neighbours, and what
+the markup around it declares. The tree is fitted on a small table of labelled pages, and pruned.
 Extraction is one pass without a shuffle.
 """
 
@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from importlib import resources
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -25,64 +26,66 @@ from foldwise.sources.outputs import summary_table
 
 BLOCK_SEPARATOR = "\n\n"
 
-_UNMARKED: frozenset[str] = frozenset()
-_PAGE_EDGE = Block("", 0, 1.0, False, _UNMARKED, 0, 0)
+_PAGE_EDGE = Block("", 0, 1.0, 0, frozenset(), 0, 0)
 # A marked region is taken for the article if it holds at least this share of a page's words outside furniture.
+# A smaller one may be a mere teaser, and then does not count against the rest of the page.
 _ARTICLE_SHARE = 0.25
-# A wrapper has this many times the unlinked words outside furniture, and a title or else this many words.
-_WRAPPER_LEAD, _UNTITLED_WORDS = 2, 50
-# Discussions, side columns and small print often outgrow the article, so length alone does not speak for them.
-_ANNEXES = frozenset(
-    """comment comments reply replies respond responses discussion disqus aside sidebar related recommended
-    nav footer legal disclaimer cookie cookies consent""".split()
-)
+# A block that is linked beyond this, and is no heading, ends a passage.
+_LINK_LINE = 0.8
+# Publishing tools put the first of these names on any box, and the second on a whole layout with a side column.
+_ANY_BOX = frozenset("widget widgets paywall".split())
+_SIDE_COLUMN = frozenset("sidebar side rail".split())
 
 
 class Features(NamedTuple):
-    """``place`` is -2 in furniture, -1 beside the marked article, 1 in it, and 0 on a page that marks none.
+    """A block, the blocks before and after it, and the unlinked words of its passage.
 
-    ``company`` is the unlinked words in the block's container, as a share of those in the page's fullest one.
+    A passage is the block and its neighbours, as far as the next line of links or the border of a layout cell.
+    ``place`` is -2 in furniture, -1 beside the marked article, 1 in it, and 0 on a page that marks none.
     """
 
-    place: int
     link_density: float
     words: int
-    is_heading: bool
-    company: float
     link_density_before: float
     words_before: int
     link_density_after: float
     words_after: int
+    passage_words: float
+    passage_has_heading: bool
+    place: int
 
 
 def block_features(blocks: Sequence[Block]) -> list[Features]:
-    wrapper = _wrapper_marks(blocks)
-    prose, by_container = [0.0, 0.0, 0.0], Counter()
-    for block in blocks:
-        unlinked = 0 if block.furniture - wrapper else block.words * (1 - block.link_density)
-        prose[block.article] += unlinked
-        by_container[block.container] += unlinked
-    fullest = max([1, *by_container.values()])
-    marked = next((level for level in (2, 1) if sum(prose[level:]) > _ARTICLE_SHARE * sum(prose)), 0)
+    places = _places(blocks)
+    link_lines = accumulate(block.link_density > _LINK_LINE and not block.heading for block in blocks)
+    layout_cells = {block.cell for block in blocks if block.heading}
+    passages = list(zip(link_lines, places, ((own.furniture, own.cell in layout_cells and own.cell) for own in blocks)))
+    headed = {passage for block, passage in zip(blocks, passages) if block.heading}
+    prose = Counter()
+    for block, passage in zip(blocks, passages):
+        prose[passage] += block.unlinked_words
 
-    def features(before: Block, block: Block, after: Block) -> Features:
-        place = -2 if block.furniture - wrapper else 0 if not marked else 1 if block.article >= marked else -1
-        own = (block.link_density, block.words, block.is_heading, by_container[block.container] / fullest)
-        return Features(place, *own, before.link_density, before.words, after.link_density, after.words)
+    def features(before: Block, block: Block, after: Block, passage: tuple, place: int) -> Features:
+        shallow = (figure for own in (block, before, after) for figure in (own.link_density, own.words))
+        return Features(*shallow, prose[passage], passage in headed, place)
 
-    return list(map(features, [_PAGE_EDGE, *blocks], blocks, [*blocks[1:], _PAGE_EDGE]))
+    return list(map(features, [_PAGE_EDGE, *blocks], blocks, [*blocks[1:], _PAGE_EDGE], passages, places))
 
 
-def _wrapper_marks(blocks: Sequence[Block]) -> frozenset[str]:
-    """The names of furniture that on this page only wrap the article, as its unlinked words show."""
-    prose = Counter()
+def _places(blocks: Sequence[Block]) -> list[int]:
+    """What the markup declares. The name of a side column says nothing where it also lies around the page's title."""
+    harmless = _ANY_BOX.union(*(block.furniture & _SIDE_COLUMN for block in blocks if block.heading == 1))
+    prose = [0.0, 0.0, 0.0]
     for block in blocks:
-        prose[block.furniture] += block.words * (1 - block.link_density)
-    titled = {block.furniture for block in blocks if block.is_heading or block.article}
-    long = {marks for marks, words in prose.items() if words >= _UNTITLED_WORDS}
-    likely = {marks for marks in titled | long if not marks & _ANNEXES} or titled & long
-    fullest = max((marks for marks in prose if marks in likely), key=prose.get, default=_UNMARKED)
-    return fullest if prose[fullest] > _WRAPPER_LEAD * prose[_UNMARKED] else _UNMARKED
+        prose[block.article] += 0 if block.furniture - harmless else block.unlinked_words
+    marked = next((level for level in (2, 1) if sum(prose[level:]) > _ARTICLE_SHARE * sum(prose)), 0)
+
+    def place(block: Block) -> int:
+        if block.furniture - harmless:
+            return -2
+        return 1 if block.article >= (marked or 1) else -1 if marked else 0
+
+    return list(map(place, blocks))
 
 
 def starter_pages(spark: SparkSession) -> DataFrame:
@@ -121,7 +124,8 @@ def extract_main_text(pages: DataFrame, tree: DecisionTree, html_column: str = "
     """Add ``text``: the blocks that the tree keeps, in page order and joined by an empty line.
 
     Every input row gives one output row. A null or empty page, or one without main text, gives the empty
-    text. Bytes that are not UTF-8 become replacement characters.
+    text, and a page of any length is read whole. Bytes that are not UTF-8 become replacement characters. A column
+    ``text`` is replaced, and all others pass through. An empty table gives no rows.
     """
     return with_computed(
         pages, lambda html: [[main_text(page, tree) for page in _decoded(html)]], [utf8(html_column)], "text string"

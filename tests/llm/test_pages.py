@@ -1,5 +1,7 @@
 """Main text and URL verdicts of made-up pages, none of which is among the starter tables."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,6 +58,53 @@ def test_prose_overrules_the_class_name_of_its_wrapper(tree, wrapped, comments):
     assert main_text(page, tree).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("sizes", [[300], [200, 90, 60], [8, 400], [40, 2, 1, 40], [200_000, 5]], ids=str)
+@pytest.mark.parametrize("wrapper", ["<p>{}</p>", "<section><p>{}</p></section>", "<div><div>{}</div></div>"])
+def test_no_part_of_an_unmarked_article_is_dropped_for_its_size(tree, sizes, wrapper):
+    blocks = [prose(no, size) for no, size in enumerate(sizes)]
+    page = "<div><h1>Title</h1>" + "".join(map(wrapper.format, blocks)) + "</div>"
+    assert main_text(page, tree).split("\n\n") == ["Title", *blocks]
+
+
+@pytest.mark.parametrize(("name", "words"), [("gdpr modal", 120), ("newsletter", 40)])
+def test_a_titled_notice_never_displaces_the_article(tree, tables, name, words):
+    notice = f'<div class="{name}"><h2>Please read</h2><p>{prose(5, words)}</p></div><article>'
+    for page in [*tables.read("pages").html.dropna(), "<article><h1>Brief</h1><p>Yes.</p></article>"]:
+        assert main_text(page.replace("<article>", notice), tree) == main_text(page, tree)
+
+
+def test_a_page_with_only_a_menu_and_a_form_has_no_main_text(tree):
+    assert main_text(f"{LINKS}<form><h2>Sign in</h2><label>Name</label><input></form>", tree) == ""
+
+
+def test_blocks_are_found_in_random_layouts_that_the_tree_has_not_seen(tree):
+    precision, recall = block_precision_and_recall(tree)
+    assert precision > 0.97 and recall > 0.99
+
+
+def block_precision_and_recall(tree) -> tuple[float, float]:
+    """Half of the pages mark nothing. Their other text is set off from the article only by links."""
+    chance, kept, wanted = random.Random(1), set(), set()
+
+    def text(fewest: int, most: int) -> str:
+        return f"{prose(chance.getrandbits(40), chance.randint(fewest, most))}{chance.getrandbits(40)}"
+
+    for page_no in range(400):
+        blocks = [text(1, 9), *(text(*chance.choice([(1, 6), (15, 120)])) for _ in range(chance.randint(1, 9)))]
+        wrapper = chance.choice(["<p>{}", "<section><p>{}</section>", "<div>{}</div>", "<table><td>{}</table>"])
+        article = f"<h1>{blocks[0]}</h1>" + "".join(map(wrapper.format, blocks[1:]))
+        if page_no % 2:
+            page = f"<div>{text(2, 30)}</div>{LINKS}<div>{article}</div>{LINKS}<div>{text(2, 30)}</div>"
+        else:
+            names = chance.sample(["cookie-bar", "promo", "sidebar", "comments", "site-footer", "modal"], 3)
+            boxes = [f'<div class="{name}"><h3>{text(1, 3)}</h3><p>{text(5, 300)}</div>' for name in names]
+            around = chance.choice(["<article>{}</article>", "<main>{}</main>", "<div id=post>{}</div>", "<div>{}</div>"])
+            page = f"{boxes[0]}{LINKS}{around.format(article)}{boxes[1]}{boxes[2]}"
+        kept.update(main_text(page, tree).split("\n\n"))
+        wanted.update(blocks)
+    return len(kept & wanted) / len(kept), len(kept & wanted) / len(wanted)
+
+
 def test_furniture_is_not_taken_for_a_missing_article(tree):
     assert main_text(f'<div class="promo">{OTHER}</div>{LINKS}<footer>{OTHER * 3}</footer>', tree) == ""
 
