@@ -14,11 +14,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
 from foldwise.llm.frames import column, row_key, spread_join, unused_name
+from foldwise.operators.joins import lookup
 from foldwise.operators.ordering import with_position
 from foldwise.runtime import materialize
 from foldwise.sources.outputs import summary_table
@@ -27,8 +29,9 @@ MAX_SHARDS = 500_000
 
 # A key is a position among 2**30 steps along one dimension, followed by 32 bits that break ties.
 _POSITION_BITS, _TIE_BITS = 30, 32
+_HIGHEST_RANK = 2**62
 _BINS_PER_PASS, _MIN_BINS_PER_NODE = 2**14, 16
-_LARGEST_WHOLE_GROUP = 0.02
+_LEVELS_PER_CHECKPOINT = 3
 
 
 def assign_shards(
@@ -39,21 +42,26 @@ def assign_shards(
     target_bytes: int | None = None,
     shards: int | None = None,
     together: str | None = None,
+    tolerance: float = 0.05,
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the row's gapless position from 0 in its shard in order of id.
 
     Give either ``target_bytes`` or the number of ``shards``. Numbers and timestamps are placed by value, and
-    all other dimensions by a hash, which keeps equal values together. Width is relative to the whole table's.
-    Rows that are equal in ``together`` share a shard, unless they would fill over a fiftieth of it. A shard's
-    bytes differ from the mean by at most the largest row or such group.
-    All columns are stored between passes, so leave the texts out.
+    all other dimensions by a hash, which keeps equal values together. Width is relative to the whole table's, and
+    of two equally wide dimensions the first is split. All columns are stored between passes, so leave the texts out.
+
+    Rows that are equal in ``together`` share a shard. Such a group is divided only where a cut falls so deep inside
+    it that neither of its ends is within half the ``tolerance``, a share of a shard's mean bytes. A shard then differs
+    from the mean by at most that tolerance or the largest row. With an infinite tolerance no group is ever divided.
 
     Every input row gives one output row. A null or negative size counts as 0, a null or infinite number is
     placed lowest, and a null category is a category. Ids may be null or shared; repeats of a row share a shard
-    and get a slot each. With fewer rows than shards, some shards stay empty.
+    and get a slot each. With fewer rows than shards, some shards stay empty. An empty table gives no rows.
     """
     if (target_bytes is None) == (shards is None) or not dimensions:
         raise ValueError("Give at least one dimension, and either target_bytes or shards.")
+    if not tolerance > 0:
+        raise ValueError("The tolerance has to be above 0.")
     point = F.array(*(_coordinate(rows, dimension) for dimension in dimensions))
     size = F.greatest(column(size_column).cast("long"), F.lit(0))
     own = F.xxhash64(column(id_column), size, point, *([column(together)] if together else []))
@@ -70,16 +78,21 @@ def assign_shards(
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"Between 1 and {MAX_SHARDS} shards are possible, not {shards}.")
 
-    # There are at most 50 such groups per shard, as each holds over a fiftieth of one.
-    groups = stored.groupBy("group").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows"))
-    heavy = groups.where((F.col("bytes") > _LARGEST_WHOLE_GROUP * total / shards) & (F.col("rows") > 1))
-    marked = stored.join(F.broadcast(heavy.select("group", F.lit(True).alias("is_heavy"))), "group", "left")
-    members = materialize(marked.withColumn("unit", F.when(F.col("is_heavy"), F.col("own")).otherwise(F.col("group"))))
-    units = members.groupBy("unit").agg(F.sum("bytes").alias("bytes"), F.min("point").alias("point"))
-    units = materialize(units.select("unit", "bytes", _keys(lowest, highest).alias("keys"), F.lit(0).alias("shard")))
-
-    placed = _grow_tree(units, len(dimensions), shards, total).select("unit", "shard")
-    sharded = spread_join(members.select("row", "id", "own", "unit"), placed, "unit", "own")
+    # A unit moves as one: a group, or a single row of a group so large that a cut may have to pass through it.
+    slack = tolerance / 2 * max(total, 1) / shards
+    sums = F.sum("bytes").alias("bytes"), F.min("point").alias("point"), (F.sum("bytes") > 2 * slack).alias("is_large")
+    groups = materialize(stored.groupBy("group").agg(*sums).withColumn("keys", _keys(lowest, highest)).drop("point"))
+    members = stored.withColumn("unit", F.col("group"))
+    units = groups.where("NOT is_large").selectExpr("`group` AS unit", "bytes", "keys", "0L AS rank")
+    large = groups.where("is_large").select("group", "keys")
+    if n_large := large.count():
+        members = lookup(stored, large, ["group"], ["own"], n_large * (64 + 8 * len(dimensions)))
+        members = materialize(members.withColumn("unit", F.expr("if(keys IS NULL, `group`, own)")))
+        singles = members.dropna(subset=["keys"]).groupBy("unit", "keys").agg(F.sum("bytes").alias("bytes"))
+        units = materialize(units.unionByName(singles.withColumn("rank", F.shiftrightunsigned("unit", 2) + 1)))
+
+    placed = _grow_tree(units.withColumn("shard", F.lit(0)), len(dimensions), shards, total / shards, slack)
+    sharded = spread_join(members.select("row", "id", "own", "unit"), placed.select("unit", "shard"), "unit", "own")
     slotted = with_position(materialize(sharded), ["shard"], ["id", "own"], "place")
     kept = (F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot"))
     return slotted.select(*kept, "shard", (F.col("place") - 1).alias("slot"))
@@ -118,7 +131,7 @@ def _keys(lowest: Sequence[float | None], highest: Sequence[float | None]) -> Co
     for axis, (low, high) in enumerate(zip(lowest, highest)):
         share = F.coalesce((F.col("point")[axis] - low) / (high - low), F.lit(0)) if low != high else F.lit(0)
         position = (share * (2**_POSITION_BITS - 1)).cast("long")
-        keys.append(F.shiftleft(position, _TIE_BITS) + F.pmod("unit", F.lit(2**_TIE_BITS)))
+        keys.append(F.shiftleft(position, _TIE_BITS) + F.pmod("group", F.lit(2**_TIE_BITS)))
     return F.array(*keys)
 
 
@@ -126,7 +139,8 @@ def _keys(lowest: Sequence[float | None], highest: Sequence[float | None]) -> Co
 class _Node:
     """Becomes the shards ``first`` to ``stop``; the shards before it hold ``bytes_before``.
 
-    Its median lies among the keys ``low`` to ``high`` of ``axis``, and ``bytes_below`` lie under those.
+    Its median lies among the keys ``low`` to ``high`` of ``axis``, and ``bytes_below`` lie under those. Once
+    it is known to lie deep ``inside`` the group with one key, ``low`` and ``high`` are ranks of that group's rows.
     """
 
     first: int
@@ -136,56 +150,70 @@ class _Node:
     low: int = 0
     high: int = -1
     bytes_below: int = 0
+    inside: int | None = None
 
     @property
     def middle(self) -> int:
         return (self.first + self.stop) // 2
 
-    def narrow(self, lows: np.ndarray, highs: np.ndarray, sizes: np.ndarray, shard_bytes: float) -> None:
+    @property
+    def cut(self) -> tuple[int, int]:
+        """The key and rank from which units go to the second child."""
+        return (self.low, 0) if self.inside is None else (self.inside, self.low)
+
+    def narrow(self, bins: pd.DataFrame, shard_bytes: float, slack: float) -> None:
         """Go into the bin of the median. Once that is one key, it joins the side that needs it more.
 
         The aim is counted from shard 0, so that the errors of the cuts do not add up.
         """
-        wanted = self.middle * shard_bytes - self.bytes_before
+        wanted, sizes = self.middle * shard_bytes - self.bytes_before, bins.bytes.to_numpy()
         at = min(int(np.searchsorted(self.bytes_below + np.cumsum(sizes), wanted)), len(sizes) - 1)
-        self.low, self.high, self.bytes_below = int(lows[at]), int(highs[at]), self.bytes_below + int(sizes[:at].sum())
-        if self.low == self.high:
-            if self.bytes_below + sizes[at] / 2 <= wanted:
-                self.low, self.bytes_below = self.low + 1, self.bytes_below + int(sizes[at])
-            self.high = -1
+        self.low, self.high = int(bins.low.iloc[at]), int(bins.high.iloc[at])
+        self.bytes_below += int(sizes[:at].sum())
+        if self.low < self.high:
+            return
+        short, over = wanted - self.bytes_below, self.bytes_below + sizes[at] - wanted
+        if self.inside is None and min(short, over) > slack:
+            self.inside, self.low, self.high = self.low, 0, _HIGHEST_RANK
+            return
+        if over <= short:
+            self.low, self.bytes_below = self.low + 1, self.bytes_below + int(sizes[at])
+        self.high = -1
 
     def children(self) -> tuple[_Node, _Node]:
         after_left = self.bytes_before + self.bytes_below
         return _Node(self.first, self.middle, self.bytes_before), _Node(self.middle, self.stop, after_left)
 
 
-def _grow_tree(units: DataFrame, n_dimensions: int, shards: int, total: int) -> DataFrame:
+def _grow_tree(units: DataFrame, n_dimensions: int, shards: int, shard_bytes: float, slack: float) -> DataFrame:
     """Split all nodes of a level together. Until a unit reaches a leaf, ``shard`` is the first of its node."""
-    level = [_Node(0, shards, 0)]
+    level, depth = [_Node(0, shards, 0)], 0
     while nodes := {node.first: node for node in level if node.stop - node.first > 1}:
+        if depth and depth % _LEVELS_PER_CHECKPOINT == 0:
+            units = materialize(units)
         for first, lows, highs in units.groupBy("shard").agg(*_extents("keys", n_dimensions)).collect():
             if node := nodes.get(first):
                 node.axis = int(np.argmax((np.array(highs) >> _TIE_BITS) - (np.array(lows) >> _TIE_BITS)))
                 node.low, node.high = lows[node.axis], highs[node.axis]
         while searching := [node for node in nodes.values() if node.low <= node.high]:
             for first, bins in _histograms(units, searching).toArrow().to_pandas().sort_values("low").groupby("shard"):
-                nodes[first].narrow(bins.low.to_numpy(), bins.high.to_numpy(), bins.bytes.to_numpy(), total / shards)
+                nodes[first].narrow(bins, shard_bytes, slack)
 
-        cuts = [(node.first, node.axis, node.low, node.middle) for node in nodes.values()]
-        cuts = F.broadcast(summary_table(units.sparkSession, cuts, "shard int, axis int, cut long, middle int"))
-        moved = "if(keys[axis] >= cut, middle, shard) AS shard"
-        units = units.join(cuts, "shard", "left").selectExpr("unit", "bytes", "keys", moved)
-        level = [child for node in nodes.values() for child in node.children()]
+        cuts = [(node.first, node.axis, *node.cut, node.middle) for node in nodes.values()]
+        cuts = summary_table(units.sparkSession, cuts, "shard int, axis int, cut long, cut_rank long, middle int")
+        moved = F.expr("if(keys[axis] > cut OR keys[axis] = cut AND rank >= cut_rank, middle, shard)")
+        units = units.join(F.broadcast(cuts), "shard", "left").withColumn("shard", moved).select(units.columns)
+        level, depth = [child for node in nodes.values() for child in node.children()], depth + 1
     return units
 
 
 def _histograms(units: DataFrame, nodes: Sequence[_Node]) -> DataFrame:
     bins = max(_BINS_PER_PASS // len(nodes), _MIN_BINS_PER_NODE)
-    searches = [(node.first, node.axis, node.low, node.high, (node.high - node.low) // bins + 1) for node in nodes]
-    searches = summary_table(units.sparkSession, searches, "shard int, axis int, low long, high long, width long")
+    searches = [(own.first, own.axis, own.inside, own.low, own.high, (own.high - own.low) // bins + 1) for own in nodes]
+    schema = "shard int, axis int, inside long, low long, high long, width long"
     return (
-        units.join(F.broadcast(searches), "shard")
-        .withColumn("key", F.expr("keys[axis]"))
+        units.join(F.broadcast(summary_table(units.sparkSession, searches, schema)), "shard")
+        .withColumn("key", F.expr("CASE WHEN inside IS NULL THEN keys[axis] WHEN keys[axis] = inside THEN rank END"))
         .where("key BETWEEN low AND high")
         .groupBy("shard", F.expr("(key - low) DIV width").alias("bin"))
         .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("bytes").alias("bytes"))

@@ -1,7 +1,9 @@
 """Shards from a k-d tree are even, compact and complete."""
 
+import math
 from itertools import combinations
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -19,6 +21,37 @@ def test_shards_reach_the_target_and_their_boxes_do_not_overlap(spark):
     assert not all(axes.x for axes in apart) and not all(axes.y for axes in apart)
 
 
+def plain_kd_tree(rows: pd.DataFrame, widths: pd.Series, first: int, stop: int, before: int, each: float) -> pd.Series:
+    """Sort along the widest dimension and cut where the bytes come nearest to those of the shards so far."""
+    if stop - first == 1:
+        return pd.Series(first, rows.index)
+    middle = (first + stop) // 2
+    rows = rows.sort_values(((rows.max() - rows.min())[widths.index] / widths).idxmax())
+    sums = np.append(0, rows["size"].cumsum())
+    cut = np.abs(before + sums - middle * each - 1e-9).argmin()
+    left = plain_kd_tree(rows[:cut], widths, first, middle, before, each)
+    return pd.concat([left, plain_kd_tree(rows[cut:], widths, middle, stop, before + sums[cut], each)]).sort_index()
+
+
+def test_shards_equal_those_of_a_plain_tree_over_whole_groups(spark):
+    rng = np.random.default_rng(7)
+    groups = pd.DataFrame({"x": rng.normal(size=500), "y": rng.lognormal(size=500), "z": rng.random(500)})
+    groups["size"] = np.where(groups.index % 10, 2, 2 * rng.integers(15, 20, size=500))
+    widths, each = (groups.max() - groups.min())[["x", "y", "z"]], groups["size"].sum() / 6
+    pairs = pd.concat([groups.assign(family=groups.index, size=groups["size"] // 2)] * 2, ignore_index=True)
+    rows = spark.createDataFrame(pairs.reset_index()).coalesce(2)
+    placed = assign_shards(rows, list(widths.index), "size", "index", shards=6, together="family", tolerance=0.1)
+    assert 0.02 < groups["size"].max() / each < 0.1
+    assert list(placed.toPandas().sort_values("index").shard) == 2 * list(plain_kd_tree(groups, widths, 0, 6, 0, each))
+
+
+@pytest.mark.parametrize(("tolerance", "sizes"), [(0.35, [50, 50]), (0.45, [40, 60]), (math.inf, [40, 60])])
+def test_a_group_is_divided_only_where_the_tolerance_needs_it(spark, tolerance, sizes):
+    rows = spark.range(0, 100, 1, 1).selectExpr("id AS doc_id", "int(id >= 40) AS family", "1 AS size")
+    placed = assign_shards(rows, ["family"], "size", shards=2, together="family", tolerance=tolerance).toPandas()
+    assert list(placed.groupby("shard").size()) == sizes and set(placed.shard[placed.family == 0]) == {0}
+
+
 def test_small_groups_stay_whole_and_a_huge_one_is_divided(spark):
     group = "if(id % 3 = 0, -1, id % 701) AS family"
     rows = spark.range(3_000).selectExpr("id AS doc_id", group, "if(id % 5 = 0, NULL, 'one') AS source", "10 AS size")
