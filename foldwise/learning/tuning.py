@@ -5,19 +5,21 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from statistics import stdev
 from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from foldwise.learning.base import Fit, Learner, Model, fit_all
+from foldwise.learning.base import Fit, Learner, Model, fit_all, grouped
 from foldwise.learning.bins import Bins
 from foldwise.learning.data import TrainingData
 from foldwise.learning.rows import ALL_ROWS, Batch, Folds, Resample, Rows
 from foldwise.learning.scoring import METRICS, Scoring, assess
 from foldwise.learning.tallies import Metrics
 from foldwise.operators.comparison import TIE_DECIMALS, Race
+from foldwise.runtime import concurrently
 
 
 def check_metric(metric: str) -> None:
@@ -31,7 +33,8 @@ class Search:
 
     The winner is refitted on each set of rows in ``refit_on``. An ``adaptive`` search stops fitting
     candidates that are clearly worse than the leader. With ``one_standard_error`` the first candidate
-    within one standard error of the best wins, so list the simplest first.
+    within one standard error of the best wins, so list the simplest first. AUC takes a shuffle of all scores,
+    so it is measured only where it is the ``metric``.
     """
 
     candidates: Sequence[Learner]
@@ -154,14 +157,19 @@ def _run_stage(data: TrainingData, stage: Sequence[tuple[Tuning, Sequence[Resamp
         for rows in tuning.search.refit_on
     ]
     _fit(data, wanted)
-    scorings = [
-        Scoring(tuning.models[candidate, resample.training], resample.held_out)
-        for tuning, resample, entered in trials
-        for candidate in entered
-    ]
-    metrics = iter(assess(data, scorings))
-    for tuning, resample, entered in trials:
-        tuning.record(resample, {candidate: next(metrics) for candidate in entered})
+
+    def judge(with_auc: bool, own: Sequence[tuple[Tuning, Resample, Sequence[int]]]) -> None:
+        scorings = [
+            Scoring(tuning.models[candidate, resample.training], resample.held_out)
+            for tuning, resample, entered in own
+            for candidate in entered
+        ]
+        metrics = iter(assess(data, scorings, with_auc))
+        for tuning, resample, entered in own:
+            tuning.record(resample, {candidate: next(metrics) for candidate in entered})
+
+    by_need = grouped(trials, lambda trial: trial[0].search.metric == "auc")
+    concurrently(data.spark, (partial(judge, *item) for item in by_need.items()))
 
 
 def _fit(data: TrainingData, wanted: Sequence[tuple[Tuning, int, Rows]]) -> None:

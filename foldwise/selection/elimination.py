@@ -52,6 +52,6 @@ def eliminate(data: TrainingData, learner: Learner, folds: Folds, sizes: Sequenc
     models = dict(zip(trials, fitted)) | {(len(features), resample): model for resample, model in with_all.items()}
     scores: dict[int, dict[Resample, Metrics]] = {size: {} for size in sizes}
     scorings = [Scoring(model, resample.held_out) for (_, resample), model in models.items()]
-    for (size, resample), metrics in zip(models, assess(data, scorings)):
+    for (size, resample), metrics in zip(models, assess(data, scorings, with_auc=False)):
         scores[size][resample] = metrics
     return Elimination(importances, rankings, scores, ranking, dict(zip(sizes, fitted[len(trials) :])))
