@@ -48,10 +48,10 @@ class Descent:
         self._at_point: Slopes | None = None
 
     def step(self, at_trial: Slopes) -> None:
-        objective = at_trial.value + np.sum(self._l1 * np.abs(self.trial))
+        objective = at_trial.value + float(np.sum(self._l1 * np.abs(self.trial)))
         if self._at_point is not None:
             moved = self.trial - self.point
-            promised, gained = -self._steepest @ moved, self._objective - objective
+            promised, gained = -float(self._steepest @ moved), self._objective - objective
             if not gained >= _SUFFICIENT_DECREASE * max(promised, 0) - _ROUNDING * abs(self._objective):
                 shorter = promised / (promised - gained) / 2 if promised > max(gained, 0) else 0
                 self._try(self._direction * min(max(shorter, 0.1), 0.5))

@@ -2,6 +2,10 @@
 
 None of them has a watermark, because no row may be dropped for being late. Run again with the same
 ``out_dir``, each resumes from its checkpoint. A batch holds at most ``batch_bytes`` of files, or a single one.
+
+What is known of each key lies in Spark's state store, so a batch looks up only its own keys and never reads the
+stored table. Choose ``state_parts`` at the first start for all the keys that will ever come. A session that sets its
+number of shuffle partitions overrides it.
 """
 
 from __future__ import annotations
@@ -13,12 +17,10 @@ from foldwise.learners.linear.logistic import Logistic
 from foldwise.learning.data import TrainingData
 from foldwise.learning.scoring import score
 from foldwise.operators.metrics import confusion_counts, with_rates
-from foldwise.operators.ordering import first_per_group
 from foldwise.plans.passengers import BASIC_FEATURES, KEY, LABEL, MEASURES, labelled, with_female
 from foldwise.plans.runs import with_prediction
 from foldwise.preprocessing.imputation import fit_median_fill
-from foldwise.runtime import concurrently, spread
-from foldwise.sources.manifest import LINE_KEY, LINE_VERSION, newest_records, parse_lines
+from foldwise.sources.manifest import LINE_KEY, LINE_VERSION, parse_lines
 from foldwise.sources.outputs import OutputFolder
 from foldwise.sources.tables import SCHEMAS, table_path
 from foldwise.streaming.replay import BATCH_BYTES, catch_up, large_state, table_stream
@@ -26,7 +28,11 @@ from foldwise.streaming.upserts import UpsertTable
 
 
 def stream_manifest_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    state_parts: int | None = None,
 ) -> DataFrame:
     """Keep each passenger's newest valid record from a stream of delivered lines, and quarantine the rest."""
     out = OutputFolder.for_job(spark, "stream_manifest_upsert", out_dir)
@@ -34,25 +40,26 @@ def stream_manifest_upsert(
     current = UpsertTable(out, "passengers", f"{SCHEMAS['passengers_train']}, {position}, sent_at timestamp_ntz", [KEY])
     quarantine = UpsertTable(out, "quarantine", f"{position}, layout string, status string, line string", LINE_KEY)
 
-    def merge_records(parsed: DataFrame, batch_id: int) -> None:
-        stored = current.rows_for(parsed.where("status = 'ok'"), batch_id)
-        stored = stored.select(KEY, F.struct(*LINE_VERSION).alias("stored_version"))
-        newest = newest_records(parsed).join(stored, KEY, "left")
-        is_newer = F.isnull("stored_version") | (F.struct(*LINE_VERSION) > F.col("stored_version"))
-        current.upsert(newest.where(is_newer), batch_id)
-
-    def merge_rejects(parsed: DataFrame, batch_id: int) -> None:
-        rejected = parsed.where("status != 'ok'").select(*LINE_KEY, "layout", "status", "line").distinct()
-        quarantine.upsert(rejected.join(quarantine.rows_for(rejected, batch_id), LINE_KEY, "anti"), batch_id)
-
-    def merge(lines: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(spread(lines)).persist()
+    def store(touched: DataFrame, batch_id: int) -> None:
+        touched.persist()
         try:
-            concurrently(spark, [lambda: merge_records(parsed, batch_id), lambda: merge_rejects(parsed, batch_id)])
+            current.upsert(touched.where("status = 'ok'"), batch_id)
+            quarantine.upsert(touched.where("status != 'ok' AND is_new"), batch_id)
         finally:
-            parsed.unpersist()
-
-    catch_up(table_stream(data_dir, "manifest_lines", out, batch_bytes).writeStream.foreachBatch(merge), out)
+            touched.unpersist()
+
+    # One state serves both tables: a valid line is about its passenger, and a rejected one only about itself.
+    is_rejected = F.col("status") != "ok"
+    lines = parse_lines(table_stream(data_dir, "manifest_lines", out, batch_bytes))
+    # In a stream the current time is that of the batch, also when the batch is run again.
+    lines = lines.withColumns({"line": F.when(is_rejected, F.col("line")), "seen_at": F.current_timestamp()})
+    subjects = lines.groupBy(KEY, *(F.when(is_rejected, F.col(name)).alias(f"own_{name}") for name in LINE_KEY))
+    newest = subjects.agg(
+        F.max_by(F.struct(*lines.columns), F.struct(*LINE_VERSION)).alias("newest"),
+        (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
+    )
+    state = large_state(spark, table_path(data_dir, "manifest_lines"), state_parts)
+    catch_up(newest.select("newest.*", "is_new").writeStream.outputMode("update").foreachBatch(store), out, state)
     return current.read().drop("sent_at")
 
 
@@ -80,11 +87,7 @@ def stream_confusion_counts(
     batch_bytes: int = BATCH_BYTES,
     state_parts: int | None = None,
 ) -> DataFrame:
-    """Keep daily confusion counts per model while held-out predictions stream in.
-
-    Every key is remembered, so choose ``state_parts`` at the first start for all the rows that will ever come.
-    A session that sets its number of shuffle partitions overrides it.
-    """
+    """Keep daily confusion counts per model while held-out predictions stream in."""
     out = OutputFolder.for_job(spark, "stream_confusion_counts", out_dir)
     day = ["model", "score_date"]
     schema = "model string, score_date date, tp bigint, fp bigint, fn bigint, tn bigint, n_unscored bigint"
@@ -97,35 +100,24 @@ def stream_confusion_counts(
 
 
 def stream_prediction_changes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    state_parts: int | None = None,
 ) -> DataFrame:
-    """Track each passenger's two newest predictions, and whether they differ, as prediction files stream in."""
+    """Track each passenger's two newest predictions, and whether they differ, as prediction files stream in.
+
+    A passenger's state is one small entry per run.
+    """
     out = OutputFolder.for_job(spark, "stream_prediction_changes", out_dir)
     entry = "struct<written_at timestamp_ntz, run_name string, prediction int>"
     table = UpsertTable(out, "newest_predictions", f"{KEY} bigint, last {entry}, previous {entry}", [KEY])
-
-    def merge(entries: DataFrame, batch_id: int) -> None:
-        stored = table.rows_for(entries, batch_id).selectExpr(KEY, "explode(array(last, previous)) AS entry")
-        known = (
-            entries.withColumn("is_new", F.lit(True))
-            .unionByName(stored.dropna().withColumn("is_new", F.lit(False)))
-            .groupBy(KEY, "entry")
-            .agg(F.bool_and("is_new").alias("is_new"))
-        )
-        newest = (
-            first_per_group(known, [KEY], [F.desc("entry")], 2, "place")
-            .groupBy(KEY)
-            .agg(
-                F.expr("max(entry) AS last"),
-                F.expr("max(entry) FILTER (WHERE place = 2) AS previous"),
-                F.bool_or("is_new").alias("has_changed"),
-            )
-        )
-        table.upsert(newest.where("has_changed"), batch_id)
-
     arrivals = table_stream(data_dir, "past_submissions", out, batch_bytes).dropna(subset=[LABEL])
-    entries = arrivals.selectExpr(KEY, f"(written_at, run_name, {LABEL} AS prediction) AS entry")
-    catch_up(entries.writeStream.foreachBatch(merge), out)
+    entries = F.expr(f"sort_array(collect_set((written_at, run_name, {LABEL} AS prediction)), false) AS entries")
+    newest = arrivals.groupBy(KEY).agg(entries).selectExpr(KEY, "entries[0] AS last", "get(entries, 1) AS previous")
+    state = large_state(spark, table_path(data_dir, "past_submissions"), state_parts)
+    catch_up(newest.writeStream.outputMode("update").foreachBatch(table.upsert), out, state)
     return table.read().selectExpr(
         KEY,
         "last.run_name AS last_run",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -9,24 +10,29 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwise.operators.ordering import latest_per_key
 from foldwise.sources import files
 from foldwise.sources.outputs import OutputFolder, summary_table
 
+SMALL_PARTITION_BYTES = 2**20
+
 # A batch's keys are described to the Parquet reader by at most this many ranges.
 _KEY_RANGES = 16
 _PARTITION = "batch_id="
+# In a merged partition, this file names the newest of the partitions that it does not replace.
+_FOLLOWS = "_follows"
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """Each batch stores the rows that it changes in a partition of its own, and a key's newest row counts.
 
-    Files are sorted by key, so a batch reads only the stretches of them in which its own keys lie. A batch that
-    is run again replaces its partition and sees only the earlier ones, so a restart neither loses nor doubles
-    rows. Every ``snapshot_every`` batches all rows are stored, in files by key range. Once a later batch shows
-    that a snapshot is confirmed, the partitions that it replaces are deleted, if this run has made them.
+    A batch that is run again replaces its partition, so a restart neither loses nor doubles rows. Every
+    ``snapshot_every`` batches, the partitions of about their own size or less are merged with them, into files by key
+    range. A large table is thus rewritten only once as much has changed. When a later batch shows that a merge is
+    confirmed, the partitions that it replaces are deleted, if this run has made them.
     """
 
     out: OutputFolder
@@ -41,7 +47,7 @@ class UpsertTable:
         return self._newest(self._versions(self._batches(before=None)))
 
     def rows_for(self, keys: DataFrame, batch_id: int) -> DataFrame:
-        """The stored rows with the keys of ``keys``, as they stood before a batch."""
+        """The stored rows with the keys of ``keys``, as they stood before a batch. Parquet skips other key ranges."""
         batches, wanted = self._batches(before=batch_id), keys.select(*self.key).distinct()
         near = self._versions(batches).where(_key_ranges(keys, self.key[0]) if batches else F.lit(False))
         return self._newest(near.join(wanted, list(self.key), "semi"))
@@ -49,18 +55,33 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace rows; ``changes`` has one row per key."""
         batches, partition = self._batches(before=batch_id), self._partition(batch_id)
-        earlier = self._versions(batches)
-        changes = changes.select(earlier.drop("batch_id").columns)
-        if batch_id and batch_id % self.snapshot_every == 0:
-            changes = self._newest(earlier.unionByName(changes.withColumn("batch_id", F.lit(batch_id))))
+        changes = changes.select(StructType.fromDDL(self.schema).names)
+        if merged := self._worth_merging(batches) if batch_id % self.snapshot_every == 0 else []:
+            changes = self._newest(self._versions(merged).unionByName(changes.withColumn("batch_id", F.lit(batch_id))))
             changes = changes.repartitionByRange(*self.key)
         if not files.exists(self.out.spark, self.out.path(partition)):
             self._made.add(batch_id)
         self.out.write_table(partition, changes.sortWithinPartitions(*self.key))
-        for replaced in [made for made in self._made if made < min(batches, default=0)]:
+        if merged:
+            self._mark_replaced(partition, batches[len(merged) :])
+        for replaced in self._made - {batch_id, *batches}:
             files.remove(self.out.spark, self.out.path(self._partition(replaced)))
             self._made.remove(replaced)
 
+    def _worth_merging(self, batches: Sequence[int]) -> Sequence[int]:
+        """The partitions since the last merge, and each older one that is at most twice as large as all newer ones."""
+        newer = 0
+        for position, batch_id in enumerate(batches):
+            size = files.total_bytes(self.out.spark, self.out.path(self._partition(batch_id)))
+            if size > max(2 * newer, SMALL_PARTITION_BYTES) and batch_id % self.snapshot_every == 0:
+                return batches[:position]
+            newer += size
+        return batches
+
+    def _mark_replaced(self, partition: str, remaining: Sequence[int]) -> None:
+        """Without this mark, as after a stop, a merged partition merely repeats rows of those that it replaces."""
+        files.write_bytes(self.out.spark, self.out.path(f"{partition}/{_FOLLOWS}"), b"%d" % max(remaining, default=-1))
+
     def _partition(self, batch_id: int) -> str:
         return f"{self.name}/{_PARTITION}{batch_id}"
 
@@ -68,15 +89,15 @@ class UpsertTable:
         return latest_per_key(versions, self.key, ["batch_id"]).drop("batch_id")
 
     def _batches(self, before: int | None) -> list[int]:
-        """The last complete snapshot and the complete partitions after it."""
-        names = files.names_in(self.out.spark, self.out.path(self.name))
+        """The complete partitions that no later one replaces, newest first."""
+        spark, batches, newest = self.out.spark, [], math.inf if before is None else before - 1
+        names = files.names_in(spark, self.out.path(self.name))
         stored = [int(name.removeprefix(_PARTITION)) for name in names if name.startswith(_PARTITION)]
-        batches = []
         for batch_id in sorted(stored, reverse=True):
-            if (before is None or batch_id < before) and self.out.has_table(self._partition(batch_id)):
+            if batch_id <= newest and self.out.has_table(self._partition(batch_id)):
                 batches.append(batch_id)
-                if batch_id % self.snapshot_every == 0:
-                    break
+                if files.exists(spark, mark := self.out.path(f"{self._partition(batch_id)}/{_FOLLOWS}")):
+                    newest = int(files.read_bytes(spark, mark) or batch_id)
         return batches
 
     def _versions(self, batches: Sequence[int]) -> DataFrame:

@@ -15,6 +15,7 @@ from foldwise import cli, runtime
 from foldwise.sources.csv_files import read_csv, write_csv
 from foldwise.sources.outputs import OutputFolder, summary_table
 from foldwise.sources.tables import read_table
+from foldwise.streaming import upserts
 from foldwise.streaming.replay import catch_up, table_stream
 from foldwise.streaming.upserts import UpsertTable
 
@@ -78,6 +79,18 @@ def test_upserts_survive_repeated_batches_and_snapshots(spark, tmp_path):
     assert resumed.read().count() == 5 and len(list((tmp_path / "table").iterdir())) == 4
 
 
+def test_small_batches_of_scattered_keys_never_read_or_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "SMALL_PARTITION_BYTES", 0)
+    table = UpsertTable(OutputFolder(spark, str(tmp_path)), "table", "id bigint, value int", ["id"], snapshot_every=2)
+    read, versions = set(), UpsertTable._versions
+    monkeypatch.setattr(UpsertTable, "_versions", lambda own, batches: read.update(batches) or versions(own, batches))
+    table.upsert(spark.range(0, 50_000, 1, 1).selectExpr("id", "0 AS value"), 0)
+    for batch_id in range(1, 6):
+        table.upsert(spark.range(batch_id % 3, 50_000, 10_000, 1).selectExpr("id", f"{batch_id} AS value"), batch_id)
+    assert 0 not in read and sorted(path.name[-1] for path in (tmp_path / "table").iterdir()) == ["0", "4", "5"]
+    assert dict(table.read().groupBy("value").count().collect()) == {0: 49_985, 3: 5, 4: 5, 5: 5}
+
+
 def test_a_small_batch_asks_the_stored_table_only_for_its_own_key_ranges(spark, tmp_path, capsys):
     table = UpsertTable(OutputFolder(spark, str(tmp_path)), "table", "id bigint, value bigint", ["id"])
     table.upsert(spark.range(1_000).selectExpr("id", "-id AS value"), 0)
