@@ -45,8 +45,17 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(read_documents(spark, data_dir), read(spark, data_dir, "labels").where(~is_held_out()))
 
 
+def piece_model(model_path: str | None = None) -> str:
+    """The path of an existing SentencePiece model; without one given, that in the folder which TOKENIZER_DIR names."""
+    if not model_path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Give a SentencePiece model's path, or set TOKENIZER_DIR to the folder of {PIECE_MODEL}.")
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    if not os.path.isfile(path):
+        raise FileNotFoundError(f"There is no SentencePiece model at {path}.")
+    return path
+
+
 def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Piece ids by document. Without a path, the model is taken from the folder that TOKENIZER_DIR names."""
-    vocabulary = Vocabulary.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    encoded = encode(docs.select("doc_id", "text"), vocabulary)
+    """Piece ids by document."""
+    encoded = encode(docs.select("doc_id", "text"), Vocabulary.load(piece_model(model_path)))
     return encoded.select("doc_id", "piece_ids", F.array_size("piece_ids").cast("long").alias("n_pieces"), "lossless")

@@ -53,6 +53,7 @@ def find_contamination(
 
     Every input row gives one output row, whatever its id. Null and empty texts have no words, in documents
     and in items. Items that share an id count as one, and a null id counts as the empty string.
+    An empty table gives no rows. A column named like an added one is replaced, and all others pass through.
     """
     if window < 1:
         raise ValueError("window must be positive.")

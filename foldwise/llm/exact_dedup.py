@@ -44,6 +44,7 @@ def find_copies(
 
     A null text counts as empty. A null id comes after all others. A repeated row counts in ``group_size``
     each time, and all its repeats get the same result. Other columns are not read.
+    An empty table gives no rows. Other columns play no part, whatever their names.
     """
     text = F.coalesce(column(text_column), F.lit(""))
     key, preference = row_key(id_column, text_column), prefer(text) if prefer else F.lit(0)

@@ -49,6 +49,7 @@ def encode(
 
     Every input row gives one output row. A null text gives null ids and an empty one none. Keys may be null or
     shared; rows with equal key and text get equal ids.
+    An empty table gives no rows. A column named like an added one is replaced, and all others pass through.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -63,6 +63,7 @@ def find_near_copies(
 
     Null texts and texts without words have the fingerprint 0, and link like any other. A null id comes after
     all others. The repeats of a row all get the same result. Other columns are not read.
+    An empty table gives no rows. Other columns play no part, whatever their names.
     """
     keyed = docs.select(row_key(id_column, text_column).alias("row_key"), utf8(text_column).alias("text"))
     rows = materialize(with_fingerprint(keyed, shingle_words).drop("text"))

@@ -50,6 +50,7 @@ def remove_repeated_words(
 
     Every input row gives one output row. A null text has no words and leaves an empty text; one with fewer
     than ``window`` words stays whole. Ids may be null or shared; a repeated row is a copy like any other.
+    An empty table gives no rows. A column named like an added one is replaced, and all others pass through.
     """
     if window < 1:
         raise ValueError("window must be positive.")

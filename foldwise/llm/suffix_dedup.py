@@ -55,6 +55,7 @@ def remove_repeated_bytes(
 
     Every input row gives one output row. A null text counts as empty, and a shorter text than ``min_bytes``
     stays whole. Ids may be null or shared; a repeated row is a copy like any other.
+    An empty table gives no rows. A column named like an added one is replaced, and all others pass through.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")

@@ -10,7 +10,7 @@ factors. How well a bucket tells the classes apart sets only the prior on their
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from foldwise.llm.factorization import FactorizationMachine, SparseRows, fit_factorization_machine
 from foldwise.llm.frames import column, with_computed
 from foldwise.llm.texts import LETTERS_AND_DIGITS, Texts, offsets_of, rows_of, scramble
+from foldwise.operators.reshaping import stack
 from foldwise.runtime import materialize, ship_package
 
 STEM_BYTES = 6
@@ -44,7 +45,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame, text_column: str = "text", output: str = "score") -> DataFrame:
         """Add the probability that a document is toxic, from its whole text and nothing else.
 
-        Every input row gives one output row. Null and empty texts score as texts without any known term.
+        Every input row gives one output row, so an empty table stays empty, and a column named like the ``output``
+        is replaced. Null and empty texts score as texts without any known term.
         """
 
         def scores(text: pa.Array) -> list[np.ndarray]:
@@ -67,25 +69,32 @@ def fit_toxicity(
     label_column: str = "toxic",
     max_rows: int = 50_000,
     rank: int = 4,
+    max_bytes: int = 128 * 2**20,
 ) -> ToxicityModel:
-    """Fit on the documents that ``labels`` marks 0 or 1; beyond ``max_rows`` of them, on a keyed sample.
+    """Fit on the documents that ``labels`` marks 0 or 1; beyond ``max_rows`` or ``max_bytes``, on a keyed sample.
 
-    Every term of those documents takes part, with ``rank`` factors. The sample is collected as four bytes for
-    each distinct bucket of a row.
+    The sample is collected once, as four bytes for each distinct bucket of a row. Every term of its documents takes
+    part, with ``rank`` factors; longer texts make it hold fewer rows, never more bytes. The bound on rows thins the
+    commoner class first, and the bias is corrected for that (King and Zeng 2001).
 
-    Null labels and labels without a document are ignored. An id with both labels counts as toxic. Without
-    examples of both classes nothing can be learned, and every text gets the same score.
+    Null labels and labels without a document are ignored. An id with both labels counts as toxic. Of documents that
+    share an id only one is learned from, which is chosen by its terms and not by row order. Without examples of both
+    classes, as with an empty table, nothing can be learned, and every text gets the same score.
     """
     ship_package(docs.sparkSession)
     label = column(label_column).cast("int")
     known = labels.where(label.isin(0, 1)).groupBy(column(id_column).alias("id")).agg(F.max(label).alias("label"))
-    present = known.join(docs.select(column(id_column).alias("id")), "id", "left_semi")
-    sample = materialize(present.orderBy(F.xxhash64("id"), "id").limit(max_rows))
+    present = materialize(known.join(docs.select(column(id_column).alias("id")), "id", "left_semi"))
+    sizes = np.array(present.agg(*(F.count_if(F.col("label") == own) for own in (0, 1))).first())
+    quotas = np.minimum(sizes, np.maximum(max_rows // 2, max_rows - sizes[::-1]))
+    by_class = (present.where(F.col("label") == own).orderBy(F.xxhash64("id"), "id") for own in (0, 1))
+    sample = materialize(stack(rows.limit(quota) for rows, quota in zip(by_class, quotas.tolist())))
     texts = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
-    examples = texts.join(F.broadcast(sample), "id").withColumn("text", _folded("text"))
-
-    rows, toxic = _collect_rows(examples)
-    return ToxicityModel(fit_factorization_machine(rows, toxic, *_spreads(rows, toxic), rank))
+    rows, toxic = _collect_rows(texts.join(F.broadcast(sample), "id"), max_bytes)
+    machine = fit_factorization_machine(rows, toxic, *_spreads(rows, toxic), rank)
+    taken = np.bincount(toxic, minlength=2)
+    clean_share, toxic_share = taken / sizes if taken.all() else (1, 1)
+    return ToxicityModel(replace(machine, bias=machine.bias + np.log(clean_share / toxic_share)))
 
 
 def _folded(text_column: str) -> Column:
@@ -111,21 +120,26 @@ def _presence(text: pa.Array) -> SparseRows:
     return SparseRows(offsets, pairs & (BUCKETS - 1))
 
 
-def _collect_rows(examples: DataFrame) -> tuple[SparseRows, np.ndarray]:
-    """The buckets and the labels of the examples, in the order of their ids."""
+def _collect_rows(examples: DataFrame, max_bytes: int) -> tuple[SparseRows, np.ndarray]:
+    """The buckets and the labels of as many examples as fit, in the order of their ids."""
 
     def packed(text: pa.Array) -> list[pa.Array]:
         rows = _presence(text)
         return [Texts(rows.features.astype("<i4").tobytes(), 4 * rows.offsets).to_arrow()]
 
-    hashed = with_computed(examples, packed, [F.col("text")], "buckets binary")
-    # One row per id, so that the bound holds also where documents share an id.
-    by_id = hashed.groupBy("id", "label").agg(F.max("buckets").alias("buckets"))
-    # A partition at a time, so that Spark never holds a second copy of the whole sample.
-    found = sorted(by_id.toLocalIterator(), key=lambda row: row.id)
-    offsets = offsets_of([len(row.buckets) // 4 for row in found])
-    features = np.frombuffer(b"".join(row.buckets for row in found), "<i4")
-    return SparseRows(offsets, features), np.array([row.label for row in found], int)
+    hashed = with_computed(examples, packed, [_folded("text")], "buckets binary")
+    # One row per id, so that the bounds hold also where documents share an id.
+    by_id = materialize(hashed.groupBy("id", "label").agg(F.max("buckets").alias("buckets")))
+    by_id = by_id.withColumn("turn", F.xxhash64("id", "label"))
+    measured = sorted(by_id.select("turn", F.length("buckets").alias("size"), "id", "label").collect())
+    fitting = measured[: np.searchsorted(np.cumsum([row.size for row in measured]), max_bytes, "right")]
+    kept = sorted(fitting, key=lambda row: row.id)
+    offsets = offsets_of([row.size // 4 for row in kept])
+    features, starts = np.empty(offsets[-1], "<i4"), dict(zip((row.id for row in kept), offsets))
+    # A partition at a time and straight into place, so that the sample is never held twice.
+    for row in by_id.where(F.col("turn") <= fitting[-1].turn).toLocalIterator() if kept else ():
+        features[starts[row.id] :][: len(row.buckets) // 4] = np.frombuffer(row.buckets, "<i4")
+    return SparseRows(offsets, features), np.array([row.label for row in kept], int)
 
 
 def _likelihood_ratio(clean: np.ndarray, toxic: np.ndarray, all_clean: int, all_toxic: int) -> np.ndarray:

@@ -113,6 +113,7 @@ def judge_urls(
     probability is above ``threshold``.
 
     Every input row gives one output row. A null URL, or one without ``://``, has an empty host and path.
+    An empty table gives no rows. A column named like an added one is replaced, and all others pass through.
     """
     url, host, path = column(url_column), F.col("host"), F.col("path")
     ranked = sorted(rules, key=lambda rule: -len(rule.name))

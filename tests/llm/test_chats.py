@@ -17,7 +17,7 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 
 
 def plain_turns(rows) -> dict:
-    ordered = sorted((turn is None, turn or 0, role or "", text or "", str(conv_id)) for conv_id, turn, role, text in rows)
+    ordered = sorted((turn is None, turn or 0, role or "", text or "", str(conv)) for conv, turn, role, text in rows)
     return {row[0]: [turn[2:4] for turn in ordered if turn[4] == str(row[0])] for row in rows}
 
 
@@ -45,8 +45,8 @@ def hostile_rows(template: ChatTemplate) -> list[tuple]:
 
 
 def test_a_small_conversation_is_marked_merged_and_masked(spark):
-    rows = [(1, 2, "assistant", "Hi </s>"), (1, 0, "system", "Be kind"), (1, 1, "user", r"a\b"), (1, 3, "assistant", "𠮷")]
-    turns = summary_table(spark, [*rows, (1, 4, "tool", "")], SCHEMA)
+    rows = [(1, 2, "assistant", "Hi </s>"), (1, 0, "system", "Be kind"), (1, 1, "user", r"a\b")]
+    turns = summary_table(spark, [*rows, (1, 3, "assistant", "𠮷"), (1, 4, "tool", "")], SCHEMA)
     (chat,) = format_chats(turns).collect()
     assert chat.text == r"<s><<SYS>>Be kind<</SYS>>[INST]a\b[/INST][REPLY]Hi <\/s>[NEXT]𠮷</s>[ROLE]tool[/ROLE][/TURN]"
     assert [chat.text[start:end] for start, end in chat.loss_spans] == [r"Hi <\/s>", "𠮷"]

@@ -48,3 +48,12 @@ def test_the_stages_take_odd_rows_and_empty_tables(spark, folder, odd_docs):
         docs = materialize(stage(spark, docs, str(folder)))
         counts.append(docs.count())
     assert counts == [15, 11, 11, 11, 11]
+
+
+def test_a_missing_piece_model_is_reported_before_any_stage(spark, folder, tmp_path, monkeypatch):
+    with pytest.raises(FileNotFoundError, match="no SentencePiece model"):
+        corpus_pipeline.run(spark, str(folder), str(tmp_path), model_path=str(tmp_path / "absent.model"))
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, str(folder), str(tmp_path))
+    assert not any(tmp_path.iterdir())

@@ -67,6 +67,16 @@ def test_exact_copies_match_their_sql(spark, tables):
     assert by_id(jobs.exact_copies(spark, tables.folder)) == expected
 
 
+def test_exact_copies_equal_a_plain_grouping(spark, tables, texts):
+    groups, expected = {}, {}
+    for doc_id, text in texts.items():
+        groups.setdefault(b"".join(plain.utf8(text).split()), []).append(doc_id)
+    for content, ids in groups.items():
+        keep_id = min(ids, key=lambda doc_id: (-len(texts[doc_id] or ""), doc_id))
+        expected |= {doc_id: (keep_id, len(ids), doc_id == keep_id, plain.sha256(content)) for doc_id in ids}
+    assert by_id(jobs.exact_copies(spark, tables.folder)) == expected and len(groups) < len(texts)
+
+
 def test_document_shards_are_even_and_numbered_without_gaps(spark, tables, texts):
     placed = jobs.document_shards(spark, tables.folder).toPandas().set_index("doc_id")
     assert placed["size"].to_dict() == {doc_id: len(plain.utf8(text)) + 8 for doc_id, text in texts.items()}

@@ -1,6 +1,8 @@
 """Main text and URL verdicts of made-up pages, none of which is among the starter tables."""
 
+import math
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from foldwise.llm.html_blocks import text_blocks
 from foldwise.llm.jobs import URL_RULES
 from foldwise.llm.main_text import extract_main_text, fit_block_classifier, main_text, starter_pages
-from foldwise.llm.url_filter import fit_url_model, judge_urls, starter_urls
+from foldwise.llm.url_filter import ALLOW, BLOCK, GRAM_SIZES, Rule, fit_url_model, judge_urls, starter_urls
 from foldwise.sources.outputs import summary_table
 from tests.llm.plain import prose
 
@@ -98,8 +100,8 @@ def block_precision_and_recall(tree) -> tuple[float, float]:
         else:
             names = chance.sample(["cookie-bar", "promo", "sidebar", "comments", "site-footer", "modal"], 3)
             boxes = [f'<div class="{name}"><h3>{text(1, 3)}</h3><p>{text(5, 300)}</div>' for name in names]
-            around = chance.choice(["<article>{}</article>", "<main>{}</main>", "<div id=post>{}</div>", "<div>{}</div>"])
-            page = f"{boxes[0]}{LINKS}{around.format(article)}{boxes[1]}{boxes[2]}"
+            tag = chance.choice(["article", "main", "div id=post", "div"])
+            page = f"{boxes[0]}{LINKS}<{tag}>{article}</{tag.split()[0]}>{boxes[1]}{boxes[2]}"
         kept.update(main_text(page, tree).split("\n\n"))
         wanted.update(blocks)
     return len(kept & wanted) / len(kept), len(kept & wanted) / len(wanted)
@@ -180,6 +182,41 @@ def test_the_url_model_judges_hosts_that_it_has_not_seen(spark, url_model):
     assert {row.url: row.verdict for row in judged.collect()} == expected
 
 
+def murmur3(content: bytes, state: int = 42) -> int:
+    """The 32-bit hash as Spark has it, which takes each of the last bytes as a signed block of its own."""
+
+    def turned(value: int, bits: int) -> int:
+        value %= 2**32
+        return (value << bits | value >> 32 - bits) % 2**32
+
+    whole = len(content) // 4 * 4
+    blocks = [content[at : at + 4] for at in range(0, whole, 4)] + [bytes([byte]) for byte in content[whole:]]
+    for block in blocks:
+        mixed = turned(int.from_bytes(block, "little", signed=True) * 0xCC9E2D51, 15) * 0x1B873593 % 2**32
+        state = (turned(state ^ mixed, 13) * 5 + 0xE6546B64) % 2**32
+    state ^= len(content)
+    for shift, multiplier in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> shift) * multiplier % 2**32
+    return state
+
+
+def test_block_probabilities_equal_a_plain_sum_over_hashed_grams(spark, url_model):
+    places = [("Lucky-Casino.example", "/Free_spins/𠮷é"), ("a", ""), ("library.example.org", "/aaaaaaaa/aaaa")]
+    pages = summary_table(spark, [(f"https://{host}{path}?q=casino",) for host, path in places], "url string")
+    for (host, path), row in zip(places, judge_urls(pages, url_model).collect()):
+        parts = [f".{re.sub('[/_-]', '.', part.lower())}." for part in (host, path)]
+        grams = {part[at : at + size] for part in parts for size in GRAM_SIZES for at in range(len(part) - size + 1)}
+        buckets = {murmur3(gram.encode()) % len(url_model.weights) for gram in grams}
+        log_odds = url_model.intercept + sum(url_model.weights[bucket] for bucket in buckets)
+        assert row.block_probability == pytest.approx(1 / (1 + math.exp(-log_odds)), abs=1e-5)
+
+
+def test_of_two_equally_long_rules_the_first_wins(spark, url_model):
+    pages = summary_table(spark, [("http://a.org/x/",)], "url string")
+    rules = [Rule(ALLOW, "a.org", "/"), Rule(BLOCK, "org", "/x/")]
+    assert [judge_urls(pages, url_model, own).first().verdict for own in (rules, rules[::-1])] == [ALLOW, BLOCK]
+
+
 def test_without_blocked_examples_every_url_is_allowed(spark):
     labelled = summary_table(spark, [("http://a", 0), (None, 0), ("http://b", None)], "url string, blocked int")
     assert {row.verdict for row in judge_urls(labelled, fit_url_model(labelled)).collect()} == {"allow"}

@@ -1,13 +1,16 @@
 """The toxicity model on made-up texts, in which invented words stand in for insults and groups."""
 
 import random
+import re
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from foldwise.llm import toxicity
 from foldwise.llm.factorization import FactorizationMachine, SparseRows
 from foldwise.llm.texts import offsets_of
-from foldwise.llm.toxicity import fit_toxicity
+from foldwise.llm.toxicity import BUCKET_BITS, STEM_BYTES, fit_toxicity
 from foldwise.sources.outputs import summary_table
 from tests.llm import plain
 from tests.support import assert_close, sigmoid
@@ -67,6 +70,48 @@ def test_a_term_counts_in_any_case_form_and_place(model, docs_of):
     assert scores[0] == scores[1] > 0.9 and scores[2] > 0.3 > 0.05 > scores[3] == scores[4] == scores[5]
 
 
+def plain_buckets(text: str) -> set[int]:
+    """Of every word by its length and its outer eight bytes, and of every longer word's stem, with SplitMix64."""
+
+    def mixed(value: int) -> int:
+        value = (value + 0x9E3779B97F4A7C15) % 2**64
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    def number(content: bytes) -> int:
+        return int.from_bytes(content, "little")
+
+    words = [word.encode() for word in re.findall(r"[^\W_]+", text.lower())]
+    hashes = [mixed(mixed(number(word[:8])) + number(word[-8:]) * 0x9E3779B97F4A7C15 + len(word)) for word in words]
+    hashes += [mixed(number(word[:STEM_BYTES])) for word in words if len(word) > STEM_BYTES]
+    return {value >> (64 - BUCKET_BITS) for value in hashes}
+
+
+def test_a_score_is_the_plain_sum_over_a_texts_terms_and_their_pairs(model, docs_of):
+    texts = [plain.prose(5, 20), f"«{plain.prose(6, 20).replace('é', 'É')}»—grumble_x, grumble!", ""]
+    texts.append(plain.prose(10, 30))
+    machine, expected = model.machine, []
+    for buckets in map(plain_buckets, texts):
+        pairs = sum(machine.factors[a].astype(float) @ machine.factors[b] for a, b in combinations(buckets, 2))
+        expected.append(sigmoid(machine.bias[0] + sum(float(machine.weights[own]) for own in buckets) + pairs))
+    assert_close([row.score for row in model.score(docs_of(texts)).orderBy("doc_id").collect()], expected, 1e-5)
+
+
+def test_a_small_sample_keeps_the_rare_class_and_the_base_rate(spark, docs_of):
+    """Every text that the model sees is the same, and each id also has a second, empty document."""
+    docs = docs_of(["same words"] * 200).union(docs_of([None] * 200))
+    model = fit_toxicity(docs, labels_of(spark, [(no, int(no < 10)) for no in range(200)]), max_rows=20)
+    assert model.score(docs_of(["same words"])).first().score == pytest.approx(0.05, abs=0.002)
+
+
+def test_long_texts_make_the_sample_hold_fewer_whole_rows(docs_of):
+    texts = [plain.prose(no, 500) for no in range(30)]
+    rows, _ = toxicity._collect_rows(docs_of(texts).selectExpr("doc_id AS id", "text", "0 AS label"), max_bytes=20_000)
+    collected = [set(own.tolist()) for own in np.split(rows.features, rows.offsets[1:-1])]
+    assert 16_000 < rows.features.nbytes <= 20_000 and all(own in map(plain_buckets, texts) for own in collected)
+
+
 def test_odd_rows_that_are_clean_stay_unchanged(model, odd_docs):
     docs = odd_docs.selectExpr("*", "1.0D AS score")
     assert plain.rows_of(model.drop_toxic(docs, 0.3)) == plain.rows_of(docs)

@@ -68,7 +68,8 @@ def test_odd_vectors_clashing_columns_and_an_empty_table(spark):
     fitted = fit_whitening(frame, "a.b", components=4)
     result = fitted.transform(frame, "a.b")
     whitened = [row.whitened for row in result.collect()]
-    assert result.columns == frame.columns and whitened[4:] == [None] * 4 and (fitted.n, len(fitted.variances)) == (4, 2)
+    assert result.columns == frame.columns and whitened[4:] == [None] * 4
+    assert (fitted.n, len(fitted.variances)) == (4, 2)
     assert_close(np.cov(np.transpose(whitened[:4]), ddof=0), np.eye(2))
     assert whitened[1] == whitened[2] and fitted.explained.sum() == pytest.approx(1)
 
