@@ -38,9 +38,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return drop_contaminated(docs, corpus.read(spark, sf_dir, "benchmark"))
 
 
-def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str, model_path: str | None = None) -> DataFrame:
     """Give ``doc_id``, ``piece_ids``, ``n_pieces`` and ``lossless``. A null text has null ids."""
-    return corpus.encode_documents(docs)
+    return corpus.encode_documents(docs, model_path)
 
 
 STAGES = [
@@ -52,13 +52,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored as Parquet under its name and read again.
 
-    Without ``out_dir`` they go to a new folder in the session's shared folder.
+    Without ``out_dir`` they go to a new folder in the session's shared folder. The SentencePiece model is looked for
+    before any stage starts.
     """
+    settings = {encode_pieces: {"model_path": corpus.piece_model(model_path)}}
     out = OutputFolder.for_job(spark, "corpus_pipeline", out_dir)
     docs = corpus.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = out.write_table(name, stage(spark, docs, sf_dir))
+        docs = out.write_table(name, stage(spark, docs, sf_dir, **settings.get(stage, {})))
     return docs
