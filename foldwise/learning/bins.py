@@ -54,7 +54,8 @@ class Bins:
 
         def cells(is_category: bool) -> DataFrame:
             values = (quoted(feature) if (feature in categories) == is_category else "NULL" for feature in features)
-            return frame.selectExpr(f"posexplode(array({', '.join(values)}, double(NULL))) AS (feature, value)").dropna()
+            listed = f"array({', '.join(values)}, double(NULL))"
+            return frame.selectExpr(f"posexplode({listed}) AS (feature, value)").dropna()
 
         jobs = [partial(_lowest_of_bins, cells(False), max_bins, n_rows)]
         jobs.append(partial(_commonest_levels, cells(True), max_levels) if categories else dict)

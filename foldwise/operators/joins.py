@@ -50,11 +50,16 @@ def lookup(
     return joined.select(*rows.columns, *added)
 
 
-def patch_missing(frame: DataFrame, completed: DataFrame, on: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Fill the null cells of ``columns``, and only those, from the row of ``completed`` with the same key."""
+def patch_missing(
+    frame: DataFrame, completed: DataFrame, on: Sequence[str], columns: Sequence[str], row_key: Sequence[str] = ()
+) -> DataFrame:
+    """Fill the null cells of ``columns``, and only those, from the row of ``completed`` with the same key.
+
+    Where many rows may share a key, give their ``row_key``, as for ``lookup``.
+    """
     patches = completed.select(*on, *(F.col(column).alias(f"_patch_{column}") for column in columns))
     patched = {column: F.coalesce(column, f"_patch_{column}") for column in columns}
-    return lookup(frame, patches, on, on).withColumns(patched).select(frame.columns)
+    return lookup(frame, patches, on, row_key or on).withColumns(patched).select(frame.columns)
 
 
 def natural_full_join(left: DataFrame, right: DataFrame) -> DataFrame:

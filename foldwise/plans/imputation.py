@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.randomness import DEFAULT_SEED
 from foldwise.functions.text import blank_to_null
 from foldwise.learning.bins import DEFAULT_BINS
+from foldwise.operators.joins import patch_missing
 from foldwise.plans import passengers
 from foldwise.plans.passengers import BASIC_FEATURES, KEY, MEASURES, NUMBERS, POOLED_KEY, gap_count, labelled, pooled
 from foldwise.preprocessing.imputation import fit_bagged_fill, fit_median_fill, fit_neighbour_fill, fit_regression_fill
@@ -35,6 +36,19 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_filled(fill.transform(counted).fillna(constants), columns)
 
 
+def patch_from_companions(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("fare", "embarked")
+) -> DataFrame:
+    """Fill a missing fare or port from the others on the same ticket, where all of them that have one agree."""
+    texts = {column: blank_to_null(F.col(column)) for column in ("ticket", "cabin", "embarked")}
+    both = pooled(spark, data_dir).withColumns(texts)
+    both = both.select(*POOLED_KEY, "ticket", *columns, gap_count(columns).alias("gaps_before"))
+    agreed = (F.when(F.min(column) == F.max(column), F.min(column)).alias(column) for column in columns)
+    tickets = both.dropna(subset=["ticket"]).groupBy("ticket").agg(*agreed, F.max("gaps_before").alias("gaps"))
+    patched = patch_missing(both, tickets.where("gaps > 0"), ["ticket"], columns, POOLED_KEY)
+    return _with_filled(patched.drop("ticket"), columns)
+
+
 def impute_em(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill age and fare with their conditional means under a joint normal model, and keep the model."""
     both = pooled(spark, data_dir)

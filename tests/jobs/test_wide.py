@@ -59,8 +59,9 @@ def test_the_elastic_net_on_ticket_dummies_is_optimal(any_tables, ran):
 def test_screening_equals_numpy(any_tables, ran):
     train = any_tables.train.dropna(subset=["age", "fare"])
     berths = train.cabin.fillna("").str.split(" ").explode().replace("", None)
-    dummies = [pd.get_dummies(values, name, "=") for name, values in [*train[["sex", "embarked"]].items(), ("berth", berths)]]
-    x = pd.concat([train[NUMBERS].eval("family_size = pclass + sibsp"), *(d.groupby(level=0).max() for d in dummies)], axis=1)
+    categories = {"sex": train.sex, "embarked": train.embarked, "berth": berths}
+    dummies = (pd.get_dummies(values, name, "=").groupby(level=0).max() for name, values in categories.items())
+    x = pd.concat([train[NUMBERS].eval("family_size = pclass + sibsp"), *dummies], axis=1)
     x, found = x.astype(float), ran.frame.set_index("feature")
     correlations = x.corr()
     assert list(found.index) == list(x)
@@ -124,7 +125,8 @@ def test_the_vote_reaches_hardly_further_than_the_true_neighbours(spark, any_tab
             is_close.append(radius <= 1.05 * true + 1e-6)
             sure, possible = (train.survived.to_numpy()[distances <= true + slack].sum() for slack in (-1e-6, 1e-6))
             assert radius > true + 1e-6 or sure <= round(k * probability) <= possible
-    aucs = {k: auc(train.survived[own.passenger_id], own.probability) for k, own in found.query("role == 'cv'").groupby("k")}
+    by_size = found.query("role == 'cv'").groupby("k")
+    aucs = {k: auc(train.survived[own.passenger_id], own.probability) for k, own in by_size}
     assert np.mean(is_close) > 0.95 and len(found) == 4 * len(train) + len(any_tables.test)
     assert set(found.query("role == 'test'").k) == {max(aucs, key=aucs.get)}
     assert_close(pd.read_csv(ran.out / "held_out_auc.csv").auc, list(aucs.values()))
@@ -148,7 +150,8 @@ def test_each_fit_of_the_blend_has_components_of_its_own_rows(spark, tables, ran
     cv, members = ran.frame.query("role == 'cv'").set_index("passenger_id"), ["forest", "pca_forest", "neural_net"]
     label, terms = tables.train.survived[cv.index], with_constant(cv[members])
     assert len(cv) == 3 * len(tables.train) and min(auc(label, cv[member]) for member in members) > 0.7
-    assert len(ran.frame) - len(cv) == len(read_csv_folder(ran.out / "submission")) == len(tables.read("submission_template"))
+    written = read_csv_folder(ran.out / "submission")
+    assert len(ran.frame) - len(cv) == len(written) == len(tables.read("submission_template"))
     assert_close(cv.probability, sigmoid(terms @ logistic_regression(terms, label)[0]), 1e-5)
     assert_learned(tables, cv.probability)
 

@@ -37,8 +37,13 @@ def test_quantiles_of_one_variable_near_and_far(low, high):
 
 @pytest.mark.parametrize(
     ("mean", "correlation", "high"),
-    [([1, 0], 0.6, [2, 8]), ([0, -3], -0.9, [3, 3]), ([2, -12], 0.3, [9, 2]), ([0, -4], 0.99, [9, 4]), ([1, 1], 0, [5, 0.01])],
-    ids=["likely box", "against the ridge", "far tail", "along the ridge", "thin box"],
+    [
+        pytest.param([1, 0], 0.6, [2, 8], id="likely box"),
+        pytest.param([0, -3], -0.9, [3, 3], id="against the ridge"),
+        pytest.param([2, -12], 0.3, [9, 2], id="far tail"),
+        pytest.param([0, -4], 0.99, [9, 4], id="along the ridge"),
+        pytest.param([1, 1], 0, [5, 0.01], id="thin box"),
+    ],
 )
 def test_joint_draws_have_the_marginal_laws_of_the_truncated_normal(mean, correlation, high):
     covariance, low, high = np.array([[1, correlation], [correlation, 1]]), np.zeros(2), np.array(high, float)
@@ -74,7 +79,8 @@ def test_a_model_draws_each_row_from_its_own_conditional_law_on_any_cluster(spar
 
 
 def test_no_drawn_age_or_fare_is_impossible(spark, any_tables):
-    found = impute_within_bounds(spark, any_tables.folder).toPandas().set_index(["is_train", "passenger_id"]).sort_index()
+    found = impute_within_bounds(spark, any_tables.folder).toPandas()
+    found = found.set_index(["is_train", "passenger_id"]).sort_index()
     given, filled = any_tables.pooled[["age", "fare"]], found[["age", "fare"]]
     assert_close(filled.where(given.notna()), given)
     assert filled.notna().all(axis=None) and (found.drawn == given.isna().sum(axis=1)).all()

@@ -108,7 +108,8 @@ def test_the_chosen_set_is_the_best_of_all_sets_whatever_the_codes(spark, rows):
         return ((made.y - made.y.groupby(left).transform("mean")) ** 2).sum()
 
     least = min(errors(rows.few.isin(chosen)) for size in (1, 2, 3) for chosen in combinations(range(7), size))
-    with TrainingData(spark.createDataFrame(made), "id", "y", ["few", "renamed"], categories=["few", "renamed"]) as data:
+    both = ["few", "renamed"]
+    with TrainingData(spark.createDataFrame(made), "id", "y", both, categories=both) as data:
         for model in fit_all(data, [Fit(DepthTree(depth=1, features=(name,))) for name in data.features]):
             assert_close(((made.y - predicted(model, made)) ** 2).sum(), least)
 

@@ -1,5 +1,6 @@
 """Python aggregates and tiled cross-products, on made-up tables."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,7 +41,7 @@ class BatchSizes(Aggregate):
 class Largest(Aggregate):
     """The largest figure that a function of the inputs gives."""
 
-    figures: callable
+    figures: Callable[..., np.ndarray]
     returns = "score double"
 
     def start(self):
@@ -85,7 +86,8 @@ def test_the_anova_of_counted_values_and_its_undefined_cases():
 
 def test_python_and_sql_scorers_of_resamples_agree(frame):
     scorers = {"python": Largest(lambda y, p: y - p), "sql": lambda y, p: F.max(y - p)}
-    found = apply_scorers(frame, ["label"], "label", "p", scorers).toPandas().set_index(["scorer", "label"]).sort_index()
+    found = apply_scorers(frame, ["label"], "label", "p", scorers).toPandas()
+    found = found.set_index(["scorer", "label"]).sort_index()
     pd.testing.assert_frame_equal(found.loc["python"], found.loc["sql"])
 
 
@@ -131,7 +133,7 @@ def test_wide_correlations_with_gaps_and_wide_projections(spark, monkeypatch):
 
 def test_a_rare_indicator_that_huge_ones_imply_is_dependent_and_one_stray_row_is_not():
     """Two ways to divide a billion rows: the last level of the second follows from all others."""
-    cells = np.array([[1, 0, 1, 0, 0], [1, 0, 0, 1, 0], [0, 1, 1, 0, 0], [0, 1, 0, 1, 0], [0, 1, 0, 0, 1], [1, 0, 0, 0, 0]])
+    cells = np.array([list(map(int, ones)) for ones in ("10100", "10010", "01100", "01010", "01001", "10000")])
     for strays, expected in ((0, [0, 1, 2, 3]), (1, [0, 1, 2, 3, 4])):
         counts = np.array([333_333_331, 222_222_227, 111_111_113, 333_333_337, 3, strays], float)
         assert independent_columns(cells.T * counts @ cells) == expected
