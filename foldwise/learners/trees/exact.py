@@ -12,7 +12,9 @@ from foldwise.functions.distributions import chi_square_upper_tail
 from foldwise.functions.sql_text import double, quoted
 from foldwise.learners.trees.exact_splits import Split, SplitFinder, split_finder
 
-MAX_DEPTH = 16
+MAX_DEPTH = 30
+# The session holds the nodes, and they travel to every task. ``large_tree`` keeps a larger tree as a table.
+MAX_NODES = 2**17
 
 # Figures that agree to this share count as tied, so that the order of a sum cannot pick a feature.
 _TIE = 1e-12
@@ -129,6 +131,8 @@ def _grow(
                 nodes[child] = Node(side.n, round(side.target))
                 if worth_splitting(nodes[child], nodes[1]):
                     open_nodes.append(child)
+        if len(nodes) > MAX_NODES:
+            raise ValueError(f"A tree has grown beyond {MAX_NODES} nodes; raise min_leaf or lower the depth.")
         if not open_nodes:
             break
     return nodes

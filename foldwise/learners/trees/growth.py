@@ -3,7 +3,8 @@
 Each task sums a histogram for every open node of every tree. Spark merges the histograms by portion of a tree's
 open nodes, the splits are chosen where they are merged, and only the splits come back. Trees of all folds and
 candidates go through the same pass, so tuning needs no more passes than a single fit. A level whose histograms
-exceed a task's memory takes several passes.
+exceed a task's memory takes several passes. Until it is searched, a histogram is packed: every feature has only as
+many bins as it has codes, so one finely binned feature does not make all others as costly.
 """
 
 from __future__ import annotations
@@ -89,6 +90,10 @@ class Growth:
         fill_codes = learner.fills and tuple(int(bins.code(*item)) for item in enumerate(learner.fills))
         return cls(rule, learner.depth, learner.min_leaf, features, drawn, bins, tuple(bins.levels), fill_codes)
 
+    def widths(self, features: np.ndarray) -> np.ndarray:
+        """The number of codes of each. Positions beyond the last feature stand for copies of the features."""
+        return self.bins.widths.take(features, mode="wrap")
+
     def offer(self, keys: np.ndarray) -> np.ndarray:
         """The features that each of some nodes may split on."""
         features = np.array(self.features)
@@ -135,20 +140,23 @@ class Sapling:
 
     @property
     def histogram_bytes(self) -> int:
-        return 8 * len(SUMS) * self.offered.size * self.growth.bins.width
+        return 8 * len(SUMS) * int(self.growth.widths(self.offered).sum())
 
     def portions(self) -> list[Sapling]:
         """The same trees several times, each time with a bounded share of the open nodes."""
-        count = min(math.ceil(self.histogram_bytes / PORTION_BYTES), len(self.open_nodes))
+        unpacked_bytes = 8 * len(SUMS) * self.offered.size * self.growth.bins.width
+        count = min(math.ceil(unpacked_bytes / PORTION_BYTES), len(self.open_nodes))
         if count <= 1:
             return [self] * count
         shares = zip(*(np.array_split(values, count) for values in (self.open_nodes, self.keys, self.offered)))
         return [replace(self, open_nodes=nodes, keys=keys, offered=offered) for nodes, keys, offered in shares]
 
     def histogram(self, drawn: Drawn, reached: np.ndarray) -> np.ndarray:
-        """Sums by figure, open node, offered feature and code, given the node that each drawn row has reached."""
+        """A packed line of sums per figure, given the node that each drawn row has reached.
+
+        A line runs over the places in an offer, within each over the open nodes, and within each over the codes.
+        """
         codes, figures, _, classes = drawn
-        width = self.growth.bins.width
         n_open = len(self.open_nodes)
         # Rows of other nodes are counted in one spare slot, unless they are so many that dropping them pays.
         slots = np.full(len(self.tree.nodes), n_open)
@@ -158,22 +166,40 @@ class Sapling:
             inside = np.flatnonzero(slot < n_open)
             slot, codes, figures = slot[inside], codes.take(inside, axis=1), [values[inside] for values in figures]
             classes = None if classes is None else classes[inside]
-        size = codes.shape[1]
-        shape = (1 if classes is None else 2, n_open + 1, width)
-        first_bin = (slot if classes is None else slot + classes * shape[1]) * width
+        size, kinds = codes.shape[1], 1 if classes is None else 2
+        slot = slot if classes is None else slot + classes * (n_open + 1)
+        by_slot = np.concatenate([self.offered, self.offered[-1:]] * kinds).T
+        widths = self.growth.widths(by_slot)
+        ends, is_shared = widths.cumsum(axis=1), (self.offered == self.offered[0]).all(axis=0)
         places, columns = np.arange(size), []
-        for features, is_shared in zip(self.offered.T, (self.offered == self.offered[0]).all(axis=0)):
-            own = codes[features[0]] if is_shared else codes.take((features * size).take(slot, mode="clip") + places)
-            bins = first_bin + own
-            columns.append([np.bincount(bins, values, math.prod(shape)) for values in figures])
-        sums = np.array(columns, float).reshape(len(columns), -1, *shape[1:])[:, :, :-1].transpose(1, 2, 0, 3)
+        for no, features in enumerate(by_slot):
+            if is_shared[no]:
+                bins = slot * widths[no, 0]
+                bins += codes[features[0]]
+            else:
+                bins = (ends[no] - widths[no]).take(slot)
+                bins += codes.take((features * size).take(slot) + places)
+            counted = (np.bincount(bins, values, ends[no, -1]).reshape(kinds, -1) for values in figures)
+            columns.append([own[:, : ends[no, n_open - 1]] for own in counted])
+        sums = np.empty((len(figures) * kinds, ends[:, n_open - 1].sum()))
+        for lines, of_figure in zip(sums.reshape(len(figures), kinds, -1), zip(*columns)):
+            np.concatenate(of_figure, axis=1, out=lines)
         if classes is not None:
             sums[0] += sums[1]
         return sums
 
-    def splits(self, histogram: np.ndarray) -> Splits:
-        """Choose the split of every open node. The histogram is changed on the way."""
-        growth, offered = self.growth, self.offered
+    def unpacked(self, packed: np.ndarray) -> np.ndarray:
+        """A histogram's sums by figure, open node, offered feature and code."""
+        width = self.growth.bins.width
+        is_code = np.arange(width) < self.growth.widths(self.offered.T)[..., None]
+        histogram = np.zeros((len(packed), *self.offered.shape, width))
+        for of_figure, line in zip(histogram, packed):
+            of_figure.swapaxes(0, 1)[is_code] = line
+        return histogram
+
+    def splits(self, packed: np.ndarray) -> Splits:
+        """Choose the split of every open node from the sum of all blocks' histograms."""
+        growth, offered, histogram = self.growth, self.offered, self.unpacked(packed)
         width, draws = growth.bins.width, KeyedDraws.of(self.keys, "split")
         fill_codes = np.take(growth.fill_codes, offered) if growth.fill_codes else np.zeros_like(offered)
         _fill_gaps(histogram, fill_codes)

@@ -63,10 +63,15 @@ class Bins:
         edges = tuple(np.array(lowest.get(position, [])[1:]) for position in range(len(features)))
         return cls(tuple(features), edges, {position: np.array(own) for position, own in levels.items()})
 
+    @cached_property
+    def widths(self) -> np.ndarray:
+        """The number of codes of each feature. One without edges has a spare code, which ``transform`` may use."""
+        return np.array([max(len(self.levels.get(no, edges)), 1) + 2 for no, edges in enumerate(self.edges)])
+
     @cached_property
     def width(self) -> int:
         """The number of codes of the feature that has most."""
-        return max(map(len, [*self.edges, *self.levels.values()])) + 2
+        return int(self.widths.max())
 
     def code(self, feature: int, values: np.ndarray) -> np.ndarray:
         if (levels := self.levels.get(feature)) is None:

@@ -1,12 +1,13 @@
 """Deep trees and splits on sets of categories, on made-up tables."""
 
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from foldwise.learners.trees import growth
+from foldwise.learners.trees import exact, growth
 from foldwise.learners.trees.boosting import AdaBoost, GainTrees, GradientBoost, NewtonBoost
 from foldwise.learners.trees.forests import (
     BaggedTrees,
@@ -14,13 +15,16 @@ from foldwise.learners.trees.forests import (
     ConditionalTree,
     DepthTree,
     ExtraTrees,
+    LabelSample,
     PrunedTree,
     RandomForest,
     WeightedForest,
 )
+from foldwise.learners.trees.rules import VarianceRule
 from foldwise.learning.base import Fit, Model, fit_all
+from foldwise.learning.bins import Bins
 from foldwise.learning.data import TrainingData
-from foldwise.learning.rows import Batch
+from foldwise.learning.rows import ALL_ROWS, Batch
 from foldwise.learning.scoring import score
 from foldwise.operators import blocks
 from tests.support import assert_close, auc, sigmoid
@@ -68,6 +72,41 @@ def test_a_tree_of_depth_25_equals_a_plain_one(spark):
     assert_close(predicted(model, pd.concat([made] * 40))[: len(made)], expected)
 
 
+def test_an_exact_tree_of_depth_30_equals_a_plain_one(spark, monkeypatch):
+    # With alternating classes, every split takes off a single row.
+    made = pd.DataFrame({"x": np.arange(40.0), "y": np.arange(40) % 2})
+    expected, depth = plain_tree(made, ["x"], 30, min_leaf=1)
+    frame = spark.createDataFrame(made)
+    tree = exact.pruned_gini_tree(frame, "y", ["x"], complexity=-1e-9, depth=30, min_split=2, min_leaf=1)
+    assert depth == max(tree).bit_length() - 1 == 30
+    share = exact.tree_sql(tree, lambda leaf: f"{tree[leaf].n_positive} / {tree[leaf].n}")
+    assert_close(frame.selectExpr("x", f"{share} AS share").toPandas().sort_values("x").share, expected)
+    monkeypatch.setattr(exact, "MAX_NODES", 4)
+    with pytest.raises(ValueError, match="raise min_leaf"):
+        exact.pruned_gini_tree(frame, "y", ["x"], min_split=2, min_leaf=1)
+
+
+@pytest.mark.parametrize("by_class", [False, True])
+@pytest.mark.parametrize(("features_per_split", "size"), [(2, 500), (5, 500), (2, 0)])
+def test_a_packed_histogram_holds_the_plain_sums(by_class, features_per_split, size):
+    rng = np.random.default_rng(3)
+    bins = Bins(("fine", "flag", "constant", "level"), tuple(map(np.arange, (99, 1, 0, 0))), {3: np.arange(5)})
+    # The fifth feature is a copy of the first.
+    settings = growth.Growth(VarianceRule(), 3, 1, (0, 1, 2, 3, 4), features_per_split, bins)
+    planted = growth.Sapling.plant(LabelSample(ALL_ROWS, trees=6), settings, (1,))
+    sapling = replace(planted, open_nodes=planted.open_nodes[::2], keys=planted.keys[::2], offered=planted.offered[::2])
+    codes = np.array([rng.integers(width, size=size) for width in (101, 3, 2, 7, 101)], np.uint8)
+    reached, weight, label = rng.integers(6, size=size), rng.random(size), rng.integers(2, size=size)
+    figures = [weight, weight * label]
+    drawn = growth.Drawn(codes, figures[:1], classes=label == 1) if by_class else growth.Drawn(codes, figures)
+
+    packed = sapling.histogram(drawn, reached)
+    for sums, values in zip(sapling.unpacked(packed), figures, strict=True):
+        for of_node, node, offered in zip(sums, sapling.open_nodes, sapling.offered, strict=True):
+            assert_close(of_node, [np.bincount(codes[feature], values * (reached == node), 101) for feature in offered])
+    assert packed.nbytes <= sapling.histogram_bytes and packed.size < sapling.unpacked(packed).size
+
+
 def test_a_level_in_many_portions_and_passes_gives_the_same_trees(spark, rows, monkeypatch):
     noisy = rows.assign(y=(rows.y + (rows.id % 3 == 0)) % 2, x=rows.x.where((rows.few > 1) | (rows.id % 2 == 0)))
     learners = [RandomForest(trees=2, depth=4, features_per_split=2), ExtraTrees(trees=2, depth=4)]
