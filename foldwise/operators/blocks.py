@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldwise.runtime import materialize, ship_package
+from foldwise.runtime import materialize, settle_worker, ship_package
 
 Block = dict[Any, np.ndarray]
 Summarise = Callable[[Block], Iterable[tuple[int, np.ndarray]]]
@@ -166,6 +166,7 @@ def _block_row(block: Block) -> pa.RecordBatch:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    settle_worker()
     return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["block"])
 
 

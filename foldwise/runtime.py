@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import gc
 import shutil
 import tempfile
 import threading
@@ -10,6 +11,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from pathlib import Path
@@ -124,3 +126,13 @@ def _add_modules(archive: zipfile.ZipFile, folder: Traversable, prefix: str) ->
             _add_modules(archive, entry, f"{prefix}/{entry.name}")
         elif entry.name.endswith(".py"):
             archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
+
+
+@cache
+def settle_worker() -> None:
+    """Exempt what a Python worker has loaded so far from garbage collection, once per process.
+
+    Spark collects garbage after every task, and walking the loaded modules takes longer than a short pass itself.
+    """
+    gc.collect()
+    gc.freeze()
