@@ -8,7 +8,8 @@ that run on into a splitter may have copies beyond it, and are compared across t
 BLAKE2 digest. So a boundary can fall anywhere, also inside a group of copies that is too large for a task.
 
 Splitters are broadcast, so their number is bounded. Where that leaves a range larger than a bucket, it is
-divided by a hash of the anchor, which parts no equal windows.
+divided by a hash of the anchor, which parts no equal windows. A range that one anchor fills is divided instead by
+the bytes with which a suffix departs from the splitters, and windows that end before those are compared by digest.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ MAX_RANGES = 2**18
 
 _ANCHOR_BYTES = 24
 _SAMPLES_PER_BUCKET = 100
+# So many bytes beyond those that it shares with a splitter choose the bucket of a frequent anchor's suffix.
+_DEPARTING_BYTES = 8
 
 
 def remove_repeated_bytes(
@@ -86,6 +90,10 @@ class _Suffixes:
     anchor_bytes: int
     buckets_per_range: int
 
+    @property
+    def divides(self) -> bool:
+        return self.buckets_per_range > 1
+
     def runs(self, texts: Texts) -> Runs:
         grams = max(len(texts.data) - self.anchor_bytes + 1, 0)
         hashes = np.ones(grams, np.uint64)
@@ -102,13 +110,20 @@ class _Suffixes:
             suffix = texts.data[anchor:end]
             lowest = bisect_left(splitters, suffix)
             range_no = lowest + salt % (bisect_right(splitters, suffix, lowest) - lowest + 1)
-            return range_no * self.buckets_per_range + zlib.crc32(suffix[: self.anchor_bytes]) % self.buckets_per_range
+            first = range_no * self.buckets_per_range
+            return first + self.part(suffix, salt, self.boundaries(first, splitters)) if self.divides else first
 
         bucket = np.fromiter(map(bucket_of, runs.anchor.tolist(), runs.end.tolist(), salts[runs.row].tolist()), int)
         base = texts.offsets[runs.row]
         spans = Spans(runs.row, runs.start - base, runs.end - base)
         return Excerpts(spans, texts.data, runs.start, runs.end, bucket, mark=runs.anchor - runs.start)
 
+    def part(self, suffix: bytes, salt: int, boundaries: Sequence[bytes]) -> int:
+        """A suffix's bucket within its range. One whose windows are all compared by digest may go to any."""
+        shared = max((len(commonprefix([suffix, splitter])) for splitter in boundaries), default=0)
+        deciding = shared + _DEPARTING_BYTES if shared >= self.anchor_bytes else self.anchor_bytes
+        return (zlib.crc32(suffix[:deciding]) if deciding <= len(suffix) else salt >> 32) % self.buckets_per_range
+
     def boundaries(self, bucket: int, splitters: Sequence[bytes]) -> Sequence[bytes]:
         range_no = bucket // self.buckets_per_range
         return splitters[max(range_no - 1, 0) : range_no + 1]
@@ -124,6 +139,8 @@ class _Suffixes:
         into_boundary = np.zeros(len(texts), np.int64)
         for splitter in boundaries:
             into_boundary = np.maximum(into_boundary, common_prefixes(forwards, np.frombuffer(splitter, np.uint8)))
+        if self.divides:
+            into_boundary[into_boundary >= self.anchor_bytes] += _DEPARTING_BYTES - 1
 
         has_company = np.maximum.reduce([ahead, np.roll(ahead, -1), into_boundary[order]]) >= self.anchor_bytes
         rows, ahead = order[has_company], ahead[has_company]
@@ -171,5 +188,10 @@ def _choose_splitters(texts: DataFrame, suffixes: _Suffixes, buckets: int, n_tex
     chosen = sorted(bytes(row.suffix) for row in ranked.where(ends_bucket).select("suffix").collect())
     # A splitter shorter than an anchor parts no equal windows. Only where one anchor fills a bucket is it left long.
     leads = [suffix[: suffixes.anchor_bytes - 1] for suffix in chosen]
-    sharing = Counter(leads)
-    return [suffix if sharing[lead] > 1 else lead for suffix, lead in zip(chosen, leads)]
+    crowded = {lead for lead, count in Counter(leads).items() if count > 1}
+    if suffixes.divides:
+        by_lead = ranked.groupBy(F.substring("suffix", 1, suffixes.anchor_bytes - 1).alias("lead"))
+        fills_bucket = F.count("*") > max(_SAMPLES_PER_BUCKET // suffixes.buckets_per_range, 1)
+        judged = by_lead.agg((F.bool_or(F.expr(ends_bucket)) & fills_bucket).alias("is_crowded"))
+        crowded |= {bytes(row.lead) for row in judged.where("is_crowded").collect()}
+    return [suffix if lead in crowded else lead for suffix, lead in zip(chosen, leads)]

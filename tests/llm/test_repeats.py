@@ -105,6 +105,27 @@ def test_buckets_that_share_tasks_and_ranges_find_the_same_repeats(docs_of, monk
     assert tasks[0] <= 2 * docs.sparkSession.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("longest_ending", [0, 25])
+def test_ranges_that_one_anchor_fills_are_divided(docs_of, monkeypatch, longest_ending):
+    chance = random.Random(longest_ending)
+    # The passage is one window long, so nearly all suffixes start at its anchor.
+    passage = plain.prose(1, 200).encode().hex()[:100]
+    endings = ("".join(chance.choices("abc", k=chance.randint(0, longest_ending))) for _ in range(600))
+    texts = [passage[chance.randint(0, len(ending)) :] + ending for ending in endings]
+    find_repeats, loads = repeats.find_repeats, []
+
+    def watched(frame, buckets, deal, search):
+        salts = np.random.default_rng(0).integers(-(2**63), 2**63, size=len(texts))
+        loads.extend(np.bincount(deal(Texts.of(pa.array(texts)), salts).bucket))
+        return find_repeats(frame, buckets, deal, search)
+
+    monkeypatch.setattr(repeats, "find_repeats", watched)
+    monkeypatch.setattr(repeats, "ENOUGH_TASKS", 1)
+    monkeypatch.setattr("foldwise.llm.suffix_dedup.MAX_RANGES", 4)
+    assert_bytes_removed(docs_of(texts), 100, bucket_bytes=2_000)
+    assert max(loads) < 0.08 * sum(loads)
+
+
 def test_a_repeat_one_byte_too_short_stays(docs_of):
     whole, short = (plain.prose(seed, 200).encode().hex()[:size] for seed, size in ((1, 400), (2, 399)))
     found = remove_repeated_bytes(docs_of([f"x{whole}x", f"yy{whole}", f"x{short}x", f"y{short}y"])).collect()
