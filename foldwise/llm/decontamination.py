@@ -37,7 +37,7 @@ def find_contamination(
     text_column: str = "text",
     item_id_column: str = "item_id",
     item_text_column: str = "text",
-    shard_bytes: int = CHUNK_BYTES,
+    shard_bytes: int | None = None,
     block_bytes: int = BLOCK_BYTES,
     id_column: str = "doc_id",
 ) -> DataFrame:
@@ -47,9 +47,10 @@ def find_contamination(
     fewer words is searched whole. Adds ``n_words``, ``n_hit``, ``hit_spans`` (maximal runs of words),
     ``item_ids`` (sorted strings) and ``contaminated``: at least one word in ``one_word_in`` is hit.
 
-    An index covers about ``shard_bytes`` of text; raise that for many items. The items are measured, and
-    broadcast in blocks of about ``block_bytes``. Each further block takes another pass over the documents,
-    of which only the hits are stored; they are joined to the documents once.
+    The items are measured, and broadcast in blocks of about ``block_bytes``. Each further block takes another pass
+    over the documents, of which only the hits are stored; they are joined to the documents once. An index covers about
+    ``shard_bytes`` of text. All windows of a block are searched in every index, so by default a shard is as large as
+    a block, between 1 and 8 MB.
 
     Every input row gives one output row, whatever its id. Null and empty texts have no words, in documents
     and in items. Items that share an id count as one, and a null id counts as the empty string.
@@ -59,7 +60,9 @@ def find_contamination(
         raise ValueError("window must be positive.")
     item_id = F.coalesce(column(item_id_column).cast("string"), F.lit(""))
     items = items.select(item_id.alias("id"), utf8(item_text_column).alias("text")).dropna().distinct()
-    blocks = (items.agg(F.sum(F.length("text") + F.octet_length("id"))).first()[0] or 0) // block_bytes + 1
+    item_bytes = items.agg(F.sum(F.length("text") + F.octet_length("id"))).first()[0] or 0
+    blocks = item_bytes // block_bytes + 1
+    shard_bytes = shard_bytes or min(max(item_bytes // blocks, CHUNK_BYTES), BLOCK_BYTES)
 
     def searched(frame: DataFrame, text: str, block: int, earlier: Column) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)

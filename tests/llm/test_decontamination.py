@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from foldwise.llm.decontamination import cut_hits, drop_contaminated, find_contamination
 from foldwise.llm.fm_index import NO_SYMBOL, FMIndex
+from foldwise.llm.frames import with_computed
 from foldwise.runtime import materialize
 from foldwise.sources.outputs import summary_table
 from tests.llm import plain
@@ -55,6 +56,23 @@ def test_many_blocks_of_items_store_their_hits_and_no_text(spark, odd_docs, monk
     assert len(stored) > 1 and all("text" not in frame.columns and frame.count() <= 2 for frame in stored)
 
 
+def test_shards_grow_with_the_items_and_change_no_result(spark, docs_of, monkeypatch):
+    docs = docs_of([plain.prose(no, 40) for no in range(20)])
+    items = [(no, plain.prose(no, 40)) for no in range(10, 90)]
+    expected, shard_sizes = plain.rows_of(find_contamination(docs, items_of(spark, items), shard_bytes=1)), []
+
+    def watched(*arguments):
+        shard_sizes.append(arguments[-1])
+        return with_computed(*arguments)
+
+    monkeypatch.setattr("foldwise.llm.decontamination.with_computed", watched)
+    monkeypatch.setattr("foldwise.llm.decontamination.CHUNK_BYTES", 1_000)
+    monkeypatch.setattr("foldwise.llm.decontamination.BLOCK_BYTES", 8_000)
+    found = [find_contamination(docs, items_of(spark, items[:count])) for count in (1, 10, 80)]
+    assert 1_000 == shard_sizes[0] < shard_sizes[1] < shard_sizes[2] == 8_000
+    assert plain.rows_of(found[1]) == plain.rows_of(found[2]) == expected
+
+
 def test_one_word_in_twenty_contaminates_and_no_phrase_crosses_documents(spark, docs_of):
     docs = docs_of(["a b " + "x " * 38, "a b " + "x " * 39, "x a", "b x", None]).coalesce(1)
     kept = drop_contaminated(docs.selectExpr("*", "true AS contaminated"), items_of(spark, [(1, "A-b")])).collect()
