@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foldwise.llm import repeats
+from foldwise.llm import repeats, substring_dedup
 from foldwise.llm.string_sort import sort_with_prefixes
 from foldwise.llm.substring_dedup import remove_repeated_words
 from foldwise.llm.suffix_dedup import remove_repeated_bytes
@@ -126,6 +126,18 @@ def test_ranges_that_one_anchor_fills_are_divided(docs_of, monkeypatch, longest_
     assert max(loads) < 0.08 * sum(loads)
 
 
+def test_a_barely_common_passage_goes_to_few_of_many_buckets(docs_of):
+    texts = [f"{no} {plain.prose(0, 60)}" for no in range(100)]
+    windows = substring_dedup._Windows(size=16, gram=4, buckets=1_000)
+    common = substring_dedup._common_grams(repeats.keyed_texts(docs_of(texts), "doc_id", "text"), windows, 25)
+    dealt = windows.deal(Texts.of(pa.array(texts)), np.arange(100), common)
+    assert max(len(set(dealt.bucket[dealt.mark == mark])) for mark in set(dealt.mark)) == 4
+
+
+def test_windows_of_the_same_words_in_another_order_stay(docs_of):
+    assert_words_removed(docs_of(["a b c d e f g h i j k l", "b a c d e f g h i j k l", "a b c d e f g h i j l k"]), 12)
+
+
 def test_a_repeat_one_byte_too_short_stays(docs_of):
     whole, short = (plain.prose(seed, 200).encode().hex()[:size] for seed, size in ((1, 400), (2, 399)))
     found = remove_repeated_bytes(docs_of([f"x{whole}x", f"yy{whole}", f"x{short}x", f"y{short}y"])).collect()
