@@ -1,7 +1,8 @@
-"""Spark itself ranks the scores of prediction columns."""
+"""The scores of prediction columns are ranked in bounded slices, and never on one machine."""
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from foldwise.learning import tallies
 from foldwise.learning.base import StoredScore
@@ -27,3 +28,36 @@ def test_one_finished_row_is_collected_however_many_slices_a_column_has(spark, m
     assert len(collected[-1]) == 1
     expected = [len(rows), auc(rows.y, rows.p), np.sqrt(np.mean((rows.y - rows.p) ** 2))]
     assert_close([found["n"], found["auc"], found["rmse"]], expected, 1e-11)
+
+
+@pytest.fixture
+def ranking_tasks(spark, monkeypatch):
+    """The number of tasks of every shuffle that ranks scores, with slices of 500."""
+    kind, counts = type(spark.range(1)), []
+    deal = kind.repartitionById
+
+    def recorded(self, tasks, by):
+        if "slice" in self.columns:
+            counts.append(tasks)
+        return deal(self, tasks, by)
+
+    monkeypatch.setattr(tallies, "SCORES_PER_SLICE", 500)
+    monkeypatch.setattr(kind, "repartitionById", recorded)
+    return counts
+
+
+def random_scores(size: int) -> pd.DataFrame:
+    rng = np.random.default_rng(size)
+    return pd.DataFrame({"id": range(size), "y": rng.integers(2, size=size), "p": rng.random(size).round(3)})
+
+
+@pytest.mark.parametrize("unit", [1, 0.3])
+def test_more_scores_are_ranked_by_more_tasks(spark, ranking_tasks, unit):
+    for size in (2_000, 8_000):
+        rows = random_scores(size)
+        frame = spark.createDataFrame(rows.assign(w=unit * (rows.id % 3)))
+        with TrainingData(frame, "id", "y", ["p"], weight="w") as data:
+            (found,) = assess(data, [Scoring(StoredScore("p"))])
+        repeated = rows.loc[rows.index.repeat(rows.id % 3)].reset_index(drop=True)
+        assert_close(found["auc"], auc(repeated.y, repeated.p), 1e-11)
+    assert ranking_tasks == [1, 4]
