@@ -83,6 +83,20 @@ def test_the_weight_search_goes_on_until_no_shift_raises_the_auc(noisy_members):
         assert auc(label, members @ np.maximum(best.weights + move * shift, 0)) <= best.auc + 1e-9
 
 
+def test_shifts_that_are_sure_to_lose_are_not_ranked(spark, monkeypatch):
+    ranked = []
+
+    def counted(source, predict, columns):
+        ranked.append(columns)
+        return tallies.measure(source, predict, columns)
+
+    monkeypatch.setattr("foldwise.ensembles.weights.measure", counted)
+    rows = spark.range(1_000).selectExpr("id", "id % 2 AS y", "0.5D + id % 2 / 500 AS right", "id / 1000 AS noise")
+    with TrainingData(rows, "id", "y", ["right", "noise"]) as data:
+        best = search_auc_weights(data, {ALL_ROWS: np.zeros(2)}, parts=1)[ALL_ROWS].best
+    assert (best.weights.tolist(), best.auc) == ([1, 0], 1) and not any(ranked[1:])
+
+
 def test_the_weight_search_warns_at_its_limit_of_steps(noisy_members, monkeypatch):
     monkeypatch.setattr("foldwise.ensembles.weights.MAX_REFINEMENT_STEPS", 1)
     with pytest.warns(UserWarning, match="did not converge"):
