@@ -107,6 +107,26 @@ def test_a_packed_histogram_holds_the_plain_sums(by_class, features_per_split, s
     assert packed.nbytes <= sapling.histogram_bytes and packed.size < sapling.unpacked(packed).size
 
 
+@pytest.mark.parametrize("by_class", [False, True])
+@pytest.mark.parametrize("features_per_split", [3, 6])
+@pytest.mark.parametrize("size", [200, 20_000])
+def test_drawn_rows_are_counted_in_place_and_narrow_features_together(by_class, features_per_split, size):
+    rng = np.random.default_rng(4)
+    bins = Bins(tuple("abcdef"), tuple(map(np.arange, (20, 1, 2, 3, 1, 5))))
+    settings = growth.Growth(VarianceRule(), 3, 1, tuple(range(6)), features_per_split, bins)
+    sapling = growth.Sapling.plant(LabelSample(ALL_ROWS, trees=4), settings, (1,))
+    codes = np.array([rng.integers(width, size=5_000) for width in bins.widths], np.uint8)
+    drawn, reached, label = (rng.integers(below, size=size) for below in (5_000, 4, 2))
+    figures = [weight := rng.random(size), weight * label]
+    own = (figures[:1], reached, label == 1) if by_class else (figures, reached, None)
+
+    packed = sapling.histogram(growth.Drawn(codes, *own, drawn), reached)
+    for sums, values in zip(sapling.unpacked(packed), figures, strict=True):
+        for node, offered in enumerate(sapling.offered):
+            assert_close(sums[node], [np.bincount(codes[no, drawn], values * (reached == node), 22) for no in offered])
+    assert bool(sapling._bundles(size // 10)) == (size == 20_000)
+
+
 def test_a_level_in_many_portions_and_passes_gives_the_same_trees(spark, rows, monkeypatch):
     noisy = rows.assign(y=(rows.y + (rows.id % 3 == 0)) % 2, x=rows.x.where((rows.few > 1) | (rows.id % 2 == 0)))
     learners = [RandomForest(trees=2, depth=4, features_per_split=2), ExtraTrees(trees=2, depth=4)]
