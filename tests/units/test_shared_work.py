@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from foldwise.learners.linear import boosting, likelihood
 from foldwise.learners.neural import NeuralNet
 from foldwise.learning.base import Fit, fit_all
 from foldwise.learning.bins import Bins
@@ -45,3 +46,28 @@ def test_many_values_get_the_codes_that_each_gets_alone():
     values = np.array([np.nan, -np.inf, -1, -0.0, 0, 2.4, 2.5, np.inf])
     assert bins.code(0, np.tile(values, 500)).tolist() == [0, 1, 2, 3, 3, 3, 4, 4] * 500
     assert bins.code(0, values).tolist() == [0, 1, 2, 3, 3, 3, 4, 4]
+
+
+def test_a_long_linear_path_is_exact_from_fewer_measurements_than_steps(data, rows, monkeypatch):
+    asked = []
+
+    def counted(data, questions):
+        asked.extend(questions)
+        return likelihood.derivatives(data, questions)
+
+    monkeypatch.setattr(boosting, "derivatives", counted)
+    path = boosting.LinearBoost(steps=1_000).path(data)
+    assert len(asked) < len(path)
+
+    x, y = rows[list(FEATURES)].to_numpy(), rows.y.to_numpy()
+    terms = np.column_stack([np.ones(len(x)), x - x.mean(axis=0)])
+    coefficients, log_odds = np.zeros(4), np.full(len(y), np.log(y.mean() / (1 - y.mean())))
+    for step in path:
+        descent = (y - sigmoid(log_odds)) @ terms
+        slopes = descent / np.square(terms).sum(axis=0)
+        term = (slopes * descent).argmax()
+        coefficients[term] += slopes[term] / 2
+        log_odds += slopes[term] / 2 * terms[:, term]
+        loss = np.mean(np.logaddexp(0, log_odds) - y * log_odds)
+        assert step.term == ["intercept", *FEATURES][term]
+        assert_close([step.coefficient, step.loss], [coefficients[term], loss], 1e-9)
