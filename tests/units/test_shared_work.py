@@ -6,9 +6,11 @@ import pytest
 
 from foldwise.learners.linear import boosting, likelihood
 from foldwise.learners.neural import NeuralNet
+from foldwise.learners.trees.boosting import NewtonBoost
 from foldwise.learning.base import Fit, fit_all
 from foldwise.learning.bins import Bins
 from foldwise.learning.data import Source, TrainingData
+from foldwise.operators import blocks
 from tests.support import assert_close, sigmoid
 
 FEATURES = ("a", "b", "c")
@@ -71,3 +73,18 @@ def test_a_long_linear_path_is_exact_from_fewer_measurements_than_steps(data, ro
         loss = np.mean(np.logaddexp(0, log_odds) - y * log_odds)
         assert step.term == ["intercept", *FEATURES][term]
         assert_close([step.coefficient, step.loss], [coefficients[term], loss], 1e-9)
+
+
+def test_margins_of_finished_runs_leave_the_blocks(data, monkeypatch):
+    updated, sizes = blocks.BlockTable.updated, []
+
+    def measured(table, change):
+        changed = updated(table, change)
+        sizes.append(changed._blocks.selectExpr("sum(length(block))").first()[0])
+        return changed
+
+    monkeypatch.setattr("foldwise.learners.trees.boosting.PASSES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(blocks.BlockTable, "updated", measured)
+    fit_all(data, [Fit(NewtonBoost(rounds=3, depth=depth, subsample=0.75)) for depth in (1, 2)])
+    with_both, with_one = sizes
+    assert with_both - with_one >= 8 * data.cells([]).entries
