@@ -1,5 +1,7 @@
 """Work that many models or rows have in common is done once, and gives what each would get alone."""
 
+import pickle
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,9 +9,11 @@ import pytest
 from foldwise.learners.linear import boosting, likelihood
 from foldwise.learners.neural import NeuralNet
 from foldwise.learners.trees.boosting import NewtonBoost
+from foldwise.learners.trees.forests import DepthTree
 from foldwise.learning.base import Fit, fit_all
 from foldwise.learning.bins import Bins
 from foldwise.learning.data import Source, TrainingData
+from foldwise.learning.rows import Batch
 from foldwise.operators import blocks
 from tests.support import assert_close, sigmoid
 
@@ -88,3 +92,16 @@ def test_margins_of_finished_runs_leave_the_blocks(data, monkeypatch):
     fit_all(data, [Fit(NewtonBoost(rounds=3, depth=depth, subsample=0.75)) for depth in (1, 2)])
     with_both, with_one = sizes
     assert with_both - with_one >= 8 * data.cells([]).entries
+
+
+def test_candidates_of_many_depths_share_one_large_tree(data, rows, monkeypatch):
+    fits = [Fit(DepthTree(depth=depth, min_leaf=1)) for depth in range(1, 13)]
+    copied = fit_all(data, fits)
+    monkeypatch.setattr("foldwise.learners.trees.model.LARGE_TREE_NODES", 20)
+    sent = pickle.dumps(fit_all(data, fits))
+    assert len(sent) < 1.3 * len(pickle.dumps(copied[-1]))
+    for size in (5, len(rows)):
+        batch = Batch(size, {feature: rows[feature].to_numpy()[:size] for feature in FEATURES})
+        for model, expected in zip(pickle.loads(sent), copied, strict=True):
+            assert (model.predict(batch) == expected.predict(batch)).all()
+            assert model.importance() == expected.importance()
