@@ -6,14 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foldwise.learners.linear import boosting, likelihood
+from foldwise.learners.linear import boosting, likelihood, logistic
 from foldwise.learners.neural import NeuralNet
 from foldwise.learners.trees.boosting import NewtonBoost
 from foldwise.learners.trees.forests import DepthTree
 from foldwise.learning.base import Fit, fit_all
 from foldwise.learning.bins import Bins
 from foldwise.learning.data import Source, TrainingData
-from foldwise.learning.rows import Batch
+from foldwise.learning.rows import ALL_ROWS, Batch
 from foldwise.operators import blocks
 from tests.support import assert_close, sigmoid
 
@@ -105,3 +105,14 @@ def test_candidates_of_many_depths_share_one_large_tree(data, rows, monkeypatch)
         for model, expected in zip(pickle.loads(sent), copied, strict=True):
             assert (model.predict(batch) == expected.predict(batch)).all()
             assert model.importance() == expected.importance()
+
+
+def test_folds_that_start_from_a_solved_fit_reach_their_own_solution_sooner(data, monkeypatch):
+    fits = [Fit(logistic.ElasticNet(), ALL_ROWS.without("fold", fold)) for fold in range(4)]
+    derivatives, asked = likelihood.derivatives, []
+    monkeypatch.setattr(likelihood, "derivatives", lambda data, own: asked.extend(own) or derivatives(data, own))
+    alone, from_zero = fit_all(data, fits), len(asked)
+    monkeypatch.setattr(logistic, "ROWS_WORTH_A_LEADER", 0)
+    for model, expected in zip(fit_all(data, fits), alone):
+        assert_close([model.intercept, *model.coefficients], [expected.intercept, *expected.coefficients], 1e-11)
+    assert len(asked) - from_zero < from_zero
