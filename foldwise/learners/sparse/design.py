@@ -44,8 +44,12 @@ class Scaling(NamedTuple):
 
     def terms(self, numbers: np.ndarray) -> np.ndarray:
         """A line of ones for the intercept, and a line per number."""
-        scaled = np.nan_to_num((numbers - self.means[:, None]) * self.factors[:, None], copy=False)
-        return np.vstack([np.ones(numbers.shape[1]), scaled])
+        terms = np.ones((len(numbers) + 1, numbers.shape[1]))
+        np.subtract(numbers, self.means[:, None], out=terms[1:])
+        terms[1:] *= self.factors[:, None]
+        odd = np.flatnonzero(~np.isfinite(terms))
+        terms.put(odd, np.nan_to_num(terms.take(odd)))
+        return terms
 
 
 class SparseDesign:
@@ -123,10 +127,14 @@ class SparseDesign:
 
 
 def _block(layout: Mapping, category: str, group: pa.Table) -> Block:
-    """The rows that have an unshared level of the category come first, and ``level`` numbers it within the block."""
+    """The rows that have an unshared level of the category come first, and ``level`` numbers it within the block.
+
+    ``codes`` lists each combination of shared levels once, and ``combination`` says which one a row has.
+    """
     group = group.sort_by("_level")
     levels = group["_level"].drop_null().combine_chunks().dictionary_encode()
     block = block_of(group, layout) | {"level": levels.indices.to_numpy().astype(np.intp), "names": levels.dictionary}
+    block["codes"], block["combination"] = _combinations(block["codes"])
     for name in (name for name in group.column_names if name.startswith("_of_")):
         lists = group[name].combine_chunks()
         if known := len(lists) - lists.null_count:
@@ -135,3 +143,11 @@ def _block(layout: Mapping, category: str, group: pa.Table) -> Block:
             kind = "stored" if name == f"_of_{category}" else "offsets"
             block[kind] = block.get(kind, 0) + lines
     return block
+
+
+def _combinations(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns, and the position of each column among them."""
+    number = np.zeros(codes.shape[1], np.int64)
+    for line in codes:
+        _, first, number = np.unique(number << 32 | line, return_index=True, return_inverse=True)
+    return codes[:, first], number.astype(np.min_scalar_type(len(first)))

@@ -8,6 +8,7 @@ so a lost block is simply rebuilt.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -54,25 +55,25 @@ class BlockRows:
         self.label, self.level, self.codes = block["label"], block["level"], block["codes"].astype(np.intp)
         if not ((self.label == 0) | (self.label == 1)).all():
             raise ValueError("This learner needs a label of 0 or 1.")
+        self.combination = block["combination"].astype(np.intp)
         self.owned = slice(len(self.level))
         self.weight = self._weight_of(rows)
         self.terms = scaling.terms(block["numbers"])
 
     def solve(self, no: int, problem: Problem, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best coefficient of each owned level in problem ``no``, and every row's log odds with those."""
-        margin = self._margin(no, shared)
-        own = _best_coefficients(self.level, margin[self.owned], self.label, self.weight, problem)
-        margin[self.owned] += own.take(self.level)
-        return own, margin
+        return self._solved(no, problem, shared)[:2]
 
     def slopes(self, no: int, problem: Problem, shared: np.ndarray) -> np.ndarray:
         """Two lines: the gradient followed by the objective, and the Hessian's diagonal followed by 0."""
-        own, margin = self.solve(no, problem, shared)
-        chance = _chance(margin)
-        errors, bends = self.weight * (chance - self.label), self.weight * chance * (1 - chance)
-        sums = np.array([sum(np.bincount(c, each, len(shared) + 1) for c in self.codes) for each in (errors, bends)])
-        sums[:, : len(self.terms)] = self.terms @ errors, np.square(self.terms) @ bends
-        sums[0, -1] = self.weight @ self._losses(margin) + problem.l1 * np.abs(own).sum() + problem.l2 * own @ own / 2
+        own, margin, chance = self._solved(no, problem, shared)
+        against = 1 - chance
+        errors, bends = self.weight * (chance - self.label), self.weight * chance * against
+        combined = (np.bincount(self.combination, each) for each in (errors, bends))
+        sums = np.array([sum(np.bincount(c, each, len(shared) + 1) for c in self.codes) for each in combined])
+        sums[:, : len(self.terms)] = self.terms @ errors, self._squares @ bends
+        losses = np.maximum(margin, 0) - self.label * margin - np.log(np.maximum(chance, against))
+        sums[0, -1] = self.weight @ losses + problem.l1 * np.abs(own).sum() + problem.l2 * own @ own / 2
         return sums
 
     def held_out_loss(self, no: int, problem: Problem, shared: np.ndarray) -> np.ndarray:
@@ -90,12 +91,31 @@ class BlockRows:
         slopes = least_subgradient(stored, gradient + problem.l2 * stored, problem.l1)
         return np.count_nonzero(np.abs(slopes) > tolerance * np.sqrt(np.bincount(self.level)))
 
+    @cached_property
+    def _squares(self) -> np.ndarray:
+        return np.square(self.terms)
+
+    def _solved(self, no: int, problem: Problem, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``solve``, and every row's chance. Only the rows of levels that leave 0 are worked on again."""
+        margin = self._margin(no, shared)
+        chance = _chance(margin)
+        at_zero = np.bincount(self.level, (self.weight * (chance - self.label))[self.owned])
+        own, is_active = np.zeros(len(at_zero)), np.abs(at_zero) > problem.l1
+        active, rows = np.flatnonzero(is_active), np.flatnonzero(is_active.take(self.level))
+        level, moved = (is_active.cumsum() - 1).take(self.level.take(rows)), margin.take(rows)
+        figures = (values.take(rows) for values in (chance, self.label, self.weight))
+        own[active] = best = _best_coefficients(level, -np.sign(at_zero.take(active)), moved, *figures, problem)
+        moved += best.take(level)
+        margin[rows], chance[rows] = moved, _chance(moved)
+        return own, margin, chance
+
     def _weight_of(self, rows: Rows) -> np.ndarray:
         size = len(self.label)
         return self._block["weight"] * np.bincount(rows.positions(self._tags, size), minlength=size)
 
     def _margin(self, no: int, shared: np.ndarray) -> np.ndarray:
-        margin = shared[: len(self.terms)] @ self.terms + np.append(0, shared[1:]).take(self.codes).sum(axis=0)
+        of_levels = np.append(0, shared[1:]).take(self.codes).sum(axis=0)
+        margin = shared[: len(self.terms)] @ self.terms + of_levels.take(self.combination)
         return margin + self._block["offsets"][no] if "offsets" in self._block else margin
 
     def _losses(self, margin: np.ndarray) -> np.ndarray:
@@ -103,27 +123,29 @@ class BlockRows:
 
 
 def _chance(margin: np.ndarray) -> np.ndarray:
-    return 0.5 + np.tanh(margin / 2) / 2
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-margin))
 
 
 def _best_coefficients(
-    level: np.ndarray, margin: np.ndarray, label: np.ndarray, weight: np.ndarray, problem: Problem
+    level: np.ndarray,
+    sign: np.ndarray,
+    margin: np.ndarray,
+    chance: np.ndarray,
+    label: np.ndarray,
+    weight: np.ndarray,
+    problem: Problem,
 ) -> np.ndarray:
-    """Newton steps for all levels that leave 0, each kept inside a bracket of its solution."""
-    at_zero = np.bincount(level, weight[: len(level)] * (_chance(margin) - label[: len(level)]))
-    coefficients, is_active = np.zeros(len(at_zero)), np.abs(at_zero) > problem.l1
-    rows = np.flatnonzero(is_active.take(level))
-    level, margin, label, weight = (is_active.cumsum() - 1).take(level[rows]), margin[rows], label[rows], weight[rows]
-    sign = -np.sign(at_zero[is_active])
+    """Newton steps for levels that leave 0 in the direction of ``sign``, each kept inside a bracket of its solution."""
     size, low, high = np.zeros(len(sign)), np.zeros(len(sign)), np.full(len(sign), _LARGEST_COEFFICIENT)
     for _ in range(_MAX_NEWTON_STEPS):
-        chance = _chance(margin + (sign * size).take(level))
         slope = sign * np.bincount(level, weight * (chance - label)) + problem.l1 + problem.l2 * size
         bend = np.bincount(level, weight * chance * (1 - chance)) + max(problem.l2, 1e-300)
-        low, high = np.where(slope < 0, size, low), np.where(slope > 0, size, high)
+        # The size lies inside its bracket, so arithmetic narrows that; choosing by the slope's sign is far slower.
+        low, high = np.maximum(low, size * (slope < 0)), np.minimum(high, size + _LARGEST_COEFFICIENT * (slope <= 0))
         newton, before = size - slope / bend, size
         size = np.where((low <= newton) & (newton <= high), newton, (low + high) / 2)
         if np.abs(size - before).max(initial=0) < 1e-7:
             break
-    coefficients[is_active] = sign * size
-    return coefficients
+        chance = _chance(margin + (sign * size).take(level))
+    return sign * size

@@ -8,6 +8,7 @@ import pytest
 
 from foldwise.learners.linear import boosting, likelihood, logistic
 from foldwise.learners.neural import NeuralNet
+from foldwise.learners.sparse.design import SparseDesign
 from foldwise.learners.trees.boosting import NewtonBoost
 from foldwise.learners.trees.forests import DepthTree
 from foldwise.learning.base import Fit, fit_all
@@ -116,3 +117,10 @@ def test_folds_that_start_from_a_solved_fit_reach_their_own_solution_sooner(data
     for model, expected in zip(fit_all(data, fits), alone):
         assert_close([model.intercept, *model.coefficients], [expected.intercept, *expected.coefficients], 1e-11)
     assert len(asked) - from_zero < from_zero
+
+
+def test_a_sparse_block_lists_each_combination_of_shared_levels_once(spark):
+    frame = spark.range(600).selectExpr("id", "id % 2 AS y", "id AS ticket", "id % 2 AS sex", "id % 3 AS port")
+    with SparseDesign(frame, "id", "y", [], ["ticket", "sex", "port"]).blocks("ticket", {}, 1) as table:
+        counts = table.add_up(lambda block: [(0, np.bincount(block["combination"]))], 48)
+    assert counts[0].tolist() == [100] * 6
