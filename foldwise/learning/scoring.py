@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, pairwise
 from statistics import fmean
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from foldwise.learning.base import Model, grouped
 from foldwise.learning.data import WEIGHT, Source, TrainingData
 from foldwise.learning.rows import ALL_ROWS, Batch, Rows
 from foldwise.learning.tallies import Metrics, measure
-from foldwise.operators.blocks import COPIES_IN_TRANSIT, Block, passes_of
+from foldwise.operators.blocks import COPIES_IN_TRANSIT, Block, gathered, passes_of
 from foldwise.runtime import concurrently, ship_package
 
 # Metrics of ``assess``, each with 1 if higher is better and -1 if lower is.
@@ -33,6 +34,9 @@ METRICS = {
 }
 # More models than this would make generated code too long for the JVM to compile; they are scored in Arrow batches.
 MAX_SQL_MODELS = 8
+# A model of one fold sees only a part of each batch, and has a cost per batch. So batches are gathered up to this
+# many rows, or bytes of inputs or of outputs.
+SCORED_ROWS, SCORED_BYTES = 200_000, 64 * 2**20
 
 
 class Scoring(NamedTuple):
@@ -79,7 +83,8 @@ def _predictions(frame: DataFrame, outputs: Mapping[str, Sequence[Scoring]]) ->
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         by_rows = pickle.loads(models.value)
-        for batch in batches:
+        for own in gathered(batches, min(SCORED_ROWS, SCORED_BYTES // (8 * len(names))), SCORED_BYTES):
+            batch = pa.concat_arrays(own)
             arrays = {name: array.to_numpy(zero_copy_only=False) for name, array in zip(inputs, batch.flatten())}
             results = {name: np.full(len(batch), np.nan) for name in names}
             for rows, items in by_rows.items():
@@ -87,7 +92,8 @@ def _predictions(frame: DataFrame, outputs: Mapping[str, Sequence[Scoring]]) ->
                 view = Batch(len(chosen), {feature: arrays[feature].take(chosen) for feature in features})
                 for name, model, _ in items:
                     results[name][chosen] = model.predict(view)
-            yield pa.StructArray.from_arrays([pa.array(r, mask=np.isnan(r)) for r in results.values()], names)
+            scored = pa.StructArray.from_arrays([pa.array(r, mask=np.isnan(r)) for r in results.values()], names)
+            yield from (scored[start:stop] for start, stop in pairwise(accumulate(map(len, own), initial=0)))
 
     # The constant keeps the batch's length known even for models that read no column.
     values = F.struct(*(F.col(column).cast("double") for column in inputs), F.lit(True).alias("_row"))

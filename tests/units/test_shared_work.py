@@ -11,10 +11,11 @@ from foldwise.learners.neural import NeuralNet
 from foldwise.learners.sparse.design import SparseDesign
 from foldwise.learners.trees.boosting import NewtonBoost
 from foldwise.learners.trees.forests import DepthTree
-from foldwise.learning.base import Fit, fit_all
+from foldwise.learning.base import Fit, Model, fit_all
 from foldwise.learning.bins import Bins
 from foldwise.learning.data import Source, TrainingData
 from foldwise.learning.rows import ALL_ROWS, Batch
+from foldwise.learning.scoring import score
 from foldwise.operators import blocks
 from tests.support import assert_close, sigmoid
 
@@ -124,3 +125,15 @@ def test_a_sparse_block_lists_each_combination_of_shared_levels_once(spark):
     with SparseDesign(frame, "id", "y", [], ["ticket", "sex", "port"]).blocks("ticket", {}, 1) as table:
         counts = table.add_up(lambda block: [(0, np.bincount(block["combination"]))], 48)
     assert counts[0].tolist() == [100] * 6
+
+
+def test_small_batches_are_scored_together_and_keep_their_rows(spark, settings):
+    class ShiftedBySize(Model):
+        features = ("id",)
+
+        def predict(self, batch):
+            return batch.columns["id"] + batch.size
+
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "77"}):
+        scored = score(spark.range(0, 1_000, numPartitions=1), {"shifted": ShiftedBySize()}).collect()
+    assert scored == [(no, no + 1_000) for no in range(1_000)]
