@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -133,7 +133,8 @@ def _histograms(
     weights = np.concatenate([batch.count * batch.weight for batch in batches])
     slots = kinds + codes
 
-    @cache
+    # Related nodes follow each other, so the rows of a few paths are all that is worth keeping.
+    @lru_cache(maxsize=32)
     def reaching(path: Path) -> np.ndarray:
         if not path:
             return np.arange(len(weights))

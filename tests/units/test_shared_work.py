@@ -137,3 +137,10 @@ def test_small_batches_are_scored_together_and_keep_their_rows(spark, settings):
     with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "77"}):
         scored = score(spark.range(0, 1_000, numPartitions=1), {"shifted": ShiftedBySize()}).collect()
     assert scored == [(no, no + 1_000) for no in range(1_000)]
+
+
+def test_sums_leave_a_task_in_small_batches():
+    batches = list(blocks._keyed_rows((key, np.full(2**17, key, float)) for key in range(30)))
+    assert max(batch.nbytes for batch in batches) < 6 * 2**20
+    found = [(key, pickle.loads(value).mean()) for key, value in blocks._pairs(iter(batches))]
+    assert found == [(key, key) for key in range(30)]
