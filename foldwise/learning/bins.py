@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from functools import cached_property, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,6 +103,18 @@ class Bins:
 
         return batch.remember(self, compute)
 
+    def distinct(self, batch: Batch) -> tuple[Batch, np.ndarray]:
+        """One row of the batch for each combination of codes, and for every row the place of the one like it."""
+
+        def compute() -> tuple[Batch, np.ndarray]:
+            lines = pa.py_buffer(self.encode(batch).T.tobytes())
+            cells = pa.Array.from_buffers(pa.binary(len(self.features)), batch.size, [None, lines]).dictionary_encode()
+            place, kept = cells.indices.to_numpy().astype(np.intp), np.empty(len(cells.dictionary), np.intp)
+            kept[place] = np.arange(batch.size)
+            return Batch(len(kept), {name: values.take(kept) for name, values in batch.columns.items()}), place
+
+        return batch.remember(self.widths, compute)
+
     def transform(self, frame: DataFrame) -> DataFrame:
         """Replace the features by their codes."""
         # Imported here, because workers load this module too and MLlib takes them a second to import.

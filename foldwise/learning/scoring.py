@@ -91,7 +91,7 @@ def _predictions(frame: DataFrame, outputs: Mapping[str, Sequence[Scoring]]) ->
                 chosen = rows.positions(arrays, len(batch))
                 view = Batch(len(chosen), {feature: arrays[feature].take(chosen) for feature in features})
                 for name, model, _ in items:
-                    results[name][chosen] = model.predict(view)
+                    results[name][chosen] = _predicted(model, view)
             scored = pa.StructArray.from_arrays([pa.array(r, mask=np.isnan(r)) for r in results.values()], names)
             yield from (scored[start:stop] for start, stop in pairwise(accumulate(map(len, own), initial=0)))
 
@@ -100,6 +100,14 @@ def _predictions(frame: DataFrame, outputs: Mapping[str, Sequence[Scoring]]) ->
     return predict(values)
 
 
+def _predicted(model: Model, batch: Batch) -> np.ndarray:
+    """Rows that a model cannot tell apart are scored once."""
+    if model.constant_within is None or not batch.size:
+        return model.predict(batch)
+    cells, place = model.constant_within.distinct(batch)
+    return model.predict(cells).take(place)
+
+
 def assess(data: TrainingData, scorings: Sequence[Scoring], with_auc: bool = True) -> list[Metrics]:
     """The exact metrics of each model on its rows of the data, without storing a prediction.
 

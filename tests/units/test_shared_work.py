@@ -144,3 +144,17 @@ def test_sums_leave_a_task_in_small_batches():
     assert max(batch.nbytes for batch in batches) < 6 * 2**20
     found = [(key, pickle.loads(value).mean()) for key, value in blocks._pairs(iter(batches))]
     assert found == [(key, key) for key in range(30)]
+
+
+def test_rows_of_one_cell_are_scored_once(spark):
+    bins = Bins(("x",), (np.array([10.0, 500.0]),))
+
+    class CodeAndSize(Model):
+        features, constant_within = ("x",), bins
+
+        def predict(self, batch):
+            return bins.encode(batch)[0] + 10.0 * batch.size
+
+    frame = spark.range(0, 1_000, numPartitions=1).selectExpr("nullif(id, 0) AS x")
+    found = [row.both for row in score(frame, {"both": CodeAndSize()}).collect()]
+    assert found == [40] + [41] * 9 + [42] * 490 + [43] * 500
