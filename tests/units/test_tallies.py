@@ -4,9 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from foldwise.ensembles.weights import search_auc_weights
 from foldwise.learning import tallies
 from foldwise.learning.base import StoredScore
 from foldwise.learning.data import TrainingData
+from foldwise.learning.rows import ALL_ROWS
 from foldwise.learning.scoring import Scoring, assess
 from tests.support import assert_close, auc
 
@@ -61,3 +63,11 @@ def test_more_scores_are_ranked_by_more_tasks(spark, ranking_tasks, unit):
         repeated = rows.loc[rows.index.repeat(rows.id % 3)].reset_index(drop=True)
         assert_close(found["auc"], auc(repeated.y, repeated.p), 1e-11)
     assert ranking_tasks == [1, 4]
+
+
+def test_the_weight_search_ranks_its_blends_in_bounded_tasks(spark, ranking_tasks):
+    rows = random_scores(4_000)
+    with TrainingData(spark.createDataFrame(rows.assign(q=0.5 + rows.y / 500)), "id", "y", ["p", "q"]) as data:
+        search = search_auc_weights(data, {ALL_ROWS: np.zeros(2)}, parts=1)[ALL_ROWS]
+    assert_close([trial.auc for trial in (*search.alone, search.best)], [auc(rows.y, rows.p), 1, 1], 1e-11)
+    assert ranking_tasks[0] == 6
