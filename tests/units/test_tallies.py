@@ -9,7 +9,7 @@ from foldwise.learning import tallies
 from foldwise.learning.base import StoredScore
 from foldwise.learning.data import TrainingData
 from foldwise.learning.rows import ALL_ROWS
-from foldwise.learning.scoring import Scoring, assess
+from foldwise.learning.scoring import Scoring, assess, permutation_importance
 from tests.support import assert_close, auc
 
 
@@ -71,3 +71,11 @@ def test_the_weight_search_ranks_its_blends_in_bounded_tasks(spark, ranking_task
         search = search_auc_weights(data, {ALL_ROWS: np.zeros(2)}, parts=1)[ALL_ROWS]
     assert_close([trial.auc for trial in (*search.alone, search.best)], [auc(rows.y, rows.p), 1, 1], 1e-11)
     assert ranking_tasks[0] == 6
+
+
+def test_shuffled_scores_lose_as_much_in_many_tasks_as_in_one(spark, ranking_tasks, monkeypatch):
+    with TrainingData(spark.createDataFrame(random_scores(4_000)), "id", "y", ["p"]) as data:
+        in_many = permutation_importance(data, StoredScore("p"), shuffles=2)
+        monkeypatch.setattr(tallies, "SCORES_PER_SLICE", 10**6)
+        assert_close(in_many["p"], permutation_importance(data, StoredScore("p"), shuffles=2)["p"], 1e-11)
+    assert ranking_tasks == [6, 1]
