@@ -158,3 +158,11 @@ def test_rows_of_one_cell_are_scored_once(spark):
     frame = spark.range(0, 1_000, numPartitions=1).selectExpr("nullif(id, 0) AS x")
     found = [row.both for row in score(frame, {"both": CodeAndSize()}).collect()]
     assert found == [40] + [41] * 9 + [42] * 490 + [43] * 500
+
+
+def test_stages_of_a_booster_score_distinct_cells_as_they_score_all_rows(data, rows):
+    batch = Batch(2 * len(rows), {feature: np.tile(rows[feature], 2) for feature in FEATURES})
+    cells, place = data.bins.distinct(batch)
+    assert cells.size <= len(rows)
+    for model in fit_all(data, [Fit(NewtonBoost(rounds=rounds, depth=2)) for rounds in (1, 2)]):
+        assert (model.predict(cells).take(place) == model.predict(batch)).all()
