@@ -79,3 +79,11 @@ def test_shuffled_scores_lose_as_much_in_many_tasks_as_in_one(spark, ranking_tas
         monkeypatch.setattr(tallies, "SCORES_PER_SLICE", 10**6)
         assert_close(in_many["p"], permutation_importance(data, StoredScore("p"), shuffles=2)["p"], 1e-11)
     assert ranking_tasks == [6, 1]
+
+
+def test_each_fold_keeps_its_own_auc_across_bounded_tasks(spark, ranking_tasks):
+    rows = random_scores(4_000).assign(fold=np.arange(4_000) % 3)
+    with TrainingData(spark.createDataFrame(rows), "id", "y", ["p"], ["fold"]) as data:
+        *found, empty = assess(data, [Scoring(StoredScore("p"), ALL_ROWS.only("fold", fold)) for fold in range(4)])
+    assert_close([own["auc"] for own in found], [auc(own.y, own.p) for _, own in rows.groupby("fold")], 1e-11)
+    assert np.isnan(empty["auc"]) and ranking_tasks == [8]
