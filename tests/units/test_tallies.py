@@ -87,3 +87,26 @@ def test_each_fold_keeps_its_own_auc_across_bounded_tasks(spark, ranking_tasks):
         *found, empty = assess(data, [Scoring(StoredScore("p"), ALL_ROWS.only("fold", fold)) for fold in range(4)])
     assert_close([own["auc"] for own in found], [auc(own.y, own.p) for _, own in rows.groupby("fold")], 1e-11)
     assert np.isnan(empty["auc"]) and ranking_tasks == [8]
+
+
+def test_more_rows_are_sorted_into_shuffled_blocks_by_more_tasks(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("foldwise.learning.data.SHUFFLED_BLOCK_ROWS", 50)
+    monkeypatch.setattr("foldwise.learning.data.SHUFFLED_TASK_BYTES", 4_000)
+    for tasks in (2 * cores, 4 * cores):
+        with TrainingData(spark.createDataFrame(random_scores(100 * tasks)), "id", "y", ["p"]) as data:
+            table = data.shuffled_rows().table
+            held = table.map_partitions(lambda blocks: [(sum(len(own["label"]) for own in blocks),)], "n bigint")
+            sizes = [row.n for row in held.collect()]
+        assert len(sizes) == tasks and sum(sizes) == 100 * tasks and max(sizes) < 160
+
+
+@pytest.mark.parametrize("wanted", [ALL_ROWS.only("fold", 1), ALL_ROWS.without("fold", 1)])
+def test_leaving_unscored_rows_out_of_the_shuffle_changes_no_importance(spark, monkeypatch, wanted):
+    frame = spark.createDataFrame(random_scores(9_000)).selectExpr("*", "nullif(id % 3, 0) AS fold")
+    with TrainingData(frame, "id", "y", ["p"], ["fold"]) as data:
+        found = permutation_importance(data, StoredScore("p"), wanted, shuffles=2)
+        assert data.shuffled_rows(wanted).entries == 6_000
+        whole = data.shuffled_rows()
+        monkeypatch.setattr(data, "shuffled_rows", lambda rows: whole)
+        assert_close(found["p"], permutation_importance(data, StoredScore("p"), wanted, shuffles=2)["p"], 1e-12)
