@@ -43,13 +43,20 @@ def first_match(text: Column, patterns: Sequence[str], mode: MatchMode = "word")
     In mode ``word`` a pattern has to equal a whole run of Unicode letters.
     """
     if mode == "word":
-        words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
-        return F.get(F.array_intersect(F.lit(list(patterns)), words), 0)
+        matches = (F.when(_has_word(text, pattern), pattern) for pattern in patterns)
+        return F.coalesce(*matches, F.lit(None).cast("string"))
     if mode == "substring":
         return F.coalesce(*(F.when(F.contains(text, F.lit(pattern)), pattern) for pattern in patterns))
     raise ValueError(f"Unknown matching mode {mode!r}; choose 'word' or 'substring'.")
 
 
+def _has_word(text: Column, word: str) -> Column:
+    """A plain search rules most texts out, so that few of them meet the regular expression."""
+    if not word.isalpha():
+        return F.lit(False)
+    return text.contains(word) & text.rlike(rf"(?:\A|\P{{L}}){word}(?!\p{{L}})")
+
+
 def apply_rules(text: Column, rules: Mapping[str, str], mode: MatchMode = "word") -> Column:
     """Replace the text by the outcome of the first rule whose pattern occurs in it, if any does."""
     return recode(first_match(text, list(rules), mode), rules, otherwise=text)

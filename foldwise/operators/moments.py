@@ -18,6 +18,8 @@ RELATIVE_TOLERANCE = 1e-11
 # With more columns than this, products are summed as matrices in tiles instead of by SQL aggregates.
 MAX_SQL_COLUMNS = 40
 
+# The sums of all pairs of this many columns are still few enough for Spark to generate code for them.
+_MOST_PAIRED_COLUMNS = 11
 _ELIMINATED_AT_ONCE = 64
 # A difference of sums is known only to about this share of their size.
 _CANCELLATION = 1e-14
@@ -105,8 +107,8 @@ def cross_products(
 ) -> DataFrame:
     """Per group, the matrix of summed ``products`` of 1 and the columns less ``origin``, line after line.
 
-    A null cell adds nothing. Each line is a group of its own, so that the number of aggregates grows
-    with the columns and not with their square.
+    A null cell adds nothing. With few columns, a row is added once to the sums of all pairs. With more, each line
+    is a group of its own, so that the number of aggregates grows with the columns and not with their square.
     """
     terms = [f"ifnull({quoted(column)} - {double(shift)}, 0)" for column, shift in zip(columns, origin)]
     names = [f"_x{position}" for position in range(len(columns) + 1)]
@@ -114,11 +116,13 @@ def cross_products(
         *map(quoted, by),
         f"double({quoted(weight) if weight else 1}) AS _w",
         *(f"{term} AS {name}" for term, name in zip(["1D", *terms], names)),
-    )
+    ).where("_w > 0")
+    if len(columns) <= _MOST_PAIRED_COLUMNS:
+        sums = (f"sum(_w * {min(a, b)} * {max(a, b)})" for a in names for b in names)
+        return shifted.groupBy(*by).agg(F.expr(f"array({', '.join(sums)}) AS products")).where("products[0] > 0")
     factors = ", ".join(f"{position}, _w * {name}" for position, name in enumerate(names))
     return (
-        shifted.where("_w > 0")
-        .selectExpr("*", f"stack({len(names)}, {factors}) AS (_line, _factor)")
+        shifted.selectExpr("*", f"stack({len(names)}, {factors}) AS (_line, _factor)")
         .groupBy(*by, "_line")
         .agg(F.expr(f"array({', '.join(f'sum(_factor * {name})' for name in names)}) AS _sums"))
         .groupBy(*by)
